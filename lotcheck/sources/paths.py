@@ -1,0 +1,51 @@
+"""The few file operations that DataFrames lack, on any file system that Spark can read."""
+
+from __future__ import annotations
+
+from uuid import uuid4
+
+from pyspark.sql import SparkSession
+
+
+def join(folder: str, *names: str) -> str:
+    """Join a path or URI with the names below it."""
+    return "/".join([str(folder).rstrip("/"), *names])
+
+
+def _resolve(spark: SparkSession, path: str):
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    file_system, hadoop_path = _resolve(spark, path)
+    return file_system.exists(hadoop_path)
+
+
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a glob pattern."""
+    file_system, hadoop_path = _resolve(spark, pattern)
+    return [status.getPath().toString() for status in file_system.globStatus(hadoop_path) or []]
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    file_system, hadoop_path = _resolve(spark, path)
+    file_system.mkdirs(hadoop_path)
+
+
+def make_temporary_folder(spark: SparkSession, parent: str) -> str:
+    """Make a folder with a new name under ``parent``. It goes when the application ends."""
+    path = join(parent, f"lotcheck-{uuid4().hex}")
+    file_system, hadoop_path = _resolve(spark, path)
+    file_system.mkdirs(hadoop_path)
+    file_system.deleteOnExit(hadoop_path)
+    return path
+
+
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Move a folder to a path that does not exist yet."""
+    file_system, source_path = _resolve(spark, source)
+    _, target_path = _resolve(spark, target)
+    file_system.mkdirs(target_path.getParent())
+    if file_system.exists(target_path) or not file_system.rename(source_path, target_path):
+        raise OSError(f"cannot move {source} to {target}")
