@@ -8,12 +8,14 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
+from lotcheck.functions.sql import literal
 from lotcheck.operators.findings import find
+from lotcheck.operators.frames import stack
 from lotcheck.operators.routing import Policy
 from lotcheck.plans.biochar import DEFAULT_SETTINGS, Settings, biochar_rules
 from lotcheck.plans.cleaning import route
 from lotcheck.reports import audit
-from lotcheck.schema import Sheet, Tables
+from lotcheck.schema import ROW_ID, Sheet, Tables
 from lotcheck.session import run_together
 from lotcheck.sheets import BATCHES, SHEET_NAMES, SHEETS
 from lotcheck.sources.store import MissingTableError, Store
@@ -46,8 +48,7 @@ def publish(
     The findings come first. They read every sheet, so unreadable input fails the run before any
     earlier output is touched, and all later steps start from their small stored table.
     """
-    if absent := [name for name in SHEET_NAMES if name not in sheets]:
-        raise MissingTableError(f"the input lacks {', '.join(absent)}")
+    _check_input(sheets)
     rules = biochar_rules(run_time.date(), settings)
     findings = store.revise(FINDINGS, find(sheets, rules, run_time, carry=audit.BATCH_CONTEXT))
     per_batch = audit.batch_anomaly_counts(sheets[BATCHES.name], findings)
@@ -59,3 +60,15 @@ def publish(
         },
     )
     return Snapshot(sheets, findings, written["cleaned"])
+
+
+def _check_input(sheets: Tables) -> None:
+    """Refuse sheets that could not be routed. Parquet answers this from its footers."""
+    if absent := [name for name in SHEET_NAMES if name not in sheets]:
+        raise MissingTableError(f"the input lacks {', '.join(absent)}")
+    unnumbered = stack(
+        sheets[name].where(f"{ROW_ID} IS NULL").selectExpr(f"{literal(name)} AS sheet")
+        for name in SHEET_NAMES
+    )
+    if first := unnumbered.orderBy("sheet").first():
+        raise ValueError(f"{first.sheet} has rows without a {ROW_ID}; load it with lineage first")

@@ -13,7 +13,7 @@ from lotcheck.functions.sql import literal
 from lotcheck.operators.findings import find
 from lotcheck.operators.frames import stack
 from lotcheck.operators.routing import Policy, held_rows, surviving_rows
-from lotcheck.operators.rules import Rule, TotalMismatch
+from lotcheck.operators.rules import KeyRule, Rule, TotalMismatch
 from lotcheck.schema import ROW_ID, Sheet, Tables
 from lotcheck.sources.scratch import materialize
 
@@ -44,8 +44,8 @@ def route(
 def clean_until_stable(tables: Tables, rules: Sequence[Rule], run_time: datetime) -> StableSheets:
     """Clean the survivors again and again, by id, until nothing more is removed.
 
-    A row that passed can fail later only because another sheet lost rows, so each further pass
-    runs just the rules that look into such a sheet.
+    A row that passed can fail later only because a row it refers to has gone, so each further pass
+    runs just the rules that look into a sheet that has shrunk.
     """
     survivors, removals = dict(tables), []
     pending = _removing(rules)
@@ -60,7 +60,7 @@ def clean_until_stable(tables: Tables, rules: Sequence[Rule], run_time: datetime
         for name in shrunk:
             gone = removed.where(f"sheet = {literal(name)}").select(ROW_ID)
             survivors[name] = survivors[name].join(gone, ROW_ID, "left_anti")
-        pending = [rule for rule in _removing(rules) if _other_sheets(rule) & shrunk]
+        pending = [rule for rule in _removing(rules) if _referenced(rule) & shrunk]
         if not pending:
             return StableSheets(survivors, stack(removals))
 
@@ -69,5 +69,8 @@ def _removing(rules: Sequence[Rule]) -> list[Rule]:
     return [rule for rule in rules if not isinstance(rule, TotalMismatch)]
 
 
-def _other_sheets(rule: Rule) -> set[str]:
-    return {sheet.name for sheet in rule.reads - {rule.sheet}}
+def _referenced(rule: Rule) -> set[str]:
+    """The sheets in which the rule looks a key up, which may include its own."""
+    if not isinstance(rule, KeyRule):
+        return set()
+    return {fact.key.sheet.name for fact in rule.facts().values() if fact.key != rule.own_key}

@@ -36,15 +36,17 @@ def names() -> set[str]:
     return {path.stem for path in _FOLDER.glob("*.sql")}
 
 
-def statement(name: str, settings: str = "settings") -> str:
-    """One self-contained query over the input tables, with the thresholds of file ``settings``."""
+def statement(name: str, **replacements: str) -> str:
+    """One self-contained query over the input tables.
+
+    A keyword puts another query in place of the file of that name, such as ``settings``.
+    """
     known, steps = names(), {}
 
     def include(step: str) -> None:
-        file_name = settings if step == "settings" else step
-        text = (_FOLDER / f"{file_name}.sql").read_text(encoding="utf-8")
+        text = replacements.get(step) or (_FOLDER / f"{step}.sql").read_text(encoding="utf-8")
         for source in re.findall(r"\b(?:FROM|JOIN) (\w+)", text):
-            if source in known and source not in steps:
+            if source in known - {step, *steps}:
                 include(source)
         steps[step] = re.sub(
             rf"\b({'|'.join(READINGS)})\(([\w.]+)\)",

@@ -50,7 +50,7 @@ def stored_number(name: str, raw_type: str, data_type: str) -> Kind:
         raw_type=raw_type,
         is_filled=lambda cell: f"({cell} IS NOT NULL)",
         is_missing=lambda cell: f"({cell} IS NULL OR abs(double({cell})) >= double('inf'))",
-        is_negative=lambda cell: f"({cell} < 0 AND NOT try_cast({cell} AS {data_type}) <=> 0)",
+        is_negative=lambda cell: f"({cell} < 0 AND try_cast({cell} AS {data_type}) < 0)",
     )
 
 

@@ -18,6 +18,7 @@ from lotcheck.schema import Tables
 from lotcheck.session import run_together
 from lotcheck.sheets import SHEET_NAMES
 from lotcheck.sources import lineage
+from lotcheck.sources.folders import read_files
 from lotcheck.sources.scratch import materialize
 from lotcheck.sources.store import Store
 
@@ -29,7 +30,7 @@ REJECTED_EXPORTS = "REJECTED_EXPORTS"
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 _FIELD = rf'(?:"{_QUOTED_TEXT}"|(?!"))(?:[^,\r\n]++|\r(?!\n))*+'
 # Where a quote never closes, the rest of the file matches instead and yields an empty record.
-_RECORD = rf"(?s)\G(?:\A﻿)?+(?:\r?\n)*+(?=.)(?:({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)|.++)"
+_RECORD = rf"(?s)\G(?:\A\x{{FEFF}})?+(?:\r?\n)*+(?=.)(?:({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)|.++)"
 _FIELD_AND_COMMA = rf'\G((?:"{_QUOTED_TEXT}")?+[^,]*+),'
 _QUOTED_FIELD = rf'(?s)\A"({_QUOTED_TEXT})"(.*+)'
 
@@ -42,13 +43,12 @@ _STATUS = (
 
 def read_export_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Every ``<sheet>.csv`` and ``<sheet>/*.csv`` in or below the folder, identified by its path."""
-    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
     stem, parent = "regexp_extract(path, '([^/]*)[.]...$')", "split_part(path, '/', -2)"
-    return reader.load(folder, pathGlobFilter="*.[cC][sS][vV]").selectExpr(
+    return read_files(spark, folder, "csv").selectExpr(
         *named(
             export_id="path",
             sheet=f"IF({is_one_of(stem, SHEET_NAMES)}, {stem}, {parent})",
-            exported_at="CAST(modificationTime AS timestamp_ntz)",
+            exported_at="modified_at",
             csv_text="make_valid_utf8(CAST(content AS string))",
         )
     )

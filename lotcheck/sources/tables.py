@@ -32,9 +32,13 @@ def raw_name(sheet: Sheet) -> str:
     return f"{sheet.name}.parquet"
 
 
+def read_sheet(source: Store, sheet: Sheet) -> DataFrame:
+    """A raw sheet by its schema. An absent sheet is an error; one without rows is not."""
+    return source.read(raw_name(sheet), sheet.raw_schema)
+
+
 def read_sheets(source: Store, sheets: Sequence[Sheet] = SHEETS) -> dict[str, DataFrame]:
-    """The raw sheets by their schemas. An absent sheet is an error; one without rows is not."""
-    return {sheet.name: source.read(raw_name(sheet), sheet.raw_schema) for sheet in sheets}
+    return {sheet.name: read_sheet(source, sheet) for sheet in sheets}
 
 
 def write_cleaned(store: Store, survivors: Tables) -> dict[str, DataFrame]:

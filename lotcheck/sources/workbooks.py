@@ -21,6 +21,7 @@ from lotcheck.schema import DATE, TIME, Tables
 from lotcheck.session import run_together
 from lotcheck.sheets import SHEET_NAMES, SHEETS
 from lotcheck.sources import lineage, xlsx
+from lotcheck.sources.folders import read_files
 from lotcheck.sources.scratch import materialize
 from lotcheck.sources.store import Store
 
@@ -53,14 +54,7 @@ class WorkbookPool:
 
 def read_workbook_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Every ``.xlsx`` file in or below the folder as an upload, identified by its path."""
-    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    return reader.load(folder, pathGlobFilter="*.[xX][lL][sS][xX]").selectExpr(
-        *named(
-            upload_id="path",
-            uploaded_at="CAST(modificationTime AS timestamp_ntz)",
-            file_bytes="content",
-        )
-    )
+    return read_files(spark, folder, "xlsx").toDF("upload_id", "uploaded_at", "file_bytes")
 
 
 def intake_check(uploads: DataFrame) -> DataFrame:

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import math
+from collections import Counter
 from collections.abc import Iterable
+from datetime import date
 from pathlib import Path
 
 import duckdb
@@ -21,17 +23,24 @@ def connect(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
     return database
 
 
-def expected_rows(data_dir: str | Path, name: str, settings: str = "settings") -> list[tuple]:
+def expected_rows(data_dir: str | Path, name: str, **replacements: str) -> list[tuple]:
     with connect(data_dir) as database:
-        return database.execute(sql.statement(name, settings)).fetchall()
+        return database.execute(sql.statement(name, **replacements)).fetchall()
+
+
+def expected_findings(data_dir: str | Path, run_date: date = date(2025, 12, 31)) -> Counter:
+    """The number of findings per queue key."""
+    settings = f"SELECT * REPLACE (DATE '{run_date}' AS run_date) FROM ({sql.statement('settings')})"
+    found = expected_rows(data_dir, "all_findings", settings=settings)
+    return Counter((sheet, kind, record_id) for _, sheet, _, _, kind, record_id, *_ in found)
 
 
 def assert_matches_sql(
-    result: DataFrame, data_dir: str | Path, name: str, settings: str = "settings"
+    result: DataFrame, data_dir: str | Path, name: str, **replacements: str
 ) -> None:
     """The result has the statement's rows, in all the columns that the statement has."""
     with connect(data_dir) as database:
-        cursor = database.execute(sql.statement(name, settings))
+        cursor = database.execute(sql.statement(name, **replacements))
         columns, expected = [column[0] for column in cursor.description], cursor.fetchall()
     assert [column for column in result.columns if column in columns] == columns
     assert_same_rows(result.select(*columns), expected)
