@@ -60,8 +60,8 @@ def correct(spark: SparkSession, args: Namespace) -> None:
 
 def incremental(spark: SparkSession, args: Namespace) -> None:
     """Take newly landed files and validate everything that has landed."""
-    routine = ROUTINES[args.routine]
-    _show(run_incremental(spark, args.landing, args.output, args.run_time, routine, _settings(args)))
+    routine, settings = ROUTINES[args.routine], _settings(args)
+    _show(run_incremental(spark, args.landing, args.output, args.run_time, routine, settings))
 
 
 def backfill(spark: SparkSession, args: Namespace) -> None:
@@ -115,13 +115,15 @@ def stream_findings(spark: SparkSession, args: Namespace) -> None:
 
 def stream_batches(spark: SparkSession, args: Namespace) -> None:
     """Add newly landed bags to the totals of the input's batches."""
-    bags, batches = read_landing(spark, args.landing, BAGS), read_sheet(Store(spark, args.input), BATCHES)
+    bags = read_landing(spark, args.landing, BAGS)
+    batches = read_sheet(Store(spark, args.input), BATCHES)
     reconcile_batches(bags, batches, Store(spark, args.output), _settings(args))
 
 
 def stream_scans(spark: SparkSession, args: Namespace) -> None:
     """Check newly landed scans against the input's produced bags."""
-    scans, bags = read_landing(spark, args.landing, SCANS), read_sheet(Store(spark, args.input), BAGS)
+    scans = read_landing(spark, args.landing, SCANS)
+    bags = read_sheet(Store(spark, args.input), BAGS)
     check_scans(scans, bags, Store(spark, args.output), _settings(args))
 
 

@@ -44,7 +44,12 @@ ANALYSIS = Routine(BY_ID, Queueing.REPLACE, (raw_profiles, analyses))
 
 def answers(run: ValidationRun) -> DataFrame:
     """One row that sums up a finished analysis run from what it stored; null for no answer."""
-    names = ("missing_profile", "feedstock_efficiency", "top_flagged_records", "batch_size_correlation")
+    names = (
+        "missing_profile",
+        "feedstock_efficiency",
+        "top_flagged_records",
+        "batch_size_correlation",
+    )
     missing, efficiency, records, correlation = run_together(
         run.store.spark, {name: partial(run.reports.read, name) for name in names}
     ).values()

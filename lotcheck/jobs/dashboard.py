@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lotcheck.functions.measures import mean, total
-from lotcheck.functions.sql import literal
 from lotcheck.jobs.snapshot import BATCH_FINDINGS, FINDINGS
 from lotcheck.operators.findings import FINDING_SCHEMA
-from lotcheck.operators.frames import aggregate, named, stack
+from lotcheck.operators.frames import aggregate, count_rows, named, stack
 from lotcheck.plans.biochar import DEFAULT_SETTINGS, Settings
 from lotcheck.reports import applications, audit, production
 from lotcheck.reports.production import BatchFilter
@@ -41,7 +40,7 @@ def refresh_dashboard(
             **_production_tab(filters.apply(batches)),
             **_application_tab(cleaned[EVENTS.name], cleaned[SCANS.name], settings),
             HEADLINE: lambda: headline(cleaned, filters),
-            "row_counts": lambda: _row_counts(cleaned),
+            "row_counts": lambda: count_rows(cleaned).unpivot([], None, "sheet", "rows"),
             **_anomaly_tab(findings),
             **_trend_tab(batches, batch_findings),
         }
@@ -49,7 +48,7 @@ def refresh_dashboard(
 
 
 def headline(cleaned: Tables, filters: BatchFilter) -> DataFrame:
-    """One row: output, CO2e, efficiency and bags of the chosen batches, and all that was applied."""
+    """One row: output, CO2e, efficiency and bags of the chosen batches, and all applications."""
     batches = filters.apply(cleaned[BATCHES.name])
     pieces = [
         batches.selectExpr(
@@ -73,12 +72,6 @@ def headline(cleaned: Tables, filters: BatchFilter) -> DataFrame:
     )
 
 
-def _row_counts(cleaned: Tables) -> DataFrame:
-    return stack(
-        aggregate(rows, sheet=literal(name), rows="count(*)") for name, rows in cleaned.items()
-    )
-
-
 def _production_tab(batches: DataFrame) -> Builders:
     return {
         "production_trend": lambda: production.production_trend(batches),

@@ -2,17 +2,22 @@
 
 Connected components follow the alternating large-star and small-star steps of Kiveris et al.,
 "Connected Components in MapReduce and Beyond" (2014). The number of passes grows with the
-logarithm of the longest chain, and the number of edges never grows.
+logarithm of the longest chain, and the number of edges never grows. Each task also joins up the
+edges that it holds, which saves most of the passes. Every pass is stored, to cut its lineage.
 """
 
 from __future__ import annotations
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
 from lotcheck.functions.sql import quote
-from lotcheck.operators.frames import aggregate, lookup_join, named, stack
+from lotcheck.operators import contraction
+from lotcheck.operators.frames import aggregate, lookup_join, stack
 from lotcheck.sources.scratch import materialize
 
+cloudpickle.register_pickle_by_value(contraction)
+
 
 def linked_groups(pairs: DataFrame, key: str, owner: str) -> DataFrame:
     """From distinct (key, owner) pairs, one row per owner that shares a key with another.
@@ -25,7 +30,8 @@ def linked_groups(pairs: DataFrame, key: str, owner: str) -> DataFrame:
     linked = lookup_join(pairs, hubs.where("owners > 1"), [key], "inner")
     links = materialize(linked.selectExpr(f"{quote(owner)} AS node", "hub AS parent"))
     roots = connected_components(links)
-    members = lookup_join(aggregate(links, ["node"], shared_keys="count(*)"), roots, ["node"], "left")
+    owners = aggregate(links, ["node"], shared_keys="count(*)")
+    members = lookup_join(owners, roots, ["node"], "left")
     grouped = members.selectExpr("node", "coalesce(parent, node) AS parent", "shared_keys")
     sizes = aggregate(roots, ["parent"], group_size="count(*) + 1")
     return lookup_join(grouped, sizes, ["parent"], "inner").selectExpr(
@@ -38,15 +44,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Every node with an edge to another one comes back once, except the minimum itself.
     """
-    ordered = edges.where("node <> parent").selectExpr(
-        *named(node="greatest(node, parent)", parent="least(node, parent)")
-    )
-    edges = ordered.distinct()
+    edges = _contracted(edges.where("node <> parent").select("node", "parent"))
     while not _is_forest_of_stars(edges):
-        edges = materialize(_small_star(materialize(_large_star(edges))))
+        edges = _contracted(_small_star(materialize(_large_star(edges))))
     return edges
 
 
+def _contracted(edges: DataFrame) -> DataFrame:
+    """The same components with no more edges, each leading from a larger to a smaller node."""
+    evened = edges.hint("rebalance", "parent")
+    return materialize(evened.mapInArrow(contraction.contract, edges.schema))
+
+
 def _smallest_parents(edges: DataFrame) -> DataFrame:
     return aggregate(edges, ["node"], smallest="min(parent)")
 

@@ -86,7 +86,7 @@ def violations(tables: Tables, rule: Rule) -> DataFrame:
     """The raw rows that fail one rule, with the rule's facts beside them."""
     rows = tables[rule.sheet.name]
     if isinstance(rule, KeyRule):
-        rows = _with_facts(rows, rule, _suspects(tables, [rule]))
+        rows = _with_facts(rows, rule, suspect_keys(tables, [rule]))
     return rows.where(any_of(check.failed for check in rule.checks()))
 
 
@@ -95,7 +95,8 @@ def split_findings(findings: DataFrame) -> tuple[DataFrame, DataFrame]:
     return findings.where(IS_AUTO_FIXED), findings.where(IS_FLAGGED)
 
 
-def _suspects(tables: Tables, rules: Sequence[KeyRule]) -> DataFrame:
+def suspect_keys(tables: Tables, rules: Sequence[KeyRule]) -> DataFrame:
+    """For rules on the same key, the keys that have a failing row, with all the rules' facts."""
     facts = {rule.fact_column(name): fact for rule in rules for name, fact in rule.facts().items()}
     if len(facts) < sum(len(rule.facts()) for rule in rules):
         raise ValueError("rules on the same sheet and key need different names")
@@ -104,7 +105,7 @@ def _suspects(tables: Tables, rules: Sequence[KeyRule]) -> DataFrame:
 
 def _suspects_by_key(tables: Tables, rules: Sequence[KeyRule]) -> dict[tuple[str, ...], DataFrame]:
     def gather(key: tuple[str, ...]) -> DataFrame:
-        return materialize(_suspects(tables, [rule for rule in rules if rule.key == key]))
+        return materialize(suspect_keys(tables, [rule for rule in rules if rule.key == key]))
 
     spark = next(iter(tables.values())).sparkSession
     return run_together(spark, {rule.key: partial(gather, rule.key) for rule in rules})

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -33,6 +33,12 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
 
 
+def count_rows(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """One row with each table's size under its name, from a single pass that reads no column."""
+    tagged = stack(rows.selectExpr(f"{tag} AS tag") for tag, rows in enumerate(tables.values()))
+    return aggregate(tagged, **{name: f"count_if(tag = {tag})" for tag, name in enumerate(tables)})
+
+
 def complete_cases(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The rows that have a value in all of the columns."""
     return rows.dropna(subset=list(columns))

@@ -13,7 +13,7 @@ from lotcheck.functions.sql import Sql, as_rows, literal, quote, record
 from lotcheck.operators.frames import aggregate, named, stack
 from lotcheck.operators.quantiles import describe
 from lotcheck.operators.ranking import top_rows, with_position
-from lotcheck.operators.typed import as_cleaned
+from lotcheck.operators.typed import typed
 from lotcheck.schema import NUMBER, ROW_ID, TEXT, Sheet
 from lotcheck.sources.scratch import materialize
 
@@ -23,7 +23,7 @@ _STATISTICS = ("mean_value", "std_dev", "min_value", "q1", "q2", "q3", "max_valu
 def census(rows: DataFrame, sheet: Sheet) -> DataFrame:
     """One row per column: its place and kind, and the cells that typing would silently lose."""
     lost = {
-        field.name: f"count_if(NOT {field.is_missing} AND {field.value} IS NULL)"
+        field.name: f"count_if(NOT {field.is_missing}) - count({field.value})"
         for field in sheet.fields
         if field.kind is not TEXT
     }
@@ -88,7 +88,8 @@ def approximate_profile(rows: DataFrame, sheet: Sheet, rank_error: float = 0.000
             max_value=f"max({value})",
         )
 
-    sketches = aggregate(as_cleaned(rows, sheet), **{f.name: sketch(f.cell) for f in fields})
+    numbers = typed(rows, sheet, [field.name for field in fields])
+    sketches = aggregate(numbers, **{f.name: sketch(f.cell) for f in fields})
     columns = as_rows(record(column_name=literal(f.name), figures=f.cell) for f in fields)
     return sketches.selectExpr(columns).selectExpr(
         f"{literal(sheet.name)} AS sheet", "column_name", "figures.*"
@@ -148,5 +149,4 @@ def preview(rows: DataFrame, columns: Sequence[str], count: int = 10) -> DataFra
 
 def _numbers(rows: DataFrame, sheet: Sheet, columns: Sequence[str]) -> DataFrame:
     """One row per cell of the columns: its ``column_name`` and ``value``."""
-    read = rows.selectExpr(*named(**{column: sheet[column].value for column in columns}))
-    return read.unpivot([], list(columns), "column_name", "value")
+    return typed(rows, sheet, columns).unpivot([], list(columns), "column_name", "value")

@@ -75,7 +75,7 @@ def apply_decisions(queue: DataFrame, decisions: DataFrame) -> DataFrame:
     others are untouched. Repeated decisions and their order do not matter.
     """
     valid = decisions.selectExpr(
-        *_KEY_COLUMNS, "decision_id", "decided_at", "reviewed_by AS reviewer", f"{_VERDICT} AS verdict"
+        *_KEY_COLUMNS, "decision_id", "decided_at", *named(reviewer="reviewed_by", verdict=_VERDICT)
     ).where("verdict IS NOT NULL")
     winners = pick_per_key(valid, _KEY, "struct(decided_at, decision_id)", last=True)
     decided = "verdict IS NOT NULL"
@@ -122,7 +122,7 @@ def backlog(queue: DataFrame, findings: DataFrame) -> DataFrame:
 
 
 def compare_findings(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Per queue key, its findings in two runs and whether it ``cleared``, ``remains`` or is ``new``."""
+    """Per queue key, its findings in two runs and whether it cleared, remains or is new."""
     both = stack(
         [before.selectExpr(*QUEUE_KEY, "1 AS earlier"), after.selectExpr(*QUEUE_KEY, "1 AS later")]
     )

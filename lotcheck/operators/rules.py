@@ -32,6 +32,10 @@ class Check:
     suggested_fix: Sql
     repaired: Sql = "false"
 
+    @property
+    def needs_review(self) -> Sql:
+        return f"({self.failed}) AND NOT ({self.repaired})"
+
 
 @dataclass(frozen=True)
 class Rule(ABC):

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from lotcheck.functions.sql import Sql, quote
-from lotcheck.operators.frames import aggregate, complete_cases, named
+from lotcheck.operators.frames import aggregate, named
 
 WEAK_BELOW = 0.3
 MODERATE_BELOW = 0.7
@@ -20,7 +20,7 @@ def correlation(rows: DataFrame, x: str, y: str) -> DataFrame:
     r = "greatest(-1, least(1, regr_sxy(y, x) / sqrt(regr_sxx(y, x) * regr_syy(y, x))))"
     fit = aggregate(
         _pairs(rows, x, y),
-        pairs="count(*)",
+        pairs="count(x)",
         pearson_r=f"CASE WHEN {_varies('x')} AND {_varies('y')} THEN {r} END",
     )
     # Student's t tail is a regularised incomplete beta function, which ships with Spark's JVM.
@@ -51,7 +51,7 @@ def linear_trend(rows: DataFrame, x: str, y: str, points: int) -> DataFrame:
         _pairs(rows, x, y),
         slope="regr_slope(y, x)",
         intercept="regr_intercept(y, x)",
-        pairs="count(*)",
+        pairs="count(x)",
         low="min(x)",
         high="max(x)",
     )
@@ -70,8 +70,10 @@ def linear_trend(rows: DataFrame, x: str, y: str, points: int) -> DataFrame:
 
 
 def _pairs(rows: DataFrame, x: str, y: str) -> DataFrame:
-    as_doubles = rows.selectExpr(*named(x=f"double({quote(x)})", y=f"double({quote(y)})"))
-    return complete_cases(as_doubles, ["x", "y"])
+    """Incomplete pairs are blanked. A filter would be pushed down and read each cell twice."""
+    x, y = quote(x), quote(y)
+    both = named(x=f"nvl2({y}, double({x}), NULL)", y=f"nvl2({x}, double({y}), NULL)")
+    return rows.selectExpr(*both)
 
 
 def _varies(column: Sql) -> Sql:

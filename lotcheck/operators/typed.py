@@ -34,18 +34,18 @@ def conform(rows: DataFrame, sheet: Sheet, keep: Sequence[str] = ()) -> DataFram
     )
 
 
-def typed(rows: DataFrame, sheet: Sheet) -> DataFrame:
-    """Read every column by its kind. This repairs decimal commas; unreadable cells become null."""
-    return rows.selectExpr(ROW_ID, *(f"{field.value} AS {field.cell}" for field in sheet.fields))
+def typed(rows: DataFrame, sheet: Sheet, columns: Sequence[str] | None = None) -> DataFrame:
+    """Read the columns, all by default, by their kinds.
+
+    This repairs decimal commas and turns unreadable cells into null.
+    """
+    fields = sheet.fields if columns is None else [sheet[column] for column in columns]
+    return rows.selectExpr(ROW_ID, *(f"{_compiled_apart(f)} AS {f.cell}" for f in fields))
 
 
 def as_cleaned(rows: DataFrame, sheet: Sheet) -> DataFrame:
-    """Raw rows in the layout of the sheet's cleaned table, for writing all columns at once."""
-    return rows.selectExpr(
-        ROW_ID,
-        *(f"{_compiled_apart(field)} AS {field.cell}" for field in sheet.fields),
-        f"{literal(AUTO_CLEANED)} AS {CLEANING_NOTE}",
-    )
+    """Raw rows in the layout of the sheet's cleaned table."""
+    return typed(rows, sheet).selectExpr("*", f"{literal(AUTO_CLEANED)} AS {CLEANING_NOTE}")
 
 
 def _compiled_apart(field: Field) -> Sql:

@@ -41,6 +41,17 @@ class Settings:
 
 DEFAULT_SETTINGS = Settings()
 
+# Not part of a run: the check of batch totals, applied to events and the bags scanned at them.
+EVENT_TOTALS = rules.TotalMismatch(
+    "event_total_mismatches",
+    EVENTS,
+    ("activity_id",),
+    column="total_weight",
+    parts=Key.of(SCANS, "application_id"),
+    part_column="bag_weight",
+    tolerance=DEFAULT_SETTINGS.batch_tolerance_kg,
+)
+
 
 def biochar_rules(today: date, settings: Settings = DEFAULT_SETTINGS) -> tuple[rules.Rule, ...]:
     """All ten anomaly types. ``today`` is the day of the run and never comes from the clock."""

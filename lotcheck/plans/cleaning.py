@@ -9,11 +9,11 @@ from itertools import count
 
 from pyspark.sql import DataFrame
 
-from lotcheck.functions.sql import literal
-from lotcheck.operators.findings import find
-from lotcheck.operators.frames import stack
+from lotcheck.functions.sql import any_of, literal
+from lotcheck.operators.findings import find, suspect_keys
+from lotcheck.operators.frames import lookup_join, stack
 from lotcheck.operators.routing import Policy, held_rows, surviving_rows
-from lotcheck.operators.rules import KeyRule, Rule, TotalMismatch
+from lotcheck.operators.rules import DuplicateKeys, KeyRule, Rule, TotalMismatch
 from lotcheck.schema import ROW_ID, Sheet, Tables
 from lotcheck.sources.scratch import materialize
 
@@ -41,6 +41,32 @@ def route(
     }
 
 
+def clean_by_id(tables: Tables, sheet: Sheet, rules: Sequence[Rule]) -> DataFrame:
+    """The raw rows that ``Policy.BY_ID`` keeps, for callers that have no use for the findings.
+
+    A rule on the record id condemns that id as a whole, so no row is joined to it to learn why.
+    """
+    rows, record_id = tables[sheet.name], sheet[sheet.record_id]
+    deciding = deciding_rules(rules, [sheet])
+    key_rules = [rule for rule in deciding if isinstance(rule, KeyRule)]
+    if any(rule.key != (record_id.name,) for rule in key_rules):
+        return surviving_rows(rows, sheet, find(tables, deciding, datetime.min))
+    checks = [check for rule in deciding if rule not in key_rules for check in rule.checks()]
+    faulty = any_of(check.needs_review for check in checks)
+
+    held = [suspect_keys(tables, key_rules)] if key_rules else []
+    if any(isinstance(rule, DuplicateKeys) for rule in key_rules):
+        # Rows that share an id go anyway, so a faulty row never has to take others with it.
+        goes_alone = faulty
+    else:
+        goes_alone = f"NOT {record_id.is_filled} AND {faulty}"
+        held.append(rows.where(f"{record_id.is_filled} AND {faulty}"))
+    ids = stack(part.selectExpr(record_id.cell) for part in held).distinct()
+    candidates = rows.where(f"({goes_alone}) IS NOT TRUE")
+    ids = materialize(ids) if key_rules else ids
+    return lookup_join(candidates, ids, [record_id.name], "left_anti")
+
+
 def clean_until_stable(tables: Tables, rules: Sequence[Rule], run_time: datetime) -> StableSheets:
     """Clean the survivors again and again, by id, until nothing more is removed.
 

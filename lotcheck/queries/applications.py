@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lotcheck.operators.typed import typed
 from lotcheck.queries import inputs
 from lotcheck.reports import applications, traceability
 from lotcheck.sheets import BAGS, BATCHES, EVENTS, SCANS
@@ -12,12 +11,12 @@ from lotcheck.sheets import BAGS, BATCHES, EVENTS, SCANS
 
 def application_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every application and sale as entered, with a short type label and its validity."""
-    return applications.event_list(typed(inputs.raw(spark, data_dir, EVENTS), EVENTS))
+    return applications.event_list(inputs.entered(spark, data_dir, EVENTS))
 
 
 def application_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events, weight and bags per application type as entered, heaviest first."""
-    return applications.type_summary(typed(inputs.raw(spark, data_dir, EVENTS), EVENTS))
+    return applications.type_summary(inputs.entered(spark, data_dir, EVENTS))
 
 
 def bags_per_application(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,11 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from lotcheck.functions.cells import TOTAL_TYPE, or_empty, parse_date, parse_number
 from lotcheck.functions.measures import deviation, difference, elapsed_days
 from lotcheck.functions.sql import literal
-from lotcheck.operators.findings import find, violations
+from lotcheck.operators.findings import find, split_findings, violations
 from lotcheck.operators.frames import aggregate, named
 from lotcheck.operators.ranking import with_copy_number
-from lotcheck.operators.rules import Rule
-from lotcheck.plans.biochar import APPLICATION_TYPES, Settings, biochar_rules
+from lotcheck.operators.rules import Rule, TotalMismatch
+from lotcheck.plans.biochar import APPLICATION_TYPES, EVENT_TOTALS, Settings, biochar_rules
 from lotcheck.plans.orders import LINES, ORDER_RULES, ORDERS
 from lotcheck.queries import inputs
 from lotcheck.reports.traceability import reused_scans
@@ -35,6 +35,12 @@ def all_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     return inputs.findings(spark, data_dir).drop("row_sheet")
 
 
+def findings_for_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The findings that could not be repaired and need a person."""
+    _, flagged = split_findings(all_findings(spark, data_dir))
+    return flagged
+
+
 def configured_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """All findings as of the end of October, with other thresholds and one more allowed type."""
     rules = biochar_rules(_OCTOBER_RUN.date(), _OCTOBER_SETTINGS)
@@ -84,8 +90,8 @@ def future_entries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def future_applications(spark: SparkSession, data_dir: str) -> DataFrame:
     """Applications and sales dated after the run, and by how many days."""
-    day = parse_date("original_value")
-    dated = named(application_date=day, days_ahead=elapsed_days(day, literal(inputs.RUN_TIME.date())))
+    day, today = parse_date("original_value"), literal(inputs.RUN_TIME.date())
+    dated = named(application_date=day, days_ahead=elapsed_days(day, today))
     found = _findings_of(spark, data_dir, "future_applications")
     return found.selectExpr(ROW_ID, "record_id", "original_value", *dated)
 
@@ -128,12 +134,26 @@ def weight_discrepancies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def batch_total_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Batches whose bags do not add up to the declared output."""
-    rule, rows = _violations_of(spark, data_dir, "batch_total_mismatches")
-    declared, bags_sum = parse_number("biochar_amount_kg"), rule.fact("total")
-    return rows.selectExpr(
+    return _mismatches(spark, data_dir, *_rules_named("batch_total_mismatches"))
+
+
+def event_total_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Applications and sales whose scanned bags do not add up to the declared weight."""
+    return _mismatches(spark, data_dir, EVENT_TOTALS)
+
+
+def reused_bags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every scan of a bag that was booked to more than one application."""
+    scans = reused_scans(inputs.raw(spark, data_dir, SCANS))
+    return scans.select(ROW_ID, "bag_id", "application_id", "applications")
+
+
+def _mismatches(spark: SparkSession, data_dir: str, rule: TotalMismatch) -> DataFrame:
+    declared, bags_sum = rule.sheet[rule.column].value, rule.fact("total")
+    return violations(inputs.sheets_for(spark, data_dir, [rule]), rule).selectExpr(
         ROW_ID,
         *named(
-            record_id="activity_id",
+            record_id=rule.sheet.record_id,
             declared_kg=declared,
             bags=rule.fact("parts"),
             bags_sum=bags_sum,
@@ -142,12 +162,6 @@ def batch_total_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def reused_bags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every scan of a bag that was booked to more than one application."""
-    scans = reused_scans(inputs.raw(spark, data_dir, SCANS))
-    return scans.select(ROW_ID, "bag_id", "application_id", "applications")
-
-
 def _rules_named(name: str) -> list[Rule]:
     return [rule for rule in inputs.RULES if rule.name == name]
 

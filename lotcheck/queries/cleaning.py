@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lotcheck.functions.cells import parse_date
-from lotcheck.jobs.snapshot import BY_ID
 from lotcheck.operators.frames import named, stack
-from lotcheck.operators.routing import Policy, held_rows, with_reasons
+from lotcheck.operators.routing import Policy, held_rows, surviving_rows, with_reasons
 from lotcheck.operators.typed import as_cleaned
 from lotcheck.plans import cleaning
 from lotcheck.queries import inputs
 from lotcheck.reports import audit, traceability
 from lotcheck.schema import NUMBER, ROW_ID, Sheet, Tables
+from lotcheck.session import run_together
 from lotcheck.sheets import BAGS, BATCHES, EVENTS, SCANS, SHEETS
 from lotcheck.sources.scratch import materialize
 from lotcheck.sources.tables import export_csv, read_exported_csv, write_cleaned
@@ -40,7 +42,12 @@ def cleaned_applied_bags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cleaned_bags_keep_first(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned bags under the policy that the first copy of a repeated id survives."""
-    return as_cleaned(inputs.survivors(spark, data_dir, BAGS, Policy.KEEP_FIRST), BAGS)
+    return _routed(spark, data_dir, BAGS, Policy.KEEP_FIRST)
+
+
+def cleaned_applied_bags_by_row(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned scans under the policy that a faulty scan does not take the bag's others with it."""
+    return _routed(spark, data_dir, SCANS, Policy.BY_ROW)
 
 
 def typed_bags(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,27 +65,25 @@ def typed_bags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def excluded_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row that cleaning holds back, and whether it has a fault of its own."""
-    sheets, findings = _judged(spark, data_dir)
+    sheets = inputs.all_sheets(spark, data_dir)
+    findings = _deciding_findings(spark, data_dir, *SHEETS)
     held = stack(held_rows(sheets[sheet.name], sheet, findings) for sheet in SHEETS)
     return with_reasons(held, findings)
 
 
 def cleaning_yield(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sheet's rows before and after cleaning."""
-    sheets, findings = _judged(spark, data_dir)
-    return audit.cleaning_yield(sheets, cleaning.route(sheets, BY_ID, findings))
+    return audit.cleaning_yield(*_before_and_after(spark, data_dir))
 
 
 def dangling_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """References between cleaned tables that lead nowhere, since removal does not cascade."""
-    sheets, findings = _judged(spark, data_dir)
-    return traceability.dangling_references(sheets, cleaning.route(sheets, BY_ID, findings))
+    return traceability.dangling_references(*_before_and_after(spark, data_dir))
 
 
 def cleaned_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the four cleaned tables as CSV, and read the applications back from their files."""
-    sheets, findings = _judged(spark, data_dir)
-    kept = cleaning.route(sheets, BY_ID, findings)
+    _, kept = _before_and_after(spark, data_dir)
     target = inputs.new_output(spark)
     export_csv(target, {sheet.name: as_cleaned(kept[sheet.name], sheet) for sheet in SHEETS})
     return read_exported_csv(target, EVENTS)
@@ -97,7 +102,18 @@ def _stored(spark: SparkSession, data_dir: str, sheet: Sheet) -> DataFrame:
     return write_cleaned(inputs.new_output(spark), kept)[sheet.name]
 
 
-def _judged(spark: SparkSession, data_dir: str) -> tuple[Tables, DataFrame]:
-    """The raw sheets, and the stored findings that decide about their rows."""
-    findings = inputs.findings(spark, data_dir, cleaning.deciding_rules(inputs.RULES, SHEETS))
-    return inputs.all_sheets(spark, data_dir), materialize(findings)
+def _routed(spark: SparkSession, data_dir: str, sheet: Sheet, policy: Policy) -> DataFrame:
+    rows, findings = inputs.raw(spark, data_dir, sheet), _deciding_findings(spark, data_dir, sheet)
+    return as_cleaned(surviving_rows(rows, sheet, findings, policy), sheet)
+
+
+def _deciding_findings(spark: SparkSession, data_dir: str, *sheets: Sheet) -> DataFrame:
+    rules = cleaning.deciding_rules(inputs.RULES, sheets)
+    return materialize(inputs.findings(spark, data_dir, rules))
+
+
+def _before_and_after(spark: SparkSession, data_dir: str) -> tuple[Tables, Tables]:
+    """The raw sheets, and their raw rows that pass cleaning."""
+    sheets = inputs.all_sheets(spark, data_dir)
+    cleanings = {s.name: partial(cleaning.clean_by_id, sheets, s, inputs.RULES) for s in SHEETS}
+    return sheets, run_together(spark, cleanings)

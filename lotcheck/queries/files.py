@@ -1,4 +1,4 @@
-"""Checking and loading the workbooks and CSV exports that other sites send."""
+"""Checking and loading the workbooks and exports that other sites send."""
 
 from __future__ import annotations
 
@@ -6,8 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lotcheck.jobs.workbooks import UPLOAD_SUMMARY, run_workbooks
 from lotcheck.queries import inputs
-from lotcheck.sources import csv_exports, workbooks
-from lotcheck.sources.lineage import list_cells
+from lotcheck.schema import ROW_ID
+from lotcheck.sheets import BAGS
+from lotcheck.sources import csv_exports, paths, workbooks
+from lotcheck.sources.lineage import import_parquet, list_cells
+from lotcheck.sources.tables import raw_name
 
 
 def workbook_intake_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,6 +44,12 @@ def csv_export_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return cells.select(*csv_exports.LINEAGE, "column_name", "sheet", "cell")
 
 
+def parquet_export_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bags read as a foreign export: in the raw layout, and ordered by file and position."""
+    bags = import_parquet(spark, paths.join(data_dir, raw_name(BAGS)), BAGS)
+    return bags.select(ROW_ID, "source_row", *BAGS.columns)
+
+
 def _uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     return inputs.table(spark, data_dir, "workbook_uploads", workbooks.UPLOAD_SCHEMA)
 

@@ -9,13 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lotcheck.operators.findings import find
 from lotcheck.operators.review import QUEUE_SCHEMA
-from lotcheck.operators.routing import Policy
 from lotcheck.operators.rules import Rule
 from lotcheck.operators.typed import typed
 from lotcheck.plans.biochar import biochar_rules
-from lotcheck.plans.cleaning import deciding_rules, route
+from lotcheck.plans.cleaning import clean_by_id, deciding_rules
 from lotcheck.schema import Sheet, Tables
-from lotcheck.sheets import SHEETS
+from lotcheck.sheets import BAGS, BATCHES, EVENTS, SCANS, SHEETS
 from lotcheck.sources.queue import ReviewQueue
 from lotcheck.sources.scratch import scratch_folder
 from lotcheck.sources.store import Store
@@ -24,6 +23,28 @@ from lotcheck.sources.tables import read_sheets
 RUN_TIME = datetime(2025, 12, 31, 7)
 RULES = biochar_rules(RUN_TIME.date())
 
+_REPORTED = {
+    BATCHES: (
+        "username",
+        "activity_id",
+        "biochar_amount_kg",
+        "number_of_bags",
+        "carbon_content_pct",
+        "feedstock_type",
+        "feedstock_amount",
+        "co2e_persistent",
+    ),
+    BAGS: ("bag_id", "production_id", "weight", "co2e_persistent", "feedstock_type"),
+    EVENTS: (
+        "activity_id",
+        "application_type",
+        "total_weight",
+        "application_date",
+        "number_of_bags",
+    ),
+    SCANS: ("application_id", "bag_id", "bag_weight", "feedstock_type"),
+}
+
 
 def table(spark: SparkSession, data_dir: str, name: str, schema: str) -> DataFrame:
     return Store(spark, data_dir).read(f"{name}.parquet", schema)
@@ -49,18 +70,20 @@ def findings(
     return find(sheets_for(spark, data_dir, rules), rules, RUN_TIME, carry)
 
 
-def survivors(
-    spark: SparkSession, data_dir: str, sheet: Sheet, policy: Policy = Policy.BY_ID
-) -> DataFrame:
+def survivors(spark: SparkSession, data_dir: str, sheet: Sheet) -> DataFrame:
     """One sheet's raw rows that pass cleaning."""
     rules = deciding_rules(RULES, [sheet])
-    sheets = sheets_for(spark, data_dir, rules)
-    return route(sheets, {sheet: policy}, find(sheets, rules, RUN_TIME))[sheet.name]
+    return clean_by_id(sheets_for(spark, data_dir, rules), sheet, rules)
+
+
+def entered(spark: SparkSession, data_dir: str, sheet: Sheet) -> DataFrame:
+    """The columns that reports use, typed, of all rows of a sheet."""
+    return typed(raw(spark, data_dir, sheet), sheet, _REPORTED[sheet])
 
 
 def cleaned(spark: SparkSession, data_dir: str, sheet: Sheet) -> DataFrame:
-    """One sheet's cleaned rows, not stored, so that only the columns in use are read and typed."""
-    return typed(survivors(spark, data_dir, sheet), sheet)
+    """The columns that reports use, typed, of the rows that pass cleaning."""
+    return typed(survivors(spark, data_dir, sheet), sheet, _REPORTED[sheet])
 
 
 def earlier_queue(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from lotcheck.queries import inputs
 from lotcheck.reports import production, scores
 from lotcheck.schema import ROW_ID
 from lotcheck.sheets import BAGS, BATCHES
+from lotcheck.sources.scratch import materialize
 
 MAIN_SEASON = production.BatchFilter(
     feedstocks=("Paddy straw", "Maize stover", "Sawmill offcuts", "Coconut shell"),
@@ -40,9 +41,7 @@ def filtered_batch_detail(spark: SparkSession, data_dir: str) -> DataFrame:
 def filtered_bags(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned bags of the batches in ``filtered_batch_detail``."""
     chosen = MAIN_SEASON.apply(_batches(spark, data_dir))
-    bags = production.bags_of_batches(inputs.cleaned(spark, data_dir, BAGS), chosen)
-    shown = ("bag_id", "production_id", "weight", "co2e_persistent", "feedstock_type")
-    return bags.select(ROW_ID, *shown)
+    return production.bags_of_batches(inputs.cleaned(spark, data_dir, BAGS), chosen)
 
 
 def production_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +56,7 @@ def carbon_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def batch_sequestration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Output, persistent CO2e and carbon content of every batch as entered."""
-    return production.sequestration(typed(inputs.raw(spark, data_dir, BATCHES), BATCHES))
+    return production.sequestration(inputs.entered(spark, data_dir, BATCHES))
 
 
 def feedstock_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,9 +84,14 @@ def batch_size_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     return production.batch_size_correlation(_batches(spark, data_dir))
 
 
+def carbon_scatter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned batches that have both a carbon content and a CO2e figure."""
+    return production.carbon_scatter(_batches(spark, data_dir))
+
+
 def carbon_co2e_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the scatter of CO2e against carbon content, and return the line through it."""
-    points = production.carbon_scatter(_batches(spark, data_dir))
+    points = carbon_scatter(spark, data_dir)
     return production.carbon_trend(inputs.new_output(spark).replace("carbon_scatter", points))
 
 
@@ -99,8 +103,10 @@ def withheld_co2e(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def batch_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every batch as entered, scored against what is usual among the cleaned ones."""
-    baselines = scores.learn_baselines(_batches(spark, data_dir))
-    return scores.score_batches(typed(inputs.raw(spark, data_dir, BATCHES), BATCHES), baselines)
+    entered = typed(inputs.raw(spark, data_dir, BATCHES), BATCHES)
+    features = materialize(scores.batch_features(entered))
+    trusted = features.join(inputs.survivors(spark, data_dir, BATCHES), ROW_ID, "left_semi")
+    return scores.score_batches(features, scores.learn_baselines(trusted))
 
 
 def _batches(spark: SparkSession, data_dir: str) -> DataFrame:

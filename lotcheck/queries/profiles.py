@@ -55,5 +55,6 @@ def bag_weight_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bag_weight_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned bags whose weight passes every rule, yet is far from usual for their feedstock."""
-    bags = inputs.cleaned(spark, data_dir, BAGS).select(ROW_ID, "bag_id", "feedstock_type", "weight")
+    shown = (ROW_ID, "bag_id", "feedstock_type", "weight")
+    bags = inputs.cleaned(spark, data_dir, BAGS).select(*shown)
     return outliers(bags, ["feedstock_type"], "weight")

@@ -12,7 +12,7 @@ from lotcheck.functions.labels import shortened
 from lotcheck.functions.measures import share_pct
 from lotcheck.functions.sql import as_rows, literal, record, text_array
 from lotcheck.operators.findings import IS_AUTO_FIXED, IS_FLAGGED, TYPE_NUMBER, is_type
-from lotcheck.operators.frames import aggregate, named, stack
+from lotcheck.operators.frames import aggregate, count_rows, named, stack
 from lotcheck.operators.lookups import pick_per_key
 from lotcheck.operators.ranking import POSITION, top_rows
 from lotcheck.operators.rules import TotalMismatch
@@ -34,28 +34,21 @@ BATCH_COUNTS_SCHEMA = (
 )
 
 
-def rows_by_sheet(sheets: Tables, cleaned: Tables) -> DataFrame:
-    """A marker for each raw and each cleaned row, and a bare row per sheet to keep empty ones.
-
-    Counting the markers reads no column, and takes one shuffle for all eight tables.
-    """
-    spark = sheets[BATCHES.name].sparkSession
-    parts = [spark.sql(f"SELECT explode({text_array(SHEET_NAMES)}) AS sheet")]
-    for tables, marker in ((sheets, "true AS is_raw"), (cleaned, "true AS is_clean")):
-        parts += [tables[n].selectExpr(f"{literal(n)} AS sheet", marker) for n in SHEET_NAMES]
-    return stack(parts)
-
-
 def cleaning_yield(sheets: Tables, cleaned: Tables) -> DataFrame:
     """Each sheet's rows before and after cleaning."""
-    names = " ".join(f"WHEN {literal(s.name)} THEN {literal(s.cleaned_name)}" for s in SHEETS)
-    return aggregate(
-        rows_by_sheet(sheets, cleaned),
-        ["sheet"],
-        cleaned_table=f"CASE sheet {names} END",
-        rows_in="count(is_raw)",
-        rows_clean="count(is_clean)",
-        rows_removed="count(is_raw) - count(is_clean)",
+    tables = {sheet.name: sheets[sheet.name] for sheet in SHEETS}
+    tables |= {sheet.cleaned_name: cleaned[sheet.name] for sheet in SHEETS}
+    return count_rows(tables).selectExpr(
+        as_rows(
+            record(
+                sheet=literal(sheet.name),
+                cleaned_table=literal(sheet.cleaned_name),
+                rows_in=sheet.name,
+                rows_clean=sheet.cleaned_name,
+                rows_removed=f"{sheet.name} - {sheet.cleaned_name}",
+            )
+            for sheet in SHEETS
+        )
     )
 
 

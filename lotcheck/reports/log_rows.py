@@ -10,7 +10,7 @@ from lotcheck.functions.labels import join_labels, message
 from lotcheck.functions.sql import Sql, as_rows, literal, record
 from lotcheck.operators.findings import IS_AUTO_FIXED, IS_FLAGGED, type_label
 from lotcheck.operators.frames import aggregate, named, stack
-from lotcheck.reports.audit import rows_by_sheet
+from lotcheck.reports.audit import cleaning_yield
 from lotcheck.schema import Tables
 from lotcheck.sheets import SHEET_NAMES
 
@@ -57,14 +57,14 @@ def success_rows(
 ) -> DataFrame:
     """Per sheet, its rows before and after cleaning and the findings filed under it."""
     counted = stack(
-        [rows_by_sheet(sheets, cleaned), findings.select("sheet", "anomaly_type", "action")]
+        [cleaning_yield(sheets, cleaned), findings.select("sheet", "anomaly_type", "action")]
     )
     fixed, flagged = f"count_if({IS_AUTO_FIXED})", f"count_if({IS_FLAGGED})"
     actions = _sentence(
         {
             "repaired {n} value(s)": fixed,
             "{n} finding(s) need review": flagged,
-            "held back {n} row(s)": "count(is_raw) - count(is_clean)",
+            "held back {n} row(s)": "sum(rows_removed)",
         }
     )
     per_sheet = aggregate(
@@ -74,8 +74,8 @@ def success_rows(
         duration_seconds=literal(seconds),
         status=literal(SUCCESS),
         error_message="''",
-        records_in="count(is_raw)",
-        records_clean="count(is_clean)",
+        records_in="sum(rows_in)",
+        records_clean="sum(rows_clean)",
         anomalies_detected="count(anomaly_type)",
         auto_fixed=fixed,
         records_flagged=flagged,

@@ -71,7 +71,8 @@ def enrich(batches: DataFrame) -> DataFrame:
 
 def filter_domains(batches: DataFrame) -> DataFrame:
     """The choices for the filters: feedstocks and users in text order, and the range of dates."""
-    sources = {"feedstock": "feedstock_type", "username": "username", "date": f"string({BATCH_DATE})"}
+    day = f"string({BATCH_DATE})"
+    sources = {"feedstock": "feedstock_type", "username": "username", "date": day}
     options = batches.selectExpr(
         as_rows(record(filter_name=literal(n), option_value=value) for n, value in sources.items())
     )
@@ -227,7 +228,7 @@ def withheld_co2e(raw_batches: DataFrame, findings: DataFrame) -> DataFrame:
         *named(
             feedstock_type=or_empty("feedstock_type"),
             co2e=f"greatest({BATCHES['co2e_persistent'].value}, 0)",
-            fate=f"CASE WHEN is_kept THEN 'kept' WHEN {no_carbon} THEN 'no_carbon' ELSE 'other' END",
+            fate=f"IF(is_kept, 'kept', IF({no_carbon}, 'no_carbon', 'other'))",
         )
     )
     fates = ("kept", "no_carbon", "other")

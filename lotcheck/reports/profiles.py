@@ -40,7 +40,7 @@ def weight_formats(bags: DataFrame) -> DataFrame:
 
 def bag_weight_histogram(bags: DataFrame) -> DataFrame:
     """Produced bag weights in twenty bins."""
-    return profile.histogram(typed(bags, BAGS), "weight", name="bags")
+    return profile.histogram(typed(bags, BAGS, ["weight"]), "weight", name="bags")
 
 
 def application_type_counts(events: DataFrame) -> DataFrame:

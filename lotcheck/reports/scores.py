@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from lotcheck.functions.cells import or_empty
-from lotcheck.functions.sql import literal, record
+from lotcheck.functions.sql import record, text_array
 from lotcheck.operators.frames import aggregate, lookup_join, named
 from lotcheck.operators.quantiles import describe
 from lotcheck.schema import ROW_ID
@@ -42,44 +42,56 @@ _RANGE_PER_DEVIATION = 1.349
 _LEAST_SPREAD = "greatest(0.02 * abs(q2), 0.01)"
 
 
-def learn_baselines(batches: DataFrame, min_batches: int = MIN_BATCHES) -> DataFrame:
-    """The ``usual`` value and ``spread`` of each feature, per feedstock, from typed batches.
+def batch_features(batches: DataFrame) -> DataFrame:
+    """Each typed batch with its ``features``, an array in the order of ``FEATURES``."""
+    rounded = ", ".join(f"rint(100 * double({value})) / 100" for value in FEATURES.values())
+    features = f"array({rounded}) AS features"
+    return batches.selectExpr(ROW_ID, "activity_id", "feedstock_type", features)
+
+
+def learn_baselines(features: DataFrame, min_batches: int = MIN_BATCHES) -> DataFrame:
+    """The ``usual`` value and ``spread`` of each feature, per feedstock.
 
     The feedstock ``''`` stands for all batches together. It serves the feedstocks that have fewer
     than ``min_batches`` values, or that were never seen.
     """
     scopes = f"explode(array_distinct(array({or_empty('feedstock_type')}, ''))) AS feedstock"
-    values = _features(batches).selectExpr(*FEATURES, scopes)
-    long = values.unpivot("feedstock", list(FEATURES), "feature", "value")
-    quartiles = describe(long, ["feedstock", "feature"], "value")
-    spread = f"greatest(double(q3 - q1) / {_RANGE_PER_DEVIATION}, double({_LEAST_SPREAD}))"
+    values = features.selectExpr(scopes, "posexplode(features) AS (place, value)")
+    quartiles = describe(values, ["feedstock", "place"], "value")
     return quartiles.where(f"feedstock = '' OR value_count >= {min_batches:d}").selectExpr(
-        "feedstock", "feature", "value_count", *named(usual="double(q2)", spread=spread)
+        "feedstock",
+        *named(
+            feature=f"{text_array(FEATURES)}[place]",
+            usual="q2",
+            spread=f"greatest((q3 - q1) / {_RANGE_PER_DEVIATION}, {_LEAST_SPREAD})",
+        ),
     )
 
 
 def score_batches(
-    batches: DataFrame, baselines: DataFrame, unusual_above: float = UNUSUAL_ABOVE
+    features: DataFrame, baselines: DataFrame, unusual_above: float = UNUSUAL_ABOVE
 ) -> DataFrame:
-    """One row per typed batch: its score, its oddest feature, and that feature's usual value.
+    """One row per batch: its score, its oddest feature, and that feature's usual value.
 
     A batch without any readable feature scores 0.
     """
-    per_feature = {
-        name: f"max(IF(feature = {literal(name)}, (usual, spread), NULL))" for name in FEATURES
-    }
-    models = materialize(aggregate(baselines, ["feedstock"], own=record(**per_feature)))
+    # A feedstock has one entry per feature, so its map stays small.
+    by_feature = "map_from_entries(collect_list((feature, (usual, spread))))"
+    models = materialize(aggregate(baselines, ["feedstock"], own=by_feature))
     overall = models.where("feedstock = ''").select("own").scalar()
-    keyed = _features(batches).selectExpr("*", "feedstock_type AS feedstock")
+    keyed = features.selectExpr("*", "feedstock_type AS feedstock")
     matched = lookup_join(keyed, models, ["feedstock"], "left").withColumn("overall", overall)
 
-    candidates = []
-    for name in FEATURES:
-        usual, spread = (f"coalesce(own.{name}.{x}, overall.{name}.{x})" for x in ("usual", "spread"))
-        score = f"abs({name} - {usual}) / {spread}"
-        candidate = record(score=score, feature=literal(name), value=f"double({name})", usual=usual)
-        candidates.append(f"IF({score} IS NULL, NULL, {candidate})")
-    return matched.selectExpr("*", f"greatest({', '.join(candidates)}) AS oddest").selectExpr(
+    model = "coalesce(own[name], overall[name])"
+    candidate = record(
+        score=f"abs(value - {model}.usual) / {model}.spread",
+        feature="name",
+        value="value",
+        usual=f"{model}.usual",
+    )
+    known = f"IF(value IS NULL OR {model} IS NULL, NULL, {candidate})"
+    oddest = f"array_max(zip_with({text_array(FEATURES)}, features, (name, value) -> {known}))"
+    return matched.selectExpr("*", f"{oddest} AS oddest").selectExpr(
         ROW_ID,
         "activity_id",
         "feedstock_type",
@@ -91,8 +103,3 @@ def score_batches(
             usual_value="oddest.usual",
         ),
     )
-
-
-def _features(batches: DataFrame) -> DataFrame:
-    rounded = {name: f"try_cast({value} AS decimal(18,2))" for name, value in FEATURES.items()}
-    return batches.selectExpr(ROW_ID, "activity_id", "feedstock_type", *named(**rounded))

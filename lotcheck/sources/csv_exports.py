@@ -42,7 +42,7 @@ _STATUS = (
 
 
 def read_export_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Every ``<sheet>.csv`` and ``<sheet>/*.csv`` in or below the folder, identified by its path."""
+    """Every ``<sheet>.csv`` and ``<sheet>/*.csv`` in or below the folder, with its path as id."""
     stem, parent = "regexp_extract(path, '([^/]*)[.]...$')", "split_part(path, '/', -2)"
     return read_files(spark, folder, "csv").selectExpr(
         *named(
@@ -124,9 +124,10 @@ def _split(exports: DataFrame) -> DataFrame:
 
 def _records(exports: DataFrame) -> DataFrame:
     """One row per data record and per unusable file. Those set aside have a reason and no sheet."""
+    layout = named(slots=lineage.header_slots("sheet", "header"), width="size(header)")
     records = (
         _split(exports)
-        .selectExpr("*", *named(slots=lineage.header_slots("sheet", "header"), width="size(header)"))
+        .selectExpr("*", *layout)
         .selectExpr("*", "posexplode_outer(data) AS (index, record)")
         .where("status <> 'ok' OR record IS NOT NULL")
         .selectExpr("*", f"{_quoted_fields('record')} AS fields")

@@ -43,7 +43,7 @@ def number_files(files: DataFrame, file_id: str) -> DataFrame:
 
 
 def with_row_id(rows: DataFrame, numbered: DataFrame, file_id: str, position: str) -> DataFrame:
-    """Add a ``row_id`` that orders rows by file, then position. Rows of other files are left out."""
+    """Add a ``row_id`` that orders rows by file, then position. Unnumbered files are left out."""
     row_id = f"shiftleft(file_number, {_POSITION_BITS}) + {quote(position)} AS {ROW_ID}"
     placed = lookup_join(rows, numbered, [file_id], "inner")
     return placed.selectExpr(row_id, *map(quote, rows.columns))

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import tempfile
+from functools import lru_cache
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,6 +12,8 @@ from lotcheck.sources import paths
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_own_folder = lru_cache(maxsize=8)(paths.make_temporary_folder)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may do without it."""
@@ -23,8 +27,8 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A new, empty folder that lasts until the application ends."""
-    return paths.make_temporary_folder(spark, shared_folder(spark))
+    """An unused path in the shared folder. What is put there lasts until the application ends."""
+    return paths.join(_own_folder(spark, shared_folder(spark)), uuid4().hex)
 
 
 def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
@@ -34,6 +38,6 @@ def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     they are small. With ``partition_by``, a filter on that column reads only its own files.
     """
     spark = rows.sparkSession
-    path = paths.join(scratch_folder(spark), "rows")
+    path = scratch_folder(spark)
     rows.write.parquet(path, partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(path)

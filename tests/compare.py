@@ -30,7 +30,8 @@ def expected_rows(data_dir: str | Path, name: str, **replacements: str) -> list[
 
 def expected_findings(data_dir: str | Path, run_date: date = date(2025, 12, 31)) -> Counter:
     """The number of findings per queue key."""
-    settings = f"SELECT * REPLACE (DATE '{run_date}' AS run_date) FROM ({sql.statement('settings')})"
+    usual = sql.statement("settings")
+    settings = f"SELECT * REPLACE (DATE '{run_date}' AS run_date) FROM ({usual})"
     found = expected_rows(data_dir, "all_findings", settings=settings)
     return Counter((sheet, kind, record_id) for _, sheet, _, _, kind, record_id, *_ in found)
 

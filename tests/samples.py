@@ -41,7 +41,7 @@ EDGE_RUN_TIME = datetime(2024, 12, 31, 7)
 # ``types`` lists the findings expected on a row and ``kept`` whether it reaches its cleaned table.
 _EDGE_CASES = {
     BATCHES.name: """\
-row_id,activity_id,entry_time,biochar_amount_kg,carbon_content_pct,co2e_persistent,spc,types,kept,why
+row_id,activity_id,entry_time,biochar_amount_kg,carbon_content_pct,co2e_100,spc,types,kept,why
 2,B1,2024-11-01 09:00:00,38.16,40,50,1,,y,off by exactly 0.01
 3,B2,2024-11-02 09:00:00,40,,50,1,3 9,n,a negative bag counts in the sum
 4,B3,2024-11-03 09:00:00,20,75,-5,-1,2 2 9,n,one finding per field
@@ -152,7 +152,7 @@ def awkward(seed: int = 7) -> Rows:
     batches += ["690101", "681231", "25"]
     bags, events = [f"bag-{n}" for n in range(500)], [f"event-{n}" for n in range(70)]
     usual = {
-        "username": [f"operator.{n}@kilns.example" for n in (1, 2, 12)] + ["x.operator.operator.03"],
+        "username": [f"operator.{n}@kilns.example" for n in (1, 2, 12)] + ["operator.operator.03"],
         "feedstock_type": ["Paddy straw", "Maize stover", "Paddy straw ", "Palm frond"],
         "application_type": [*APPLICATION_TYPES * 3, "Application-Compost Blend"],
         "application_date": ["2025-03-09", "2025-03-23", "2025-03-24", "2025-04-08"],
@@ -182,7 +182,8 @@ def awkward(seed: int = 7) -> Rows:
 
     tables = {
         sheet.name: [
-            {"row_id": row_id, "landed_at": moment()} | {f.name: cell(sheet, f) for f in sheet.fields}
+            {"row_id": row_id, "landed_at": moment()}
+            | {f.name: cell(sheet, f) for f in sheet.fields}
             for row_id in rng.sample(range(-70_000, 400_000, 500), size)
         ]
         for sheet, size in zip(SHEETS, (140, 400, 120, 350))

@@ -45,7 +45,8 @@ def plain_reading(rows):
             continue
         header, *data = records
         known = {field.header: field.name for field in sheet.fields}
-        missing, extra = [h for h in known if h not in header], [h for h in header if h not in known]
+        missing = [name for name in known if name not in header]
+        extra = [name for name in header if name not in known]
         surplus = [len(record) - len(header) for record in data]
         short, overlong = sum(n < 0 for n in surplus), sum(n > 0 for n in surplus)
         checks.append((number, "ok", missing, extra, len(data), short, overlong))
@@ -80,7 +81,7 @@ def test_every_short_file_matches_a_plain_reading(spark, tmp_path):
 
 def test_very_long_and_very_wide_records(spark, tmp_path):
     long_cell = '"' + 'a ""quoted"",\r\nline' * 5000 + '"'
-    rows = exports([f"bag_id\n{long_cell}\n", "bag_id\n" + '"x",' * 50_000, f"bag_id\n{long_cell[:-1]}"])
+    rows = exports(f"bag_id\n{body}" for body in (long_cell, long_cell[:-1], '"x",' * 50_000))
     assert_matches_plain_reading(spark, samples.write(tmp_path, {"sheet_exports": rows}))
 
 
@@ -107,7 +108,8 @@ def test_a_folder_is_read_in_path_order_and_faults_are_set_aside(spark, store, t
         (tmp_path / "in" / name).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / "in" / name).write_bytes(text.encode())
 
-    sheets = csv_exports.ingest_exports(csv_exports.read_export_folder(spark, f"{tmp_path}/in"), store)
+    folder = csv_exports.read_export_folder(spark, f"{tmp_path}/in")
+    sheets = csv_exports.ingest_exports(folder, store)
 
     assert column(sheets[BAGS.name], "bag_id") == ["a", "b", "c", "lone\rreturn"]
     assert column(sheets[BAGS.name], "record_number") == [2, 3, 2, 4]
@@ -129,7 +131,8 @@ def test_exported_tables_read_back_unchanged_here_and_elsewhere(spark, store, aw
     notes = []
     for path in Path(store.path(EVENTS.cleaned_name)).glob("*.csv"):
         with path.open(newline="", encoding="utf-8") as file:
-            notes += [(int(row["row_id"]), row["notes"]) for row in csv.DictReader(file, strict=True)]
+            rows = csv.DictReader(file, strict=True)
+            notes += [(int(row["row_id"]), row["notes"]) for row in rows]
     assert_same_rows(cleaned[EVENTS.name].select("row_id", "notes").fillna(""), notes)
 
 

@@ -79,7 +79,8 @@ def test_missing_cells(spark):
 def test_dates(spark):
     march_7 = ["2025-03-07", "2025-3-7", "2025-03-07 nonsense", "2025-03-071"]
     no_date = [None, " 2025-03-07", "2025-3-7 8:00", "2025-02-30", "3/7/2025", "0000-01-01", "2025"]
-    check(spark, cells.parse_date, dict.fromkeys(march_7, date(2025, 3, 7)) | dict.fromkeys(no_date))
+    check(spark, cells.parse_date, dict.fromkeys(march_7, date(2025, 3, 7)))
+    check(spark, cells.parse_date, dict.fromkeys(no_date))
 
 
 @pytest.mark.parametrize("today", [date(2025, 1, 5), date(2025, 9, 30), date(2025, 10, 19)])

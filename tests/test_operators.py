@@ -50,7 +50,7 @@ def test_copies_are_numbered_across_far_apart_row_ids(uncoalesced):
 def test_statistics_match_numpy(uncoalesced):
     rng = random.Random(3)
     groups = {
-        f"{size} values": [Decimal(rng.choice([7, rng.randint(-9999, 9999)])) / 64 for _ in range(size)]
+        str(size): [Decimal(rng.choice([7, rng.randint(-9999, 9999)])) / 64 for _ in range(size)]
         for size in (2, 3, 4, 5, 1501)
     }
     groups["extremes"] = [-LARGEST, LARGEST, LARGEST]
@@ -147,5 +147,6 @@ def test_linked_groups(request, session):
     pairs |= {("hub", owner) for owner in [*map(str, range(300)), "ｚ", "🌱"]}
     pairs |= {("astral", "ｙ"), ("astral", "🌲")}
     pairs |= {(f"k{rng.randrange(200)}", f"o{rng.randrange(200)}") for _ in range(220)}
-    table = request.getfixturevalue(session).createDataFrame(sorted(pairs), "key string, owner string")
+    spark = request.getfixturevalue(session)
+    table = spark.createDataFrame(sorted(pairs), "key string, owner string")
     assert_same_rows(linked_groups(table, "key", "owner"), plain_groups(pairs))

@@ -36,18 +36,21 @@ def workbook(worksheets=None, strings="", without=(), root="workbook"):
         items = (f'<Relationship Id="{i}" Type="{LINKS}/{k}" Target="{t}"/>' for i, k, t in targets)
         return f"<Relationships>{''.join(items)}</Relationships>"
 
+    def document(tag, body):
+        return f'<{tag} xmlns="{MAIN}" xmlns:r="{LINKS}">{body}</{tag}>'
+
     listed = "".join(f'<sheet name="{name}" r:id="{name}"/>' for name in worksheets)
     parts = {
         "_rels/.rels": links(("a", "officeDocument", "xl/workbook.xml")),
-        "xl/workbook.xml": f'<{root} xmlns="{MAIN}" xmlns:r="{LINKS}"><sheets>{listed}</sheets></{root}>',
+        "xl/workbook.xml": document(root, f"<sheets>{listed}</sheets>"),
         "xl/_rels/workbook.xml.rels": links(
             ("s", "sharedStrings", "texts.xml"),
             *((name, "worksheet", f"/xl/{name}.xml") for name in worksheets),
         ),
-        "xl/texts.xml": f'<sst xmlns="{MAIN}">{strings}</sst>',
+        "xl/texts.xml": document("sst", strings),
     }
     for name, rows in worksheets.items():
-        parts[f"xl/{name}.xml"] = f'<worksheet xmlns="{MAIN}"><sheetData>{rows}</sheetData></worksheet>'
+        parts[f"xl/{name}.xml"] = document("worksheet", f"<sheetData>{rows}</sheetData>")
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w") as archive:
         for name, text in parts.items():
@@ -74,7 +77,8 @@ def test_cells_are_placed_by_header_and_kept_as_stored(spark, store):
         <row r="7"><c r="A7" t="e"><f>A1</f><v>#REF!</v></c><c r="C7" t="str"><v>45658</v></c></row>
         <row r="8"><c r="AB8"><v>5</v></c></row>
         <row><c r="C9"><v>1e300</v></c></row>"""
-    strings = "<si><r><t> a&amp;</t></r><r><rPr/><t>b\n</t></r><rPh><t>hint</t></rPh></si><si><t/></si>"
+    strings = "<si><r><t> a&amp;</t></r><r><rPr/><t>b\n</t></r><rPh><t>hint</t></rPh></si>"
+    strings += "<si><t/></si>"
     content = workbook({BAGS.name: header + rows, "notes": "<unclosed>"}, strings)
 
     pool = ingest_workbooks(uploads(spark, {2**60: content}), store)
@@ -149,8 +153,9 @@ def plain_worksheets(content):
         return None
 
     def tags(part, tag):
-        present = f"xl/{part}" in archive.namelist()
-        return minidom.parse(archive.open(f"xl/{part}")).getElementsByTagName(tag) if present else []
+        if f"xl/{part}" not in archive.namelist():
+            return []
+        return minidom.parse(archive.open(f"xl/{part}")).getElementsByTagName(tag)
 
     def text(node, tag):
         return "".join(c.data for found in node.getElementsByTagName(tag) for c in found.childNodes)
@@ -202,7 +207,7 @@ def test_uploads_match_a_plain_reading(request, spark, tmp_path, folder):
     assert_same_rows(files.workbook_ingest(spark, data_dir), cells)
 
     found = expected_rows(samples.write(tmp_path, pool), "all_findings")
-    counts = Counter((upload_of[row["row_id"]], name, "rows") for name in pool for row in pool[name])
+    counts = Counter((upload_of[r["row_id"]], name, "rows") for name in pool for r in pool[name])
     counts.update((upload_of[f[2]], f[1], f[7]) for f in found)
     held = {(f[2], f[1]) for f in found if f[7] == FLAGGED and f[4] != "TYPE 9"}
     counts.update((upload_of[row_id], name, "held") for row_id, name in held)
