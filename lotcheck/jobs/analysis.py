@@ -5,15 +5,13 @@ Which feedstock yields most? Which records have the most findings? Do larger bat
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 
 from lotcheck.jobs.snapshot import BY_ID
 from lotcheck.jobs.validation import Outcome, Queueing, Routine, ValidationRun
 from lotcheck.operators.frames import aggregate, named, stack
 from lotcheck.reports import audit, production, profiles
-from lotcheck.session import run_together
+from lotcheck.session import run_for_each
 from lotcheck.sheets import BAGS, BATCHES, EVENTS
 from lotcheck.sources.store import Builders
 
@@ -50,9 +48,8 @@ def answers(run: ValidationRun) -> DataFrame:
         "top_flagged_records",
         "batch_size_correlation",
     )
-    missing, efficiency, records, correlation = run_together(
-        run.store.spark, {name: partial(run.reports.read, name) for name in names}
-    ).values()
+    stored = run_for_each(run.store.spark, names, run.reports.read)
+    missing, efficiency, records, correlation = stored.values()
     worst = named(worst_record_id="record_id", worst_record_findings="findings")
     pieces = [
         run.log.of_run(run.run_time).select("records_in", "records_clean", "anomalies_detected"),

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,10 +13,9 @@ from lotcheck.operators.findings import find
 from lotcheck.operators.review import compare_findings
 from lotcheck.plans.biochar import DEFAULT_SETTINGS, Settings, biochar_rules
 from lotcheck.schema import Sheet, Tables
-from lotcheck.session import run_together
 from lotcheck.sheets import SHEETS
 from lotcheck.sources.store import Builders, Store
-from lotcheck.sources.tables import raw_name, read_sheets
+from lotcheck.sources.tables import for_each_sheet, raw_name, read_sheets
 
 REJECTED_EDITS = "REJECTED_EDITS"
 FINDING_CHANGES = "finding_changes"
@@ -33,7 +31,7 @@ def merge_edits(sheets: Tables, edits: DataFrame, target: Store) -> Tables:
         return target.revise(raw_name(sheet), apply_edits(sheets[sheet.name], sheet, edits))
 
     target.replace(REJECTED_EDITS, rejected_edits(sheets, SHEETS, edits))
-    return run_together(target.spark, {sheet.name: partial(merge, sheet) for sheet in SHEETS})
+    return for_each_sheet(target.spark, merge)
 
 
 def run_corrections(

@@ -11,15 +11,14 @@ from pyspark.sql import DataFrame
 from lotcheck.functions.sql import literal
 from lotcheck.operators.findings import find
 from lotcheck.operators.frames import stack
-from lotcheck.operators.routing import Policy
+from lotcheck.operators.routing import Policy, surviving_rows
 from lotcheck.plans.biochar import DEFAULT_SETTINGS, Settings, biochar_rules
-from lotcheck.plans.cleaning import route
 from lotcheck.reports import audit
 from lotcheck.schema import ROW_ID, Sheet, Tables
 from lotcheck.session import run_together
 from lotcheck.sheets import BATCHES, SHEET_NAMES, SHEETS
 from lotcheck.sources.store import MissingTableError, Store
-from lotcheck.sources.tables import write_cleaned
+from lotcheck.sources.tables import for_each_sheet, write_cleaned
 
 FINDINGS = "FINDINGS"
 BATCH_FINDINGS = "BATCH_FINDINGS"
@@ -48,24 +47,29 @@ def publish(
     The findings come first. They read every sheet, so unreadable input fails the run before any
     earlier output is touched, and all later steps start from their small stored table.
     """
-    _check_input(sheets)
-    rules = biochar_rules(run_time.date(), settings)
-    findings = store.revise(FINDINGS, find(sheets, rules, run_time, carry=audit.BATCH_CONTEXT))
-    per_batch = audit.batch_anomaly_counts(sheets[BATCHES.name], findings)
-    written = run_together(
-        store.spark,
-        {
-            "cleaned": lambda: write_cleaned(store, route(sheets, policies, findings)),
-            "per_batch": lambda: store.replace(BATCH_FINDINGS, per_batch),
-        },
+    if absent := [name for name in SHEET_NAMES if name not in sheets]:
+        raise MissingTableError(f"the input lacks {', '.join(absent)}")
+    spark, rules = store.spark, biochar_rules(run_time.date(), settings)
+    found, _ = run_together(
+        spark,
+        lambda: find(sheets, rules, run_time, carry=audit.BATCH_CONTEXT),
+        lambda: _require_row_ids(sheets),
     )
-    return Snapshot(sheets, findings, written["cleaned"])
+    findings = store.revise(FINDINGS, found)
 
+    def clean(sheet: Sheet) -> DataFrame:
+        survivors = surviving_rows(sheets[sheet.name], sheet, findings, policies[sheet])
+        return write_cleaned(store, sheet, survivors)
 
-def _check_input(sheets: Tables) -> None:
-    """Refuse sheets that could not be routed. Parquet answers this from its footers."""
-    if absent := [name for name in SHEET_NAMES if name not in sheets]:
-        raise MissingTableError(f"the input lacks {', '.join(absent)}")
+    def count_per_batch() -> None:
+        store.replace(BATCH_FINDINGS, audit.batch_anomaly_counts(sheets[BATCHES.name], findings))
+
+    cleaned, _ = run_together(spark, lambda: for_each_sheet(spark, clean), count_per_batch)
+    return Snapshot(sheets, findings, cleaned)
+
+
+def _require_row_ids(sheets: Tables) -> None:
+    """Refuse rows that could not be routed. Parquet answers this from its footers."""
     unnumbered = stack(
         sheets[name].where(f"{ROW_ID} IS NULL").selectExpr(f"{literal(name)} AS sheet")
         for name in SHEET_NAMES

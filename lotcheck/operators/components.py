@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame
 
 from lotcheck.functions.sql import quote
 from lotcheck.operators import contraction
-from lotcheck.operators.frames import aggregate, lookup_join, stack
+from lotcheck.operators.frames import aggregate, stack
+from lotcheck.operators.joins import lookup_join
 from lotcheck.sources.scratch import materialize
 
 cloudpickle.register_pickle_by_value(contraction)
@@ -52,8 +53,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def _contracted(edges: DataFrame) -> DataFrame:
     """The same components with no more edges, each leading from a larger to a smaller node."""
-    evened = edges.hint("rebalance", "parent")
-    return materialize(evened.mapInArrow(contraction.contract, edges.schema))
+    return materialize(edges.distinct().mapInArrow(contraction.contract, edges.schema))
 
 
 def _smallest_parents(edges: DataFrame) -> DataFrame:
@@ -70,8 +70,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
 def _small_star(edges: DataFrame) -> DataFrame:
     """Leave each node its smallest parent, and hang its other parents under that one."""
     ranked = lookup_join(edges, _smallest_parents(edges), ["node"], "inner")
-    rehung = ranked.selectExpr("IF(parent = smallest, node, parent) AS node", "smallest AS parent")
-    return rehung.distinct()
+    return ranked.selectExpr("IF(parent = smallest, node, parent) AS node", "smallest AS parent")
 
 
 def _is_forest_of_stars(edges: DataFrame) -> bool:

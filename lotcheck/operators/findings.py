@@ -5,17 +5,17 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Sequence
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame
 
 from lotcheck.functions.cells import or_empty
 from lotcheck.functions.sql import Sql, any_of, as_rows, literal, quote, record
-from lotcheck.operators.frames import lookup_join, named, stack
+from lotcheck.operators.frames import named, stack
+from lotcheck.operators.joins import lookup_join
 from lotcheck.operators.lookups import facts_by_key
 from lotcheck.operators.rules import Check, KeyRule, Rule
 from lotcheck.schema import ROW_ID, Sheet, Tables
-from lotcheck.session import run_together
+from lotcheck.session import run_for_each
 from lotcheck.sources.scratch import materialize
 
 # The two values of a finding's action, as the review queue has always spelled them.
@@ -108,7 +108,7 @@ def _suspects_by_key(tables: Tables, rules: Sequence[KeyRule]) -> dict[tuple[str
         return materialize(suspect_keys(tables, [rule for rule in rules if rule.key == key]))
 
     spark = next(iter(tables.values())).sparkSession
-    return run_together(spark, {rule.key: partial(gather, rule.key) for rule in rules})
+    return run_for_each(spark, (rule.key for rule in rules), gather)
 
 
 def _with_facts(rows: DataFrame, rule: KeyRule, suspects: DataFrame) -> DataFrame:

@@ -10,8 +10,6 @@ from pyspark.sql import functions as F
 
 from lotcheck.functions.sql import Sql, quote
 
-_KEY_HASH = "_key_hash"
-
 
 def named(**expressions: Sql) -> list[Sql]:
     """Expressions for ``selectExpr``, each named after its keyword."""
@@ -42,16 +40,3 @@ def count_rows(tables: Mapping[str, DataFrame]) -> DataFrame:
 def complete_cases(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The rows that have a value in all of the columns."""
     return rows.dropna(subset=list(columns))
-
-
-def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str) -> DataFrame:
-    """Join rows, among which one key may be very frequent, to a lookup with one row per key.
-
-    Spark broadcasts the lookup if it turns out small. Otherwise adaptive execution splits the hot
-    key's partition over many tasks, but only if both sides come straight from a shuffle. A lookup
-    that was just aggregated by ``on`` would be joined where it lies, which silently rules the
-    split out. Joining on the key's hash as well gives it a shuffle of its own.
-    """
-    hashed = ["*", f"xxhash64({', '.join(map(quote, on))}) AS {_KEY_HASH}"]
-    joined = rows.selectExpr(*hashed).join(lookup.selectExpr(*hashed), [_KEY_HASH, *on], how)
-    return joined.drop(_KEY_HASH)

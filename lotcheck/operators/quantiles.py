@@ -11,7 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from lotcheck.functions.sql import Sql, quote
-from lotcheck.operators.frames import aggregate, lookup_join, named
+from lotcheck.operators.frames import aggregate, named
+from lotcheck.operators.joins import lookup_join
 from lotcheck.operators.ranking import SLICE, sorted_slices
 from lotcheck.sources.scratch import materialize
 

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 from lotcheck.functions.cells import or_empty, parse_date, parse_word
 from lotcheck.functions.labels import time_text
 from lotcheck.operators.findings import IS_FLAGGED
-from lotcheck.operators.frames import aggregate, lookup_join, named, stack
+from lotcheck.operators.frames import aggregate, named, stack
+from lotcheck.operators.joins import lookup_join
 from lotcheck.operators.lookups import pick_per_key
 from lotcheck.schema import ROW_ID
 

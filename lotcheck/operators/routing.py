@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame
 from lotcheck.functions.cells import or_empty
 from lotcheck.functions.sql import Sql, literal
 from lotcheck.operators.findings import IS_FLAGGED, TYPE_NUMBER, is_type
-from lotcheck.operators.frames import aggregate, lookup_join, named
+from lotcheck.operators.frames import aggregate, named
+from lotcheck.operators.joins import lookup_join
 from lotcheck.operators.rules import DuplicateKeys, TotalMismatch
 from lotcheck.schema import ROW_ID, Sheet
 

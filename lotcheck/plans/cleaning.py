@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from itertools import count
@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame
 
 from lotcheck.functions.sql import any_of, literal
 from lotcheck.operators.findings import find, suspect_keys
-from lotcheck.operators.frames import lookup_join, stack
-from lotcheck.operators.routing import Policy, held_rows, surviving_rows
+from lotcheck.operators.frames import stack
+from lotcheck.operators.joins import lookup_join
+from lotcheck.operators.routing import held_rows, surviving_rows
 from lotcheck.operators.rules import DuplicateKeys, KeyRule, Rule, TotalMismatch
 from lotcheck.schema import ROW_ID, Sheet, Tables
 from lotcheck.sources.scratch import materialize
@@ -31,16 +32,6 @@ def deciding_rules(rules: Sequence[Rule], sheets: Collection[Sheet]) -> list[Rul
     return [rule for rule in _removing(rules) if rule.sheet in sheets]
 
 
-def route(
-    tables: Tables, policies: Mapping[Sheet, Policy], findings: DataFrame
-) -> dict[str, DataFrame]:
-    """The surviving raw rows of each sheet, under that sheet's policy."""
-    return {
-        sheet.name: surviving_rows(tables[sheet.name], sheet, findings, policy)
-        for sheet, policy in policies.items()
-    }
-
-
 def clean_by_id(tables: Tables, sheet: Sheet, rules: Sequence[Rule]) -> DataFrame:
     """The raw rows that ``Policy.BY_ID`` keeps, for callers that have no use for the findings.
 
@@ -64,7 +55,7 @@ def clean_by_id(tables: Tables, sheet: Sheet, rules: Sequence[Rule]) -> DataFram
     ids = stack(part.selectExpr(record_id.cell) for part in held).distinct()
     candidates = rows.where(f"({goes_alone}) IS NOT TRUE")
     ids = materialize(ids) if key_rules else ids
-    return lookup_join(candidates, ids, [record_id.name], "left_anti")
+    return lookup_join(candidates, ids, [record_id.name], "left_anti", keys_like=rows)
 
 
 def clean_until_stable(tables: Tables, rules: Sequence[Rule], run_time: datetime) -> StableSheets:

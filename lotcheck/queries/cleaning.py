@@ -14,10 +14,9 @@ from lotcheck.plans import cleaning
 from lotcheck.queries import inputs
 from lotcheck.reports import audit, traceability
 from lotcheck.schema import NUMBER, ROW_ID, Sheet, Tables
-from lotcheck.session import run_together
 from lotcheck.sheets import BAGS, BATCHES, EVENTS, SCANS, SHEETS
 from lotcheck.sources.scratch import materialize
-from lotcheck.sources.tables import export_csv, read_exported_csv, write_cleaned
+from lotcheck.sources.tables import export_csv, for_each_sheet, read_exported_csv, write_cleaned
 
 
 def cleaned_batches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,13 +92,13 @@ def clean_until_stable(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store cleaned tables that pass their own validation, and tell when each other row went."""
     sheets = inputs.all_sheets(spark, data_dir)
     stable = cleaning.clean_until_stable(sheets, inputs.RULES, inputs.RUN_TIME)
-    write_cleaned(inputs.new_output(spark), stable.survivors)
+    store = inputs.new_output(spark)
+    for_each_sheet(spark, lambda sheet: write_cleaned(store, sheet, stable.survivors[sheet.name]))
     return stable.removed
 
 
 def _stored(spark: SparkSession, data_dir: str, sheet: Sheet) -> DataFrame:
-    kept = {sheet.name: inputs.survivors(spark, data_dir, sheet)}
-    return write_cleaned(inputs.new_output(spark), kept)[sheet.name]
+    return write_cleaned(inputs.new_output(spark), sheet, inputs.survivors(spark, data_dir, sheet))
 
 
 def _routed(spark: SparkSession, data_dir: str, sheet: Sheet, policy: Policy) -> DataFrame:
@@ -115,5 +114,4 @@ def _deciding_findings(spark: SparkSession, data_dir: str, *sheets: Sheet) -> Da
 def _before_and_after(spark: SparkSession, data_dir: str) -> tuple[Tables, Tables]:
     """The raw sheets, and their raw rows that pass cleaning."""
     sheets = inputs.all_sheets(spark, data_dir)
-    cleanings = {s.name: partial(cleaning.clean_by_id, sheets, s, inputs.RULES) for s in SHEETS}
-    return sheets, run_together(spark, cleanings)
+    return sheets, for_each_sheet(spark, partial(cleaning.clean_by_id, sheets, rules=inputs.RULES))

@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from lotcheck.functions.labels import join_labels, message
-from lotcheck.functions.sql import Sql, as_rows, literal, record
+from lotcheck.functions.sql import Sql, literal, text_array
 from lotcheck.operators.findings import IS_AUTO_FIXED, IS_FLAGGED, type_label
 from lotcheck.operators.frames import aggregate, named, stack
 from lotcheck.reports.audit import cleaning_yield
@@ -33,8 +33,8 @@ _NOTES = {
     10: "TYPE 10 bag multi-application: {n} finding(s)",
 }
 
+_TYPES = (*ERROR_COLUMNS.values(), *_NOTES)
 _COUNTS = (
-    "duration_seconds",
     "records_in",
     "records_clean",
     "anomalies_detected",
@@ -46,6 +46,7 @@ _TEXTS = ("status", "error_message", "anomaly_types_found", "action_taken", "not
 _LOG_TYPES = {
     "run_timestamp": "timestamp_ntz",
     "sheet_processed": "string",
+    "duration_seconds": "bigint",
     **dict.fromkeys(_COUNTS, "bigint"),
     **dict.fromkeys(_TEXTS, "string"),
 }
@@ -59,57 +60,52 @@ def success_rows(
     counted = stack(
         [cleaning_yield(sheets, cleaned), findings.select("sheet", "anomaly_type", "action")]
     )
-    fixed, flagged = f"count_if({IS_AUTO_FIXED})", f"count_if({IS_FLAGGED})"
+    per_sheet = aggregate(
+        counted,
+        ["sheet"],
+        records_in="sum(rows_in)",
+        records_clean="sum(rows_clean)",
+        auto_fixed=f"count_if({IS_AUTO_FIXED})",
+        records_flagged=f"count_if({IS_FLAGGED})",
+        **{f"type_{n}": f"count_if(anomaly_type = {literal(type_label(n))})" for n in _TYPES},
+    )
     actions = _sentence(
         {
-            "repaired {n} value(s)": fixed,
-            "{n} finding(s) need review": flagged,
-            "held back {n} row(s)": "sum(rows_removed)",
+            "repaired {n} value(s)": "auto_fixed",
+            "{n} finding(s) need review": "records_flagged",
+            "held back {n} row(s)": "records_in - records_clean",
         }
     )
-    per_sheet = aggregate(
-        counted,
-        ["sheet"],
-        run_timestamp=literal(run_time),
-        duration_seconds=literal(seconds),
+    found = ", ".join(f"IF(type_{n} > 0, {literal(type_label(n))}, NULL)" for n in _TYPES)
+    return _as_log(
+        per_sheet,
+        run_time,
+        seconds,
         status=literal(SUCCESS),
         error_message="''",
-        records_in="sum(rows_in)",
-        records_clean="sum(rows_clean)",
-        anomalies_detected="count(anomaly_type)",
-        auto_fixed=fixed,
-        records_flagged=flagged,
-        **{column: _count_of(number) for column, number in ERROR_COLUMNS.items()},
-        anomaly_types_found=_types_found(),
-        action_taken=f"coalesce(nullif({actions}, ''), 'nothing to report')",
-        notes=_sentence({wording: _count_of(number) for number, wording in _NOTES.items()}),
+        anomalies_detected="auto_fixed + records_flagged",
+        **{column: f"type_{n}" for column, n in ERROR_COLUMNS.items()},
+        anomaly_types_found=join_labels(f"array({found})"),
+        action_taken=f"IF(auto_fixed + records_flagged > 0, {actions}, 'nothing to report')",
+        notes=_sentence({wording: f"type_{n}" for n, wording in _NOTES.items()}),
     )
-    return per_sheet.withColumnRenamed("sheet", "sheet_processed").select(*_LOG_TYPES)
 
 
 def failure_rows(spark: SparkSession, run_time: datetime, seconds: int, error: str) -> DataFrame:
     """Per sheet, a row that carries the error and counts nothing."""
-    values = {
-        "run_timestamp": literal(run_time),
-        **dict.fromkeys(_COUNTS, literal(0)),
-        **dict.fromkeys(_TEXTS, "''"),
-        "duration_seconds": literal(seconds),
-        "status": literal(ERROR),
-        "error_message": literal(error),
-        "action_taken": "'the run failed'",
-    }
-    names = as_rows(record(sheet_processed=literal(name)) for name in SHEET_NAMES)
-    return spark.sql(f"SELECT {names}").selectExpr("*", *named(**values)).select(*_LOG_TYPES)
+    names = spark.sql(f"SELECT explode({text_array(SHEET_NAMES)}) AS sheet")
+    nothing = dict.fromkeys(_COUNTS, literal(0)) | dict.fromkeys(_TEXTS, "''")
+    failure = {"status": literal(ERROR), "error_message": literal(error)}
+    return _as_log(names, run_time, seconds, **nothing | failure)
 
 
-def _count_of(number: int) -> Sql:
-    return f"count_if(anomaly_type = {literal(type_label(number))})"
-
-
-def _types_found() -> Sql:
-    numbers = (*ERROR_COLUMNS.values(), *_NOTES)
-    labels = (f"IF({_count_of(n)} > 0, {literal(type_label(n))}, NULL)" for n in numbers)
-    return join_labels(f"array({', '.join(labels)})")
+def _as_log(per_sheet: DataFrame, run_time: datetime, seconds: int, **values: Sql) -> DataFrame:
+    """The log's columns in order. Those without a value are taken from ``per_sheet``."""
+    columns = {name: values.get(name, name) for name in _LOG_TYPES}
+    columns.update(
+        run_timestamp=literal(run_time), sheet_processed="sheet", duration_seconds=literal(seconds)
+    )
+    return per_sheet.selectExpr(*named(**columns))
 
 
 def _sentence(counts: dict[str, Sql]) -> Sql:

@@ -17,7 +17,8 @@ from lotcheck.functions.cells import NUMBER_TYPE, date_from_id, is_filled, or_em
 from lotcheck.functions.labels import operator_label, operator_tag, short_id
 from lotcheck.functions.measures import mean, ratio_pct, share_pct, total
 from lotcheck.functions.sql import as_rows, literal, record
-from lotcheck.operators.frames import aggregate, complete_cases, lookup_join, named, stack
+from lotcheck.operators.frames import aggregate, complete_cases, named, stack
+from lotcheck.operators.joins import lookup_join
 from lotcheck.operators.ranking import POSITION, with_position
 from lotcheck.operators.routing import mark_kept
 from lotcheck.operators.stats import correlation, linear_trend

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 
 from lotcheck.functions.cells import or_empty
 from lotcheck.functions.sql import record, text_array
-from lotcheck.operators.frames import aggregate, lookup_join, named
+from lotcheck.operators.frames import aggregate, named
+from lotcheck.operators.joins import lookup_join
 from lotcheck.operators.quantiles import describe
 from lotcheck.schema import ROW_ID
 from lotcheck.sources.scratch import materialize

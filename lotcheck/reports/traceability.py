@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from lotcheck.functions.cells import TOTAL_TYPE, is_filled
 from lotcheck.functions.sql import Sql, literal
 from lotcheck.operators.components import linked_groups
-from lotcheck.operators.frames import aggregate, lookup_join, named, stack
+from lotcheck.operators.frames import aggregate, named, stack
+from lotcheck.operators.joins import lookup_join
 from lotcheck.operators.lookups import Key, facts_by_key, key_owners, pick_per_key, usable_value
 from lotcheck.schema import ROW_ID, Sheet, Tables
 from lotcheck.sheets import BAGS, BATCHES, EVENTS, SCANS
@@ -114,9 +115,11 @@ def trace_scans(sheets: Tables) -> DataFrame:
         application_type="application_type",
         application_date=EVENTS["application_date"].value,
     )
-    traced = sheets[SCANS.name].select(ROW_ID, "bag_id", "application_id", "production_id")
-    for link, targets in (("bag_id", bags), ("bag_batch", batches), ("application_id", events)):
-        traced = lookup_join(traced, targets, [link], "left")
+    scans = sheets[SCANS.name].select(ROW_ID, "bag_id", "application_id", "production_id")
+    batch_ids = sheets[BAGS.name].selectExpr("production_id AS bag_batch")
+    origins = lookup_join(bags, batches, ["bag_batch"], "left", keys_like=batch_ids)
+    at_events = lookup_join(scans, events, ["application_id"], "left")
+    traced = lookup_join(at_events, origins, ["bag_id"], "left", keys_like=scans)
     status = (
         "CASE WHEN bag_row_id IS NULL THEN 'no_bag' WHEN batch_row_id IS NULL THEN 'no_batch'"
         " WHEN event_row_id IS NULL THEN 'no_event'"

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -32,17 +33,20 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
-def run_together(spark: SparkSession, actions: Mapping[K, Callable[[], T]]) -> dict[K, T]:
+def run_together(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Run the actions concurrently, so that one's last tasks do not leave the cluster idle.
 
-    All of them have ended when this returns their results or raises the first error.
+    All of them have ended when this returns their results, in order, or raises the first error.
     """
     if len(actions) <= 1:
-        return {name: action() for name, action in actions.items()}
+        return [action() for action in actions]
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
         # Each thread needs its own copy of the caller's job group and other local properties.
-        running = {
-            name: pool.submit(inheritable_thread_target(spark)(action))
-            for name, action in actions.items()
-        }
-    return {name: future.result() for name, future in running.items()}
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [future.result() for future in running]
+
+
+def run_for_each(spark: SparkSession, items: Iterable[K], action: Callable[[K], T]) -> dict[K, T]:
+    """Run the action on each distinct item concurrently, and give the results by item."""
+    calls = {item: partial(action, item) for item in items}
+    return dict(zip(calls, run_together(spark, *calls.values())))

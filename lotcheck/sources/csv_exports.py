@@ -83,11 +83,9 @@ def ingest_exports(exports: DataFrame, store: Store) -> Tables:
     """
     records, numbered = run_together(
         store.spark,
-        {
-            "records": lambda: materialize(_records(exports), "sheet"),
-            "numbered": lambda: lineage.number_files(exports, "export_id"),
-        },
-    ).values()
+        lambda: materialize(_records(exports), partition_by="sheet"),
+        lambda: lineage.number_files(exports, "export_id"),
+    )
     return lineage.store_pool(
         store,
         lineage.pooled_sheets(records, numbered, *LINEAGE),

@@ -8,7 +8,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from lotcheck.functions.sql import Sql, literal, quote, text_array
-from lotcheck.operators.frames import lookup_join, named, stack
+from lotcheck.operators.frames import named, stack
+from lotcheck.operators.joins import lookup_join
 from lotcheck.operators.ranking import with_position
 from lotcheck.operators.typed import conform
 from lotcheck.schema import LANDED_AT, ROW_ID, Sheet, Tables

@@ -8,14 +8,13 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import UTC, datetime
-from functools import partial
 from secrets import randbits
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from lotcheck.operators.frames import no_rows
-from lotcheck.session import run_together
+from lotcheck.session import run_for_each
 from lotcheck.sources import paths
 
 Builders = Mapping[str, Callable[[], DataFrame]]
@@ -66,11 +65,7 @@ class Store:
 
     def replace_all(self, builders: Builders) -> dict[str, DataFrame]:
         """Build and replace several tables side by side."""
-
-        def write(name: str) -> DataFrame:
-            return self.replace(name, builders[name]())
-
-        return run_together(self.spark, {name: partial(write, name) for name in builders})
+        return run_for_each(self.spark, builders, lambda name: self.replace(name, builders[name]()))
 
     def revise(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table that must never be lost, with rows that may be computed from it.

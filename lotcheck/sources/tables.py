@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import partial
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from lotcheck.operators.typed import as_cleaned
 from lotcheck.schema import Sheet, Tables
-from lotcheck.session import run_together
+from lotcheck.session import run_for_each
 from lotcheck.sheets import SHEETS
 from lotcheck.sources.store import Store
 
@@ -32,6 +31,13 @@ def raw_name(sheet: Sheet) -> str:
     return f"{sheet.name}.parquet"
 
 
+def for_each_sheet(
+    spark: SparkSession, build: Callable[[Sheet], DataFrame], sheets: Sequence[Sheet] = SHEETS
+) -> dict[str, DataFrame]:
+    """One table per sheet, under the sheet's name, all built side by side."""
+    return {sheet.name: rows for sheet, rows in run_for_each(spark, sheets, build).items()}
+
+
 def read_sheet(source: Store, sheet: Sheet) -> DataFrame:
     """A raw sheet by its schema. An absent sheet is an error; one without rows is not."""
     return source.read(raw_name(sheet), sheet.raw_schema)
@@ -41,13 +47,9 @@ def read_sheets(source: Store, sheets: Sequence[Sheet] = SHEETS) -> dict[str, Da
     return {sheet.name: read_sheet(source, sheet) for sheet in sheets}
 
 
-def write_cleaned(store: Store, survivors: Tables) -> dict[str, DataFrame]:
-    """Type each given sheet's surviving rows and replace its cleaned table with them."""
-    sheets = [sheet for sheet in SHEETS if sheet.name in survivors]
-    stored = store.replace_all(
-        {sheet.cleaned_name: partial(as_cleaned, survivors[sheet.name], sheet) for sheet in sheets}
-    )
-    return {sheet.name: stored[sheet.cleaned_name] for sheet in sheets}
+def write_cleaned(store: Store, sheet: Sheet, survivors: DataFrame) -> DataFrame:
+    """Type a sheet's surviving raw rows and replace its cleaned table with them."""
+    return store.replace(sheet.cleaned_name, as_cleaned(survivors, sheet))
 
 
 def read_cleaned(store: Store) -> dict[str, DataFrame]:
@@ -62,7 +64,7 @@ def export_csv(target: Store, cleaned: Tables) -> None:
         writer = cleaned[sheet.name].write.mode("overwrite").options(**_CSV_OPTIONS)
         writer.csv(target.path(sheet.cleaned_name))
 
-    run_together(target.spark, {sheet.name: partial(write, sheet) for sheet in SHEETS})
+    run_for_each(target.spark, SHEETS, write)
 
 
 def read_exported_csv(source: Store, sheet: Sheet) -> DataFrame:

@@ -81,11 +81,9 @@ def ingest_workbooks(uploads: DataFrame, store: Store) -> WorkbookPool:
     """
     decoded, numbered = run_together(
         store.spark,
-        {
-            "decoded": lambda: materialize(_in_schema_order(_decode(uploads)), "sheet"),
-            "numbered": lambda: lineage.number_files(uploads, "upload_id"),
-        },
-    ).values()
+        lambda: materialize(_in_schema_order(_decode(uploads)), partition_by="sheet"),
+        lambda: lineage.number_files(uploads, "upload_id"),
+    )
     reason = f"coalesce(error, concat('lacks ', array_join({_MISSING_SHEETS}, ', ')))"
     verdicts = decoded.where("sheet IS NULL").selectExpr(
         "upload_id", *named(status=_STATUS, reason=reason)

@@ -7,7 +7,6 @@ sent again is another row, and no row is too late.
 from __future__ import annotations
 
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
@@ -18,11 +17,9 @@ from lotcheck.operators.findings import FINDING_SCHEMA
 from lotcheck.plans.biochar import DEFAULT_SETTINGS, Settings
 from lotcheck.reports.audit import row_status
 from lotcheck.schema import Sheet, Tables
-from lotcheck.session import run_together
-from lotcheck.sheets import SHEETS
 from lotcheck.sources import paths
 from lotcheck.sources.store import Store
-from lotcheck.sources.tables import raw_name, read_cleaned, read_sheets
+from lotcheck.sources.tables import for_each_sheet, raw_name, read_cleaned, read_sheets
 
 ACCUMULATED = "accumulated"
 INCREMENTAL = Routine(BY_ID, Queueing.UNSEEN)
@@ -55,7 +52,7 @@ def accumulate(landing_folder: str, store: Store) -> Tables:
     def take(sheet: Sheet) -> DataFrame:
         return append_once(read_landing(store.spark, landing_folder, sheet), store, raw_name(sheet))
 
-    return run_together(store.spark, {sheet.name: partial(take, sheet) for sheet in SHEETS})
+    return for_each_sheet(store.spark, take)
 
 
 def run_incremental(

@@ -12,7 +12,8 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 
 from lotcheck.functions.measures import exceeds_fraction
-from lotcheck.operators.frames import aggregate, lookup_join
+from lotcheck.operators.frames import aggregate
+from lotcheck.operators.joins import lookup_join
 from lotcheck.operators.lookups import facts_by_key
 from lotcheck.plans.biochar import DEFAULT_SETTINGS, Settings
 from lotcheck.reports.traceability import PRODUCED_BAG, SCANNED_BAG

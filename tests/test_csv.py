@@ -136,6 +136,18 @@ def test_exported_tables_read_back_unchanged_here_and_elsewhere(spark, store, aw
     assert_same_rows(cleaned[EVENTS.name].select("row_id", "notes").fillna(""), notes)
 
 
+@settings(max_examples=3)
+@given(st.lists(st.text(min_size=1), min_size=60, max_size=120))
+def test_any_notes_survive_the_export(spark, store, empty_dir, notes):
+    notes += ["\0", "a\0", "\r", "\n", '"', '""', "\\", '\\"', "#", " "]
+    notes += [BYTE_ORDER_MARK, "x" * 50_000]
+    rows = [{"row_id": n, "notes": note} for n, note in enumerate(notes)]
+    sheets = read_sheets(Store(spark, empty_dir))
+    sheets[EVENTS.name] = samples.frame(spark, EVENTS.name, rows)
+    export_csv(store, {sheet.name: as_cleaned(sheets[sheet.name], sheet) for sheet in SHEETS})
+    assert column(read_exported_csv(store, EVENTS), "notes") == notes
+
+
 def test_foreign_parquet_gets_the_raw_layout_and_a_row_order(spark, tmp_path):
     later = {"activity_id": ["c"], "Timestamp": [datetime(2025, 1, 2, 3, 4)], "colour": ["red"]}
     pq.write_table(pa.table(later), tmp_path / "2.parquet")
@@ -149,3 +161,10 @@ def test_foreign_parquet_gets_the_raw_layout_and_a_row_order(spark, tmp_path):
     assert column(batches, "source_row") == [2, 3, 2]
     assert column(batches, "carbon_content_pct") == ["61.5", None, None]
     assert column(batches, "entry_time") == [None, None, "2025-01-02 03:04:00"]
+
+
+def test_imported_parquet_keeps_every_row_in_stored_order(spark, awkward_dir):
+    imported = sorted(files.parquet_export_ingest(spark, awkward_dir).collect())
+    stored = samples.read(awkward_dir, BAGS.name)
+    expected = [(n, *map(row.get, BAGS.columns)) for n, row in enumerate(stored, start=2)]
+    assert [row[1:] for row in imported] == expected

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 
 import pytest
 
 from lotcheck.operators.findings import find
-from lotcheck.operators.frames import lookup_join
+from lotcheck.operators.joins import lookup_join
 from lotcheck.operators.rules import KeyRule
 from lotcheck.operators.typed import typed
 from lotcheck.queries import (
@@ -21,6 +22,7 @@ from lotcheck.queries import (
     profiles,
 )
 from lotcheck.sheets import SHEETS
+from tests.compare import assert_same_rows
 
 # The JVM interprets longer methods instead of compiling them.
 LONGEST_COMPILED_METHOD = 8000
@@ -76,8 +78,21 @@ def test_scans_are_pruned_and_filtered(spark, edge_dir, explain):
     assert {schema.count(":") for schema in re.findall(r"ReadSchema: (.*)", plan)} == {3}
 
 
+@pytest.mark.parametrize("hot_key", ["-1", "NULL"])
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_a_hot_key_is_split_when_joined_to_its_own_aggregate(spark, explain, how):
+def test_a_hot_key_is_spread_over_the_tasks_of_a_join(uncoalesced, how, hot_key):
+    ids = uncoalesced.range(0, 48_000, 1, 4)
+    rows = ids.selectExpr(f"IF(id % 3 = 0, {hot_key}, id DIV 2) AS key", "id AS row_id")
+    repeated = rows.groupBy("key").count().where("count > 1")
+
+    joined = lookup_join(rows, repeated, ["key"], how)
+
+    assert_same_rows(joined, rows.join(repeated, "key", how))
+    per_task = Counter(joined.selectExpr("spark_partition_id()").collect())
+    assert max(per_task.values()) < 48_000 / 5
+
+
+def test_adaptive_execution_splits_a_hot_key_that_the_search_missed(spark, explain):
     session = session_with(
         spark,
         autoBroadcastJoinThreshold="-1",
@@ -87,8 +102,9 @@ def test_a_hot_key_is_split_when_joined_to_its_own_aggregate(spark, explain, how
     )
     rows = session.range(0, 90_000, 1, 8).selectExpr("id", "IF(id % 3 = 0, -1, id) AS key")
     repeated = rows.groupBy("key").count().where("count > 1")
-    total = lookup_join(rows, repeated, ["key"], how).selectExpr("count(*)", "max(id)")
-    assert total.collect()[0][0] == {"left": 90_000, "left_anti": 60_000}.get(how, 30_000)
+    joined = lookup_join(rows, repeated, ["key"], "inner", keys_like=rows.limit(0))
+    total = joined.selectExpr("count(*)", "max(id)")
+    assert total.collect()[0][0] == 30_000
     assert "skew=true" in explain(total)
 
 

@@ -12,7 +12,7 @@ from lotcheck.operators.findings import FINDING_TYPES, find, split_findings
 from lotcheck.operators.lookups import Key
 from lotcheck.operators.routing import Policy, surviving_rows
 from lotcheck.plans.biochar import Settings, biochar_rules
-from lotcheck.plans.cleaning import clean_until_stable
+from lotcheck.plans.cleaning import clean_by_id, clean_until_stable, deciding_rules
 from lotcheck.queries import inputs
 from lotcheck.schema import Field, Sheet
 from lotcheck.sheets import BAGS, BATCHES, SCANS, SHEETS
@@ -25,6 +25,9 @@ from tests.samples import EDGE_RUN_TIME
 
 RULES = biochar_rules(EDGE_RUN_TIME.date())
 YEAR_END = (inputs.RULES, inputs.RUN_TIME)
+UNKNOWN_BATCH = rules.OrphanKeys(
+    "unknown_batches", BAGS, ("production_id",), parent=Key.of(BATCHES, "activity_id")
+)
 
 
 @pytest.fixture(scope="module")
@@ -76,6 +79,15 @@ def test_routing_by_id(sheets, findings, sheet):
     assert kept(sheets, findings, sheet) == expected
 
 
+@pytest.mark.parametrize("extra_rules", [(), (UNKNOWN_BATCH,)])
+@pytest.mark.parametrize("sheet", [BATCHES, BAGS, SCANS], ids=lambda sheet: sheet.name)
+def test_cleaning_without_findings_keeps_the_same_rows(spark, awkward_dir, sheet, extra_rules):
+    sheets = read_sheets(Store(spark, awkward_dir))
+    own_rules = deciding_rules([*inputs.RULES, *extra_rules], [sheet])
+    routed = kept(sheets, find(sheets, own_rules, inputs.RUN_TIME), sheet)
+    assert set(column(clean_by_id(sheets, sheet, own_rules), "row_id")) == routed
+
+
 def test_other_policies(sheets, findings):
     assert kept(sheets, findings, SCANS, Policy.BY_ROW) == kept(sheets, findings, SCANS) | {6}
     assert kept(sheets, findings, BAGS, Policy.KEEP_FIRST) == kept(sheets, findings, BAGS) | {6}

@@ -83,5 +83,4 @@ def test_concurrent_actions_inherit_local_properties_but_do_not_share_them(spark
         return seen
 
     context.setLocalProperty("lotcheck.test", "inherited")
-    results = run_together(spark, dict.fromkeys(range(20), read_then_change))
-    assert set(results.values()) == {"inherited"}
+    assert set(run_together(spark, *[read_then_change] * 20)) == {"inherited"}
