@@ -9,8 +9,9 @@ from datetime import date, datetime
 from decimal import Decimal
 from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from lotcheck import paths
 from lotcheck.jobs.analysis import ANALYSIS
 from lotcheck.jobs.backfill import run_backfill
 from lotcheck.jobs.corrections import run_corrections
@@ -21,13 +22,14 @@ from lotcheck.operators.edits import EDIT_SCHEMA
 from lotcheck.operators.review import DECISION_SCHEMA, QUEUE_SCHEMA
 from lotcheck.plans.biochar import DEFAULT_SETTINGS, Settings
 from lotcheck.reports.production import BatchFilter
+from lotcheck.schema import Sheet
 from lotcheck.session import build_session
-from lotcheck.sheets import BAGS, BATCHES, SCANS, SHEETS
+from lotcheck.sheets import BAGS, BATCHES, SCANS
 from lotcheck.sources.csv_exports import ingest_exports, read_export_folder
-from lotcheck.sources.lineage import import_parquet
+from lotcheck.sources.foreign import import_csv, import_parquet
 from lotcheck.sources.queue import ReviewQueue
 from lotcheck.sources.store import Store
-from lotcheck.sources.tables import export_csv, raw_name, read_cleaned, read_sheet
+from lotcheck.sources.tables import export_csv, for_each_sheet, raw_name, read_cleaned, read_sheet
 from lotcheck.streaming.findings import report_new_findings
 from lotcheck.streaming.landing import read_landing, run_incremental
 from lotcheck.streaming.reconciliation import reconcile_batches
@@ -75,17 +77,22 @@ def dashboard(spark: SparkSession, args: Namespace) -> None:
     refresh_dashboard(spark, args.output, filters, _settings(args))[HEADLINE].show(vertical=True)
 
 
-def load_csv(spark: SparkSession, args: Namespace) -> None:
-    """Pool a folder of CSV exports into the four raw sheets."""
+def load_exports(spark: SparkSession, args: Namespace) -> None:
+    """Pool many CSV exports, each with its own header, into the four raw sheets."""
     ingest_exports(read_export_folder(spark, args.input), Store(spark, args.output))
 
 
-def load_parquet(spark: SparkSession, args: Namespace) -> None:
-    """Turn four Parquet tables without row ids, or with other types, into the raw sheets."""
-    source = Store(spark, args.input)
-    Store(spark, args.output).replace_all(
-        {raw_name(s): partial(import_parquet, spark, source.path(raw_name(s)), s) for s in SHEETS}
-    )
+def load_tables(spark: SparkSession, args: Namespace) -> None:
+    """Turn four large <sheet>.parquet or <sheet>.csv tables of another system into raw sheets."""
+    read = import_parquet
+    if args.format == "csv":
+        read = partial(import_csv, line_breaks=not args.no_line_breaks)
+
+    def load(sheet: Sheet) -> DataFrame:
+        rows = read(spark, paths.join(args.input, f"{sheet.name}.{args.format}"), sheet)
+        return Store(spark, args.output).revise(raw_name(sheet), rows)
+
+    for_each_sheet(spark, load)
 
 
 def save_csv(spark: SparkSession, args: Namespace) -> None:
@@ -153,8 +160,8 @@ def _parser() -> ArgumentParser:
     add(incremental, "landing output", _run_time_option, _routine_option, _setting_options)
     add(backfill, "input output", _date_arguments, _setting_options)
     add(dashboard, "output", _filter_options, _setting_options)
-    add(load_csv, "input output")
-    add(load_parquet, "input output")
+    add(load_exports, "input output")
+    add(load_tables, "input output", _format_options)
     add(save_csv, "output target")
     add(queue_import, "entries output")
     add(queue_decide, "decisions output")
@@ -178,6 +185,13 @@ def _routine_option(parser: ArgumentParser) -> None:
     parser.add_argument("--routine", choices=ROUTINES, default="daily")
 
 
+def _format_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--format", choices=("parquet", "csv"), default="parquet")
+    parser.add_argument(
+        "--no-line-breaks", action="store_true", help="no CSV cell has one, so files can be split"
+    )
+
+
 def _date_arguments(parser: ArgumentParser) -> None:
     parser.add_argument("dates", type=date.fromisoformat, nargs="+")
 
@@ -208,4 +222,4 @@ def _queue(spark: SparkSession, args: Namespace) -> ReviewQueue:
 
 def _show(run: ValidationRun) -> None:
     shown = ("sheet_processed", "records_in", "records_clean", "action_taken")
-    run.log.of_run(run.run_time).select(*shown).show(truncate=False)
+    run.log.of_run(run.run_time).select(*shown).orderBy(shown[0]).show(truncate=False)

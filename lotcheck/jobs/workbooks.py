@@ -19,7 +19,7 @@ from lotcheck.reports import applications, production
 from lotcheck.sheets import BATCHES, EVENTS, SHEET_NAMES, SHEETS
 from lotcheck.sources.lineage import FILE_NUMBER_OF_ROW
 from lotcheck.sources.store import Builders, Store
-from lotcheck.sources.workbooks import ingest_workbooks, read_workbook_folder
+from lotcheck.sources.workbooks import WorkbookPool, ingest_workbooks, read_workbook_folder
 
 UPLOAD_SUMMARY = "upload_summary"
 
@@ -38,7 +38,7 @@ def run_workbooks(
     store = Store(spark, output_folder)
 
     @cache
-    def pool():
+    def pool() -> WorkbookPool:
         is_folder = isinstance(workbooks, str)
         uploads = read_workbook_folder(spark, workbooks) if is_folder else workbooks
         return ingest_workbooks(uploads, store.subfolder("raw"))

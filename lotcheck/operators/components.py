@@ -15,7 +15,7 @@ from lotcheck.functions.sql import quote
 from lotcheck.operators import contraction
 from lotcheck.operators.frames import aggregate, stack
 from lotcheck.operators.joins import lookup_join
-from lotcheck.sources.scratch import materialize
+from lotcheck.scratch import materialize
 
 cloudpickle.register_pickle_by_value(contraction)
 

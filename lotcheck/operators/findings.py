@@ -14,9 +14,9 @@ from lotcheck.operators.frames import named, stack
 from lotcheck.operators.joins import lookup_join
 from lotcheck.operators.lookups import facts_by_key
 from lotcheck.operators.rules import Check, KeyRule, Rule
-from lotcheck.schema import ROW_ID, Sheet, Tables
+from lotcheck.schema import ROW_ID, Sheet, Tables, ddl
+from lotcheck.scratch import materialize
 from lotcheck.session import run_for_each
-from lotcheck.sources.scratch import materialize
 
 # The two values of a finding's action, as the review queue has always spelled them.
 AUTO_FIXED = "AUTO-FIXED → CLEANED"
@@ -41,7 +41,7 @@ FINDING_TYPES = {
     "suggested_fix": "string",
     "row_sheet": "string",
 }
-FINDING_SCHEMA = ", ".join(f"{name} {data_type}" for name, data_type in FINDING_TYPES.items())
+FINDING_SCHEMA = ddl(FINDING_TYPES)
 
 
 def type_label(number: int) -> str:

@@ -48,6 +48,12 @@ def lookup_join(
     return left.join(right, [*helpers, *on], how).drop(*helpers)
 
 
+def narrow_to(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
+    """At least the rows whose key is in ``wanted``. Others go only if that needs no shuffle."""
+    keys = wanted.select(*on).distinct()
+    return rows.join(keys, list(on), "left_semi") if _fits_broadcast(keys) else rows
+
+
 def _salted(
     rows: DataFrame, lookup: DataFrame, hot: Sequence[int], salts: int
 ) -> tuple[DataFrame, DataFrame]:

@@ -15,7 +15,7 @@ from lotcheck.operators.quantiles import describe
 from lotcheck.operators.ranking import top_rows, with_position
 from lotcheck.operators.typed import typed
 from lotcheck.schema import NUMBER, ROW_ID, TEXT, Sheet
-from lotcheck.sources.scratch import materialize
+from lotcheck.scratch import materialize
 
 _STATISTICS = ("mean_value", "std_dev", "min_value", "q1", "q2", "q3", "max_value")
 

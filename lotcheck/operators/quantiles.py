@@ -14,7 +14,7 @@ from lotcheck.functions.sql import Sql, quote
 from lotcheck.operators.frames import aggregate, named
 from lotcheck.operators.joins import lookup_join
 from lotcheck.operators.ranking import SLICE, sorted_slices
-from lotcheck.sources.scratch import materialize
+from lotcheck.scratch import materialize
 
 
 def describe(rows: DataFrame, by: Sequence[str], column: str) -> DataFrame:

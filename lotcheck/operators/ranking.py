@@ -5,13 +5,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotcheck.functions.sql import literal, quote
 from lotcheck.operators.frames import aggregate, named
 from lotcheck.schema import ROW_ID
-from lotcheck.sources.scratch import materialize
+from lotcheck.scratch import materialize
 
 POSITION = "row_position"
 SLICE = "_slice"
@@ -42,8 +42,8 @@ def with_position(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
 
 def top_rows(rows: DataFrame, order: Sequence[Column | str], count: int) -> DataFrame:
     """The first ``count`` rows in the given order, with their ``row_position`` in front."""
-    position = F.row_number().over(Window.orderBy(*order)).alias(POSITION)
-    return rows.orderBy(*order).limit(count).select(position, "*")
+    top = rows.orderBy(*order).limit(count).coalesce(1).sortWithinPartitions(*order)
+    return top.selectExpr(f"int(monotonically_increasing_id()) + 1 AS {POSITION}", "*")
 
 
 def with_copy_number(rows: DataFrame, key: Sequence[str]) -> DataFrame:

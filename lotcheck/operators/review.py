@@ -14,7 +14,7 @@ from lotcheck.operators.findings import IS_FLAGGED
 from lotcheck.operators.frames import aggregate, named, stack
 from lotcheck.operators.joins import lookup_join
 from lotcheck.operators.lookups import pick_per_key
-from lotcheck.schema import ROW_ID
+from lotcheck.schema import ROW_ID, ddl
 
 QUEUE_KEY = ("sheet", "anomaly_type", "record_id")
 REVIEWER_COLUMNS = ("reviewed_by", "resolution", "resolved_at")
@@ -37,7 +37,7 @@ QUEUE_TYPES = {
     "rule": "string",
     ROW_ID: "bigint",
 }
-QUEUE_SCHEMA = ", ".join(f"{name} {data_type}" for name, data_type in QUEUE_TYPES.items())
+QUEUE_SCHEMA = ddl(QUEUE_TYPES)
 DECISION_SCHEMA = (
     "decision_id bigint, sheet string, anomaly_type string, record_id string,"
     " reviewed_by string, resolution string, decided_at timestamp_ntz"

@@ -16,7 +16,7 @@ from lotcheck.operators.joins import lookup_join
 from lotcheck.operators.routing import held_rows, surviving_rows
 from lotcheck.operators.rules import DuplicateKeys, KeyRule, Rule, TotalMismatch
 from lotcheck.schema import ROW_ID, Sheet, Tables
-from lotcheck.sources.scratch import materialize
+from lotcheck.scratch import materialize
 
 
 @dataclass(frozen=True)

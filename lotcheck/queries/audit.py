@@ -10,8 +10,8 @@ from lotcheck.jobs.validation import alert_tables
 from lotcheck.operators.review import new_findings
 from lotcheck.queries import inputs
 from lotcheck.reports import audit
+from lotcheck.scratch import materialize
 from lotcheck.sheets import BATCHES
-from lotcheck.sources.scratch import materialize
 
 
 def findings_by_type(spark: SparkSession, data_dir: str) -> DataFrame:

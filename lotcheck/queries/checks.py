@@ -41,10 +41,15 @@ def findings_for_review(spark: SparkSession, data_dir: str) -> DataFrame:
     return flagged
 
 
-def configured_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All findings as of the end of October, with other thresholds and one more allowed type."""
-    rules = biochar_rules(_OCTOBER_RUN.date(), _OCTOBER_SETTINGS)
-    return find(inputs.all_sheets(spark, data_dir), rules, _OCTOBER_RUN).drop("row_sheet")
+def configured_findings(
+    spark: SparkSession,
+    data_dir: str,
+    run_time: datetime = _OCTOBER_RUN,
+    settings: Settings = _OCTOBER_SETTINGS,
+) -> DataFrame:
+    """All findings at the caller's run time, with their thresholds and allowed types."""
+    rules = biochar_rules(run_time.date(), settings)
+    return find(inputs.all_sheets(spark, data_dir), rules, run_time).drop("row_sheet")
 
 
 def order_line_validation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,8 +14,8 @@ from lotcheck.plans import cleaning
 from lotcheck.queries import inputs
 from lotcheck.reports import audit, traceability
 from lotcheck.schema import NUMBER, ROW_ID, Sheet, Tables
+from lotcheck.scratch import materialize
 from lotcheck.sheets import BAGS, BATCHES, EVENTS, SCANS, SHEETS
-from lotcheck.sources.scratch import materialize
 from lotcheck.sources.tables import export_csv, for_each_sheet, read_exported_csv, write_cleaned
 
 

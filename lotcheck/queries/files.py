@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lotcheck import paths
 from lotcheck.jobs.workbooks import UPLOAD_SUMMARY, run_workbooks
 from lotcheck.queries import inputs
 from lotcheck.schema import ROW_ID
 from lotcheck.sheets import BAGS
-from lotcheck.sources import csv_exports, paths, workbooks
-from lotcheck.sources.lineage import import_parquet, list_cells
+from lotcheck.sources import csv_exports, workbooks
+from lotcheck.sources.foreign import import_parquet
+from lotcheck.sources.lineage import list_cells
 from lotcheck.sources.tables import raw_name
 
 

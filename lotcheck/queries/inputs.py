@@ -14,9 +14,9 @@ from lotcheck.operators.typed import typed
 from lotcheck.plans.biochar import biochar_rules
 from lotcheck.plans.cleaning import clean_by_id, deciding_rules
 from lotcheck.schema import Sheet, Tables
+from lotcheck.scratch import scratch_folder
 from lotcheck.sheets import BAGS, BATCHES, EVENTS, SCANS, SHEETS
 from lotcheck.sources.queue import ReviewQueue
-from lotcheck.sources.scratch import scratch_folder
 from lotcheck.sources.store import Store
 from lotcheck.sources.tables import read_sheets
 

@@ -10,11 +10,12 @@ from lotcheck.operators.typed import typed
 from lotcheck.plans.cleaning import deciding_rules
 from lotcheck.queries import inputs
 from lotcheck.reports import production, scores
+from lotcheck.reports.production import BatchFilter
 from lotcheck.schema import ROW_ID
+from lotcheck.scratch import materialize
 from lotcheck.sheets import BAGS, BATCHES
-from lotcheck.sources.scratch import materialize
 
-MAIN_SEASON = production.BatchFilter(
+MAIN_SEASON = BatchFilter(
     feedstocks=("Paddy straw", "Maize stover", "Sawmill offcuts", "Coconut shell"),
     excluded_users=("operator.2@kilns.example",),
     first_date=date(2025, 2, 1),
@@ -33,14 +34,18 @@ def filter_domains(spark: SparkSession, data_dir: str) -> DataFrame:
     return production.filter_domains(_batches(spark, data_dir))
 
 
-def filtered_batch_detail(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dashboard's batch table for the main feedstocks from February to October."""
-    return production.batch_detail(MAIN_SEASON.apply(_batches(spark, data_dir)))
+def filtered_batch_detail(
+    spark: SparkSession, data_dir: str, filters: BatchFilter = MAIN_SEASON
+) -> DataFrame:
+    """The dashboard's batch table, by default for the main feedstocks from February to October."""
+    return production.batch_detail(filters.apply(_batches(spark, data_dir)))
 
 
-def filtered_bags(spark: SparkSession, data_dir: str) -> DataFrame:
+def filtered_bags(
+    spark: SparkSession, data_dir: str, filters: BatchFilter = MAIN_SEASON
+) -> DataFrame:
     """The cleaned bags of the batches in ``filtered_batch_detail``."""
-    chosen = MAIN_SEASON.apply(_batches(spark, data_dir))
+    chosen = filters.apply(_batches(spark, data_dir))
     return production.bags_of_batches(inputs.cleaned(spark, data_dir, BAGS), chosen)
 
 

@@ -13,9 +13,9 @@ from lotcheck.operators.frames import aggregate, stack
 from lotcheck.operators.review import DECISION_SCHEMA, QUEUE_KEY, REVIEWER_COLUMNS, backlog
 from lotcheck.queries import inputs
 from lotcheck.schema import LANDED_AT
+from lotcheck.scratch import materialize
 from lotcheck.sheets import BAGS
 from lotcheck.sources.queue import ReviewQueue
-from lotcheck.sources.scratch import materialize
 
 logger = logging.getLogger(__name__)
 

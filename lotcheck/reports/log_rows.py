@@ -13,44 +13,14 @@ from lotcheck.operators.frames import aggregate, named, stack
 from lotcheck.reports.audit import cleaning_yield
 from lotcheck.schema import Tables
 from lotcheck.sheets import SHEET_NAMES
+from lotcheck.sources.run_log import ERROR, ERROR_COLUMNS, LOG_TYPES, SUCCESS
 
-SUCCESS = "SUCCESS"
-ERROR = "ERROR"
-
-# The log's count columns with their anomaly types, and the wording for the two types without one.
-ERROR_COLUMNS = {
-    "errors_comma_decimal": 1,
-    "errors_negative": 2,
-    "errors_missing_critical": 3,
-    "errors_duplicate_bag": 4,
-    "errors_orphan_bag": 7,
-    "errors_weight_discrepancy": 8,
-    "errors_future_date": 5,
-    "errors_invalid_category": 6,
-}
+# The wording of the log's notes, for the two anomaly types that have no count column.
 _NOTES = {
     9: "TYPE 9 batch sum mismatch: {n} finding(s)",
     10: "TYPE 10 bag multi-application: {n} finding(s)",
 }
-
 _TYPES = (*ERROR_COLUMNS.values(), *_NOTES)
-_COUNTS = (
-    "records_in",
-    "records_clean",
-    "anomalies_detected",
-    "auto_fixed",
-    "records_flagged",
-    *ERROR_COLUMNS,
-)
-_TEXTS = ("status", "error_message", "anomaly_types_found", "action_taken", "notes")
-_LOG_TYPES = {
-    "run_timestamp": "timestamp_ntz",
-    "sheet_processed": "string",
-    "duration_seconds": "bigint",
-    **dict.fromkeys(_COUNTS, "bigint"),
-    **dict.fromkeys(_TEXTS, "string"),
-}
-LOG_SCHEMA = ", ".join(f"{name} {data_type}" for name, data_type in _LOG_TYPES.items())
 
 
 def success_rows(
@@ -94,14 +64,14 @@ def success_rows(
 def failure_rows(spark: SparkSession, run_time: datetime, seconds: int, error: str) -> DataFrame:
     """Per sheet, a row that carries the error and counts nothing."""
     names = spark.sql(f"SELECT explode({text_array(SHEET_NAMES)}) AS sheet")
-    nothing = dict.fromkeys(_COUNTS, literal(0)) | dict.fromkeys(_TEXTS, "''")
+    nothing = {name: literal("" if kind == "string" else 0) for name, kind in LOG_TYPES.items()}
     failure = {"status": literal(ERROR), "error_message": literal(error)}
     return _as_log(names, run_time, seconds, **nothing | failure)
 
 
 def _as_log(per_sheet: DataFrame, run_time: datetime, seconds: int, **values: Sql) -> DataFrame:
     """The log's columns in order. Those without a value are taken from ``per_sheet``."""
-    columns = {name: values.get(name, name) for name in _LOG_TYPES}
+    columns = {name: values.get(name, name) for name in LOG_TYPES}
     columns.update(
         run_timestamp=literal(run_time), sheet_processed="sheet", duration_seconds=literal(seconds)
     )

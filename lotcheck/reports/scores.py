@@ -15,7 +15,7 @@ from lotcheck.operators.frames import aggregate, named
 from lotcheck.operators.joins import lookup_join
 from lotcheck.operators.quantiles import describe
 from lotcheck.schema import ROW_ID
-from lotcheck.sources.scratch import materialize
+from lotcheck.scratch import materialize
 
 UNUSUAL_ABOVE = 5.0
 MIN_BATCHES = 30

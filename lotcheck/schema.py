@@ -21,6 +21,11 @@ CLEANING_NOTE = "_cleaning_note"
 Tables = Mapping[str, DataFrame]
 
 
+def ddl(types: Mapping[str, str]) -> str:
+    """Column names and their types as a schema string."""
+    return ", ".join(f"{quote(name)} {data_type}" for name, data_type in types.items())
+
+
 @dataclass(frozen=True)
 class Kind:
     """What a column holds: how it is stored, how it is read, and when it counts as absent."""
@@ -114,10 +119,10 @@ class Sheet:
 
     @property
     def raw_schema(self) -> str:
-        business = ", ".join(f"{field.cell} {field.kind.raw_type}" for field in self.fields)
-        return f"{ROW_ID} bigint, {business}, {LANDED_AT} timestamp_ntz"
+        business = {field.name: field.kind.raw_type for field in self.fields}
+        return ddl({ROW_ID: "bigint", **business, LANDED_AT: "timestamp_ntz"})
 
     @property
     def cleaned_schema(self) -> str:
-        business = ", ".join(f"{field.cell} {field.kind.data_type}" for field in self.fields)
-        return f"{ROW_ID} bigint, {business}, {CLEANING_NOTE} string"
+        business = {field.name: field.kind.data_type for field in self.fields}
+        return ddl({ROW_ID: "bigint", **business, CLEANING_NOTE: "string"})

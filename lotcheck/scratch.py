@@ -8,7 +8,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lotcheck.sources import paths
+from lotcheck import paths
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 

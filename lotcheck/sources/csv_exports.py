@@ -15,11 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from lotcheck.functions.sql import Sql, is_one_of, literal
 from lotcheck.operators.frames import named
 from lotcheck.schema import Tables
+from lotcheck.scratch import materialize
 from lotcheck.session import run_together
 from lotcheck.sheets import SHEET_NAMES
 from lotcheck.sources import lineage
 from lotcheck.sources.folders import read_files
-from lotcheck.sources.scratch import materialize
 from lotcheck.sources.store import Store
 
 EXPORT_SCHEMA = "export_id bigint, sheet string, exported_at timestamp_ntz, csv_text string"

@@ -8,10 +8,41 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from lotcheck.functions.sql import literal
-from lotcheck.reports.log_rows import ERROR_COLUMNS, LOG_SCHEMA, SUCCESS
+from lotcheck.schema import ddl
 from lotcheck.sources.store import Store
 
 LOG = "AUTOMATION_LOG"
+SUCCESS = "SUCCESS"
+ERROR = "ERROR"
+
+# The log's count columns, with the anomaly type that each counts.
+ERROR_COLUMNS = {
+    "errors_comma_decimal": 1,
+    "errors_negative": 2,
+    "errors_missing_critical": 3,
+    "errors_duplicate_bag": 4,
+    "errors_orphan_bag": 7,
+    "errors_weight_discrepancy": 8,
+    "errors_future_date": 5,
+    "errors_invalid_category": 6,
+}
+LOG_TYPES = {
+    "run_timestamp": "timestamp_ntz",
+    "sheet_processed": "string",
+    "status": "string",
+    "error_message": "string",
+    "duration_seconds": "bigint",
+    "records_in": "bigint",
+    "records_clean": "bigint",
+    "anomalies_detected": "bigint",
+    "auto_fixed": "bigint",
+    "records_flagged": "bigint",
+    **dict.fromkeys(ERROR_COLUMNS, "bigint"),
+    "anomaly_types_found": "string",
+    "action_taken": "string",
+    "notes": "string",
+}
+LOG_SCHEMA = ddl(LOG_TYPES)
 
 
 @dataclass(frozen=True)

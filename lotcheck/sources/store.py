@@ -13,9 +13,9 @@ from secrets import randbits
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from lotcheck import paths
 from lotcheck.operators.frames import no_rows
 from lotcheck.session import run_for_each
-from lotcheck.sources import paths
 
 Builders = Mapping[str, Callable[[], DataFrame]]
 

@@ -18,11 +18,11 @@ from lotcheck.functions.labels import time_text
 from lotcheck.functions.sql import Sql, is_one_of, text_array
 from lotcheck.operators.frames import aggregate, named
 from lotcheck.schema import DATE, TIME, Tables
+from lotcheck.scratch import materialize
 from lotcheck.session import run_together
 from lotcheck.sheets import SHEET_NAMES, SHEETS
 from lotcheck.sources import lineage, xlsx
 from lotcheck.sources.folders import read_files
-from lotcheck.sources.scratch import materialize
 from lotcheck.sources.store import Store
 
 cloudpickle.register_pickle_by_value(xlsx)

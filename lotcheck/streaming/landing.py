@@ -11,13 +11,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from lotcheck import paths
 from lotcheck.jobs.snapshot import BY_ID, FINDINGS
 from lotcheck.jobs.validation import Queueing, Routine, ValidationRun
 from lotcheck.operators.findings import FINDING_SCHEMA
 from lotcheck.plans.biochar import DEFAULT_SETTINGS, Settings
 from lotcheck.reports.audit import row_status
 from lotcheck.schema import Sheet, Tables
-from lotcheck.sources import paths
 from lotcheck.sources.store import Store
 from lotcheck.sources.tables import for_each_sheet, raw_name, read_cleaned, read_sheets
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 
 from lotcheck.functions.measures import exceeds_fraction
 from lotcheck.operators.frames import aggregate
-from lotcheck.operators.joins import lookup_join
+from lotcheck.operators.joins import lookup_join, narrow_to
 from lotcheck.operators.lookups import facts_by_key
 from lotcheck.plans.biochar import DEFAULT_SETTINGS, Settings
 from lotcheck.reports.traceability import PRODUCED_BAG, SCANNED_BAG
@@ -43,23 +43,24 @@ def check_scans(
 
     Only the bags just scanned are upserted. No scan is too late, and none is counted twice.
     """
-    produced = facts_by_key(
-        {BAGS.name: bags},
-        ["bag_id"],
-        {"copies": PRODUCED_BAG.count(), "produced": PRODUCED_BAG.last(BAGS["weight"].value)},
-    )
     suspects = suspect_bags(store)
 
     def take(scans: DataFrame, batch_id: int) -> None:
-        tallies = _tally(scans, produced, settings.weight_tolerance)
-        store.subfolder(SCAN_TALLIES).replace(f"batch_id={batch_id}", tallies)
-        suspects.upsert(_suspects(store.read(SCAN_TALLIES, _TALLY_SCHEMA), batch_id), batch_id)
+        tallies = _tally(scans, bags, settings.weight_tolerance)
+        latest = store.subfolder(SCAN_TALLIES).replace(f"batch_id={batch_id}", tallies)
+        history = narrow_to(store.read(SCAN_TALLIES, _TALLY_SCHEMA), latest, ["bag_id"])
+        suspects.upsert(_suspects(history, batch_id), batch_id)
 
     drain(scan_stream.writeStream.foreachBatch(take), store, SUSPECT_BAGS)
     return suspects.read()
 
 
-def _tally(scans: DataFrame, produced: DataFrame, tolerance: Decimal) -> DataFrame:
+def _tally(scans: DataFrame, bags: DataFrame, tolerance: Decimal) -> DataFrame:
+    produced = facts_by_key(
+        {BAGS.name: narrow_to(bags, scans, ["bag_id"])},
+        ["bag_id"],
+        {"copies": PRODUCED_BAG.count(), "produced": PRODUCED_BAG.last(BAGS["weight"].value)},
+    )
     weighed = scans.where(SCANNED_BAG.is_filled).selectExpr(
         "bag_id",
         "nullif(application_id, '') AS application_id",
@@ -77,7 +78,10 @@ def _tally(scans: DataFrame, produced: DataFrame, tolerance: Decimal) -> DataFra
 
 
 def _suspects(tallies: DataFrame, batch_id: int) -> DataFrame:
-    """The suspect bags among those scanned in one micro-batch, with their whole history."""
+    """The suspect bags among those scanned in one micro-batch, with their whole history.
+
+    A former orphan is included, so that its stored row learns that the bag has been entered since.
+    """
     per_bag = aggregate(
         tallies,
         ["bag_id"],

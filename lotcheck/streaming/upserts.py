@@ -6,10 +6,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from lotcheck import paths
 from lotcheck.functions.sql import literal
 from lotcheck.operators.frames import no_rows, stack
 from lotcheck.operators.lookups import pick_per_key
-from lotcheck.sources import paths
 from lotcheck.sources.store import Store
 
 _VERSION = "_version"

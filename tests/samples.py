@@ -26,7 +26,7 @@ Rows = dict[str, list[dict]]
 
 SCHEMAS = {
     **{sheet.name: sheet.raw_schema for sheet in SHEETS},
-    "validation_queue": QUEUE_SCHEMA.partition(", rule ")[0],
+    "validation_queue": QUEUE_SCHEMA.partition(", `rule` ")[0],
     "review_decisions": DECISION_SCHEMA,
     "source_edits": EDIT_SCHEMA,
     "workbook_uploads": UPLOAD_SCHEMA,

@@ -37,10 +37,10 @@ def test_validate_report_export_and_review(spark, store, edge_dir, tmp_path, cap
 
 
 def test_load_commands(store, edge_dir, tmp_path):
-    main(["load-parquet", edge_dir, store.folder])
+    main(["load-tables", edge_dir, store.folder])
     assert column(read_sheet(store, BAGS), "weight")[:2] == ["18,15", "20"]
     (tmp_path / f"{BAGS.name}.csv").write_text('weight\n"1,5"\n')
-    main(["load-csv", str(tmp_path), store.folder])
+    main(["load-exports", str(tmp_path), store.folder])
     assert column(read_sheet(store, BAGS), "weight") == ["1,5"]
 
 

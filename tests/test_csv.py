@@ -18,7 +18,7 @@ from lotcheck.operators.typed import as_cleaned
 from lotcheck.queries import files
 from lotcheck.sheets import BAGS, BATCHES, EVENTS, SCANS, SHEETS
 from lotcheck.sources import csv_exports
-from lotcheck.sources.lineage import import_parquet
+from lotcheck.sources.foreign import import_csv, import_parquet
 from lotcheck.sources.store import Store
 from lotcheck.sources.tables import export_csv, read_exported_csv, read_sheets
 from tests import samples
@@ -163,6 +163,24 @@ def test_foreign_parquet_gets_the_raw_layout_and_a_row_order(spark, tmp_path):
     assert column(batches, "entry_time") == [None, None, "2025-01-02 03:04:00"]
 
 
+@pytest.mark.parametrize("line_breaks", [False, True])
+def test_large_csv_files_keep_their_row_order_when_read_in_pieces(spark, tmp_path, line_breaks):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "2000")
+    odd = 'a "b",\nc' if line_breaks else ' a "b", \\c '
+    parts = {"1.csv": range(700), "2.csv": range(0), "3.csv": range(700, 1000)}
+    for name, numbers in parts.items():
+        with (tmp_path / name).open("w", newline="") as file:
+            records = [("Timestamp", "colour", "bag_id"), *((odd, "red", n) for n in numbers)]
+            csv.writer(file, lineterminator="\n").writerows(records)
+
+    bags = import_csv(session, str(tmp_path), BAGS, line_breaks)
+
+    assert column(bags, "bag_id") == list(map(str, range(1000)))
+    assert column(bags, "source_row") == [*range(2, 702), *range(2, 302)]
+    assert set(column(bags, "entry_time")) == {odd}
+
+
 def test_imported_parquet_keeps_every_row_in_stored_order(spark, awkward_dir):
     imported = sorted(files.parquet_export_ingest(spark, awkward_dir).collect())
     stored = samples.read(awkward_dir, BAGS.name)

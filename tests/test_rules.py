@@ -15,8 +15,8 @@ from lotcheck.plans.biochar import Settings, biochar_rules
 from lotcheck.plans.cleaning import clean_by_id, clean_until_stable, deciding_rules
 from lotcheck.queries import inputs
 from lotcheck.schema import Field, Sheet
+from lotcheck.scratch import materialize
 from lotcheck.sheets import BAGS, BATCHES, SCANS, SHEETS
-from lotcheck.sources.scratch import materialize
 from lotcheck.sources.store import Store
 from lotcheck.sources.tables import read_sheets
 from tests import samples

@@ -8,8 +8,8 @@ from types import SimpleNamespace
 import pytest
 from pyspark.errors import PySparkException
 
+from lotcheck import paths, scratch
 from lotcheck.session import run_together
-from lotcheck.sources import paths, scratch
 from lotcheck.sources.store import MissingTableError
 from tests.compare import column
 
