@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime
+from typing import TypeVar
 
 from pyspark.sql import DataFrame
 
@@ -18,7 +19,9 @@ from lotcheck.schema import ROW_ID, Sheet, Tables, ddl
 from lotcheck.scratch import materialize
 from lotcheck.session import run_for_each
 
-# The two values of a finding's action, as the review queue has always spelled them.
+K = TypeVar("K")
+
+# The two values of a finding's action, as the review queue spells them.
 AUTO_FIXED = "AUTO-FIXED → CLEANED"
 FLAGGED = "FLAGGED → VALIDATION_QUEUE"
 
@@ -65,20 +68,22 @@ def find(
     All rules on the same key share one aggregation, which is run at once; only the few keys that
     it finds suspect are joined back to their rows.
     """
-    groups: dict[tuple[Sheet, tuple[str, ...]], list[Rule]] = defaultdict(list)
-    for rule in rules:
-        groups[rule.sheet, rule.key if isinstance(rule, KeyRule) else ()].append(rule)
-    suspects = _suspects_by_key(tables, [rule for rule in rules if isinstance(rule, KeyRule)])
-
-    parts = []
-    for (sheet, key), group in groups.items():
-        rows = tables[sheet.name]
-        carried = [quote(column) for column in carry if column in rows.columns]
-        if key:
-            rows = _with_facts(rows, group[0], suspects[key])
-        parts.append(_findings_on(rows, group, carried))
+    if not rules:
+        raise ValueError("there are no rules to run")
+    by_key = _grouped(rules, lambda rule: rule.key if isinstance(rule, KeyRule) else ())
+
+    def run(key: tuple[str, ...]) -> DataFrame:
+        suspects = materialize(suspect_keys(tables, by_key[key])) if key else None
+        parts = []
+        for sheet, own_rules in _grouped(by_key[key], lambda rule: rule.sheet).items():
+            rows = tables[sheet.name]
+            rows = _with_facts(rows, own_rules[0], suspects) if key else rows
+            parts.append(_findings_on(rows, own_rules, carry))
+        return stack(parts)
+
+    spark = tables[rules[0].sheet.name].sparkSession
+    raised = stack(run_for_each(spark, by_key, run).values()).where("rule IS NOT NULL")
     columns = {**{name: name for name in FINDING_TYPES}, "detected_at": literal(run_time)}
-    raised = stack(parts).where("rule IS NOT NULL")
     return raised.selectExpr(*named(**columns), *map(quote, carry))
 
 
@@ -103,26 +108,25 @@ def suspect_keys(tables: Tables, rules: Sequence[KeyRule]) -> DataFrame:
     return facts_by_key(tables, rules[0].key, facts).where(any_of(rule.suspect() for rule in rules))
 
 
-def _suspects_by_key(tables: Tables, rules: Sequence[KeyRule]) -> dict[tuple[str, ...], DataFrame]:
-    def gather(key: tuple[str, ...]) -> DataFrame:
-        return materialize(suspect_keys(tables, [rule for rule in rules if rule.key == key]))
-
-    spark = next(iter(tables.values())).sparkSession
-    return run_for_each(spark, (rule.key for rule in rules), gather)
+def _grouped(rules: Sequence[Rule], by: Callable[[Rule], K]) -> dict[K, list[Rule]]:
+    groups = defaultdict(list)
+    for rule in rules:
+        groups[by(rule)].append(rule)
+    return groups
 
 
 def _with_facts(rows: DataFrame, rule: KeyRule, suspects: DataFrame) -> DataFrame:
     return lookup_join(rows.where(rule.own_key.is_filled), suspects, rule.key, "inner")
 
 
-def _findings_on(rows: DataFrame, rules: Sequence[Rule], carried: Sequence[Sql]) -> DataFrame:
+def _findings_on(rows: DataFrame, rules: Sequence[Rule], carry: Sequence[str]) -> DataFrame:
     """For each row that fails any test, one row per test, which is all null if it passed."""
     sheet = rules[0].sheet
     checks = [(rule, check) for rule in rules for check in rule.checks()]
     return rows.where(any_of(check.failed for _, check in checks)).selectExpr(
         ROW_ID,
         *named(record_id=or_empty(sheet[sheet.record_id].cell), row_sheet=literal(sheet.name)),
-        *carried,
+        *(quote(column) for column in carry if column in rows.columns),
         as_rows(_finding(rule, check) for rule, check in checks),
     )
 
