@@ -90,7 +90,7 @@ def load_tables(spark: SparkSession, args: Namespace) -> None:
 
     def load(sheet: Sheet) -> DataFrame:
         rows = read(spark, paths.join(args.input, f"{sheet.name}.{args.format}"), sheet)
-        return Store(spark, args.output).revise(raw_name(sheet), rows)
+        return Store(spark, args.output).replace(raw_name(sheet), rows)
 
     for_each_sheet(spark, load)
 

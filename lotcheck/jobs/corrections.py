@@ -28,7 +28,7 @@ def merge_edits(sheets: Tables, edits: DataFrame, target: Store) -> Tables:
     """
 
     def merge(sheet: Sheet) -> DataFrame:
-        return target.revise(raw_name(sheet), apply_edits(sheets[sheet.name], sheet, edits))
+        return target.replace(raw_name(sheet), apply_edits(sheets[sheet.name], sheet, edits))
 
     target.replace(REJECTED_EDITS, rejected_edits(sheets, SHEETS, edits))
     return for_each_sheet(target.spark, merge)

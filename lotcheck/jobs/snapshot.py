@@ -55,7 +55,7 @@ def publish(
         lambda: find(sheets, rules, run_time, carry=audit.BATCH_CONTEXT),
         lambda: _require_row_ids(sheets),
     )
-    findings = store.revise(FINDINGS, found)
+    findings = store.replace(FINDINGS, found)
 
     def clean(sheet: Sheet) -> DataFrame:
         survivors = surviving_rows(sheets[sheet.name], sheet, findings, policies[sheet])
@@ -75,4 +75,4 @@ def _require_row_ids(sheets: Tables) -> None:
         for name in SHEET_NAMES
     )
     if first := unnumbered.orderBy("sheet").first():
-        raise ValueError(f"{first.sheet} has rows without a {ROW_ID}; load it with lineage first")
+        raise ValueError(f"{first.sheet} has rows without a {ROW_ID}; load-tables can add one")

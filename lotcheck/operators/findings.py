@@ -15,7 +15,7 @@ from lotcheck.operators.frames import named, stack
 from lotcheck.operators.joins import lookup_join
 from lotcheck.operators.lookups import facts_by_key
 from lotcheck.operators.rules import Check, KeyRule, Rule
-from lotcheck.schema import ROW_ID, Sheet, Tables, ddl
+from lotcheck.schema import ROW_ID, Tables, ddl
 from lotcheck.scratch import materialize
 from lotcheck.session import run_for_each
 

@@ -36,7 +36,7 @@ def lookup_join(
     The key's hash is joined on too. This gives a lookup that was just aggregated by ``on`` a
     shuffle of its own, without which adaptive execution could not split any remaining skew.
     """
-    key_hash = f"{_hash_of(on)} AS {_KEY_HASH}"
+    key_hash = f"{_hash_of(rows, on)} AS {_KEY_HASH}"
     left, right = rows.selectExpr("*", key_hash), lookup.selectExpr("*", key_hash)
     helpers = [_KEY_HASH]
     if not _fits_broadcast(right):
@@ -59,15 +59,17 @@ def _salted(
 ) -> tuple[DataFrame, DataFrame]:
     """A row's salt comes from the row itself, so a retried task sends it to the same place."""
     is_hot = f"{_KEY_HASH} IN ({', '.join(map(literal, hot))})"
-    identity = _hash_of([ROW_ID] if ROW_ID in rows.columns else rows.columns)
+    identity = _hash_of(rows, [ROW_ID] if ROW_ID in rows.columns else rows.columns)
     return (
         rows.selectExpr("*", f"IF({is_hot}, pmod({identity}, {salts}), 0) AS {_SALT}"),
         lookup.selectExpr("*", f"explode(sequence(0L, IF({is_hot}, {salts - 1}, 0))) AS {_SALT}"),
     )
 
 
-def _hash_of(columns: Sequence[str]) -> Sql:
-    return f"xxhash64({', '.join(map(quote, columns))})"
+def _hash_of(rows: DataFrame, columns: Sequence[str]) -> Sql:
+    """Taken in the types of ``rows``, since equal numbers of different widths hash differently."""
+    types = dict(rows.dtypes)
+    return f"xxhash64({', '.join(f'try_cast({quote(c)} AS {types[c]})' for c in columns)})"
 
 
 def _fits_broadcast(rows: DataFrame) -> bool:

@@ -76,6 +76,7 @@ def approximate_profile(rows: DataFrame, sheet: Sheet, rank_error: float = 0.000
     """Exact count and extremes, and estimated quartiles, of every number column in one pass.
 
     An estimate is a value of the column whose rank is off by at most ``rank_error`` of the count.
+    Spark's sketch holds doubles, so an estimate keeps 15 significant digits.
     """
     fields = [field for field in sheet.fields if field.kind is NUMBER]
 

@@ -31,7 +31,7 @@ class ReviewQueue:
 
     def replace(self, entries: DataFrame) -> DataFrame:
         """Start over from entries in the queue's layout, such as those of an earlier system."""
-        return self.store.revise(QUEUE, entries.select(*QUEUE_TYPES))
+        return self.store.replace(QUEUE, entries.select(*QUEUE_TYPES))
 
     def reset(self) -> DataFrame:
         """Empty the queue, so that the next run reports every finding again."""
@@ -60,7 +60,7 @@ class ReviewQueue:
         """
         queue = self.read()
         self.store.replace(REJECTED_DECISIONS, review.rejected_decisions(queue, decisions))
-        return self.store.revise(QUEUE, review.apply_decisions(queue, decisions))
+        return self.store.replace(QUEUE, review.apply_decisions(queue, decisions))
 
 
 def _added_at(run_times: Collection[datetime]) -> Sql:

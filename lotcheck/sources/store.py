@@ -1,5 +1,8 @@
 """A folder of named Parquet tables, each of which any Parquet reader can open alone.
 
+Nothing is ever deleted here. A table stays readable until its new version is complete, and the old
+one is then kept under ``_history``, so no failed or mistaken run loses data.
+
 Plain Parquet has no transactions, so a folder must have one writer at a time.
 """
 
@@ -10,7 +13,7 @@ from dataclasses import dataclass
 from datetime import UTC, datetime
 from secrets import randbits
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from lotcheck import paths
@@ -39,7 +42,7 @@ class Store:
         return Store(self.spark, self.path(*names))
 
     def exists(self, name: str) -> bool:
-        """Whether the table is there. This completes a revision that stopped between its moves."""
+        """Whether the table is there. This completes a swap that stopped halfway."""
         if paths.exists(self.spark, self.path(name)):
             return True
         if not paths.exists(self.spark, self.path(_STAGED, name, "_SUCCESS")):
@@ -59,27 +62,23 @@ class Store:
         return self.read(name, schema) if self.exists(name) else no_rows(self.spark, schema)
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
-        """Overwrite a table that can be computed again, and return it as stored."""
-        rows.write.mode("overwrite").parquet(self.path(name))
-        return self.read(name, rows.schema)
+        """Replace a table with rows that may be computed from it, and return it as stored."""
+        self.replace_files(name, rows.write.format("parquet"))
+        return self.spark.read.schema(rows.schema).parquet(self.path(name))
 
     def replace_all(self, builders: Builders) -> dict[str, DataFrame]:
         """Build and replace several tables side by side."""
         return run_for_each(self.spark, builders, lambda name: self.replace(name, builders[name]()))
 
-    def revise(self, name: str, rows: DataFrame) -> DataFrame:
-        """Replace a table that must never be lost, with rows that may be computed from it.
-
-        The table stays as it is until the new version is complete. The old version is then kept
-        under ``_history``.
-        """
-        had_version = self.exists(name)
-        rows.write.mode("overwrite").parquet(self.path(_STAGED, name))
+    def replace_files(self, name: str, writer: DataFrameWriter) -> None:
+        """Write a new version in any format beside the table, and swap it in once complete."""
+        had_version, staged = self.exists(name), self.path(_STAGED, name)
+        if paths.exists(self.spark, staged):
+            self._retire(staged, f"{name}-unfinished")
+        writer.save(staged)
         if had_version:
-            retired = self.path(_HISTORY, name, f"{datetime.now(UTC):%Y%m%dT%H%M%S.%f}")
-            paths.rename(self.spark, self.path(name), retired)
-        paths.rename(self.spark, self.path(_STAGED, name), self.path(name))
-        return self.read(name, rows.schema)
+            self._retire(self.path(name), name)
+        paths.rename(self.spark, staged, self.path(name))
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Add rows in new files, leaving the stored ones untouched."""
@@ -87,3 +86,7 @@ class Store:
         # a killed earlier write left behind.
         writer = rows.write.option("mapreduce.job.application.attempt.id", randbits(30) + 1)
         writer.mode("append").parquet(self.path(name))
+
+    def _retire(self, path: str, name: str) -> None:
+        retired = self.path(_HISTORY, name, f"{datetime.now(UTC):%Y%m%dT%H%M%S.%f}")
+        paths.rename(self.spark, path, retired)

@@ -61,8 +61,8 @@ def export_csv(target: Store, cleaned: Tables) -> None:
     """Replace one folder of CSV files per cleaned table. Every file has a header row."""
 
     def write(sheet: Sheet) -> None:
-        writer = cleaned[sheet.name].write.mode("overwrite").options(**_CSV_OPTIONS)
-        writer.csv(target.path(sheet.cleaned_name))
+        writer = cleaned[sheet.name].write.format("csv").options(**_CSV_OPTIONS)
+        target.replace_files(sheet.cleaned_name, writer)
 
     run_for_each(target.spark, SHEETS, write)
 

@@ -8,8 +8,10 @@ from __future__ import annotations
 
 import posixpath
 from collections.abc import Collection, Iterable, Iterator
+from functools import reduce
 from io import BytesIO
 from itertools import islice
+from string import digits
 from xml.etree.ElementTree import Element, fromstring, iterparse
 from zipfile import ZipFile
 
@@ -28,6 +30,8 @@ DECODED = pa.schema(
     ]
 )
 _ROWS_PER_BATCH = 4096
+# The size of an xlsx worksheet.
+_MOST_ROWS, _MOST_COLUMNS = 1_048_576, 16_384
 
 
 def decode_batches(
@@ -114,19 +118,19 @@ def _joined_runs(item: Element) -> str:
     )
 
 
-def _column_index(reference: str) -> int:
-    index = 0
-    for letter in reference.rstrip("0123456789"):
-        index = index * 26 + ord(letter) - ord("A") + 1
-    return index - 1
+def _column_index(letters: str) -> int:
+    number = reduce(lambda total, letter: total * 26 + ord(letter) - ord("A") + 1, letters, 0)
+    if not 0 < number <= _MOST_COLUMNS:
+        raise ValueError(f"there is no column {letters}")
+    return number - 1
 
 
 def _filled_cells(row: Element, strings: list[str]) -> Iterator[tuple[int, str, bool]]:
     """Column index, text, and whether the file stores it as a number."""
     column = -1
     for cell in row:
-        reference, kind = cell.get("r"), cell.get("t", "n")
-        column = _column_index(reference) if reference else column + 1
+        address, kind = cell.get("r"), cell.get("t", "n")
+        column = _column_index(address.rstrip(digits)) if address else column + 1
         for child in cell:
             if child.tag.endswith("}v") and child.text:
                 text = strings[int(child.text)] if kind == "s" else child.text
@@ -141,6 +145,8 @@ def _data_rows(archive: ZipFile, part: str, strings: list[str]) -> Iterator[tupl
     header, number = [], 0
     for row in _elements(archive, part, "}row"):
         number = int(row.get("r", number + 1))
+        if not 0 < number <= _MOST_ROWS:
+            raise ValueError(f"there is no row {number}")
         cells = list(_filled_cells(row, strings))
         if not cells:
             continue

@@ -14,7 +14,7 @@ from lotcheck.operators.routing import Policy, surviving_rows
 from lotcheck.plans.biochar import Settings, biochar_rules
 from lotcheck.plans.cleaning import clean_by_id, clean_until_stable, deciding_rules
 from lotcheck.queries import inputs
-from lotcheck.schema import Field, Sheet
+from lotcheck.schema import Field, Sheet, stored_number
 from lotcheck.scratch import materialize
 from lotcheck.sheets import BAGS, BATCHES, SCANS, SHEETS
 from lotcheck.sources.store import Store
@@ -127,6 +127,17 @@ def test_repeated_cleaning_follows_a_chain_within_one_sheet(spark):
     assert column(stable.survivors["lots"], "lot") == ["x", "y"]
 
 
+def test_keys_of_different_integer_widths_match(spark):
+    parents = Sheet("parents", "id", (Field("id", stored_number("id", "bigint", "bigint")),))
+    children = Sheet("children", "of", (Field("of", stored_number("id", "int", "int")),))
+    tables = {
+        "parents": spark.createDataFrame([(1, 7), (2, 2**40)], "row_id bigint, id bigint"),
+        "children": spark.createDataFrame([(1, 7), (2, 8)], "row_id bigint, of int"),
+    }
+    rule = rules.OrphanKeys("orphans", children, ("of",), parent=Key.of(parents, "id"))
+    assert column(find(tables, [rule], EDGE_RUN_TIME), "record_id") == ["8"]
+
+
 def test_settings_are_exact_and_checked():
     assert Settings(weight_tolerance=0.1).weight_tolerance == Decimal("0.1")
     with pytest.raises(ValueError, match="batch_tolerance_kg"):

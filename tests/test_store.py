@@ -26,21 +26,22 @@ def test_an_absent_table_is_not_an_empty_one(spark, store):
     assert store.read("numbers").dtypes == [("id", "bigint")]
 
 
-def test_a_table_can_be_revised_from_itself_and_keeps_its_history(spark, store):
-    first = store.revise("numbers", spark.range(3))
-    assert ids(store.revise("numbers", first.selectExpr("id + 10 AS id"))) == [10, 11, 12]
+def test_a_table_can_be_replaced_from_itself_and_keeps_its_history(spark, store):
+    first = store.replace("numbers", spark.range(3))
+    assert ids(store.replace("numbers", first.selectExpr("id + 10 AS id"))) == [10, 11, 12]
     assert ids(spark.read.parquet(store.path("_history", "numbers", "*"))) == [0, 1, 2]
 
 
-def test_a_failed_revision_changes_nothing(spark, store):
-    first = store.revise("numbers", spark.range(3))
+def test_a_failed_replacement_changes_nothing(spark, store):
+    first = store.replace("numbers", spark.range(3))
     with pytest.raises(PySparkException):
-        store.revise("numbers", first.selectExpr("IF(id = 2, raise_error('lost'), id) AS id"))
+        store.replace("numbers", first.selectExpr("IF(id = 2, raise_error('lost'), id) AS id"))
     assert ids(store.read("numbers")) == [0, 1, 2]
+    assert ids(store.replace("numbers", spark.range(1))) == [0]
 
 
-def test_a_revision_that_stops_between_its_moves_is_completed(spark, store, monkeypatch):
-    store.revise("numbers", spark.range(3))
+def test_a_replacement_that_stops_between_its_moves_is_completed(spark, store, monkeypatch):
+    store.replace("numbers", spark.range(3))
     rename = paths.rename
 
     def stop_after_one(*arguments):
@@ -49,7 +50,7 @@ def test_a_revision_that_stops_between_its_moves_is_completed(spark, store, monk
 
     with monkeypatch.context() as patched, pytest.raises(KeyboardInterrupt):
         patched.setattr(paths, "rename", stop_after_one)
-        store.revise("numbers", spark.range(5, 7))
+        store.replace("numbers", spark.range(5, 7))
     assert ids(store.read("numbers")) == [5, 6]
 
 

@@ -108,20 +108,22 @@ def test_bad_files_are_set_aside_and_give_no_rows(spark, store):
         4: workbook(bags)[:-40],
         5: workbook(bags | {"biochar_production": "<row>"}),
         6: workbook(bags, root="document"),
+        7: workbook({BAGS.name: '<row><c r="ZZZZZZZZZ1"><v>1</v></c></row>'}),
+        8: workbook({BAGS.name: f'<row r="{2**70}"><c><v>1</v></c></row>'}),
     }
     assert_same_rows(
         intake_check(uploads(spark, contents)),
         [
             (1, "accepted", [], 0, 1, 0, 0),
             (2, "missing_sheet", ["biochar_production", SCANS.name], None, 1, 0, None),
-            *((n, "unreadable", *[None] * 5) for n in (3, 4, 5, 6)),
+            *((n, "unreadable", *[None] * 5) for n in range(3, 9)),
         ],
     )
     pool = ingest_workbooks(uploads(spark, contents), store)
     assert column(pool.sheets[BAGS.name], "upload_id") == [1]
     reasons = column(store.read(REJECTED_WORKBOOKS), "reason", order="upload_id")
     assert reasons[0] == "lacks biochar_production, bag_application"
-    assert len(reasons) == 5 and all(reasons)
+    assert len(reasons) == 7 and all(reasons)
 
 
 def test_a_folder_is_pooled_so_that_bags_match_across_workbooks(spark, store, tmp_path):
