@@ -49,9 +49,14 @@ def lookup_join(
 
 
 def narrow_to(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
-    """At least the rows whose key is in ``wanted``. Others go only if that needs no shuffle."""
+    """At least the rows whose key is in ``wanted``.
+
+    The others are left out only if that pays: the rows are many, and the keys can be broadcast.
+    """
     keys = wanted.select(*on).distinct()
-    return rows.join(keys, list(on), "left_semi") if _fits_broadcast(keys) else rows
+    if _fits_broadcast(rows) or not _fits_broadcast(keys):
+        return rows
+    return rows.join(keys, list(on), "left_semi")
 
 
 def _salted(

@@ -107,11 +107,11 @@ def withheld_co2e(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def batch_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every batch as entered, scored against what is usual among the cleaned ones."""
-    entered = typed(inputs.raw(spark, data_dir, BATCHES), BATCHES)
-    features = materialize(scores.batch_features(entered))
-    trusted = features.join(inputs.survivors(spark, data_dir, BATCHES), ROW_ID, "left_semi")
-    return scores.score_batches(features, scores.learn_baselines(trusted))
+    """Every batch as entered, scored against what is usual among those that pass the rules."""
+    entered = scores.batch_features(typed(inputs.raw(spark, data_dir, BATCHES), BATCHES))
+    kept = inputs.survivors(spark, data_dir, BATCHES).selectExpr(ROW_ID, "true AS passes_rules")
+    features = materialize(entered.join(kept, ROW_ID, "left").fillna(False))
+    return scores.score_batches(features, scores.learn_baselines(features.where("passes_rules")))
 
 
 def _batches(spark: SparkSession, data_dir: str) -> DataFrame:

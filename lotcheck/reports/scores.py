@@ -72,7 +72,7 @@ def learn_baselines(features: DataFrame, min_batches: int = MIN_BATCHES) -> Data
 def score_batches(
     features: DataFrame, baselines: DataFrame, unusual_above: float = UNUSUAL_ABOVE
 ) -> DataFrame:
-    """One row per batch: its score, its oddest feature, and that feature's usual value.
+    """Replace each batch's features with its score, its oddest feature and the usual value.
 
     A batch without any readable feature scores 0.
     """
@@ -93,9 +93,7 @@ def score_batches(
     known = f"IF(value IS NULL OR {model} IS NULL, NULL, {candidate})"
     oddest = f"array_max(zip_with({text_array(FEATURES)}, features, (name, value) -> {known}))"
     return matched.selectExpr("*", f"{oddest} AS oddest").selectExpr(
-        ROW_ID,
-        "activity_id",
-        "feedstock_type",
+        *features.drop("features").columns,
         *named(
             anomaly_score="coalesce(oddest.score, 0)",
             is_unusual=f"coalesce(oddest.score, 0) > {float(unusual_above)}",

@@ -8,7 +8,7 @@ from collections import Counter
 import pytest
 
 from lotcheck.operators.findings import find
-from lotcheck.operators.joins import lookup_join
+from lotcheck.operators.joins import lookup_join, narrow_to
 from lotcheck.operators.rules import KeyRule
 from lotcheck.operators.typed import typed
 from lotcheck.queries import (
@@ -108,6 +108,13 @@ def test_adaptive_execution_splits_a_hot_key_that_the_search_missed(spark, expla
     assert "skew=true" in explain(total)
 
 
+def test_many_rows_are_narrowed_to_few_keys_but_never_by_a_shuffle(spark):
+    session = session_with(spark, autoBroadcastJoinThreshold="1k")
+    many, few = session.range(5000), session.range(3)
+    assert_same_rows(narrow_to(many, few, ["id"]), few)
+    assert narrow_to(many, session.range(4000), ["id"]) is many
+
+
 def test_generated_methods_are_short_enough_to_be_compiled(spark, edge_dir, explain):
     session = session_with(spark, adaptive_enabled="false")
     widest = [typed(inputs.raw(session, edge_dir, sheet), sheet) for sheet in SHEETS]
