@@ -81,19 +81,34 @@ def approximate_profile(rows: DataFrame, sheet: Sheet, rank_error: float = 0.000
     fields = [field for field in sheet.fields if field.kind is NUMBER]
 
     def sketch(value: Sql) -> Sql:
-        quartiles = f"percentile_approx({value}, array(0.25, 0.5, 0.75), {ceil(1 / rank_error)})"
+        shares, accuracy = "array(0.25, 0.5, 0.75)", ceil(1 / rank_error)
         return record(
             value_count=f"count({value})",
-            min_value=f"min({value})",
-            **{f"q{index + 1}": f"{quartiles}[{index}]" for index in range(3)},
-            max_value=f"max({value})",
+            low=f"min({value})",
+            high=f"max({value})",
+            quartiles=f"percentile_approx(double({value}), {shares}, {accuracy})",
+        )
+
+    def quartile(index: int) -> Sql:
+        estimate = f"figures.quartiles[{index}]"
+        return (
+            f"CASE WHEN {estimate} <= figures.low THEN figures.low"
+            f" WHEN {estimate} >= figures.high THEN figures.high"
+            f" ELSE CAST({estimate} AS {NUMBER.data_type}) END"
         )
 
     numbers = typed(rows, sheet, [field.name for field in fields])
     sketches = aggregate(numbers, **{f.name: sketch(f.cell) for f in fields})
     columns = as_rows(record(column_name=literal(f.name), figures=f.cell) for f in fields)
     return sketches.selectExpr(columns).selectExpr(
-        f"{literal(sheet.name)} AS sheet", "column_name", "figures.*"
+        *named(
+            sheet=literal(sheet.name),
+            column_name="column_name",
+            value_count="figures.value_count",
+            min_value="figures.low",
+            **{f"q{index + 1}": quartile(index) for index in range(3)},
+            max_value="figures.high",
+        )
     )
 
 

@@ -12,10 +12,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from lotcheck.operators.components import linked_groups
-from lotcheck.operators.profile import histogram
+from lotcheck.operators.profile import approximate_profile, histogram
 from lotcheck.operators.quantiles import describe, outliers
 from lotcheck.operators.ranking import with_copy_number, with_position
 from lotcheck.operators.stats import correlation, linear_trend
+from lotcheck.sheets import BAGS
+from tests import samples
 from tests.compare import assert_same_rows, column
 
 WEIGHTS = "kind string, kg decimal(18,6)"
@@ -65,6 +67,13 @@ def test_statistics_match_numpy(uncoalesced):
         assert list(map(float, figures)) == pytest.approx(expected, rel=1e-12)
 
 
+@pytest.mark.parametrize("value", [LARGEST, -LARGEST, Decimal("123456789012.345678")])
+def test_estimated_quartiles_stay_within_the_extremes(spark, value):
+    bags = samples.frame(spark, BAGS.name, [{"row_id": 1, "weight": str(value)}])
+    figures = approximate_profile(bags, BAGS).where("column_name = 'weight'").first()
+    assert figures[2:] == (1, *[value] * 5)
+
+
 def test_a_value_on_the_outlier_limit_passes(spark):
     middle = ["0.1", "0.1", "0.2", "0.3", "0.3"]
     table = weights(spark, [*middle, "-0.2", "0.6", "-0.200001", "0.600001"])
