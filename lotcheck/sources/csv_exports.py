@@ -12,7 +12,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lotcheck.functions.sql import Sql, is_one_of, literal
+from lotcheck.functions.csv_text import FIELD, cells_of, quoted_fields, unquoted
+from lotcheck.functions.sql import is_one_of, literal
 from lotcheck.operators.frames import named
 from lotcheck.schema import Tables
 from lotcheck.scratch import materialize
@@ -26,13 +27,8 @@ EXPORT_SCHEMA = "export_id bigint, sheet string, exported_at timestamp_ntz, csv_
 LINEAGE = ("export_id", "record_number")
 REJECTED_EXPORTS = "REJECTED_EXPORTS"
 
-# Every repetition is possessive, so matching takes linear time and no stack.
-_QUOTED_TEXT = r'(?:[^"]++|"")*+'
-_FIELD = rf'(?:"{_QUOTED_TEXT}"|(?!"))(?:[^,\r\n]++|\r(?!\n))*+'
 # Where a quote never closes, the rest of the file matches instead and yields an empty record.
-_RECORD = rf"(?s)\G(?:\A\x{{FEFF}})?+(?:\r?\n)*+(?=.)(?:({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)|.++)"
-_FIELD_AND_COMMA = rf'\G((?:"{_QUOTED_TEXT}")?+[^,]*+),'
-_QUOTED_FIELD = rf'(?s)\A"({_QUOTED_TEXT})"(.*+)'
+_RECORD = rf"(?s)\G(?:\A\x{{FEFF}})?+(?:\r?\n)*+(?=.)(?:({FIELD}(?:,{FIELD})*+)(?:\r?\n|\z)|.++)"
 
 _STATUS = (
     f"CASE WHEN NOT {is_one_of('sheet', SHEET_NAMES)} THEN 'unknown_sheet'"
@@ -57,7 +53,7 @@ def read_export_folder(spark: SparkSession, folder: str) -> DataFrame:
 def header_check(exports: DataFrame) -> DataFrame:
     """Per export: its status and, if that is ``ok``, its header's faults and its record counts."""
     expected = lineage.file_headers("sheet")
-    widths = f"transform(data, record -> size({_quoted_fields('record')})) AS widths"
+    widths = f"transform(data, record -> size({quoted_fields('record')})) AS widths"
     return (
         _split(exports)
         .selectExpr("export_id", "sheet", "status", "header", widths)
@@ -94,27 +90,14 @@ def ingest_exports(exports: DataFrame, store: Store) -> Tables:
     )
 
 
-def _quoted_fields(record: Sql) -> Sql:
-    """A record's fields, still with their quoting."""
-    matched = f"regexp_extract_all(concat({record}, ','), {literal(_FIELD_AND_COMMA)}, 1)"
-    return f"IF(contains({record}, '\"'), {matched}, split({record}, ','))"
-
-
-def _unquoted(field: Sql) -> Sql:
-    inside, after = (f"regexp_extract({field}, {literal(_QUOTED_FIELD)}, {n})" for n in (1, 2))
-    text = f"""concat(replace({inside}, '""', '"'), {after})"""
-    return f"""IF(startswith({field}, '"'), {text}, {field})"""
-
-
 def _split(exports: DataFrame) -> DataFrame:
     """Add each export's ``status`` and, if it is ``ok``, its ``header`` and ``data`` records."""
-    header = f"transform({_quoted_fields('records[0]')}, field -> {_unquoted('field')})"
     return (
         exports.selectExpr("*", f"regexp_extract_all(csv_text, {literal(_RECORD)}, 1) AS records")
         .selectExpr("*", f"{_STATUS} AS status")
         .selectExpr(
             "*",
-            f"IF(status = 'ok', {header}, NULL) AS header",
+            f"IF(status = 'ok', {cells_of('records[0]')}, NULL) AS header",
             "IF(status = 'ok', slice(records, 2, size(records)), NULL) AS data",
         )
     )
@@ -128,7 +111,7 @@ def _records(exports: DataFrame) -> DataFrame:
         .selectExpr("*", *layout)
         .selectExpr("*", "posexplode_outer(data) AS (index, record)")
         .where("status <> 'ok' OR record IS NOT NULL")
-        .selectExpr("*", f"{_quoted_fields('record')} AS fields")
+        .selectExpr("*", f"{quoted_fields('record')} AS fields")
     )
     reason = "CASE WHEN status <> 'ok' THEN status WHEN size(fields) > width THEN 'overlong' END"
     return records.selectExpr("*", f"{reason} AS reason").selectExpr(
@@ -138,7 +121,7 @@ def _records(exports: DataFrame) -> DataFrame:
             record_number="bigint(index + 2)",
             landed_at="exported_at",
             record="IF(reason IS NULL, NULL, record)",
-            cells=f"transform(slots, slot -> {_unquoted('get(fields, slot)')})",
+            cells=f"transform(slots, slot -> {unquoted('get(fields, slot)')})",
             sheet="IF(reason IS NULL, sheet, NULL)",
         ),
     )

@@ -2,26 +2,51 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from urllib.parse import quote
+
 import pyarrow as pa
+from pyarrow.fs import FileSelector, FileSystem
 from pyspark.sql import DataFrame, SparkSession
 
+from lotcheck import paths
+from lotcheck.functions.sql import literal
 from lotcheck.operators.frames import named, stack
 
 
 def read_files(spark: SparkSession, folder: str, extension: str) -> DataFrame:
     """``path``, ``modified_at`` and ``content`` of the files in or below a folder.
 
-    Spark's scan passes over files of zero bytes. They are added from its listing, so that a failed
-    upload is reported instead of overlooked.
+    Spark's scan passes over files of zero bytes. Executors look for those, so that a failed upload
+    is reported instead of overlooked.
     """
     pattern = "*." + "".join(f"[{letter.lower()}{letter.upper()}]" for letter in extension)
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    scanned = reader.load(folder, pathGlobFilter=pattern)
-    files = scanned.selectExpr(
+    files = reader.load(folder, pathGlobFilter=pattern).selectExpr(
         *named(path="_metadata.file_path", modified_at="CAST(modificationTime AS timestamp_ntz)"),
         "content",
     )
-    listing = [path.replace(":///", ":/", 1) for path in scanned.inputFiles()]
-    listed = spark.createDataFrame(pa.table({"path": pa.array(listing, pa.string())}))
-    empty = listed.join(files.select("path"), "path", "left_anti")
-    return stack([files, empty.selectExpr("path", "X'' AS content")])
+    root = paths.join(paths.uri(spark, folder).replace(":///", ":/", 1), "")
+    top = _opened(spark.sql(f"SELECT {literal(root)} AS path"), recursive=False)
+    empty = _opened(top.repartition(spark.sparkContext.defaultParallelism, "path"), recursive=True)
+    wanted = empty.where(f"endswith(lower(path), {literal('.' + extension.lower())})")
+    return stack([files, wanted.selectExpr("path", "X'' AS content")])
+
+
+def _opened(entries: DataFrame, recursive: bool) -> DataFrame:
+    """Replace each folder, a ``path`` that ends in a slash, with its folders and empty files."""
+
+    def below(folder: str) -> Iterator[str]:
+        file_system, root = FileSystem.from_uri(folder.replace("s3a://", "s3://", 1))
+        for entry in file_system.get_file_info(FileSelector(root, recursive=recursive)):
+            name = entry.path.removeprefix(root).lstrip("/")
+            is_hidden = any(part.startswith(("_", ".")) for part in name.split("/"))
+            if not entry.size and not is_hidden:
+                yield folder + quote(name) + ("" if entry.is_file else "/")
+
+    def open_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for path in (path for batch in batches for path in batch["path"].to_pylist()):
+            found = below(path) if path.endswith("/") else [path]
+            yield pa.record_batch({"path": pa.array(found, pa.string())})
+
+    return entries.mapInArrow(open_folders, "path string")

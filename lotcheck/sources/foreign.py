@@ -6,57 +6,91 @@ position, and ``source_row`` counts as a spreadsheet would, the header being row
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 
-from lotcheck.functions.sql import Sql, quote
-from lotcheck.operators.frames import aggregate, named
+from lotcheck.functions import csv_text
+from lotcheck.functions.sql import Sql, literal, quote
+from lotcheck.operators.frames import named, stack
 from lotcheck.operators.joins import lookup_join
 from lotcheck.operators.typed import conform
-from lotcheck.schema import Sheet
+from lotcheck.schema import LANDED_AT, Field, Sheet
 from lotcheck.scratch import materialize
+from lotcheck.sources.csv_records import read_records
 from lotcheck.sources.lineage import number_files, with_row_id
 
 LINEAGE = ("source_file", "source_row")
+REJECTED_RECORDS = "REJECTED_RECORDS"
+
+_HEADER_ROW = 1
+
+# Text after a closing quote, in a record of several lines, shows that the quote opened by mistake
+# and has swallowed other records.
+_REASON = rf"""CASE WHEN {csv_text.ends_in_quotes("record")} THEN 'unclosed_quote'
+    WHEN size(fields) > width THEN 'overlong'
+    WHEN contains(record, '\n') AND exists(fields, f -> {csv_text.has_text_after_quotes("f")})
+    THEN 'stray_quote' END"""
 
-_FIRST_DATA_ROW = 2
+
+class CsvImport(NamedTuple):
+    """The raw sheet, and what was set aside: its origin, the ``reason`` and the ``record``."""
+
+    rows: DataFrame
+    rejected: DataFrame
 
 
 def import_parquet(spark: SparkSession, path: str, sheet: Sheet) -> DataFrame:
     """A raw sheet from Parquet files, whose columns may differ from file to file."""
     scanned = spark.read.option("mergeSchema", True).parquet(path)
-    rows = _with_origin(scanned, sheet, source_row=f"_metadata.row_index + {_FIRST_DATA_ROW}")
-    return _as_sheet(rows, sheet, files=rows)
+    known = {name for field in sheet.fields for name in (field.name, field.header)}
+    rows = scanned.selectExpr(
+        *(quote(column) for column in scanned.columns if column in known),
+        *named(
+            source_file="_metadata.file_path",
+            source_row=f"_metadata.row_index + {_HEADER_ROW + 1}",
+            landed_at="_metadata.file_modification_time",
+        ),
+    )
+    return _as_sheet(rows, sheet)
 
 
-def import_csv(spark: SparkSession, path: str, sheet: Sheet, line_breaks: bool = True) -> DataFrame:
-    """A raw sheet from CSV files of any size that all have the same header.
+def import_csv(spark: SparkSession, path: str, sheet: Sheet, line_breaks: bool = True) -> CsvImport:
+    """A raw sheet from CSV files of any size, each read by many tasks under its own header.
 
-    If no cell holds a line break, say so with ``line_breaks=False``: each file is then read by many
-    tasks, and a row's position is its place in its piece plus the sizes of the earlier pieces.
+    Every record is either loaded or set aside. A short one is filled with nulls. One with more
+    fields than the header, as from an unquoted decimal comma, is set aside, and so is one with
+    unsound quotes. A file that ends inside quotes is set aside whole, as ``broken``. If no cell
+    holds a line break, ``line_breaks=False`` confines an unclosed quote to its own line.
     """
-    scanned = spark.read.csv(
-        path, header=True, enforceSchema=False, escape='"', multiLine=line_breaks
+    records, broken = read_records(spark, path, line_breaks)
+    headers = records.where(f"source_row = {_HEADER_ROW}").selectExpr(
+        "source_file", f"{csv_text.cells_of('record')} AS header"
     )
-    counted = {"_piece": "_metadata.file_block_start", "_serial": "monotonically_increasing_id()"}
-    rows = materialize(_with_origin(scanned, sheet, **counted))
-    piece = ["source_file", "_piece"]
-    earlier = "sum(size) OVER (PARTITION BY source_file ORDER BY _piece) - size"
-    pieces = aggregate(rows, piece, size="count(*)", start="min(_serial)").selectExpr(
-        *piece, f"{earlier} - start + {_FIRST_DATA_ROW} AS _shift"
+    slots = f"array({', '.join(map(_slot, sheet.fields))})"
+    layouts = headers.selectExpr("source_file", *named(width="size(header)", slots=slots))
+    data = records.where(f"source_row > {_HEADER_ROW}")
+    judged = (
+        lookup_join(data, materialize(layouts), ["source_file"], "inner")
+        .selectExpr("*", f"{csv_text.quoted_fields('record')} AS fields")
+        .selectExpr("*", f"{_REASON} AS reason")
     )
-    placed = lookup_join(rows, pieces, piece, "inner")
-    return _as_sheet(placed.selectExpr("*", "_serial + _shift AS source_row"), sheet, files=rows)
+    cells = f"transform(slots, slot -> nullif({csv_text.unquoted('get(fields, slot)')}, ''))"
+    kept = named(record="IF(reason IS NULL, NULL, record)", cells=cells)
+    parsed = materialize(judged.selectExpr(*LINEAGE, LANDED_AT, "reason", *kept))
+    columns = (f"cells[{index}] AS {field.cell}" for index, field in enumerate(sheet.fields))
+    rows = parsed.where("reason IS NULL").selectExpr(*columns, *LINEAGE, LANDED_AT)
+    set_aside = parsed.where("reason IS NOT NULL").select(*LINEAGE, "reason", "record")
+    rejected = stack([set_aside, broken.selectExpr("*", "'broken' AS reason")])
+    return CsvImport(_as_sheet(rows, sheet), rejected)
 
 
-def _with_origin(scanned: DataFrame, sheet: Sheet, **position: Sql) -> DataFrame:
-    known = {name for field in sheet.fields for name in (field.name, field.header)}
-    return scanned.selectExpr(
-        *(quote(column) for column in scanned.columns if column in known),
-        *named(source_file="_metadata.file_path", landed_at="_metadata.file_modification_time"),
-        *named(**position),
-    )
+def _slot(field: Field) -> Sql:
+    """The index of the field in a file's ``header``, or null."""
+    places = (f"nullif(array_position(header, {literal(n)}), 0)" for n in (field.name, field.header))
+    return f"int(coalesce({', '.join(places)})) - 1"
 
 
-def _as_sheet(rows: DataFrame, sheet: Sheet, files: DataFrame) -> DataFrame:
-    numbered = number_files(files.select("source_file").distinct(), "source_file")
+def _as_sheet(rows: DataFrame, sheet: Sheet) -> DataFrame:
+    numbered = number_files(rows.select("source_file").distinct(), "source_file")
     return conform(with_row_id(rows, numbered, *LINEAGE), sheet, keep=LINEAGE)

@@ -43,7 +43,9 @@ def number_files(files: DataFrame, file_id: str) -> DataFrame:
 
 def with_row_id(rows: DataFrame, numbered: DataFrame, file_id: str, position: str) -> DataFrame:
     """Add a ``row_id`` that orders rows by file, then position. Unnumbered files are left out."""
-    row_id = f"shiftleft(file_number, {_POSITION_BITS}) + {quote(position)} AS {ROW_ID}"
+    too_long = f"raise_error('split this file, it has too many rows: ' || string({quote(file_id)}))"
+    place = f"IF({quote(position)} >= {1 << _POSITION_BITS}, {too_long}, {quote(position)})"
+    row_id = f"shiftleft(file_number, {_POSITION_BITS}) + {place} AS {ROW_ID}"
     placed = lookup_join(rows, numbered, [file_id], "inner")
     return placed.selectExpr(row_id, *map(quote, rows.columns))
 

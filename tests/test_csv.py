@@ -5,6 +5,7 @@ from __future__ import annotations
 import csv
 import io
 import itertools
+import random
 from datetime import datetime
 from pathlib import Path
 
@@ -18,7 +19,9 @@ from lotcheck.operators.typed import as_cleaned
 from lotcheck.queries import files
 from lotcheck.sheets import BAGS, BATCHES, EVENTS, SCANS, SHEETS
 from lotcheck.sources import csv_exports
+from lotcheck.sources.folders import read_files
 from lotcheck.sources.foreign import import_csv, import_parquet
+from lotcheck.sources.lineage import with_row_id
 from lotcheck.sources.store import Store
 from lotcheck.sources.tables import export_csv, read_exported_csv, read_sheets
 from tests import samples
@@ -174,13 +177,68 @@ def test_large_csv_files_keep_their_row_order_when_read_in_pieces(spark, tmp_pat
             records = [("Timestamp", "colour", "bag_id"), *((odd, "red", n) for n in numbers)]
             csv.writer(file, lineterminator="\n").writerows(records)
 
-    bags = import_csv(session, str(tmp_path), BAGS, line_breaks)
+    bags, rejected = import_csv(session, str(tmp_path), BAGS, line_breaks)
 
+    assert rejected.isEmpty()
     assert column(bags, "bag_id") == list(map(str, range(1000)))
     assert column(bags, "source_row") == [*range(2, 702), *range(2, 302)]
     assert set(column(bags, "entry_time")) == {odd}
 
 
+def test_pieces_that_begin_inside_quoted_cells_are_read_right(spark, tmp_path):
+    session, rng = spark.newSession(), random.Random(3)
+    session.conf.set("spark.sql.files.maxPartitionBytes", "250")
+    parts = ['"', ",", "\n", "\n\n", "\r\n", "a", "é"]
+    notes = ["".join(rng.choices(parts, k=rng.choice([1, 3, 9, 150]))) for _ in range(60)]
+    with (tmp_path / "events.csv").open("w", newline="", encoding="utf-8-sig") as file:
+        csv.writer(file).writerows([("notes", "purpose"), *((note, note[:2]) for note in notes)])
+        file.write('\r\n\na 5" bag\n')
+
+    events, rejected = import_csv(session, str(tmp_path), EVENTS)
+
+    assert column(events, "notes") == [*notes, 'a 5" bag'] and rejected.isEmpty()
+    assert column(events, "purpose") == [*(note[:2] for note in notes), None]
+    assert column(events, "source_row") == list(range(2, 63))
+
+
+@pytest.mark.parametrize(
+    ("line_breaks", "loaded", "set_aside"),
+    [
+        (True, ["B2"], [("2.csv", None, "broken"), ("3.csv", 2, "stray_quote")]),
+        (False, ["B2", "B3", "B5", "B7"], [(f"{n}.csv", 5 - n, "unclosed_quote") for n in (2, 3)]),
+    ],
+)
+def test_faulty_records_are_set_aside_with_a_reason(spark, tmp_path, line_breaks, loaded, set_aside):
+    texts = ("B1,18,5,P1\nB2,20,P1", 'B3,20,P1\nB4,"20,P1\nB5,20,P1', 'B6,"20,P1\nB7,"21",P1')
+    for number, text in enumerate(texts, start=1):
+        (tmp_path / f"{number}.csv").write_text(f"bag_id,weight,production_id\n{text}\n")
+
+    bags, rejected = import_csv(spark, str(tmp_path), BAGS, line_breaks)
+
+    assert column(bags, "bag_id") == loaded and set(column(bags, "production_id")) == {"P1"}
+    reasons = rejected.selectExpr("right(source_file, 5)", "source_row", "reason")
+    assert_same_rows(reasons, [("1.csv", 2, "overlong"), *set_aside])
+    assert rejected.where("reason = 'overlong'").first().record == "B1,18,5,P1"
+
+
+def test_a_position_that_would_collide_with_the_next_file_is_refused(spark):
+    rows = spark.sql(f"SELECT 'big.csv' AS file, {2**32} AS position")
+    numbered = spark.sql("SELECT 'big.csv' AS file, 1L AS file_number")
+    with pytest.raises(Exception, match="too many rows: big.csv"):
+        with_row_id(rows, numbered, "file", "position").collect()
+
+
+def test_empty_files_are_found_at_any_depth(spark, tmp_path):
+    for name in ("a b.csv", "x/y z/b.CSV", "x/c.txt", "x/_d.csv", "_hidden/e.csv"):
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).touch()
+    empty = read_files(spark, str(tmp_path), "csv").select("path").collect()
+    for path in tmp_path.rglob("*.*"):
+        path.write_text("text")
+    assert_same_rows(empty, read_files(spark, str(tmp_path), "csv").select("path"))
+    assert len(empty) == 2
+
+
 def test_imported_parquet_keeps_every_row_in_stored_order(spark, awkward_dir):
     imported = sorted(files.parquet_export_ingest(spark, awkward_dir).collect())
     stored = samples.read(awkward_dir, BAGS.name)
