@@ -1,4 +1,4 @@
-"""Profiles of raw sheets. Each reads its sheet once and combines before shuffling."""
+"""Profiles of raw sheets. Each combines its rows before shuffling."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotcheck.functions.measures import ratio_pct
-from lotcheck.functions.sql import Sql, as_rows, literal, quote, record
+from lotcheck.functions.sql import as_rows, literal, quote, record, text_array
 from lotcheck.operators.frames import aggregate, named, stack
 from lotcheck.operators.quantiles import describe
 from lotcheck.operators.ranking import top_rows, with_position
@@ -18,6 +18,7 @@ from lotcheck.schema import NUMBER, ROW_ID, TEXT, Sheet
 from lotcheck.scratch import materialize
 
 _STATISTICS = ("mean_value", "std_dev", "min_value", "q1", "q2", "q3", "max_value")
+_QUARTILES = (0.25, 0.5, 0.75)
 
 
 def census(rows: DataFrame, sheet: Sheet) -> DataFrame:
@@ -60,12 +61,9 @@ def missing_profile(rows: DataFrame, sheet: Sheet) -> DataFrame:
 
 def numeric_profile(rows: DataFrame, sheet: Sheet, columns: Sequence[str]) -> DataFrame:
     """Exact statistics of number columns, one row for each even if it holds no number."""
-    names = rows.sparkSession.range(1).selectExpr(
-        as_rows(record(column_name=literal(column)) for column in columns)
-    )
     statistics = describe(_numbers(rows, sheet, columns), ["column_name"], "value")
     return aggregate(
-        stack([names, statistics]),
+        stack([_column_names(rows, columns), statistics]),
         ["column_name"],
         value_count="coalesce(max(value_count), 0)",
         **{name: f"double(max({name}))" for name in _STATISTICS},
@@ -73,42 +71,43 @@ def numeric_profile(rows: DataFrame, sheet: Sheet, columns: Sequence[str]) -> Da
 
 
 def approximate_profile(rows: DataFrame, sheet: Sheet, rank_error: float = 0.0005) -> DataFrame:
-    """Exact count and extremes, and estimated quartiles, of every number column in one pass.
+    """Exact count and extremes, and estimated quartiles, of every number column, without a sort.
 
     An estimate is a value of the column whose rank is off by at most ``rank_error`` of the count.
-    Spark's sketch holds doubles, so an estimate keeps 15 significant digits.
+    Spark's sketch holds doubles, and about a hundred large decimals can share one. A second pass
+    therefore counts the values that round to an estimate one by one, and the others by band.
     """
-    fields = [field for field in sheet.fields if field.kind is NUMBER]
-
-    def sketch(value: Sql) -> Sql:
-        shares, accuracy = "array(0.25, 0.5, 0.75)", ceil(1 / rank_error)
-        return record(
-            value_count=f"count({value})",
-            low=f"min({value})",
-            high=f"max({value})",
-            quartiles=f"percentile_approx(double({value}), {shares}, {accuracy})",
-        )
-
-    def quartile(index: int) -> Sql:
-        estimate = f"figures.quartiles[{index}]"
-        return (
-            f"CASE WHEN {estimate} <= figures.low THEN figures.low"
-            f" WHEN {estimate} >= figures.high THEN figures.high"
-            f" ELSE CAST({estimate} AS {NUMBER.data_type}) END"
-        )
-
-    numbers = typed(rows, sheet, [field.name for field in fields])
-    sketches = aggregate(numbers, **{f.name: sketch(f.cell) for f in fields})
-    columns = as_rows(record(column_name=literal(f.name), figures=f.cell) for f in fields)
-    return sketches.selectExpr(columns).selectExpr(
-        *named(
-            sheet=literal(sheet.name),
-            column_name="column_name",
-            value_count="figures.value_count",
-            min_value="figures.low",
-            **{f"q{index + 1}": quartile(index) for index in range(3)},
-            max_value="figures.high",
-        )
+    columns = [field.name for field in sheet.fields if field.kind is NUMBER]
+    numbers = _numbers(rows, sheet, columns)
+    sketch = f"percentile_approx(double(value), array{_QUARTILES}, {ceil(1 / rank_error)})"
+    # One row per column of the sheet.
+    estimates = F.broadcast(aggregate(numbers, ["column_name"], near=sketch))
+    near = [f"near[{index}]" for index in range(len(_QUARTILES))]
+    placed = numbers.join(estimates, "column_name").selectExpr(
+        "column_name",
+        "value",
+        *(f"int(sign(double(value) - {estimate})) AS side_{n}" for n, estimate in enumerate(near)),
+        f"IF(double(value) IN ({', '.join(near)}), value, NULL) AS candidate",
+    )
+    band = [column for column in placed.columns if column != "value"]
+    bands = aggregate(placed, band, size="count(value)", low="min(value)", high="max(value)")
+    ranked = bands.selectExpr(
+        "*",
+        "sum(size) OVER (PARTITION BY column_name ORDER BY low) AS reached",
+        "sum(size) OVER (PARTITION BY column_name) AS total",
+    )
+    quartiles = {
+        f"q{n + 1}": f"coalesce(min(IF(side_{n} = 0 AND reached >= {share} * total, low, NULL)),"
+        f" max(IF(side_{n} = 0, low, NULL)))"
+        for n, share in enumerate(_QUARTILES)
+    }
+    return aggregate(
+        stack([_column_names(rows, columns), ranked]),
+        [F.lit(sheet.name).alias("sheet"), "column_name"],
+        value_count="coalesce(sum(size), 0)",
+        min_value="min(low)",
+        **quartiles,
+        max_value="max(high)",
     )
 
 
@@ -166,3 +165,7 @@ def preview(rows: DataFrame, columns: Sequence[str], count: int = 10) -> DataFra
 def _numbers(rows: DataFrame, sheet: Sheet, columns: Sequence[str]) -> DataFrame:
     """One row per cell of the columns: its ``column_name`` and ``value``."""
     return typed(rows, sheet, columns).unpivot([], list(columns), "column_name", "value")
+
+
+def _column_names(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return rows.sparkSession.sql(f"SELECT explode({text_array(columns)}) AS column_name")

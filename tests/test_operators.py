@@ -159,3 +159,12 @@ def test_linked_groups(request, session):
     spark = request.getfixturevalue(session)
     table = spark.createDataFrame(sorted(pairs), "key string, owner string")
     assert_same_rows(linked_groups(table, "key", "owner"), plain_groups(pairs))
+
+
+@pytest.mark.parametrize("step", ["0", "0.000001"])
+def test_estimated_quartiles_keep_all_eighteen_digits(spark, step):
+    inner = [Decimal("123456789012.345678") + n * Decimal(step) for n in range(38)]
+    values = [Decimal(1), *inner, LARGEST]
+    bags = samples.frame(spark, BAGS.name, [{"weight": str(value)} for value in values])
+    profile = approximate_profile(bags, BAGS).where("column_name = 'weight'").first()
+    assert (profile.q1, profile.q2, profile.q3) == (values[9], values[19], values[29])
