@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 from datetime import datetime
 from typing import TypeVar
 
@@ -12,10 +13,10 @@ from pyspark.sql import DataFrame
 from lotcheck.functions.cells import or_empty
 from lotcheck.functions.sql import Sql, any_of, as_rows, literal, quote, record
 from lotcheck.operators.frames import named, stack
-from lotcheck.operators.joins import lookup_join
-from lotcheck.operators.lookups import facts_by_key
+from lotcheck.operators.joins import FREQUENT, KEY_ROWS, lookup_join
+from lotcheck.operators.lookups import Fact, facts_by_key
 from lotcheck.operators.rules import Check, KeyRule, Rule
-from lotcheck.schema import ROW_ID, Tables, ddl
+from lotcheck.schema import ROW_ID, Sheet, Tables, ddl
 from lotcheck.scratch import materialize
 from lotcheck.session import run_for_each
 
@@ -45,6 +46,7 @@ FINDING_TYPES = {
     "row_sheet": "string",
 }
 FINDING_SCHEMA = ddl(FINDING_TYPES)
+FIGURES = "figures"
 
 
 def type_label(number: int) -> str:
@@ -56,13 +58,32 @@ def is_type(rule: type[Rule]) -> Sql:
     return f"(anomaly_type = {literal(type_label(rule.number))})"
 
 
+@dataclass(frozen=True)
+class Inspection:
+    """The findings, and the row counts of frequent record ids in the sheets that have a rule on it.
+
+    With those counts, joins on the record id need not search the sheet for hot keys again.
+    """
+
+    findings: DataFrame
+    id_counts: Mapping[Sheet, DataFrame]
+
+
 def find(
     tables: Tables, rules: Sequence[Rule], run_time: datetime, carry: Sequence[str] = ()
 ) -> DataFrame:
-    """One row per failed test, for all the rules. Nothing is merged.
+    """The findings of ``inspect``."""
+    return inspect(tables, rules, run_time, carry).findings
+
+
+def inspect(
+    tables: Tables, rules: Sequence[Rule], run_time: datetime, carry: Sequence[str] = ()
+) -> Inspection:
+    """Raise one finding per failed test, for all the rules. Nothing is merged.
 
     ``carry`` names columns of the checked row to pass on, null where its sheet has none, which
-    spares reports a join back to the sheets.
+    spares reports a join back to the sheets. It may also name ``figures``, the numbers that a
+    finding's description quotes.
 
     All single-row rules of a sheet share one scan without a shuffle, so they work on streams too.
     All rules on the same key share one aggregation, which is run at once; only the few keys that
@@ -71,20 +92,25 @@ def find(
     if not rules:
         raise ValueError("there are no rules to run")
     by_key = _grouped(rules, lambda rule: rule.key if isinstance(rule, KeyRule) else ())
+    id_counts = {}
 
     def run(key: tuple[str, ...]) -> DataFrame:
-        suspects = materialize(suspect_keys(tables, by_key[key])) if key else None
+        notable = materialize(_notable_keys(tables, by_key[key])) if key else None
         parts = []
         for sheet, own_rules in _grouped(by_key[key], lambda rule: rule.sheet).items():
             rows = tables[sheet.name]
-            rows = _with_facts(rows, own_rules[0], suspects) if key else rows
+            if key:
+                counts = notable.selectExpr(*map(quote, key), f"{_size(sheet)} AS {KEY_ROWS}")
+                rows = _with_facts(rows, own_rules[0], notable, counts)
+                if key == (sheet.record_id,):
+                    id_counts[sheet] = counts
             parts.append(_findings_on(rows, own_rules, carry))
         return stack(parts)
 
     spark = tables[rules[0].sheet.name].sparkSession
     raised = stack(run_for_each(spark, by_key, run).values()).where("rule IS NOT NULL")
     columns = {**{name: name for name in FINDING_TYPES}, "detected_at": literal(run_time)}
-    return raised.selectExpr(*named(**columns), *map(quote, carry))
+    return Inspection(raised.selectExpr(*named(**columns), *map(quote, carry)), id_counts)
 
 
 def violations(tables: Tables, rule: Rule) -> DataFrame:
@@ -102,10 +128,27 @@ def split_findings(findings: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def suspect_keys(tables: Tables, rules: Sequence[KeyRule]) -> DataFrame:
     """For rules on the same key, the keys that have a failing row, with all the rules' facts."""
+    keys = facts_by_key(tables, rules[0].key, _facts(rules))
+    return keys.where(any_of(rule.suspect() for rule in rules))
+
+
+def _notable_keys(tables: Tables, rules: Sequence[KeyRule]) -> DataFrame:
+    """The suspect keys and the frequent ones, also with their rows in each checked sheet."""
+    sizes = {f"{rule.sheet.name}__size": rule.own_key.count() for rule in rules}
+    keys = facts_by_key(tables, rules[0].key, _facts(rules) | sizes)
+    frequent = (f"{_size(rule.sheet)} >= {FREQUENT}" for rule in rules)
+    return keys.where(any_of([*frequent, *(rule.suspect() for rule in rules)]))
+
+
+def _size(sheet: Sheet) -> Sql:
+    return quote(f"{sheet.name}__size")
+
+
+def _facts(rules: Sequence[KeyRule]) -> dict[str, Fact]:
     facts = {rule.fact_column(name): fact for rule in rules for name, fact in rule.facts().items()}
     if len(facts) < sum(len(rule.facts()) for rule in rules):
         raise ValueError("rules on the same sheet and key need different names")
-    return facts_by_key(tables, rules[0].key, facts).where(any_of(rule.suspect() for rule in rules))
+    return facts
 
 
 def _grouped(rules: Sequence[Rule], by: Callable[[Rule], K]) -> dict[K, list[Rule]]:
@@ -115,8 +158,10 @@ def _grouped(rules: Sequence[Rule], by: Callable[[Rule], K]) -> dict[K, list[Rul
     return groups
 
 
-def _with_facts(rows: DataFrame, rule: KeyRule, suspects: DataFrame) -> DataFrame:
-    return lookup_join(rows.where(rule.own_key.is_filled), suspects, rule.key, "inner")
+def _with_facts(
+    rows: DataFrame, rule: KeyRule, keys: DataFrame, counts: DataFrame | None = None
+) -> DataFrame:
+    return lookup_join(rows.where(rule.own_key.is_filled), keys, rule.key, "inner", counts)
 
 
 def _findings_on(rows: DataFrame, rules: Sequence[Rule], carry: Sequence[str]) -> DataFrame:
@@ -127,11 +172,12 @@ def _findings_on(rows: DataFrame, rules: Sequence[Rule], carry: Sequence[str]) -
         ROW_ID,
         *named(record_id=or_empty(sheet[sheet.record_id].cell), row_sheet=literal(sheet.name)),
         *(quote(column) for column in carry if column in rows.columns),
-        as_rows(_finding(rule, check) for rule, check in checks),
+        as_rows(_finding(rule, check, FIGURES in carry) for rule, check in checks),
     )
 
 
-def _finding(rule: Rule, check: Check) -> Sql:
+def _finding(rule: Rule, check: Check, with_figures: bool) -> Sql:
+    figures = f"CAST(array({', '.join(check.figures)}) AS array<string>)"
     finding = record(
         rule=literal(rule.name),
         sheet=literal(rule.filed_under.name),
@@ -141,5 +187,6 @@ def _finding(rule: Rule, check: Check) -> Sql:
         action=f"IF({check.repaired}, {literal(AUTO_FIXED)}, {literal(FLAGGED)})",
         description=check.description,
         suggested_fix=check.suggested_fix,
+        **({FIGURES: figures} if with_figures else {}),
     )
     return f"CASE WHEN {check.failed} THEN {finding} END"

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import re
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
+from math import ceil, log
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,13 +13,15 @@ from pyspark.sql import functions as F
 from lotcheck.functions.sql import Sql, literal, quote
 from lotcheck.schema import ROW_ID
 
+# A key with fewer rows is never worth salting.
+FREQUENT = 2000
+KEY_ROWS = "key_rows"
+
 _KEY_HASH = "_key_hash"
 _SALT = "_salt"
 
-_SAMPLED_SHARE = 0.01
-_LEAST_SAMPLED_ROWS = 20
-_MOST_HOT_KEYS = 100
-_SALTS_PER_PARTITION = 8
+_SAMPLE_ONE_IN = 100
+_SALTS_PER_PARTITION = 16
 
 
 def lookup_join(
@@ -24,50 +29,72 @@ def lookup_join(
     lookup: DataFrame,
     on: Sequence[str],
     how: str,
-    keys_like: DataFrame | None = None,
+    key_counts: DataFrame | None = None,
 ) -> DataFrame:
     """Join rows to a lookup that has one row per key: inner, left, semi or anti.
 
-    A lookup within the session's broadcast limit is left to Spark. For a larger one, the rows' hot
-    keys are looked for at once, in ``keys_like`` if that has the same keys and is cheaper to read.
-    A hot key's rows are then salted over all partitions, and its one lookup row is copied to each.
-    The search only steers where rows meet, so the result is exact whatever it finds.
+    A join that Spark would broadcast is left to it. Otherwise each hot key's rows are salted in
+    proportion to their number, and its one lookup row is copied to every salt. Hot keys are taken
+    at once from ``key_counts``, which has the ``key_rows`` of at least the frequent keys, or else
+    from a sample of the rows. They only steer where rows meet, so the result is always exact.
 
     The key's hash is joined on too. This gives a lookup that was just aggregated by ``on`` a
     shuffle of its own, without which adaptive execution could not split any remaining skew.
     """
     key_hash = f"{_hash_of(rows, on)} AS {_KEY_HASH}"
     left, right = rows.selectExpr("*", key_hash), lookup.selectExpr("*", key_hash)
-    helpers = [_KEY_HASH]
-    if not _fits_broadcast(right):
-        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        searched = rows if keys_like is None else keys_like
-        if hot := _hot_keys(searched.selectExpr(key_hash), partitions):
-            left, right = _salted(left, right, hot, _SALTS_PER_PARTITION * partitions)
-            helpers.append(_SALT)
-    return left.join(right, [*helpers, *on], how).drop(*helpers)
+    joined = left.join(right, [_KEY_HASH, *on], how)
+    if _is_shuffled(joined):
+        counts = sampled_counts(rows, on) if key_counts is None else key_counts
+        if salts := _salts_by_key(counts.selectExpr(key_hash, KEY_ROWS)):
+            left, right = _salted(left, right, salts)
+            joined = left.join(right, [_KEY_HASH, _SALT, *on], how)
+    return joined.drop(_KEY_HASH, _SALT)
+
+
+def sampled_counts(rows: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Key counts for ``lookup_join``, estimated from a sample that is read only if it is needed."""
+    sample = rows.select(*map(quote, on)).sample(1 / _SAMPLE_ONE_IN, seed=0)
+    return sample.withColumn(KEY_ROWS, F.lit(_SAMPLE_ONE_IN))
+
+
+def _is_shuffled(joined: DataFrame) -> bool:
+    """Whether the planner would shuffle both sides of the frame's last join."""
+    (plan,) = joined.sparkSession.sql("EXPLAIN SELECT * FROM {joined}", joined=joined).first()
+    last_join = re.search(r"\w+Join\b", plan)
+    return last_join is not None and not last_join[0].startswith("Broadcast")
 
 
-def narrow_to(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
-    """At least the rows whose key is in ``wanted``.
+def _salts_by_key(counts: DataFrame) -> dict[int, int]:
+    """A power of four for the hash of each key that would fill half of an average partition.
 
-    The others are left out only if that pays: the rows are many, and the keys can be broadcast.
+    There can be at most twice as many such keys as partitions.
     """
-    keys = wanted.select(*on).distinct()
-    if _fits_broadcast(rows) or not _fits_broadcast(keys):
-        return rows
-    return rows.join(keys, list(on), "left_semi")
+    partitions = int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    totals = counts.rollup(_KEY_HASH).agg(F.sum(KEY_ROWS).alias(KEY_ROWS))
+    frequent = totals.where(F.col(KEY_ROWS) >= FREQUENT).orderBy(F.desc(KEY_ROWS))
+    largest = dict(frequent.take(2 * partitions + 1))
+    average = largest.pop(None, 0) / partitions
+    return {
+        key: 4 ** ceil(log(_SALTS_PER_PARTITION * count / average, 4))
+        for key, count in largest.items()
+        if count >= average / 2
+    }
 
 
 def _salted(
-    rows: DataFrame, lookup: DataFrame, hot: Sequence[int], salts: int
+    rows: DataFrame, lookup: DataFrame, salts_by_key: Mapping[int, int]
 ) -> tuple[DataFrame, DataFrame]:
     """A row's salt comes from the row itself, so a retried task sends it to the same place."""
-    is_hot = f"{_KEY_HASH} IN ({', '.join(map(literal, hot))})"
+    keys = defaultdict(list)
+    for key, count in salts_by_key.items():
+        keys[count].append(literal(key))
+    cases = (f"WHEN {_KEY_HASH} IN ({', '.join(keys[count])}) THEN {count}" for count in keys)
+    salts = f"CASE {' '.join(cases)} ELSE 1 END"
     identity = _hash_of(rows, [ROW_ID] if ROW_ID in rows.columns else rows.columns)
     return (
-        rows.selectExpr("*", f"IF({is_hot}, pmod({identity}, {salts}), 0) AS {_SALT}"),
-        lookup.selectExpr("*", f"explode(sequence(0L, IF({is_hot}, {salts - 1}, 0))) AS {_SALT}"),
+        rows.selectExpr("*", f"pmod({identity}, {salts}) AS {_SALT}"),
+        lookup.selectExpr("*", f"explode(sequence(0L, {salts} - 1)) AS {_SALT}"),
     )
 
 
@@ -75,17 +102,3 @@ def _hash_of(rows: DataFrame, columns: Sequence[str]) -> Sql:
     """Taken in the types of ``rows``, since equal numbers of different widths hash differently."""
     types = dict(rows.dtypes)
     return f"xxhash64({', '.join(f'try_cast({quote(c)} AS {types[c]})' for c in columns)})"
-
-
-def _fits_broadcast(rows: DataFrame) -> bool:
-    """The planner's own test: estimated size against ``spark.sql.autoBroadcastJoinThreshold``."""
-    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(size)) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-
-
-def _hot_keys(hashes: DataFrame, partitions: int) -> list[int]:
-    """The hashes of the keys that would fill more than half of an average partition."""
-    counts = hashes.sample(_SAMPLED_SHARE, seed=0).rollup(_KEY_HASH).count()
-    largest = dict(counts.orderBy(F.desc("count")).take(_MOST_HOT_KEYS + 1))
-    least = max(largest.pop(None, 0) / partitions / 2, _LEAST_SAMPLED_ROWS)
-    return [key for key, count in largest.items() if count >= least]

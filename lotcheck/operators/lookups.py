@@ -45,6 +45,10 @@ class Key:
         """How many rows have the key, or how many of them have a value for ``reading``."""
         return Fact(self, reading, "count({0})")
 
+    def distinct(self, reading: Sql) -> Fact:
+        """How many different values there are. Spark first reduces the rows to one per value."""
+        return Fact(self, reading, "count(DISTINCT {0})")
+
     def total(self, reading: Sql) -> Fact:
         """The sum of the values, repeats and negatives included; null if there are none."""
         return Fact(self, reading, "sum({0})")

@@ -33,8 +33,8 @@ def sorted_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
 def with_position(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Add ``row_position``, which runs from 1 without gaps over all rows in the given order."""
     sliced = sorted_slices(rows, order)
-    # One count per shuffle partition comes back, and a single slice needs none.
-    sizes = dict(sliced.groupBy(SLICE).count().collect()) if len(sliced.inputFiles()) > 1 else {}
+    # One count per shuffle partition comes back.
+    sizes = dict(sliced.groupBy(SLICE).count().collect())
     starts = accumulate((sizes.get(n, 0) for n in range(max(sizes, default=0))), initial=1)
     position = f"array({', '.join(map(literal, starts))})[{SLICE}] + _index"
     return sliced.selectExpr(*map(quote, rows.columns), f"{position} AS {POSITION}")

@@ -14,7 +14,8 @@ from lotcheck.functions.cells import or_empty
 from lotcheck.functions.sql import Sql, literal
 from lotcheck.operators.findings import IS_FLAGGED, TYPE_NUMBER, is_type
 from lotcheck.operators.frames import aggregate, named
-from lotcheck.operators.joins import lookup_join
+from lotcheck.operators.joins import KEY_ROWS, lookup_join
+from lotcheck.operators.review import QUEUE_KEY
 from lotcheck.operators.rules import DuplicateKeys, TotalMismatch
 from lotcheck.schema import ROW_ID, Sheet
 
@@ -32,14 +33,18 @@ class Policy(Enum):
 
 
 def surviving_rows(
-    rows: DataFrame, sheet: Sheet, findings: DataFrame, policy: Policy = Policy.BY_ID
+    rows: DataFrame,
+    sheet: Sheet,
+    findings: DataFrame,
+    policy: Policy = Policy.BY_ID,
+    id_counts: DataFrame | None = None,
 ) -> DataFrame:
-    """The raw rows that the findings do not hold back."""
+    """The raw rows that the findings do not hold back. ``id_counts`` is from an ``Inspection``."""
     if policy is Policy.KEEP_ALL:
         return rows
     holding = _holding(findings, sheet)
     if policy is Policy.BY_ID:
-        return _match_records(rows, sheet, holding, "left_anti")
+        return _match_records(rows, sheet, holding, "left_anti", id_counts)
     if policy is Policy.KEEP_FIRST:
         holding = _without_first_copies(holding)
     return rows.join(holding.select(ROW_ID), ROW_ID, "left_anti")
@@ -78,6 +83,21 @@ def with_reasons(held: DataFrame, findings: DataFrame) -> DataFrame:
     )
 
 
+def approved_records(findings: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """The records whose holding findings were all approved, with their ``approved_types``.
+
+    A verdict is on a record id, so rows without one cannot be approved.
+    """
+    keys = findings.where(f"{_HOLDS} AND record_id <> ''").select(*QUEUE_KEY).distinct()
+    records = aggregate(
+        keys.join(verdicts, list(QUEUE_KEY), "left"),
+        ["sheet", "record_id"],
+        approved_types=f"sort_array(collect_set({TYPE_NUMBER}))",
+        is_approved="bool_and(verdict <=> 'approved')",
+    )
+    return records.where("is_approved").drop("is_approved")
+
+
 def _holding(findings: DataFrame, sheet: Sheet) -> DataFrame:
     return findings.where(f"row_sheet = {literal(sheet.name)} AND {_HOLDS}")
 
@@ -93,7 +113,12 @@ def _record(record_id: Sql) -> list[Sql]:
     return named(_record_id=record_id, _unnamed_row=f"IF({record_id} = '', {ROW_ID}, 0)")
 
 
-def _match_records(rows: DataFrame, sheet: Sheet, holding: DataFrame, how: str) -> DataFrame:
+def _match_records(
+    rows: DataFrame, sheet: Sheet, holding: DataFrame, how: str, counts: DataFrame | None = None
+) -> DataFrame:
+    record_id = or_empty(sheet[sheet.record_id].cell)
     held = holding.selectExpr(*_record("record_id")).distinct().selectExpr("*", "true AS _is_held")
-    keyed = rows.selectExpr("*", *_record(or_empty(sheet[sheet.record_id].cell)))
-    return lookup_join(keyed, held, _RECORD, how).drop(*_RECORD)
+    keyed = rows.selectExpr("*", *_record(record_id))
+    if counts is not None:
+        counts = counts.selectExpr(*named(_record_id=record_id, _unnamed_row="0"), KEY_ROWS)
+    return lookup_join(keyed, held, _RECORD, how, counts).drop(*_RECORD)

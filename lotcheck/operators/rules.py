@@ -15,7 +15,7 @@ from typing import ClassVar
 
 from lotcheck.functions import cells
 from lotcheck.functions.labels import fixed_point, message
-from lotcheck.functions.measures import difference, elapsed_days, exceeds_fraction
+from lotcheck.functions.measures import difference, elapsed_days, exceeds_fraction, ratio_pct
 from lotcheck.functions.sql import Sql, any_of, is_one_of, literal, quote
 from lotcheck.operators.lookups import Fact, Key, usable_value
 from lotcheck.schema import Sheet
@@ -31,6 +31,7 @@ class Check:
     description: Sql
     suggested_fix: Sql
     repaired: Sql = "false"
+    figures: tuple[Sql, ...] = ()
 
     @property
     def needs_review(self) -> Sql:
@@ -291,19 +292,25 @@ class ValueDiscrepancy(KeyRule):
         return any_of(map(self._is_off, (self.fact("lowest"), self.fact("highest"))))
 
     def checks(self) -> Iterator[Check]:
-        field = self.sheet[self.column]
+        field, expected = self.sheet[self.column], self.fact("expected")
+        percent = ratio_pct(difference(field.value, expected), expected, places=1)
+        figures = {
+            "deviation": f"concat({fixed_point(percent, 1)}, '%')",
+            "found": fixed_point(field.value, 2),
+            "expected": fixed_point(expected, 2),
+        }
         yield Check(
             field.name,
             failed=self._is_off(field.value),
             value=field.cell,
             description=message(
-                "{column} is more than {limit} away from the {expected} recorded in {parent}",
-                column=literal(field.name),
+                "Off by {deviation}: {found} against {expected} in {parent}; {limit} is allowed",
                 limit=literal(f"{self.tolerance:%}"),
-                expected=fixed_point(self.fact("expected"), 2),
                 parent=literal(self.parent.sheet.name),
+                **figures,
             ),
             suggested_fix=literal("Find out which of the two values is right"),
+            figures=tuple(figures.values()),
         )
 
 
@@ -345,19 +352,23 @@ class TotalMismatch(KeyRule):
 
     def checks(self) -> Iterator[Check]:
         declared = self.sheet[self.column]
-        total = fixed_point(self.fact("total"), 2)
+        figures = {
+            "total": fixed_point(self.fact("total"), 2),
+            "declared": fixed_point(declared.value, 2),
+            "gap": fixed_point(difference(self.fact("total"), declared.value), 2),
+        }
         yield Check(
             self.field_label,
             failed=self._is_off(declared.value),
-            value=message("{label}={total}", label=literal(self.sum_label), total=total),
+            value=message("{label}={total}", label=literal(self.sum_label), **figures),
             description=message(
-                "{declared} is declared, but its {parts} row(s) in {sheet} add up to {total}",
-                declared=declared.cell,
+                "Off by {gap}: {declared} is declared, but {total} is in {parts} row(s) of {sheet}",
                 parts=self.fact("parts"),
                 sheet=literal(self.parts.sheet.name),
-                total=total,
+                **figures,
             ),
             suggested_fix=literal("Look for absent, repeated or mistyped rows"),
+            figures=tuple(figures.values()),
         )
 
 
@@ -371,9 +382,14 @@ class MultipleOwners(KeyRule):
     def facts(self) -> dict[str, Fact]:
         field = self.sheet[self.owner]
         owner = f"IF({field.is_filled}, {field.cell}, NULL)"
-        return {"first": self.own_key.lowest(owner), "last": self.own_key.highest(owner)}
+        return {
+            "first": self.own_key.lowest(owner),
+            "last": self.own_key.highest(owner),
+            "owners": self.own_key.distinct(owner),
+        }
 
     def suspect(self) -> Sql:
+        # Judged without the count, so that its extra shuffle is pruned where no text is needed.
         return f"{self.fact('first')} <> {self.fact('last')}"
 
     def checks(self) -> Iterator[Check]:
@@ -382,9 +398,11 @@ class MultipleOwners(KeyRule):
             failed=self.suspect(),
             value=self.key_text,
             description=message(
-                "This id is booked more than once, among others to {first} and {last}",
+                "This id has {owners} different bookings, from {first} to {last}",
+                owners=self.fact("owners"),
                 first=self.fact("first"),
                 last=self.fact("last"),
             ),
             suggested_fix=literal("Keep the true booking and delete the others"),
+            figures=(self.fact("owners"),),
         )

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from lotcheck.functions.sql import any_of, literal
 from lotcheck.operators.findings import find, suspect_keys
 from lotcheck.operators.frames import stack
-from lotcheck.operators.joins import lookup_join
+from lotcheck.operators.joins import lookup_join, sampled_counts
 from lotcheck.operators.routing import held_rows, surviving_rows
 from lotcheck.operators.rules import DuplicateKeys, KeyRule, Rule, TotalMismatch
 from lotcheck.schema import ROW_ID, Sheet, Tables
@@ -55,7 +55,8 @@ def clean_by_id(tables: Tables, sheet: Sheet, rules: Sequence[Rule]) -> DataFram
     ids = stack(part.selectExpr(record_id.cell) for part in held).distinct()
     candidates = rows.where(f"({goes_alone}) IS NOT TRUE")
     ids = materialize(ids) if key_rules else ids
-    return lookup_join(candidates, ids, [record_id.name], "left_anti", keys_like=rows)
+    on = [record_id.name]
+    return lookup_join(candidates, ids, on, "left_anti", sampled_counts(rows, on))
 
 
 def clean_until_stable(tables: Tables, rules: Sequence[Rule], run_time: datetime) -> StableSheets:

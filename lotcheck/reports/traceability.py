@@ -8,7 +8,7 @@ from lotcheck.functions.cells import TOTAL_TYPE, is_filled
 from lotcheck.functions.sql import Sql, literal
 from lotcheck.operators.components import linked_groups
 from lotcheck.operators.frames import aggregate, named, stack
-from lotcheck.operators.joins import lookup_join
+from lotcheck.operators.joins import lookup_join, sampled_counts
 from lotcheck.operators.lookups import Key, facts_by_key, key_owners, pick_per_key, usable_value
 from lotcheck.schema import ROW_ID, Sheet, Tables
 from lotcheck.sheets import BAGS, BATCHES, EVENTS, SCANS
@@ -117,9 +117,10 @@ def trace_scans(sheets: Tables) -> DataFrame:
     )
     scans = sheets[SCANS.name].select(ROW_ID, "bag_id", "application_id", "production_id")
     batch_ids = sheets[BAGS.name].selectExpr("production_id AS bag_batch")
-    origins = lookup_join(bags, batches, ["bag_batch"], "left", keys_like=batch_ids)
+    batch_sizes = sampled_counts(batch_ids, ["bag_batch"])
+    origins = lookup_join(bags, batches, ["bag_batch"], "left", batch_sizes)
     at_events = lookup_join(scans, events, ["application_id"], "left")
-    traced = lookup_join(at_events, origins, ["bag_id"], "left", keys_like=scans)
+    traced = lookup_join(at_events, origins, ["bag_id"], "left", sampled_counts(scans, ["bag_id"]))
     status = (
         "CASE WHEN bag_row_id IS NULL THEN 'no_bag' WHEN batch_row_id IS NULL THEN 'no_batch'"
         " WHEN event_row_id IS NULL THEN 'no_event'"

@@ -5,9 +5,10 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lotcheck.operators.typed import as_cleaned
-from lotcheck.schema import Sheet, Tables
+from lotcheck.schema import ROW_ID, Sheet, Tables
 from lotcheck.session import run_for_each
 from lotcheck.sheets import SHEETS
 from lotcheck.sources.store import Store
@@ -39,8 +40,16 @@ def for_each_sheet(
 
 
 def read_sheet(source: Store, sheet: Sheet) -> DataFrame:
-    """A raw sheet by its schema. An absent sheet is an error; one without rows is not."""
-    return source.read(raw_name(sheet), sheet.raw_schema)
+    """A raw sheet by its schema. An absent sheet is an error; one without rows is not.
+
+    A sheet that is only checked, and has no cleaned table, may lack ``row_id``. Its rows then get
+    one from their file and position, by which joins can spread a hot key.
+    """
+    rows = source.read(raw_name(sheet), sheet.raw_schema)
+    if sheet.cleaned_name:
+        return rows
+    place = "shiftleft(xxhash64(_metadata.file_path), 32) ^ _metadata.row_index"
+    return rows.withColumn(ROW_ID, F.expr(f"coalesce({ROW_ID}, {place})"))
 
 
 def read_sheets(source: Store, sheets: Sequence[Sheet] = SHEETS) -> dict[str, DataFrame]:
