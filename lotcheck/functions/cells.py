@@ -10,7 +10,7 @@ import re
 from collections.abc import Iterable
 from datetime import date
 
-from lotcheck.functions.sql import Sql, literal
+from lotcheck.functions.sql import Sql, any_of, literal
 
 NUMBER_TYPE = "decimal(18,6)"
 TOTAL_TYPE = "decimal(28,6)"
@@ -128,3 +128,16 @@ def date_from_id(record_id: Sql) -> Sql:
     year, month, day = (f"substring({record_id}, {start}, 2)" for start in (1, 3, 5))
     spelled = f"concat({century}, {year}, '-', {month}, '-', {day})"
     return f"CASE WHEN {record_id} RLIKE '^[0-9]{{6}}' THEN try_cast({spelled} AS date) END"
+
+
+def has_date_between(record_id: Sql, first: date, last: date) -> Sql:
+    """Whether the date in an id lies in the inclusive range."""
+    # Within a century, ids sort like their dates, and a test on the text reaches the file scan.
+    centuries = ((date(1969, 1, 1), date(1999, 12, 31)), (date(2000, 1, 1), date(2068, 12, 31)))
+    spans = ((max(first, start), min(last, end)) for start, end in centuries)
+    in_text_range = any_of(
+        f"{record_id} >= '{low:%y%m%d}' AND {record_id} < '{high:%y%m}{high.day + 1:02d}'"
+        for low, high in spans
+        if low <= high
+    )
+    return f"({in_text_range} AND {date_from_id(record_id)} IS NOT NULL)"

@@ -11,7 +11,8 @@ from lotcheck.operators.frames import aggregate, count_rows, named, stack
 from lotcheck.plans.biochar import DEFAULT_SETTINGS, Settings
 from lotcheck.reports import applications, audit, production
 from lotcheck.reports.production import BatchFilter
-from lotcheck.schema import Tables
+from lotcheck.schema import ROW_ID, Tables
+from lotcheck.scratch import materialize
 from lotcheck.sheets import BAGS, BATCHES, EVENTS, SCANS
 from lotcheck.sources.store import Builders, Store
 from lotcheck.sources.tables import read_cleaned
@@ -34,12 +35,13 @@ def refresh_dashboard(
     findings = store.read(FINDINGS, FINDING_SCHEMA)
     batch_findings = store.read(BATCH_FINDINGS, audit.BATCH_COUNTS_SCHEMA)
     batches = cleaned[BATCHES.name]
+    chosen = materialize(filters.apply(batches).select(ROW_ID, *production.REPORTED_COLUMNS))
     return store.subfolder("dashboard").replace_all(
         {
             "filter_options": lambda: production.filter_domains(batches),
-            **_production_tab(filters.apply(batches)),
+            **_production_tab(chosen),
             **_application_tab(cleaned[EVENTS.name], cleaned[SCANS.name], settings),
-            HEADLINE: lambda: headline(cleaned, filters),
+            HEADLINE: lambda: headline(cleaned, chosen),
             "row_counts": lambda: count_rows(cleaned).unpivot([], None, "sheet", "rows"),
             **_anomaly_tab(findings),
             **_trend_tab(batches, batch_findings),
@@ -47,9 +49,8 @@ def refresh_dashboard(
     )
 
 
-def headline(cleaned: Tables, filters: BatchFilter) -> DataFrame:
+def headline(cleaned: Tables, batches: DataFrame) -> DataFrame:
     """One row: output, CO2e, efficiency and bags of the chosen batches, and all applications."""
-    batches = filters.apply(cleaned[BATCHES.name])
     pieces = [
         batches.selectExpr(
             "biochar_amount_kg",

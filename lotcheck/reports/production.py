@@ -13,7 +13,13 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotcheck.functions.cells import NUMBER_TYPE, date_from_id, is_filled, or_empty
+from lotcheck.functions.cells import (
+    NUMBER_TYPE,
+    date_from_id,
+    has_date_between,
+    is_filled,
+    or_empty,
+)
 from lotcheck.functions.labels import operator_label, operator_tag, short_id
 from lotcheck.functions.measures import mean, ratio_pct, share_pct, total
 from lotcheck.functions.sql import as_rows, literal, record
@@ -26,6 +32,16 @@ from lotcheck.schema import ROW_ID
 from lotcheck.sheets import BATCHES
 
 CARBON_TREND_POINTS = 50
+REPORTED_COLUMNS = (
+    "username",
+    "activity_id",
+    "biochar_amount_kg",
+    "number_of_bags",
+    "carbon_content_pct",
+    "feedstock_type",
+    "feedstock_amount",
+    "co2e_persistent",
+)
 
 EFFICIENCY = ratio_pct("biochar_amount_kg", "feedstock_amount")
 BATCH_DATE = date_from_id("activity_id")
@@ -53,7 +69,7 @@ class BatchFilter:
             batches = batches.where(~F.col("username").isin(*self.excluded_users))
         if self.first_date or self.last_date:
             limits = self.first_date or date.min, self.last_date or date.max
-            batches = batches.where(f"{BATCH_DATE} BETWEEN {' AND '.join(map(literal, limits))}")
+            batches = batches.where(has_date_between("activity_id", *limits))
         return batches
 
 
