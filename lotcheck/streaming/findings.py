@@ -2,24 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from datetime import datetime
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from lotcheck.operators.findings import find
 from lotcheck.operators.review import QUEUE_KEY
 from lotcheck.operators.rules import KeyRule, Rule
 from lotcheck.plans.biochar import DEFAULT_SETTINGS, Settings, biochar_rules
-from lotcheck.schema import ROW_ID, Tables
+from lotcheck.schema import Tables
 from lotcheck.sheets import SHEETS
 from lotcheck.sources.store import Store
-from lotcheck.streaming.landing import append_once, read_landing
+from lotcheck.streaming.landing import BATCH_BYTES, append_once, read_landing
 
 FIRST_FINDINGS = "FIRST_FINDINGS"
 
-_SALTS = 256
-
 
 def first_findings(
     streams: Tables, rules: Sequence[Rule], run_time: datetime, forget_after: str | None = None
@@ -31,14 +31,12 @@ def first_findings(
     no row is ever dropped for being late.
     """
     findings = find(streams, [rule for rule in rules if not isinstance(rule, KeyRule)], run_time)
-    # Deduplication does not combine rows before its shuffle, so a salted pass thins hot keys out.
-    findings = findings.selectExpr("*", f"pmod(xxhash64({ROW_ID}), {_SALTS}) AS _salt")
-    once = DataFrame.dropDuplicates
-    if forget_after:
-        timed = findings.selectExpr("*", "current_timestamp() AS _seen_at")
-        findings = timed.withWatermark("_seen_at", forget_after)
-        once = DataFrame.dropDuplicatesWithinWatermark
-    return once(once(findings, [*QUEUE_KEY, "_salt"]), [*QUEUE_KEY]).drop("_salt", "_seen_at")
+    findings = _thinned(findings)
+    if not forget_after:
+        return findings.dropDuplicates([*QUEUE_KEY])
+    timed = findings.selectExpr("*", "current_timestamp() AS _seen_at")
+    remembered = timed.withWatermark("_seen_at", forget_after)
+    return remembered.dropDuplicatesWithinWatermark([*QUEUE_KEY]).drop("_seen_at")
 
 
 def report_new_findings(
@@ -48,9 +46,26 @@ def report_new_findings(
     run_time: datetime,
     settings: Settings = DEFAULT_SETTINGS,
     forget_after: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Check the newly landed rows, append unseen keys to ``FIRST_FINDINGS``, and return it."""
-    streams = {sheet.name: read_landing(spark, landing_folder, sheet) for sheet in SHEETS}
+    streams = {s.name: read_landing(spark, landing_folder, s, batch_bytes) for s in SHEETS}
     rules = biochar_rules(run_time.date(), settings)
     unseen = first_findings(streams, rules, run_time, forget_after)
     return append_once(unseen, Store(spark, output_folder), FIRST_FINDINGS)
+
+
+def _thinned(findings: DataFrame) -> DataFrame:
+    """Keep one finding per key of each batch of a task's rows.
+
+    Streaming deduplication does not combine rows before its shuffle. This does, without any state.
+    """
+    key = list(QUEUE_KEY)
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = pa.table(batch).select(key).append_column("place", [np.arange(len(batch))])
+            firsts = keys.group_by(key, use_threads=False).aggregate([("place", "min")])
+            yield batch.take(firsts["place_min"].to_numpy())
+
+    return findings.mapInArrow(thin, findings.schema)

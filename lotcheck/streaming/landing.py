@@ -6,6 +6,7 @@ sent again is another row, and no row is too late.
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,12 +23,19 @@ from lotcheck.sources.store import Store
 from lotcheck.sources.tables import for_each_sheet, raw_name, read_cleaned, read_sheets
 
 ACCUMULATED = "accumulated"
-INCREMENTAL = Routine(BY_ID, Queueing.UNSEEN)
+INCREMENTAL = Routine("plain", BY_ID, Queueing.UNSEEN)
+BATCH_BYTES = 64 << 30
 
 
-def read_landing(spark: SparkSession, landing_folder: str, sheet: Sheet) -> DataFrame:
-    """One sheet's landing folder as a stream."""
-    return spark.readStream.schema(sheet.raw_schema).parquet(paths.join(landing_folder, sheet.name))
+def read_landing(
+    spark: SparkSession, landing_folder: str, sheet: Sheet, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
+    """One sheet's landing folder as a stream.
+
+    A backlog is taken in micro-batches of about ``batch_bytes``, so a failure repeats only one.
+    """
+    reader = spark.readStream.schema(sheet.raw_schema).option("maxBytesPerTrigger", batch_bytes)
+    return reader.parquet(paths.join(landing_folder, sheet.name))
 
 
 def drain(writer: DataStreamWriter, store: Store, name: str) -> None:
@@ -69,6 +77,7 @@ def run_incremental(
     date, so earlier rows are judged again rather than only the new ones.
     """
     store = Store(spark, output_folder)
+    routine = replace(routine, job=f"incremental-{routine.job}")
     run = ValidationRun(store, run_time, routine, settings)
     run.execute(lambda: accumulate(landing_folder, store.subfolder(ACCUMULATED)))
     return run

@@ -11,9 +11,12 @@ from lotcheck.functions.measures import difference
 from lotcheck.functions.sql import literal
 from lotcheck.operators.lookups import Key, facts_by_key, usable_value
 from lotcheck.plans.biochar import DEFAULT_SETTINGS, Settings
+from lotcheck.reports.traceability import BATCH
+from lotcheck.schema import LANDED_AT, ROW_ID
+from lotcheck.scratch import materialize
 from lotcheck.sheets import BAGS, BATCHES
 from lotcheck.sources.store import Store
-from lotcheck.streaming.landing import drain
+from lotcheck.streaming.parents import drain_against
 from lotcheck.streaming.upserts import UpsertTable
 
 BATCH_BALANCES = "BATCH_BALANCES"
@@ -35,7 +38,7 @@ def reconcile_batches(
     """Add the new bags to their batches' running totals, and return all balances.
 
     The state is two numbers per batch. It has no watermark, since a bag may land months late. A
-    batch is compared with the raw ``batches`` whenever its total changes.
+    batch is compared with the raw ``batches`` whenever its total or its form changes.
     """
     parts, weight = Key.of(BAGS, "production_id"), usable_value(BAGS, "weight")
     totals = facts_by_key(
@@ -43,18 +46,24 @@ def reconcile_batches(
         ["production_id"],
         {"bags": parts.count(weight), "bags_sum": parts.total(weight)},
     )
-    declared = facts_by_key(
-        {BATCHES.name: batches},
-        ["production_id"],
-        {"declared_kg": Key.of(BATCHES, "activity_id").last(BATCHES["biochar_amount_kg"].value)},
-    )
+    outputs = {"declared_kg": BATCH.last(BATCHES["biochar_amount_kg"].value)}
+    declared = materialize(facts_by_key({BATCHES.name: batches}, ["production_id"], outputs))
     balances = batch_balances(store)
 
+    def judged(sums: DataFrame) -> DataFrame:
+        compared = sums.join(declared, "production_id", "left")
+        return _with_status(compared, settings.batch_tolerance_kg)
+
     def upsert(changed: DataFrame, batch_id: int) -> None:
-        compared = changed.where("bags > 0").join(declared, "production_id", "left")
-        balances.upsert(_with_status(compared, settings.batch_tolerance_kg), batch_id)
+        balances.upsert(judged(changed.where("bags > 0")), batch_id)
+
+    def judge_again(_: DataFrame | None) -> None:
+        stored = balances.read().drop("status").withColumnRenamed("declared_kg", "before")
+        balances.revise(judged(stored).where("NOT declared_kg <=> before").drop("before"))
 
-    drain(totals.writeStream.outputMode("update").foreachBatch(upsert), store, BATCH_BALANCES)
+    writer = totals.writeStream.outputMode("update").foreachBatch(upsert)
+    forms = batches.select(ROW_ID, "activity_id", "biochar_amount_kg", LANDED_AT)
+    drain_against(forms, writer, store, BATCH_BALANCES, judge_again)
     return balances.read()
 
 

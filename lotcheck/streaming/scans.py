@@ -2,7 +2,8 @@
 
 Counting a bag's distinct applications exactly means remembering them all. As streaming state that
 would be one ever-growing value for a much-scanned id, so the memory is a table instead, with one
-tally per bag, application and micro-batch.
+tally per bag, application and scanned weight. Tallies hold no verdict, so a bag can be judged anew
+when its production record turns up.
 """
 
 from __future__ import annotations
@@ -11,88 +12,98 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame
 
+from lotcheck.functions.cells import NUMBER_TYPE
 from lotcheck.functions.measures import exceeds_fraction
-from lotcheck.operators.frames import aggregate
-from lotcheck.operators.joins import lookup_join, narrow_to
+from lotcheck.operators.frames import aggregate, named
+from lotcheck.operators.joins import lookup_join
 from lotcheck.operators.lookups import facts_by_key
 from lotcheck.plans.biochar import DEFAULT_SETTINGS, Settings
 from lotcheck.reports.traceability import PRODUCED_BAG, SCANNED_BAG
-from lotcheck.schema import ROW_ID
+from lotcheck.schema import LANDED_AT, ROW_ID
+from lotcheck.scratch import materialize
 from lotcheck.sheets import BAGS, SCANS
 from lotcheck.sources.store import Store
-from lotcheck.streaming.landing import drain
-from lotcheck.streaming.upserts import UpsertTable
+from lotcheck.streaming.parents import drain_against
+from lotcheck.streaming.upserts import Journal, UpsertTable
 
 SUSPECT_BAGS = "SUSPECT_BAGS"
 SCAN_TALLIES = "SCAN_TALLIES"
 
-_FIGURES = "scans bigint, first_row_id bigint, is_orphan boolean, discrepant_scans bigint"
-_TALLY_SCHEMA = f"bag_id string, application_id string, {_FIGURES}, batch_id bigint"
+_COUNTS = "bag_id string, scans bigint, first_row_id bigint"
+_IS_SUSPECT = "is_orphan OR discrepant_scans > 0 OR applications > 1"
 
 
 def suspect_bags(store: Store) -> UpsertTable:
     """One row per scanned bag that is unknown, misweighed, or booked to several applications."""
-    schema = f"bag_id string, {_FIGURES}, applications bigint"
-    return UpsertTable(store.subfolder(SUSPECT_BAGS), "bag_id", schema)
+    schema = f"{_COUNTS}, is_orphan boolean, discrepant_scans bigint, applications bigint"
+    return UpsertTable(store.subfolder(SUSPECT_BAGS), "bag_id", schema, _IS_SUSPECT)
+
+
+def scan_tallies(store: Store, compact_every: int = 20) -> Journal:
+    """How often each bag was scanned at each application with each weight."""
+    schema = f"{_COUNTS}, application_id string, applied {NUMBER_TYPE}"
+    return Journal(store.subfolder(SCAN_TALLIES), schema, _added_up, compact_every)
 
 
 def check_scans(
-    scan_stream: DataFrame, bags: DataFrame, store: Store, settings: Settings = DEFAULT_SETTINGS
+    scan_stream: DataFrame,
+    bags: DataFrame,
+    store: Store,
+    settings: Settings = DEFAULT_SETTINGS,
+    compact_every: int = 20,
 ) -> DataFrame:
-    """Judge the new scans against the complete raw ``bags``, and return all suspect bags.
+    """Judge the new scans against the raw ``bags``, and return all suspect bags.
 
-    Only the bags just scanned are upserted. No scan is too late, and none is counted twice.
+    Only the bags just scanned are judged, and those produced since the last call. No scan is too
+    late, and none is counted twice. The tallies are merged every ``compact_every`` micro-batches.
     """
-    suspects = suspect_bags(store)
+    suspects, tallies = suspect_bags(store), scan_tallies(store, compact_every)
+    bags = bags.select(ROW_ID, "bag_id", "weight", LANDED_AT)
+
+    def verdicts(concerned: DataFrame | None) -> DataFrame:
+        tables = [tallies.read(), bags.where(PRODUCED_BAG.is_filled)]
+        if concerned is not None:
+            ids = materialize(concerned.select("bag_id").distinct())
+            tables = [lookup_join(rows, ids, ["bag_id"], "left_semi") for rows in tables]
+        history, produced = tables
+        return _judged(materialize(history), produced, settings.weight_tolerance)
 
     def take(scans: DataFrame, batch_id: int) -> None:
-        tallies = _tally(scans, bags, settings.weight_tolerance)
-        latest = store.subfolder(SCAN_TALLIES).replace(f"batch_id={batch_id}", tallies)
-        history = narrow_to(store.read(SCAN_TALLIES, _TALLY_SCHEMA), latest, ["bag_id"])
-        suspects.upsert(_suspects(history, batch_id), batch_id)
+        tallies.write(_added_up(_single_tallies(scans)), batch_id)
+        suspects.upsert(verdicts(scans), batch_id)
 
-    drain(scan_stream.writeStream.foreachBatch(take), store, SUSPECT_BAGS)
+    writer = scan_stream.writeStream.foreachBatch(take)
+    drain_against(bags, writer, store, SUSPECT_BAGS, lambda new: suspects.revise(verdicts(new)))
     return suspects.read()
 
 
-def _tally(scans: DataFrame, bags: DataFrame, tolerance: Decimal) -> DataFrame:
-    produced = facts_by_key(
-        {BAGS.name: narrow_to(bags, scans, ["bag_id"])},
-        ["bag_id"],
-        {"copies": PRODUCED_BAG.count(), "produced": PRODUCED_BAG.last(BAGS["weight"].value)},
-    )
-    weighed = scans.where(SCANNED_BAG.is_filled).selectExpr(
+def _single_tallies(scans: DataFrame) -> DataFrame:
+    return scans.where(SCANNED_BAG.is_filled).selectExpr(
         "bag_id",
-        "nullif(application_id, '') AS application_id",
-        ROW_ID,
-        f"{SCANS['bag_weight'].value} AS applied",
-    )
-    return aggregate(
-        lookup_join(weighed, produced, ["bag_id"], "left"),
-        ["bag_id", "application_id"],
-        scans="count(*)",
-        first_row_id=f"min({ROW_ID})",
-        is_orphan="bool_and(copies IS NULL)",
-        discrepant_scans=f"count_if({exceeds_fraction('applied', 'produced', tolerance)})",
+        *named(application_id="nullif(application_id, '')", applied=SCANS["bag_weight"].value),
+        *named(scans="1L", first_row_id=ROW_ID),
     )
 
 
-def _suspects(tallies: DataFrame, batch_id: int) -> DataFrame:
-    """The suspect bags among those scanned in one micro-batch, with their whole history.
+def _added_up(tallies: DataFrame) -> DataFrame:
+    alike = ["bag_id", "application_id", "applied"]
+    return aggregate(tallies, alike, scans="sum(scans)", first_row_id="min(first_row_id)")
 
-    A former orphan is included, so that its stored row learns that the bag has been entered since.
-    """
-    per_bag = aggregate(
-        tallies,
+
+def _judged(tallies: DataFrame, bags: DataFrame, tolerance: Decimal) -> DataFrame:
+    """One row per tallied bag. A sound one is included, to clear what was stored about it."""
+    produced = facts_by_key(
+        {BAGS.name: bags},
+        ["bag_id"],
+        {"copies": PRODUCED_BAG.count(), "produced": PRODUCED_BAG.last(BAGS["weight"].value)},
+    )
+    is_discrepant = exceeds_fraction("applied", "produced", tolerance)
+    return aggregate(
+        lookup_join(tallies, produced, ["bag_id"], "left"),
         ["bag_id"],
         scans="sum(scans)",
         first_row_id="min(first_row_id)",
-        is_orphan="max_by(is_orphan, batch_id)",
-        discrepant_scans="sum(discrepant_scans)",
+        is_orphan="bool_and(copies IS NULL)",
+        discrepant_scans=f"sum(IF({is_discrepant}, scans, 0))",
         applications="count(DISTINCT application_id)",
-        last_batch="max(batch_id)",
-        was_orphan="bool_or(is_orphan)",
     )
-    is_suspect = "was_orphan OR discrepant_scans > 0 OR applications > 1"
-    changed = per_bag.where(f"last_batch = {batch_id:d} AND ({is_suspect})")
-    return changed.drop("last_batch", "was_orphan")

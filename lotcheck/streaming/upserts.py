@@ -1,56 +1,100 @@
-"""Upserting micro-batches into plain Parquet, at the cost of the changes rather than the table."""
+"""Tables that micro-batches update in plain Parquet, at the cost of the changes alone."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from lotcheck import paths
-from lotcheck.functions.sql import literal
+from lotcheck.functions.sql import Sql, literal
 from lotcheck.operators.frames import no_rows, stack
 from lotcheck.operators.lookups import pick_per_key
 from lotcheck.sources.store import Store
 
 _VERSION = "_version"
+_REVISIONS_PER_BATCH = 10**6
+_CHANGES, _SNAPSHOT = "changes", "snapshot"
+
+
+@dataclass(frozen=True)
+class Journal:
+    """Rows that arrive in numbered versions.
+
+    Each version writes a folder of its own, so replaying one changes nothing. Every
+    ``snapshot_every``-th writes all rows so far, reduced by ``compact``, which bounds the folders
+    that a read opens.
+    """
+
+    store: Store
+    schema: str
+    compact: Callable[[DataFrame], DataFrame]
+    snapshot_every: int = 20
+
+    def write(self, rows: DataFrame, version: int) -> None:
+        earlier, kind = self._folders(before=version), _CHANGES
+        if sum(name.endswith(_CHANGES) for name in earlier.values()) + 1 >= self.snapshot_every:
+            rows, kind = self.compact(stack([self._rows(earlier), rows])), _SNAPSHOT
+        self.store.replace(f"{version:018d}-{kind}", rows)
+
+    def read(self) -> DataFrame:
+        """The last snapshot and the rows written since."""
+        return self._rows(self._folders())
+
+    def last_version(self) -> int | None:
+        return max(self._folders(), default=None)
+
+    def _folders(self, before: float = float("inf")) -> dict[int, str]:
+        """The completely written folders by version, from the last snapshot on."""
+        markers = paths.matching(self.store.spark, self.store.path("*", "_SUCCESS"))
+        names = [marker.split("/")[-2] for marker in markers]
+        folders = {}
+        for version, name in sorted((int(name.partition("-")[0]), name) for name in names):
+            if version < before:
+                folders = ({} if name.endswith(_SNAPSHOT) else folders) | {version: name}
+        return folders
+
+    def _rows(self, folders: dict[int, str]) -> DataFrame:
+        spark = self.store.spark
+        if not folders:
+            return no_rows(spark, self.schema)
+        return spark.read.schema(self.schema).parquet(*map(self.store.path, folders.values()))
 
 
 @dataclass(frozen=True)
 class UpsertTable:
-    """A table whose rows are replaced by key: the latest micro-batch to write a key wins.
+    """A table whose rows are replaced by key: the latest write of a key wins.
 
-    Each micro-batch writes a folder of its own, so replaying one changes nothing. Every
-    ``snapshot_every``-th writes the whole table, which bounds the folders that a read opens.
+    A row that fails the condition ``listed`` takes its key out of the table.
     """
 
     store: Store
     key: str
     schema: str
+    listed: Sql = "true"
     snapshot_every: int = 20
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Store one micro-batch's rows, which must have each key once."""
-        versioned, kind = rows.selectExpr("*", f"{literal(batch_id)} AS {_VERSION}"), "changes"
-        if (batch_id + 1) % self.snapshot_every == 0:
-            versioned, kind = self._latest(stack([self._versions(batch_id), versioned])), "snapshot"
-        self.store.replace(f"{batch_id:012d}-{kind}", versioned)
+        self._write(rows, batch_id * _REVISIONS_PER_BATCH)
+
+    def revise(self, rows: DataFrame) -> None:
+        """Correct what micro-batches have written, while the stream is stopped."""
+        if (last := self._journal.last_version()) is not None:
+            self._write(rows, last + 1)
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        return self._latest(self._versions()).drop(_VERSION)
+        return self._latest(self._journal.read()).drop(_VERSION)
 
-    def _latest(self, versions: DataFrame) -> DataFrame:
-        return pick_per_key(versions, [self.key], _VERSION, last=True)
-
-    def _versions(self, before: float = float("inf")) -> DataFrame:
-        """The rows of all completely written folders, from the last snapshot on."""
-        spark, folders = self.store.spark, []
-        for marker in sorted(paths.matching(spark, self.store.path("*", "_SUCCESS"))):
-            name = marker.split("/")[-2]
-            batch_id, kind = name.split("-")
-            if int(batch_id) < before:
-                folders = [name] if kind == "snapshot" else [*folders, name]
+    @property
+    def _journal(self) -> Journal:
         schema = f"{self.schema}, {_VERSION} bigint"
-        if not folders:
-            return no_rows(spark, schema)
-        return spark.read.schema(schema).parquet(*map(self.store.path, folders))
+        return Journal(self.store, schema, self._latest, self.snapshot_every)
+
+    def _write(self, rows: DataFrame, version: int) -> None:
+        self._journal.write(rows.selectExpr("*", f"{literal(version)} AS {_VERSION}"), version)
+
+    def _latest(self, versions: DataFrame) -> DataFrame:
+        return pick_per_key(versions, [self.key], _VERSION, last=True).where(self.listed)

@@ -4,22 +4,23 @@ from __future__ import annotations
 
 import random
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from lotcheck.operators.review import QUEUE_KEY
-from lotcheck.queries.inputs import RUN_TIME
 from lotcheck.sheets import BAGS, BATCHES, SCANS, SHEET_NAMES
 from lotcheck.sources.store import Store
 from lotcheck.sources.tables import read_sheet
-from lotcheck.streaming.findings import report_new_findings
+from lotcheck.streaming.findings import FIRST_FINDINGS, report_new_findings
 from lotcheck.streaming.landing import landed_row_status, read_landing, run_incremental
 from lotcheck.streaming.reconciliation import reconcile_batches
-from lotcheck.streaming.scans import check_scans
+from lotcheck.streaming.scans import check_scans, scan_tallies
 from lotcheck.streaming.upserts import UpsertTable
 from tests import samples
 from tests.compare import assert_matches_sql, assert_same_rows, expected_findings, expected_rows
+from tests.samples import RUN_TIME
 
 
 def deliveries(data_dir, landing, count=3):
@@ -54,15 +55,21 @@ def test_each_problem_record_is_reported_once(spark, store, awkward_dir, tmp_pat
     assert_same_rows(reported.select(*QUEUE_KEY), {finding[:3] for finding in candidates})
     shown = reported.select(*QUEUE_KEY, "field", "original_value", "action")
     assert set(map(tuple, shown.collect())) <= candidates
+    checkpoint = store.path("_checkpoints", FIRST_FINDINGS)
+    assert [operator.name for operator in Path(checkpoint, "state").iterdir()] == ["0"]
+    assert spark.read.format("statestore").load(checkpoint).count() == reported.count()
 
 
-@pytest.mark.parametrize(
+against_a_stored_sheet = pytest.mark.parametrize(
     ("job", "streamed", "stored", "statement"),
     [
         (reconcile_batches, BAGS, BATCHES, "batch_balances"),
         (check_scans, SCANS, BAGS, "suspect_bags"),
     ],
 )
+
+
+@against_a_stored_sheet
 def test_a_replayed_micro_batch_counts_no_row_twice(
     spark, store, awkward_dir, tmp_path, monkeypatch, job, streamed, stored, statement
 ):
@@ -81,6 +88,29 @@ def test_a_replayed_micro_batch_counts_no_row_twice(
     assert_matches_sql(result, awkward_dir, statement)
 
 
+@against_a_stored_sheet
+@pytest.mark.parametrize("known_at_first", ["landed_at < '2025-04-01'", "row_id % 1000 = 0"])
+def test_parent_rows_that_come_after_their_children_change_the_verdict(
+    spark, store, awkward_dir, tmp_path, known_at_first, job, streamed, stored, statement
+):
+    table = read_sheet(Store(spark, awkward_dir), stored)
+    rows = {streamed.name: samples.read(awkward_dir, streamed.name)}
+    landing = samples.land(tmp_path / "landing", rows)
+    for known in (table.where(known_at_first), table):
+        result = job(read_landing(spark, landing, streamed), known, store)
+    assert_matches_sql(result, awkward_dir, statement)
+
+
+def test_a_backlog_drains_in_steps_and_its_tallies_are_merged(spark, store, awkward_dir, tmp_path):
+    *_, landing = deliveries(awkward_dir, tmp_path / "landing", count=3)
+    backlog = read_landing(spark, landing, SCANS, batch_bytes=1)
+    bags = read_sheet(Store(spark, awkward_dir), BAGS)
+    suspects = check_scans(backlog, bags, store, compact_every=2)
+    assert_matches_sql(suspects, awkward_dir, "suspect_bags")
+    opened = {Path(file).parent.name for file in scan_tallies(store).read().inputFiles()}
+    assert {name.lstrip("0") for name in opened} == {"1-snapshot", "2-changes"}
+
+
 def test_upserts_keep_the_latest_row_across_snapshots_and_replays(spark, store):
     table = UpsertTable(store, "key", "key int, value int", snapshot_every=3)
     assert table.read().isEmpty()
