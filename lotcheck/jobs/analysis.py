@@ -37,7 +37,7 @@ def analyses(outcome: Outcome) -> Builders:
     }
 
 
-ANALYSIS = Routine(BY_ID, Queueing.REPLACE, (raw_profiles, analyses))
+ANALYSIS = Routine("analysis", BY_ID, Queueing.REPLACE, (raw_profiles, analyses))
 
 
 def answers(run: ValidationRun) -> DataFrame:

@@ -9,12 +9,14 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from lotcheck.functions.sql import literal
-from lotcheck.operators.findings import find
-from lotcheck.operators.frames import stack
-from lotcheck.operators.routing import Policy, surviving_rows
+from lotcheck.operators.findings import inspect
+from lotcheck.operators.frames import aggregate, count_rows, stack
+from lotcheck.operators.joins import lookup_join
+from lotcheck.operators.routing import Policy, approved_records, surviving_rows
 from lotcheck.plans.biochar import DEFAULT_SETTINGS, Settings, biochar_rules
 from lotcheck.reports import audit
 from lotcheck.schema import ROW_ID, Sheet, Tables
+from lotcheck.scratch import materialize
 from lotcheck.session import run_together
 from lotcheck.sheets import BATCHES, SHEET_NAMES, SHEETS
 from lotcheck.sources.store import MissingTableError, Store
@@ -22,17 +24,19 @@ from lotcheck.sources.tables import for_each_sheet, write_cleaned
 
 FINDINGS = "FINDINGS"
 BATCH_FINDINGS = "BATCH_FINDINGS"
+RELEASED_RECORDS = "RELEASED_RECORDS"
 
 BY_ID = dict.fromkeys(SHEETS, Policy.BY_ID)
 
 
 @dataclass(frozen=True)
 class Snapshot:
-    """The raw sheets, with the findings and cleaned tables as they were stored."""
+    """The raw sheets, with the findings and cleaned tables as they were stored, and their sizes."""
 
     sheets: Tables
     findings: DataFrame
     cleaned: Tables
+    cleaning_yield: DataFrame
 
 
 def publish(
@@ -41,38 +45,47 @@ def publish(
     run_time: datetime,
     settings: Settings = DEFAULT_SETTINGS,
     policies: Mapping[Sheet, Policy] = BY_ID,
+    verdicts: DataFrame | None = None,
 ) -> Snapshot:
     """Check all ten anomaly types, and replace everything that the dashboard reads.
 
     The findings come first. They read every sheet, so unreadable input fails the run before any
     earlier output is touched, and all later steps start from their small stored table.
+
+    With reviewers' ``verdicts``, approved records are kept, and listed in ``RELEASED_RECORDS``.
     """
     if absent := [name for name in SHEET_NAMES if name not in sheets]:
         raise MissingTableError(f"the input lacks {', '.join(absent)}")
     spark, rules = store.spark, biochar_rules(run_time.date(), settings)
-    found, _ = run_together(
+    inspection, rows_in = run_together(
         spark,
-        lambda: find(sheets, rules, run_time, carry=audit.BATCH_CONTEXT),
-        lambda: _require_row_ids(sheets),
+        lambda: inspect(sheets, rules, run_time, carry=audit.BATCH_CONTEXT),
+        lambda: _count_numbered_rows(sheets),
     )
-    findings = store.replace(FINDINGS, found)
+    holding = findings = store.replace(FINDINGS, inspection.findings)
+    if verdicts is None:
+        store.withdraw(RELEASED_RECORDS)
+    else:
+        released = store.replace(RELEASED_RECORDS, approved_records(findings, verdicts))
+        holding = materialize(lookup_join(findings, released, ["sheet", "record_id"], "left_anti"))
 
     def clean(sheet: Sheet) -> DataFrame:
-        survivors = surviving_rows(sheets[sheet.name], sheet, findings, policies[sheet])
+        id_counts = inspection.id_counts.get(sheet)
+        survivors = surviving_rows(sheets[sheet.name], sheet, holding, policies[sheet], id_counts)
         return write_cleaned(store, sheet, survivors)
 
     def count_per_batch() -> None:
         store.replace(BATCH_FINDINGS, audit.batch_anomaly_counts(sheets[BATCHES.name], findings))
 
     cleaned, _ = run_together(spark, lambda: for_each_sheet(spark, clean), count_per_batch)
-    return Snapshot(sheets, findings, cleaned)
+    rows_clean = count_rows(cleaned).first().asDict()
+    return Snapshot(sheets, findings, cleaned, audit.known_yield(spark, rows_in, rows_clean))
 
 
-def _require_row_ids(sheets: Tables) -> None:
-    """Refuse rows that could not be routed. Parquet answers this from its footers."""
-    unnumbered = stack(
-        sheets[name].where(f"{ROW_ID} IS NULL").selectExpr(f"{literal(name)} AS sheet")
-        for name in SHEET_NAMES
-    )
-    if first := unnumbered.orderBy("sheet").first():
-        raise ValueError(f"{first.sheet} has rows without a {ROW_ID}; load-tables can add one")
+def _count_numbered_rows(sheets: Tables) -> dict[str, int]:
+    """Each sheet's size. Rows without an id could not be routed, and are refused."""
+    ids = stack(sheets[name].selectExpr(f"{literal(name)} AS sheet", ROW_ID) for name in SHEET_NAMES)
+    counts = aggregate(ids, ["sheet"], size="count(*)", numbered=f"count({ROW_ID})").collect()
+    if faulty := sorted(row.sheet for row in counts if row.numbered < row.size):
+        raise ValueError(f"{faulty[0]} has rows without a {ROW_ID}; load-tables can add one")
+    return dict.fromkeys(SHEET_NAMES, 0) | {row.sheet: row.size for row in counts}

@@ -1,8 +1,8 @@
 """The validation run: check and clean the sheets, queue findings, report, alert and log.
 
-Its variants differ only in a ``Routine``. A run is identified by its run time. Each step can be
-repeated without effect and the log is written last, so a run that stopped anywhere is simply
-started again, and one that is in the log is not run twice.
+Its variants differ only in a ``Routine``. A run is identified by its job and its run time. Each
+step can be repeated without effect and the log is written last, so a run that stopped anywhere is
+simply started again, and one that has succeeded is not run twice.
 """
 
 from __future__ import annotations
@@ -18,20 +18,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lotcheck.jobs.snapshot import BY_ID, Snapshot, publish
 from lotcheck.operators.findings import split_findings
-from lotcheck.operators.review import as_queue_entries
+from lotcheck.operators.review import as_queue_entries, current_verdicts
 from lotcheck.operators.routing import Policy
 from lotcheck.plans.biochar import DEFAULT_SETTINGS, Settings
 from lotcheck.reports import audit, log_rows
 from lotcheck.schema import Sheet, Tables
 from lotcheck.sheets import BAGS, SHEETS
 from lotcheck.sources.queue import ReviewQueue
-from lotcheck.sources.run_log import RunLog
+from lotcheck.sources.run_log import ERROR, RunLog
 from lotcheck.sources.store import Builders, Store
 from lotcheck.sources.tables import read_sheets
 
 logger = logging.getLogger(__name__)
 
 ALERT_PREVIEW_ROWS = 5
+ERROR_NOTICE = "error_notice"
 
 
 class Queueing(Enum):
@@ -40,6 +41,7 @@ class Queueing(Enum):
     UNSEEN = "append the findings whose key is not queued yet"
     ALL_FLAGGED = "append every finding that needs review, without consulting the queue"
     REPLACE = "replace the queue with all findings"
+    NONE = "add nothing"
 
 
 @dataclass(frozen=True)
@@ -55,11 +57,16 @@ class Outcome:
 
 @dataclass(frozen=True)
 class Routine:
-    """A variant of the run: what it removes, how it queues, and which reports it writes."""
+    """A job of this kind: what it removes, how it queues, and which reports it writes.
 
+    With ``release_approved``, it keeps the records whose findings the queue shows as approved.
+    """
+
+    job: str
     policies: Mapping[Sheet, Policy]
     queueing: Queueing
     reports: tuple[Callable[[Outcome], Builders], ...] = ()
+    release_approved: bool = False
 
 
 def run_report(outcome: Outcome) -> Builders:
@@ -70,7 +77,7 @@ def run_report(outcome: Outcome) -> Builders:
             snapshot.findings, outcome.newly_queued, outcome.run_time, outcome.seconds
         ),
         "findings_by_type": lambda: audit.findings_by_type(snapshot.findings),
-        "cleaning_yield": lambda: audit.cleaning_yield(snapshot.sheets, snapshot.cleaned),
+        "cleaning_yield": lambda: snapshot.cleaning_yield,
         "review_preview": lambda: audit.review_preview(snapshot.findings),
     }
 
@@ -89,9 +96,12 @@ def alert(outcome: Outcome) -> Builders:
     return alert_tables(outcome.snapshot.findings, outcome.newly_queued)
 
 
-DAILY = Routine(BY_ID, Queueing.UNSEEN, (run_report, alert))
-AUDIT_ONLY = Routine(dict.fromkeys(SHEETS, Policy.KEEP_ALL), Queueing.UNSEEN, (alert,))
-REVIEW_APPEND = Routine({**BY_ID, BAGS: Policy.KEEP_FIRST}, Queueing.ALL_FLAGGED, (alert,))
+_KEEP_ALL = dict.fromkeys(SHEETS, Policy.KEEP_ALL)
+_KEEP_FIRST_BAG = {**BY_ID, BAGS: Policy.KEEP_FIRST}
+
+DAILY = Routine("daily", BY_ID, Queueing.UNSEEN, (run_report, alert))
+AUDIT_ONLY = Routine("audit-only", _KEEP_ALL, Queueing.UNSEEN, (alert,))
+REVIEW_APPEND = Routine("review-append", _KEEP_FIRST_BAG, Queueing.ALL_FLAGGED, (alert,))
 
 
 @dataclass(frozen=True)
@@ -104,6 +114,13 @@ class ValidationRun:
     settings: Settings = DEFAULT_SETTINGS
     started: float = field(default_factory=time.monotonic, init=False)
 
+    def __str__(self) -> str:
+        return f"the {self.job} run of {self.run_time}"
+
+    @property
+    def job(self) -> str:
+        return self.routine.job
+
     @property
     def queue(self) -> ReviewQueue:
         return ReviewQueue(self.store)
@@ -115,7 +132,7 @@ class ValidationRun:
     @property
     def reports(self) -> Store:
         """The run's own folder, so that no alert or notice is ever left over from another run."""
-        return self.store.subfolder("reports", f"{self.run_time:%Y-%m-%dT%H-%M-%S}")
+        return self.store.subfolder("reports", f"{self.run_time:%Y-%m-%dT%H-%M-%S}", self.job)
 
     @property
     def seconds(self) -> int:
@@ -123,8 +140,8 @@ class ValidationRun:
 
     def execute(self, load: Callable[[], Tables]) -> None:
         """Run all steps on the sheets that ``load`` gives. A failure is logged, then raised."""
-        if self.log.has_finished(self.run_time):
-            logger.info("the run of %s has already finished", self.run_time)
+        if self.log.has(self.job, self.run_time):
+            logger.info("%s has already finished", self)
             return
         try:
             snapshot = self.clean(load())
@@ -135,19 +152,23 @@ class ValidationRun:
             raise
 
     def clean(self, sheets: Tables) -> Snapshot:
-        return publish(self.store, sheets, self.run_time, self.settings, self.routine.policies)
+        policies = self.routine.policies
+        verdicts = current_verdicts(self.queue.read()) if self.routine.release_approved else None
+        return publish(self.store, sheets, self.run_time, self.settings, policies, verdicts)
 
     def enqueue(self, findings: DataFrame) -> int:
         """Update the queue, and count the entries that this run has put there."""
+        if self.routine.queueing is Queueing.NONE:
+            return 0
         if self.routine.queueing is Queueing.REPLACE:
-            return self.queue.replace(as_queue_entries(findings)).count()
+            return self.queue.replace(as_queue_entries(findings, self.job)).count()
         if self.routine.queueing is Queueing.ALL_FLAGGED:
             _, flagged = split_findings(findings)
-            return self.queue.append(flagged, [self.run_time], skip_queued=False)
-        return self.queue.append(findings, [self.run_time])
+            return self.queue.append(flagged, self.job, [self.run_time], skip_queued=False)
+        return self.queue.append(findings, self.job, [self.run_time])
 
     def report(self, snapshot: Snapshot, newly_queued: int) -> None:
-        logger.info("the run of %s queued %d finding(s)", self.run_time, newly_queued)
+        logger.info("%s queued %d finding(s)", self, newly_queued)
         outcome = Outcome(snapshot, self.settings, self.run_time, newly_queued, self.seconds)
         builders = {}
         for report in self.routine.reports:
@@ -155,22 +176,25 @@ class ValidationRun:
         self.reports.replace_all(builders)
 
     def record_success(self, snapshot: Snapshot) -> None:
-        self.log.append(
-            log_rows.success_rows(
-                snapshot.sheets, snapshot.cleaned, snapshot.findings, self.run_time, self.seconds
-            )
-        )
+        """Withdraw the notice of any failed attempt, and log the run."""
+        self.reports.withdraw(ERROR_NOTICE)
+        figures = snapshot.cleaning_yield, snapshot.findings
+        self.log.append(log_rows.success_rows(*figures, self.job, self.run_time, self.seconds))
 
     def record_failure(self, error: Exception) -> None:
-        """Log the error and leave a notice. If that fails too, the first error still surfaces."""
-        text = f"{type(error).__name__}: {error}"
+        """Log the run's first error, and leave a notice of its latest.
+
+        If that fails too, the error itself still surfaces.
+        """
+        spark, text = self.store.spark, f"{type(error).__name__}: {error}"
         try:
-            rows = log_rows.failure_rows(self.store.spark, self.run_time, self.seconds, text)
-            self.log.append(rows)
+            rows = log_rows.failure_rows(spark, self.job, self.run_time, self.seconds, text)
+            if not self.log.has(self.job, self.run_time, ERROR):
+                self.log.append(rows)
             notice = rows.select("run_timestamp", "status", "error_message").limit(1)
-            self.reports.replace("error_notice", notice)
+            self.reports.replace(ERROR_NOTICE, notice)
         except Exception:
-            logger.exception("could not record the failure of the run of %s", self.run_time)
+            logger.exception("could not record the failure of %s", self)
 
 
 def run_validation(

@@ -47,7 +47,7 @@ def run_workbooks(
         return {UPLOAD_SUMMARY: lambda: upload_summary(outcome.snapshot, pool().accepted)}
 
     by_row = dict.fromkeys(SHEETS, Policy.BY_ROW)
-    routine = Routine(by_row, Queueing.REPLACE, (raw_insights, per_upload))
+    routine = Routine("workbooks", by_row, Queueing.REPLACE, (raw_insights, per_upload))
     run = ValidationRun(store, run_time, routine, settings)
     run.execute(lambda: pool().sheets)
     return run

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 
 from lotcheck.functions.cells import or_empty, parse_date, parse_word
 from lotcheck.functions.labels import time_text
+from lotcheck.functions.sql import literal
 from lotcheck.operators.findings import IS_FLAGGED
 from lotcheck.operators.frames import aggregate, named, stack
 from lotcheck.operators.joins import lookup_join
@@ -21,7 +22,7 @@ REVIEWER_COLUMNS = ("reviewed_by", "resolution", "resolved_at")
 VERDICTS = ("approved", "rejected", "corrected")
 
 # ``queue_row`` is the position of an entry taken over from an earlier queue. Entries that a run
-# adds have ``rule`` and ``row_id`` instead, which lead a reviewer to the checked row.
+# adds have its ``job`` instead, and ``rule`` and ``row_id``, which lead a reviewer to the row.
 QUEUE_TYPES = {
     "queue_row": "bigint",
     "sheet": "string",
@@ -36,6 +37,7 @@ QUEUE_TYPES = {
     **dict.fromkeys(REVIEWER_COLUMNS, "string"),
     "rule": "string",
     ROW_ID: "bigint",
+    "job": "string",
 }
 QUEUE_SCHEMA = ddl(QUEUE_TYPES)
 DECISION_SCHEMA = (
@@ -48,9 +50,9 @@ _KEY_COLUMNS = [f"{or_empty(column)} AS _{column}" for column in QUEUE_KEY]
 _VERDICT = parse_word("resolution", VERDICTS)
 
 
-def as_queue_entries(findings: DataFrame) -> DataFrame:
+def as_queue_entries(findings: DataFrame, job: str) -> DataFrame:
     """Findings in the queue's layout, with empty reviewer columns."""
-    entries = {name: name for name in QUEUE_TYPES}
+    entries = {name: name for name in QUEUE_TYPES} | {"job": literal(job)}
     entries.update(dict.fromkeys(REVIEWER_COLUMNS, "''"))
     entries.update(queue_row="CAST(NULL AS bigint)", detected_at=time_text("detected_at"))
     return findings.selectExpr(*named(**entries))
@@ -87,6 +89,14 @@ def apply_decisions(queue: DataFrame, decisions: DataFrame) -> DataFrame:
     return merged.selectExpr(*named(**columns, decided=decided))
 
 
+def current_verdicts(queue: DataFrame) -> DataFrame:
+    """Per queue key, the ``verdict`` of its last decided entry. Those that runs added come last."""
+    place = "struct(queue_row IS NULL AS is_added, queue_row, detected_at, verdict)"
+    decided = queue.selectExpr(*_KEY_COLUMNS, "queue_row", "detected_at", f"{_VERDICT} AS verdict")
+    last = aggregate(decided.dropna(subset="verdict"), _KEY, verdict=f"max_by(verdict, {place})")
+    return last.toDF(*QUEUE_KEY, "verdict")
+
+
 def rejected_decisions(queue: DataFrame, decisions: DataFrame) -> DataFrame:
     """The decisions that can have no effect, with the ``reason``."""
     reason = (

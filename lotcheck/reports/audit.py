@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotcheck.functions.cells import is_filled, or_empty
 from lotcheck.functions.labels import shortened
 from lotcheck.functions.measures import share_pct
-from lotcheck.functions.sql import as_rows, literal, record, text_array
+from lotcheck.functions.sql import Sql, as_rows, literal, record, text_array
 from lotcheck.operators.findings import IS_AUTO_FIXED, IS_FLAGGED, TYPE_NUMBER, is_type
 from lotcheck.operators.frames import aggregate, count_rows, named, stack
 from lotcheck.operators.lookups import pick_per_key
@@ -39,19 +40,18 @@ def cleaning_yield(sheets: Tables, cleaned: Tables) -> DataFrame:
     tables = {sheet.name: sheets[sheet.name] for sheet in SHEETS}
     tables |= {sheet.cleaned_name: cleaned[sheet.name] for sheet in SHEETS}
     return count_rows(tables).selectExpr(
-        as_rows(
-            record(
-                sheet=literal(sheet.name),
-                cleaned_table=literal(sheet.cleaned_name),
-                rows_in=sheet.name,
-                rows_clean=sheet.cleaned_name,
-                rows_removed=f"{sheet.name} - {sheet.cleaned_name}",
-            )
-            for sheet in SHEETS
-        )
+        as_rows(_yield_of(sheet, sheet.name, sheet.cleaned_name) for sheet in SHEETS)
     )
 
 
+def known_yield(
+    spark: SparkSession, rows_in: Mapping[str, int], rows_clean: Mapping[str, int]
+) -> DataFrame:
+    """The rows of ``cleaning_yield``, from sizes that have been counted already."""
+    rows = (_yield_of(s, literal(rows_in[s.name]), literal(rows_clean[s.name])) for s in SHEETS)
+    return spark.sql(f"SELECT {as_rows(rows)}")
+
+
 def row_status(sheets: Tables, cleaned: Tables, findings: DataFrame) -> DataFrame:
     """Every raw row with the number of findings on it and whether its cleaned table has it."""
     per_row = aggregate(findings, ["row_sheet", ROW_ID], found="count(*)")
@@ -230,3 +230,13 @@ def operator_error_trend(sheets: Tables, findings: DataFrame) -> DataFrame:
         rows_flagged="count_if(flagged)",
         flagged_pct=share_pct("count_if(flagged)", "count(entered)"),
     )
+
+
+def _yield_of(sheet: Sheet, rows_in: Sql, rows_clean: Sql) -> Sql:
+    return record(
+        sheet=literal(sheet.name),
+        cleaned_table=literal(sheet.cleaned_name),
+        rows_in=rows_in,
+        rows_clean=rows_clean,
+        rows_removed=f"{rows_in} - {rows_clean}",
+    )

@@ -10,8 +10,6 @@ from lotcheck.functions.labels import join_labels, message
 from lotcheck.functions.sql import Sql, literal, text_array
 from lotcheck.operators.findings import IS_AUTO_FIXED, IS_FLAGGED, type_label
 from lotcheck.operators.frames import aggregate, named, stack
-from lotcheck.reports.audit import cleaning_yield
-from lotcheck.schema import Tables
 from lotcheck.sheets import SHEET_NAMES
 from lotcheck.sources.run_log import ERROR, ERROR_COLUMNS, LOG_TYPES, SUCCESS
 
@@ -24,12 +22,10 @@ _TYPES = (*ERROR_COLUMNS.values(), *_NOTES)
 
 
 def success_rows(
-    sheets: Tables, cleaned: Tables, findings: DataFrame, run_time: datetime, seconds: int
+    cleaning_yield: DataFrame, findings: DataFrame, job: str, run_time: datetime, seconds: int
 ) -> DataFrame:
     """Per sheet, its rows before and after cleaning and the findings filed under it."""
-    counted = stack(
-        [cleaning_yield(sheets, cleaned), findings.select("sheet", "anomaly_type", "action")]
-    )
+    counted = stack([cleaning_yield, findings.select("sheet", "anomaly_type", "action")])
     per_sheet = aggregate(
         counted,
         ["sheet"],
@@ -51,6 +47,7 @@ def success_rows(
         per_sheet,
         run_time,
         seconds,
+        job=literal(job),
         status=literal(SUCCESS),
         error_message="''",
         anomalies_detected="auto_fixed + records_flagged",
@@ -61,11 +58,14 @@ def success_rows(
     )
 
 
-def failure_rows(spark: SparkSession, run_time: datetime, seconds: int, error: str) -> DataFrame:
+def failure_rows(
+    spark: SparkSession, job: str, run_time: datetime, seconds: int, error: str
+) -> DataFrame:
     """Per sheet, a row that carries the error and counts nothing."""
     names = spark.sql(f"SELECT explode({text_array(SHEET_NAMES)}) AS sheet")
     nothing = {name: literal("" if kind == "string" else 0) for name, kind in LOG_TYPES.items()}
-    failure = {"status": literal(ERROR), "error_message": literal(error)}
+    texts = {"job": job, "status": ERROR, "error_message": error, "action_taken": f"ERROR: {error}"}
+    failure = {name: literal(text) for name, text in texts.items()}
     return _as_log(names, run_time, seconds, **nothing | failure)
 
 

@@ -8,7 +8,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from lotcheck.functions.sql import Sql, is_one_of
+from lotcheck.functions.sql import Sql, is_one_of, literal
 from lotcheck.operators import review
 from lotcheck.operators.review import QUEUE_SCHEMA, QUEUE_TYPES
 from lotcheck.schema import ROW_ID
@@ -38,15 +38,19 @@ class ReviewQueue:
         return self.replace(self.read().limit(0))
 
     def append(
-        self, findings: DataFrame, run_times: Collection[datetime], skip_queued: bool = True
+        self,
+        findings: DataFrame,
+        job: str,
+        run_times: Collection[datetime],
+        skip_queued: bool = True,
     ) -> int:
-        """Add the findings of the runs at ``run_times``, and count the entries these runs added.
+        """Add the stored findings of a job's runs, and count the entries that these runs added.
 
         With ``skip_queued``, findings whose key another run has queued are left out. Repeating a
         run adds only what its earlier attempts did not get to store, and gives the same count.
         """
-        queue, own = self.read(), _added_at(run_times)
-        entries = review.as_queue_entries(findings)
+        queue, own = self.read(), _added_by(job, run_times)
+        entries = review.as_queue_entries(findings, job)
         if skip_queued:
             entries = review.new_findings(entries, queue.where(f"NOT {own}"))
         missing = entries.join(queue.where(own).select(*_FINDING), _FINDING, "left_anti")
@@ -63,6 +67,6 @@ class ReviewQueue:
         return self.store.replace(QUEUE, review.apply_decisions(queue, decisions))
 
 
-def _added_at(run_times: Collection[datetime]) -> Sql:
+def _added_by(job: str, run_times: Collection[datetime]) -> Sql:
     stamps = (f"{run_time:%Y-%m-%d %H:%M:%S}" for run_time in run_times)
-    return f"(rule IS NOT NULL AND {is_one_of('detected_at', stamps)})"
+    return f"(job <=> {literal(job)} AND {is_one_of('detected_at', stamps)})"

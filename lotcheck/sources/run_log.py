@@ -1,4 +1,4 @@
-"""The stored audit log: one row per sheet and run."""
+"""The stored audit log: one row per sheet and run. A run is a job at a run time."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from lotcheck.functions.sql import literal
+from lotcheck.operators.lookups import pick_per_key
 from lotcheck.schema import ddl
 from lotcheck.sources.store import Store
 
@@ -27,6 +28,7 @@ ERROR_COLUMNS = {
     "errors_invalid_category": 6,
 }
 LOG_TYPES = {
+    "job": "string",
     "run_timestamp": "timestamp_ntz",
     "sheet_processed": "string",
     "status": "string",
@@ -52,19 +54,25 @@ class RunLog:
     store: Store
 
     def read(self) -> DataFrame:
+        """Each run once: its success if it had one, or else its failure."""
+        run = ["job", "run_timestamp", "sheet_processed"]
+        return pick_per_key(self.history(), run, f"status = {literal(SUCCESS)}", last=True)
+
+    def history(self) -> DataFrame:
+        """All stored rows, also the failure of a run that succeeded later."""
         return self.store.read_or_empty(LOG, LOG_SCHEMA)
 
     def append(self, rows: DataFrame) -> None:
         """Add a few rows in one file, so that either all of them appear or none."""
         self.store.append(LOG, rows.coalesce(1))
 
-    def of_run(self, run_time: datetime) -> DataFrame:
-        """The rows of a run that succeeded, without those of its failed attempts."""
-        succeeded = self.read().where(f"status = {literal(SUCCESS)}")
-        return succeeded.where(f"run_timestamp = {literal(run_time)}")
+    def of_run(self, job: str, run_time: datetime, status: str = SUCCESS) -> DataFrame:
+        """The rows that one run stored with that status."""
+        run = f"job = {literal(job)} AND run_timestamp = {literal(run_time)}"
+        return self.history().where(f"{run} AND status = {literal(status)}")
 
-    def has_finished(self, run_time: datetime) -> bool:
-        return self.store.exists(LOG) and not self.of_run(run_time).isEmpty()
+    def has(self, job: str, run_time: datetime, status: str = SUCCESS) -> bool:
+        return self.store.exists(LOG) and not self.of_run(job, run_time, status).isEmpty()
 
     def detail(self) -> DataFrame:
         """Rows in and out, and findings per anomaly type."""
@@ -77,6 +85,8 @@ class RunLog:
             *ERROR_COLUMNS,
             "action_taken",
             "notes",
+            "status",
+            "job",
         )
 
     def summary(self) -> DataFrame:
@@ -93,4 +103,5 @@ class RunLog:
             "duration_seconds",
             "status",
             "error_message",
+            "job",
         )

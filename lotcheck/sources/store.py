@@ -87,6 +87,11 @@ class Store:
         writer = rows.write.option("mapreduce.job.application.attempt.id", randbits(30) + 1)
         writer.mode("append").parquet(self.path(name))
 
+    def withdraw(self, name: str) -> None:
+        """Move a table to the history, if there is one."""
+        if self.exists(name):
+            self._retire(self.path(name), name)
+
     def _retire(self, path: str, name: str) -> None:
         retired = self.path(_HISTORY, name, f"{datetime.now(UTC):%Y%m%dT%H%M%S.%f}")
         paths.rename(self.spark, path, retired)
