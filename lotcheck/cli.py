@@ -5,18 +5,27 @@ from __future__ import annotations
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import date, datetime
 from decimal import Decimal
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lotcheck import paths
+from lotcheck.jobs.all_sources import run_all_sources
 from lotcheck.jobs.analysis import ANALYSIS
 from lotcheck.jobs.backfill import run_backfill
-from lotcheck.jobs.corrections import run_corrections
+from lotcheck.jobs.claims import state_claims
+from lotcheck.jobs.corrections import correct_in_place, run_corrections, run_release
 from lotcheck.jobs.dashboard import HEADLINE, refresh_dashboard
-from lotcheck.jobs.validation import AUDIT_ONLY, DAILY, REVIEW_APPEND, ValidationRun, run_validation
+from lotcheck.jobs.validation import (
+    AUDIT_ONLY,
+    DAILY,
+    REVIEW_APPEND,
+    Routine,
+    ValidationRun,
+    run_validation,
+)
 from lotcheck.jobs.workbooks import run_workbooks
 from lotcheck.operators.edits import EDIT_SCHEMA
 from lotcheck.operators.review import DECISION_SCHEMA, QUEUE_SCHEMA
@@ -26,26 +35,24 @@ from lotcheck.schema import Sheet
 from lotcheck.session import build_session
 from lotcheck.sheets import BAGS, BATCHES, SCANS
 from lotcheck.sources.csv_exports import ingest_exports, read_export_folder
-from lotcheck.sources.foreign import import_csv, import_parquet
+from lotcheck.sources.foreign import REJECTED_RECORDS, import_csv, import_parquet
 from lotcheck.sources.queue import ReviewQueue
 from lotcheck.sources.store import Store
 from lotcheck.sources.tables import export_csv, for_each_sheet, raw_name, read_cleaned, read_sheet
+from lotcheck.sources.workbooks import read_workbook_folder
 from lotcheck.streaming.findings import report_new_findings
-from lotcheck.streaming.landing import read_landing, run_incremental
+from lotcheck.streaming.landing import BATCH_BYTES, read_landing, run_incremental
 from lotcheck.streaming.reconciliation import reconcile_batches
 from lotcheck.streaming.scans import check_scans
 
-ROUTINES = {
-    "daily": DAILY,
-    "audit-only": AUDIT_ONLY,
-    "review-append": REVIEW_APPEND,
-    "analysis": ANALYSIS,
-}
+logger = logging.getLogger(__name__)
+
+ROUTINES = {routine.job: routine for routine in (DAILY, AUDIT_ONLY, REVIEW_APPEND, ANALYSIS)}
 
 
 def validate(spark: SparkSession, args: Namespace) -> None:
     """Check and clean the four sheets, queue the findings, report and log."""
-    routine = ROUTINES[args.routine]
+    routine = _routine(args)
     _show(run_validation(spark, args.input, args.output, args.run_time, routine, _settings(args)))
 
 
@@ -54,15 +61,38 @@ def workbooks(spark: SparkSession, args: Namespace) -> None:
     _show(run_workbooks(spark, args.input, args.output, args.run_time, _settings(args)))
 
 
+def all_sources(spark: SparkSession, args: Namespace) -> None:
+    """Validate the four sheets together with a folder of workbooks and one of CSV exports."""
+    files = read_workbook_folder(spark, args.workbooks), read_export_folder(spark, args.exports)
+    _show(run_all_sources(spark, args.input, *files, args.output, args.run_time, _settings(args)))
+
+
 def correct(spark: SparkSession, args: Namespace) -> None:
     """Apply reviewers' edits to copies of the sheets and validate those."""
     edits = spark.read.schema(EDIT_SCHEMA).parquet(args.edits)
     _show(run_corrections(spark, args.input, edits, args.output, args.run_time, _settings(args)))
 
 
+def apply_edits(spark: SparkSession, args: Namespace) -> None:
+    """Write reviewers' edits into the input's sheets, so that all later runs see them."""
+    correct_in_place(spark, args.input, spark.read.schema(EDIT_SCHEMA).parquet(args.edits))
+
+
+def release(spark: SparkSession, args: Namespace) -> None:
+    """Merge reviewers' verdicts, and let the approved rows into the cleaned tables."""
+    decisions = spark.read.schema(DECISION_SCHEMA).parquet(args.decisions)
+    _show(run_release(spark, args.input, decisions, args.output, args.run_time, _settings(args)))
+
+
+def claims(spark: SparkSession, args: Namespace) -> None:
+    """Write the ledger and the monthly statement of claimable CO2e from a run's output."""
+    statement = state_claims(spark, args.output)
+    statement.selectExpr("sum(bags) AS bags", "sum(net_co2e) AS net_co2e").show()
+
+
 def incremental(spark: SparkSession, args: Namespace) -> None:
     """Take newly landed files and validate everything that has landed."""
-    routine, settings = ROUTINES[args.routine], _settings(args)
+    routine, settings = _routine(args), _settings(args)
     _show(run_incremental(spark, args.landing, args.output, args.run_time, routine, settings))
 
 
@@ -84,13 +114,16 @@ def load_exports(spark: SparkSession, args: Namespace) -> None:
 
 def load_tables(spark: SparkSession, args: Namespace) -> None:
     """Turn four large <sheet>.parquet or <sheet>.csv tables of another system into raw sheets."""
-    read = import_parquet
-    if args.format == "csv":
-        read = partial(import_csv, line_breaks=not args.no_line_breaks)
+    store = Store(spark, args.output)
 
     def load(sheet: Sheet) -> DataFrame:
-        rows = read(spark, paths.join(args.input, f"{sheet.name}.{args.format}"), sheet)
-        return Store(spark, args.output).replace(raw_name(sheet), rows)
+        path = paths.join(args.input, f"{sheet.name}.{args.format}")
+        if args.format == "parquet":
+            return store.replace(raw_name(sheet), import_parquet(spark, path, sheet))
+        rows, rejected = import_csv(spark, path, sheet, line_breaks=not args.no_line_breaks)
+        if count := store.subfolder(REJECTED_RECORDS).replace(sheet.name, rejected).count():
+            logger.warning("%s: %d record(s) or file(s) are in %s", path, count, REJECTED_RECORDS)
+        return store.replace(raw_name(sheet), rows)
 
     for_each_sheet(spark, load)
 
@@ -117,19 +150,20 @@ def queue_reset(spark: SparkSession, args: Namespace) -> None:
 
 def stream_findings(spark: SparkSession, args: Namespace) -> None:
     """Report each problem in newly landed rows once."""
-    report_new_findings(spark, args.landing, args.output, args.run_time, _settings(args))
+    folders, size = (args.landing, args.output), args.batch_bytes
+    report_new_findings(spark, *folders, args.run_time, _settings(args), batch_bytes=size)
 
 
 def stream_batches(spark: SparkSession, args: Namespace) -> None:
     """Add newly landed bags to the totals of the input's batches."""
-    bags = read_landing(spark, args.landing, BAGS)
+    bags = read_landing(spark, args.landing, BAGS, args.batch_bytes)
     batches = read_sheet(Store(spark, args.input), BATCHES)
     reconcile_batches(bags, batches, Store(spark, args.output), _settings(args))
 
 
 def stream_scans(spark: SparkSession, args: Namespace) -> None:
     """Check newly landed scans against the input's produced bags."""
-    scans = read_landing(spark, args.landing, SCANS)
+    scans = read_landing(spark, args.landing, SCANS, args.batch_bytes)
     bags = read_sheet(Store(spark, args.input), BAGS)
     check_scans(scans, bags, Store(spark, args.output), _settings(args))
 
@@ -156,7 +190,11 @@ def _parser() -> ArgumentParser:
 
     add(validate, "input output", _run_time_option, _routine_option, _setting_options)
     add(workbooks, "input output", _run_time_option, _setting_options)
+    add(all_sources, "input workbooks exports output", _run_time_option, _setting_options)
     add(correct, "input edits output", _run_time_option, _setting_options)
+    add(apply_edits, "input edits")
+    add(release, "input decisions output", _run_time_option, _setting_options)
+    add(claims, "output")
     add(incremental, "landing output", _run_time_option, _routine_option, _setting_options)
     add(backfill, "input output", _date_arguments, _setting_options)
     add(dashboard, "output", _filter_options, _setting_options)
@@ -166,9 +204,9 @@ def _parser() -> ArgumentParser:
     add(queue_import, "entries output")
     add(queue_decide, "decisions output")
     add(queue_reset, "output")
-    add(stream_findings, "landing output", _run_time_option, _setting_options)
-    add(stream_batches, "landing input output", _setting_options)
-    add(stream_scans, "landing input output", _setting_options)
+    add(stream_findings, "landing output", _run_time_option, _batch_option, _setting_options)
+    add(stream_batches, "landing input output", _batch_option, _setting_options)
+    add(stream_scans, "landing input output", _batch_option, _setting_options)
     return parser
 
 
@@ -183,6 +221,15 @@ def _run_time_option(parser: ArgumentParser) -> None:
 
 def _routine_option(parser: ArgumentParser) -> None:
     parser.add_argument("--routine", choices=ROUTINES, default="daily")
+    parser.add_argument(
+        "--release-approved", action="store_true", help="keep rows whose findings were approved"
+    )
+
+
+def _batch_option(parser: ArgumentParser) -> None:
+    parser.add_argument(
+        "--batch-bytes", type=int, default=BATCH_BYTES, help="landed files to take in one step"
+    )
 
 
 def _format_options(parser: ArgumentParser) -> None:
@@ -211,6 +258,10 @@ def _filter_options(parser: ArgumentParser) -> None:
         parser.add_argument(name, type=date.fromisoformat, help="batch date, inclusive")
 
 
+def _routine(args: Namespace) -> Routine:
+    return replace(ROUTINES[args.routine], release_approved=args.release_approved)
+
+
 def _settings(args: Namespace) -> Settings:
     allowed = tuple(args.application_types)
     return Settings(args.max_gap_days, args.weight_tolerance, args.batch_tolerance_kg, allowed)
@@ -222,4 +273,4 @@ def _queue(spark: SparkSession, args: Namespace) -> ReviewQueue:
 
 def _show(run: ValidationRun) -> None:
     shown = ("sheet_processed", "records_in", "records_clean", "action_taken")
-    run.log.of_run(run.run_time).select(*shown).orderBy(shown[0]).show(truncate=False)
+    run.log.of_run(run.job, run.run_time).select(*shown).orderBy(shown[0]).show(truncate=False)

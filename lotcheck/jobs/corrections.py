@@ -1,4 +1,4 @@
-"""The review loop: merge reviewers' corrections into the sheets, then validate again."""
+"""The review loop: take in reviewers' corrections or approvals, then validate again."""
 
 from __future__ import annotations
 
@@ -20,6 +20,8 @@ from lotcheck.sources.tables import for_each_sheet, raw_name, read_sheets
 REJECTED_EDITS = "REJECTED_EDITS"
 FINDING_CHANGES = "finding_changes"
 
+RELEASE = Routine("release", BY_ID, Queueing.NONE, release_approved=True)
+
 
 def merge_edits(sheets: Tables, edits: DataFrame, target: Store) -> Tables:
     """Store the four sheets with the edits applied. ``target`` may be where they were read from.
@@ -34,6 +36,15 @@ def merge_edits(sheets: Tables, edits: DataFrame, target: Store) -> Tables:
     return for_each_sheet(target.spark, merge)
 
 
+def correct_in_place(spark: SparkSession, input_folder: str, edits: DataFrame) -> Tables:
+    """Write the edits into the input's own sheets, so that every later run sees them.
+
+    Doing so again changes nothing, and the sheets as they were are kept under ``_history``.
+    """
+    source = Store(spark, input_folder)
+    return merge_edits(read_sheets(source), edits, source)
+
+
 def run_corrections(
     spark: SparkSession,
     input_folder: str,
@@ -53,6 +64,30 @@ def run_corrections(
         before = find(read_sheets(source), biochar_rules(run_time.date(), settings), run_time)
         return {FINDING_CHANGES: lambda: compare_findings(before, outcome.snapshot.findings)}
 
-    run = ValidationRun(store, run_time, Routine(BY_ID, Queueing.UNSEEN, (changes,)), settings)
+    routine = Routine("correct", BY_ID, Queueing.UNSEEN, (changes,))
+    run = ValidationRun(store, run_time, routine, settings)
     run.execute(lambda: merge_edits(read_sheets(source), edits, store.subfolder("corrected")))
     return run
+
+
+def run_release(
+    spark: SparkSession,
+    input_folder: str,
+    decisions: DataFrame,
+    output_folder: str,
+    run_time: datetime,
+    settings: Settings = DEFAULT_SETTINGS,
+) -> ValidationRun:
+    """Merge verdicts into the queue, and clean again without holding approved records back.
+
+    Approval changes no value and reaches no other sheet. The queue gains and loses no entry.
+    """
+    run = ValidationRun(Store(spark, output_folder), run_time, RELEASE, settings)
+
+    def load() -> Tables:
+        sheets = read_sheets(Store(spark, input_folder))
+        run.queue.merge_decisions(decisions)
+        return sheets
+
+    run.execute(load)
+    return run

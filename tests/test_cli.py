@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from lotcheck.cli import main
+from lotcheck.jobs.claims import CLAIM_LEDGER, UNCLAIMED_SCANS
 from lotcheck.sheets import BAGS, EVENTS
 from lotcheck.sources.queue import QUEUE
 from lotcheck.sources.store import Store
@@ -36,6 +37,25 @@ def test_validate_report_export_and_review(spark, store, edge_dir, tmp_path, cap
     assert store.read(QUEUE).isEmpty()
 
 
+def test_edits_and_approvals_carry_over_to_the_next_daily_run(store, tmp_path, capsys):
+    approval = {"sheet": EVENTS.name, "anomaly_type": "TYPE 6", "record_id": "A4"}
+    approval |= {"decision_id": 1, "resolution": "approved", "decided_at": samples.EDGE_RUN_TIME}
+    reviews = {"source_edits": [samples.WEIGHT_SUPPLIED], "review_decisions": [approval]}
+    source = samples.write(tmp_path / "input", samples.edge_cases() | reviews)
+    main(["validate", source, store.folder, *AT])
+    main(["apply-edits", source, f"{source}/source_edits.parquet"])
+    main(["release", source, f"{source}/review_decisions.parquet", store.folder, *AT])
+
+    main(["validate", source, store.folder, "--run-time", "2025-01-01T07", "--release-approved"])
+    assert "B2-2" in column(store.read(BAGS.cleaned_name), "bag_id")
+    assert column(store.read(EVENTS.cleaned_name), "activity_id") == ["A1", "A4"]
+
+    main(["claims", store.folder])
+    assert "net_co2e" in capsys.readouterr().out
+    assert column(store.read(CLAIM_LEDGER), "bag_id") == ["B1-1"]
+    assert column(store.read(UNCLAIMED_SCANS), "reason") == ["no_clean_event"] * 3
+
+
 def test_load_commands(store, edge_dir, tmp_path):
     main(["load-tables", edge_dir, store.folder])
     assert column(read_sheet(store, BAGS), "weight")[:2] == ["18,15", "20"]
