@@ -1,5 +1,6 @@
-"""Ready-made queries for the year-end run, each a function of ``(spark, data_dir)``.
+"""Ready-made queries, each a function of ``(spark, data_dir)``.
 
-``data_dir`` holds one ``<table>.parquet`` per input table. Queries that store something use a
-scratch folder; call ``lotcheck.jobs`` directly to choose the output folder and the run time.
+``data_dir`` holds one ``<table>.parquet`` per input table. They run as of today unless the caller
+chooses a time; see ``clock``. Queries that store something use a scratch folder; call
+``lotcheck.jobs`` directly to choose the output folder.
 """

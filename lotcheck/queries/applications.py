@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lotcheck.operators.typed import typed
 from lotcheck.queries import inputs
-from lotcheck.reports import applications, traceability
+from lotcheck.reports import applications, stock, suggestions, traceability
 from lotcheck.sheets import BAGS, BATCHES, EVENTS, SCANS
 
 
@@ -34,6 +35,23 @@ def bag_register(spark: SparkSession, data_dir: str) -> DataFrame:
     return traceability.bag_register(inputs.all_sheets(spark, data_dir, (BAGS, SCANS)))
 
 
+def bag_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The register's applications as one row each, which holds up however often an id is used."""
+    return traceability.bag_bookings(inputs.raw(spark, data_dir, SCANS))
+
+
+def orphan_bag_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each scanned id that was never produced, the produced bags one typing slip away."""
+    return suggestions.orphan_suggestions(inputs.all_sheets(spark, data_dir, (BAGS, SCANS)))
+
+
+def monthly_bag_stock(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Month by month, the bags and kilograms of each feedstock filled, gone and in stock."""
+    columns = ("bag_id", "entry_time", "feedstock_type", "weight")
+    bags = typed(inputs.survivors(spark, data_dir, BAGS), BAGS, columns)
+    return stock.monthly_stock(bags, inputs.raw(spark, data_dir, SCANS))
+
+
 def batch_mass_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each batch's declared output beside what was bagged and what was applied or sold."""
     return traceability.mass_balance(inputs.all_sheets(spark, data_dir, (BATCHES, BAGS, SCANS)))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lotcheck.jobs.validation import alert_tables
 from lotcheck.operators.review import new_findings
-from lotcheck.queries import inputs
+from lotcheck.queries import clock, inputs
 from lotcheck.reports import audit
 from lotcheck.scratch import materialize
 from lotcheck.sheets import BATCHES
@@ -29,7 +29,7 @@ def run_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     started = time.monotonic()
     findings, newly_queued = _against_queue(spark, data_dir)
     seconds = int(time.monotonic() - started)
-    return audit.run_totals(findings, newly_queued, inputs.RUN_TIME, seconds)
+    return audit.run_totals(findings, newly_queued, clock.run_time(spark), seconds)
 
 
 def alert_digest(spark: SparkSession, data_dir: str) -> DataFrame:

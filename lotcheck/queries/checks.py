@@ -10,13 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from lotcheck.functions.cells import TOTAL_TYPE, or_empty, parse_date, parse_number
 from lotcheck.functions.measures import deviation, difference, elapsed_days
 from lotcheck.functions.sql import literal
-from lotcheck.operators.findings import find, split_findings, violations
+from lotcheck.operators.findings import FIGURES, find, split_findings, violations
 from lotcheck.operators.frames import aggregate, named
 from lotcheck.operators.ranking import with_copy_number
 from lotcheck.operators.rules import Rule, TotalMismatch
 from lotcheck.plans.biochar import APPLICATION_TYPES, EVENT_TOTALS, Settings, biochar_rules
 from lotcheck.plans.orders import LINES, ORDER_RULES, ORDERS
-from lotcheck.queries import inputs
+from lotcheck.queries import clock, inputs
 from lotcheck.reports.traceability import reused_scans
 from lotcheck.schema import ROW_ID
 from lotcheck.sheets import SCANS
@@ -41,6 +41,14 @@ def findings_for_review(spark: SparkSession, data_dir: str) -> DataFrame:
     return flagged
 
 
+def finding_figures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The findings that compare figures, with those figures as their descriptions quote them."""
+    names = ("weight_discrepancies", "batch_total_mismatches", "reused_bags")
+    rules = [rule for rule in inputs.all_rules(spark) if rule.name in names]
+    found = inputs.findings(spark, data_dir, rules, carry=[FIGURES])
+    return found.select("anomaly_type", ROW_ID, "sheet", "record_id", FIGURES, "description")
+
+
 def configured_findings(
     spark: SparkSession,
     data_dir: str,
@@ -54,7 +62,8 @@ def configured_findings(
 
 def order_line_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Findings per order and type when the rules are pointed at orders and their lines."""
-    found = find(inputs.all_sheets(spark, data_dir, (ORDERS, LINES)), ORDER_RULES, inputs.RUN_TIME)
+    tables = inputs.all_sheets(spark, data_dir, (ORDERS, LINES))
+    found = find(tables, ORDER_RULES, clock.run_time(spark))
     keyed = found.selectExpr("sheet", "anomaly_type", "bigint(record_id) AS order_key")
     return aggregate(keyed, keyed.columns, findings="count(*)")
 
@@ -95,7 +104,7 @@ def future_entries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def future_applications(spark: SparkSession, data_dir: str) -> DataFrame:
     """Applications and sales dated after the run, and by how many days."""
-    day, today = parse_date("original_value"), literal(inputs.RUN_TIME.date())
+    day, today = parse_date("original_value"), literal(clock.run_time(spark).date())
     dated = named(application_date=day, days_ahead=elapsed_days(day, today))
     found = _findings_of(spark, data_dir, "future_applications")
     return found.selectExpr(ROW_ID, "record_id", "original_value", *dated)
@@ -139,7 +148,7 @@ def weight_discrepancies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def batch_total_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Batches whose bags do not add up to the declared output."""
-    return _mismatches(spark, data_dir, *_rules_named("batch_total_mismatches"))
+    return _mismatches(spark, data_dir, *_rules_named(spark, "batch_total_mismatches"))
 
 
 def event_total_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -167,14 +176,14 @@ def _mismatches(spark: SparkSession, data_dir: str, rule: TotalMismatch) -> Data
     )
 
 
-def _rules_named(name: str) -> list[Rule]:
-    return [rule for rule in inputs.RULES if rule.name == name]
+def _rules_named(spark: SparkSession, name: str) -> list[Rule]:
+    return [rule for rule in inputs.all_rules(spark) if rule.name == name]
 
 
 def _findings_of(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return inputs.findings(spark, data_dir, _rules_named(name))
+    return inputs.findings(spark, data_dir, _rules_named(spark, name))
 
 
 def _violations_of(spark: SparkSession, data_dir: str, name: str) -> tuple[Rule, DataFrame]:
-    (rule,) = _rules_named(name)
+    (rule,) = _rules_named(spark, name)
     return rule, violations(inputs.sheets_for(spark, data_dir, [rule]), rule)

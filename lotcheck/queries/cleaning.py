@@ -11,7 +11,7 @@ from lotcheck.operators.frames import named, stack
 from lotcheck.operators.routing import Policy, held_rows, surviving_rows, with_reasons
 from lotcheck.operators.typed import as_cleaned
 from lotcheck.plans import cleaning
-from lotcheck.queries import inputs
+from lotcheck.queries import clock, inputs
 from lotcheck.reports import audit, traceability
 from lotcheck.schema import NUMBER, ROW_ID, Sheet, Tables
 from lotcheck.scratch import materialize
@@ -91,7 +91,7 @@ def cleaned_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_until_stable(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store cleaned tables that pass their own validation, and tell when each other row went."""
     sheets = inputs.all_sheets(spark, data_dir)
-    stable = cleaning.clean_until_stable(sheets, inputs.RULES, inputs.RUN_TIME)
+    stable = cleaning.clean_until_stable(sheets, inputs.all_rules(spark), clock.run_time(spark))
     store = inputs.new_output(spark)
     for_each_sheet(spark, lambda sheet: write_cleaned(store, sheet, stable.survivors[sheet.name]))
     return stable.removed
@@ -107,11 +107,11 @@ def _routed(spark: SparkSession, data_dir: str, sheet: Sheet, policy: Policy) ->
 
 
 def _deciding_findings(spark: SparkSession, data_dir: str, *sheets: Sheet) -> DataFrame:
-    rules = cleaning.deciding_rules(inputs.RULES, sheets)
+    rules = cleaning.deciding_rules(inputs.all_rules(spark), sheets)
     return materialize(inputs.findings(spark, data_dir, rules))
 
 
 def _before_and_after(spark: SparkSession, data_dir: str) -> tuple[Tables, Tables]:
     """The raw sheets, and their raw rows that pass cleaning."""
-    sheets = inputs.all_sheets(spark, data_dir)
-    return sheets, for_each_sheet(spark, partial(cleaning.clean_by_id, sheets, rules=inputs.RULES))
+    sheets, rules = inputs.all_sheets(spark, data_dir), inputs.all_rules(spark)
+    return sheets, for_each_sheet(spark, partial(cleaning.clean_by_id, sheets, rules=rules))

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lotcheck import paths
+from lotcheck.jobs.all_sources import SOURCE_SUMMARY, run_all_sources
 from lotcheck.jobs.workbooks import UPLOAD_SUMMARY, run_workbooks
-from lotcheck.queries import inputs
+from lotcheck.queries import clock, inputs
 from lotcheck.schema import ROW_ID
 from lotcheck.sheets import BAGS
 from lotcheck.sources import csv_exports, workbooks
@@ -30,7 +31,7 @@ def workbook_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def workbook_cleaning_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the standalone job on all uploads, and return its counts per workbook and sheet."""
     output = inputs.new_output(spark).folder
-    run = run_workbooks(spark, _uploads(spark, data_dir), output, inputs.RUN_TIME)
+    run = run_workbooks(spark, _uploads(spark, data_dir), output, clock.run_time(spark))
     return run.reports.read(UPLOAD_SUMMARY)
 
 
@@ -52,6 +53,15 @@ def parquet_export_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return bags.select(ROW_ID, "source_row", *BAGS.columns)
 
 
+def all_sources_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validate the sheets, uploads and exports as one pool, and return each source's figures."""
+    files = _uploads(spark, data_dir), _exports(spark, data_dir)
+    output = inputs.new_output(spark).folder
+    run = run_all_sources(spark, data_dir, *files, output, clock.run_time(spark))
+    summary = run.reports.read(SOURCE_SUMMARY)
+    return summary.withColumn("source_id", summary["source_id"].cast("bigint"))
+
+
 def _uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     return inputs.table(spark, data_dir, "workbook_uploads", workbooks.UPLOAD_SCHEMA)
 

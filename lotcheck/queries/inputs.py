@@ -1,18 +1,20 @@
-"""What the ready-made queries share: their run time, and the tables they start from."""
+"""What the ready-made queries share: their rules, and the tables they start from."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lotcheck.operators.edits import EDIT_SCHEMA
 from lotcheck.operators.findings import find
 from lotcheck.operators.review import QUEUE_SCHEMA
 from lotcheck.operators.rules import Rule
 from lotcheck.operators.typed import typed
 from lotcheck.plans.biochar import biochar_rules
 from lotcheck.plans.cleaning import clean_by_id, deciding_rules
+from lotcheck.queries import clock
+from lotcheck.reports.production import REPORTED_COLUMNS
 from lotcheck.schema import Sheet, Tables
 from lotcheck.scratch import scratch_folder
 from lotcheck.sheets import BAGS, BATCHES, EVENTS, SCANS, SHEETS
@@ -20,20 +22,8 @@ from lotcheck.sources.queue import ReviewQueue
 from lotcheck.sources.store import Store
 from lotcheck.sources.tables import read_sheets
 
-RUN_TIME = datetime(2025, 12, 31, 7)
-RULES = biochar_rules(RUN_TIME.date())
-
 _REPORTED = {
-    BATCHES: (
-        "username",
-        "activity_id",
-        "biochar_amount_kg",
-        "number_of_bags",
-        "carbon_content_pct",
-        "feedstock_type",
-        "feedstock_amount",
-        "co2e_persistent",
-    ),
+    BATCHES: REPORTED_COLUMNS,
     BAGS: ("bag_id", "production_id", "weight", "co2e_persistent", "feedstock_type"),
     EVENTS: (
         "activity_id",
@@ -46,6 +36,10 @@ _REPORTED = {
 }
 
 
+def all_rules(spark: SparkSession) -> tuple[Rule, ...]:
+    return biochar_rules(clock.run_time(spark).date())
+
+
 def table(spark: SparkSession, data_dir: str, name: str, schema: str) -> DataFrame:
     return Store(spark, data_dir).read(f"{name}.parquet", schema)
 
@@ -65,14 +59,16 @@ def raw(spark: SparkSession, data_dir: str, sheet: Sheet) -> DataFrame:
 
 
 def findings(
-    spark: SparkSession, data_dir: str, rules: Sequence[Rule] = RULES, carry: Sequence[str] = ()
+    spark: SparkSession, data_dir: str, rules: Sequence[Rule] = (), carry: Sequence[str] = ()
 ) -> DataFrame:
-    return find(sheets_for(spark, data_dir, rules), rules, RUN_TIME, carry)
+    """The findings of these rules, or of all if none are given."""
+    rules = rules or all_rules(spark)
+    return find(sheets_for(spark, data_dir, rules), rules, clock.run_time(spark), carry)
 
 
 def survivors(spark: SparkSession, data_dir: str, sheet: Sheet) -> DataFrame:
     """One sheet's raw rows that pass cleaning."""
-    rules = deciding_rules(RULES, [sheet])
+    rules = deciding_rules(all_rules(spark), [sheet])
     return clean_by_id(sheets_for(spark, data_dir, rules), sheet, rules)
 
 
@@ -90,6 +86,10 @@ def earlier_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     return table(spark, data_dir, "validation_queue", QUEUE_SCHEMA)
 
 
+def edits(spark: SparkSession, data_dir: str) -> DataFrame:
+    return table(spark, data_dir, "source_edits", EDIT_SCHEMA)
+
+
 def new_output(spark: SparkSession) -> Store:
     return Store(spark, scratch_folder(spark))
 

@@ -102,7 +102,8 @@ def carbon_co2e_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def withheld_co2e(spark: SparkSession, data_dir: str) -> DataFrame:
     """The CO2e per feedstock that cannot be claimed because cleaning holds its batches back."""
-    findings = inputs.findings(spark, data_dir, deciding_rules(inputs.RULES, [BATCHES]))
+    rules = deciding_rules(inputs.all_rules(spark), [BATCHES])
+    findings = inputs.findings(spark, data_dir, rules)
     return production.withheld_co2e(inputs.raw(spark, data_dir, BATCHES), findings)
 
 

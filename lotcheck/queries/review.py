@@ -7,15 +7,18 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from lotcheck.functions.cells import or_empty
-from lotcheck.jobs.corrections import FINDING_CHANGES, merge_edits, run_corrections
-from lotcheck.operators.edits import EDIT_SCHEMA
+from lotcheck.jobs.corrections import FINDING_CHANGES, merge_edits, run_corrections, run_release
+from lotcheck.jobs.snapshot import RELEASED_RECORDS
+from lotcheck.jobs.validation import DAILY
 from lotcheck.operators.frames import aggregate, stack
 from lotcheck.operators.review import DECISION_SCHEMA, QUEUE_KEY, REVIEWER_COLUMNS, backlog
-from lotcheck.queries import inputs
+from lotcheck.queries import clock, inputs
+from lotcheck.reports.outcomes import release_status
 from lotcheck.schema import LANDED_AT
 from lotcheck.scratch import materialize
 from lotcheck.sheets import BAGS
 from lotcheck.sources.queue import ReviewQueue
+from lotcheck.sources.tables import read_cleaned
 
 logger = logging.getLogger(__name__)
 
@@ -25,8 +28,7 @@ _ENTRY = ("queue_row", *QUEUE_KEY, "field", "original_value", "action", "detecte
 def queue_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored queue after the findings that it lacked have been added."""
     queue = ReviewQueue(inputs.output_with_queue(spark, data_dir))
-    added = queue.append(inputs.findings(spark, data_dir), [inputs.RUN_TIME])
-    logger.info("added %d finding(s) to the queue", added)
+    _append_findings(queue, data_dir)
     return queue.read().select(*_ENTRY, *REVIEWER_COLUMNS, "description", "suggested_fix")
 
 
@@ -41,7 +43,7 @@ def queue_reset_refill(spark: SparkSession, data_dir: str) -> DataFrame:
     before = materialize(keys_now("at_first"))
     queue.reset()
     after_reset = materialize(keys_now("after_reset"))
-    queue.append(inputs.findings(spark, data_dir), [inputs.RUN_TIME])
+    _append_findings(queue, data_dir)
     return aggregate(
         stack([before, after_reset, keys_now("after_run")]),
         ["sheet", "anomaly_type"],
@@ -54,7 +56,7 @@ def queue_reset_refill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def queue_merge_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored queue after the reviewers' verdicts have been merged into it."""
-    decisions = inputs.table(spark, data_dir, "review_decisions", DECISION_SCHEMA)
+    decisions = _decisions(spark, data_dir)
     merged = ReviewQueue(inputs.output_with_queue(spark, data_dir)).merge_decisions(decisions)
     return merged.select(*_ENTRY, *REVIEWER_COLUMNS, "decided")
 
@@ -67,15 +69,29 @@ def review_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_source_edits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store all four sheets with the reviewers' corrections, and return the produced bags."""
     sheets, target = inputs.all_sheets(spark, data_dir), inputs.new_output(spark)
-    return merge_edits(sheets, _edits(spark, data_dir), target)[BAGS.name].drop(LANDED_AT)
+    return merge_edits(sheets, inputs.edits(spark, data_dir), target)[BAGS.name].drop(LANDED_AT)
 
 
 def correct_and_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run on the corrected sheets, and show which findings cleared, remain or are new."""
-    output = inputs.output_with_queue(spark, data_dir).folder
-    run = run_corrections(spark, data_dir, _edits(spark, data_dir), output, inputs.RUN_TIME)
+    output, edits = inputs.output_with_queue(spark, data_dir).folder, inputs.edits(spark, data_dir)
+    run = run_corrections(spark, data_dir, edits, output, clock.run_time(spark))
     return run.reports.read(FINDING_CHANGES)
 
 
-def _edits(spark: SparkSession, data_dir: str) -> DataFrame:
-    return inputs.table(spark, data_dir, "source_edits", EDIT_SCHEMA)
+def release_approved_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Let the rows that reviewers approved back in, and list all rows of the cleaned tables."""
+    store, decisions = inputs.output_with_queue(spark, data_dir), _decisions(spark, data_dir)
+    run_release(spark, data_dir, decisions, store.folder, clock.run_time(spark))
+    return release_status(read_cleaned(store), store.read(RELEASED_RECORDS))
+
+
+def _append_findings(queue: ReviewQueue, data_dir: str) -> None:
+    spark = queue.store.spark
+    findings = materialize(inputs.findings(spark, data_dir))
+    added = queue.append(findings, DAILY.job, [clock.run_time(spark)])
+    logger.info("added %d finding(s) to the queue", added)
+
+
+def _decisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return inputs.table(spark, data_dir, "review_decisions", DECISION_SCHEMA)

@@ -7,6 +7,7 @@ import pytest
 from hypothesis import HealthCheck, settings
 from pyspark.sql import SparkSession
 
+from lotcheck.queries.clock import RUN_TIME_SETTING
 from lotcheck.session import build_session
 from lotcheck.sources.store import Store
 from tests import samples
@@ -33,6 +34,7 @@ def spark() -> SparkSession:
             "spark.ui.showConsoleProgress": "false",
             # A zone with daylight saving time shows up any reading that depends on the zone.
             "spark.sql.session.timeZone": "America/Sao_Paulo",
+            RUN_TIME_SETTING: samples.RUN_TIME.isoformat(),
         }
     )
     session.sparkContext.setLogLevel("ERROR")
@@ -51,6 +53,8 @@ def uncoalesced(spark: SparkSession) -> SparkSession:
 @pytest.fixture(scope="session")
 def year_dir() -> str:
     """A year of records, with workbooks, exports and review data."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

@@ -36,6 +36,7 @@ SCHEMAS = {
 }
 _ARROW_TYPES = {"bigint": "int64", "int": "int32", "timestamp_ntz": "timestamp[us]"}
 
+RUN_TIME = datetime(2025, 12, 31, 7)
 EDGE_RUN_TIME = datetime(2024, 12, 31, 7)
 
 # ``types`` lists the findings expected on a row and ``kept`` whether it reaches its cleaned table.
@@ -89,6 +90,17 @@ row_id,application_id,bag_id,entry_time,bag_weight,types,kept,why
 """,
 }
 
+# The edit that mends bag B2-2 of the edge cases.
+WEIGHT_SUPPLIED = {
+    "edit_id": 1,
+    "sheet": BAGS.name,
+    "row_id": 5,
+    "edit_kind": "set",
+    "field": "weight",
+    "new_value": "20",
+    "edited_at": EDGE_RUN_TIME,
+}
+
 _ODD_CELLS = {
     NUMBER: [None, "", " ", "\t", "NaN", " none ", "n/a", "inf", "12d", "1,234.5", ",", "-0", "0"]
     + ["-3", "-22,5", " 20,5 ", "1.8E+01", "+7", "20.0000005", "1e12", "١٢", "-0.0000001", "400"],

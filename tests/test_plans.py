@@ -6,11 +6,14 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import DataFrameWriter
+from pyspark.sql.classic.dataframe import DataFrame
 
 from lotcheck.operators.findings import find
-from lotcheck.operators.joins import lookup_join, narrow_to
+from lotcheck.operators.joins import KEY_ROWS, lookup_join, sampled_counts
 from lotcheck.operators.rules import KeyRule
 from lotcheck.operators.typed import typed
+from lotcheck.plans.orders import LINES, ORDER_RULES, ORDERS
 from lotcheck.queries import (
     applications,
     audit,
@@ -20,9 +23,15 @@ from lotcheck.queries import (
     inputs,
     production,
     profiles,
+    review,
+    runs,
 )
 from lotcheck.sheets import SHEETS
+from lotcheck.sources.store import Store
+from lotcheck.sources.tables import read_sheets
+from tests import samples
 from tests.compare import assert_same_rows
+from tests.samples import RUN_TIME
 
 # The JVM interprets longer methods instead of compiling them.
 LONGEST_COMPILED_METHOD = 8000
@@ -58,6 +67,7 @@ def session_with(spark, **settings):
         production.carbon_ranking,
         production.feedstock_share,
         applications.bag_traceability,
+        applications.monthly_bag_stock,
     ],
 )
 def test_no_python_no_cross_join_and_no_window_over_everything(spark, edge_dir, explain, query):
@@ -67,8 +77,8 @@ def test_no_python_no_cross_join_and_no_window_over_everything(spark, edge_dir,
 
 
 def test_single_row_rules_read_each_sheet_once_without_a_shuffle(spark, edge_dir, explain):
-    rules = [rule for rule in inputs.RULES if not isinstance(rule, KeyRule)]
-    plan = explain(find(inputs.all_sheets(spark, edge_dir), rules, inputs.RUN_TIME))
+    rules = [rule for rule in inputs.all_rules(spark) if not isinstance(rule, KeyRule)]
+    plan = explain(find(inputs.all_sheets(spark, edge_dir), rules, RUN_TIME))
     assert plan.count("FileScan") == len(SHEETS) and "Exchange" not in plan
 
 
@@ -102,17 +112,62 @@ def test_adaptive_execution_splits_a_hot_key_that_the_search_missed(spark, expla
     )
     rows = session.range(0, 90_000, 1, 8).selectExpr("id", "IF(id % 3 = 0, -1, id) AS key")
     repeated = rows.groupBy("key").count().where("count > 1")
-    joined = lookup_join(rows, repeated, ["key"], "inner", keys_like=rows.limit(0))
+    joined = lookup_join(rows, repeated, ["key"], "inner", sampled_counts(rows.limit(0), ["key"]))
     total = joined.selectExpr("count(*)", "max(id)")
     assert total.collect()[0][0] == 30_000
     assert "skew=true" in explain(total)
 
 
-def test_many_rows_are_narrowed_to_few_keys_but_never_by_a_shuffle(spark):
-    session = session_with(spark, autoBroadcastJoinThreshold="1k")
-    many, few = session.range(5000), session.range(3)
-    assert_same_rows(narrow_to(many, few, ["id"]), few)
-    assert narrow_to(many, session.range(4000), ["id"]) is many
+def test_every_hot_key_is_salted_however_many_there_are(spark, explain):
+    session = session_with(spark, autoBroadcastJoinThreshold="-1", shuffle_partitions="2000")
+    rows = session.range(150).selectExpr("id AS key", "id AS row_id")
+    counts = rows.selectExpr("key", f"10000 AS {KEY_ROWS}")
+    session.conf.set("spark.sql.debug.maxToStringFields", "1000")
+    plan = explain(lookup_join(rows, rows.select("key"), ["key"], "inner", counts))
+    assert all(str(key_hash) in plan for (key_hash,) in rows.selectExpr("xxhash64(key)").collect())
+
+
+def test_a_table_without_row_ids_is_salted_too(uncoalesced, tmp_path):
+    lines = [{"l_orderkey": -1 if n % 3 == 0 else n} for n in range(48_000)]
+    source = Store(uncoalesced, samples.write(tmp_path, {LINES.name: lines}))
+    rules = [rule for rule in ORDER_RULES if rule.name == "orphan_lines"]
+    orphans = find(read_sheets(source, (ORDERS, LINES)), rules, RUN_TIME)
+    per_task = Counter(orphans.selectExpr("spark_partition_id()").collect())
+    assert per_task.total() == len(lines) and max(per_task.values()) < len(lines) / 5
+
+
+@pytest.fixture
+def scans(monkeypatch):
+    """Counts how often the plans of all actions read each table."""
+    seen = Counter()
+
+    def counted(rows):
+        if "plan" not in rows.columns:
+            (plan,) = rows.sparkSession.sql("EXPLAIN FORMATTED TABLE {rows}", rows=rows).first()
+            seen.update(re.findall(r"Location: .*/(\w+)\.parquet]", plan))
+        return rows
+
+    collect = DataFrame.collect
+    monkeypatch.setattr(DataFrame, "collect", lambda rows: collect(counted(rows)))
+    monkeypatch.setattr(DataFrame, "write", property(lambda rows: DataFrameWriter(counted(rows))))
+    return seen
+
+
+def test_without_broadcasts_the_daily_run_reads_no_sheet_over_six_times(uncoalesced, edge_dir, scans):
+    runs.daily_validation_run(uncoalesced, edge_dir)
+    assert all(0 < scans[sheet.name] <= 6 for sheet in SHEETS), scans
+
+
+def test_queueing_findings_reads_the_sheets_no_more_than_finding_them(uncoalesced, edge_dir, scans):
+    checks.all_findings(uncoalesced, edge_dir).collect()
+    to_find = scans.copy()
+    review.queue_append(uncoalesced, edge_dir)
+    assert all(scans[sheet.name] == 2 * to_find[sheet.name] > 0 for sheet in SHEETS), scans
+
+
+def test_the_date_range_reaches_the_scan(spark, edge_dir, explain):
+    plan = explain(production.filtered_batch_detail(spark, edge_dir), "formatted")
+    assert "GreaterThanOrEqual(activity_id,250201), LessThan(activity_id,251032)" in plan
 
 
 def test_generated_methods_are_short_enough_to_be_compiled(spark, edge_dir, explain):

@@ -5,6 +5,7 @@ from __future__ import annotations
 import inspect
 from bisect import bisect_left, bisect_right
 from concurrent.futures import ThreadPoolExecutor
+from datetime import date
 
 import pytest
 
@@ -13,13 +14,16 @@ from lotcheck.queries import (
     audit,
     checks,
     cleaning,
+    clock,
     production,
     profiles,
     review,
     runs,
     sql,
 )
-from tests.compare import assert_matches_sql, expected_rows
+from lotcheck.reports.production import BatchFilter
+from tests import samples
+from tests.compare import assert_matches_sql, column, expected_rows
 
 QUERIES = {
     name: query
@@ -80,3 +84,51 @@ def test_estimated_quartiles_are_values_of_nearly_the_right_rank(request, spark,
         for share, value in zip((0.25, 0.5, 0.75), figures[1:]):
             assert bisect_left(numbers, value) <= (share + 0.001) * count + 1
             assert bisect_right(numbers, value) >= (share - 0.001) * count - 1
+
+
+def test_descriptions_quote_their_figures(spark, awkward_dir):
+    found = checks.finding_figures(spark, awkward_dir).collect()
+    assert {row.anomaly_type for row in found} == {"TYPE 8", "TYPE 9", "TYPE 10"}
+    assert all(figure in row.description for row in found for figure in row.figures)
+
+
+def test_one_slip_of_any_kind_at_any_place_is_forgiven(spark, tmp_path):
+    produced = ["AB-12", "ab 13", "XYZ", "xyz", "Q", "--", None]
+    scanned = ["ab12", "B-12", "AB-129", "CAB12", "ACB12", "A12", "AB1", "xy z", "QQ", "BA12", "?"]
+    tables = {
+        name: [{"row_id": n, "bag_id": bag_id} for n, bag_id in enumerate(ids)]
+        for name, ids in (("bag_production", produced), ("bag_application", [*scanned, "Q", "QQ"]))
+    }
+    data_dir = samples.write(tmp_path, tables)
+    suggested = applications.orphan_bag_suggestions(spark, data_dir)
+    assert_matches_sql(suggested, data_dir, "orphan_bag_suggestions")
+    assert suggested.where("suggested_bag_id = 'AB-12'").count() == 6
+
+
+@pytest.mark.parametrize(("run_time", "kept"), [("", 1), ("2026-03-09", 1), ("2026-03-08T23:00", 0)])
+def test_the_caller_chooses_the_run_time_and_today_is_the_default(
+    spark, tmp_path, monkeypatch, run_time, kept
+):
+    session = spark.newSession()
+    session.conf.set(clock.RUN_TIME_SETTING, run_time)
+    monkeypatch.setattr(clock, "_default", None)
+    entered = "2026-03-09" if run_time else str(date.today())
+    batch = {"row_id": 2, "entry_time": entered, "carbon_content_pct": "70", "feedstock_type": "x"}
+    data_dir = samples.write(tmp_path, {"biochar_production": [batch]})
+    assert production.feedstock_efficiency(session, data_dir).count() == kept
+
+
+@pytest.mark.parametrize(
+    ("first", "last", "expected"),
+    [
+        (date(1999, 12, 31), date(2000, 1, 1), ["991231-a", "000101"]),
+        (None, date(1970, 1, 1), ["690101"]),
+        (date(2025, 2, 1), None, ["250228~", "681231z"]),
+        (date(2070, 1, 1), None, []),
+    ],
+)
+def test_a_date_range_minds_the_century_of_an_id(spark, first, last, expected):
+    ids = ["690101", "991231-a", "000101", "000102", "250228~", "250230", "25", "681231z", None]
+    batches = spark.createDataFrame(list(enumerate(ids)), "row_id int, activity_id string")
+    chosen = BatchFilter(first_date=first, last_date=last).apply(batches)
+    assert column(chosen, "activity_id") == expected

@@ -13,7 +13,6 @@ from lotcheck.operators.lookups import Key
 from lotcheck.operators.routing import Policy, surviving_rows
 from lotcheck.plans.biochar import Settings, biochar_rules
 from lotcheck.plans.cleaning import clean_by_id, clean_until_stable, deciding_rules
-from lotcheck.queries import inputs
 from lotcheck.schema import Field, Sheet, stored_number
 from lotcheck.scratch import materialize
 from lotcheck.sheets import BAGS, BATCHES, SCANS, SHEETS
@@ -21,10 +20,10 @@ from lotcheck.sources.store import Store
 from lotcheck.sources.tables import read_sheets
 from tests import samples
 from tests.compare import assert_same_rows, column
-from tests.samples import EDGE_RUN_TIME
+from tests.samples import EDGE_RUN_TIME, RUN_TIME
 
 RULES = biochar_rules(EDGE_RUN_TIME.date())
-YEAR_END = (inputs.RULES, inputs.RUN_TIME)
+YEAR_END = (biochar_rules(RUN_TIME.date()), RUN_TIME)
 UNKNOWN_BATCH = rules.OrphanKeys(
     "unknown_batches", BAGS, ("production_id",), parent=Key.of(BATCHES, "activity_id")
 )
@@ -83,8 +82,8 @@ def test_routing_by_id(sheets, findings, sheet):
 @pytest.mark.parametrize("sheet", [BATCHES, BAGS, SCANS], ids=lambda sheet: sheet.name)
 def test_cleaning_without_findings_keeps_the_same_rows(spark, awkward_dir, sheet, extra_rules):
     sheets = read_sheets(Store(spark, awkward_dir))
-    own_rules = deciding_rules([*inputs.RULES, *extra_rules], [sheet])
-    routed = kept(sheets, find(sheets, own_rules, inputs.RUN_TIME), sheet)
+    own_rules = deciding_rules([*biochar_rules(RUN_TIME.date()), *extra_rules], [sheet])
+    routed = kept(sheets, find(sheets, own_rules, RUN_TIME), sheet)
     assert set(column(clean_by_id(sheets, sheet, own_rules), "row_id")) == routed
 
 
