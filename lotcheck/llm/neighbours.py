@@ -11,16 +11,16 @@ neither the graph nor the vectors need to fit into one task.
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from math import ceil
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotcheck.llm.vector_lists import advance, introduce, merge_offers
-from lotcheck.operators.frames import aggregate
+from lotcheck.operators.frames import aggregate, named
 from lotcheck.scratch import materialize
 
 _FIRST_CIRCLE = 512
@@ -28,6 +28,7 @@ _ENTRY_POINTS = 4
 _NUMBERS_PER_BLOCK = 1 << 23
 
 _LISTS = "neighbours array<long>, scores array<double>"
+_IS_USABLE = "exists(vector, x -> x <> 0) AND forall(vector, x -> abs(x) < double('inf'))"
 
 
 @dataclass(frozen=True)
@@ -42,16 +43,15 @@ class Vectors:
     def of(cls, table: DataFrame, id_column: str = "vec_id", column: str = "embedding") -> Vectors:
         """Take the usable rows of a table, ignoring its other columns.
 
-        A row needs an id, and a vector that is neither null nor zero and has only finite components.
-        Of several rows with one id, the least vector counts. Short vectors are padded with zeros.
+        A row needs an id, and a vector that is neither null nor zero and has only finite
+        components. Of several rows with one id, the least vector counts. Short vectors are padded
+        with zeros.
         """
-        rows = table.select(F.col(id_column).cast("long").alias("vec_id"), F.col(column).alias("vector"))
-        usable = rows.where(
-            """vec_id IS NOT NULL AND exists(vector, x -> x <> 0)
-            AND forall(vector, x -> abs(x) < double('inf'))"""
-        )
+        rows = table.select(F.col(id_column).cast("long"), column).toDF("vec_id", "vector")
+        usable = rows.where(f"vec_id IS NOT NULL AND {_IS_USABLE}")
         rows = materialize(aggregate(usable, ["vec_id"], vector="min(vector)"))
-        return cls(rows, *aggregate(rows, count="count(*)", width="nvl(max(size(vector)), 1)").first())
+        count, width = aggregate(rows, count="count(*)", width="max(size(vector))").first()
+        return cls(rows, count, width or 1)
 
     def meet(
         self,
@@ -60,58 +60,59 @@ class Vectors:
         members: int,
         compute: Callable[[pa.Table, pa.Table], pa.Table],
         schema: str,
-        rows: DataFrame | None = None,
     ) -> DataFrame:
-        """Call ``compute`` on blocks of the lists, each with one row for every id in its ``members``.
+        """Call ``compute`` on blocks of the lists, with the rows that their ``members`` name.
 
-        Blocks are as large as memory allows, since a block gets each vector only once. The lists
-        hold at most ``members`` ids in all; ``rows`` may add columns to the vectors.
+        The lists hold at most ``members`` ids in all. Blocks are as large as memory allows, since a
+        block gets each vector only once.
         """
         per_member = 1 if self.count * self.width <= _NUMBERS_PER_BLOCK else self.width
         cores = lists.sparkSession.sparkContext.defaultParallelism
         blocks = max(ceil(members * per_member / _NUMBERS_PER_BLOCK), cores)
-        block = F.pmod(F.xxhash64(key), F.lit(blocks))
-        wanted = lists.select(block.alias("wanted_in"), F.explode("members").alias("vec_id"))
-        fetched = wanted.distinct().join(self.rows if rows is None else rows, "vec_id")
-        left = lists.withColumn("block", block).repartition(4 * blocks, "block")
-        right = fetched.repartition(4 * blocks, "wanted_in")
-        both = left.groupBy("block").cogroup(right.groupBy("wanted_in"))
-        return both.applyInArrow(lambda some, vectors: compute(some, vectors), schema)
+        block = f"pmod(xxhash64({key}), {blocks}) AS block"
+        wanted = lists.selectExpr(block, "explode(members) AS vec_id")
+        found = aggregate(wanted, ["vec_id"], blocks="collect_set(block)").join(self.rows, "vec_id")
+        sent = found.selectExpr(*self.rows.columns, "explode(blocks) AS wanted_in")
+        left = lists.selectExpr("*", block).repartition(4 * blocks, "block").groupBy("block")
+        right = sent.repartition(4 * blocks, "wanted_in").groupBy("wanted_in")
+        return left.cogroup(right).applyInArrow(lambda some, rows: compute(some, rows), schema)
 
 
 @dataclass(frozen=True)
 class NeighbourGraph:
-    """``lists`` has each node's ``neighbours`` and their ``scores``, and ``circles`` its ``members``."""
+    """``nodes`` has each ``vec_id`` with its ``neighbours``, their ``scores``, and the ``members``
+    of its circle."""
 
     vectors: Vectors
     degree: int
-    lists: DataFrame
-    circles: DataFrame
+    nodes: DataFrame
 
 
 def build_graph(
-    vectors: Vectors, degree: int = 32, min_change: float = 0.1, max_passes: int = 20
+    vectors: Vectors, degree: int = 32, min_gain: float = 0.1, max_passes: int = 30
 ) -> NeighbourGraph:
-    """Link every vector to about its ``degree`` nearest, starting from random circles.
+    """Link every vector to about its ``degree`` nearest, starting from two random circles each.
 
-    Passes end when one has replaced at most ``min_change`` of the edges. No vectors give an empty
-    graph.
+    Passes end when one raises the scores by at most ``min_gain`` of what the best one did. No
+    vectors give an empty graph.
     """
     groups = max(ceil(vectors.count / _FIRST_CIRCLE), 1)
-    dealt = vectors.rows.selectExpr("vec_id", "explode(array(0, 1)) AS deal").selectExpr(
-        "vec_id", f"2 * pmod(xxhash64(vec_id, deal), {groups}) + deal AS centre"
-    )
-    circles = materialize(aggregate(dealt, ["centre"], members="sort_array(collect_list(vec_id))"))
-    lists = vectors.rows.selectExpr(
-        "vec_id", "CAST(array() AS array<long>) AS neighbours", "CAST(array() AS array<double>) AS scores"
-    )
+    dealt = vectors.rows.selectExpr("vec_id AS member", "explode(array(0, 1)) AS deal")
+    group = F.expr(f"2 * pmod(xxhash64(member, deal), {groups}) + deal").alias("vec_id")
+    circles = materialize(aggregate(dealt, [group], members="sort_array(collect_list(member))"))
+    unlinked = vectors.rows.select("vec_id").withColumns(_empty_lists())
+    if vectors.count < 2:
+        return NeighbourGraph(vectors, degree, _with_circles(unlinked, degree))
+
+    nodes = _improved(vectors, unlinked, circles, degree)
+    total, best_gain = _total_score(nodes), 0.0
     for _ in range(max_passes):
-        lists = materialize(_improved(vectors, lists, circles, degree))
-        circles = materialize(_circles(lists, degree))
-        changed = aggregate(lists, changed="nvl(sum(changed), 0)").first().changed
-        if changed <= min_change * degree * vectors.count:
+        nodes = _improved(vectors, nodes, nodes, degree)
+        gain = _total_score(nodes) - total
+        total, best_gain = total + gain, max(best_gain, gain)
+        if gain <= max(min_gain * best_gain, 1e-9 * abs(total)):
             break
-    return NeighbourGraph(vectors, degree, lists.drop("changed"), circles)
+    return NeighbourGraph(vectors, degree, nodes)
 
 
 def search_graph(
@@ -126,63 +127,74 @@ def search_graph(
     no rows.
     """
     beam, vectors = max(beam, k), graph.vectors
-    entries = [row.vec_id for row in vectors.rows.orderBy(F.xxhash64("vec_id")).take(_ENTRY_POINTS)]
+    circles = graph.nodes.select("vec_id", "members")
+    entries = [row.vec_id for row in circles.orderBy(F.xxhash64("vec_id")).take(_ENTRY_POINTS)]
     own_id = F.col("vec_id") if same_ids else F.lit(None).cast("long")
     active = queries.rows.select(
         F.col("vec_id").alias("query_id"),
         own_id.alias("own_id"),
         F.col("vector").cast("array<double>").alias("query"),
-        F.array().cast("array<long>").alias("neighbours"),
-        F.array().cast("array<double>").alias("scores"),
         F.array(own_id, *map(F.lit, entries)).alias("frontier"),
-    )
-    step = partial(advance, width=vectors.width, k=k, beam=beam)
-    schema = f"query_id long, own_id long, query array<double>, {_LISTS}, frontier array<long>"
-    done, expanding = active.limit(0), queries.count * (len(entries) + 1) if entries else 0
-    while expanding:
-        visits = active.select("query_id", F.explode("frontier").alias("centre"))
-        reached = aggregate(
-            visits.join(graph.circles, "centre"),
-            ["query_id"],
-            members="array_distinct(flatten(collect_list(members)))",
-        )
+    ).withColumns(_empty_lists())
+    hop = partial(advance, width=vectors.width, k=k, beam=beam)
+    schema = f"query_id long, own_id long, query array<double>, frontier array<long>, {_LISTS}"
+    done, visits = active.limit(0), queries.count * (len(entries) + 1)
+    while visits:
+        visited = active.selectExpr("query_id", "explode(frontier) AS vec_id")
+        members = "array_distinct(flatten(collect_list(members)))"
+        reached = aggregate(visited.join(circles, "vec_id"), ["query_id"], members=members)
         lists = materialize(active.join(reached, "query_id"))
-        members = expanding * (2 * graph.degree + 1)
-        beams = materialize(vectors.meet(lists, "query_id", members, step, schema))
-        done, active = done.union(beams.where("size(frontier) = 0")), beams.where("size(frontier) > 0")
-        expanding = aggregate(active, nodes="sum(size(frontier))").first().nodes
+        met = vectors.meet(lists, "query_id", visits * (2 * graph.degree + 1), hop, schema)
+        beams = materialize(met)
+        active = beams.where("size(frontier) > 0")
+        done = done.unionByName(beams.where("size(frontier) = 0"))
+        visits = aggregate(active, visits="sum(size(frontier))").first().visits
     ranked = done.select("query_id", "scores", F.posexplode(F.slice("neighbours", 1, k)))
     return ranked.selectExpr("query_id", "pos + 1 AS rank", "col AS vec_id", "scores[pos] AS score")
 
 
-def _improved(vectors: Vectors, lists: DataFrame, circles: DataFrame, degree: int) -> DataFrame:
-    """The lists after one pass, with the number of neighbours ``changed`` in each."""
-    floors = lists.selectExpr("vec_id", f"nvl(get(scores, {degree - 1}), double('-inf')) AS floor")
-    offers = vectors.meet(
-        circles,
+def _empty_lists() -> dict[str, Column]:
+    return {"neighbours": F.array().cast("array<long>"), "scores": F.array().cast("array<double>")}
+
+
+def _total_score(nodes: DataFrame) -> float:
+    return aggregate(nodes.select(F.explode("scores")), total="sum(col)").first().total
+
+
+def _improved(vectors: Vectors, nodes: DataFrame, circles: DataFrame, degree: int) -> DataFrame:
+    """The nodes after one pass. An offer must reach a node's ``floor``, its worst score so far."""
+    floors = nodes.selectExpr("vec_id", f"nvl(get(scores, {degree - 1}), double('-inf')) AS floor")
+    offers = replace(vectors, rows=vectors.rows.join(floors, "vec_id")).meet(
+        circles.selectExpr("vec_id AS centre", "members"),
         "centre",
         vectors.count * (2 * degree + 1),
         partial(introduce, width=vectors.width, degree=degree),
         f"vec_id long, {_LISTS}",
-        rows=vectors.rows.join(floors, "vec_id"),
     )
-    gathered = offers.union(lists.select(*offers.columns)).repartition("vec_id")
-    best = gathered.sortWithinPartitions("vec_id").mapInArrow(partial(merge_offers, degree), offers.schema)
-    before = lists.selectExpr("vec_id", "neighbours AS before", "scores AS no_scores")
-    return before.join(best, "vec_id", "left").selectExpr(
-        "vec_id",
-        "nvl(neighbours, before) AS neighbours",
-        "nvl(scores, no_scores) AS scores",
-        "size(array_except(nvl(neighbours, before), before)) AS changed",
+    gathered = offers.union(nodes.select(*offers.columns)).repartition("vec_id")
+    merge = partial(merge_offers, degree)
+    best = gathered.sortWithinPartitions("vec_id").mapInArrow(merge, offers.schema)
+    return materialize(_with_circles(best, degree))
+
+
+def _with_circles(lists: DataFrame, degree: int) -> DataFrame:
+    """Add the ``members``. A task sends on only its best edges into a node, so hubs stay light."""
+    ends = lists.selectExpr("*", "posexplode(array_prepend(neighbours, vec_id)) AS (place, centre)")
+    sent = ends.selectExpr(
+        *named(
+            vec_id="centre",
+            member="vec_id",
+            score="get(scores, place - 1)",
+            own="IF(place = 0, struct(neighbours, scores), NULL)",
+        )
+    )
+    nearest_first = Window.partitionBy("vec_id").orderBy(F.desc_nulls_first("score"), "member")
+    nearest = sent.withColumn("place", F.row_number().over(nearest_first))
+    received = aggregate(
+        nearest.where(f"place <= {degree + 1}"),
+        ["vec_id"],
+        own="any_value(own, true)",
+        incoming="collect_list(member)",
     )
-
-
-def _circles(lists: DataFrame, degree: int) -> DataFrame:
-    """Each task sends on only its ``degree`` best edges into a node, so hubs stay light."""
-    edges = lists.selectExpr("vec_id", "inline(arrays_zip(neighbours, scores)) AS (centre, score)")
-    place = F.row_number().over(Window.partitionBy("centre").orderBy(F.desc("score"), "vec_id"))
-    nearest = edges.withColumn("place", place).where(F.col("place") <= degree)
-    incoming = aggregate(nearest, ["centre"], incoming="collect_list(vec_id)")
-    both = lists.withColumnRenamed("vec_id", "centre").join(incoming, "centre", "left")
-    members = "array_union(array_append(neighbours, centre), nvl(incoming, array()))"
-    return both.selectExpr("centre", f"sort_array({members}) AS members")
+    members = "sort_array(array_union(own.neighbours, incoming)) AS members"
+    return received.selectExpr("vec_id", "own.*", members)

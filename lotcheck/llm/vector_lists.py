@@ -55,7 +55,7 @@ def matrix(vectors: pa.ChunkedArray, width: int) -> np.ndarray:
 
 
 def introduce(circles: pa.Table, nodes: pa.Table, width: int, degree: int) -> pa.Table:
-    """Compare the members of each circle, and offer every node the best that reach its ``floor``."""
+    """Compare the members of each circle, and offer each node the best above its ``floor``."""
     nodes = nodes.sort_by("vec_id")
     ids, floor = nodes["vec_id"].to_numpy(), nodes["floor"].to_numpy()
     vectors = matrix(nodes["vector"], width)
@@ -64,7 +64,8 @@ def introduce(circles: pa.Table, nodes: pa.Table, width: int, degree: int) -> pa
     offers, waiting = [Edges(ids[:0], ids[:0], floor[:0])], 0
     for size in np.unique(sizes[sizes > 1]):
         alike = members[offsets[:-1][sizes == size, None] + np.arange(size)]
-        for some in np.array_split(alike, min(len(alike), 1 + alike.size * size // _PRODUCTS_AT_ONCE)):
+        at_once = 1 + _PRODUCTS_AT_ONCE // (size * max(size, width))
+        for some in np.split(alike, range(at_once, len(alike), at_once)):
             stacked = vectors[some]
             scores = stacked @ stacked.transpose(0, 2, 1).copy()
             scores[:, np.arange(size), np.arange(size)] = -np.inf
@@ -72,7 +73,8 @@ def introduce(circles: pa.Table, nodes: pa.Table, width: int, degree: int) -> pa
             if size > 2 * degree + 1:
                 least = np.maximum(least, np.partition(scores, -degree)[:, :, [-degree]])
             circle, one, other = np.nonzero(scores >= least)
-            offers.append(Edges(ids[some[circle, one]], ids[some[circle, other]], scores[circle, one, other]))
+            source, target = ids[some[circle, one]], ids[some[circle, other]]
+            offers.append(Edges(source, target, scores[circle, one, other]))
             if (waiting := waiting + len(circle)) > max(_EDGES_AT_ONCE, len(offers[0].source)):
                 offers, waiting = [Edges.best(offers, degree)], 0
     return pa.table(Edges.best(offers, degree).as_rows())
@@ -116,8 +118,8 @@ def advance(beams: pa.Table, nodes: pa.Table, width: int, k: int, beam: int) ->
     return pa.table(
         {
             **{name: beams[name] for name in ("query_id", "own_id", "query")},
+            "frontier": pa.array(frontiers, pa.list_(pa.int64())),
             "neighbours": pa.array(best, pa.list_(pa.int64())),
             "scores": pa.array(best_scores, pa.list_(pa.float64())),
-            "frontier": pa.array(frontiers, pa.list_(pa.int64())),
         }
     )
