@@ -35,7 +35,8 @@ def grow_tree(features: np.ndarray, labels: np.ndarray, depth: int, min_leaf: in
     if impurity[feature, place] == np.inf:
         return majority
     sides = np.split(order[feature], [place + 1])
-    at_most, above = (grow_tree(features[rows], labels[rows], depth - 1, min_leaf) for rows in sides)
+    branches = (grow_tree(features[rows], labels[rows], depth - 1, min_leaf) for rows in sides)
+    at_most, above = branches
     threshold = float(values[feature, place : place + 2].mean())
     return at_most if at_most == above else Split(int(feature), threshold, at_most, above)
 

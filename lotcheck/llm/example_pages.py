@@ -10,20 +10,21 @@ import re
 from itertools import count
 from random import Random
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 # In the templates, {a-b} is a run of a to b words.
 _PARTS = {
     "menu": "<ul>" + '<li><a href="/">{1-3}</a></li>' * 4 + "</ul>",
-    "teasers": '<h3>{1-3}</h3>' + '<p><a href="/">{4-14}</a></p>' * 2,
+    "teasers": "<h3>{1-3}</h3>" + '<p><a href="/">{4-14}</a></p>' * 2,
     "legal": '<p>{2-9} <a href="/">{1-3}</a></p>',
     "remarks": "<h3>{1-2}</h3>" + "<div><b>{1-2}</b><p>{3-70}</p></div>" * 2,
     "signup": "<form><p>{3-20}</p><label>{1-3}</label><input><button>{1-2}</button></form>",
 }
 _LAYOUTS = (
-    "<header><h1>{1-4}</h1><p>{3-15}</p></header><nav>[menu]</nav><main><article>[article]</article>"
-    '<section id="comments">[remarks]</section></main><aside><p>{10-60}</p>[teasers]</aside>'
-    "<footer><p>{5-50}</p></footer>",
+    "<header><h1>{1-4}</h1><p>{3-15}</p></header><nav>[menu]</nav><main>"
+    '<article>[article]</article><section id="comments">[remarks]</section></main>'
+    "<aside><p>{10-60}</p>[teasers]</aside><footer><p>{5-50}</p></footer>",
     "<div>[menu]</div><div>{3-45}</div><article>[article]</article><div>[remarks]</div>[legal]",
     '<nav>[menu]</nav><article>[article]<div class="ad">{3-40}</div>[signup]'
     '<div class="comments">[remarks]</div><footer>{3-20}</footer></article>[legal]',
@@ -63,5 +64,5 @@ def example_pages(spark: SparkSession, pages_per_layout: int = 25) -> DataFrame:
         body = random.choices(_ARTICLE_BLOCKS, k=random.randint(1, 8))
         article = filled("<h1>{1-14}</h1>" + "".join(body))
         main_text = " ".join(re.findall(r"w\d+", article))
-        pages.append((filled(layout).replace("[article]", article), main_text))
-    return spark.createDataFrame(pages, "html string, main_text string")
+        pages.append({"html": filled(layout).replace("[article]", article), "main_text": main_text})
+    return spark.createDataFrame(pa.Table.from_pylist(pages))

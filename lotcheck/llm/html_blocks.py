@@ -1,8 +1,8 @@
 """Flattening HTML, however broken, into text blocks, and describing each block by numbers.
 
-The features follow Kohlschütter et al., "Boilerplate Detection using Shallow Text Features" (2010):
-the word counts and link densities of a block and of its two neighbours. A few more say what the
-markup around the block claims it to be.
+The features follow Kohlschütter, Fankhauser and Nejdl, "Boilerplate Detection using Shallow Text
+Features" (2010): the word counts and link densities of a block and of its two neighbours. A few
+more say what the markup around the block claims it to be.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from typing import NamedTuple
 import numpy as np
 
 # Elements whose content is never shown as text, that have no content, and that end a text block.
-_HIDDEN = "script style title noscript template textarea select iframe object svg".split()
+_UNSEEN = "script style title noscript template textarea select iframe object svg".split()
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _BLOCK = frozenset(
     """address article aside blockquote body button caption center dd details dialog div dl dt
@@ -29,62 +29,57 @@ _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _FURNITURE = frozenset("aside button dialog footer form header menu nav".split())
 _FURNITURE_NAMES = frozenset(
     """ad ads advert advertisement banner breadcrumb breadcrumbs comment comments complementary
-    consent contentinfo cookie cookies footer header masthead menu modal nav navbar navigation
-    newsletter notice pagination popup promo related replies reply share sidebar social sponsor
-    sponsored subscribe widget""".split()
-)
+    consent contentinfo cookie cookies masthead modal navbar navigation newsletter notice
+    pagination popup promo related replies reply share sidebar social sponsor sponsored subscribe
+    widget""".split()
+).union(_FURNITURE)
 _CONTENT_NAMES = frozenset("article content entry main post story".split())
 
 _MARKUP = re.compile(
     rf"""<(?: !--.*?(?:-->|\Z)
-        | (?P<hidden>{"|".join(_HIDDEN)})(?=[\s>])[^>]*+(?<!/).*?(?:</(?P=hidden)\s*>|\Z)
-        | (?P<end>/?)(?P<tag>[a-z][^\s/>]*+)(?P<attributes>(?:[^>=]++|=\s*"[^"]*"|=\s*'[^']*'|=)*+)>?
+        | (?P<unseen>{"|".join(_UNSEEN)})(?=[\s>])[^>]*+(?<!/).*?(?:</(?P=unseen)\s*>|\Z)
+        | (?P<end>/?)(?P<tag>[a-z][^\s/>]*+)
+          (?P<attributes>(?:[^>=]++|=\s*"[^"]*"|=\s*'[^']*'|=)*+)>?
         | [!?/][^>]*+>? )""",
     re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
-_NAMING = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""")
+_ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 _LAYOUT_FLAG = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S+")
-_INVISIBLE = re.compile(r"""\shidden(?![\w-])|display\s*:\s*none""")
-
-FEATURES = (
-    "words",
-    "link_density",
-    "previous_words",
-    "previous_link_density",
-    "next_words",
-    "next_link_density",
-    "is_heading",
-    "in_furniture",
-    "content_mark",
-    "outside_content",
-)
 
 
 class Place(NamedTuple):
-    """What the open elements say about text. ``content_mark`` is 1 or 2 inside a weakly or
-    strongly marked main content."""
+    """What the open elements say about text.
+
+    ``furniture`` counts those that are marked as such. ``content_mark`` is 1 inside an element that
+    claims to be the main content, and 2 inside an article.
+    """
 
     tag: str = ""
+    is_hidden: bool = False
     in_link: bool = False
     is_heading: bool = False
-    in_furniture: bool = False
+    furniture: int = 0
     content_mark: int = 0
 
-    def enter(self, tag: str, attributes: str) -> Place:
-        names = {tag} & _FURNITURE
-        if tag in _BLOCK and tag not in ("html", "body", "main"):
-            values = _LAYOUT_FLAG.sub("", " ".join(_NAMING.findall(attributes)))
-            names.update(re.findall("[a-z]+", values))
-        mark = 2 if tag == "article" else int(tag == "main" or bool(names & _CONTENT_NAMES))
+    def enter(self, tag: str, attribute_text: str) -> Place:
+        attributes = {name.lower(): value for name, value in _ATTRIBUTE.findall(attribute_text)}
+        names = {tag}
+        if attributes and tag in _BLOCK and tag not in ("html", "body", "main"):
+            naming = " ".join(attributes.get(name, "") for name in ("class", "id", "role"))
+            words = re.findall("[A-Z]?[a-z]+|[A-Z]+", _LAYOUT_FLAG.sub("", naming))
+            names.update(map(str.lower, words))
         if self.content_mark == 2:
             names.discard("header")
-        furniture = tag in names & _FURNITURE or names & _FURNITURE_NAMES or _INVISIBLE.search(attributes)
+        is_furniture = not names.isdisjoint(_FURNITURE_NAMES)
+        is_content = not is_furniture and not names.isdisjoint(_CONTENT_NAMES)
+        style = attributes.get("style", "").replace(" ", "")
         return Place(
             tag,
+            self.is_hidden or "hidden" in attributes or "display:none" in style,
             self.in_link or (tag == "a" and "href" in attributes),
             tag in _HEADINGS or (self.is_heading and tag not in _BLOCK),
-            bool(furniture) or (self.in_furniture and tag != "main"),
-            max(mark, self.content_mark),
+            0 if tag == "main" else self.furniture + is_furniture,
+            max(self.content_mark, is_content * (2 if tag == "article" else 1)),
         )
 
 
@@ -94,35 +89,56 @@ class Block(NamedTuple):
     place: Place
 
 
+FEATURES = (
+    "words",
+    "link_density",
+    "previous_words",
+    "previous_link_density",
+    "next_words",
+    "next_link_density",
+    "is_heading",
+    "content_mark",
+    "in_furniture",
+    "outside_content",
+)
+
+
 def text_blocks(html: str) -> list[Block]:
     """The page's runs of text between block-level tags, decoded and with single spaces."""
     blocks, parts, linked, place = [], [], 0, None
     for text, where in _text_runs(html):
-        if where is not None:
-            parts.append(text)
-            linked += len(text.strip()) if where.in_link else 0
-            place = place if place or text.isspace() else where
-        elif parts:
+        if where is None:
             if place:
                 joined = " ".join("".join(parts).split())
                 blocks.append(Block(joined, min(linked / len(joined), 1), place))
             parts, linked, place = [], 0, None
+        elif not where.is_hidden:
+            parts.append(text)
+            linked += len(text.strip()) if where.in_link else 0
+            place = place if place or text.isspace() else where
     return blocks
 
 
 def block_features(blocks: list[Block]) -> np.ndarray:
-    """One row of ``FEATURES`` per block. Beyond the page's ends lie empty blocks."""
+    """One row of ``FEATURES`` per block. Beyond the page's ends lie empty blocks.
+
+    Furniture that wraps all of a page's prose and marked content, such as a form around the whole
+    body, does not count as furniture.
+    """
     shallow = np.array([(0, 0), *((b.text.count(" ") + 1, b.link_density) for b in blocks), (0, 0)])
-    places = np.array([block.place[2:] for block in blocks], float).reshape(-1, 3)
-    _, in_furniture, mark = places.T
-    outside_content = mark < mark[in_furniture == 0].max(initial=0)
-    return np.column_stack((shallow[1:-1], shallow[:-2], shallow[2:], places, outside_content))
+    own, previous, following = shallow[1:-1], shallow[:-2], shallow[2:]
+    is_heading, furniture, mark = np.array([block.place[3:] for block in blocks]).reshape(-1, 3).T
+    wrappers = furniture[(mark > 0) | (own[:, 0] >= 25)].min() if mark.any() else 0
+    in_furniture = furniture > wrappers
+    outside = mark < mark[~in_furniture].max(initial=0)
+    return np.column_stack((own, previous, following, is_heading, mark, in_furniture, outside))
 
 
 def _text_runs(html: str) -> Iterator[tuple[str, Place | None]]:
     """Each run of text with its place, and no place at the edges of blocks.
 
-    An end tag closes all that was left open inside its element, and a stray one is ignored.
+    An end tag closes all that was left open inside its element, and a stray one is ignored. A
+    paragraph also ends where another block begins.
     """
     stack, open_tags, position = [Place()], Counter(), 0
     for markup in _MARKUP.finditer(html):
@@ -131,12 +147,12 @@ def _text_runs(html: str) -> Iterator[tuple[str, Place | None]]:
         position, tag = markup.end(), (markup["tag"] or "").lower()
         if tag in _BLOCK or tag == "br":
             yield " ", stack[-1] if tag == "br" else None
-        if markup["end"]:
-            closed = None if open_tags[tag] else tag
-            while closed != tag:
-                open_tags[closed := stack.pop().tag] -= 1
-        elif tag and tag not in _VOID:
-            stack.append(stack[-1].enter(tag, markup["attributes"].lower()))
+        closing = tag if markup["end"] else "p" if tag in _BLOCK else None
+        remaining = open_tags[closing] - 1
+        while open_tags[closing] > max(remaining, 0):
+            open_tags[stack.pop().tag] -= 1
+        if tag and tag not in _VOID and not markup["end"] and tag not in _UNSEEN:
+            stack.append(stack[-1].enter(tag, markup["attributes"]))
             open_tags[tag] += 1
     if text := _decoded(html[position:]):
         yield text, stack[-1]
@@ -145,4 +161,6 @@ def _text_runs(html: str) -> Iterator[tuple[str, Place | None]]:
 
 def _decoded(text: str) -> str:
     """Python refuses to read a number of thousands of digits, which names no character anyway."""
-    return unescape(re.sub(r"&#\d{100,};?", "�", text)) if "&" in text else text
+    if "&" not in text:
+        return text
+    return unescape(re.sub(r"&#\d{100,};?", "\N{REPLACEMENT CHARACTER}", text))

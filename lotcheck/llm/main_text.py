@@ -47,12 +47,9 @@ def _label_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     for page in (row for batch in batches for row in batch.to_pylist()):
         blocks, main_text = text_blocks(page["html"]), f" {' '.join(page['main_text'].split())} "
         offsets = np.arange(len(blocks) + 1) * len(FEATURES)
-        yield pa.record_batch(
-            {
-                "features": as_lists(block_features(blocks).ravel(), offsets),
-                "is_main": pa.array([f" {block.text} " in main_text for block in blocks], pa.bool_()),
-            }
-        )
+        features = as_lists(block_features(blocks).ravel(), offsets)
+        is_main = pa.array([f" {block.text} " in main_text for block in blocks], pa.bool_())
+        yield pa.record_batch({"features": features, "is_main": is_main})
 
 
 def _extract(tree: Tree, htmls: pa.Array) -> pa.Array:
