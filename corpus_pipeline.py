@@ -65,7 +65,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, token_folder: str | None = None) -> DataFrame:
-    """Apply the stages to ``documents``. Without a folder, the shards last as long as the session."""
+    """Apply the stages to ``documents``. Without a folder, the shards end with the session."""
     *filters, (_, write) = STAGES
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in filters:

@@ -72,7 +72,8 @@ def find_leaks(docs: DataFrame, items: DataFrame, matching: Matching = Matching(
     slices = ceil(size / matching.slice_bytes)
     found = [no_rows(docs.sparkSession, _LEAKS)]
     for number in range(slices):
-        index = _Index(items.where(f"pmod(xxhash64(item_id, text), {slices}) = {number}").toArrow(), matching)
+        some_items = items.where(f"pmod(xxhash64(item_id, text), {slices}) = {number}")
+        index = _Index(some_items.toArrow(), matching)
         index.choose_seeds(_word_counts(texts, index.vocabulary))
         found.append(materialize(texts.mapInArrow(index.search, _LEAKS)))
     return stack(found).distinct()
@@ -136,7 +137,7 @@ class _Index:
         self.vocabulary = np.unique(self.words)
 
     def choose_seeds(self, counts: np.ndarray) -> None:
-        """``counts`` has the corpus's uses of each word of the vocabulary, and last of all others."""
+        """Index the n-grams that are surprising, given the corpus's ``_word_counts``."""
         n = self.matching.seed_words
         surprise = -np.log2((counts + 1) / (counts.sum() + len(counts)))
         before = np.r_[0, surprise[np.searchsorted(self.vocabulary, self.words)].cumsum()]
@@ -144,7 +145,8 @@ class _Index:
         item, place = owners(gram_offsets), ranges(0, np.diff(gram_offsets))
         start = self.offsets[item] + place
         bits = before[np.minimum(start + n, self.offsets[item + 1])] - before[start]
-        median = bits[np.lexsort((bits, item))][(gram_offsets[item] + gram_offsets[item + 1] - 1) // 2]
+        middle = (gram_offsets[item] + gram_offsets[item + 1] - 1) // 2
+        median = bits[np.lexsort((bits, item))][middle]
         long_enough = np.diff(self.offsets)[item] >= max(n, self.matching.min_item_words)
         seeds = np.flatnonzero(long_enough & (bits >= np.minimum(median, self.matching.seed_bits)))
         seeds = seeds[np.argsort(grams[seeds], kind="stable")]
@@ -191,7 +193,9 @@ def _word_counts(texts: DataFrame, vocabulary: np.ndarray) -> np.ndarray:
     return np.bincount(totals["word"].to_numpy(), totals["uses"].to_numpy(), len(vocabulary) + 1)
 
 
-def _count_words(vocabulary: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_words(
+    vocabulary: np.ndarray, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     counts = np.zeros(len(vocabulary) + 1, np.int64)
     for texts in (batch["text"][rows] for batch in batches for rows in chunks(batch["text"])):
         hashes = plain_words(texts).hashes()

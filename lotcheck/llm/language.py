@@ -15,6 +15,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -37,7 +38,7 @@ class Automaton(NamedTuple):
     edges: np.ndarray
 
     def phrase_ends(self, columns: np.ndarray, active: np.ndarray) -> np.ndarray:
-        """Parse the ``columns`` side by side, the first ``active[i]`` of them reaching row ``i``."""
+        """Parse the ``columns`` side by side, the first ``active[i]`` reaching row ``i``."""
         state, byte, target = self.edges.T
         alphabet = byte[state == 0]
         code = np.zeros(256, np.int32)
@@ -118,7 +119,7 @@ def count_phrases(automata: list[Automaton], texts: pa.Array) -> np.ndarray:
     order = np.argsort(-lengths)
     active = np.searchsorted(-lengths[order], -np.arange(lengths.max(initial=0)))
     padded = np.concatenate((data, np.zeros(_PARSED_BYTES, np.uint8)))
-    columns = np.lib.stride_tricks.sliding_window_view(padded, _PARSED_BYTES)[starts[order]].T.copy()
+    columns = sliding_window_view(padded, _PARSED_BYTES)[starts[order]].T.copy()
     ends = (automaton.phrase_ends(columns, active) for automaton in automata)
     return np.array([parts + np.bincount(text[order], each, len(texts)) for each in ends])
 

@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from lotcheck.functions.sql import record
 from lotcheck.llm.arrays import per_text
 from lotcheck.llm.flow import Source, capped_targets, cheapest_flow, source_order
 from lotcheck.llm.rows import ROW, unwrapped, wrapped
@@ -26,8 +27,8 @@ from lotcheck.scratch import materialize
 
 Weights = Mapping[Source, float] | Callable[[Sequence[Source]], Mapping[Source, float]]
 
-_PLAN = """sources array<string>, pattern long, pattern_size long, buckets long,
-    stretches array<struct<source: string, source_size: long, target: double, low: long, high: long>>"""
+_PLAN = """sources array<string>, pattern long, pattern_size long, buckets long, stretches
+    array<struct<source: string, source_size: long, target: double, low: long, high: long>>"""
 
 
 def count_words(text: Column) -> Column:
@@ -59,8 +60,8 @@ def plan_mix(
     sources are refused. Results depend on the rows and the ``seed``, but not on partitioning.
 
     A null source is a source like any other, and an empty array is none. A source without a weight
-    and a document whose size is null or not positive are never drawn. Repeated rows and rows without
-    a ``doc_id`` each count as a document. An empty table stays empty.
+    and a document whose size is null or not positive are never drawn. Repeated rows and rows
+    without a ``doc_id`` each count as a document. An empty table stays empty.
     """
     is_list = docs.select(sources).dtypes[0][1].startswith("array")
     names = F.coalesce(F.col(sources), F.array(F.lit(None))) if is_list else F.array(sources)
@@ -71,7 +72,8 @@ def plan_mix(
         lot=F.xxhash64(F.lit(seed), "doc_id"),
     ).withColumn("lot", F.xxhash64("lot", "size"))
     sizes = materialize(rows.drop(ROW))
-    patterns = aggregate(sizes, ["sources"], size="sum(size)", docs="count(*)").take(max_patterns + 1)
+    totals = aggregate(sizes, ["sources"], size="sum(size)", docs="count(*)")
+    patterns = totals.take(max_patterns + 1)
     if len(patterns) > max_patterns:
         raise ValueError(f"the documents have more than {max_patterns} distinct sets of sources")
     plan = docs.sparkSession.createDataFrame(_route(patterns, weights, budget, max_epochs), _PLAN)
@@ -85,20 +87,20 @@ def plan_mix(
     bucket_starts = bucket_sizes.selectExpr(
         "pattern", "bucket", "sum(size) OVER (PARTITION BY pattern ORDER BY bucket) - size AS start"
     )
-    end = "start + sum(size) OVER (PARTITION BY pattern, bucket ORDER BY lot ROWS UNBOUNDED PRECEDING)"
+    so_far = "sum(size) OVER (PARTITION BY pattern, bucket ORDER BY lot ROWS UNBOUNDED PRECEDING)"
     placed = in_buckets(rows).join(bucket_starts, ["pattern", "bucket"])
-    placed = placed.withColumn("middle", F.expr(f"{end} - (size + 1) DIV 2"))
+    placed = placed.withColumn("middle", F.expr(f"start + {so_far} - (size + 1) DIV 2"))
     # A stretch takes a document once for every epoch in which it covers the middle token.
     passes = "(s.{} + pattern_size - middle - 1) DIV pattern_size".format
     copies = f"IF(size > 0, {passes('high')} - {passes('low')}, 0)"
-    draws = F.expr(
-        f"""transform(stretches, s -> named_struct(
-            'source', s.source, 'source_size', s.source_size, 'target', s.target, 'copies', {copies}))"""
-    )
+    draw = record(source="s.source", source_size="s.source_size", target="s.target", copies=copies)
+    draws = F.expr(f"transform(stretches, s -> {draw})")
     return unwrapped(placed.join(F.broadcast(plan), "pattern"), draws=draws)
 
 
-def mix(docs: DataFrame, weights: Weights, size: Column, sources: str = "source", **options) -> DataFrame:
+def mix(
+    docs: DataFrame, weights: Weights, size: Column, sources: str = "source", **options: int
+) -> DataFrame:
     """The mixed corpus: every row as often as :func:`plan_mix` draws it, with these options."""
     rows = wrapped(docs, doc_id=F.col("doc_id"), source=F.col(sources), size=size)
     planned = plan_mix(rows, weights, F.col("size"), **options)
@@ -106,7 +108,9 @@ def mix(docs: DataFrame, weights: Weights, size: Column, sources: str = "source"
     return unwrapped(planned.selectExpr(ROW, f"explode(array_repeat(0, {copies}))"))
 
 
-def _route(patterns: list[Row], weights: Weights, budget: int | None, max_epochs: int) -> list[tuple]:
+def _route(
+    patterns: list[Row], weights: Weights, budget: int | None, max_epochs: int
+) -> list[tuple]:
     """The rows of the plan: for each pattern, the stretch of its order that each source takes."""
     patterns = sorted(patterns, key=lambda pattern: list(map(source_order, pattern.sources)))
     sizes = {tuple(pattern.sources): pattern.size for pattern in patterns}
@@ -117,7 +121,8 @@ def _route(patterns: list[Row], weights: Weights, budget: int | None, max_epochs
         weights = weights(sorted(source_sizes, key=source_order))
     budget = sum(sizes.values()) if budget is None else budget
     targets = capped_targets(source_sizes, weights, budget, max_epochs)
-    flow = cheapest_flow(sizes, {name: round(tokens) for name, tokens in targets.items()}, max_epochs)
+    quotas = {name: round(tokens) for name, tokens in targets.items()}
+    flow = cheapest_flow(sizes, quotas, max_epochs)
 
     plan = []
     for number, (names, size, docs) in enumerate(patterns):

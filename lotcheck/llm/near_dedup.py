@@ -166,7 +166,8 @@ def _open_neighbourhoods(members: DataFrame, candidates: DataFrame, roots: DataF
     )
     unsettled = lookup_join(labelled, materialize(buckets.where("is_open")), ["bucket"], "inner")
     texts = candidates.select("doc_id", "n_shingles", "text")
-    return materialize(unsettled.select("main", "doc_id", "component").distinct().join(texts, "doc_id"))
+    once_each = unsettled.select("main", "doc_id", "component").distinct()
+    return materialize(once_each.join(texts, "doc_id"))
 
 
 def _without_loners(unsettled: DataFrame, tasks: _Tasks) -> DataFrame:
@@ -182,7 +183,7 @@ def _without_loners(unsettled: DataFrame, tasks: _Tasks) -> DataFrame:
     shingles = lookup_join(rows, crowded, ["main"], "left_semi").mapInArrow(
         tasks.list_shingles, "main long, component long, version long, shingles array<long>"
     )
-    shingles = materialize(shingles).selectExpr("* EXCEPT (shingles)", "explode(shingles) AS shingle")
+    shingles = materialize(shingles).withColumn("shingle", F.explode("shingles")).drop("shingles")
     spread = aggregate(shingles, ["main", "shingle"], shared="min(component) < max(component)")
     counts = aggregate(
         lookup_join(shingles, spread, ["main", "shingle"], "inner"),
@@ -274,8 +275,9 @@ class _Tasks:
                 others = others[(bands[others] == bands[one]).any(axis=1)]
                 if not len(others):
                     continue
-                guess = estimate_jaccard(registers[one], sizes[one], registers[others], sizes[others])
-                others = self._confirmed(shingles, offsets, one, others[guess >= cutoff])
+                sketches = registers[one], sizes[one], registers[others], sizes[others]
+                others = others[estimate_jaccard(*sketches) >= cutoff]
+                others = self._confirmed(shingles, offsets, one, others)
                 joined = np.unique(component[others])
                 yield from ((component[one], other) for other in joined)
                 component[start:end][np.isin(component[start:end], joined)] = component[one]
@@ -284,7 +286,8 @@ class _Tasks:
         self, shingles: np.ndarray, offsets: np.ndarray, one: int, others: np.ndarray
     ) -> np.ndarray:
         """Those of the other sets that reach the threshold with this one, in exact arithmetic."""
-        own, sizes = shingles[offsets[one] : offsets[one + 1]], offsets[others + 1] - offsets[others]
+        own = shingles[offsets[one] : offsets[one + 1]]
+        sizes = offsets[others + 1] - offsets[others]
         theirs = shingles[ranges(offsets[others], sizes)]
         is_shared = own.take(np.searchsorted(own, theirs), mode="clip") == theirs
         common = np.add.reduceat(is_shared, offsets_of(sizes)[:-1], dtype=np.int64)

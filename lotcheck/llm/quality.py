@@ -20,7 +20,14 @@ from lotcheck.llm.training import labelled_sample
 from lotcheck.llm.words import lower_ascii, spaced_words
 
 # Kinds of bytes, for word shapes. Kind 0 is lower-case letters and everything outside ASCII.
-_KINDS = (b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"0123456789", b".,;:", b"!?", b"\"'()-", b"#$%&*+/<=>@[\\]^_`{|}~")
+_KINDS = (
+    b"ABCDEFGHIJKLMNOPQRSTUVWXYZ",
+    b"0123456789",
+    b".,;:",
+    b"!?",
+    b"\"'()-",
+    b"#$%&*+/<=>@[\\]^_`{|}~",
+)
 _KIND_OF = sum(np.isin(np.arange(256), list(kind)) * n for n, kind in enumerate(_KINDS, 1))
 _SHAPES = 2 * (len(_KINDS) + 1) ** 3
 _WORD_TERMS = 768
@@ -40,9 +47,10 @@ class QualityModel(NamedTuple):
     def score(self, texts: pa.Array) -> pa.Array:
         latent = _unit(_term_weights(texts) @ self.projection)
         blocks = np.split(latent, range(_DOCUMENTS_PER_BLOCK, len(latent), _DOCUMENTS_PER_BLOCK))
-        return pa.array(np.concatenate([self._vote(block) for block in blocks]))
+        return pa.array(np.concatenate([self.vote(block) for block in blocks]))
 
-    def _vote(self, block: np.ndarray) -> np.ndarray:
+    def vote(self, block: np.ndarray) -> np.ndarray:
+        """The scores of a block of unit vectors, from their exact cosines with all examples."""
         if not len(self.labels):
             return np.full(len(block), 0.5)
         cosines = block @ self.vectors.T

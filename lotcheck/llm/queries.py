@@ -54,7 +54,8 @@ def cyclic_weights(sources: Sequence[Source]) -> dict[Source, int]:
 
 def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document is 50-byte strings that an earlier one has, and what remains."""
-    return remove_repeats(read_table(spark, data_dir, "documents").select("doc_id", "text")).selectExpr(
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return remove_repeats(documents).selectExpr(
         "doc_id",
         "bigint(nvl(octet_length(text), 0)) AS n_bytes",
         "aggregate(removed_spans, 0L, (total, span) -> total + span.end - span.start) AS n_removed",
@@ -91,7 +92,8 @@ def write_and_verify(docs: DataFrame, folder: str, tokenizer_dir: str | None = N
 
 def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document holds a benchmark item, verbatim or edited, and which one best."""
-    marked = mark_leaks(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    documents = read_table(spark, data_dir, "documents")
+    marked = mark_leaks(documents, read_table(spark, data_dir, "benchmark"))
     return marked.select("doc_id", "contaminated", "n_items", "item_id", "score")
 
 
@@ -118,7 +120,8 @@ def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each page's article as plain text."""
-    pages = extract_main_text(read_table(spark, data_dir, "pages"), fit_extractor(example_pages(spark)))
+    tree = fit_extractor(example_pages(spark))
+    pages = extract_main_text(read_table(spark, data_dir, "pages"), tree)
     return pages.selectExpr("page_id", "url", "text", "bigint(length(text)) AS n_chars")
 
 
@@ -132,8 +135,8 @@ def quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mixing(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document a mix of the corpus's size takes, in at most three epochs."""
     documents = read_table(spark, data_dir, "documents")
-    sized = materialize(documents.select("doc_id", "source", count_words(F.col("text")).alias("size")))
-    return plan_mix(sized, cyclic_weights, F.col("size")).selectExpr(
+    sized = documents.select("doc_id", "source", count_words(F.col("text")).alias("size"))
+    return plan_mix(materialize(sized), cyclic_weights, F.col("size")).selectExpr(
         "doc_id",
         "size",
         "draws[0].source_size AS source_size",
@@ -148,8 +151,8 @@ def _in_fold(fold: int, of: int) -> Column:
 
 
 def _verdicts(scored: DataFrame, held_out: Column) -> DataFrame:
-    predicted = (F.col("score") >= DECISION_THRESHOLD).cast("int")
-    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+    predicted = (F.col("score") >= DECISION_THRESHOLD).cast("int").alias("predicted")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted)
 
 
 def _checksums(lists: pa.Array) -> pa.Array:

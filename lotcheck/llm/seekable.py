@@ -67,7 +67,8 @@ def write_documents(
     end_frame()
 
     index = np.array(entries, INDEX_ENTRY)
-    packed = zstandard.ZstdCompressor(write_checksum=True).compress(bytes([id_bytes]) + index.tobytes())
+    content = bytes([id_bytes]) + index.tobytes()
+    packed = zstandard.ZstdCompressor(write_checksum=True).compress(content)
     frames.append((sink.write(_skippable(_INDEX_MAGIC, packed)), 0, _checksum(b"")))
     footer = struct.pack(_FOOTER, len(frames), _HAS_CHECKSUMS, _FOOTER_MAGIC)
     sink.write(_skippable(_SEEK_TABLE_MAGIC, np.array(frames, _FRAME_ENTRY).tobytes() + footer))

@@ -26,7 +26,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lotcheck.llm.arrays import (
@@ -74,7 +74,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 50, shard_bytes: int = 8 <<
     undecided = rows.where("doc_id IS NOT NULL").drop(ROW).withColumn("start", F.expr("0L"))
     repeats = [undecided.selectExpr("doc_id", "version", "start", "start AS end").limit(0)]
     while size := aggregate(undecided, size="sum(length(data))").first().size:
-        search = _Search.plan(docs, min_bytes, size, shard_bytes, attempt=len(repeats))
+        search = _Search.plan(docs.sparkSession, min_bytes, size, shard_bytes, attempt=len(repeats))
         found = materialize(search.run(undecided))
         repeats.append(found.where("data IS NULL").drop("data"))
         undecided = found.where("data IS NOT NULL").drop("end")
@@ -131,9 +131,10 @@ class _Search:
     max_salts: int
 
     @classmethod
-    def plan(cls, docs: DataFrame, window: int, size: int, shard_bytes: int, attempt: int) -> _Search:
+    def plan(
+        cls, spark: SparkSession, window: int, size: int, shard_bytes: int, attempt: int
+    ) -> _Search:
         """Short hashes keep the first pass small. Later ones have far more anchors per byte."""
-        spark = docs.sparkSession
         first = attempt == 1
         shards = ceil(size / shard_bytes * (1 if first else 8))
         return cls(
@@ -275,8 +276,9 @@ class _Search:
         intervals, sizes = runs(*(loads[order + shift] for shift in shifts))
         repeated = doc_id[piece] > np.minimum.reduceat(doc_id[piece], intervals).repeat(sizes)
         has_original = np.logical_or.reduceat(original[piece], intervals).repeat(sizes)
+        undecided = partial[piece] & ~repeated & ~has_original
 
-        for chosen, decided in ((repeated, True), (partial[piece] & ~repeated & ~has_original, False)):
+        for chosen, decided in ((repeated, True), (undecided, False)):
             marks = np.zeros(len(data) + 1, bool)
             marks[order[chosen] + 1] = True
             first, after = np.flatnonzero(marks[1:] != marks[:-1]).reshape(-1, 2).T

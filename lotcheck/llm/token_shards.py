@@ -43,7 +43,7 @@ def write_token_shards(
     shard_bytes: int = 64 << 20,
     frame_bytes: int = 64 << 10,
 ) -> DataFrame:
-    """Encode each ``text``, append ``end_id``, write by ascending ``doc_id``, and give the manifest.
+    """Encode each ``text``, add ``end_id``, write in ``doc_id`` order, and give the manifest.
 
     A shard holds about ``shard_bytes`` of text, and a frame ``frame_bytes`` of ids or one longer
     document. ``folder`` must have no manifest yet, and be on a file system that executors reach
@@ -159,7 +159,9 @@ def _may_hold(shard: dict, wanted: np.ndarray) -> bool:
     return first is not None and wanted.searchsorted(first) < wanted.searchsorted(last, "right")
 
 
-def _read_shard(file: TokenFile, shard: dict, wanted: np.ndarray | None) -> Iterator[pa.RecordBatch]:
+def _read_shard(
+    file: TokenFile, shard: dict, wanted: np.ndarray | None
+) -> Iterator[pa.RecordBatch]:
     entries = np.arange(len(file.index))
     if wanted is not None:
         entries = entries[np.isin(file.index["doc_id"], wanted) & file.index["has_id"]]

@@ -115,14 +115,11 @@ def fit_toxicity(
     swapper = IdentitySwapper(identity_terms)
     vocabulary, evidence = _choose_vocabulary(examples, swapper, max_features)
     text = F.col("text")
-    table = examples.select(
-        "doc_id",
-        "label",
-        per_text(lambda texts: _as_rows(vocabulary.features(texts)), _SPARSE_ROW, text).alias("x"),
-        per_text(partial(_swap_effects, vocabulary, swapper), f"array<{_SPARSE_ROW}>", text).alias("swaps"),
-    )
+    rows = per_text(lambda texts: _as_rows(vocabulary.features(texts)), _SPARSE_ROW, text)
+    effects = per_text(partial(_swap_effects, vocabulary, swapper), f"array<{_SPARSE_ROW}>", text)
+    table = examples.select("doc_id", "label", rows.alias("features"), effects.alias("swaps"))
     table = table.toArrow().sort_by("doc_id")
-    features = _from_rows(table["x"], len(evidence))
+    features = _from_rows(table["features"], len(evidence))
     swaps = _from_rows(pc.list_flatten(table["swaps"]), len(evidence))
     # A term is the dearer the weaker its own link to the label, so that chance ones stay out.
     costs = sparsity * np.sqrt(evidence.max(initial=1) / np.maximum(evidence, 1))
@@ -174,6 +171,10 @@ def _terms(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(texts), np.concatenate(terms).view(np.int64)
 
 
+def _count_words(texts: pa.Array) -> pa.Array:
+    return pa.array(np.diff(plain_words(texts).offsets))
+
+
 def _count_terms(texts: pa.Array) -> pa.Array:
     text, terms = _terms(plain_words(texts))
     order = np.lexsort((terms, text))
@@ -186,7 +187,7 @@ def _choose_vocabulary(
     examples: DataFrame, swapper: IdentitySwapper, size: int
 ) -> tuple[Vocabulary, np.ndarray]:
     """The identity terms and the terms most tied to the label, with their chi-squared values."""
-    words = per_text(lambda texts: pa.array(np.diff(plain_words(texts).offsets)), "long", F.col("text"))
+    words = per_text(_count_words, "long", F.col("text"))
     toxic, clean, clean_words = aggregate(
         examples.select("label", words.alias("words")),
         toxic="count_if(label = 1)",
@@ -220,10 +221,10 @@ def _swap_effects(vocabulary: Vocabulary, swapper: IdentitySwapper, texts: pa.Ar
         own = swapper.pairs(texts[text].as_py())
         counts[text] = len(own)
         pairs += own
-    old, new = (vocabulary.features(pa.array([p[side] for p in pairs], pa.string())) for side in (0, 1))
-    change = Sparse(
-        np.r_[old.row, new.row], np.r_[old.column, new.column], np.r_[-old.value, new.value], old.shape
-    )
+    sides = (pa.array([pair[side] for pair in pairs], pa.string()) for side in (0, 1))
+    old, new = map(vocabulary.features, sides)
+    cells = np.r_[old.row, new.row], np.r_[old.column, new.column]
+    change = Sparse(*cells, np.r_[-old.value, new.value], old.shape)
     return as_lists(_as_rows(change), offsets_of(counts))
 
 
@@ -259,7 +260,8 @@ def _minimise(
     for done in range(_FIT_STEPS):
         errors = _sigmoid(features.times(ahead[:-1]) + ahead[-1]) - labels
         unfairness = 2 * fairness * swaps.transposed_times(swaps.times(ahead[:-1]))
-        moved = ahead - steps * np.append(features.transposed_times(errors) + unfairness, errors.sum())
+        gradient = np.append(features.transposed_times(errors) + unfairness, errors.sum())
+        moved = ahead - steps * gradient
         previous, current = current, moved - np.clip(moved, -shrink, shrink)
         ahead = current + done / (done + 3) * (current - previous)
     return current[:-1], float(current[-1])
