@@ -20,7 +20,10 @@ Tree = Split | bool
 
 
 def grow_tree(features: np.ndarray, labels: np.ndarray, depth: int, min_leaf: int) -> Tree:
-    """Split greedily on Gini impurity. Ties go to the earlier feature, and a tied leaf is true."""
+    """Split greedily on Gini impurity, and keep a subtree only if it saves ``min_leaf`` errors.
+
+    Ties go to the earlier feature, and a tied leaf is true.
+    """
     majority = bool(2 * labels.sum() >= len(labels))
     if not depth or len(labels) < 2 * min_leaf or labels.all() or not labels.any():
         return majority
@@ -36,9 +39,9 @@ def grow_tree(features: np.ndarray, labels: np.ndarray, depth: int, min_leaf: in
         return majority
     sides = np.split(order[feature], [place + 1])
     branches = (grow_tree(features[rows], labels[rows], depth - 1, min_leaf) for rows in sides)
-    at_most, above = branches
-    threshold = float(values[feature, place : place + 2].mean())
-    return at_most if at_most == above else Split(int(feature), threshold, at_most, above)
+    split = Split(int(feature), float(values[feature, place : place + 2].mean()), *branches)
+    saved = (labels != majority).sum() - (labels != predict(split, features)).sum()
+    return split if saved >= min_leaf else majority
 
 
 def predict(tree: Tree, features: np.ndarray) -> np.ndarray:

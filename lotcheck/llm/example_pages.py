@@ -1,7 +1,7 @@
 """A small labelled table of invented pages, for extracting text when no labels are at hand.
 
-Each page puts an article into one of the usual layouts, from semantic HTML to bare tables. Only
-the lengths and the markup of the blocks matter, so their words are numbered fillers.
+Each page surrounds an article with some of the usual furniture, in markup that ranges from semantic
+HTML to bare tables. Only the lengths and markup of blocks matter, so words are numbered fillers.
 """
 
 from __future__ import annotations
@@ -13,41 +13,44 @@ from random import Random
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-# In the templates, {a-b} is a run of a to b words.
-_PARTS = {
-    "menu": "<ul>" + '<li><a href="/">{1-3}</a></li>' * 4 + "</ul>",
-    "teasers": "<h3>{1-3}</h3>" + '<p><a href="/">{4-14}</a></p>' * 2,
-    "legal": '<p>{2-9} <a href="/">{1-3}</a></p>',
-    "remarks": "<h3>{1-2}</h3>" + "<div><b>{1-2}</b><p>{3-70}</p></div>" * 2,
-    "signup": "<form><p>{3-20}</p><label>{1-3}</label><input><button>{1-2}</button></form>",
-}
-_LAYOUTS = (
-    "<header><h1>{1-4}</h1><p>{3-15}</p></header><nav>[menu]</nav><main>"
-    '<article>[article]</article><section id="comments">[remarks]</section></main>'
-    "<aside><p>{10-60}</p>[teasers]</aside><footer><p>{5-50}</p></footer>",
-    "<div>[menu]</div><div>{3-45}</div><article>[article]</article><div>[remarks]</div>[legal]",
-    '<nav>[menu]</nav><article>[article]<div class="ad">{3-40}</div>[signup]'
-    '<div class="comments">[remarks]</div><footer>{3-20}</footer></article>[legal]',
-    "<div>{5-40}</div>[menu]<main>[article]</main><div>{5-60}</div>[teasers][legal]",
-    '<div class="cookie-notice">{10-45}</div><div id="menu">[menu]</div><div id="content">[article]'
-    '</div><div class="sidebar"><p>{10-50}</p>[teasers]</div><div>{3-30}</div>',
-    '<div class="header">{2-12}</div>[menu]<div class="promo">{5-40}</div><div>[article]</div>'
-    '<div class="comments">[remarks]</div>[signup]<div class="footer">{4-40}</div>',
-    "<div>{1-5}</div>[menu]<div>[article]</div>[menu][legal]",
-    "<table><tr><td>[teasers][menu]</td><td>[article]</td><td>[menu]</td></tr></table><p>{2-9}</p>",
-)
+# In these templates, {a-b} is a run of a to b words.
 _ARTICLE_BLOCKS = (
     "<p>{25-150}</p>",
     "<p>{15-60}</p>",
     "<p>{1-14}</p>",
     '<p>{6-40} <a href="/">{1-5}</a> {4-30}</p>',
+    '<p>{15-60}</p><p><a href="/">{2-12}</a> {0-2}</p><p>{5-40}</p>',
     "<h2>{1-8}</h2><p>{15-90}</p>",
     "<ul><li>{1-15}</li><li>{1-15}</li></ul>",
     "<blockquote>{5-40}</blockquote>",
 )
+_MENU = "<ul>" + '<li><a href="/">{1-3}</a></li>' * 4 + "</ul>"
+_TEASERS = "<h3>{1-3}</h3>" + '<p><a href="/">{4-14}</a></p>' * 2
+_REMARKS = "<h3>{1-2}</h3>" + "<div><b>{1-2}</b><p>{3-70}</p></div>" * 2
+
+# Furniture that its markup gives away, that its links do, and that only its place does.
+_MARKED = (
+    "<header><h1>{1-4}</h1><p>{3-15}</p></header>",
+    f"<nav>{_MENU}</nav>",
+    f"<aside><p>{{10-60}}</p>{_TEASERS}</aside>",
+    f'<section id="comments">{_REMARKS}</section>',
+    '<div class="ad">{3-40}</div>',
+    "<form><p>{3-20}</p><label>{1-3}</label><input><button>{1-2}</button></form>",
+    "<footer><p>{5-50}</p></footer>",
+)
+_LINKED = (_MENU, _TEASERS, f"<div>{{1-5}}</div>{_MENU}", f"{_MENU}<p>{{2-9}}</p>")
+_UNMARKED = ("<div>{3-60}</div>", f"<div>{_REMARKS}</div>")
+
+# What encloses an article, and the furniture that may stand inside and outside of that.
+_LAYOUTS = (
+    ("<article>{}</article>", (*_MARKED[1:], _MENU), _MARKED + _LINKED + _UNMARKED * 2),
+    ("<main>{}</main>", (*_MARKED[1:], _MENU), _MARKED + _LINKED + _UNMARKED * 2),
+    ("<div>{}</div>", (), _MARKED + _LINKED),
+    ("<table><tr><td>{}</td></tr></table>", (), _LINKED),
+)
 
 
-def example_pages(spark: SparkSession, pages_per_layout: int = 25) -> DataFrame:
+def example_pages(spark: SparkSession, pages_per_layout: int = 75) -> DataFrame:
     """Rows of ``html`` and ``main_text``, the same on every call."""
     random, numbers = Random(0), count()
 
@@ -55,14 +58,14 @@ def example_pages(spark: SparkSession, pages_per_layout: int = 25) -> DataFrame:
         length = random.randint(int(run[1]), int(run[2]))
         return " ".join(f"w{next(numbers)}" for _ in range(length))
 
-    def filled(template: str) -> str:
-        whole = re.sub(r"\[(\w+)]", lambda part: _PARTS.get(part[1], part[0]), template)
-        return re.sub(r"\{(\d+)-(\d+)}", filler, whole)
+    def some(parts: tuple[str, ...], least: int, most: int) -> str:
+        chosen = random.choices(parts, k=random.randint(least, most)) if parts else ()
+        return re.sub(r"\{(\d+)-(\d+)}", filler, "".join(chosen))
 
     pages = []
-    for layout in _LAYOUTS * pages_per_layout:
-        body = random.choices(_ARTICLE_BLOCKS, k=random.randint(1, 8))
-        article = filled("<h1>{1-14}</h1>" + "".join(body))
-        main_text = " ".join(re.findall(r"w\d+", article))
-        pages.append({"html": filled(layout).replace("[article]", article), "main_text": main_text})
+    for enclosure, inside, outside in _LAYOUTS * pages_per_layout:
+        article = some(("<h1>{1-14}</h1>",), 1, 1) + some(_ARTICLE_BLOCKS, 1, 8)
+        middle = enclosure.format(article + some(inside, 0, 1))
+        html = some(outside, 0, 3) + middle + some(outside, 0, 3)
+        pages.append({"html": html, "main_text": " ".join(re.findall(r"w\d+", article))})
     return spark.createDataFrame(pa.Table.from_pylist(pages))
