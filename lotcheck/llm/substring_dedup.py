@@ -69,9 +69,9 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 50, shard_bytes: int = 8 <<
     """
     if min_bytes < 8:
         raise ValueError("min_bytes must be at least 8")
-    data = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
-    rows = wrapped(docs, doc_id=F.col("doc_id").cast("long"), version=F.xxhash64(data), data=data)
-    undecided = rows.where("doc_id IS NOT NULL").drop(ROW).withColumn("start", F.expr("0L"))
+    rows = wrapped(docs, doc_id=F.col("doc_id").cast("long"), version=F.xxhash64("text"))
+    data = f"nvl(binary({ROW}.text), X'') AS data"
+    undecided = rows.dropna(subset="doc_id").selectExpr("doc_id", "version", "0L AS start", data)
     repeats = [undecided.selectExpr("doc_id", "version", "start", "start AS end").limit(0)]
     while size := aggregate(undecided, size="sum(length(data))").first().size:
         search = _Search.plan(docs.sparkSession, min_bytes, size, shard_bytes, attempt=len(repeats))
@@ -79,7 +79,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 50, shard_bytes: int = 8 <<
         repeats.append(found.where("data IS NULL").drop("data"))
         undecided = found.where("data IS NOT NULL").drop("end")
     marked = rows.join(_merged(stack(repeats)), ["doc_id", "version"], "left")
-    marked = marked.withColumn("spans", F.coalesce("spans", F.array()))
+    marked = marked.selectExpr(ROW, data, "nvl(spans, array()) AS spans")
     between_spans = """zip_with(
         array_prepend(spans.end, 0L), array_append(spans.start, bigint(length(data))),
         (start, end) -> string(substring(data, int(start + 1), int(end - start))))"""
@@ -271,9 +271,9 @@ class _Search:
         order = suffix_arrays(data, offsets[offsets_of(pieces)])
         piece_at = owners(offsets)
         order = order[order + self.window <= offsets[1:][piece_at[order]]]
-        loads, piece = eight_bytes_at(data), piece_at[order]
+        loads, piece = eight_bytes_at(data).copy(), piece_at[order]
         shifts = [*range(0, self.window - 8, 8), self.window - 8]
-        intervals, sizes = runs(*(loads[order + shift] for shift in shifts))
+        intervals, sizes = runs(*(loads[shift:][order] for shift in shifts))
         repeated = doc_id[piece] > np.minimum.reduceat(doc_id[piece], intervals).repeat(sizes)
         has_original = np.logical_or.reduceat(original[piece], intervals).repeat(sizes)
         undecided = partial[piece] & ~repeated & ~has_original

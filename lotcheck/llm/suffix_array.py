@@ -7,6 +7,7 @@ many short texts, the lanes, are sorted side by side: each step handles one grou
 
 from __future__ import annotations
 
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -40,8 +41,9 @@ class _Groups:
         )
         self._lists = np.empty(2 * len(text), np.int64)
         self._listed = 0
-        by_first_byte = np.sort((owners(lanes) << 8 | text) << _BITS | np.arange(len(text)))
-        self._make(by_first_byte, np.arange(len(text)))
+        parts = [low + text[low:high].argsort(kind="stable") for low, high in pairwise(lanes)]
+        by_byte = np.concatenate(parts)
+        self._make((owners(lanes) << 8 | text[by_byte]) << _BITS | by_byte, np.arange(len(text)))
 
     def members(self, groups: np.ndarray) -> np.ndarray:
         """The suffixes of each group in turn, in text order."""
@@ -52,7 +54,8 @@ class _Groups:
     def promote(self, suffixes: np.ndarray, repeats: np.ndarray) -> None:
         """Move the suffixes to new groups just above their old ones, more repeats going higher."""
         keys = (self.of[suffixes] << _BITS | repeats) << _BITS | suffixes
-        keys.sort()
+        # The keys are in order of lanes already, which the stable sort makes use of.
+        keys.sort(kind="stable")
         starts, leaving = runs(keys >> 2 * _BITS)
         old = keys[starts] >> 2 * _BITS
         self.size[old] = staying = self.size[old] - leaving
