@@ -45,7 +45,7 @@ def run_all_sources(
     every source's status, and per channel what was set aside and why. The report
     ``source_summary`` has each source's rows and findings.
     """
-    store = Store(spark, output_folder)
+    source, store = Store(spark, input_folder), Store(spark, output_folder)
     pool = store.subfolder(POOL)
 
     def summary(outcome: Outcome) -> Builders:
@@ -53,7 +53,7 @@ def run_all_sources(
 
     routine = Routine("all-sources", BY_ID, Queueing.UNSEEN, (summary,))
     run = ValidationRun(store, run_time, routine, settings)
-    run.execute(lambda: pool_sources(read_sheets(Store(spark, input_folder)), uploads, exports, pool))
+    run.execute(lambda: pool_sources(read_sheets(source), uploads, exports, pool))
     return run
 
 

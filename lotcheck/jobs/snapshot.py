@@ -84,7 +84,7 @@ def publish(
 
 def _count_numbered_rows(sheets: Tables) -> dict[str, int]:
     """Each sheet's size. Rows without an id could not be routed, and are refused."""
-    ids = stack(sheets[name].selectExpr(f"{literal(name)} AS sheet", ROW_ID) for name in SHEET_NAMES)
+    ids = stack(sheets[n].selectExpr(f"{literal(n)} AS sheet", ROW_ID) for n in SHEET_NAMES)
     counts = aggregate(ids, ["sheet"], size="count(*)", numbered=f"count({ROW_ID})").collect()
     if faulty := sorted(row.sheet for row in counts if row.numbered < row.size):
         raise ValueError(f"{faulty[0]} has rows without a {ROW_ID}; load-tables can add one")

@@ -11,7 +11,12 @@ from lotcheck.operators.joins import lookup_join
 from lotcheck.schema import ROW_ID, Sheet, Tables
 from lotcheck.sheets import BAGS, BATCHES, EVENTS, SCANS, SHEETS
 
-_WEIGHTS = {BATCHES: "biochar_amount_kg", BAGS: "weight", EVENTS: "total_weight", SCANS: "bag_weight"}
+_WEIGHTS = {
+    BATCHES: "biochar_amount_kg",
+    BAGS: "weight",
+    EVENTS: "total_weight",
+    SCANS: "bag_weight",
+}
 
 _OUTCOME = (
     "CASE WHEN after IS NULL THEN 'deleted' WHEN kept_after THEN 'restored'"

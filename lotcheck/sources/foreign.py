@@ -87,7 +87,8 @@ def import_csv(spark: SparkSession, path: str, sheet: Sheet, line_breaks: bool =
 
 def _slot(field: Field) -> Sql:
     """The index of the field in a file's ``header``, or null."""
-    places = (f"nullif(array_position(header, {literal(n)}), 0)" for n in (field.name, field.header))
+    spellings = map(literal, (field.name, field.header))
+    places = (f"nullif(array_position(header, {name}), 0)" for name in spellings)
     return f"int(coalesce({', '.join(places)})) - 1"
 
 

@@ -208,7 +208,7 @@ def test_pieces_that_begin_inside_quoted_cells_are_read_right(spark, tmp_path):
         (False, ["B2", "B3", "B5", "B7"], [(f"{n}.csv", 5 - n, "unclosed_quote") for n in (2, 3)]),
     ],
 )
-def test_faulty_records_are_set_aside_with_a_reason(spark, tmp_path, line_breaks, loaded, set_aside):
+def test_faulty_records_are_set_aside_with_reasons(spark, tmp_path, line_breaks, loaded, set_aside):
     texts = ("B1,18,5,P1\nB2,20,P1", 'B3,20,P1\nB4,"20,P1\nB5,20,P1', 'B6,"20,P1\nB7,"21",P1')
     for number, text in enumerate(texts, start=1):
         (tmp_path / f"{number}.csv").write_text(f"bag_id,weight,production_id\n{text}\n")

@@ -153,7 +153,7 @@ def scans(monkeypatch):
     return seen
 
 
-def test_without_broadcasts_the_daily_run_reads_no_sheet_over_six_times(uncoalesced, edge_dir, scans):
+def test_the_daily_run_reads_no_sheet_over_six_times(uncoalesced, edge_dir, scans):
     runs.daily_validation_run(uncoalesced, edge_dir)
     assert all(0 < scans[sheet.name] <= 6 for sheet in SHEETS), scans
 

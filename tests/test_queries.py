@@ -105,7 +105,7 @@ def test_one_slip_of_any_kind_at_any_place_is_forgiven(spark, tmp_path):
     assert suggested.where("suggested_bag_id = 'AB-12'").count() == 6
 
 
-@pytest.mark.parametrize(("run_time", "kept"), [("", 1), ("2026-03-09", 1), ("2026-03-08T23:00", 0)])
+@pytest.mark.parametrize(("run_time", "kept"), [("", 1), ("2026-03-09", 1), ("2026-03-08T23", 0)])
 def test_the_caller_chooses_the_run_time_and_today_is_the_default(
     spark, tmp_path, monkeypatch, run_time, kept
 ):
