@@ -42,6 +42,7 @@ ANALYSIS = Routine("analysis", BY_ID, Queueing.REPLACE, (raw_profiles, analyses)
 
 def answers(run: ValidationRun) -> DataFrame:
     """One row that sums up a finished analysis run from what it stored; null for no answer."""
+    logged = run.log.of_run(run.job, run.run_time)
     names = (
         "missing_profile",
         "feedstock_efficiency",
@@ -52,7 +53,7 @@ def answers(run: ValidationRun) -> DataFrame:
     missing, efficiency, records, correlation = stored.values()
     worst = named(worst_record_id="record_id", worst_record_findings="findings")
     pieces = [
-        run.log.of_run(run.run_time).select("records_in", "records_clean", "anomalies_detected"),
+        logged.select("records_in", "records_clean", "anomalies_detected"),
         missing.select("missing_count"),
         production.best_feedstocks(efficiency),
         records.where("row_position = 1").selectExpr(*worst),
