@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lotcheck.llm.arrays import as_lists, flat_lists, owners, per_text
+from lotcheck.llm.arrays import owners, per_text
 from lotcheck.llm.training import labelled_sample
 from lotcheck.llm.words import lower_ascii, spaced_words
 
@@ -75,18 +75,23 @@ def fit_quality(
 
     At most ``max_examples`` of them are used, which bounds the fit and what is broadcast.
     """
-    terms = per_text(_term_lists, "array<float>", F.col("text")).alias("terms")
-    sample = labelled_sample(docs, labels, max_examples).select("doc_id", "label", terms)
-    examples = sample.toArrow().sort_by("doc_id")
-    matrix = flat_lists(examples["terms"])[0].reshape(-1, _TERMS)
-    rarity = 1 + np.log((1 + len(matrix)) / (1 + np.count_nonzero(matrix, axis=0)))
-    weighted = _unit(matrix * rarity.astype(np.float32))
-    _, axes = np.linalg.eigh(weighted.T @ weighted)
-    leading = axes[:, ::-1][:, : min(dimensions, len(matrix))]
-    projection = (rarity[:, None] * leading).astype(np.float32)
-    return QualityModel(
-        projection, _unit(matrix @ projection), examples["label"].to_numpy(), neighbours
-    )
+    terms = per_text(_packed_terms, "binary", F.col("text")).alias("terms")
+    sample = labelled_sample(docs, labels, max_examples)
+    examples = sorted(sample.select("doc_id", "label", terms).collect())
+    rows = [np.frombuffer(example.terms, np.float16) for example in examples]
+    holders = sum((row > 0 for row in rows), np.zeros(_TERMS, np.float32))
+    (used,) = holders.nonzero()
+    rarity = 1 + np.log((1 + len(rows)) / (1 + holders[used]))
+    matrix = np.empty((len(rows), len(used)), np.float32)
+    for weighted, row in zip(matrix, rows):
+        weighted[:] = _unit(row[used] * rarity)
+
+    _, axes = np.linalg.eigh(matrix.T @ matrix)
+    leading = axes[:, ::-1][:, : min(dimensions, len(rows))].copy()
+    projection = np.zeros((_TERMS, leading.shape[1]), np.float32)
+    projection[used] = rarity[:, None] * leading
+    marks = np.array([example.label for example in examples])
+    return QualityModel(projection, _unit(matrix @ leading), marks, neighbours)
 
 
 def score_quality(docs: DataFrame, model: QualityModel, output: str = "score") -> DataFrame:
@@ -127,9 +132,9 @@ def _term_weights(texts: pa.Array) -> np.ndarray:
     return np.sqrt(counts, dtype=np.float32).reshape(-1, _TERMS)
 
 
-def _term_lists(texts: pa.Array) -> pa.Array:
-    return as_lists(_term_weights(texts).ravel(), np.arange(len(texts) + 1) * _TERMS)
+def _packed_terms(texts: pa.Array) -> pa.Array:
+    return pa.array([row.tobytes() for row in _term_weights(texts).astype(np.float16)])
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
-    return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-12)
+    return vectors / np.maximum(np.linalg.norm(vectors, axis=-1, keepdims=True), 1e-12)
