@@ -8,17 +8,13 @@ accuracy can be read from the result.
 from __future__ import annotations
 
 import os
-import zlib
 from collections.abc import Sequence
 from itertools import cycle
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotcheck import paths
-from lotcheck.llm.arrays import flat_lists
 from lotcheck.llm.decontamination import mark_leaks
 from lotcheck.llm.example_pages import example_pages
 from lotcheck.llm.flow import Source
@@ -82,11 +78,8 @@ def write_and_verify(docs: DataFrame, folder: str, tokenizer_dir: str | None = N
     """
     vocabulary = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER)
     write_token_shards(docs, folder, vocabulary, END_OF_DOCUMENT)
-    return read_token_shards(docs.sparkSession, folder).select(
-        "doc_id",
-        "start",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.arrow_udf(_checksums, "long")("ids").alias("ids_crc32"),
+    return read_token_shards(docs.sparkSession, folder).selectExpr(
+        "doc_id", "start", "length(ids) DIV 4 AS n_tokens", "crc32(ids) AS ids_crc32"
     )
 
 
@@ -153,9 +146,3 @@ def _in_fold(fold: int, of: int) -> Column:
 def _verdicts(scored: DataFrame, held_out: Column) -> DataFrame:
     predicted = (F.col("score") >= DECISION_THRESHOLD).cast("int").alias("predicted")
     return scored.select("doc_id", held_out.alias("held_out"), "score", predicted)
-
-
-def _checksums(lists: pa.Array) -> pa.Array:
-    ids, offsets = flat_lists(lists)
-    documents = np.split(ids.astype("<u4"), offsets[1:])[:-1]
-    return pa.array(map(zlib.crc32, documents), pa.int64())

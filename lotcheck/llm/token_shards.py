@@ -23,10 +23,9 @@ from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from lotcheck import paths
-from lotcheck.llm.arrays import CHUNK_BYTES, as_lists, chunks, offsets_of, readable, runs
+from lotcheck.llm.arrays import CHUNK_BYTES, chunks, readable, runs
 from lotcheck.llm.seekable import TokenFile, write_documents
 from lotcheck.llm.tokenizing import Encoder
 from lotcheck.operators.frames import aggregate
@@ -58,11 +57,8 @@ def write_token_shards(
     if paths.exists(spark, manifest):
         raise FileExistsError(f"{folder} already holds token shards")
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
-    largest_id = max(end_id, *Tokenizer.from_str(definition).get_vocab().values())
     paths.make_folder(spark, folder)
-    writer = _ShardWriter(
-        _address(spark, folder), definition, end_id, 2 if largest_id < 1 << 16 else 4, frame_bytes
-    )
+    writer = _ShardWriter(_address(spark, folder), definition, end_id, frame_bytes)
 
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     size = aggregate(texts, size="sum(nvl(octet_length(text), 0) + 64L)").first().size or 0
@@ -83,15 +79,15 @@ def read_token_shards(
 ) -> DataFrame:
     """Documents from their shards: ``doc_id``, ``start``, ``ids`` and ``file``.
 
-    ``start`` counts the ids of all documents before this one. With ``doc_ids``, only the shards
-    and frames that hold those documents are read; unknown ids give no row. A frame that does not
-    match its checksum fails the job.
+    ``ids`` holds little-endian unsigned 32-bit integers, and ``start`` counts those of all earlier
+    documents. With ``doc_ids``, only the shards and frames that hold those documents are read;
+    unknown ids give no row. A frame that does not match its checksum fails the job.
     """
     shards = spark.read.parquet(paths.join(folder, MANIFEST))
     wanted = None if doc_ids is None else np.array(sorted(doc_ids), np.int64)
     return shards.repartition(max(shards.count(), 1)).mapInArrow(
         partial(_read_shards, _address(spark, folder), wanted),
-        "doc_id long, start long, ids array<int>, file string",
+        "doc_id long, start long, ids binary, file string",
     )
 
 
@@ -105,19 +101,22 @@ class _ShardWriter:
     folder: str
     definition: str
     end_id: int
-    id_bytes: int
     frame_bytes: int
 
     def write(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Write one sorted partition as a shard, and give its manifest row."""
         if (first := next(batches, None)) is None:
             return
+        # A task has one core, so the tokenizer must not start threads of its own.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        encoder = Encoder(self.definition)
+        id_bytes = 2 if max(encoder.largest_id, self.end_id) < 1 << 16 else 4
         shard = TaskContext.get().partitionId()
         name = f"tokens-{shard:06d}-{uuid4().hex}.zst"
         file_system, folder = FileSystem.from_uri(self.folder)
         with file_system.open_output_stream(f"{folder}/{name}", compression=None) as sink:
-            documents = self._encoded(chain([first], batches))
-            index = write_documents(sink, documents, self.id_bytes, self.frame_bytes)
+            documents = self._encoded(chain([first], batches), encoder, id_bytes)
+            index = write_documents(sink, documents, id_bytes, self.frame_bytes)
         doc_ids = index["doc_id"][index["has_id"]].tolist() or [None]
         yield pa.record_batch(
             {
@@ -130,16 +129,15 @@ class _ShardWriter:
             }
         )
 
-    def _encoded(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int | None, bytes]]:
-        # A task has one core, so the tokenizer must not start threads of its own.
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encoder = Encoder(self.definition)
-        end = self.end_id.to_bytes(self.id_bytes, "little")
+    def _encoded(
+        self, batches: Iterator[pa.RecordBatch], encoder: Encoder, id_bytes: int
+    ) -> Iterator[tuple[int | None, bytes]]:
+        end = self.end_id.to_bytes(id_bytes, "little")
         for batch in batches:
-            for rows in chunks(batch["text"], 2 * CHUNK_BYTES):
+            for rows in chunks(batch["text"]):
                 ids, offsets = encoder.encode(batch["text"][rows])
-                packed = ids.astype(f"<u{self.id_bytes}").tobytes()
-                bounds = pairwise((offsets * self.id_bytes).tolist())
+                packed = ids.astype(f"<u{id_bytes}").tobytes()
+                bounds = pairwise((offsets * id_bytes).tolist())
                 for doc_id, (low, high) in zip(batch["doc_id"][rows].to_pylist(), bounds):
                     yield doc_id, packed[low:high] + end
 
@@ -168,12 +166,12 @@ def _read_shard(
     for first, count in zip(*runs(file.starts[entries] // CHUNK_BYTES)):
         some = entries[first : first + count]
         found = file.index[some]
-        ids = np.concatenate(list(file.read(some))).astype(np.int32)
+        ids = [own.astype("<u4").tobytes() for own in file.read(some)]
         yield pa.record_batch(
             {
                 "doc_id": pa.array(found["doc_id"].copy(), mask=~found["has_id"]),
                 "start": shard["start"] + file.starts[some],
-                "ids": as_lists(ids, offsets_of(found["n_tokens"])),
+                "ids": ids,
                 "file": pa.repeat(shard["file"], count),
             }
         )

@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 from lotcheck.llm.arrays import flat_bytes
 from lotcheck.llm.words import lower_ascii
 
-_MAX_CACHED_WORDS = 800_000
+_MAX_CACHED_WORDS = 400_000
 
 _ENDS_CLAUSE = np.isin(np.arange(256), list(b".,;:!?"))
 
@@ -31,6 +31,7 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self.largest_id = max(self._tokenizer.get_vocab().values())
         self._cache: dict[str, bytes] = {}
         added = self._tokenizer.get_added_tokens_decoder().values()
         probe = _PROBE + " ".join(f"{token.content} x{token.content}y" for token in added)
@@ -59,7 +60,9 @@ class Encoder:
     def _cached(self, words: list[str]) -> list[bytes]:
         """Words of plain letters need no normalising and go straight to the model."""
         if len(self._cache) > _MAX_CACHED_WORDS:
-            self._cache.clear()
+            # The words seen first are likely the frequent ones.
+            while len(self._cache) > _MAX_CACHED_WORDS * 3 // 4:
+                self._cache.popitem()
         cache, tokenize = self._cache, self._tokenizer.model.tokenize
         for word in words:
             if word in cache:

@@ -55,7 +55,8 @@ def test_damage_is_noticed_but_only_by_readers_of_that_frame(stored):
     # A flipped bit in the first frame, made up for the test.
     stored[40] ^= 1
     file = TokenFile(pa.BufferReader(stored))
-    assert [ids.tobytes() for ids in file.read(np.array([19, 9]))] == [DOCUMENTS[n][1] for n in (19, 9)]
+    unharmed = [ids.tobytes() for ids in file.read(np.array([19, 9]))]
+    assert unharmed == [DOCUMENTS[19][1], DOCUMENTS[9][1]]
     with pytest.raises(CorruptTokenFile, match="frame 0"):
         list(file.read(np.array([1])))
     with pytest.raises(CorruptTokenFile, match="seek table"):
@@ -75,10 +76,11 @@ def test_documents_come_back_in_order_from_many_shards(spark, tmp_path, tokenize
     back = sorted(read_token_shards(spark, folder).collect(), key=lambda row: row.start)
 
     encode = Tokenizer.from_file(vocabulary).encode
-    expected = [(n, [*encode(text or "", add_special_tokens=False).ids, end_id]) for n, text in rows]
+    ids = ([*encode(text or "", add_special_tokens=False).ids, end_id] for _, text in rows)
+    expected = [(n, np.array(own, "<u4").tobytes()) for (n, _), own in zip(rows, ids)]
     assert_same_rows([(row.doc_id, row.ids) for row in back], expected)
     assert [row.doc_id for row in back] == [None, *sorted(n for n, _ in rows[:-1])]
-    assert [row.start for row in back] == [0, *accumulate(len(row.ids) for row in back[:-1])]
+    assert [r.start for r in back] == [0, *accumulate(len(row.ids) // 4 for row in back[:-1])]
     assert manifest.count() == len({row.file for row in back}) > 1
     chosen = read_token_shards(spark, folder, doc_ids=[5, 0, 1234])
     assert_same_rows(chosen, [row for row in back if row.doc_id in (0, 5)])
