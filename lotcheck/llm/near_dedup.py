@@ -101,7 +101,9 @@ def _components(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, Dat
     copies = folded.where("doc_id > first").selectExpr("doc_id AS node", "first AS parent")
 
     members = _bucket_members(folded.where("first IS NULL OR doc_id = first"))
-    candidates = materialize(texts.join(_placed(members, similarity), "doc_id"))
+    # A hash join streams the texts past the candidates' ids, where a merge join would sort them.
+    placed = _placed(members, similarity).hint("shuffle_hash")
+    candidates = materialize(texts.join(placed, "doc_id"))
     roots = connected_components(copies.union(tasks.links(_first_tiles(candidates))))
     unsettled = _open_neighbourhoods(members, candidates, roots)
     if not unsettled.isEmpty():
