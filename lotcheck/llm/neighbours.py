@@ -69,13 +69,12 @@ class Vectors:
         per_member = 1 if self.count * self.width <= _NUMBERS_PER_BLOCK else self.width
         cores = lists.sparkSession.sparkContext.defaultParallelism
         blocks = max(ceil(members * per_member / _NUMBERS_PER_BLOCK), cores)
-        block = f"pmod(xxhash64({key}), {blocks}) AS block"
-        wanted = lists.selectExpr(block, "explode(members) AS vec_id")
-        found = aggregate(wanted, ["vec_id"], blocks="collect_set(block)").join(self.rows, "vec_id")
-        sent = found.selectExpr(*self.rows.columns, "explode(blocks) AS wanted_in")
-        left = lists.selectExpr("*", block).repartition(4 * blocks, "block").groupBy("block")
-        right = sent.repartition(4 * blocks, "wanted_in").groupBy("wanted_in")
-        return left.cogroup(right).applyInArrow(lambda some, rows: compute(some, rows), schema)
+        numbered = lists.selectExpr("*", f"pmod(xxhash64({key}), {blocks}) AS block")
+        dealt = numbered.repartition(4 * blocks, "block")
+        wanted = dealt.selectExpr("block AS wanted_in", "explode(members) AS vec_id").distinct()
+        sent = wanted.join(self.rows, "vec_id").repartition(4 * blocks, "wanted_in")
+        both = dealt.groupBy("block").cogroup(sent.groupBy("wanted_in"))
+        return both.applyInArrow(lambda some, rows: compute(some, rows), schema)
 
 
 @dataclass(frozen=True)
@@ -116,7 +115,7 @@ def build_graph(
 
 
 def search_graph(
-    graph: NeighbourGraph, queries: Vectors, k: int, beam: int = 96, same_ids: bool = True
+    graph: NeighbourGraph, queries: Vectors, k: int, beam: int = 256, same_ids: bool = True
 ) -> DataFrame:
     """Each query's ``k`` nearest nodes found: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
@@ -124,7 +123,7 @@ def search_graph(
     ``k`` stop improving. Scores are exact inner products in double precision, and ties go to the
     smaller id. With ``same_ids``, a node with the query's id is that query: the search also starts
     from it, and never returns it. Fewer than ``k`` nodes are all returned; an empty graph gives
-    no rows.
+    no rows. The default beam suits vectors without any structure; clustered ones need far less.
     """
     beam, vectors = max(beam, k), graph.vectors
     circles = graph.nodes.select("vec_id", "members")
