@@ -25,6 +25,7 @@ _ARTICLE_BLOCKS = (
     "<blockquote>{5-40}</blockquote>",
 )
 _MENU = "<ul>" + '<li><a href="/">{1-3}</a></li>' * 4 + "</ul>"
+_TRAIL = "<p>{1-2}" + ' <a href="/">{1-2}</a> |' * 4 + "</p>"
 _TEASERS = "<h3>{1-3}</h3>" + '<p><a href="/">{4-14}</a></p>' * 2
 _REMARKS = "<h3>{1-2}</h3>" + "<div><b>{1-2}</b><p>{3-70}</p></div>" * 2
 
@@ -38,7 +39,7 @@ _MARKED = (
     "<form><p>{3-20}</p><label>{1-3}</label><input><button>{1-2}</button></form>",
     "<footer><p>{5-50}</p></footer>",
 )
-_LINKED = (_MENU, _TEASERS, f"<div>{{1-5}}</div>{_MENU}", f"{_MENU}<p>{{2-9}}</p>")
+_LINKED = (_MENU, _TRAIL, _TEASERS, f"<div>{{1-5}}</div>{_MENU}", f"{_MENU}<p>{{2-9}}</p>")
 _UNMARKED = ("<div>{3-60}</div>", f"<div>{_REMARKS}</div>")
 
 # What encloses an article, and the furniture that may stand inside and outside of that.

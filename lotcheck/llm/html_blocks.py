@@ -98,7 +98,6 @@ FEATURES = (
     "next_link_density",
     "is_heading",
     "content_mark",
-    "in_furniture",
     "outside_content",
 )
 
@@ -122,16 +121,16 @@ def text_blocks(html: str) -> list[Block]:
 def block_features(blocks: list[Block]) -> np.ndarray:
     """One row of ``FEATURES`` per block. Beyond the page's ends lie empty blocks.
 
-    Furniture that wraps all of a page's prose and marked content, such as a form around the whole
-    body, does not count as furniture.
+    A block is outside the content if it is in furniture, or if the page marks other blocks more
+    strongly. Furniture around all prose and marked content, such as a page-wide form, is ignored.
     """
     shallow = np.array([(0, 0), *((b.text.count(" ") + 1, b.link_density) for b in blocks), (0, 0)])
     own, previous, following = shallow[1:-1], shallow[:-2], shallow[2:]
     is_heading, furniture, mark = np.array([block.place[3:] for block in blocks]).reshape(-1, 3).T
     wrappers = furniture[(mark > 0) | (own[:, 0] >= 25)].min() if mark.any() else 0
     in_furniture = furniture > wrappers
-    outside = mark < mark[~in_furniture].max(initial=0)
-    return np.column_stack((own, previous, following, is_heading, mark, in_furniture, outside))
+    outside = in_furniture | (mark < mark[~in_furniture].max(initial=0))
+    return np.column_stack((own, previous, following, is_heading, mark, outside))
 
 
 def _text_runs(html: str) -> Iterator[tuple[str, Place | None]]:

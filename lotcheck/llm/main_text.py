@@ -17,7 +17,7 @@ from lotcheck.llm.html_blocks import FEATURES, block_features, text_blocks
 
 
 def fit_extractor(
-    labelled: DataFrame, max_blocks: int = 50_000, depth: int = 7, min_leaf: int = 8
+    labelled: DataFrame, max_blocks: int = 50_000, depth: int = 9, min_leaf: int = 4
 ) -> Tree:
     """Learn from pages' ``html`` and ``main_text`` which blocks belong to the article.
 

@@ -12,8 +12,8 @@ from lotcheck.llm.main_text import extract_main_text, fit_extractor
 from tests.llm.corpus import assert_clashes_survive, table, with_clashes
 
 SENTENCE = "The kiln was lit at dawn and it burned until the last of the straw had turned to char."
-ARTICLE = f'<h1>Char</h1><p>{SENTENCE * 2}</p><p>Yes.</p><p>See <a href="/">this</a>. {SENTENCE}</p>'
-MAIN_TEXT = f"Char {SENTENCE * 2} Yes. See this. {SENTENCE}"
+ARTICLE = f'<h1>Char</h1><p>{SENTENCE * 2}</p><p>Yes.</p><p>See <a href="/">it</a>. {SENTENCE}</p>'
+MAIN_TEXT = f"Char {SENTENCE * 2} Yes. See it. {SENTENCE}"
 OTHER = f"<p>{'These words are not a part of the story. ' * 6}</p>"
 LINKS = '<ul><li><a href="/">Home</a><li><a href="/a">About us</a><li><a href="/b">Shop</a></ul>'
 
@@ -23,10 +23,10 @@ LAYOUTS = [
     f'<main>{ARTICLE}<section id="comments"><article>{OTHER}</article></section></main>{OTHER}',
     f'<div class="cookie-bar">{OTHER}</div><div class="post has-sidebar">{ARTICLE}</div>{OTHER}',
     f'<div class="topAd">{OTHER}</div><div>{ARTICLE}</div><div class="userComments">{OTHER}</div>',
-    f'<form><div>{LINKS}</div><article>{ARTICLE}<form>{OTHER}</form></article></form>',
+    f"<form><div>{LINKS}</div><article>{ARTICLE}<form>{OTHER}</form></article></form>",
     f'<article>{ARTICLE}<div hidden>{OTHER}</div><p style="display: none">{SENTENCE}</article>',
     f"<table><tr><td>{LINKS}</td><td>{ARTICLE}</td></tr></table>{LINKS}<p>© 2025 Kilns</p>",
-    f'<div class="main-sidebar-wrap"><div class="entry">{ARTICLE}</div><aside>{OTHER}</aside></div>',
+    f'<div class="sidebar-wrap"><div class="entry">{ARTICLE}</div><aside>{OTHER}</aside></div>',
 ]
 
 
