@@ -43,12 +43,12 @@ def texts(given):
 def running(request, spark, data_dir):
     """Runs the queries that selected tests are named for side by side, since each is small."""
     names = (item.name.removeprefix("test_") for item in request.session.items)
+
+    def rows_of(name):
+        return getattr(queries, name)(spark, data_dir).collect()
+
     with ThreadPoolExecutor(3) as pool:
-        yield {
-            name: pool.submit(lambda query: query(spark, data_dir).collect(), getattr(queries, name))
-            for name in names
-            if hasattr(queries, name)
-        }
+        yield {name: pool.submit(rows_of, name) for name in names if hasattr(queries, name)}
 
 
 @pytest.fixture
@@ -64,14 +64,15 @@ def verbatim_leaks(texts, items):
 def held_out_accuracy(result, truth, fold, folds):
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % folds == fold) for row in result)
     guess = "predicted" if "predicted" in result[0] else "lang_pred"
-    return np.mean([r[guess] == truth[r.doc_id] for r in result if r.held_out and r.doc_id in truth])
+    tested = [row for row in result if row.held_out and row.doc_id in truth]
+    return np.mean([row[guess] == truth[row.doc_id] for row in tested])
 
 
 def test_suffix_array_dedup(result, texts):
-    expected = [
-        (n, len(text.encode()), len(text.encode()) - len(kept), len(spans), sha256(kept).hexdigest())
-        for n, text, spans, kept in test_substring_dedup.brute_force(texts.items(), 50)
-    ]
+    expected = []
+    for doc_id, text, spans, kept in test_substring_dedup.brute_force(texts.items(), 50):
+        size = len(text.encode())
+        expected.append((doc_id, size, size - len(kept), len(spans), sha256(kept).hexdigest()))
     assert_same_rows(result, expected)
 
 
@@ -110,12 +111,10 @@ def test_quality(result, given):
 
 def test_nearest_neighbours(result, given):
     vectors = {row["vec_id"]: np.array(row["embedding"]) for row in given("embeddings")}
-    nearest = {
-        (query, vec_id)
-        for query in vectors
-        if query % 20 == 0
-        for _, vec_id in sorted((-v @ vectors[query], n) for n, v in vectors.items() if n != query)[:20]
-    }
+    nearest = set()
+    for query in (vec_id for vec_id in vectors if vec_id % 20 == 0):
+        ranked = sorted((-other @ vectors[query], n) for n, other in vectors.items() if n != query)
+        nearest.update((query, vec_id) for _, vec_id in ranked[:20])
     assert len(result) == len(nearest)
     assert np.mean([(row.query_id, row.vec_id) in nearest for row in result]) >= 0.9
 

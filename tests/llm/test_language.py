@@ -17,7 +17,11 @@ from lotcheck.llm.language import (
 from tests.llm.corpus import assert_clashes_survive, prose, table, with_clashes
 
 # Two of the made-up languages have the same letters, and differ only in their order.
-LANGUAGES = {"aa": ("ka", "lo", "mi", "sun"), "bb": ("ak", "ol", "im", "nus"), "cc": ("東", "京", "語")}
+LANGUAGES = {
+    "aa": ("ka", "lo", "mi", "sun"),
+    "bb": ("ak", "ol", "im", "nus"),
+    "cc": ("東", "京", "語"),
+}
 
 
 def labelled(spark, rows):
@@ -39,7 +43,8 @@ def greedy_phrases(sample, text):
 def test_phrases_match_a_plain_greedy_parse(sample, texts):
     texts = [*texts, "", "".join(texts) * 9]
     automaton = Automaton("x", len(sample), suffix_automaton(sample.encode()))
-    expected = [sum(greedy_phrases(sample, t[n : n + 512]) for n in range(0, len(t), 512)) for t in texts]
+    in_parts = [[text[n : n + 512] for n in range(0, len(text), 512)] for text in texts]
+    expected = [sum(greedy_phrases(sample, part) for part in parts) for parts in in_parts]
     assert count_phrases([automaton], pa.array(texts)).tolist() == [expected]
 
 
@@ -52,8 +57,8 @@ def test_unseen_and_odd_texts_get_their_language_however_rare_it_is(spread):
     assert [automaton.language for automaton in automata] == list(LANGUAGES)
 
     rows = [(name, prose(rng, 8, LANGUAGES[name]).title()) for name in [*LANGUAGES] * 30]
-    rows += [("bb", prose(rng, 3000, LANGUAGES["aa"]) + prose(rng, 40_000, LANGUAGES["bb"])), rows[0]]
-    rows += [("und", text) for text in (None, "", " 12 - 3 ", "“…” 🌱")]
+    rows += [("bb", prose(rng, 3000, LANGUAGES["aa"]) + prose(rng, 40_000, LANGUAGES["bb"]))]
+    rows += [("und", text) for text in (None, "", " 12 - 3 ", "“…” 🌱")] + rows[:1]
     docs = with_clashes(labelled(spread, rows), "score")
     found = identify_languages(docs, automata).collect()
 

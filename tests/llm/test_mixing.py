@@ -48,9 +48,11 @@ def test_what_small_sources_cannot_give_is_shared_again():
 
 def test_overlapping_sources_meet_their_targets_whatever_the_partitioning(spread):
     rng = Random(1)
-    kinds = [["web"]] * 8 + [["web", "news"], ["news", "web", "web"], ["news"], ["unweighted"], None]
+    kinds = [["web"]] * 8 + [["web", "news"], ["news", "web", "web"]]
+    kinds += [["news"], ["unweighted"], None]
     rows = [(n, rng.choice(kinds), rng.randint(1, 40)) for n in range(3000)]
-    rows += [(-1, ["rare"], 9), (-1, ["rare"], 9), (None, ["web"], 5), (-2, [], 5), (-3, ["web"], None)]
+    rows += [(-1, ["rare"], 9), (-1, ["rare"], 9), (None, ["web"], 5)]
+    rows += [(-2, [], 5), (-3, ["web"], None)]
     docs = table(spread, rows, doc_id="int64", tags=pa.list_(pa.string()), tokens="int64")
     weights = {"web": 2, "news": 3, "rare": 1, None: 1}
 
@@ -74,7 +76,8 @@ def test_overlapping_sources_meet_their_targets_whatever_the_partitioning(spread
 
 
 def test_the_mix_repeats_and_drops_rows(spark):
-    rows = [(1, "a b\tc", "x"), (2, None, "x"), (3, "", "x"), (4, "w " * 50_000, None), (5, "z", "y")]
+    rows = [(1, "a b\tc", "x"), (2, None, "x"), (3, "", "x")]
+    rows += [(4, "w " * 50_000, None), (5, "z", "y")]
     docs = with_clashes(table(spark, rows, doc_id="int64", text="string", source="string"))
     mixed = mix(docs, {"x": 1, None: 1}, count_words(docs.text), budget=100_009)
     assert mixed.columns == docs.columns

@@ -18,7 +18,8 @@ def brute_force(rows, n, percent):
     sets = []
     for doc_id, text in rows:
         own = (text or "").encode().lower().split()
-        sets.append((doc_id, {tuple(own[i : i + n]) for i in range(max(len(own) - n + 1, bool(own)))}))
+        starts = range(max(len(own) - n + 1, bool(own)))
+        sets.append((doc_id, {tuple(own[start : start + n]) for start in starts}))
     root = {doc_id: doc_id for doc_id, _ in rows}
     for (a, one), (b, other) in combinations((s for s in sets if s[0] is not None and s[1]), 2):
         common = len(one & other)
@@ -56,7 +57,8 @@ def test_the_correction_is_what_unrelated_sets_share_by_chance():
 
 def test_groups_match_brute_force_when_buckets_span_many_tiles(spread):
     rng = Random(1)
-    base, passage, chain, long = prose(rng, 100), prose(rng, 80), words(rng, 200), prose(rng, 30_000)
+    base, passage, chain = prose(rng, 100), prose(rng, 80), words(rng, 200)
+    long = prose(rng, 30_000)
     texts = [edited(rng, base, rng.randint(1, 5)) for _ in range(120)]
     texts += [f"{passage} {prose(rng, rng.randint(4, 30))}" for _ in range(120)]
     texts += [" ".join(chain[start : start + 60]) for start in range(0, 140, 4)]
@@ -65,7 +67,8 @@ def test_groups_match_brute_force_when_buckets_span_many_tiles(spread):
     texts += [" ".join(map(str, range(*ends))) for ends in ((0, 22), (0, 19), (50, 71), (50, 68))]
     texts += [None, None, "", " \n", "Two words", "two\tWORDS ", "two", "É x y", "é x y"]
     rows = list(zip(rng.sample(range(-5000, 5000), len(texts)), texts))
-    rows += [(9001, "p q"), (9001, "p q"), (9001, "r s"), (9000, "r s"), (9002, "p q"), (None, "p q")]
+    rows += [(9001, "p q"), (9001, "p q"), (9001, "r s"), (9000, "r s"), (9002, "p q")]
+    rows += [(None, "p q")]
 
     groups = near_duplicate_groups(table(spread, rows), Similarity(3, 0.85, block_shingles=5000))
 

@@ -63,7 +63,8 @@ def test_unusable_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
 
 @pytest.mark.parametrize("rows", [[], [(1, [1.0])]])
 def test_no_other_vector_gives_no_rows(spark, rows):
-    assert search_graph(build_graph(vectors(spark, rows)), vectors(spark, [(1, [1.0])]), 5).isEmpty()
+    graph = build_graph(vectors(spark, rows))
+    assert search_graph(graph, vectors(spark, [(1, [1.0])]), k=5).isEmpty()
 
 
 def test_offers_to_a_hub_are_merged_across_batches():

@@ -32,7 +32,8 @@ def labelled(spark, rows):
 
 @pytest.fixture(scope="module")
 def model(spark):
-    rows = examples(Random(1), 300) + [(900, None, 0), (901, "", 1), (902, "a", None), (None, "b", 1)]
+    rows = examples(Random(1), 300)
+    rows += [(900, None, 0), (901, "", 1), (902, "a", None), (None, "b", 1)]
     return fit_quality(*labelled(spark, rows + rows[:5]), max_examples=250)
 
 
@@ -61,7 +62,8 @@ def test_votes_are_weighted_by_similarity_and_ties_all_count():
 
 def test_the_sample_does_not_depend_on_partitioning(spark):
     docs, labels = labelled(spark, examples(Random(3), 60))
-    assert_same_rows(labelled_sample(docs, labels, 9), labelled_sample(docs, labels.repartition(5), 9))
+    reshuffled = labelled_sample(docs, labels.repartition(5), 9)
+    assert_same_rows(labelled_sample(docs, labels, 9), reshuffled)
 
 
 def test_a_model_without_examples_is_undecided(spark):

@@ -54,7 +54,8 @@ def test_repeats_match_brute_force_with_popular_passages_and_odd_rows(spread):
     texts = [f"{prose(rng, 5)} {line} {rng.choice(endings)}" for _ in range(700)]
     texts += [edited(rng, passage, rng.randint(0, 3)) for _ in range(100)]
     texts += [long, edited(rng, long, 40), "ab" * 9000, "ba" * 30, "a" * 50, "a" * 20_000, None, ""]
-    texts += [digits[:50], digits[:50] + "x", digits[60:109], digits[60:109], digits[:25], digits[25:]]
+    texts += [digits[:50], digits[:50] + "x", digits[60:109], digits[60:109]]
+    texts += [digits[:25], digits[25:]]
     rows = list(zip(rng.sample(range(-(2**61), 2**61), len(texts)), texts))
     twice, other = prose(rng, 30), prose(rng, 30)
     rows += [(7, twice), (7, twice), (7, other), (8, other + twice), (None, passage), (None, None)]

@@ -67,7 +67,8 @@ def test_damage_is_noticed_but_only_by_readers_of_that_frame(stored):
 def test_documents_come_back_in_order_from_many_shards(spark, tmp_path, tokenizer_dir, end_id):
     rng, vocabulary = Random(1), str(tokenizer_dir / "word_bpe_49k.json")
     rows = [(doc_id, prose(rng, rng.randint(0, 80))) for doc_id in rng.sample(range(10, 900), 150)]
-    rows += [(-4, None), (0, ""), (3, prose(rng, 40_000)), (5, "a"), (5, "a"), (5, "b"), (None, "c")]
+    rows += [(-4, None), (0, ""), (3, prose(rng, 40_000))]
+    rows += [(5, "a"), (5, "a"), (5, "b"), (None, "c")]
     docs, folder = with_clashes(table(spark, rows), "ids", "shard"), f"{tmp_path}/token shards"
 
     manifest = write_token_shards(docs, folder, vocabulary, end_id, frame_bytes=500)

@@ -52,7 +52,7 @@ def test_the_penalty_stops_neutral_mentions_from_being_flagged(skewed, fair):
 
 def test_insults_are_found_in_whole_texts_and_odd_rows_are_clean(spark, fair):
     rng = Random(2)
-    toxic = [f"{prose(rng, length)} {word.upper()}!" for word in INSULTS for length in (0, 50, 40_000)]
+    toxic = [f"{prose(rng, n)} {word.upper()}!" for word in INSULTS for n in (0, 50, 40_000)]
     clean = [prose(rng, 50) for _ in range(60)] + [prose(rng, 40_000), None, "", "", "?!"]
     docs = with_clashes(table(spark, enumerate(toxic + clean)), "score")
     scored = score_toxicity(docs, fair).collect()
@@ -64,4 +64,5 @@ def test_insults_are_found_in_whole_texts_and_odd_rows_are_clean(spark, fair):
 @pytest.mark.parametrize(("marks", "expected"), [([], 0.5), ([(1, 0)], 0), ([(1, 1), (1, 0)], 1)])
 def test_no_examples_or_only_one_kind(spark, marks, expected):
     model = fit_toxicity(table(spark, [(1, "some text")]), labels(spark, marks))
-    assert model.score(pa.array(["other", ""])).to_pylist() == pytest.approx([expected] * 2, abs=0.01)
+    scores = model.score(pa.array(["other", ""])).to_pylist()
+    assert scores == pytest.approx([expected] * 2, abs=0.01)

@@ -35,7 +35,8 @@ def test_plain_words_ignore_case_and_punctuation():
 def test_look_up_finds_what_is_there(known, wanted):
     ordered = np.array(sorted(known), np.int64)
     found, places = look_up(ordered, np.array(wanted, np.int64))
-    assert [wanted[i] for i in found] == ordered[places].tolist() == [w for w in wanted if w in known]
+    expected = [value for value in wanted if value in known]
+    assert [wanted[i] for i in found] == ordered[places].tolist() == expected
 
 
 def test_chunks_cover_all_texts_and_groups_stay_whole():
