@@ -73,8 +73,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, matching: Matching = Matching(
     found = [no_rows(docs.sparkSession, _LEAKS)]
     for number in range(slices):
         some_items = items.where(f"pmod(xxhash64(item_id, text), {slices}) = {number}")
-        index = _Index(some_items.toArrow(), matching)
-        index.choose_seeds(_word_counts(texts, index.vocabulary))
+        index = _Index(some_items.toArrow(), texts, matching)
         found.append(materialize(texts.mapInArrow(index.search, _LEAKS)))
     return stack(found).distinct()
 
@@ -130,29 +129,28 @@ def align(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int]:
 class _Index:
     """One slice of the benchmark: its items' words, and for each seed the items that have it."""
 
-    def __init__(self, items: pa.Table, matching: Matching) -> None:
+    def __init__(self, items: pa.Table, corpus: DataFrame, matching: Matching) -> None:
         words = plain_words(items["text"])
         self.matching, self.item_ids = matching, items["item_id"].to_numpy()
         self.words, self.offsets = words.hashes(), words.offsets
-        self.vocabulary = np.unique(self.words)
+        seeds, self.holders = self._rare_ngrams(_surprise(self.words, corpus))
+        self.first_holder, self.holder_count = runs(seeds)
+        self.seeds = seeds[self.first_holder]
 
-    def choose_seeds(self, counts: np.ndarray) -> None:
-        """Index the n-grams that are surprising, given the corpus's ``_word_counts``."""
-        n = self.matching.seed_words
-        surprise = -np.log2((counts + 1) / (counts.sum() + len(counts)))
-        before = np.r_[0, surprise[np.searchsorted(self.vocabulary, self.words)].cumsum()]
+    def _rare_ngrams(self, surprise: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct pairs of a seed and an item that has it, in order."""
+        n, before = self.matching.seed_words, np.r_[0, surprise.cumsum()]
         grams, gram_offsets = ngrams(self.words, self.offsets, n)
-        item, place = owners(gram_offsets), ranges(0, np.diff(gram_offsets))
-        start = self.offsets[item] + place
+        item = owners(gram_offsets)
+        start = ranges(self.offsets[:-1], np.diff(gram_offsets))
         bits = before[np.minimum(start + n, self.offsets[item + 1])] - before[start]
         middle = (gram_offsets[item] + gram_offsets[item + 1] - 1) // 2
         median = bits[np.lexsort((bits, item))][middle]
         long_enough = np.diff(self.offsets)[item] >= max(n, self.matching.min_item_words)
-        seeds = np.flatnonzero(long_enough & (bits >= np.minimum(median, self.matching.seed_bits)))
-        seeds = seeds[np.argsort(grams[seeds], kind="stable")]
-        seeds = seeds[runs(grams[seeds], item[seeds])[0]]
-        self.first_holder, self.holder_count = runs(grams[seeds])
-        self.seeds, self.holders = grams[seeds[self.first_holder]], item[seeds]
+        rare = np.flatnonzero(long_enough & (bits >= np.minimum(median, self.matching.seed_bits)))
+        rare = rare[np.argsort(grams[rare], kind="stable")]
+        rare = rare[runs(grams[rare], item[rare])[0]]
+        return grams[rare], item[rare]
 
     def search(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (batch[rows] for batch in batches for rows in chunks(batch["text"])):
@@ -186,16 +184,19 @@ class _Index:
         return text[first], item[first], low, high
 
 
-def _word_counts(texts: DataFrame, vocabulary: np.ndarray) -> np.ndarray:
-    """How often the corpus uses each word of the vocabulary, and last how often any other."""
-    partial_counts = texts.mapInArrow(partial(_count_words, vocabulary), "word long, uses long")
+def _surprise(words: np.ndarray, corpus: DataFrame) -> np.ndarray:
+    """The information of each of the words in bits, from how often the whole corpus uses it."""
+    vocabulary, numbers = np.unique(words, return_inverse=True)
+    partial_counts = corpus.mapInArrow(partial(_count_words, vocabulary), "word long, uses long")
     totals = aggregate(partial_counts, ["word"], uses="sum(uses)").toArrow()
-    return np.bincount(totals["word"].to_numpy(), totals["uses"].to_numpy(), len(vocabulary) + 1)
+    uses = np.bincount(totals["word"].to_numpy(), totals["uses"].to_numpy(), len(vocabulary) + 1)
+    return np.log2((uses + 1).sum() / (uses[numbers] + 1))
 
 
 def _count_words(
     vocabulary: np.ndarray, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
+    """One task's uses of each word of the vocabulary, and last of all other words."""
     counts = np.zeros(len(vocabulary) + 1, np.int64)
     for texts in (batch["text"][rows] for batch in batches for rows in chunks(batch["text"])):
         hashes = plain_words(texts).hashes()
