@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 
 from lotcheck.functions.sql import quote
 from lotcheck.operators import contraction
-from lotcheck.operators.frames import aggregate, stack
+from lotcheck.operators.frames import aggregate, named, stack
 from lotcheck.operators.joins import lookup_join
 from lotcheck.scratch import materialize
 
@@ -43,9 +43,11 @@ def linked_groups(pairs: DataFrame, key: str, owner: str) -> DataFrame:
 def connected_components(edges: DataFrame) -> DataFrame:
     """Rewire edges between ``node`` and ``parent`` until each leads to its component's minimum.
 
-    Every node with an edge to another one comes back once, except the minimum itself.
+    Every node with an edge to another one comes back once, except the minimum itself. Edges that
+    are in that form already cost no pass.
     """
-    edges = _contracted(edges.where("node <> parent").select("node", "parent"))
+    downward = named(node="greatest(node, parent)", parent="least(node, parent)")
+    edges = materialize(edges.where("node <> parent").selectExpr(*downward))
     while not _is_forest_of_stars(edges):
         edges = _contracted(_small_star(materialize(_large_star(edges))))
     return edges
