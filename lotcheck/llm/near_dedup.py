@@ -36,7 +36,7 @@ from lotcheck.llm.hyperminhash import (
 from lotcheck.llm.rows import ROW, unwrapped, wrapped
 from lotcheck.operators.components import connected_components
 from lotcheck.operators.frames import aggregate
-from lotcheck.operators.joins import lookup_join
+from lotcheck.operators.joins import KEY_ROWS, lookup_join
 from lotcheck.scratch import materialize
 
 # What a document weighs in a tile: its shingles and its registers.
@@ -96,20 +96,40 @@ def _components(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, Dat
         )
     )
     sets = sketches.where("n_shingles > 0 AND doc_id IS NOT NULL")
-    repeated = aggregate(sets, ["digest"], first="min(doc_id)", size="count(*)").where("size > 1")
-    folded = lookup_join(sets, materialize(repeated), ["digest"], "left")
-    copies = folded.where("doc_id > first").selectExpr("doc_id AS node", "first AS parent")
+    alike = {name: f"any_value({name})" for name in ("n_shingles", "bands")}
+    folded = aggregate(sets, ["digest"], doc_id="min(doc_id)", **{KEY_ROWS: "count(*)"}, **alike)
+    folded = materialize(folded)
+    roots = _linked(_bucket_members(folded), texts, tasks)
+
+    repeated = folded.where(f"{KEY_ROWS} > 1").selectExpr("digest", "doc_id AS node", KEY_ROWS)
+    targets = repeated.join(roots, "node", "left").selectExpr("digest", "nvl(parent, node) AS root")
+    copies = lookup_join(sets.select("doc_id", "digest"), targets, ["digest"], "inner", repeated)
+    # These edges lead to the roots already, unless an id with several texts ties groups together.
+    roots = connected_components(roots.union(copies.select("doc_id", "root")).distinct())
+    return sketches, roots.selectExpr("node AS doc_id", "parent AS root")
+
 
-    members = _bucket_members(folded.where("first IS NULL OR doc_id = first"))
+def _linked(members: DataFrame, texts: DataFrame, tasks: _Tasks) -> DataFrame:
+    """Edges from each ``node`` to the first document that links connect it with, its ``parent``."""
     # A hash join streams the texts past the candidates' ids, where a merge join would sort them.
-    placed = _placed(members, similarity).hint("shuffle_hash")
+    placed = _placed(members, tasks.similarity).hint("shuffle_hash")
     candidates = materialize(texts.join(placed, "doc_id"))
-    roots = connected_components(copies.union(tasks.links(_first_tiles(candidates))))
+    stars = materialize(tasks.links(_first_tiles(candidates)))
+    firsts = aggregate(stars, ["parent"], first="min(node)").where("first < parent")
+    roots = materialize(_continued(stars, firsts.toDF("node", "parent")))
+
     unsettled = _open_neighbourhoods(members, candidates, roots)
-    if not unsettled.isEmpty():
-        tiles = _block_tiles(_without_loners(unsettled, tasks), similarity)
-        roots = connected_components(roots.union(tasks.links(tiles)))
-    return sketches, roots.selectExpr("node AS doc_id", "parent AS root")
+    if unsettled.isEmpty():
+        return roots
+    tiles = _block_tiles(_without_loners(unsettled, tasks), tasks.similarity)
+    return materialize(_continued(roots, connected_components(tasks.links(tiles))))
+
+
+def _continued(edges: DataFrame, onward: DataFrame) -> DataFrame:
+    """Both sets of edges, with the first moved on to wherever the second lead their parents."""
+    moved = lookup_join(edges, onward.toDF("parent", "next"), ["parent"], "left")
+    reached = moved.selectExpr("node", "nvl(next, parent) AS parent")
+    return reached.where("node <> parent").union(onward)
 
 
 def _bucket_members(sets: DataFrame) -> DataFrame:
@@ -141,11 +161,12 @@ def _placed(members: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _first_tiles(candidates: DataFrame) -> DataFrame:
-    """Every candidate in its own tile, and each centre in all of its hub's, to connect them."""
+    """Every candidate in its own tile, and each centre at the head of all of its hub's."""
     every_tile = "transform(sequence(0L, blocks - 1), block -> xxhash64(hub, block))"
     return candidates.selectExpr(
         f"explode(IF(doc_id = centre, {every_tile}, array(tile))) AS tile",
         "0L AS block",
+        "doc_id <> centre AS follows",
         "doc_id AS component",
         "text",
     )
@@ -219,6 +240,7 @@ def _block_tiles(unsettled: DataFrame, similarity: Similarity) -> DataFrame:
     return dealt.selectExpr("*", f"{block} AS block", f"explode({partners}) AS partner").selectExpr(
         "xxhash64(main, least(block, partner), greatest(block, partner)) AS tile",
         "block",
+        "true AS follows",
         "component",
         "text",
     )
@@ -233,8 +255,9 @@ class _Tasks:
         self.band_shape = band_shape(similarity.threshold, similarity.miss_rate)
 
     def links(self, tiles: DataFrame) -> DataFrame:
-        """Edges that join the components which each tile shows to be linked."""
-        ordered = tiles.repartition("tile").sortWithinPartitions("tile", "block", "component")
+        """Edges from the components that a tile shows to be linked to the first of them in it."""
+        order = ["tile", "block", "follows", "component"]
+        ordered = tiles.repartition("tile").sortWithinPartitions(*order)
         return ordered.mapInArrow(self._link_tiles, "node long, parent long")
 
     def sketch_texts(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -259,30 +282,33 @@ class _Tasks:
 
     def _link_tiles(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for tiles in whole_groups(batches, "tile", "text"):
-            edges = np.array(list(self._spanning_links(tiles)), np.int64).reshape(-1, 2)
-            yield pa.record_batch({"node": edges.max(axis=1), "parent": edges.min(axis=1)})
+            before = tiles["component"].to_numpy()
+            after = before[self._leaders(tiles)]
+            edges = np.unique(np.stack((before, after))[:, before != after], axis=1)
+            yield pa.record_batch({"node": edges[0], "parent": edges[1]})
 
-    def _spanning_links(self, tiles: pa.Table) -> Iterator[tuple[int, int]]:
+    def _leaders(self, tiles: pa.Table) -> np.ndarray:
+        """For each row, the first row of its tile that it is connected with."""
         shingles, offsets = shingle_sets(tiles["text"], self.similarity.shingle_words)
         registers, sizes = sketch(shingles, offsets), np.diff(offsets)
         bands = band_keys(registers, *self.band_shape)
-        block, component = tiles["block"].to_numpy(), tiles["component"].to_numpy().copy()
+        tile, block, component = (tiles[name].to_numpy() for name in ("tile", "block", "component"))
+        leader = np.repeat(*runs(tile, block, component))
         cutoff = least_estimate(self.similarity.threshold)
-        for start, count in zip(*runs(tiles["tile"].to_numpy())):
+        for start, count in zip(*runs(tile)):
             end = start + count
             second_block = start + np.searchsorted(block[start:end], block[end - 1])
             for one in range(start, second_block if second_block > start else end - 1):
                 others = np.arange(max(one + 1, second_block), end)
-                others = others[component[others] != component[one]]
+                others = others[leader[others] != leader[one]]
                 others = others[(bands[others] == bands[one]).any(axis=1)]
                 if not len(others):
                     continue
                 sketches = registers[one], sizes[one], registers[others], sizes[others]
                 others = others[estimate_jaccard(*sketches) >= cutoff]
-                others = self._confirmed(shingles, offsets, one, others)
-                joined = np.unique(component[others])
-                yield from ((component[one], other) for other in joined)
-                component[start:end][np.isin(component[start:end], joined)] = component[one]
+                joined = leader[np.append(self._confirmed(shingles, offsets, one, others), one)]
+                leader[start:end][np.isin(leader[start:end], joined)] = joined.min()
+        return leader
 
     def _confirmed(
         self, shingles: np.ndarray, offsets: np.ndarray, one: int, others: np.ndarray
