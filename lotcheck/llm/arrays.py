@@ -11,11 +11,12 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # Text is worked on in chunks of this size, since temporaries take many times as much.
 CHUNK_BYTES = 1 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 
@@ -116,6 +117,15 @@ def whole_groups(batches: Iterable[pa.RecordBatch], key: str, text: str) -> Iter
         yield pa.Table.from_batches(held)
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Have Spark send Python a few chunks at a time, unless the session names a size of its own.
+
+    By default a batch of texts is tens of megabytes, which both sides hold outside Spark's budget.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, 3 * CHUNK_BYTES)
+
+
 def per_text(
     compute: Callable[[pa.Array], pa.Array], returns: str, text: Column, size: int = CHUNK_BYTES
 ) -> Column:
@@ -127,6 +137,7 @@ def per_text(
     def in_chunks(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([compute(texts[rows]) for rows in chunks(texts, size)])
 
+    limit_batches(SparkSession.active())
     return F.arrow_udf(in_chunks, returns)(readable(text))
 
 

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotcheck.llm.arrays import chunks, look_up, owners, ranges, readable, runs
+from lotcheck.llm.arrays import chunks, limit_batches, look_up, owners, ranges, readable, runs
 from lotcheck.llm.rows import unwrapped, wrapped
 from lotcheck.llm.words import ngrams, plain_words
 from lotcheck.operators.frames import aggregate, no_rows, stack
@@ -65,6 +65,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, matching: Matching = Matching(
     Null and empty texts match nothing, and neither do rows without an id. Repeated rows give each
     leak once. Other columns are ignored, and an empty table on either side gives no rows.
     """
+    limit_batches(docs.sparkSession)
     text = readable(F.col("text")).alias("text")
     texts = docs.select(F.col("doc_id").cast("long"), text).dropna()
     items = items.select(F.col("item_id").cast("long"), text).dropna().distinct()

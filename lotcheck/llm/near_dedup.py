@@ -24,7 +24,15 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lotcheck.llm.arrays import as_lists, chunks, offsets_of, ranges, runs, whole_groups
+from lotcheck.llm.arrays import (
+    as_lists,
+    chunks,
+    limit_batches,
+    offsets_of,
+    ranges,
+    runs,
+    whole_groups,
+)
 from lotcheck.llm.hyperminhash import (
     band_keys,
     band_shape,
@@ -88,6 +96,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
 def _components(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
     """Every row's sketch, and the ``root`` of each document that is not its component's first."""
+    limit_batches(docs.sparkSession)
     tasks = _Tasks(similarity)
     texts = docs.selectExpr("bigint(doc_id) AS doc_id", "binary(text) AS text")
     sketches = materialize(

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotcheck import paths
-from lotcheck.llm.arrays import CHUNK_BYTES, chunks, readable, runs
+from lotcheck.llm.arrays import CHUNK_BYTES, chunks, limit_batches, readable, runs
 from lotcheck.llm.seekable import TokenFile, write_documents
 from lotcheck.llm.tokenizing import Encoder
 from lotcheck.operators.frames import aggregate
@@ -60,6 +60,7 @@ def write_token_shards(
     paths.make_folder(spark, folder)
     writer = _ShardWriter(_address(spark, folder), definition, end_id, frame_bytes)
 
+    limit_batches(spark)
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     size = aggregate(texts, size="sum(nvl(octet_length(text), 0) + 64L)").first().size or 0
     shards = max(ceil(size / shard_bytes), spark.sparkContext.defaultParallelism)
@@ -117,6 +118,9 @@ class _ShardWriter:
         with file_system.open_output_stream(f"{folder}/{name}", compression=None) as sink:
             documents = self._encoded(chain([first], batches), encoder, id_bytes)
             index = write_documents(sink, documents, id_bytes, self.frame_bytes)
+        # The worker lives on for other tasks, and should not keep the word cache's memory.
+        del encoder
+        pa.system_memory_pool().release_unused()
         doc_ids = index["doc_id"][index["has_id"]].tolist() or [None]
         yield pa.record_batch(
             {
