@@ -4,6 +4,11 @@
 
 ``DATA_DIR`` holds ``documents``, ``labels`` and ``benchmark`` as Parquet. Every stage's result is
 stored in the cluster's shared folder before the next one reads it.
+
+Stages work on whole texts, pass other columns on untouched whatever their names, and turn an empty
+table into an empty one. A null or wordless text is rejected by the quality filter, is nobody's
+duplicate, leaks nothing, is never drawn into the mix, and would be written as the end id alone.
+Near-duplicate removal leaves one of any repeated rows; the other stages treat each as a document.
 """
 
 from __future__ import annotations

@@ -62,6 +62,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, matching: Matching = Matching(
     The columns are ``doc_id``, ``item_id``, ``score`` (1 for a whole, unchanged copy), and the
     passage's ``first_word`` and exclusive ``end_word``, counted from 0.
 
+    Texts are searched whole, however long; of equally good alignments in a passage, the first wins.
     Null and empty texts match nothing, and neither do rows without an id. Repeated rows give each
     leak once. Other columns are ignored, and an empty table on either side gives no rows.
     """
@@ -102,7 +103,7 @@ def mark_leaks(docs: DataFrame, items: DataFrame, matching: Matching = Matching(
 
 
 def decontaminate(docs: DataFrame, items: DataFrame, matching: Matching = Matching()) -> DataFrame:
-    """The rows of the documents in which :func:`find_leaks` finds nothing."""
+    """The rows of the documents in which :func:`find_leaks` finds nothing, with all columns."""
     leaked = materialize(find_leaks(docs, items, matching).select("doc_id").distinct())
     return unwrapped(wrapped(docs, doc_id=F.col("doc_id")).join(leaked, "doc_id", "left_anti"))
 

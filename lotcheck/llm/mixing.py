@@ -61,7 +61,8 @@ def plan_mix(
 
     A null source is a source like any other, and an empty array is none. A source without a weight
     and a document whose size is null or not positive are never drawn. Repeated rows and rows
-    without a ``doc_id`` each count as a document. An empty table stays empty.
+    without a ``doc_id`` each count as a document. Even a very large document is taken whole or not
+    at all. An empty table stays empty.
     """
     is_list = docs.select(sources).dtypes[0][1].startswith("array")
     names = F.coalesce(F.col(sources), F.array(F.lit(None))) if is_list else F.array(sources)

@@ -75,9 +75,10 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     """For each row of ``docs``: ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
 
     ``component_id`` is the smallest ``doc_id`` reachable through links, and that document is the
-    one kept. A null or wordless ``text`` is linked with nothing. Rows with the same ``doc_id`` are
-    one document, which has the links of all its texts. A row without an id has no component and is
-    kept. Other columns are ignored, and an empty table gives an empty result.
+    one kept. A ``text`` counts whole, however long; a null or wordless one is linked with nothing.
+    Rows with the same ``doc_id`` are one document, which has the links of all its texts. A row
+    without an id has no component and is kept. Other columns are ignored, and an empty table gives
+    an empty result.
     """
     sketches, roots = _components(docs, similarity)
     return sketches.join(roots, "doc_id", "left").selectExpr(
@@ -86,7 +87,10 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """The rows that :func:`near_duplicate_groups` keeps, and only one row for each ``doc_id``."""
+    """The rows that :func:`near_duplicate_groups` keeps, with all their columns.
+
+    Of several rows with one ``doc_id``, only the one with the least hash of its text stays.
+    """
     _, roots = _components(docs, similarity)
     rows = wrapped(docs.where("doc_id IS NOT NULL"), doc_id=F.col("doc_id").cast("long"))
     copy = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.xxhash64(f"{ROW}.text")))

@@ -64,8 +64,9 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 50, shard_bytes: int = 8 <<
     byte offsets, and ``kept``, the remaining bytes, which may end inside a character. Input
     columns of these names are replaced. A task holds about ``shard_bytes`` of text, or one text.
 
-    A null text is empty. Rows with the same ``doc_id`` take nothing from each other, and a row
-    without one neither loses nor takes anything. An empty table gives an empty result.
+    A null text is empty, and a very long one is searched whole. Rows with the same ``doc_id`` take
+    nothing from each other, and a row without one neither loses nor takes anything. An empty table
+    gives an empty result.
     """
     if min_bytes < 8:
         raise ValueError("min_bytes must be at least 8")

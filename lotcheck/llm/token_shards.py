@@ -48,9 +48,9 @@ def write_token_shards(
     document. ``folder`` must have no manifest yet, and be on a file system that executors reach
     through PyArrow: a shared mount, HDFS, S3 or GCS.
 
-    A null or empty text is the end id alone. Every row is written: those without an id first, and
-    those with the same id in a fixed order. Other columns are ignored. An empty table gives an
-    empty manifest.
+    A null or empty text is the end id alone, and a very long one is never cut. Every row is
+    written: those without an id first, and those with the same id in a fixed order. Other columns
+    are ignored. An empty table gives an empty manifest.
     """
     spark = docs.sparkSession
     manifest = paths.join(folder, MANIFEST)
