@@ -33,7 +33,7 @@ def lookup_join(
 ) -> DataFrame:
     """Join rows to a lookup that has one row per key: inner, left, semi or anti.
 
-    A join that Spark would broadcast is left to it. Otherwise each hot key's rows are salted in
+    A lookup that Spark would broadcast is left to it. Otherwise each hot key's rows are salted in
     proportion to their number, and its one lookup row is copied to every salt. Hot keys are taken
     at once from ``key_counts``, which has the ``key_rows`` of at least the frequent keys, or else
     from a sample of the rows. They only steer where rows meet, so the result is always exact.
@@ -43,13 +43,13 @@ def lookup_join(
     """
     key_hash = f"{_hash_of(rows, on)} AS {_KEY_HASH}"
     left, right = rows.selectExpr("*", key_hash), lookup.selectExpr("*", key_hash)
-    joined = left.join(right, [_KEY_HASH, *on], how)
-    if _is_shuffled(joined):
+    helpers = [_KEY_HASH]
+    if _needs_shuffle(right):
         counts = sampled_counts(rows, on) if key_counts is None else key_counts
         if salts := _salts_by_key(counts.selectExpr(key_hash, KEY_ROWS)):
             left, right = _salted(left, right, salts)
-            joined = left.join(right, [_KEY_HASH, _SALT, *on], how)
-    return joined.drop(_KEY_HASH, _SALT)
+            helpers.append(_SALT)
+    return left.join(right, [*helpers, *on], how).drop(*helpers)
 
 
 def sampled_counts(rows: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -58,9 +58,10 @@ def sampled_counts(rows: DataFrame, on: Sequence[str]) -> DataFrame:
     return sample.withColumn(KEY_ROWS, F.lit(_SAMPLE_ONE_IN))
 
 
-def _is_shuffled(joined: DataFrame) -> bool:
-    """Whether the planner would shuffle both sides of the frame's last join."""
-    (plan,) = joined.sparkSession.sql("EXPLAIN SELECT * FROM {joined}", joined=joined).first()
+def _needs_shuffle(lookup: DataFrame) -> bool:
+    """Whether the planner would rather shuffle the lookup than broadcast it to a huge table."""
+    trial = f"SELECT * FROM range({10**15}) AS huge LEFT JOIN {{lookup}} ON huge.id = {_KEY_HASH}"
+    [(plan,)] = lookup.sparkSession.sql(f"EXPLAIN {trial}", lookup=lookup).collect()
     last_join = re.search(r"\w+Join\b", plan)
     return last_join is not None and not last_join[0].startswith("Broadcast")
 
