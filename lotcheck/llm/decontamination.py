@@ -10,7 +10,7 @@ The benchmark is broadcast in slices of bounded size, so the corpus is scanned b
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from math import ceil
@@ -75,7 +75,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, matching: Matching = Matching(
     found = [no_rows(docs.sparkSession, _LEAKS)]
     for number in range(slices):
         some_items = items.where(f"pmod(xxhash64(item_id, text), {slices}) = {number}")
-        index = _Index(some_items.toArrow(), texts, matching)
+        index = _Index(some_items.toArrow(), partial(_surprise, corpus=texts), matching)
         found.append(materialize(texts.mapInArrow(index.search, _LEAKS)))
     return stack(found).distinct()
 
@@ -131,11 +131,13 @@ def align(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int]:
 class _Index:
     """One slice of the benchmark: its items' words, and for each seed the items that have it."""
 
-    def __init__(self, items: pa.Table, corpus: DataFrame, matching: Matching) -> None:
+    def __init__(
+        self, items: pa.Table, surprise: Callable[[np.ndarray], np.ndarray], matching: Matching
+    ) -> None:
         words = plain_words(items["text"])
         self.matching, self.item_ids = matching, items["item_id"].to_numpy()
         self.words, self.offsets = words.hashes(), words.offsets
-        seeds, self.holders = self._rare_ngrams(_surprise(self.words, corpus))
+        seeds, self.holders = self._rare_ngrams(surprise(self.words))
         self.first_holder, self.holder_count = runs(seeds)
         self.seeds = seeds[self.first_holder]
 

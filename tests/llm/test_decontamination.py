@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+import subprocess
+import sys
 from collections import defaultdict
 from itertools import product
 from random import Random
@@ -8,7 +10,9 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import cloudpickle
 
+from lotcheck.llm import decontamination
 from lotcheck.llm.decontamination import Matching, align, decontaminate, find_leaks, mark_leaks
 from tests.compare import assert_same_rows
 from tests.llm.corpus import assert_clashes_survive, edited, prose, table, with_clashes, words
@@ -84,3 +88,9 @@ def test_only_leaking_documents_go(spark, texts, kept):
 
 def test_an_empty_corpus_has_no_leaks(spark):
     assert mark_leaks(table(spark, []), items(spark)).isEmpty()
+
+
+def test_the_index_loads_where_the_package_is_not_installed(tmp_path):
+    load = "import pickle, sys; sys.modules['lotcheck'] = None; pickle.load(sys.stdin.buffer)"
+    shipped = cloudpickle.dumps(decontamination._Index)
+    subprocess.run([sys.executable, "-c", load], input=shipped, cwd=tmp_path, check=True)
