@@ -3,13 +3,14 @@
 Spark sums the documents of each membership pattern, a min-cost flow over those sums says how many
 tokens each pattern gives each source, and Spark then picks the documents. They stand in a seeded
 order, which is gone through again for every epoch, and each source takes the next stretch of it.
+Where a stretch would end in the middle of a long document, shorter ones move up to fill the gap.
 """
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import Counter, deque
 from collections.abc import Callable, Mapping, Sequence
-from itertools import accumulate
+from itertools import accumulate, islice
 from math import isqrt
 
 import numpy as np
@@ -29,6 +30,9 @@ Weights = Mapping[Source, float] | Callable[[Sequence[Source]], Mapping[Source,
 
 _PLAN = """sources array<string>, pattern long, pattern_size long, buckets long, stretches
     array<struct<source: string, source_size: long, target: double, low: long, high: long>>"""
+_BUCKET = ["pattern", "bucket"]
+# Enough documents that some of them fit into nearly any gap.
+_LEAST_BUCKET_DOCS = 256
 
 
 def count_words(text: Column) -> Column:
@@ -54,7 +58,8 @@ def plan_mix(
     ``budget``, by default the size of the corpus, by ``weights``: a mapping, or a function from the
     sorted names to one. No document is taken more than ``max_epochs`` times, so targets stop there
     and the excess goes to the other sources; sources that overlap can still fall short together.
-    Otherwise a source misses its target by less than one document for each of its patterns.
+    Otherwise a source misses its target by less than one document for each of its patterns, and
+    usually by less than a short one.
 
     The plan is computed in one place and broadcast, so more than ``max_patterns`` distinct sets of
     sources are refused. Results depend on the rows and the ``seed``, but not on partitioning.
@@ -84,13 +89,7 @@ def plan_mix(
         known = frame.join(F.broadcast(plan.select("sources", "pattern", "buckets")), "sources")
         return known.withColumn("bucket", F.pmod("lot", "buckets")).drop("sources", "buckets")
 
-    bucket_sizes = aggregate(in_buckets(sizes), ["pattern", "bucket"], size="sum(size)")
-    bucket_starts = bucket_sizes.selectExpr(
-        "pattern", "bucket", "sum(size) OVER (PARTITION BY pattern ORDER BY bucket) - size AS start"
-    )
-    so_far = "sum(size) OVER (PARTITION BY pattern, bucket ORDER BY lot ROWS UNBOUNDED PRECEDING)"
-    placed = in_buckets(rows).join(bucket_starts, ["pattern", "bucket"])
-    placed = placed.withColumn("middle", F.expr(f"start + {so_far} - (size + 1) DIV 2"))
+    placed = _with_middles(in_buckets(rows), _lay_out_buckets(in_buckets(sizes), plan))
     # A stretch takes a document once for every epoch in which it covers the middle token.
     passes = "(s.{} + pattern_size - middle - 1) DIV pattern_size".format
     copies = f"IF(size > 0, {passes('high')} - {passes('low')}, 0)"
@@ -132,5 +131,62 @@ def _route(
             (name, source_sizes[name], float(targets[name]), low, high)
             for name, low, high in zip(names, bounds, bounds[1:])
         ]
-        plan.append((names, number, size, isqrt(docs), stretches))
+        buckets = max(min(isqrt(docs), docs // _LEAST_BUCKET_DOCS), 1)
+        plan.append((names, number, size, buckets, stretches))
     return plan
+
+
+def _lay_out_buckets(sizes: DataFrame, plan: DataFrame) -> DataFrame:
+    """Each bucket's ``start`` in its pattern's order, and the lots that are ``moved`` within it.
+
+    Only a bucket with a *cut*, where a stretch ends, has its documents looked at one by one.
+    """
+    before = F.expr("sum(total) OVER (PARTITION BY pattern ORDER BY bucket) - total")
+    buckets = materialize(aggregate(sizes, _BUCKET, total="sum(size)").withColumn("start", before))
+    ends = "array_sort(transform(stretches, s -> try_mod(s.high, pattern_size) - start))"
+    cuts = buckets.join(F.broadcast(plan), "pattern").selectExpr(
+        *_BUCKET, f"filter({ends}, cut -> cut > 0 AND cut < total) AS cuts"
+    )
+    near_cuts = sizes.where("size > 0").join(materialize(cuts.where("size(cuts) > 0")), _BUCKET)
+    lots = aggregate(near_cuts, [*_BUCKET, "cuts", "lot"], size="sum(size)")
+    moves = lots.groupBy(_BUCKET).applyInArrow(
+        _bucket_moves, "pattern long, bucket long, moved map<long, array<long>>"
+    )
+    return materialize(buckets.drop("total").join(moves, _BUCKET, "left"))
+
+
+def _bucket_moves(lots: pa.Table) -> pa.Table:
+    sizes = dict(zip(lots["lot"].to_pylist(), lots["size"].to_pylist()))
+    moved = fill_gaps(sizes, lots["cuts"][0].as_py())
+    column = pa.array([list(moved.items())], pa.map_(pa.int64(), pa.list_(pa.int64())))
+    return lots.select(_BUCKET)[:1].append_column("moved", column)
+
+
+def fill_gaps(sizes: Mapping[int, int], cuts: Sequence[int]) -> dict[int, tuple[int, int]]:
+    """Reorder lots, which stand in ascending order, so that each cut falls near the end of one.
+
+    The lot across a cut lets later ones pass that still fit before the cut, unless its own end is
+    at least as near. Each lot that moves gets a new sort key: the lot that it passes, and the cut.
+    """
+    waiting, position, moved = deque(sorted(sizes)), 0, {}
+    for cut in cuts:
+        while position + sizes[waiting[0]] <= cut:
+            position += sizes[waiting.popleft()]
+        across, gap, fillers = waiting[0], cut - position, []
+        overshoot = sizes[across] - gap
+        for lot in islice(waiting, 1, None):
+            if sizes[lot] <= gap:
+                gap -= sizes[lot]
+                fillers.append(lot)
+        if gap < overshoot:
+            moved |= dict.fromkeys(fillers, (across, cut))
+            waiting, position = deque(lot for lot in waiting if lot not in moved), cut - gap
+    return moved
+
+
+def _with_middles(rows: DataFrame, buckets: DataFrame) -> DataFrame:
+    """Add the position of each document's ``middle`` token in its pattern's order."""
+    place = F.expr(f"nvl(try_element_at(moved, lot), array(lot, {np.iinfo(np.int64).max}))")
+    placed = rows.join(buckets, _BUCKET).withColumn("place", place).drop("moved")
+    so_far = "sum(size) OVER (PARTITION BY pattern, bucket ORDER BY place ROWS UNBOUNDED PRECEDING)"
+    return placed.withColumn("middle", F.expr(f"start + {so_far} - (size + 1) DIV 2"))

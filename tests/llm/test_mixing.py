@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from lotcheck.llm.flow import capped_targets, cheapest_flow
-from lotcheck.llm.mixing import count_words, mix, plan_mix
+from lotcheck.llm.mixing import count_words, fill_gaps, mix, plan_mix
 from tests.compare import assert_same_rows
 from tests.llm.corpus import assert_clashes_survive, table, with_clashes
 
@@ -75,6 +75,34 @@ def test_overlapping_sources_meet_their_targets_whatever_the_partitioning(spread
     assert {row.doc_id: row.draws for row in planned(docs, seed=1)} != dict(draws)
 
 
+@pytest.mark.parametrize(
+    ("sizes", "cuts", "moved"),
+    [
+        ([5, 100, 3, 9, 2], [10], {2: (1, 10), 4: (1, 10)}),
+        ([5, 100, 3, 9, 2], [5], {}),
+        ([5, 100, 3, 9, 2], [95], {}),
+        ([100, 9, 3, 2], [5, 14], {2: (0, 5), 3: (0, 5), 1: (0, 14)}),
+        ([100], [1, 1, 99], {}),
+    ],
+)
+def test_short_lots_pass_the_one_across_a_cut_only_if_that_comes_nearer(sizes, cuts, moved):
+    assert fill_gaps(dict(enumerate(sizes)), cuts) == moved
+
+
+def test_sources_with_long_documents_miss_their_targets_by_less_than_a_short_one(spread):
+    rng = Random(2)
+    sizes = [5000 if n % 101 == 0 else rng.randint(1, 400) for n in range(2400)]
+    rows = [(n, f"source {min(n % 12, 8)}", size) for n, size in enumerate(sizes)]
+    docs = table(spread, rows, doc_id="int64", source="string", tokens="int64")
+    weights = {f"source {n}": n + 1 for n in range(9)}
+    taken, targets = Counter(), {}
+    for row in plan_mix(docs, weights, F.col("tokens"), budget=200_000).collect():
+        (draw,) = row.draws
+        taken[row.source] += draw.copies * row.tokens
+        targets[row.source] = draw.target
+    assert taken == pytest.approx(targets, abs=sorted(sizes)[len(sizes) // 10])
+
+
 def test_the_mix_repeats_and_drops_rows(spark):
     rows = [(1, "a b\tc", "x"), (2, None, "x"), (3, "", "x")]
     rows += [(4, "w " * 50_000, None), (5, "z", "y")]
