@@ -27,6 +27,7 @@ from lotcheck.operators.frames import aggregate, no_rows, stack
 from lotcheck.scratch import materialize
 
 _MATCH, _MISMATCH, _GAP = 2, -1, -1
+_HITS_AT_ONCE = 1 << 19
 
 _LEAKS = "doc_id long, item_id long, score double, first_word long, end_word long"
 _LEAK_FIELDS = [("item_id", "i8"), ("score", "f8"), ("first_word", "i8"), ("end_word", "i8")]
@@ -165,7 +166,7 @@ class _Index:
     def _leaks(self, texts: pa.Array) -> Iterator[tuple[int, int, float, int, int]]:
         words = plain_words(texts)
         hashes = words.hashes()
-        for text, item, low, high in zip(*self._passages(hashes, words.offsets)):
+        for text, item, low, high in self._passages(hashes, words.offsets):
             wanted = self.words[self.offsets[item] : self.offsets[item + 1]]
             passage = hashes[words.offsets[text] : words.offsets[text + 1]][low:high]
             points, start, end = align(wanted, passage)
@@ -173,19 +174,36 @@ class _Index:
                 score = points / (_MATCH * len(wanted))
                 yield text, self.item_ids[item], score, low + start, low + end
 
-    def _passages(self, hashes: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Join on the seeds: (text, item, first word, end word) around each cluster of hits."""
+    def _passages(self, hashes: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, ...]]:
+        """The text, item, first word and end word around each cluster of an item's hits."""
         grams, gram_offsets = ngrams(hashes, offsets, self.matching.seed_words)
+        for item, hits in self._joined_on_seeds(grams):
+            text = np.searchsorted(gram_offsets, hits, "right") - 1
+            place, reach = hits - gram_offsets[text], 2 * np.diff(self.offsets)[item]
+            first, count = runs(item, text, np.cumsum(np.diff(place, prepend=0) > 2 * reach))
+            last = first + count - 1
+            low, high = np.maximum(place[first] - reach[first], 0), place[last] + reach[last]
+            yield from zip(text[first], item[first], low, high)
+
+    def _joined_on_seeds(self, grams: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Ordered pairs of an item and a place where one of its seeds occurs among the n-grams.
+
+        Wording that many items and many passages share gives very many pairs, so they come a few
+        whole items at a time. One item has at most one pair for each n-gram.
+        """
         hits, seed = look_up(self.seeds, grams)
-        item = self.holders[ranges(self.first_holder[seed], self.holder_count[seed])]
-        order = np.argsort(item, kind="stable")
-        item, hits = item[order], hits.repeat(self.holder_count[seed])[order]
-        text = np.searchsorted(gram_offsets, hits, "right") - 1
-        place, reach = hits - gram_offsets[text], 2 * (self.offsets[item + 1] - self.offsets[item])
-        first, count = runs(item, text, np.cumsum(np.diff(place, prepend=0) > 2 * reach))
-        last = first + count - 1
-        low, high = np.maximum(place[first] - reach[first], 0), place[last] + reach[last]
-        return text[first], item[first], low, high
+        by_seed = np.argsort(seed)
+        hits, seed = hits[by_seed], seed[by_seed]
+        first_hit, hit_count = runs(seed)
+        holder_count = self.holder_count[seed[first_hit]]
+        holder = self.holders[ranges(self.first_holder[seed[first_hit]], holder_count)]
+        first_hit, hit_count = first_hit.repeat(holder_count), hit_count.repeat(holder_count)
+        portion = (np.bincount(holder, hit_count).cumsum() // _HITS_AT_ONCE)[holder]
+        for some in (portion == number for number in np.unique(portion)):
+            item = holder[some].repeat(hit_count[some])
+            places = hits[ranges(first_hit[some], hit_count[some])]
+            order = np.lexsort((places, item))
+            yield item[order], places[order]
 
 
 def _surprise(words: np.ndarray, corpus: DataFrame) -> np.ndarray:

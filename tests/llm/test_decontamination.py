@@ -2,11 +2,13 @@ from __future__ import annotations
 
 import subprocess
 import sys
+import tracemalloc
 from collections import defaultdict
 from itertools import product
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -90,6 +92,24 @@ def test_an_empty_corpus_has_no_leaks(spark):
     assert mark_leaks(table(spark, []), items(spark)).isEmpty()
 
 
+def test_wording_that_many_items_and_passages_share_is_joined_in_little_memory(monkeypatch):
+    # Made-up test items that all open with the same instruction.
+    instruction = " ".join(f"w{n}" for n in range(8))
+    questions = [{"item_id": n, "text": f"{instruction} q{n}"} for n in range(200)]
+    questions = pa.Table.from_pylist(questions)
+    index = decontamination._Index(questions, lambda found: np.full(len(found), 20), Matching())
+    texts = pa.record_batch({"doc_id": [7], "text": [f"{instruction} " * 500]})
+    monkeypatch.setattr(decontamination, "_HITS_AT_ONCE", 10_000)
+
+    tracemalloc.start()
+    leaks = pa.Table.from_batches(index.search([texts]))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+
+    assert leaks["item_id"].to_pylist() == list(range(200))
+    assert peak < 8 << 20
+
+
 def test_the_index_loads_where_the_package_is_not_installed(tmp_path):
     load = "import pickle, sys; sys.modules['lotcheck'] = None; pickle.load(sys.stdin.buffer)"
     shipped = cloudpickle.dumps(decontamination._Index)
