@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lotcheck.llm.vector_lists import advance, introduce, merge_offers
+from lotcheck.llm.vector_lists import advance, compare_with_all, introduce, merge_offers
 from lotcheck.operators.frames import aggregate, named
 from lotcheck.scratch import materialize
 
@@ -152,6 +152,35 @@ def search_graph(
     return ranked.selectExpr("query_id", "pos + 1 AS rank", "col AS vec_id", "scores[pos] AS score")
 
 
+def measure_recall(
+    found: DataFrame,
+    vectors: Vectors,
+    queries: Vectors,
+    k: int,
+    same_ids: bool = True,
+    max_queries: int = 1000,
+) -> float:
+    """The share of the true ``k`` nearest that :func:`search_graph` has ``found``.
+
+    Recall falls as a table grows, so measure it on the real one and widen the beam until it is
+    enough. At most ``max_queries`` queries, chosen by hash, are sent to every task and compared
+    with all vectors. A result that ties with the last true neighbour counts as one. Where there is
+    nothing to find, the recall is 1.
+    """
+    probes = queries.rows.orderBy(F.xxhash64("vec_id")).limit(max_queries).toArrow()
+    if not len(probes):
+        return 1.0
+    compare = partial(compare_with_all, probes, vectors.width, k, same_ids)
+    nearest = _best_offers(vectors.rows.mapInArrow(compare, f"vec_id long, {_LISTS}"), k)
+    # Products summed in another order may differ in their last digits.
+    least = "array_min(scores) - 1e-12 * abs(array_min(scores))"
+    truth = nearest.selectExpr(*named(query_id="vec_id", wanted="size(scores)", least=least))
+    truth = materialize(truth)
+    hits = found.join(F.broadcast(truth), "query_id").where("rank <= wanted AND score >= least")
+    wanted = aggregate(truth, wanted="sum(wanted)").first().wanted
+    return hits.count() / wanted if wanted else 1.0
+
+
 def _empty_lists() -> dict[str, Column]:
     return {"neighbours": F.array().cast("array<long>"), "scores": F.array().cast("array<double>")}
 
@@ -170,12 +199,16 @@ def _improved(vectors: Vectors, nodes: DataFrame, circles: DataFrame, degree: in
         partial(introduce, width=vectors.width, degree=degree),
         f"vec_id long, {_LISTS}",
     )
-    gathered = offers.union(nodes.select(*offers.columns)).repartition("vec_id")
-    merge = partial(merge_offers, degree)
-    best = gathered.sortWithinPartitions("vec_id").mapInArrow(merge, offers.schema)
+    best = _best_offers(offers.union(nodes.select(*offers.columns)), degree)
     return materialize(_with_circles(best, degree))
 
 
+def _best_offers(offers: DataFrame, count: int) -> DataFrame:
+    """One list for each ``vec_id``, with the ``count`` best of all its lists."""
+    gathered = offers.repartition("vec_id").sortWithinPartitions("vec_id")
+    return gathered.mapInArrow(partial(merge_offers, count), offers.schema)
+
+
 def _with_circles(lists: DataFrame, degree: int) -> DataFrame:
     """Add the ``members``. A task sends on only its best edges into a node, so hubs stay light."""
     ends = lists.selectExpr("*", "posexplode(array_prepend(neighbours, vec_id)) AS (place, centre)")

@@ -91,6 +91,24 @@ def merge_offers(degree: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
     yield from (edges.as_rows() for edges in unfinished)
 
 
+def compare_with_all(
+    queries: pa.Table, width: int, k: int, same_ids: bool, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Each query's ``k`` best among all of one task's nodes, taken a block at a time."""
+    query_ids, wanted = queries["vec_id"].to_numpy(), matrix(queries["vector"], width)
+    best = Edges(query_ids[:0], query_ids[:0], np.zeros(0))
+    step = max(_PRODUCTS_AT_ONCE // len(queries), k)
+    for nodes in (batch[n : n + step] for batch in batches for n in range(0, len(batch), step)):
+        ids, scores = nodes["vec_id"].to_numpy(), wanted @ matrix(nodes["vector"], width).T
+        # One more than needed, since a query's own node may be among them.
+        query, rank = np.indices((len(queries), min(k + 1, len(ids)))).reshape(2, -1)
+        node = np.argpartition(-scores, rank[-1])[query, rank]
+        offers = Edges(query_ids[query], ids[node], scores[query, node])
+        is_own = same_ids & (offers.source == offers.target)
+        best = Edges.best([best, offers.take(~is_own)], k)
+    yield best.as_rows()
+
+
 def advance(beams: pa.Table, nodes: pa.Table, width: int, k: int, beam: int) -> pa.Table:
     """Score the ``members`` that each query has reached, and keep its ``beam`` best nodes.
 

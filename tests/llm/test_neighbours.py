@@ -1,12 +1,13 @@
 from __future__ import annotations
 
 from collections import defaultdict
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from lotcheck.llm.neighbours import Vectors, build_graph, search_graph
+from lotcheck.llm.neighbours import Vectors, build_graph, measure_recall, search_graph
 from lotcheck.llm.vector_lists import Edges, merge_offers
 from tests.compare import assert_same_rows
 from tests.llm.corpus import table, with_clashes
@@ -53,6 +54,26 @@ def test_new_vectors_find_their_neighbours(spread, graph):
     assert recall(found, queries, own_rows=False) >= 0.9
 
 
+@pytest.mark.parametrize("same_ids", [True, False])
+def test_recall_is_the_share_of_true_neighbours_that_were_found(spread, same_ids):
+    points = POINTS[:300]
+    queries = {n: points[n] for n in range(0, len(points), 30)}
+    rows = []
+    for query_id, query in queries.items():
+        scores = points @ query
+        nearest = [n for n in np.argsort(-scores) if not (same_ids and n == query_id)]
+        rows += [(query_id, rank, scores[n]) for rank, n in enumerate(nearest[3:13], start=1)]
+    found = table(spread, rows, query_id="int64", rank="int32", score="float64")
+    indexed, asked = vectors(spread, enumerate(points)), vectors(spread, queries.items())
+    assert measure_recall(found, indexed, asked, 10, same_ids, max_queries=6) == 0.7
+
+
+def test_nothing_to_find_is_full_recall(spark):
+    found = table(spark, [], query_id="int64", rank="int32", score="float64")
+    none, one = vectors(spark, []), vectors(spark, [(1, [1.0])])
+    assert [measure_recall(found, *pair, k=5) for pair in product((none, one), repeat=2)] == [1] * 4
+
+
 def test_unusable_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [float("-inf"), 1.0]]
     rows = [(1, [1.0, 2.0]), (3, [3.0]), (2, [1.0, 1.0]), (2, [1.0, 1.0]), (2, [5.0, 5.0])]
