@@ -5,27 +5,33 @@ Measures" (2011): a neighbour of a neighbour is likely a neighbour. A node's *ci
 its neighbours, and the best of those that have it as a neighbour. Each pass joins the circles to
 their members' vectors, compares the members with each other, and keeps every node's best offers.
 Queries then climb the graph greedily, one pair of joins per hop. Every pass and hop is stored, and
-neither the graph nor the vectors need to fit into one task.
+neither the graph nor the vectors need to fit into one task. A fixed beam finds less as a table
+grows, so :func:`find_neighbours` measures the recall, and widens the beam or scans exactly.
 """
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 from functools import partial
-from math import ceil
+from math import ceil, sqrt
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from lotcheck.llm.vector_lists import advance, compare_with_all, introduce, merge_offers
 from lotcheck.operators.frames import aggregate, named
 from lotcheck.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 _FIRST_CIRCLE = 512
 _ENTRY_POINTS = 4
 _NUMBERS_PER_BLOCK = 1 << 23
+_NUMBERS_PER_TILE = 1 << 21
+_QUERIES_PER_TILE = 1 << 11
 
 _LISTS = "neighbours array<long>, scores array<double>"
 _IS_USABLE = "exists(vector, x -> x <> 0) AND forall(vector, x -> abs(x) < double('inf'))"
@@ -114,13 +120,49 @@ def build_graph(
     return NeighbourGraph(vectors, degree, nodes)
 
 
+def find_neighbours(
+    graph: NeighbourGraph,
+    queries: Vectors,
+    k: int,
+    min_recall: float = 0.9,
+    beam: int = 256,
+    max_beam: int = 1024,
+    same_ids: bool = True,
+    max_probes: int = 1000,
+) -> DataFrame:
+    """The rows of :func:`search_graph`, with at least ``min_recall`` of the true neighbours.
+
+    The beam is doubled until ``max_probes`` queries, chosen by hash, reach that recall. If they
+    stand for other queries too, they must exceed it by three standard errors. Once the beam would
+    pass ``max_beam``, or its circles hold as many nodes as the table, :func:`search_exactly`
+    answers all queries instead.
+    """
+    vectors, probes, needed = graph.vectors, queries, min_recall
+    if queries.count > max_probes:
+        probes = Vectors(materialize(_probes(queries, max_probes)), max_probes, queries.width)
+        needed += 3 * sqrt(min_recall * (1 - min_recall) / max_probes)
+    beam = max(beam, k)
+    widest = max(beam, min(max_beam, vectors.count // (2 * graph.degree + 1)))
+    while beam <= widest and needed < 1:
+        found = search_graph(graph, probes, k, beam, same_ids)
+        recall = measure_recall(found, vectors, probes, k, same_ids, max_probes)
+        log.info("a beam of %d has a recall of %.4f on %d queries", beam, recall, probes.count)
+        if recall >= needed:
+            rows = queries.rows.join(probes.rows, "vec_id", "left_anti")
+            others = Vectors(rows, queries.count - probes.count, queries.width)
+            return found.union(search_graph(graph, others, k, beam, same_ids))
+        beam *= 2
+    log.info("no beam reaches a recall of %.4f, so all vectors are compared", needed)
+    return search_exactly(vectors, queries, k, same_ids)
+
+
 def search_graph(
     graph: NeighbourGraph, queries: Vectors, k: int, beam: int = 256, same_ids: bool = True
 ) -> DataFrame:
     """Each query's ``k`` nearest nodes found: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
-    A query keeps its ``beam`` best nodes and visits the circles of the new ones until its first
-    ``k`` stop improving. Scores are exact inner products in double precision, and ties go to the
+    A query keeps its ``beam`` best nodes and visits the circles of the new ones until none of them
+    is left unvisited. Scores are exact inner products in double precision, and ties go to the
     smaller id. With ``same_ids``, a node with the query's id is that query: the search also starts
     from it, and never returns it. Fewer than ``k`` nodes are all returned; an empty graph gives
     no rows. The default beam suits vectors without any structure; clustered ones need far less.
@@ -135,7 +177,7 @@ def search_graph(
         F.col("vector").cast("array<double>").alias("query"),
         F.array(own_id, *map(F.lit, entries)).alias("frontier"),
     ).withColumns(_empty_lists())
-    hop = partial(advance, width=vectors.width, k=k, beam=beam)
+    hop = partial(advance, width=vectors.width, beam=beam)
     schema = f"query_id long, own_id long, query array<double>, frontier array<long>, {_LISTS}"
     done, visits = active.limit(0), queries.count * (len(entries) + 1)
     while visits:
@@ -148,8 +190,33 @@ def search_graph(
         active = beams.where("size(frontier) > 0")
         done = done.unionByName(beams.where("size(frontier) = 0"))
         visits = aggregate(active, visits="sum(size(frontier))").first().visits
-    ranked = done.select("query_id", "scores", F.posexplode(F.slice("neighbours", 1, k)))
-    return ranked.selectExpr("query_id", "pos + 1 AS rank", "col AS vec_id", "scores[pos] AS score")
+    return _ranked(done, k)
+
+
+def search_exactly(vectors: Vectors, queries: Vectors, k: int, same_ids: bool = True) -> DataFrame:
+    """Each query's true ``k`` nearest, in the form of :func:`search_graph`.
+
+    Every block of queries meets every block of vectors in a *tile* of bounded size, so the work
+    grows with the product of their numbers.
+    """
+    width = vectors.width
+    per_tile = ceil(_NUMBERS_PER_TILE / max(width, queries.width))
+    down = max(ceil(queries.count / min(per_tile, _QUERIES_PER_TILE)), 1)
+    across = max(ceil(vectors.count / per_tile), 1)
+
+    def compare(some: pa.Table, nodes: pa.Table) -> pa.Table:
+        return pa.Table.from_batches(compare_with_all(some, width, k, same_ids, nodes.to_batches()))
+
+    def in_tiles(rows: DataFrame, first: str, count: int, step: int) -> GroupedData:
+        tiles = f"explode(sequence({first}, {first} + {(count - 1) * step}, {step}L)) AS tile"
+        # Naming the columns anew keeps both sides apart when a table is searched for itself.
+        copies = rows.selectExpr(*named(vec_id="vec_id", vector="vector"), tiles)
+        return copies.repartition(down * across, "tile").groupBy("tile")
+
+    asked = in_tiles(queries.rows, f"pmod(xxhash64(vec_id), {down}) * {across}", across, 1)
+    offered = in_tiles(vectors.rows, f"pmod(xxhash64(vec_id), {across})", down, across)
+    offers = asked.cogroup(offered).applyInArrow(compare, f"vec_id long, {_LISTS}")
+    return _ranked(materialize(_best_offers(offers, k)).withColumnRenamed("vec_id", "query_id"), k)
 
 
 def measure_recall(
@@ -162,12 +229,11 @@ def measure_recall(
 ) -> float:
     """The share of the true ``k`` nearest that :func:`search_graph` has ``found``.
 
-    Recall falls as a table grows, so measure it on the real one and widen the beam until it is
-    enough. At most ``max_queries`` queries, chosen by hash, are sent to every task and compared
-    with all vectors. A result that ties with the last true neighbour counts as one. Where there is
-    nothing to find, the recall is 1.
+    At most ``max_queries`` queries, chosen by hash, are sent to every task and compared with all
+    vectors. A result that ties with the last true neighbour counts as one. Where there is nothing
+    to find, the recall is 1.
     """
-    probes = queries.rows.orderBy(F.xxhash64("vec_id")).limit(max_queries).toArrow()
+    probes = _probes(queries, max_queries).toArrow()
     if not len(probes):
         return 1.0
     compare = partial(compare_with_all, probes, vectors.width, k, same_ids)
@@ -181,6 +247,15 @@ def measure_recall(
     return hits.count() / wanted if wanted else 1.0
 
 
+def _probes(queries: Vectors, count: int) -> DataFrame:
+    return queries.rows.orderBy(F.xxhash64("vec_id")).limit(count)
+
+
+def _ranked(lists: DataFrame, k: int) -> DataFrame:
+    ranked = lists.select("query_id", "scores", F.posexplode(F.slice("neighbours", 1, k)))
+    return ranked.selectExpr("query_id", "pos + 1 AS rank", "col AS vec_id", "scores[pos] AS score")
+
+
 def _empty_lists() -> dict[str, Column]:
     return {"neighbours": F.array().cast("array<long>"), "scores": F.array().cast("array<double>")}
 

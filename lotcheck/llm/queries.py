@@ -22,7 +22,7 @@ from lotcheck.llm.language import fit_languages, identify_languages
 from lotcheck.llm.main_text import extract_main_text, fit_extractor
 from lotcheck.llm.mixing import count_words, plan_mix
 from lotcheck.llm.near_dedup import Similarity, near_duplicate_groups
-from lotcheck.llm.neighbours import Vectors, build_graph, search_graph
+from lotcheck.llm.neighbours import Vectors, build_graph, find_neighbours
 from lotcheck.llm.quality import fit_quality, score_quality
 from lotcheck.llm.substring_dedup import remove_repeats
 from lotcheck.llm.token_shards import read_token_shards, write_token_shards
@@ -108,7 +108,7 @@ def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 largest inner products of every twentieth embedding with all the others."""
     embeddings = read_table(spark, data_dir, "embeddings")
     graph = build_graph(Vectors.of(embeddings))
-    return search_graph(graph, Vectors.of(embeddings.where("vec_id % 20 = 0")), k=20)
+    return find_neighbours(graph, Vectors.of(embeddings.where("vec_id % 20 = 0")), k=20)
 
 
 def html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:

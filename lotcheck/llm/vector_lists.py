@@ -94,25 +94,31 @@ def merge_offers(degree: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
 def compare_with_all(
     queries: pa.Table, width: int, k: int, same_ids: bool, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Each query's ``k`` best among all of one task's nodes, taken a block at a time."""
+    """Each query's ``k`` best among all of one task's nodes, ties going to the smaller id."""
     query_ids, wanted = queries["vec_id"].to_numpy(), matrix(queries["vector"], width)
     best = Edges(query_ids[:0], query_ids[:0], np.zeros(0))
-    step = max(_PRODUCTS_AT_ONCE // len(queries), k)
+    floor, sizes = np.full(len(queries), -np.inf), np.abs(wanted).sum(axis=1)
+    step = max(_PRODUCTS_AT_ONCE // max(len(queries), width), k + 1)
     for nodes in (batch[n : n + step] for batch in batches for n in range(0, len(batch), step)):
-        ids, scores = nodes["vec_id"].to_numpy(), wanted @ matrix(nodes["vector"], width).T
-        # One more than needed, since a query's own node may be among them.
-        query, rank = np.indices((len(queries), min(k + 1, len(ids)))).reshape(2, -1)
-        node = np.argpartition(-scores, rank[-1])[query, rank]
-        offers = Edges(query_ids[query], ids[node], scores[query, node])
+        ids, vectors = nodes["vec_id"].to_numpy(), matrix(nodes["vector"], width)
+        rough, error = wanted @ vectors.T, 1e-12 * sizes * np.abs(vectors).max()
+        if len(ids) > k:
+            # One more than needed, since a query's own node may be among them.
+            floor = np.maximum(floor, np.partition(rough, -k - 1)[:, -k - 1] - error)
+        pairs = np.argwhere(rough >= (floor - error)[:, None])
+        parts = np.array_split(pairs.T, 1 + len(pairs) * width // _PRODUCTS_AT_ONCE, axis=1)
+        # Summed again row by row, so that equal vectors get exactly equal scores.
+        scores = [(vectors[node] * wanted[query]).sum(axis=1) for query, node in parts]
+        offers = Edges(query_ids[pairs[:, 0]], ids[pairs[:, 1]], np.concatenate(scores))
         is_own = same_ids & (offers.source == offers.target)
         best = Edges.best([best, offers.take(~is_own)], k)
     yield best.as_rows()
 
 
-def advance(beams: pa.Table, nodes: pa.Table, width: int, k: int, beam: int) -> pa.Table:
+def advance(beams: pa.Table, nodes: pa.Table, width: int, beam: int) -> pa.Table:
     """Score the ``members`` that each query has reached, and keep its ``beam`` best nodes.
 
-    The newcomers become its ``frontier``, unless none of them is among the first ``k``.
+    The newcomers become its ``frontier``, so every node that enters the beam is visited.
     """
     nodes = nodes.sort_by("vec_id")
     ids, vectors = nodes["vec_id"].to_numpy(), matrix(nodes["vector"], width)
@@ -129,10 +135,9 @@ def advance(beams: pa.Table, nodes: pa.Table, width: int, k: int, beam: int) ->
         new_scores = (vectors[np.searchsorted(ids, new)] * query).sum(axis=1)
         seen, scores = np.r_[new, known[old]], np.r_[new_scores, known_scores[old]]
         order = np.lexsort((seen, -scores))[:beam]
-        is_new = order < len(new)
         best.append(seen[order])
         best_scores.append(scores[order])
-        frontiers.append(seen[order[is_new & is_new[:k].any()]])
+        frontiers.append(seen[order[order < len(new)]])
     return pa.table(
         {
             **{name: beams[name] for name in ("query_id", "own_id", "query")},

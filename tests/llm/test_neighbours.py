@@ -7,7 +7,16 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from lotcheck.llm.neighbours import Vectors, build_graph, measure_recall, search_graph
+from lotcheck.llm import neighbours
+from lotcheck.llm.neighbours import (
+    NeighbourGraph,
+    Vectors,
+    build_graph,
+    find_neighbours,
+    measure_recall,
+    search_exactly,
+    search_graph,
+)
 from lotcheck.llm.vector_lists import Edges, merge_offers
 from tests.compare import assert_same_rows
 from tests.llm.corpus import table, with_clashes
@@ -54,6 +63,46 @@ def test_new_vectors_find_their_neighbours(spread, graph):
     assert recall(found, queries, own_rows=False) >= 0.9
 
 
+def test_a_narrow_beam_is_widened_until_recall_is_enough(spread, graph, monkeypatch):
+    queries = dict(enumerate(np.random.default_rng(2).normal(size=(200, 16))))
+    asked, beams = vectors(spread, queries.items()), []
+
+    def search(graph, queries, k, beam, same_ids):
+        beams.append(beam)
+        return search_graph(graph, queries, k, beam, same_ids)
+
+    monkeypatch.setattr(neighbours, "search_graph", search)
+    found = find_neighbours(graph, asked, k=10, beam=10, same_ids=False, max_probes=180)
+    assert recall(found, queries, own_rows=False) >= 0.9
+    assert beams[:2] == [10, 20] and beams[-1] == beams[-2]
+
+
+def test_a_graph_that_leads_nowhere_gives_way_to_the_exact_scan(spread):
+    indexed, queries = vectors(spread, enumerate(POINTS)), {n: POINTS[n] for n in (0, 7, 2500)}
+    unlinked = NeighbourGraph(indexed, 12, indexed.rows.selectExpr("*", "array(vec_id) AS members"))
+    found = find_neighbours(unlinked, vectors(spread, queries.items()), k=10)
+    assert recall(found, queries, own_rows=True) == 1
+
+
+def test_the_search_goes_on_through_nodes_that_are_not_among_the_first(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "_ENTRY_POINTS", 0)
+    indexed = vectors(spark, enumerate([[1.0], [5.0], [2.0], [9.0]]))
+    chain = indexed.rows.selectExpr("vec_id", "array(least(vec_id + 1, 3)) AS members")
+    found = search_graph(NeighbourGraph(indexed, 1, chain), vectors(spark, [(0, [1.0])]), k=1)
+    assert_same_rows(found, [(0, 1, 3, 9.0)])
+
+
+@pytest.mark.parametrize(("count", "per_tile"), [(60, 20), (3, 1)])
+def test_the_exact_scan_merges_its_tiles_and_orders_ties(spark, monkeypatch, count, per_tile):
+    monkeypatch.setattr(neighbours, "_NUMBERS_PER_TILE", 16 * per_tile)
+    points, expected = POINTS[1970:][:count], []
+    for own, query in enumerate(points):
+        ranked = sorted((-(other * query).sum(), n) for n, other in enumerate(points) if n != own)
+        expected += [(own, rank, n) for rank, (_, n) in enumerate(ranked[:5], start=1)]
+    indexed = vectors(spark, enumerate(points))
+    assert_same_rows(search_exactly(indexed, indexed, k=5).drop("score"), expected)
+
+
 @pytest.mark.parametrize("same_ids", [True, False])
 def test_recall_is_the_share_of_true_neighbours_that_were_found(spread, same_ids):
     points = POINTS[:300]
@@ -86,6 +135,7 @@ def test_unusable_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
 def test_no_other_vector_gives_no_rows(spark, rows):
     graph = build_graph(vectors(spark, rows))
     assert search_graph(graph, vectors(spark, [(1, [1.0])]), k=5).isEmpty()
+    assert find_neighbours(graph, graph.vectors, k=5).isEmpty()
 
 
 def test_offers_to_a_hub_are_merged_across_batches():
