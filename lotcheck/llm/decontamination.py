@@ -10,10 +10,12 @@ The benchmark is broadcast in slices of bounded size, so the corpus is scanned b
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from math import ceil
+from itertools import chain
+from math import ceil, log2
 
 import numpy as np
 import pyarrow as pa
@@ -22,10 +24,12 @@ from pyspark.sql import functions as F
 
 from lotcheck.llm.arrays import chunks, limit_batches, look_up, owners, ranges, readable, runs
 from lotcheck.llm.rows import unwrapped, wrapped
-from lotcheck.llm.words import ngrams, plain_words
+from lotcheck.llm.words import fine_words, ngrams
 from lotcheck.operators.frames import aggregate, no_rows, stack
 from lotcheck.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 _MATCH, _MISMATCH, _GAP = 2, -1, -1
 _HITS_AT_ONCE = 1 << 19
 
@@ -40,9 +44,14 @@ class Matching:
     A seed has ``seed_words`` words and at least ``seed_bits`` of surprise; the rarer half of an
     item's n-grams are seeds in any case. A matching word earns two points and every edit costs one.
     A passage leaks an item if it earns ``min_score`` of a perfect copy's points, or as many as
-    ``run_words`` words in a row, which catches parts of long items. Items with fewer than
-    ``min_item_words`` words occur by chance and are not looked for. A broadcast slice holds about
-    ``slice_bytes`` of item text.
+    ``run_words`` words in a row, which catches parts of long items. In scripts without spaces, each
+    character is a word.
+
+    An item with fewer than ``min_item_words`` words leaks only as a whole phrase, and only if its
+    words are so rare that chance would put at most ``chance_copies`` of it into the corpus; a
+    single word needs ``seed_bits``. Commoner ones prove nothing, and a warning gives their number.
+
+    A broadcast slice holds about ``slice_bytes`` of item text.
     """
 
     seed_words: int = 3
@@ -51,10 +60,11 @@ class Matching:
     run_words: int = 13
     min_item_words: int = 5
     slice_bytes: int = 8 << 20
+    chance_copies: float = 0.01
 
     def least_points(self, item_words: int) -> float:
         share = max(self.min_score * item_words, self.min_item_words)
-        return _MATCH * min(share, self.run_words)
+        return _MATCH * min(share, self.run_words, item_words)
 
 
 def find_leaks(docs: DataFrame, items: DataFrame, matching: Matching = Matching()) -> DataFrame:
@@ -76,7 +86,8 @@ def find_leaks(docs: DataFrame, items: DataFrame, matching: Matching = Matching(
     found = [no_rows(docs.sparkSession, _LEAKS)]
     for number in range(slices):
         some_items = items.where(f"pmod(xxhash64(item_id, text), {slices}) = {number}")
-        index = _Index(some_items.toArrow(), partial(_surprise, corpus=texts), matching)
+        index = _indexed(some_items.toArrow(), texts, matching)
+        _report_skipped(len(index.item_ids) - len(np.unique(index.holders)))
         found.append(materialize(texts.mapInArrow(index.search, _LEAKS)))
     return stack(found).distinct()
 
@@ -133,28 +144,43 @@ class _Index:
     """One slice of the benchmark: its items' words, and for each seed the items that have it."""
 
     def __init__(
-        self, items: pa.Table, surprise: Callable[[np.ndarray], np.ndarray], matching: Matching
+        self,
+        items: pa.Table,
+        surprise: Callable[[np.ndarray], np.ndarray],
+        matching: Matching,
+        corpus_words: int = 1,
     ) -> None:
-        words = plain_words(items["text"])
+        words = fine_words(items["text"])
         self.matching, self.item_ids = matching, items["item_id"].to_numpy()
         self.words, self.offsets = words.hashes(), words.offsets
-        seeds, self.holders = self._rare_ngrams(surprise(self.words))
+        self.seed_words = np.clip(np.diff(self.offsets), 1, matching.seed_words)
+        before = np.r_[0, surprise(self.words).cumsum()]
+        sizes = range(1, matching.seed_words + 1)
+        pairs = (self._rare_ngrams(n, before, corpus_words) for n in sizes)
+        seeds, holders = map(np.concatenate, zip(*pairs))
+        order = np.argsort(seeds, kind="stable")
+        order = order[runs(seeds[order], holders[order])[0]]
+        seeds, self.holders = seeds[order], holders[order]
         self.first_holder, self.holder_count = runs(seeds)
         self.seeds = seeds[self.first_holder]
-
-    def _rare_ngrams(self, surprise: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The distinct pairs of a seed and an item that has it, in order."""
-        n, before = self.matching.seed_words, np.r_[0, surprise.cumsum()]
+        self.seed_sizes = np.unique(self.seed_words[self.holders]).tolist()
+
+    def _rare_ngrams(
+        self, n: int, before: np.ndarray, corpus_words: int
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Seeds of ``n`` words and their items, from the total surprise ``before`` each word."""
+        matching, lengths = self.matching, np.diff(self.offsets)
+        phrase_bits = log2(corpus_words / matching.chance_copies)
+        needed = np.where(lengths > 1, phrase_bits, matching.seed_bits)
+        telling = (lengths >= matching.min_item_words) | (np.diff(before[self.offsets]) >= needed)
         grams, gram_offsets = ngrams(self.words, self.offsets, n)
         item = owners(gram_offsets)
         start = ranges(self.offsets[:-1], np.diff(gram_offsets))
         bits = before[np.minimum(start + n, self.offsets[item + 1])] - before[start]
         middle = (gram_offsets[item] + gram_offsets[item + 1] - 1) // 2
         median = bits[np.lexsort((bits, item))][middle]
-        long_enough = np.diff(self.offsets)[item] >= max(n, self.matching.min_item_words)
-        rare = np.flatnonzero(long_enough & (bits >= np.minimum(median, self.matching.seed_bits)))
-        rare = rare[np.argsort(grams[rare], kind="stable")]
-        rare = rare[runs(grams[rare], item[rare])[0]]
+        sought = (telling & (self.seed_words == n))[item]
+        rare = sought & (bits >= np.minimum(median, matching.seed_bits))
         return grams[rare], item[rare]
 
     def search(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -164,9 +190,10 @@ class _Index:
             yield pa.record_batch({"doc_id": part["doc_id"].take(leaks["text"].copy()), **columns})
 
     def _leaks(self, texts: pa.Array) -> Iterator[tuple[int, int, float, int, int]]:
-        words = plain_words(texts)
+        words = fine_words(texts)
         hashes = words.hashes()
-        for text, item, low, high in self._passages(hashes, words.offsets):
+        passages = (self._passages(hashes, words.offsets, n) for n in self.seed_sizes)
+        for text, item, low, high in chain.from_iterable(passages):
             wanted = self.words[self.offsets[item] : self.offsets[item + 1]]
             passage = hashes[words.offsets[text] : words.offsets[text + 1]][low:high]
             points, start, end = align(wanted, passage)
@@ -174,9 +201,9 @@ class _Index:
                 score = points / (_MATCH * len(wanted))
                 yield text, self.item_ids[item], score, low + start, low + end
 
-    def _passages(self, hashes: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, ...]]:
+    def _passages(self, hashes: np.ndarray, offsets: np.ndarray, n: int) -> Iterator[tuple]:
         """The text, item, first word and end word around each cluster of an item's hits."""
-        grams, gram_offsets = ngrams(hashes, offsets, self.matching.seed_words)
+        grams, gram_offsets = ngrams(hashes, offsets, n)
         for item, hits in self._joined_on_seeds(grams):
             text = np.searchsorted(gram_offsets, hits, "right") - 1
             place, reach = hits - gram_offsets[text], 2 * np.diff(self.offsets)[item]
@@ -206,13 +233,25 @@ class _Index:
             yield item[order], places[order]
 
 
-def _surprise(words: np.ndarray, corpus: DataFrame) -> np.ndarray:
-    """The information of each of the words in bits, from how often the whole corpus uses it."""
-    vocabulary, numbers = np.unique(words, return_inverse=True)
-    partial_counts = corpus.mapInArrow(partial(_count_words, vocabulary), "word long, uses long")
-    totals = aggregate(partial_counts, ["word"], uses="sum(uses)").toArrow()
-    uses = np.bincount(totals["word"].to_numpy(), totals["uses"].to_numpy(), len(vocabulary) + 1)
-    return np.log2((uses + 1).sum() / (uses[numbers] + 1))
+def _indexed(items: pa.Table, corpus: DataFrame, matching: Matching) -> _Index:
+    """Index the items, by how often the whole corpus uses their words."""
+    vocabulary, numbers = np.unique(fine_words(items["text"]).hashes(), return_inverse=True)
+    counts = corpus.mapInArrow(partial(_count_words, vocabulary), "word long, uses long")
+    totals = aggregate(counts, ["word"], uses="sum(uses)").toArrow()
+    uses = np.zeros(len(vocabulary) + 1, np.int64)
+    uses[totals["word"].to_numpy()] = totals["uses"].to_numpy()
+    total = int((uses + 1).sum())
+    return _Index(items, lambda _: _surprise(uses[numbers], total), matching, total)
+
+
+def _surprise(uses: np.ndarray, corpus_words: int) -> np.ndarray:
+    """The information of words in bits, from how often the whole corpus uses them."""
+    return np.log2(corpus_words / (uses + 1))
+
+
+def _report_skipped(count: int) -> None:
+    if count:
+        log.warning("%d items are empty, or too short and common to tell a leak from chance", count)
 
 
 def _count_words(
@@ -221,7 +260,7 @@ def _count_words(
     """One task's uses of each word of the vocabulary, and last of all other words."""
     counts = np.zeros(len(vocabulary) + 1, np.int64)
     for texts in (batch["text"][rows] for batch in batches for rows in chunks(batch["text"])):
-        hashes = plain_words(texts).hashes()
+        hashes = fine_words(texts).hashes()
         _, known = look_up(vocabulary, hashes)
         np.add.at(counts, known, 1)
         counts[-1] += len(hashes) - len(known)

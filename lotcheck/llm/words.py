@@ -20,6 +20,8 @@ from lotcheck.llm.arrays import (
 # Masks that keep the first 0 to 8 bytes of a little-endian number.
 _FIRST_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
+_UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}ーｰ\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]"
+
 
 class Words(NamedTuple):
     """Where words lie in ``data``. Text ``i`` has words ``offsets[i]`` to ``offsets[i + 1]``."""
@@ -59,12 +61,28 @@ def spaced_words(texts: pa.Array | pa.ChunkedArray, lower: bool = False) -> Word
 
 def plain_words(texts: pa.Array) -> Words:
     """Runs of letters and digits in lower case, so that neither case nor punctuation matters."""
-    data, offsets = flat_bytes(pc.utf8_lower(texts))
-    inside = (data - np.uint8(ord("a")) < 26) | (data - np.uint8(ord("0")) < 10) | (data > 127)
-    # In UTF-8, these bytes open the Latin-1 signs, and the punctuation and symbols from U+2000 on.
-    for lead, length in ((0xC2, 2), (0xE2, 3)):
-        inside[np.flatnonzero(data == lead)[:, None] + np.arange(length)] = False
-    return _split(data, offsets, inside)
+    return _split(*_letters(texts))
+
+
+def fine_words(texts: pa.Array) -> Words:
+    """Like :func:`plain_words`, but in scripts without spaces each character is a word.
+
+    Combining marks stay with their character, and the punctuation of these scripts is dropped too.
+    """
+    data, offsets, inside = _letters(texts)
+    starts = np.flatnonzero(inside & (data >= 0xE0))
+    sizes = 3 + (data[starts] >= 0xF0)
+    buffers = map(pa.py_buffer, (offsets_of(sizes), data[ranges(starts, sizes)]))
+    wide = pa.LargeStringArray.from_buffers(len(starts), *buffers).dictionary_encode()
+    is_sign, is_unspaced, is_mark = (
+        np.array(pc.match_substring_regex(wide.dictionary, kind), bool)[wide.indices.to_numpy()]
+        for kind in (r"[\p{P}\p{S}\p{Z}\x{FE00}-\x{FE0F}]", _UNSPACED, r"\p{M}")
+    )
+    inside[ranges(starts[is_sign], sizes[is_sign])] = False
+    breaks = np.zeros(len(data) + 1, bool)
+    breaks[starts[is_unspaced]] = breaks[(starts + sizes)[is_unspaced]] = True
+    breaks[starts[is_mark]] = False
+    return _split(data, offsets, inside, breaks)
 
 
 def ngrams(hashes: np.ndarray, offsets: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -80,10 +98,24 @@ def ngrams(hashes: np.ndarray, offsets: np.ndarray, n: int) -> tuple[np.ndarray,
     return scramble(rolled[ranges(spaced_starts, counts)]), offsets_of(counts)
 
 
-def _split(data: np.ndarray, offsets: np.ndarray, inside: np.ndarray) -> Words:
+def _letters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The bytes and offsets of the texts in lower case, and which bytes belong to words."""
+    data, offsets = flat_bytes(pc.utf8_lower(texts))
+    inside = (data - np.uint8(ord("a")) < 26) | (data - np.uint8(ord("0")) < 10) | (data > 127)
+    # In UTF-8, these bytes open the Latin-1 signs, and the punctuation and symbols from U+2000 on.
+    for lead, length in ((0xC2, 2), (0xE2, 3)):
+        inside[np.flatnonzero(data == lead)[:, None] + np.arange(length)] = False
+    return data, offsets, inside
+
+
+def _split(
+    data: np.ndarray, offsets: np.ndarray, inside: np.ndarray, breaks: np.ndarray | None = None
+) -> Words:
     joined = np.zeros(len(data) + 1, bool)
     joined[1:-1] = inside[1:] & inside[:-1]
     joined[offsets] = False
+    if breaks is not None:
+        joined[breaks] = False
     starts = np.flatnonzero(inside & ~joined[:-1])
     ends = np.flatnonzero(inside & ~joined[1:]) + 1
     return Words(data, starts, ends - starts, np.searchsorted(starts, offsets))

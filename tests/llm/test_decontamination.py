@@ -76,6 +76,24 @@ def test_copies_are_found_through_edits_and_clean_text_is_left_alone(spread):
     assert_clashes_survive(marked)
 
 
+def test_short_items_leak_as_whole_phrases_if_they_are_rare(spark, caplog):
+    # Made-up items: three rare ones, and two that any text may have.
+    short = ["zorb quix flam wug", "blick dax fep", "toma gorp", "ka lo", "ka"]
+    texts = [f"ne {text.title()}!" for text in short]
+    texts += ["zorb quix flam ne wug", "gorp toma", prose(Random(3), 5000)]
+    leaks = find_leaks(table(spark, enumerate(texts)), items(spark, short))
+    assert_same_rows(leaks, [(0, 0, 1.0, 1, 5), (1, 1, 1.0, 1, 4), (2, 2, 1.0, 1, 3)])
+    assert "2 items are empty, or too short and common" in caplog.text
+
+
+def test_items_in_scripts_without_spaces_are_found(spark):
+    # Made-up questions, copied with other punctuation and with one character changed.
+    asked = ["小明有三个苹果，吃了一个，还剩几个？", "日本で一番高い山はどこですか。"]
+    texts = ["请问小明有三个苹果、吃了一个。还剩几个呢", "問日本で一番低い山はどこですか", "今天小明去学校"]
+    leaks = find_leaks(table(spark, enumerate(texts)), items(spark, asked))
+    assert_same_rows(leaks, [(0, 0, 1.0, 2, 17), (1, 1, 25 / 28, 1, 15)])
+
+
 def test_a_benchmark_in_several_slices_gives_every_passage_its_place(spark):
     docs = table(spark, [(n, f"one, two {ITEMS[n]}") for n in range(3)])
     leaks = find_leaks(docs, items(spark, ITEMS[:3]), Matching(slice_bytes=300))

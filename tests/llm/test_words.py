@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 
 from lotcheck.llm.arrays import chunks, look_up, whole_groups
 from lotcheck.llm.parcels import pack, unpack
-from lotcheck.llm.words import ngrams, plain_words, spaced_words
+from lotcheck.llm.words import fine_words, ngrams, plain_words, spaced_words
 
 TEXTS = st.lists(st.none() | st.text("aAb\0é \t\x0b\x1f\xa0", max_size=40), max_size=8)
 
@@ -31,6 +31,13 @@ def test_plain_words_ignore_case_and_punctuation():
     assert split.hashes()[:5].tolist() == split.hashes()[5:].tolist()
 
 
+def test_fine_words_split_only_scripts_without_spaces():
+    split = fine_words(pa.array(["GPU很快，𠮷だ。", "กินน้ำ", "“Été” 한국어 हिन्दी", "", None]))
+    found = [split.data[start:][:size] for start, size in zip(split.starts, split.lengths)]
+    assert b" ".join(map(bytes, found)).decode() == "gpu 很 快 𠮷 だ กิ น น้ ำ été 한국어 हिन्दी"
+    assert split.offsets.tolist() == [0, 5, 9, 12, 12, 12]
+
+
 @given(st.sets(st.integers(-99, 99)), st.lists(st.integers(-99, 99)))
 def test_look_up_finds_what_is_there(known, wanted):
     ordered = np.array(sorted(known), np.int64)
