@@ -5,27 +5,39 @@ are unlikely to occur by chance, given the word frequencies of the whole corpus;
 however often the item itself was copied. Seeds join passages to items, and a Smith-Waterman
 alignment of each joined pair scores it through substituted, inserted and dropped words.
 
-The benchmark is broadcast in slices of bounded size, so the corpus is scanned but not shuffled.
+A small benchmark is broadcast, so the corpus is scanned but not shuffled. A larger one stays on the
+executors and is joined to the corpus's n-grams, in a number of passes that does not grow with it.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import chain
-from math import ceil, log2
+from math import log2
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lotcheck.llm.arrays import chunks, limit_batches, look_up, owners, ranges, readable, runs
+from lotcheck.llm.arrays import (
+    as_lists,
+    chunks,
+    flat_lists,
+    limit_batches,
+    look_up,
+    owners,
+    per_text,
+    ranges,
+    readable,
+    runs,
+)
 from lotcheck.llm.rows import unwrapped, wrapped
 from lotcheck.llm.words import fine_words, ngrams
-from lotcheck.operators.frames import aggregate, no_rows, stack
+from lotcheck.operators.frames import aggregate, no_rows
 from lotcheck.scratch import materialize
 
 log = logging.getLogger(__name__)
@@ -33,6 +45,10 @@ log = logging.getLogger(__name__)
 _MATCH, _MISMATCH, _GAP = 2, -1, -1
 _HITS_AT_ONCE = 1 << 19
 
+# A version is the hash of a text. It keeps different texts with one id apart.
+_DOC, _ITEM = ["doc_id", "doc_version"], ["item_id", "item_version"]
+_GRAMS = "doc_id long, doc_version long, seed long, place long"
+_SEEDS = "item_id long, item_version long, seed long, seed_words long, reach long"
 _LEAKS = "doc_id long, item_id long, score double, first_word long, end_word long"
 _LEAK_FIELDS = [("item_id", "i8"), ("score", "f8"), ("first_word", "i8"), ("end_word", "i8")]
 
@@ -51,7 +67,7 @@ class Matching:
     words are so rare that chance would put at most ``chance_copies`` of it into the corpus; a
     single word needs ``seed_bits``. Commoner ones prove nothing, and a warning gives their number.
 
-    A broadcast slice holds about ``slice_bytes`` of item text.
+    Up to ``slice_bytes`` of item text are broadcast, and more are joined, with the same result.
     """
 
     seed_words: int = 3
@@ -82,14 +98,10 @@ def find_leaks(docs: DataFrame, items: DataFrame, matching: Matching = Matching(
     texts = docs.select(F.col("doc_id").cast("long"), text).dropna()
     items = items.select(F.col("item_id").cast("long"), text).dropna().distinct()
     size = aggregate(items, size="nvl(sum(octet_length(text) + 8L), 0)").first().size
-    slices = ceil(size / matching.slice_bytes)
-    found = [no_rows(docs.sparkSession, _LEAKS)]
-    for number in range(slices):
-        some_items = items.where(f"pmod(xxhash64(item_id, text), {slices}) = {number}")
-        index = _indexed(some_items.toArrow(), texts, matching)
-        _report_skipped(len(index.item_ids) - len(np.unique(index.holders)))
-        found.append(materialize(texts.mapInArrow(index.search, _LEAKS)))
-    return stack(found).distinct()
+    if not size:
+        return no_rows(docs.sparkSession, _LEAKS)
+    search = _search_broadcast if size <= matching.slice_bytes else _search_joined
+    return materialize(search(texts, items, matching)).distinct()
 
 
 def mark_leaks(docs: DataFrame, items: DataFrame, matching: Matching = Matching()) -> DataFrame:
@@ -140,8 +152,24 @@ def align(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int]:
     return *divmod(int(best[end]), unit), end
 
 
+def _leak(
+    wanted: np.ndarray, passage: np.ndarray, low: int, matching: Matching
+) -> tuple[float, int, int] | None:
+    """The score, first word and end word, if the passage from word ``low`` on leaks the item."""
+    points, start, end = align(wanted, passage)
+    if points < matching.least_points(len(wanted)):
+        return None
+    return points / (_MATCH * len(wanted)), low + start, low + end
+
+
+def _leak_rows(doc_ids: pa.Array, found: Iterable[tuple]) -> pa.RecordBatch:
+    leaks = np.array(list(found), [("text", "i8"), *_LEAK_FIELDS])
+    columns = {name: leaks[name].copy() for name, _ in _LEAK_FIELDS}
+    return pa.record_batch({"doc_id": doc_ids.take(leaks["text"].copy()), **columns})
+
+
 class _Index:
-    """One slice of the benchmark: its items' words, and for each seed the items that have it."""
+    """Some of the benchmark's items: their words, and for each seed the items that have it."""
 
     def __init__(
         self,
@@ -185,9 +213,7 @@ class _Index:
 
     def search(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (batch[rows] for batch in batches for rows in chunks(batch["text"])):
-            leaks = np.array(list(self._leaks(part["text"])), [("text", "i8"), *_LEAK_FIELDS])
-            columns = {name: leaks[name].copy() for name, _ in _LEAK_FIELDS}
-            yield pa.record_batch({"doc_id": part["doc_id"].take(leaks["text"].copy()), **columns})
+            yield _leak_rows(part["doc_id"], self._leaks(part["text"]))
 
     def _leaks(self, texts: pa.Array) -> Iterator[tuple[int, int, float, int, int]]:
         words = fine_words(texts)
@@ -196,10 +222,8 @@ class _Index:
         for text, item, low, high in chain.from_iterable(passages):
             wanted = self.words[self.offsets[item] : self.offsets[item + 1]]
             passage = hashes[words.offsets[text] : words.offsets[text + 1]][low:high]
-            points, start, end = align(wanted, passage)
-            if points >= self.matching.least_points(len(wanted)):
-                score = points / (_MATCH * len(wanted))
-                yield text, self.item_ids[item], score, low + start, low + end
+            if leak := _leak(wanted, passage, low, self.matching):
+                yield text, self.item_ids[item], *leak
 
     def _passages(self, hashes: np.ndarray, offsets: np.ndarray, n: int) -> Iterator[tuple]:
         """The text, item, first word and end word around each cluster of an item's hits."""
@@ -233,6 +257,13 @@ class _Index:
             yield item[order], places[order]
 
 
+def _search_broadcast(texts: DataFrame, items: DataFrame, matching: Matching) -> DataFrame:
+    """The leaks of a benchmark that is small enough to send to every task."""
+    index = _indexed(items.toArrow(), texts, matching)
+    _report_skipped(len(index.item_ids) - len(np.unique(index.holders)))
+    return texts.mapInArrow(index.search, _LEAKS)
+
+
 def _indexed(items: pa.Table, corpus: DataFrame, matching: Matching) -> _Index:
     """Index the items, by how often the whole corpus uses their words."""
     vocabulary, numbers = np.unique(fine_words(items["text"]).hashes(), return_inverse=True)
@@ -246,7 +277,8 @@ def _indexed(items: pa.Table, corpus: DataFrame, matching: Matching) -> _Index:
 
 def _surprise(uses: np.ndarray, corpus_words: int) -> np.ndarray:
     """The information of words in bits, from how often the whole corpus uses them."""
-    return np.log2(corpus_words / (uses + 1))
+    # Sums of these fractions are exact, so an item's seeds do not depend on the items before it.
+    return np.round(np.log2(corpus_words / (uses + 1)) * 2**16) / 2**16
 
 
 def _report_skipped(count: int) -> None:
@@ -265,3 +297,99 @@ def _count_words(
         np.add.at(counts, known, 1)
         counts[-1] += len(hashes) - len(known)
     yield pa.record_batch({"word": np.flatnonzero(counts), "uses": counts[counts > 0]})
+
+
+def _search_joined(texts: DataFrame, items: DataFrame, matching: Matching) -> DataFrame:
+    """The leaks of a benchmark of any size. The corpus is split into words only once."""
+    words = per_text(_word_lists, "array<long>", F.col("text"))
+    version = F.xxhash64("text")
+    docs = materialize(texts.select("doc_id", version, words).toDF(*_DOC, "words"))
+    items = items.select("item_id", version, "text", words).toDF(*_ITEM, "text", "wanted")
+    items = materialize(items)
+    seeds = materialize(_seed_table(docs, items, matching))
+    sought = aggregate(seeds, _ITEM, size="max(seed_words)")
+    count, sizes = aggregate(sought, count="count(*)", sizes="collect_set(size)").first()
+    _report_skipped(items.count() - count)
+    grams = docs.mapInArrow(partial(_placed_ngrams, sizes), _GRAMS)
+
+    in_order = Window.partitionBy(*_DOC, *_ITEM).orderBy("place")
+    is_far = F.col("place") - F.lag("place", 1, 0).over(in_order) > 2 * F.col("reach")
+    hits = _hits(grams, seeds).withColumn("opens", is_far.cast("int"))
+    passages = aggregate(
+        hits.withColumn("passage", F.sum("opens").over(in_order)),
+        [*_DOC, *_ITEM, "passage"],
+        low="greatest(min(place - reach), 0)",
+        high="max(place + reach)",
+    )
+    pairs = passages.join(items, _ITEM).join(docs, _DOC)
+    passage = "slice(words, int(low + 1), int(high - low)) AS passage"
+    pairs = pairs.selectExpr("doc_id", "item_id", "low", "wanted", passage)
+    return pairs.mapInArrow(partial(_aligned, matching), _LEAKS)
+
+
+def _seed_table(docs: DataFrame, items: DataFrame, matching: Matching) -> DataFrame:
+    """One row for each seed of each item, chosen as in a broadcast index."""
+    counts = aggregate(docs.selectExpr("explode(words) AS word"), ["word"], uses="count(*)")
+    counts = materialize(counts)
+    placed = items.selectExpr(*_ITEM, "posexplode(wanted) AS (place, word)")
+    total = aggregate(counts, total="nvl(sum(uses), 0)").first().total
+    total += placed.select("word").distinct().count() + 1
+    uses = "sort_array(collect_list(struct(place, nvl(uses, 0) AS uses))).uses"
+    counted = aggregate(placed.join(counts, "word", "left"), _ITEM, uses=uses)
+    rows = counted.join(items.drop("wanted"), _ITEM)
+    return rows.mapInArrow(partial(_seed_rows, matching, total), _SEEDS)
+
+
+def _hits(grams: DataFrame, seeds: DataFrame) -> DataFrame:
+    """Join n-grams to seeds. A seed with very many pairs is salted, so that tasks share them."""
+    holders = aggregate(seeds, ["seed"], holders="count(*)")
+    both = aggregate(grams, ["seed"], uses="count(*)").join(holders, "seed")
+    salts = f"least(ceil(uses / {_HITS_AT_ONCE} * holders), uses) AS salts"
+    hot = materialize(both.selectExpr("seed", salts).where("salts > 1"))
+    one_salt = F.expr("pmod(xxhash64(doc_id, place), nvl(salts, 1))")
+    all_salts = F.expr("explode(sequence(0L, nvl(salts, 1) - 1))")
+    dealt = grams.join(hot, "seed", "left").withColumn("salt", one_salt).drop("salts")
+    copied = seeds.join(hot, "seed", "left").withColumn("salt", all_salts).drop("salts")
+    return dealt.join(copied, ["seed", "salt"])
+
+
+def _word_lists(texts: pa.Array) -> pa.Array:
+    words = fine_words(texts)
+    return as_lists(words.hashes().view(np.int64), words.offsets)
+
+
+def _seed_rows(
+    matching: Matching, corpus_words: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for part in (batch[rows] for batch in batches for rows in chunks(batch["text"])):
+        bits = _surprise(flat_lists(part["uses"])[0], corpus_words)
+        index = _Index(part, lambda _, bits=bits: bits, matching, corpus_words)
+        yield pa.record_batch(
+            {
+                **{name: part[name].take(index.holders) for name in _ITEM},
+                "seed": index.seeds.repeat(index.holder_count).view(np.int64),
+                "seed_words": index.seed_words[index.holders],
+                "reach": 2 * np.diff(index.offsets)[index.holders],
+            }
+        )
+
+
+def _placed_ngrams(sizes: list[int], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        words, offsets = flat_lists(batch["words"])
+        for n in sizes:
+            grams, gram_offsets = ngrams(words.view(np.uint64), offsets, n)
+            keys = {name: batch[name].take(owners(gram_offsets)) for name in _DOC}
+            places = ranges(0, np.diff(gram_offsets))
+            yield pa.record_batch({**keys, "seed": grams.view(np.int64), "place": places})
+
+
+def _aligned(matching: Matching, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        ids, lows = batch["item_id"].to_numpy(), batch["low"].to_numpy()
+        leaks = []
+        for row, pair in enumerate(zip(batch["wanted"], batch["passage"])):
+            wanted, passage = (words.values.to_numpy() for words in pair)
+            if leak := _leak(wanted, passage, lows[row], matching):
+                leaks.append((row, ids[row], *leak))
+        yield _leak_rows(batch["doc_id"], leaks)

@@ -100,6 +100,30 @@ def test_a_benchmark_in_several_slices_gives_every_passage_its_place(spark):
     assert_same_rows(leaks, [(n, n, 1.0, 2, 42) for n in range(3)])
 
 
+def test_a_large_benchmark_gives_the_same_leaks_from_one_scan(spark, monkeypatch, caplog):
+    rng, scanned = Random(4), spark.sparkContext.accumulator(0)
+    # Made-up items, and documents of which some share an id.
+    odd = ["toma gorp", "小明有三个苹果，还剩几个？"]
+    texts = [f"{prose(rng, 50)} {reworded(item)} {prose(rng, 400)} {item}" for item in ITEMS[:5]]
+    texts += [*odd, "", "ka lo", *[f"{prose(rng, 9)} {ITEMS[0]}" for _ in range(20)]]
+    docs = table(spark, [(n % 25, text) for n, text in enumerate(texts)])
+    benchmark = items(spark, ITEMS + odd)
+    expected = find_leaks(docs, benchmark).collect()
+
+    def counted(batches):
+        for batch in batches:
+            scanned.add(len(batch))
+            yield batch
+
+    monkeypatch.setattr(decontamination, "_HITS_AT_ONCE", 5)
+    leaks = find_leaks(docs.mapInArrow(counted, docs.schema), benchmark, Matching(slice_bytes=2000))
+
+    assert sorted(leaks.collect()) == sorted(expected) and len(expected) > 30
+    assert scanned.value == len(texts)
+    assert {row.item_id for row in expected} == {0, 1, 2, 3, 4, 8, 9}
+    assert caplog.text.count("3 items are empty") == 2
+
+
 @pytest.mark.parametrize(("texts", "kept"), [(ITEMS, [2]), ([], [1, 2]), ([None, ""], [1, 2])])
 def test_only_leaking_documents_go(spark, texts, kept):
     docs = with_clashes(table(spark, [(1, ITEMS[0]), (2, None)]))
