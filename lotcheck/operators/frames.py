@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from lotcheck.functions.sql import Sql, quote
@@ -21,6 +21,16 @@ def aggregate(rows: DataFrame, by: Sequence[str | Column] = (), /, **figures: Sq
     return rows.groupBy(*by).agg(*map(F.expr, named(**figures)))
 
 
+def observed(rows: DataFrame, **figures: Sql) -> tuple[DataFrame, Observation]:
+    """The same rows, and aggregates over them that their first action gathers on the way.
+
+    No shuffle may lie between this point and the action. Spark counts each task of an action's
+    last stage once, however often it is tried, but may count those of earlier stages again.
+    """
+    observation = Observation()
+    return rows.observe(observation, *map(F.expr, named(**figures))), observation
+
+
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """A frame that the optimizer knows to be empty, so that joins with it cost nothing."""
     return spark.range(0).selectExpr(f"inline(CAST(array() AS array<struct<{schema}>>))").limit(0)

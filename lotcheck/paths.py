@@ -2,11 +2,30 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from typing import NamedTuple
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
 
+class EmptyFile(NamedTuple):
+    uri: str
+    modified_millis: int
+
+
+class OwnFolder:
+    """A path with a new, random name under ``parent``. No other kind of path is ever removed."""
+
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        self.path = join(parent, uuid4().hex)
+        self._file_system, self._hadoop_path = _resolve(spark, self.path)
+
+    def remove(self) -> None:
+        self._file_system.delete(self._hadoop_path, True)
+
+
 def join(folder: str, *names: str) -> str:
     """Join a path or URI with the names below it."""
     return "/".join([str(folder).rstrip("/"), *names])
@@ -28,12 +47,52 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(hadoop_path)
 
 
+def file_size(spark: SparkSession, file_uri: str) -> int:
+    """The bytes in a file, given as ``DataFrame.inputFiles`` spells it."""
+    file_system, hadoop_path = _resolve(spark, unquote(file_uri))
+    return file_system.getFileStatus(hadoop_path).getLen()
+
+
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern."""
     file_system, hadoop_path = _resolve(spark, pattern)
     return [status.getPath().toString() for status in file_system.globStatus(hadoop_path) or []]
 
 
+def names_in(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The names of a folder's files and folders, hidden ones aside; none if it is absent."""
+    file_system, hadoop_path = _resolve(spark, folder)
+    if file_system.exists(hadoop_path):
+        names = (status.getPath().getName() for status in _entries(file_system, hadoop_path))
+        yield from (name for name in names if not _is_hidden(name))
+
+
+def empty_files(spark: SparkSession, pattern: str) -> Iterator[EmptyFile]:
+    """The files of zero bytes at or below a path or glob pattern, hidden ones aside.
+
+    The file system hands out each listing page by page, and only one listing per level is open,
+    so memory does not depend on the number of files.
+    """
+    file_system, hadoop_path = _resolve(spark, pattern)
+
+    def search(status, is_root: bool) -> Iterator[EmptyFile]:
+        is_folder = status.isDirectory()
+        if not is_folder and status.getLen():
+            return
+        path = status.getPath()
+        if not is_root and _is_hidden(path.getName()):
+            return
+        if is_folder:
+            for entry in _entries(file_system, path):
+                yield from search(entry, is_root=False)
+        else:
+            as_scanned = path.toUri().toString().replace(":///", ":/", 1)
+            yield EmptyFile(as_scanned, status.getModificationTime())
+
+    for root in file_system.globStatus(hadoop_path) or []:
+        yield from search(root, is_root=True)
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     file_system, hadoop_path = _resolve(spark, path)
     file_system.mkdirs(hadoop_path)
@@ -49,9 +108,21 @@ def make_temporary_folder(spark: SparkSession, parent: str) -> str:
 
 
 def rename(spark: SparkSession, source: str, target: str) -> None:
-    """Move a folder to a path that does not exist yet."""
+    """Move a file or folder to a path that does not exist yet."""
     file_system, source_path = _resolve(spark, source)
     _, target_path = _resolve(spark, target)
     file_system.mkdirs(target_path.getParent())
     if file_system.exists(target_path) or not file_system.rename(source_path, target_path):
         raise OSError(f"cannot move {source} to {target}")
+
+
+def _entries(file_system, folder) -> Iterator:
+    listing = file_system.listStatusIterator(folder)
+    while listing.hasNext():
+        yield listing.next()
+
+
+def _is_hidden(name: str) -> bool:
+    """Whether Spark's readers pass over a name: a marker, a checksum or an upload in progress."""
+    is_marker = name.startswith("_") and "=" not in name
+    return is_marker or name.startswith(".") or name.endswith("._COPYING_")

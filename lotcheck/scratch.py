@@ -37,7 +37,31 @@ def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     This cuts their lineage and tells the planner their real size, so it broadcasts them only if
     they are small. With ``partition_by``, a filter on that column reads only its own files.
     """
-    spark = rows.sparkSession
-    path = scratch_folder(spark)
+    return _stored(rows, scratch_folder(rows.sparkSession), partition_by)
+
+
+class Passes:
+    """The successive states of an iteration. Storing one removes the one before it."""
+
+    def __init__(self) -> None:
+        self._latest: paths.OwnFolder | None = None
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Like ``materialize``. The rows may be computed from the previous pass."""
+        spark = rows.sparkSession
+        folder = paths.OwnFolder(spark, _own_folder(spark, shared_folder(spark)))
+        stored = _stored(rows, folder.path)
+        self.release()
+        self._latest = folder
+        return stored
+
+    def release(self) -> None:
+        """Remove the last pass too, once nothing will read it again."""
+        if self._latest is not None:
+            self._latest.remove()
+            self._latest = None
+
+
+def _stored(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     rows.write.parquet(path, partitionBy=partition_by)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
