@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
-import re
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
+from itertools import accumulate
 from math import ceil, log
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lotcheck import paths
 from lotcheck.functions.sql import Sql, literal, quote
 from lotcheck.schema import ROW_ID
+from lotcheck.session import size_setting
 
 # A key with fewer rows is never worth salting.
 FREQUENT = 2000
@@ -31,10 +33,10 @@ def lookup_join(
     how: str,
     key_counts: DataFrame | None = None,
 ) -> DataFrame:
-    """Join rows to a lookup that has one row per key: inner, left, semi or anti.
+    """Join rows to a lookup that has one row, or a few, per key: inner, left, semi or anti.
 
-    A lookup that Spark would broadcast is left to it. Otherwise each hot key's rows are salted in
-    proportion to their number, and its one lookup row is copied to every salt. Hot keys are taken
+    A small lookup is left for Spark to broadcast. Otherwise each hot key's rows are salted in
+    proportion to their number, and its lookup rows are copied to every salt. Hot keys are taken
     at once from ``key_counts``, which has the ``key_rows`` of at least the frequent keys, or else
     from a sample of the rows. They only steer where rows meet, so the result is always exact.
 
@@ -44,7 +46,7 @@ def lookup_join(
     key_hash = f"{_hash_of(rows, on)} AS {_KEY_HASH}"
     left, right = rows.selectExpr("*", key_hash), lookup.selectExpr("*", key_hash)
     helpers = [_KEY_HASH]
-    if _needs_shuffle(right):
+    if not is_small(lookup):
         counts = sampled_counts(rows, on) if key_counts is None else key_counts
         if salts := _salts_by_key(counts.selectExpr(key_hash, KEY_ROWS)):
             left, right = _salted(left, right, salts)
@@ -58,12 +60,12 @@ def sampled_counts(rows: DataFrame, on: Sequence[str]) -> DataFrame:
     return sample.withColumn(KEY_ROWS, F.lit(_SAMPLE_ONE_IN))
 
 
-def _needs_shuffle(lookup: DataFrame) -> bool:
-    """Whether the planner would rather shuffle the lookup than broadcast it to a huge table."""
-    trial = f"SELECT * FROM range({10**15}) AS huge LEFT JOIN {{lookup}} ON huge.id = {_KEY_HASH}"
-    [(plan,)] = lookup.sparkSession.sql(f"EXPLAIN {trial}", lookup=lookup).collect()
-    last_join = re.search(r"\w+Join\b", plan)
-    return last_join is not None and not last_join[0].startswith("Broadcast")
+def is_small(rows: DataFrame) -> bool:
+    """Whether the rows come from stored files that together are within the broadcast threshold."""
+    spark, files = rows.sparkSession, rows.inputFiles()
+    threshold = size_setting(spark, "spark.sql.autoBroadcastJoinThreshold")
+    totals = accumulate(paths.file_size(spark, file) for file in files)
+    return bool(files) and all(total <= threshold for total in totals)
 
 
 def _salts_by_key(counts: DataFrame) -> dict[int, int]:

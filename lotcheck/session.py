@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
+from string import ascii_lowercase
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -38,6 +39,13 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def size_setting(spark: SparkSession, name: str) -> int:
+    """A setting such as ``256k`` or ``10MB``, in bytes."""
+    text = spark.conf.get(name).strip().lower()
+    number = text.rstrip(ascii_lowercase)
+    return int(number) << 10 * "bkmgtp".index(text[len(number) :][:1])
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Run the actions concurrently, so that one's last tasks do not leave the cluster idle.
 
