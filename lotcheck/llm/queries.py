@@ -15,10 +15,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotcheck import paths
+from lotcheck.functions.labels import join_labels
+from lotcheck.llm.collocations import mine_collocations
 from lotcheck.llm.decontamination import mark_leaks
 from lotcheck.llm.example_pages import example_pages
 from lotcheck.llm.flow import Source
 from lotcheck.llm.language import fit_languages, identify_languages
+from lotcheck.llm.licenses import scan_licenses
 from lotcheck.llm.main_text import extract_main_text, fit_extractor
 from lotcheck.llm.mixing import count_words, plan_mix
 from lotcheck.llm.near_dedup import Similarity, near_duplicate_groups
@@ -32,6 +35,7 @@ from lotcheck.scratch import materialize, scratch_folder
 DECISION_THRESHOLD = 0.3
 TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT = 2
+REPORTED_PHRASES = 2000
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -139,6 +143,30 @@ def source_mixing(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's licences, and the places where it spells one of the three commonest names.
+
+    Those *base* places count, and their labels are listed, even inside a more specific match.
+    """
+    scanned = scan_licenses(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return scanned.selectExpr("*", "filter(matches, m -> m.kind = 'phrase') AS base").selectExpr(
+        "doc_id",
+        "n_words",
+        "bigint(size(base)) AS n_base",
+        "bigint(array_min(base.start)) AS first_word",
+        "bigint(array_max(base.start)) AS last_word",
+        f"{join_labels('base.label', ',')} AS base_labels",
+        f"{join_labels('concat(base.label, licenses.label)', ',')} AS labels",
+        "score",
+    )
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 most cohesive phrases of two to five words, of those seen 100 times."""
+    ranked = mine_collocations(read_table(spark, data_dir, "documents"))
+    return ranked.where(f"rank <= {REPORTED_PHRASES}")
+
+
 def _in_fold(fold: int, of: int) -> Column:
     return F.expr(f"crc32(string(doc_id)) % {of} = {fold}")
 

@@ -56,12 +56,12 @@ def spaced_words(texts: pa.Array | pa.ChunkedArray, lower: bool = False) -> Word
     """Runs of anything but ASCII white space. ``lower`` lower-cases A to Z only."""
     data, offsets = flat_bytes(texts)
     inside = (data != ord(" ")) & (data - np.uint8(ord("\t")) > 4)
-    return _split(lower_ascii(data) if lower else data, offsets, inside)
+    return marked_words(lower_ascii(data) if lower else data, offsets, inside)
 
 
 def plain_words(texts: pa.Array) -> Words:
     """Runs of letters and digits in lower case, so that neither case nor punctuation matters."""
-    return _split(*_letters(texts))
+    return marked_words(*_letters(texts))
 
 
 def fine_words(texts: pa.Array) -> Words:
@@ -82,7 +82,21 @@ def fine_words(texts: pa.Array) -> Words:
     breaks = np.zeros(len(data) + 1, bool)
     breaks[starts[is_unspaced]] = breaks[(starts + sizes)[is_unspaced]] = True
     breaks[starts[is_mark]] = False
-    return _split(data, offsets, inside, breaks)
+    return marked_words(data, offsets, inside, breaks)
+
+
+def marked_words(
+    data: np.ndarray, offsets: np.ndarray, inside: np.ndarray, breaks: np.ndarray | None = None
+) -> Words:
+    """Runs of the bytes marked ``inside``, which also end with each text and at ``breaks``."""
+    joined = np.zeros(len(data) + 1, bool)
+    joined[1:-1] = inside[1:] & inside[:-1]
+    joined[offsets] = False
+    if breaks is not None:
+        joined[breaks] = False
+    starts = np.flatnonzero(inside & ~joined[:-1])
+    ends = np.flatnonzero(inside & ~joined[1:]) + 1
+    return Words(data, starts, ends - starts, np.searchsorted(starts, offsets))
 
 
 def ngrams(hashes: np.ndarray, offsets: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -106,16 +120,3 @@ def _letters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     for lead, length in ((0xC2, 2), (0xE2, 3)):
         inside[np.flatnonzero(data == lead)[:, None] + np.arange(length)] = False
     return data, offsets, inside
-
-
-def _split(
-    data: np.ndarray, offsets: np.ndarray, inside: np.ndarray, breaks: np.ndarray | None = None
-) -> Words:
-    joined = np.zeros(len(data) + 1, bool)
-    joined[1:-1] = inside[1:] & inside[:-1]
-    joined[offsets] = False
-    if breaks is not None:
-        joined[breaks] = False
-    starts = np.flatnonzero(inside & ~joined[:-1])
-    ends = np.flatnonzero(inside & ~joined[1:]) + 1
-    return Words(data, starts, ends - starts, np.searchsorted(starts, offsets))

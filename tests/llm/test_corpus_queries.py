@@ -21,7 +21,7 @@ from lotcheck.llm import queries
 from lotcheck.llm.token_shards import read_token_shards
 from tests import samples
 from tests.compare import assert_same_rows
-from tests.llm import test_near_dedup, test_substring_dedup
+from tests.llm import test_collocations, test_licenses, test_near_dedup, test_substring_dedup
 
 
 @pytest.fixture(scope="module")
@@ -138,6 +138,26 @@ def test_source_mixing(result, texts):
         assert abs(sum(row.taken for row in own) - target) <= max(row.size for row in own) / 2 + 1
 
 
+def test_license_scan(result, texts):
+    names = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
+    assert len(result) == len(texts) and any(row.n_base for row in result)
+    for row in result:
+        words = test_licenses.words_of(texts[row.doc_id])
+        runs = {(i, " ".join(words[i : i + n])) for i in range(len(words)) for n in (2, 3)}
+        base = {start: names[run] for start, run in runs if run in names}
+        places = (len(base), min(base, default=None), max(base, default=None))
+        assert row[1:6] == (len(words), *places, ",".join(sorted(set(base.values()))))
+        assert set(base.values()) <= set(row.labels.split(","))
+        assert ("cc-by-nc-4.0" in row.labels) == ("CC BY-NC 4.0" in texts[row.doc_id])
+        assert (0 < row.score <= 1) == bool(row.labels)
+
+
+def test_phrase_collocations(result, given):
+    docs = [(row["lang"], row["text"]) for row in given("documents")]
+    assert result
+    assert_same_rows(result, [r for r in test_collocations.brute_force(docs) if r[1] <= 2000])
+
+
 def test_every_stage_of_the_pipeline_takes_effect(spark, data_dir, texts, given, tmp_path):
     written = corpus_pipeline.run(spark, data_dir, str(tmp_path)).collect()
     copies = Counter(row.doc_id for row in written)
