@@ -1,8 +1,8 @@
 """Finding test items in training documents, also when they were edited or reworded.
 
 Seed and extend, on words without case or punctuation. An item's *seeds* are its word n-grams that
-are unlikely to occur by chance, given the word frequencies of the whole corpus; that stays true
-however often the item itself was copied. Seeds join passages to items, and a Smith-Waterman
+are least likely to occur by chance, given the word frequencies of the whole corpus. Every item with
+a word has seeds, however often it was copied. Seeds join passages to items, and a Smith-Waterman
 alignment of each joined pair scores it through substituted, inserted and dropped words.
 
 A small benchmark is broadcast, so the corpus is scanned but not shuffled. A larger one stays on the
@@ -11,15 +11,16 @@ executors and is joined to the corpus's n-grams, in a number of passes that does
 
 from __future__ import annotations
 
-import logging
-from collections.abc import Callable, Iterable, Iterator
+from bisect import bisect_left
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import chain
-from math import log2
+from math import prod
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -38,19 +39,22 @@ from lotcheck.llm.arrays import (
 from lotcheck.llm.rows import unwrapped, wrapped
 from lotcheck.llm.words import fine_words, ngrams
 from lotcheck.operators.frames import aggregate, no_rows
+from lotcheck.operators.joins import lookup_join
+from lotcheck.schema import ddl
 from lotcheck.scratch import materialize
 
-log = logging.getLogger(__name__)
-
 _MATCH, _MISMATCH, _GAP = 2, -1, -1
 _HITS_AT_ONCE = 1 << 19
 
 # A version is the hash of a text. It keeps different texts with one id apart.
 _DOC, _ITEM = ["doc_id", "doc_version"], ["item_id", "item_version"]
 _GRAMS = "doc_id long, doc_version long, seed long, place long"
-_SEEDS = "item_id long, item_version long, seed long, seed_words long, reach long"
-_LEAKS = "doc_id long, item_id long, score double, first_word long, end_word long"
-_LEAK_FIELDS = [("item_id", "i8"), ("score", "f8"), ("first_word", "i8"), ("end_word", "i8")]
+_SEEDS = "item_id long, item_version long, seed long, seed_words long, reach long, needed long"
+# A match holds ``copies`` of its item, and the corpus must hold ``needed`` to rule out chance.
+_MATCH_TYPES = {"item_id": "long", "needed": "long", "score": "double"}
+_MATCH_TYPES |= dict.fromkeys(("first_word", "end_word", "copies"), "long")
+_MATCHES = ddl({"doc_id": "long", **_MATCH_TYPES})
+_NEVER = 1 << 53
 
 
 @dataclass(frozen=True)
@@ -63,9 +67,9 @@ class Matching:
     ``run_words`` words in a row, which catches parts of long items. In scripts without spaces, each
     character is a word.
 
-    An item with fewer than ``min_item_words`` words leaks only as a whole phrase, and only if its
-    words are so rare that chance would put at most ``chance_copies`` of it into the corpus; a
-    single word needs ``seed_bits``. Commoner ones prove nothing, and a warning gives their number.
+    An item with fewer than ``min_item_words`` words matches only as a whole phrase. Its matches are
+    *weak* if chance explains more than ``chance_share`` of them, going by how often its words are
+    used elsewhere. A single word has no elsewhere, and is weak unless it has ``seed_bits``.
 
     Up to ``slice_bytes`` of item text are broadcast, and more are joined, with the same result.
     """
@@ -76,7 +80,7 @@ class Matching:
     run_words: int = 13
     min_item_words: int = 5
     slice_bytes: int = 8 << 20
-    chance_copies: float = 0.01
+    chance_share: float = 0.01
 
     def least_points(self, item_words: int) -> float:
         share = max(self.min_score * item_words, self.min_item_words)
@@ -86,8 +90,8 @@ class Matching:
 def find_leaks(docs: DataFrame, items: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """One row for each passage of a document's ``text`` that copies an item's ``text``.
 
-    The columns are ``doc_id``, ``item_id``, ``score`` (1 for a whole, unchanged copy), and the
-    passage's ``first_word`` and exclusive ``end_word``, counted from 0.
+    The columns are ``doc_id``, ``item_id``, ``score`` (1 for a whole, unchanged copy), the
+    passage's ``first_word`` and exclusive ``end_word``, counted from 0, and whether it is ``weak``.
 
     Texts are searched whole, however long; of equally good alignments in a passage, the first wins.
     Null and empty texts match nothing, and neither do rows without an id. Repeated rows give each
@@ -98,37 +102,44 @@ def find_leaks(docs: DataFrame, items: DataFrame, matching: Matching = Matching(
     texts = docs.select(F.col("doc_id").cast("long"), text).dropna()
     items = items.select(F.col("item_id").cast("long"), text).dropna().distinct()
     size = aggregate(items, size="nvl(sum(octet_length(text) + 8L), 0)").first().size
-    if not size:
-        return no_rows(docs.sparkSession, _LEAKS)
     search = _search_broadcast if size <= matching.slice_bytes else _search_joined
-    return materialize(search(texts, items, matching)).distinct()
+    nothing = no_rows(docs.sparkSession, _MATCHES)
+    found = materialize(search(texts, items, matching)) if size else nothing
+    item = ["item_id", "needed"]
+    verdicts = aggregate(found.where("needed > 1"), item, weak="sum(copies) < needed")
+    judged = lookup_join(found, materialize(verdicts), item, "left").fillna(False, "weak")
+    return judged.select("doc_id", "item_id", "score", "first_word", "end_word", "weak").distinct()
 
 
 def mark_leaks(docs: DataFrame, items: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """Add to each row what :func:`find_leaks` has for its ``doc_id``, replacing such columns.
 
     They are ``contaminated``, the number of items ``n_items``, and the best one's ``item_id`` and
-    ``score``; ties go to the smaller id. A clean document has no item and a score of 0.
+    ``score``; ties go to the smaller id. A clean document has no item and a score of 0. Weak
+    matches condemn nothing, and their items are counted in ``n_weak_items``.
     """
     leaks = aggregate(
         find_leaks(docs, items, matching),
         ["doc_id"],
-        n_items="count(DISTINCT item_id)",
-        item_id="min_by(item_id, (-score, item_id))",
-        score="max(score)",
+        n_items="count(DISTINCT item_id) FILTER (WHERE NOT weak)",
+        item_id="min_by(item_id, (-score, item_id)) FILTER (WHERE NOT weak)",
+        score="max(score) FILTER (WHERE NOT weak)",
+        n_weak_items="count(DISTINCT item_id) FILTER (WHERE weak)",
     )
     return unwrapped(
         wrapped(docs, doc_id=F.col("doc_id")).join(materialize(leaks), "doc_id", "left"),
-        contaminated=F.expr("n_items IS NOT NULL"),
+        contaminated=F.expr("score IS NOT NULL"),
         n_items=F.expr("nvl(n_items, 0)"),
         item_id=F.col("item_id"),
         score=F.expr("nvl(score, 0)"),
+        n_weak_items=F.expr("nvl(n_weak_items, 0)"),
     )
 
 
 def decontaminate(docs: DataFrame, items: DataFrame, matching: Matching = Matching()) -> DataFrame:
-    """The rows of the documents in which :func:`find_leaks` finds nothing, with all columns."""
-    leaked = materialize(find_leaks(docs, items, matching).select("doc_id").distinct())
+    """The rows of the documents that have no match, or only weak ones, with all their columns."""
+    leaks = find_leaks(docs, items, matching).where("NOT weak")
+    leaked = materialize(leaks.select("doc_id").distinct())
     return unwrapped(wrapped(docs, doc_id=F.col("doc_id")).join(leaked, "doc_id", "left_anti"))
 
 
@@ -154,37 +165,46 @@ def align(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int]:
 
 def _leak(
     wanted: np.ndarray, passage: np.ndarray, low: int, matching: Matching
-) -> tuple[float, int, int] | None:
-    """The score, first word and end word, if the passage from word ``low`` on leaks the item."""
+) -> tuple[float, int, int, int] | None:
+    """The score, first word, end word and copies, if the passage from ``low`` on has the item."""
+    if len(wanted) < matching.min_item_words:
+        if len(passage) < len(wanted):
+            return None
+        (starts,) = (sliding_window_view(passage, len(wanted)) == wanted).all(axis=1).nonzero()
+        first = low + starts.min(initial=len(passage))
+        return (1.0, first, first + len(wanted), len(starts)) if len(starts) else None
     points, start, end = align(wanted, passage)
     if points < matching.least_points(len(wanted)):
         return None
-    return points / (_MATCH * len(wanted)), low + start, low + end
+    return points / (_MATCH * len(wanted)), low + start, low + end, 1
 
 
 def _leak_rows(doc_ids: pa.Array, found: Iterable[tuple]) -> pa.RecordBatch:
-    leaks = np.array(list(found), [("text", "i8"), *_LEAK_FIELDS])
-    columns = {name: leaks[name].copy() for name, _ in _LEAK_FIELDS}
+    fields = ((name, "f8" if kind == "double" else "i8") for name, kind in _MATCH_TYPES.items())
+    leaks = np.array(list(found), [("text", "i8"), *fields])
+    columns = {name: leaks[name].copy() for name in _MATCH_TYPES}
     return pa.record_batch({"doc_id": doc_ids.take(leaks["text"].copy()), **columns})
 
 
 class _Index:
-    """Some of the benchmark's items: their words, and for each seed the items that have it."""
+    """Some of the benchmark's items: their words, and for each seed the items that have it.
+
+    ``uses`` tells for each word of each item how often the corpus has it.
+    """
 
     def __init__(
-        self,
-        items: pa.Table,
-        surprise: Callable[[np.ndarray], np.ndarray],
-        matching: Matching,
-        corpus_words: int = 1,
+        self, items: pa.Table, uses: np.ndarray, corpus_words: int, matching: Matching
     ) -> None:
         words = fine_words(items["text"])
         self.matching, self.item_ids = matching, items["item_id"].to_numpy()
         self.words, self.offsets = words.hashes(), words.offsets
         self.seed_words = np.clip(np.diff(self.offsets), 1, matching.seed_words)
-        before = np.r_[0, surprise(self.words).cumsum()]
-        sizes = range(1, matching.seed_words + 1)
-        pairs = (self._rare_ngrams(n, before, corpus_words) for n in sizes)
+        self.needed = np.ones(len(items), np.int64)
+        for item in np.flatnonzero(np.diff(self.offsets) < matching.min_item_words):
+            own = slice(*self.offsets[item : item + 2])
+            self.needed[item] = _copies_needed(self.words[own], uses[own], corpus_words, matching)
+        before = np.r_[0, _surprise(uses, corpus_words).cumsum()]
+        pairs = (self._rare_ngrams(n, before) for n in range(1, matching.seed_words + 1))
         seeds, holders = map(np.concatenate, zip(*pairs))
         order = np.argsort(seeds, kind="stable")
         order = order[runs(seeds[order], holders[order])[0]]
@@ -193,22 +213,15 @@ class _Index:
         self.seeds = seeds[self.first_holder]
         self.seed_sizes = np.unique(self.seed_words[self.holders]).tolist()
 
-    def _rare_ngrams(
-        self, n: int, before: np.ndarray, corpus_words: int
-    ) -> tuple[np.ndarray, np.ndarray]:
+    def _rare_ngrams(self, n: int, before: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Seeds of ``n`` words and their items, from the total surprise ``before`` each word."""
-        matching, lengths = self.matching, np.diff(self.offsets)
-        phrase_bits = log2(corpus_words / matching.chance_copies)
-        needed = np.where(lengths > 1, phrase_bits, matching.seed_bits)
-        telling = (lengths >= matching.min_item_words) | (np.diff(before[self.offsets]) >= needed)
         grams, gram_offsets = ngrams(self.words, self.offsets, n)
         item = owners(gram_offsets)
         start = ranges(self.offsets[:-1], np.diff(gram_offsets))
         bits = before[np.minimum(start + n, self.offsets[item + 1])] - before[start]
         middle = (gram_offsets[item] + gram_offsets[item + 1] - 1) // 2
         median = bits[np.lexsort((bits, item))][middle]
-        sought = (telling & (self.seed_words == n))[item]
-        rare = sought & (bits >= np.minimum(median, matching.seed_bits))
+        rare = (self.seed_words[item] == n) & (bits >= np.minimum(median, self.matching.seed_bits))
         return grams[rare], item[rare]
 
     def search(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -223,7 +236,7 @@ class _Index:
             wanted = self.words[self.offsets[item] : self.offsets[item + 1]]
             passage = hashes[words.offsets[text] : words.offsets[text + 1]][low:high]
             if leak := _leak(wanted, passage, low, self.matching):
-                yield text, self.item_ids[item], *leak
+                yield text, self.item_ids[item], self.needed[item], *leak
 
     def _passages(self, hashes: np.ndarray, offsets: np.ndarray, n: int) -> Iterator[tuple]:
         """The text, item, first word and end word around each cluster of an item's hits."""
@@ -259,9 +272,7 @@ class _Index:
 
 def _search_broadcast(texts: DataFrame, items: DataFrame, matching: Matching) -> DataFrame:
     """The leaks of a benchmark that is small enough to send to every task."""
-    index = _indexed(items.toArrow(), texts, matching)
-    _report_skipped(len(index.item_ids) - len(np.unique(index.holders)))
-    return texts.mapInArrow(index.search, _LEAKS)
+    return texts.mapInArrow(_indexed(items.toArrow(), texts, matching).search, _MATCHES)
 
 
 def _indexed(items: pa.Table, corpus: DataFrame, matching: Matching) -> _Index:
@@ -271,8 +282,7 @@ def _indexed(items: pa.Table, corpus: DataFrame, matching: Matching) -> _Index:
     totals = aggregate(counts, ["word"], uses="sum(uses)").toArrow()
     uses = np.zeros(len(vocabulary) + 1, np.int64)
     uses[totals["word"].to_numpy()] = totals["uses"].to_numpy()
-    total = int((uses + 1).sum())
-    return _Index(items, lambda _: _surprise(uses[numbers], total), matching, total)
+    return _Index(items, uses[numbers], int((uses + 1).sum()), matching)
 
 
 def _surprise(uses: np.ndarray, corpus_words: int) -> np.ndarray:
@@ -281,9 +291,23 @@ def _surprise(uses: np.ndarray, corpus_words: int) -> np.ndarray:
     return np.round(np.log2(corpus_words / (uses + 1)) * 2**16) / 2**16
 
 
-def _report_skipped(count: int) -> None:
-    if count:
-        log.warning("%d items are empty, or too short and common to tell a leak from chance", count)
+def _copies_needed(
+    words: np.ndarray, uses: np.ndarray, corpus_words: int, matching: Matching
+) -> int:
+    """The fewest copies of a short item that chance does not explain.
+
+    The copies' own words are no sign that those are common, so more copies only ever prove more.
+    """
+    if len(words) < 2:
+        return 1 if _surprise(uses, corpus_words).sum() >= matching.seed_bits else _NEVER
+    counts = list(zip(uses.tolist(), (words == words[:, None]).sum(axis=1).tolist()))
+
+    def is_beyond_chance(copies: int) -> bool:
+        elsewhere = (max(in_all - copies * in_item, 0) + 1 for in_all, in_item in counts)
+        by_chance = corpus_words * prod(count / corpus_words for count in elsewhere)
+        return by_chance <= matching.chance_share * copies
+
+    return bisect_left(range(_NEVER), True, key=is_beyond_chance)
 
 
 def _count_words(
@@ -307,9 +331,7 @@ def _search_joined(texts: DataFrame, items: DataFrame, matching: Matching) -> Da
     items = items.select("item_id", version, "text", words).toDF(*_ITEM, "text", "wanted")
     items = materialize(items)
     seeds = materialize(_seed_table(docs, items, matching))
-    sought = aggregate(seeds, _ITEM, size="max(seed_words)")
-    count, sizes = aggregate(sought, count="count(*)", sizes="collect_set(size)").first()
-    _report_skipped(items.count() - count)
+    sizes = aggregate(seeds, sizes="collect_set(seed_words)").first().sizes
     grams = docs.mapInArrow(partial(_placed_ngrams, sizes), _GRAMS)
 
     in_order = Window.partitionBy(*_DOC, *_ITEM).orderBy("place")
@@ -317,14 +339,14 @@ def _search_joined(texts: DataFrame, items: DataFrame, matching: Matching) -> Da
     hits = _hits(grams, seeds).withColumn("opens", is_far.cast("int"))
     passages = aggregate(
         hits.withColumn("passage", F.sum("opens").over(in_order)),
-        [*_DOC, *_ITEM, "passage"],
+        [*_DOC, *_ITEM, "passage", "needed"],
         low="greatest(min(place - reach), 0)",
         high="max(place + reach)",
     )
     pairs = passages.join(items, _ITEM).join(docs, _DOC)
     passage = "slice(words, int(low + 1), int(high - low)) AS passage"
-    pairs = pairs.selectExpr("doc_id", "item_id", "low", "wanted", passage)
-    return pairs.mapInArrow(partial(_aligned, matching), _LEAKS)
+    pairs = pairs.selectExpr("doc_id", "item_id", "needed", "low", "wanted", passage)
+    return pairs.mapInArrow(partial(_aligned, matching), _MATCHES)
 
 
 def _seed_table(docs: DataFrame, items: DataFrame, matching: Matching) -> DataFrame:
@@ -362,14 +384,14 @@ def _seed_rows(
     matching: Matching, corpus_words: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for part in (batch[rows] for batch in batches for rows in chunks(batch["text"])):
-        bits = _surprise(flat_lists(part["uses"])[0], corpus_words)
-        index = _Index(part, lambda _, bits=bits: bits, matching, corpus_words)
+        index = _Index(part, flat_lists(part["uses"])[0], corpus_words, matching)
         yield pa.record_batch(
             {
                 **{name: part[name].take(index.holders) for name in _ITEM},
                 "seed": index.seeds.repeat(index.holder_count).view(np.int64),
                 "seed_words": index.seed_words[index.holders],
                 "reach": 2 * np.diff(index.offsets)[index.holders],
+                "needed": index.needed[index.holders],
             }
         )
 
@@ -386,10 +408,10 @@ def _placed_ngrams(sizes: list[int], batches: Iterator[pa.RecordBatch]) -> Itera
 
 def _aligned(matching: Matching, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        ids, lows = batch["item_id"].to_numpy(), batch["low"].to_numpy()
+        ids, needed, lows = (batch[name].to_numpy() for name in ("item_id", "needed", "low"))
         leaks = []
         for row, pair in enumerate(zip(batch["wanted"], batch["passage"])):
             wanted, passage = (words.values.to_numpy() for words in pair)
             if leak := _leak(wanted, passage, lows[row], matching):
-                leaks.append((row, ids[row], *leak))
+                leaks.append((row, ids[row], needed[row], *leak))
         yield _leak_rows(batch["doc_id"], leaks)

@@ -91,7 +91,7 @@ def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document holds a benchmark item, verbatim or edited, and which one best."""
     documents = read_table(spark, data_dir, "documents")
     marked = mark_leaks(documents, read_table(spark, data_dir, "benchmark"))
-    return marked.select("doc_id", "contaminated", "n_items", "item_id", "score")
+    return marked.select("doc_id", "contaminated", "n_items", "item_id", "score", "n_weak_items")
 
 
 def language_id(spark: SparkSession, data_dir: str) -> DataFrame:

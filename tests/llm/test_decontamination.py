@@ -76,14 +76,42 @@ def test_copies_are_found_through_edits_and_clean_text_is_left_alone(spread):
     assert_clashes_survive(marked)
 
 
-def test_short_items_leak_as_whole_phrases_if_they_are_rare(spark, caplog):
+def test_short_items_match_as_whole_phrases_and_common_ones_only_weakly(spark):
     # Made-up items: three rare ones, and two that any text may have.
     short = ["zorb quix flam wug", "blick dax fep", "toma gorp", "ka lo", "ka"]
     texts = [f"ne {text.title()}!" for text in short]
     texts += ["zorb quix flam ne wug", "gorp toma", prose(Random(3), 5000)]
-    leaks = find_leaks(table(spark, enumerate(texts)), items(spark, short))
-    assert_same_rows(leaks, [(0, 0, 1.0, 1, 5), (1, 1, 1.0, 1, 4), (2, 2, 1.0, 1, 3)])
-    assert "2 items are empty, or too short and common" in caplog.text
+    docs, benchmark = table(spark, enumerate(texts)), items(spark, short)
+    leaks = find_leaks(docs, benchmark).where("doc_id < 7 OR NOT weak")
+    rare = [(0, 0, 1.0, 1, 5, False), (1, 1, 1.0, 1, 4, False), (2, 2, 1.0, 1, 3, False)]
+    weak = [(3, 3, 1.0, 1, 3, True), (3, 4, 1.0, 1, 2, True), (4, 4, 1.0, 1, 2, True)]
+    assert_same_rows(leaks, rare + weak)
+    assert mark_leaks(docs, benchmark).where("doc_id = 3").first()[2:] == (False, 0, None, 0, 2)
+
+
+@pytest.mark.parametrize("slice_bytes", [1 << 20, 1], ids=["broadcast", "joined"])
+def test_a_short_item_is_found_however_often_it_has_leaked(spark, slice_bytes):
+    texts = [*["ne blick dax fep"] * 300, "toma gorp " * 900, prose(Random(3), 5000)]
+    benchmark = items(spark, ["blick dax fep", "toma gorp"])
+    matching = Matching(slice_bytes=slice_bytes)
+    kept = decontaminate(table(spark, enumerate(texts)), benchmark, matching)
+    assert_same_rows(kept.select("doc_id"), [(301,)])
+
+
+def test_seeds_find_what_aligning_all_pairs_finds(spark):
+    rng, matching = Random(5), Matching()
+    asked = [prose(rng, rng.randint(15, 40)) for _ in range(12)]
+    copies = [edited(rng, item, len(item.split()) * n // 20) for item in asked for n in range(10)]
+    texts = [f"{prose(rng, 15)} {copy} {prose(rng, 15)}" for copy in copies]
+    expected = {
+        (doc, item)
+        for doc, text in enumerate(texts)
+        for item, wanted in enumerate(map(str.split, asked))
+        if textbook_score(wanted, text.split()) >= matching.least_points(len(wanted))
+    }
+    leaks = find_leaks(table(spark, enumerate(texts)), items(spark, asked))
+    found = {row[:2] for row in leaks.collect()}
+    assert found <= expected and len(found) >= 0.98 * len(expected) > len(texts) / 2
 
 
 def test_items_in_scripts_without_spaces_are_found(spark):
@@ -91,16 +119,16 @@ def test_items_in_scripts_without_spaces_are_found(spark):
     asked = ["小明有三个苹果，吃了一个，还剩几个？", "日本で一番高い山はどこですか。"]
     texts = ["请问小明有三个苹果、吃了一个。还剩几个呢", "問日本で一番低い山はどこですか", "今天小明去学校"]
     leaks = find_leaks(table(spark, enumerate(texts)), items(spark, asked))
-    assert_same_rows(leaks, [(0, 0, 1.0, 2, 17), (1, 1, 25 / 28, 1, 15)])
+    assert_same_rows(leaks, [(0, 0, 1.0, 2, 17, False), (1, 1, 25 / 28, 1, 15, False)])
 
 
 def test_a_benchmark_in_several_slices_gives_every_passage_its_place(spark):
     docs = table(spark, [(n, f"one, two {ITEMS[n]}") for n in range(3)])
     leaks = find_leaks(docs, items(spark, ITEMS[:3]), Matching(slice_bytes=300))
-    assert_same_rows(leaks, [(n, n, 1.0, 2, 42) for n in range(3)])
+    assert_same_rows(leaks, [(n, n, 1.0, 2, 42, False) for n in range(3)])
 
 
-def test_a_large_benchmark_gives_the_same_leaks_from_one_scan(spark, monkeypatch, caplog):
+def test_a_large_benchmark_gives_the_same_leaks_from_one_scan(spark, monkeypatch):
     rng, scanned = Random(4), spark.sparkContext.accumulator(0)
     # Made-up items, and documents of which some share an id.
     odd = ["toma gorp", "小明有三个苹果，还剩几个？"]
@@ -120,8 +148,8 @@ def test_a_large_benchmark_gives_the_same_leaks_from_one_scan(spark, monkeypatch
 
     assert sorted(leaks.collect()) == sorted(expected) and len(expected) > 30
     assert scanned.value == len(texts)
-    assert {row.item_id for row in expected} == {0, 1, 2, 3, 4, 8, 9}
-    assert caplog.text.count("3 items are empty") == 2
+    assert {row.item_id for row in expected if not row.weak} == {0, 1, 2, 3, 4, 8, 9}
+    assert {row.item_id for row in expected if row.weak} == {5}
 
 
 @pytest.mark.parametrize(("texts", "kept"), [(ITEMS, [2]), ([], [1, 2]), ([None, ""], [1, 2])])
@@ -139,7 +167,7 @@ def test_wording_that_many_items_and_passages_share_is_joined_in_little_memory(m
     instruction = " ".join(f"w{n}" for n in range(8))
     questions = [{"item_id": n, "text": f"{instruction} q{n}"} for n in range(200)]
     questions = pa.Table.from_pylist(questions)
-    index = decontamination._Index(questions, lambda found: np.full(len(found), 20), Matching())
+    index = decontamination._Index(questions, np.zeros(200 * 9, int), 1 << 20, Matching())
     texts = pa.record_batch({"doc_id": [7], "text": [f"{instruction} " * 500]})
     monkeypatch.setattr(decontamination, "_HITS_AT_ONCE", 10_000)
 
