@@ -8,7 +8,9 @@ the logarithm of the sample's length, per byte, estimates the cross-entropy; the
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from functools import partial
+from itertools import repeat
 from math import log2
 from typing import NamedTuple
 
@@ -27,7 +29,8 @@ from lotcheck.scratch import materialize
 UNDETERMINED = "und"
 
 _PASSAGE_CHARS = 128
-_PARSED_BYTES = 512
+_PART_BYTES = 512
+_RUN_UP_BYTES = 64
 
 
 class Automaton(NamedTuple):
@@ -37,8 +40,42 @@ class Automaton(NamedTuple):
     sample_bytes: int
     edges: np.ndarray
 
-    def phrase_ends(self, columns: np.ndarray, active: np.ndarray) -> np.ndarray:
-        """Parse the ``columns`` side by side, the first ``active[i]`` reaching row ``i``."""
+    def phrase_ends(self, parts: _Parts) -> np.ndarray:
+        """How many phrases end within each part, in the one greedy parse of its whole text.
+
+        Two parses agree from the first phrase end that they share. So a short run-up nearly always
+        gives the state in which a part is entered, and all parts can be walked side by side. A part
+        whose predecessor ends in another state is walked again from that one.
+        """
+        table, code = self._transitions()
+
+        def walk(entry: np.ndarray, columns: np.ndarray, active: Iterable[int]) -> np.ndarray:
+            ends = np.zeros(len(entry), np.int32)
+            for row, count in zip(columns, active):
+                entry[:count] = table.take((entry[:count] >> 1) + code.take(row[:count]))
+                ends[:count] += entry[:count] & 1
+            return ends
+
+        entered = np.zeros(len(parts.lengths), np.int32)
+        walk(entered, parts.columns[:_RUN_UP_BYTES], repeat(len(entered)))
+        entered[parts.is_first] = 0
+        left = entered.copy()
+        active = np.searchsorted(-parts.lengths, -np.arange(parts.lengths.max(initial=0)))
+        ends = walk(left, parts.columns[_RUN_UP_BYTES:], active)
+
+        steps, (continued,) = memoryview(table), (parts.following >= 0).nonzero()
+        for part in continued[left[continued] != entered[parts.following[continued]]]:
+            while (later := parts.following[part]) >= 0 and entered[later] != left[part]:
+                entry, count = int(left[part]), 0
+                own = parts.columns[_RUN_UP_BYTES:, later][: parts.lengths[later]]
+                for letter in code[own].tolist():
+                    entry = steps[(entry >> 1) + letter]
+                    count += entry & 1
+                entered[later], left[later], ends[later], part = left[part], entry, count, later
+        return ends
+
+    def _transitions(self) -> tuple[np.ndarray, np.ndarray]:
+        """A table with a row per state, and the column that each byte has in it."""
         state, byte, target = self.edges.T
         alphabet = byte[state == 0]
         code = np.zeros(256, np.int32)
@@ -50,12 +87,16 @@ class Automaton(NamedTuple):
         restart[1:] += 2 * width * target[state == 0]
         table = np.tile(restart, target.max() + 1)
         table[state * width + code[byte]] = 2 * width * target
+        return table, code
 
-        entry, ends = np.zeros((2, columns.shape[1]), np.int32)
-        for row, count in zip(columns, active):
-            entry = table.take((entry[:count] >> 1) + code.take(row[:count]))
-            ends[:count] += entry & 1
-        return ends
+
+class _Parts(NamedTuple):
+    """Texts in parts, longest first. A column holds the bytes before a part, and then its own."""
+
+    columns: np.ndarray
+    lengths: np.ndarray
+    is_first: np.ndarray
+    following: np.ndarray
 
 
 def fit_languages(
@@ -107,21 +148,19 @@ def identify_languages(docs: DataFrame, automata: list[Automaton]) -> DataFrame:
 
 
 def count_phrases(automata: list[Automaton], texts: pa.Array) -> np.ndarray:
-    """How many phrases each language needs for each text.
-
-    A phrase also ends after every 512 bytes, so that all parts of a long text are parsed at once.
-    """
+    """How many phrases, each as long as possible, each language needs for each text."""
     data, offsets = _letters(texts)
-    parts = -(-np.diff(offsets) // _PARSED_BYTES)
-    text = np.arange(len(texts)).repeat(parts)
-    starts = offsets[text] + _PARSED_BYTES * ranges(0, parts)
-    lengths = np.minimum(offsets[text + 1] - starts, _PARSED_BYTES)
-    order = np.argsort(-lengths)
-    active = np.searchsorted(-lengths[order], -np.arange(lengths.max(initial=0)))
-    padded = np.concatenate((data, np.zeros(_PARSED_BYTES, np.uint8)))
-    columns = sliding_window_view(padded, _PARSED_BYTES)[starts[order]].T.copy()
-    ends = (automaton.phrase_ends(columns, active) for automaton in automata)
-    return np.array([parts + np.bincount(text[order], each, len(texts)) for each in ends])
+    counts = -(-np.diff(offsets) // _PART_BYTES)
+    text, number = np.arange(len(texts)).repeat(counts), ranges(0, counts)
+    starts = offsets[text] + _PART_BYTES * number
+    lengths = np.minimum(offsets[text + 1] - starts, _PART_BYTES)
+    order = np.argsort(-lengths, kind="stable")
+    following = np.where(number + 1 < counts[text], np.roll(np.argsort(order), -1), -1)
+    padded = np.pad(data, (_RUN_UP_BYTES, _PART_BYTES))
+    columns = sliding_window_view(padded, _RUN_UP_BYTES + _PART_BYTES)[starts[order]].T.copy()
+    parts = _Parts(columns, lengths[order], number[order] == 0, following[order])
+    ends = (automaton.phrase_ends(parts) for automaton in automata)
+    return np.array([(counts > 0) + np.bincount(text[order], each, len(texts)) for each in ends])
 
 
 def suffix_automaton(sample: bytes) -> np.ndarray:

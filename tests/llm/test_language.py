@@ -43,11 +43,20 @@ def greedy_phrases(sample, text):
 def test_phrases_match_a_plain_greedy_parse(sample, texts):
     texts = [*texts, "", "".join(texts) * 9]
     automaton = Automaton("x", len(sample), suffix_automaton(sample.encode()))
-    in_parts = [[text[n : n + 512] for n in range(0, len(text), 512)] for text in texts]
-    expected = [sum(greedy_phrases(sample, part) for part in parts) for parts in in_parts]
+    expected = [greedy_phrases(sample, text) for text in texts]
     assert count_phrases([automaton], pa.array(texts)).tolist() == [expected]
 
 
+@pytest.mark.parametrize(
+    "sample", ["a" * 7, "ab" * 700, "".join(Random(2).choices("abc", k=3000))], ids=len
+)
+def test_long_matches_and_parses_that_never_fall_in_step_are_not_cut(sample):
+    texts = [sample, sample * 3, "a" * 5000, "c" + "ab" * 4000, sample[::-1] * 2]
+    automaton = Automaton("x", len(sample), suffix_automaton(sample.encode()))
+    expected = [greedy_phrases(sample, text) for text in texts]
+    assert count_phrases([automaton], pa.array(texts)).tolist() == [expected] and expected[0] == 1
+
+
 def test_unseen_and_odd_texts_get_their_language_however_rare_it_is(spread):
     rng = Random(1)
     sizes = {"aa": 300, "bb": 4, "cc": 20}
