@@ -5,13 +5,18 @@ flags neutral mentions too. Here every labelled sentence with an identity term i
 copies that name another group, and the fit pays for any change of the logit within a pair: the
 counterfactual logit pairing of Garg et al., "Counterfactual Fairness in Text Classification
 through Robustness" (2019). The model is a sparse logistic regression on words and their stems.
+
+Every term of the labelled sample takes part, and only the penalty on the weights selects among
+them. The fit holds a *working set* of terms. Spark then tests all others against its errors, and
+any term that could earn a weight joins the set, until none is left.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
+from math import sqrt
 from typing import NamedTuple
 
 import numpy as np
@@ -101,31 +106,34 @@ def fit_toxicity(
     fairness: float = 5.0,
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS,
     max_examples: int = 20_000,
-    max_features: int = 1024,
+    first_terms: int = 1024,
     sparsity: float = 0.3,
 ) -> ToxicityModel:
     """Learn from the ``text`` of the documents that ``labels`` marks with a ``label`` of 0 or 1.
 
     ``fairness`` weighs the squared change of the logit when identity terms are swapped, and
-    ``sparsity`` the absolute weights. Spark chooses and computes the features; the fit itself sees
-    at most ``max_examples`` rows of ``max_features`` terms and the identity terms. Without any
-    example, every score is 0.5.
+    ``sparsity`` the absolute weights. At most ``max_examples`` rows are used. The working set
+    starts with ``first_terms``, which affects only the time taken. Terms that tie, as a word and
+    its stems may, share their weight. Without any example, every score is 0.5.
     """
     examples = materialize(labelled_sample(docs, labels, max_examples))
     swapper = IdentitySwapper(identity_terms)
-    vocabulary, evidence = _choose_vocabulary(examples, swapper, max_features)
-    text = F.col("text")
-    rows = per_text(lambda texts: _as_rows(vocabulary.features(texts)), _SPARSE_ROW, text)
-    effects = per_text(partial(_swap_effects, vocabulary, swapper), f"array<{_SPARSE_ROW}>", text)
-    table = examples.select("doc_id", "label", rows.alias("features"), effects.alias("swaps"))
-    table = table.toArrow().sort_by("doc_id")
-    features = _from_rows(table["features"], len(evidence))
-    swaps = _from_rows(pc.list_flatten(table["swaps"]), len(evidence))
+    statistics = _TermStatistics(examples)
+    ranked = statistics.of(examples.selectExpr("*", "0D AS error")).orderBy(F.desc("tie"), "term")
+    working = {row.term: (row.rate, row.tie) for row in ranked.take(first_terms)}
     # A term is the dearer the weaker its own link to the label, so that chance ones stay out.
-    costs = sparsity * np.sqrt(evidence.max(initial=1) / np.maximum(evidence, 1))
-    weights, bias = _minimise(features, table["label"].to_numpy(), swaps, fairness, costs)
-    used = weights != 0
-    return ToxicityModel(Vocabulary(*(field[used] for field in vocabulary)), weights[used], bias)
+    price = sparsity * sqrt(max([1, *(tie for _, tie in working.values())]))
+    identities = dict.fromkeys(swapper.hashes().tolist(), (0.0, 0.0))
+    while True:
+        model, errors = _fit_terms(examples, identities | working, swapper, fairness, price)
+        judged = examples.join(F.broadcast(docs.sparkSession.createDataFrame(errors)), "doc_id")
+        gain = f"pull * sqrt(greatest(tie, 1)) - {price!r}D AS gain"
+        gainful = statistics.of(judged).selectExpr("*", gain).where("gain > 0")
+        best = gainful.orderBy(F.desc("gain"), "term").take(2 * len(working) + 1)
+        joining = [row for row in best if row.term not in working][: len(working) + 1]
+        if not joining:
+            return model
+        working |= {row.term: (row.rate, row.tie) for row in joining}
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, output: str = "score") -> DataFrame:
@@ -183,33 +191,62 @@ def _count_terms(texts: pa.Array) -> pa.Array:
     return as_lists(counted, np.searchsorted(text[order[first]], np.arange(len(texts) + 1)))
 
 
-def _choose_vocabulary(
-    examples: DataFrame, swapper: IdentitySwapper, size: int
-) -> tuple[Vocabulary, np.ndarray]:
-    """The identity terms and the terms most tied to the label, with their chi-squared values."""
-    words = per_text(_count_words, "long", F.col("text"))
-    toxic, clean, clean_words = aggregate(
-        examples.select("label", words.alias("words")),
-        toxic="count_if(label = 1)",
-        clean="count_if(label = 0)",
-        clean_words="nvl(sum(words * (1 - label)), 0)",
-    ).first()
-    counted = per_text(_count_terms, "array<struct<term: long, uses: long>>", F.col("text"))
-    counts = aggregate(
-        examples.select("label", F.inline(counted)),
-        ["term"],
-        toxic="double(sum(label))",
-        clean="double(sum(1 - label))",
-        rate=f"sum(uses * (1 - label)) / {clean_words + 1}",
-    )
-    total = toxic + clean
-    chi_squared = f"""{total} * pow(toxic * {clean} - clean * {toxic}, 2)
-        / ((toxic + clean) * ({total} - toxic - clean) * {toxic} * {clean} + 1)"""
-    ranked = counts.where("toxic + clean > 1").selectExpr("term", "rate", f"{chi_squared} AS tie")
-    chosen = dict.fromkeys(swapper.hashes().tolist(), (0.0, 0.0))
-    chosen |= {row.term: row[1:] for row in ranked.orderBy(F.desc("tie"), "term").take(size)}
-    rates, evidence = np.array([chosen[term] for term in sorted(chosen)]).reshape(-1, 2).T
-    return Vocabulary(np.array(sorted(chosen), np.int64), rates), evidence
+class _TermStatistics:
+    """What the examples say about every term that they have."""
+
+    def __init__(self, examples: DataFrame) -> None:
+        words = per_text(_count_words, "long", F.col("text"))
+        self.toxic, self.clean, self.clean_words = aggregate(
+            examples.select("label", words.alias("words")),
+            toxic="count_if(label = 1)",
+            clean="count_if(label = 0)",
+            clean_words="nvl(sum(words * (1 - label)), 0)",
+        ).first()
+
+    def of(self, judged: DataFrame) -> DataFrame:
+        """Each ``term`` with its ``rate`` in clean text, and its chi-squared ``tie`` to the label.
+
+        ``pull`` bounds the slope of the loss in the term's weight, given each example's ``error``.
+        """
+        counted = per_text(_count_terms, "array<struct<term: long, uses: long>>", F.col("text"))
+        counts = aggregate(
+            judged.select("label", "error", F.inline(counted)),
+            ["term"],
+            toxic="double(sum(label))",
+            clean="double(sum(1 - label))",
+            rate=f"sum(uses * (1 - label)) / {self.clean_words + 1}",
+            up="sum(label * error * log1p(uses))",
+            down="sum((1 - label) * error * log1p(uses))",
+        )
+        total = self.toxic + self.clean
+        chi_squared = f"""{total} * pow(toxic * {self.clean} - clean * {self.toxic}, 2)
+            / ((toxic + clean) * ({total} - toxic - clean) * {self.toxic} * {self.clean} + 1)"""
+        pull = "greatest(up, down) AS pull"
+        return counts.selectExpr("term", "rate", pull, f"{chi_squared} AS tie")
+
+
+def _fit_terms(
+    examples: DataFrame,
+    terms: Mapping[int, tuple[float, float]],
+    swapper: IdentitySwapper,
+    fairness: float,
+    price: float,
+) -> tuple[ToxicityModel, pa.Table]:
+    """The best model on terms with these rates and ties, and its ``error`` on each example."""
+    rates, ties = np.array([terms[term] for term in sorted(terms)]).reshape(-1, 2).T
+    vocabulary, text = Vocabulary(np.array(sorted(terms), np.int64), rates), F.col("text")
+    rows = per_text(lambda texts: _as_rows(vocabulary.features(texts)), _SPARSE_ROW, text)
+    effects = per_text(partial(_swap_effects, vocabulary, swapper), f"array<{_SPARSE_ROW}>", text)
+    table = examples.select("doc_id", "label", rows.alias("features"), effects.alias("swaps"))
+    table = table.toArrow().sort_by("doc_id")
+    features, labels = _from_rows(table["features"], len(terms)), table["label"].to_numpy()
+    swaps = _from_rows(pc.list_flatten(table["swaps"]), len(terms))
+    costs = price / np.sqrt(np.maximum(ties, 1))
+    weights, bias = _minimise(features, labels, swaps, fairness, costs)
+    errors = np.abs(_sigmoid(features.times(weights) + bias) - labels)
+    used = weights != 0
+    model = ToxicityModel(Vocabulary(*(field[used] for field in vocabulary)), weights[used], bias)
+    return model, pa.table({"doc_id": table["doc_id"], "error": errors})
 
 
 def _swap_effects(vocabulary: Vocabulary, swapper: IdentitySwapper, texts: pa.Array) -> pa.Array:

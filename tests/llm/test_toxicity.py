@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from random import Random
+from string import ascii_lowercase
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
@@ -61,6 +64,40 @@ def test_insults_are_found_in_whole_texts_and_odd_rows_are_clean(spark, fair):
     assert score_toxicity(docs.limit(0), fair).isEmpty()
 
 
+def test_every_labelled_insult_is_learned_however_many_there_are(spark):
+    rng = Random(3)
+    insults = ["".join(rng.choices(ascii_lowercase, k=9)) for _ in range(600)]
+    toxic = [f"{prose(rng, 12)} {insult}" for insult in insults * 8]
+    rows = list(enumerate(toxic + [prose(rng, 13) for _ in range(12_000)]))
+    marks = [(n, int(n < len(toxic))) for n, _ in rows]
+    model = fit_toxicity(table(spark, rows), labels(spark, marks))
+    unseen = pa.array(f"{prose(rng, 12)} {insult}" for insult in insults)
+    assert min(model.score(unseen).to_numpy()) >= 0.3
+    assert max(model.score(pa.array(prose(rng, 13) for _ in range(600))).to_numpy()) < 0.3
+
+
+def test_scores_equal_a_plain_fit_on_all_terms_at_once(spark):
+    rng = Random(4)
+    marks = np.array([n % 3 == 0 for n in range(90)], int)
+    texts = [rng.choices("abcdefgh", k=6) + rng.choices("xyz" if m else "abx", k=1) for m in marks]
+    counts = np.array([[Counter(text)[word] for word in "abcdefghxyz"] for text in texts])
+    usual = 7 * counts[marks == 0].sum(axis=0) / (7 * 60 + 1)
+    features = np.log1p(np.maximum(counts - usual - 2 * np.sqrt(usual), 0))
+    toxic, clean = ((counts[marks == mark] > 0).sum(axis=0) for mark in (1, 0))
+    tie = 90 * (toxic * 60 - clean * 30) ** 2 / ((toxic + clean) * (90 - toxic - clean) * 1800 + 1)
+    costs, weights, bias = 0.3 * np.sqrt(tie.max() / np.maximum(tie, 1)), np.zeros(11), 0.0
+    for _ in range(20_000):
+        scores = 1 / (1 + np.exp(-features @ weights - bias))
+        errors = 0.03 * (scores - marks)
+        weights, bias = weights - errors @ features, bias - errors.sum()
+        weights = np.sign(weights) * np.maximum(abs(weights) - 0.03 * costs, 0)
+
+    texts = list(map(" ".join, texts))
+    given = table(spark, enumerate(texts)), labels(spark, enumerate(marks))
+    model = fit_toxicity(*given, first_terms=1)
+    assert model.score(pa.array(texts)).to_numpy() == pytest.approx(scores, abs=0.005)
+
+
 @pytest.mark.parametrize(("marks", "expected"), [([], 0.5), ([(1, 0)], 0), ([(1, 1), (1, 0)], 1)])
 def test_no_examples_or_only_one_kind(spark, marks, expected):
     model = fit_toxicity(table(spark, [(1, "some text")]), labels(spark, marks))
