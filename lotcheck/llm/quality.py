@@ -8,6 +8,7 @@ with all of them, block by block, and its nearest neighbours vote with their sim
 
 from __future__ import annotations
 
+import logging
 from typing import NamedTuple
 
 import numpy as np
@@ -19,6 +20,8 @@ from lotcheck.llm.arrays import owners, per_text
 from lotcheck.llm.training import labelled_sample
 from lotcheck.llm.words import lower_ascii, spaced_words
 
+log = logging.getLogger(__name__)
+
 # Kinds of bytes, for word shapes. Kind 0 is lower-case letters and everything outside ASCII.
 _KINDS = (
     b"ABCDEFGHIJKLMNOPQRSTUVWXYZ",
@@ -105,7 +108,13 @@ def score_quality(docs: DataFrame, model: QualityModel, output: str = "score") -
 
 
 def keep_good(docs: DataFrame, model: QualityModel, min_score: float) -> DataFrame:
-    """The rows to which :func:`score_quality` gives ``min_score`` or more."""
+    """The rows to which :func:`score_quality` gives ``min_score`` or more, a tie included.
+
+    A model without examples can reject only the texts without a word, and a warning says so.
+    """
+    if not len(model.labels):
+        log.warning("no document has a quality label, so only texts without a word are rejected")
+        return docs.where(docs["text"].rlike(r"\S"))
     return docs.where(_scores(docs, model) >= min_score)
 
 

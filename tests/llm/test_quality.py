@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from lotcheck.llm.quality import QualityModel, fit_quality, keep_good, score_quality
+from lotcheck.llm.quality import QualityModel, _term_weights, fit_quality, keep_good, score_quality
 from lotcheck.llm.training import labelled_sample
 from tests.compare import assert_same_rows
 from tests.llm.corpus import assert_clashes_survive, prose, table, with_clashes
@@ -66,6 +66,28 @@ def test_the_sample_does_not_depend_on_partitioning(spark):
     assert_same_rows(labelled_sample(docs, labels, 9), reshuffled)
 
 
-def test_a_model_without_examples_is_undecided(spark):
+def test_scores_equal_a_vote_over_all_pairs_after_a_plain_decomposition(spark):
+    rng = Random(4)
+    rows = [(n, text, label ^ (n % 5 == 0)) for n, text, label in examples(rng, 60)]
+    seen, unseen = (pa.array(row[1] for row in some) for some in (rows, examples(rng, 300)))
+    rarity = 1 + np.log(61 / (1 + (_term_weights(seen) > 0).sum(axis=0)))
+
+    def unit(vectors):
+        return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+
+    axes = np.linalg.svd(unit(_term_weights(seen) * rarity), full_matrices=False).Vh[:10].T
+    known, asked = (unit(_term_weights(texts) * rarity @ axes) for texts in (seen, unseen))
+    expected = []
+    for vector in asked:
+        votes = sorted((vector @ other, row[2]) for other, row in zip(known, rows))[-5:]
+        expected.append(np.average([label for _, label in votes], weights=[c**8 for c, _ in votes]))
+    fitted = fit_quality(*labelled(spark, rows), dimensions=10, neighbours=5)
+    # Near ties for the last vote can fall either way in single precision.
+    assert np.mean(abs(fitted.score(unseen).to_numpy() - expected) < 0.01) > 0.97
+
+
+def test_a_model_without_examples_is_undecided_and_its_filter_says_so(spark, caplog):
     model = fit_quality(*labelled(spark, []))
     assert model.score(pa.array(["text", ""])).to_pylist() == [0.5, 0.5]
+    assert keep_good(table(spark, enumerate(["a", None, " "])), model, 0.3).collect() == [(0, "a")]
+    assert "no document has a quality label" in caplog.text
