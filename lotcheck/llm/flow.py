@@ -46,46 +46,59 @@ def cheapest_flow(
     for step in range(max_epochs * steps):
         for pattern, size in sizes.items():
             network.push(pattern, size * (step + 1) // steps - size * step // steps)
-    return {pattern: +given for pattern, given in network.flow.items()}
+    return {pattern: +Counter(given) for pattern, given in network.flow.items()}
 
 
 class _Network:
+    """The residual network, on sources alone.
+
+    An edge leads from one source to another while some pattern gives to the first and also belongs
+    to the second. Edges are kept up to date, so a search never has to look at patterns.
+    """
+
     def __init__(self, sizes: Mapping[Pattern, int], quotas: Mapping[Source, int]) -> None:
-        self.flow: dict[Pattern, Counter[Source]] = {pattern: Counter() for pattern in sizes}
-        self._missing = Counter(quotas)
-        self._suppliers = defaultdict(list)
-        for pattern in sizes:
-            for source in pattern:
-                self._suppliers[source].append(pattern)
-        # Nodes that reach no open quota. More flow cannot change that.
-        self._cut_off: set[Pattern | Source] = set()
+        self.flow = {pattern: dict.fromkeys(pattern, 0) for pattern in sizes}
+        self._missing = defaultdict(int, quotas)
+        self._movers: dict[Source, dict[Source, dict[Pattern, None]]] = defaultdict(dict)
+        # Sources that reach no open quota. More flow cannot change that.
+        self._cut_off: set[Source] = set()
 
     def push(self, pattern: Pattern, tokens: int) -> None:
         """Send up to ``tokens`` from the pattern, letting other patterns make room."""
         while tokens and (path := self._path_to_open_quota(pattern)):
-            hops = list(pairwise(path))
-            withdrawn = (self.flow[supplier][source] for source, supplier in hops[1::2])
-            amount = min(tokens, self._missing[path[-1]], *withdrawn)
-            for supplier, source in hops[::2]:
-                self.flow[supplier][source] += amount
-            for source, supplier in hops[1::2]:
-                self.flow[supplier][source] -= amount
+            edges = ((self._movers[old][new], old, new) for old, new in pairwise(path))
+            hops = [(next(reversed(movers)), old, new) for movers, old, new in edges]
+            movable = (self.flow[mover][old] for mover, old, _ in hops)
+            amount = min(tokens, self._missing[path[-1]], *movable)
+            self._give(pattern, path[0], amount)
+            for mover, old, new in hops:
+                self._give(mover, new, amount)
+                self._give(mover, old, -amount)
             self._missing[path[-1]] -= amount
             tokens -= amount
 
-    def _path_to_open_quota(self, start: Pattern) -> list[Pattern | Source] | None:
-        """Patterns and sources in turn, by breadth-first search of the residual network."""
-        seen, waiting = {start}, deque([[start]])
+    def _give(self, pattern: Pattern, source: Source, amount: int) -> None:
+        given, edges = self.flow[pattern], self._movers[source]
+        if not given[source]:
+            for other in pattern:
+                edges.setdefault(other, {})[pattern] = None
+        given[source] += amount
+        if not given[source]:
+            for other in pattern:
+                del edges[other][pattern]
+                if not edges[other]:
+                    del edges[other]
+
+    def _path_to_open_quota(self, starts: Pattern) -> list[Source] | None:
+        """A shortest path from one of these sources, by breadth-first search."""
+        seen, waiting = set(), deque([([], starts)])
         while waiting:
-            path = waiting.popleft()
-            if len(path) % 2:
-                onward = path[-1]
-            elif self._missing[path[-1]]:
-                return path
-            else:
-                onward = [p for p in self._suppliers[path[-1]] if self.flow[p][path[-1]]]
-            fresh = [node for node in onward if node not in seen and node not in self._cut_off]
-            seen.update(fresh)
-            waiting.extend([*path, node] for node in fresh)
+            path, onward = waiting.popleft()
+            for source in onward:
+                if self._missing[source]:
+                    return [*path, source]
+                if source not in seen and source not in self._cut_off:
+                    seen.add(source)
+                    waiting.append(([*path, source], self._movers[source]))
         self._cut_off |= seen
         return None

@@ -66,8 +66,9 @@ def plan_mix(
 
     A null source is a source like any other, and an empty array is none. A source without a weight
     and a document whose size is null or not positive are never drawn. Repeated rows and rows
-    without a ``doc_id`` each count as a document. Even a very large document is taken whole or not
-    at all. An empty table stays empty.
+    without a ``doc_id`` each count as a document; those that tie in id and size are ordered by
+    their other columns. Even a very large document is taken whole or not at all. An empty table
+    stays empty.
     """
     is_list = docs.select(sources).dtypes[0][1].startswith("array")
     names = F.coalesce(F.col(sources), F.array(F.lit(None))) if is_list else F.array(sources)
@@ -185,8 +186,14 @@ def fill_gaps(sizes: Mapping[int, int], cuts: Sequence[int]) -> dict[int, tuple[
 
 
 def _with_middles(rows: DataFrame, buckets: DataFrame) -> DataFrame:
-    """Add the position of each document's ``middle`` token in its pattern's order."""
+    """Add the position of each document's ``middle`` token in its pattern's order.
+
+    All documents of a bucket without a cut fare alike, so they get its start and need no sorting.
+    """
+    uncut = rows.join(buckets.where("moved IS NULL"), _BUCKET).withColumn("middle", F.col("start"))
     place = F.expr(f"nvl(try_element_at(moved, lot), array(lot, {np.iinfo(np.int64).max}))")
-    placed = rows.join(buckets, _BUCKET).withColumn("place", place).drop("moved")
-    so_far = "sum(size) OVER (PARTITION BY pattern, bucket ORDER BY place ROWS UNBOUNDED PRECEDING)"
-    return placed.withColumn("middle", F.expr(f"start + {so_far} - (size + 1) DIV 2"))
+    placed = rows.join(buckets.where("moved IS NOT NULL"), _BUCKET).withColumn("place", place)
+    in_order = f"PARTITION BY pattern, bucket ORDER BY place, xxhash64(string({ROW}))"
+    middle = f"start + sum(size) OVER ({in_order} ROWS UNBOUNDED PRECEDING) - (size + 1) DIV 2"
+    cut = placed.drop("moved").withColumn("middle", F.expr(middle))
+    return uncut.drop("moved").unionByName(cut.drop("place"))

@@ -1,8 +1,10 @@
 from __future__ import annotations
 
 from collections import Counter
+from fractions import Fraction
 from itertools import product
 from random import Random
+from time import process_time
 
 import pyarrow as pa
 import pytest
@@ -41,6 +43,38 @@ def test_the_flow_is_the_best_of_all_possible_ones(sizes, quotas):
     assert is_feasible(found, sizes, quotas) and merit(found, sizes) == best
 
 
+def test_very_many_overlapping_patterns_are_solved_within_a_minute():
+    rng, sizes = Random(3), {}
+    while len(sizes) < 50_000:
+        sizes[tuple(sorted(rng.sample(range(40), rng.randint(1, 6))))] = rng.randint(1, 10**6)
+    quotas = {source: sum(sizes.values()) * (source % 3 + 1) ** 2 // 185 for source in range(40)}
+    started, taken = process_time(), Counter()
+    for tokens in cheapest_flow(sizes, quotas, max_epochs=3).values():
+        taken.update(tokens)
+    assert taken == quotas and process_time() - started < 60
+
+
+@settings(max_examples=200)
+@given(st.lists(st.tuples(st.integers(0, 60), st.integers(1, 3)), min_size=1, max_size=7))
+def test_targets_equal_sharing_the_excess_again_and_again(sources):
+    sizes, weights = (dict(enumerate(column)) for column in zip(*sources))
+    targets, excess = dict.fromkeys(sizes, 0), Fraction(sum(sizes.values()))
+    while excess:
+        below = [n for n in sizes if targets[n] < 3 * sizes[n]]
+        for n in below:
+            share = excess * weights[n] / sum(map(weights.get, below))
+            targets[n] = min(targets[n] + share, 3 * sizes[n])
+        excess = Fraction(sum(sizes.values()) - sum(targets.values()))
+    assert capped_targets(sizes, weights, sum(sizes.values()), 3) == targets
+
+
+def test_rows_that_tie_in_id_and_size_are_drawn_whatever_their_order(spark):
+    rows = [(7, f"word{n}", "web") for n in range(20)]
+    types = {"doc_id": "int64", "text": "string", "source": "string"}
+    frames = table(spark, rows, **types), table(spark, rows[::-1], **types)
+    assert_same_rows(*(mix(docs, {"web": 1}, F.lit(1), budget=10) for docs in frames))
+
+
 def test_what_small_sources_cannot_give_is_shared_again():
     sizes, weights = {"a": 10, "b": 100, "c": 890, "d": 5}, {"a": 3, "b": 1, "c": 2}
     assert capped_targets(sizes, weights, 1000, 3) == {"a": 30, "b": 300, "c": 670, "d": 0}
