@@ -45,8 +45,8 @@ def grow_tree(features: np.ndarray, labels: np.ndarray, depth: int, min_leaf: in
 
 
 def predict(tree: Tree, features: np.ndarray) -> np.ndarray:
-    if isinstance(tree, bool):
-        return np.full(len(features), tree)
+    if isinstance(tree, bool) or not len(features):
+        return np.full(len(features), tree is True)
     above = features[:, tree.feature] > tree.threshold
     answers = np.empty(len(features), bool)
     answers[above] = predict(tree.above, features[above])

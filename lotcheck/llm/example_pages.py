@@ -1,7 +1,7 @@
 """A small labelled table of invented pages, for extracting text when no labels are at hand.
 
 Each page surrounds an article with some of the usual furniture, in markup that ranges from semantic
-HTML to bare tables. Only the lengths and markup of blocks matter, so words are numbered fillers.
+HTML to bare tables. Only the lengths and nesting of blocks matter, so words are numbered fillers.
 """
 
 from __future__ import annotations
@@ -14,59 +14,106 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 # In these templates, {a-b} is a run of a to b words.
+_TITLES = ("<h1>{1-14}</h1>",) * 6 + ("", "<header><h1>{1-14}</h1></header>")
+_SHORT_BLOCKS = ("<p>{1-2}</p>", "<p>{1-8}</p>", "<p>{1-20}</p>")
 _ARTICLE_BLOCKS = (
+    *_SHORT_BLOCKS,
     "<p>{25-150}</p>",
-    "<p>{15-60}</p>",
-    "<p>{1-14}</p>",
-    '<p>{6-40} <a href="/">{1-5}</a> {4-30}</p>',
+    "<p>{15-60}</p><p>{15-60}</p>",
+    '<p>{1-40} <a href="/">{1-5}</a> {4-30}</p>',
     '<p>{15-60}</p><p><a href="/">{2-12}</a> {0-2}</p><p>{5-40}</p>',
     "<h2>{1-8}</h2><p>{15-90}</p>",
-    "<ul><li>{1-15}</li><li>{1-15}</li></ul>",
+    "<p>{10-60}</p><ul><li>{1-15}</li><li>{1-15}</li></ul>",
     "<blockquote>{5-40}</blockquote>",
+    "<p>{1-90}</p><section><p>{10-90}</p></section>",
+    '<p>{1-9}</p><div><p>{1-9} <a href="/">{1-3}</a> {10-40}</p></div>',
+    "<p>{20-90}</p><section><h2>{1-8}</h2><p>{10-120}</p></section>",
 )
+_SECTIONS = (
+    "<section><h2>{1-8}</h2><p>{20-120}</p></section>",
+    "<section><h2>{1-8}</h2><p>{20-120}</p><p>{20-120}</p></section>",
+    "<section><p>{1-60}</p><p>{20-120}</p></section>",
+    '<section><p>{1-12}</p><p>{1-9} <a href="/">{1-3}</a> {10-40}</p></section>',
+)
+# Two rows of blocks and some sections, as they may follow the title.
+_BODIES = ("{0}{1}",) * 5 + ("<div>{0}{1}</div>", "{0}{2}{1}", "{0}{2}", "{2}")
 _MENU = "<ul>" + '<li><a href="/">{1-3}</a></li>' * 4 + "</ul>"
 _TRAIL = "<p>{1-2}" + ' <a href="/">{1-2}</a> |' * 4 + "</p>"
 _TEASERS = "<h3>{1-3}</h3>" + '<p><a href="/">{4-14}</a></p>' * 2
-_REMARKS = "<h3>{1-2}</h3>" + "<div><b>{1-2}</b><p>{3-70}</p></div>" * 2
+_CARD = '<div><h3><a href="/">{3-10}</a></h3><p>{8-30}</p></div>'
+_REMARK = "<div><b>{1-2}</b><p>{3-50}</p></div>"
 
-# Furniture that its markup gives away, that its links do, and that only its place does.
-_MARKED = (
-    "<header><h1>{1-4}</h1><p>{3-15}</p></header>",
-    f"<nav>{_MENU}</nav>",
+# Furniture that may stand inside an article, beside a short one, and beside a long one.
+_INSERTS = (
+    _MENU,
+    "<aside><p>{10-70}</p></aside>",
     f"<aside><p>{{10-60}}</p>{_TEASERS}</aside>",
-    f'<section id="comments">{_REMARKS}</section>',
-    '<div class="ad">{3-40}</div>',
+    "<div><div><p>{3-70}</p></div></div>",
+    "<form><p>{3-60}</p></form>",
     "<form><p>{3-20}</p><label>{1-3}</label><input><button>{1-2}</button></form>",
-    "<footer><p>{5-50}</p></footer>",
+    "<footer><p>{5-60}</p></footer>",
 )
-_LINKED = (_MENU, _TRAIL, _TEASERS, f"<div>{{1-5}}</div>{_MENU}", f"{_MENU}<p>{{2-9}}</p>")
-_UNMARKED = ("<div>{3-60}</div>", f"<div>{_REMARKS}</div>")
-
-# What encloses an article, and the furniture that may stand inside and outside of that.
+_SMALL = (
+    _MENU,
+    _TRAIL,
+    f"<nav>{_MENU}</nav>",
+    f"<div>{_TEASERS}</div>",
+    f"<div>{{1-5}}</div>{_MENU}",
+    f"{_MENU}<p>{{2-9}}</p>",
+    "<div>{1-12}</div>",
+    "<div><p>{3-70}</p></div>",
+    "<footer>{3-30}</footer>",
+)
+_LARGE = (
+    *_SMALL,
+    *_INSERTS,
+    "<header><h1>{1-4}</h1></header>",
+    "<header><h1>{1-4}</h1><p>{3-15}</p></header>",
+    "<div><h2>{2-8}</h2><p>{5-20}</p></div>",
+    "<div><p>{15-50}</p><button>{1-2}</button></div>",
+    f"<div>{_CARD * 2}</div>",
+    f"<div><h3>{{1-2}}</h3>{_REMARK * 2}</div>",
+)
+# A page, with its furniture before, its article, and its furniture after.
 _LAYOUTS = (
-    ("<article>{}</article>", (*_MARKED[1:], _MENU), _MARKED + _LINKED + _UNMARKED * 2),
-    ("<main>{}</main>", (*_MARKED[1:], _MENU), _MARKED + _LINKED + _UNMARKED * 2),
-    ("<div>{}</div>", (), _MARKED + _LINKED),
-    ("<table><tr><td>{}</td></tr></table>", (), _LINKED),
+    "{0}<article>{1}</article>{2}",
+    "<div>{0}</div><div><div>{1}</div>{2}</div>",
+    "<table><tr><td>{0}</td><td>{1}</td></tr></table>{2}",
+    "<form>{0}<div>{1}</div>{2}</form>",
+    "{0}<div>{1}</div>{2}",
+    "{1}",
 )
 
 
-def example_pages(spark: SparkSession, pages_per_layout: int = 75) -> DataFrame:
+def example_pages(spark: SparkSession, pages: int = 2400, seed: int = 0) -> DataFrame:
     """Rows of ``html`` and ``main_text``, the same on every call."""
-    random, numbers = Random(0), count()
+    return spark.createDataFrame(pa.Table.from_pylist(invent_pages(pages, seed)))
+
+
+def invent_pages(pages: int, seed: int) -> list[dict[str, str]]:
+    random, numbers = Random(seed), count()
 
     def filler(run: re.Match) -> str:
         length = random.randint(int(run[1]), int(run[2]))
         return " ".join(f"w{next(numbers)}" for _ in range(length))
 
     def some(parts: tuple[str, ...], least: int, most: int) -> str:
-        chosen = random.choices(parts, k=random.randint(least, most)) if parts else ()
+        chosen = random.choices(parts, k=random.randint(least, most))
         return re.sub(r"\{(\d+)-(\d+)}", filler, "".join(chosen))
 
-    pages = []
-    for enclosure, inside, outside in _LAYOUTS * pages_per_layout:
-        article = some(("<h1>{1-14}</h1>",), 1, 1) + some(_ARTICLE_BLOCKS, 1, 8)
-        middle = enclosure.format(article + some(inside, 0, 1))
-        html = some(outside, 0, 3) + middle + some(outside, 0, 3)
-        pages.append({"html": html, "main_text": " ".join(re.findall(r"w\d+", article))})
-    return spark.createDataFrame(pa.Table.from_pylist(pages))
+    def page() -> dict[str, str]:
+        kind, insert, beside = random.random(), some(_INSERTS, 0, 1), _LARGE
+        if kind < 0.2:
+            article = some(_TITLES[:1], 1, 1) + some(_SHORT_BLOCKS, 1, 3)
+            insert, beside = "", _SMALL
+        elif kind < 0.25:
+            article, insert, beside = some(("<p>{1-150}</p>",), 1, 1), "", _SMALL[:3]
+        else:
+            body = some(("<p>{20-90}</p>",), 1, 1), some(_ARTICLE_BLOCKS, 1, 7)
+            body = random.choice(_BODIES).format(*random.sample(body, 2), some(_SECTIONS, 1, 3))
+            article = some(_TITLES, 1, 1) + body
+        layout = random.choice(_LAYOUTS)
+        html = layout.format(some(beside, 0, 3), article + insert, some(beside, 0, 3))
+        return {"html": html, "main_text": " ".join(re.findall(r"w\d+", article))}
+
+    return [page() for _ in range(pages)]

@@ -1,9 +1,4 @@
-"""Flattening HTML, however broken, into text blocks, and describing each block by numbers.
-
-The features follow Kohlschütter, Fankhauser and Nejdl, "Boilerplate Detection using Shallow Text
-Features" (2010): the word counts and link densities of a block and of its two neighbours. A few
-more say what the markup around the block claims it to be.
-"""
+"""Flattening HTML, however broken, into text blocks."""
 
 from __future__ import annotations
 
@@ -13,8 +8,6 @@ from collections.abc import Iterator
 from html import unescape
 from typing import NamedTuple
 
-import numpy as np
-
 # Elements whose content is never shown as text, that have no content, and that end a text block.
 _UNSEEN = "script style title noscript template textarea select iframe object svg".split()
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
@@ -24,16 +17,11 @@ _BLOCK = frozenset(
     ol p pre section summary table td th tr ul""".split()
 )
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+# Elements that the next one of their kind closes.
+_ITEMS = frozenset("dd dt li td th".split())
 
-# Elements, and words in a class, id or role, that mark page furniture or the main content.
-_FURNITURE = frozenset("aside button dialog footer form header menu nav".split())
-_FURNITURE_NAMES = frozenset(
-    """ad ads advert advertisement banner breadcrumb breadcrumbs comment comments complementary
-    consent contentinfo cookie cookies masthead modal navbar navigation newsletter notice
-    pagination popup promo related replies reply share sidebar social sponsor sponsored subscribe
-    widget""".split()
-).union(_FURNITURE)
-_CONTENT_NAMES = frozenset("article content entry main post story".split())
+# The elements that a block reports being inside of.
+REGIONS = ("aside", "footer", "form", "header", "nav")
 
 _MARKUP = re.compile(
     rf"""<(?: !--.*?(?:-->|\Z)
@@ -44,73 +32,53 @@ _MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
-_LAYOUT_FLAG = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S+")
 
 
 class Place(NamedTuple):
     """What the open elements say about text.
 
-    ``furniture`` counts those that are marked as such. ``content_mark`` is 1 inside an element that
-    claims to be the main content, and 2 inside an article.
+    ``depth`` counts the block-level ones, and ``region`` is the innermost of the ``REGIONS``.
     """
 
     tag: str = ""
     is_hidden: bool = False
     in_link: bool = False
     is_heading: bool = False
-    furniture: int = 0
-    content_mark: int = 0
+    depth: int = 0
+    region: str = ""
 
     def enter(self, tag: str, attribute_text: str) -> Place:
         attributes = {name.lower(): value for name, value in _ATTRIBUTE.findall(attribute_text)}
-        names = {tag}
-        if attributes and tag in _BLOCK and tag not in ("html", "body", "main"):
-            naming = " ".join(attributes.get(name, "") for name in ("class", "id", "role"))
-            words = re.findall("[A-Z]?[a-z]+|[A-Z]+", _LAYOUT_FLAG.sub("", naming))
-            names.update(map(str.lower, words))
-        if self.content_mark == 2:
-            names.discard("header")
-        is_furniture = not names.isdisjoint(_FURNITURE_NAMES)
-        is_content = not is_furniture and not names.isdisjoint(_CONTENT_NAMES)
         style = attributes.get("style", "").replace(" ", "")
         return Place(
             tag,
             self.is_hidden or "hidden" in attributes or "display:none" in style,
-            self.in_link or (tag == "a" and "href" in attributes),
+            self.in_link or tag == "button" or (tag == "a" and "href" in attributes),
             tag in _HEADINGS or (self.is_heading and tag not in _BLOCK),
-            0 if tag == "main" else self.furniture + is_furniture,
-            max(self.content_mark, is_content * (2 if tag == "article" else 1)),
+            self.depth + (tag in _BLOCK),
+            tag if tag in REGIONS else self.region,
         )
 
 
 class Block(NamedTuple):
+    """``shared_depth`` counts the block-level elements around both this block and the last."""
+
     text: str
     link_density: float
     place: Place
-
-
-FEATURES = (
-    "words",
-    "link_density",
-    "previous_words",
-    "previous_link_density",
-    "next_words",
-    "next_link_density",
-    "is_heading",
-    "content_mark",
-    "outside_content",
-)
+    shared_depth: int
 
 
 def text_blocks(html: str) -> list[Block]:
     """The page's runs of text between block-level tags, decoded and with single spaces."""
-    blocks, parts, linked, place = [], [], 0, None
+    blocks, parts, linked, place, shared_depth = [], [], 0, None, 0
     for text, where in _text_runs(html):
-        if where is None:
+        if text is None:
             if place:
                 joined = " ".join("".join(parts).split())
-                blocks.append(Block(joined, min(linked / len(joined), 1), place))
-            parts, linked, place = [], 0, None
+                blocks.append(Block(joined, min(linked / len(joined), 1), place, shared_depth))
+                shared_depth = place.depth
+            parts, linked, place, shared_depth = [], 0, None, min(shared_depth, where.depth)
         elif not where.is_hidden:
             parts.append(text)
             linked += len(text.strip()) if where.in_link else 0
@@ -118,23 +86,8 @@ def text_blocks(html: str) -> list[Block]:
     return blocks
 
 
-def block_features(blocks: list[Block]) -> np.ndarray:
-    """One row of ``FEATURES`` per block. Beyond the page's ends lie empty blocks.
-
-    A block is outside the content if it is in furniture, or if the page marks other blocks more
-    strongly. Furniture around all prose and marked content, such as a page-wide form, is ignored.
-    """
-    shallow = np.array([(0, 0), *((b.text.count(" ") + 1, b.link_density) for b in blocks), (0, 0)])
-    own, previous, following = shallow[1:-1], shallow[:-2], shallow[2:]
-    is_heading, furniture, mark = np.array([block.place[3:] for block in blocks]).reshape(-1, 3).T
-    wrappers = furniture[(mark > 0) | (own[:, 0] >= 25)].min() if mark.any() else 0
-    in_furniture = furniture > wrappers
-    outside = in_furniture | (mark < mark[~in_furniture].max(initial=0))
-    return np.column_stack((own, previous, following, is_heading, mark, outside))
-
-
-def _text_runs(html: str) -> Iterator[tuple[str, Place | None]]:
-    """Each run of text with its place, and no place at the edges of blocks.
+def _text_runs(html: str) -> Iterator[tuple[str | None, Place]]:
+    """Each run of text with its place, and at the edges of blocks no text and what stays open.
 
     An end tag closes all that was left open inside its element, and a stray one is ignored. A
     paragraph also ends where another block begins.
@@ -144,18 +97,19 @@ def _text_runs(html: str) -> Iterator[tuple[str, Place | None]]:
         if text := _decoded(html[position : markup.start()]):
             yield text, stack[-1]
         position, tag = markup.end(), (markup["tag"] or "").lower()
-        if tag in _BLOCK or tag == "br":
-            yield " ", stack[-1] if tag == "br" else None
-        closing = tag if markup["end"] else "p" if tag in _BLOCK else None
+        closes_own = markup["end"] or (tag in _ITEMS and stack[-1].tag == tag)
+        closing = tag if closes_own else "p" if tag in _BLOCK else None
         remaining = open_tags[closing] - 1
         while open_tags[closing] > max(remaining, 0):
             open_tags[stack.pop().tag] -= 1
+        if tag in _BLOCK or tag == "br":
+            yield " " if tag == "br" else None, stack[-1]
         if tag and tag not in _VOID and not markup["end"] and tag not in _UNSEEN:
             stack.append(stack[-1].enter(tag, markup["attributes"]))
             open_tags[tag] += 1
     if text := _decoded(html[position:]):
         yield text, stack[-1]
-    yield " ", None
+    yield None, stack[0]
 
 
 def _decoded(text: str) -> str:

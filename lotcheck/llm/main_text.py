@@ -12,12 +12,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotcheck.llm.arrays import as_lists, flat_lists, per_text, readable
+from lotcheck.llm.block_features import FEATURES, block_features
 from lotcheck.llm.decision_tree import Tree, grow_tree, predict
-from lotcheck.llm.html_blocks import FEATURES, block_features, text_blocks
+from lotcheck.llm.html_blocks import text_blocks
 
 
 def fit_extractor(
-    labelled: DataFrame, max_blocks: int = 50_000, depth: int = 9, min_leaf: int = 4
+    labelled: DataFrame, max_blocks: int = 50_000, depth: int = 16, min_leaf: int = 6
 ) -> Tree:
     """Learn from pages' ``html`` and ``main_text`` which blocks belong to the article.
 
@@ -47,12 +48,13 @@ def _label_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     for page in (row for batch in batches for row in batch.to_pylist()):
         blocks, main_text = text_blocks(page["html"]), f" {' '.join(page['main_text'].split())} "
         offsets = np.arange(len(blocks) + 1) * len(FEATURES)
-        features = as_lists(block_features(blocks).ravel(), offsets)
+        features = as_lists(np.array(block_features(blocks), float).ravel(), offsets)
         is_main = pa.array([f" {block.text} " in main_text for block in blocks], pa.bool_())
         yield pa.record_batch({"features": features, "is_main": is_main})
 
 
 def _extract(tree: Tree, htmls: pa.Array) -> pa.Array:
     pages = [text_blocks(html) for html in htmls.to_pylist()]
-    keep = iter(predict(tree, np.concatenate([block_features(blocks) for blocks in pages])))
+    rows = [row for blocks in pages for row in block_features(blocks)]
+    keep = iter(predict(tree, np.array(rows, float).reshape(-1, len(FEATURES))))
     return pa.array([" ".join(block.text for block in compress(blocks, keep)) for blocks in pages])

@@ -5,9 +5,10 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from lotcheck.llm.block_features import COUNTS, FEATURES, block_features
 from lotcheck.llm.decision_tree import grow_tree, predict
 from lotcheck.llm.example_pages import example_pages
-from lotcheck.llm.html_blocks import FEATURES, block_features, text_blocks
+from lotcheck.llm.html_blocks import text_blocks
 from lotcheck.llm.main_text import extract_main_text, fit_extractor
 from tests.llm.corpus import assert_clashes_survive, table, with_clashes
 
@@ -27,6 +28,11 @@ LAYOUTS = [
     f'<article>{ARTICLE}<div hidden>{OTHER}</div><p style="display: none">{SENTENCE}</article>',
     f"<table><tr><td>{LINKS}</td><td>{ARTICLE}</td></tr></table>{LINKS}<p>© 2025 Kilns</p>",
     f'<div class="sidebar-wrap"><div class="entry">{ARTICLE}</div><aside>{OTHER}</aside></div>',
+    ARTICLE.replace("<h1>", '<h1 class="post-title">'),
+    f'<div class="skip-to-content">Skip</div><div>{ARTICLE}</div>',
+    f"<main>{ARTICLE}</main><article><h2>Read next</h2><p>A few words to tempt you.</p></article>",
+    "<article>" + ARTICLE.replace("<p>Yes", '<section id="social-impact"><p>Yes') + "</article>",
+    "<article>" + ARTICLE.replace("<p>See", '<section id="related-work"><p>See') + "</article>",
 ]
 
 
@@ -80,6 +86,12 @@ def test_the_article_is_found_in_unseen_layouts(spark, tree):
     assert extracted(spark, tree, LAYOUTS) == [MAIN_TEXT] * len(LAYOUTS)
 
 
+def test_held_out_pages_are_right_and_the_tree_rests_on_counts(spark, tree):
+    pages = extract_main_text(example_pages(spark, pages=300, seed=1), tree)
+    assert pages.where("text = main_text").count() >= 0.8 * 300
+    assert FEATURES[tree.feature] in COUNTS
+
+
 def test_empty_repeated_and_very_long_pages(spark, tree):
     htmls = [None, "", LINKS, LAYOUTS[0], LAYOUTS[0], f"<article>{ARTICLE * 5000}"]
     expected = ["", "", "", MAIN_TEXT, MAIN_TEXT, " ".join([MAIN_TEXT] * 5000)]
