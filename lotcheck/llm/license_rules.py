@@ -184,7 +184,7 @@ _TEXTS = (
     ("cc0", "has @waived all copyright and related or neighbou?ring rights"),
     ("cc", "creative @commons( corporation)?( creative commons)? is not a law firm"),
     ("cc-by", "permits @unrestricted use distribution and reproduction in any medium"),
-    ("cc-by-nc", "permits( unrestricted)? non ?commercial (re ?)?use distribution and @reproduction"),
+    ("cc-by-nc", "permits( unrestricted)? non ?commercial use distribution and @reproduction"),
 )
 
 _LINKS = (
@@ -287,8 +287,12 @@ def _signatures() -> Iterator[Signature]:
         address = f"@creativecommons org licenses {short}"
         for label, link in _with_versions(_commons_label(short), _COMMONS_VERSIONS, address):
             yield Signature(label, Kind.LINK, link)
-    listed = {Kind.TEXT: _TEXTS, Kind.LINK: _LINKS, Kind.PHRASE: _PHRASES.items(), Kind.HINT: _HINTS}
-    for kind, patterns in listed.items():
+    for kind, patterns in (
+        (Kind.TEXT, _TEXTS),
+        (Kind.LINK, _LINKS),
+        (Kind.PHRASE, _PHRASES.items()),
+        (Kind.HINT, _HINTS),
+    ):
         yield from (Signature(label, kind, pattern) for label, pattern in patterns)
 
 

@@ -33,7 +33,7 @@ _RESULTS = ("n_words", "matches", "licenses", "score")
 
 
 def scan_licenses(docs: DataFrame, signatures: Sequence[Signature] = SIGNATURES) -> DataFrame:
-    """Add to each row its ``n_words``, all ``matches``, the ``licenses`` among them and a ``score``.
+    """Add to each row its ``n_words``, all ``matches``, the ``licenses`` among them and a score.
 
     A match has its words ``start`` to ``end`` (from 0, the end excluded), and its signature's
     ``label``, ``kind``, ``confidence`` and place in the list, ``rule``. It is suppressed if it lies
@@ -110,7 +110,7 @@ def _in_order(matches: Sql) -> Sql:
 
 
 def _unsuppressed(longest: int) -> Sql:
-    """Once each start has a single match, all rivals of a match are among its nearest neighbours."""
+    """Once each start has a single match, the rivals of a match are its nearest neighbours."""
 
     def unbeaten(field: str, beats: Sql) -> Sql:
         rivals = f"slice({field}, greatest(i - {longest}, 0) + 1, {2 * longest + 1})"

@@ -29,10 +29,10 @@ _GOES_ON = "branches AND position < length(word)"
 
 
 def near_pairs(words: DataFrame) -> DataFrame:
-    """``word`` and ``near`` for every two words that one inserted, deleted or replaced letter parts.
+    """``word`` and ``near`` for any two words parted by one inserted, deleted or replaced letter.
 
     A letter is a code point. Each pair comes once, with the smaller word first. Only the column
-    ``word`` is read, and more than once; nulls and empty words take no part, and repeats count once.
+    ``word`` is read, more than once. Nulls and empty words take no part, and repeats count once.
     """
     spark = words.sparkSession
     words = words.select("word").where("word <> ''")

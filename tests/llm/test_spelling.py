@@ -46,7 +46,8 @@ def test_pairs_equal_a_comparison_of_all_words(spark):
 def test_groups_equal_brute_force_when_a_third_of_the_words_share_a_node(uncoalesced):
     rng = Random(2)
     stems = ["international", "", "re"]
-    words = {rng.choice(stems) + "".join(rng.choices("ao", k=rng.randint(4, 5))) for _ in range(300)}
+    endings = ("".join(rng.choices("ao", k=rng.randint(4, 5))) for _ in range(300))
+    words = {rng.choice(stems) + ending for ending in endings}
     counts = {word: 5 ** rng.randint(0, 6) for word in sorted(words)}
     expected = list(brute_force(counts))
     assert any(form and root != form for _, form, root, *_ in expected)
