@@ -40,7 +40,7 @@ def mine_collocations(
     rows count each time, other columns are ignored, and no rows give no rows. ``max_sieve_bits``
     bounds the only broadcast and does not affect the result.
     """
-    pieces = weighted_pieces(docs, min_count, max_sieve_bits)
+    pieces = weighted_pieces(docs, max_words - 1, min_count, max_sieve_bits)
     counts = phrase_counts(build_graph(pieces, max_words), min_count)
     return rank_collocations(materialize(counts), absorbed_at_pct)
 

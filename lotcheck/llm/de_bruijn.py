@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 
 from lotcheck.functions.sql import Sql, as_rows, record
 from lotcheck.operators.frames import aggregate, named, stack
-from lotcheck.scratch import Passes, materialize
+from lotcheck.scratch import Passes
 
 # A path is stored in rows of at most 2 ** _BLOCK_BITS edges.
 _BLOCK_BITS = 12
@@ -38,11 +38,9 @@ class PhraseGraph:
 
 
 def build_graph(pieces: DataFrame, order: int) -> PhraseGraph:
-    """The graph of pieces that have a ``lang``, a ``weight`` and, as ``text``, single-spaced words."""
+    """The graph of stored pieces, in the form that ``weighted_pieces`` gives."""
     if order < 2:
         raise ValueError("an edge needs at least two words")
-    size = "octet_length(text) - octet_length(replace(text, ' ')) + 1 AS size"
-    pieces = materialize(pieces.selectExpr("lang", "text", "weight", size))
     ends = pieces.selectExpr(
         "lang", "weight", *named(text=_last("text", order - 1), size=f"least(size, {order - 1})")
     )
@@ -64,7 +62,8 @@ def phrase_counts(graph: PhraseGraph, min_count: int = 1) -> DataFrame:
         return rows.selectExpr("lang", *named(phrase=phrase, size=str(size), count="weight"))
 
     def with_ends(flows: DataFrame, size: int) -> DataFrame:
-        ends = counted(graph.ends.where(f"size >= {size} AND {size} > 0"), _last("text", size), size)
+        ending = graph.ends.where(f"size >= {size}" if size else "false")
+        ends = counted(ending, _last("text", size), size)
         return aggregate(stack([flows, ends]), ["lang", "phrase", "size"], count="sum(count)")
 
     # A path's weight is already the count of its edges and inner nodes. Only its head has to be

@@ -1,8 +1,10 @@
 """Texts cut into the runs of words that a frequent phrase can lie in.
 
-Punctuation and line ends cut a text. So does a pair of words that is itself too rare to be part of
-a frequent phrase, which loses no such phrase and leaves far fewer distinct pieces. Tasks know the
-frequent pairs through a bitmap of bounded size. A crowded bitmap only leaves pieces longer.
+Punctuation and line ends cut a text. So does any n-gram that is itself too rare to be part of a
+frequent phrase: first the pairs, then the triples in what is left, and so on. As in genome
+assembly, only *solid* nodes thus reach the graph, and its size follows the frequent phrases rather
+than the corpus. Tasks know the frequent n-grams through a bitmap of bounded size, the *sieve*. A
+crowded sieve only leaves pieces longer, and changes no count.
 """
 
 from __future__ import annotations
@@ -29,93 +31,123 @@ from lotcheck.llm.arrays import (
     scramble,
 )
 from lotcheck.llm.words import Words, lower_ascii, marked_words
-from lotcheck.operators.frames import aggregate, observed
+from lotcheck.operators.frames import aggregate, observed, stack
 from lotcheck.scratch import materialize
 
 UNKNOWN_LANGUAGE = "und"
 MAX_SIEVE_BITS = 1 << 27
 
-_BITS_PER_PAIR = 32
+_BITS_PER_GRAM = 32
 _ENDS_PIECE = np.isin(np.arange(256), list(b".,;:!?\n\v\f\r"))
 _IN_WORD = ~_ENDS_PIECE & ~np.isin(np.arange(256), list(b" \t"))
 
 
 class _Chunk(NamedTuple):
-    """The words of some texts. Those at ``seconds`` follow another, and the two hash to ``pairs``."""
+    """The words of some rows, with the ``bounds`` of their pieces.
 
-    langs: pa.Array
+    The n-grams within pieces have their last word at ``lasts``, and hash to ``grams``.
+    """
+
+    rows: pa.RecordBatch
     words: Words
-    seconds: np.ndarray
-    pairs: np.ndarray
+    bounds: np.ndarray
+    lasts: np.ndarray
+    grams: np.ndarray
+
+    def column(self, name: str, places: np.ndarray) -> pa.Array:
+        """The value that the row of each of these words has."""
+        return self.rows[name].take(owners(self.words.offsets)[places])
 
 
 def weighted_pieces(
-    docs: DataFrame, min_count: int, max_sieve_bits: int = MAX_SIEVE_BITS
+    docs: DataFrame, node_words: int, min_count: int, max_sieve_bits: int = MAX_SIEVE_BITS
 ) -> DataFrame:
-    """Each distinct piece of a ``lang``: its words as ``text``, one space apart, and its ``weight``.
+    """Stored pieces: their ``lang``, ``size`` words as single-spaced ``text``, and a ``weight``.
 
-    Every word of the corpus lies in one piece. So does every occurrence of a phrase that its
-    language has at least ``min_count`` times.
+    Counted by weight, they hold every word as often as its language does, and likewise every phrase
+    that occurs at least ``min_count`` times. Where two pieces overlap, by fewer than ``node_words``
+    words, a piece of negative weight makes up for it.
     """
     limit_batches(docs.sparkSession)
     lang = F.coalesce(F.make_valid_utf8(F.col("lang").cast("string")), F.lit(UNKNOWN_LANGUAGE))
-    texts = docs.select(
-        lang.alias("lang"), F.xxhash64(lang).alias("seed"), readable(F.col("text")).alias("text")
-    )
-    sieve = docs.sparkSession.sparkContext.broadcast(_sieve(texts, min_count, max_sieve_bits))
-    pieces = texts.mapInArrow(partial(_cut, sieve=sieve), "lang string, text string, weight long")
-    return aggregate(pieces, ["lang", "text"], weight="sum(weight)")
-
-
-def _sieve(texts: DataFrame, min_count: int, max_bits: int) -> np.ndarray:
-    """A bitmap, in 64-bit words, that has a bit set for every frequent pair."""
-    counts = aggregate(texts.mapInArrow(_count_pairs, "pair long, n long"), ["pair"], n="sum(n)")
-    frequent, seen = observed(counts.where(f"n >= {min_count:d}").select("pair"), n="count(*)")
+    pieces = docs.select(lang, readable(F.col("text")), F.expr("1L")).toDF("lang", "text", "weight")
+    settled = []
+    for size in range(2, max(node_words, 2) + 1):
+        seeded = pieces.selectExpr("lang", "text", "weight", "xxhash64(lang) AS seed")
+        sieve = _sieve(seeded, size, min_count, max_sieve_bits)
+        cut = seeded.mapInArrow(
+            partial(_cut, size, sieve), "lang string, text string, size long, weight long"
+        )
+        cut = materialize(aggregate(cut, ["lang", "text"], size="max(size)", weight="sum(weight)"))
+        settled.append(cut.where(f"size <= {size}"))
+        pieces = cut.where(f"size > {size}")
+    return stack([*settled, pieces])
+
+
+def _sieve(pieces: DataFrame, size: int, min_count: int, max_bits: int) -> Broadcast:
+    """A bitmap, in 64-bit words, that has a bit set for every frequent n-gram of that size."""
+    grams = pieces.mapInArrow(partial(_count_grams, size), "gram long, weight long")
+    frequent = aggregate(grams, ["gram"], n="sum(weight)").where(f"n >= {min_count:d}")
+    frequent, seen = observed(frequent.select("gram"), n="count(*)")
     frequent = materialize(frequent)
-    size = max(min(seen.get["n"] * _BITS_PER_PAIR, max_bits) // 64, 1)
-    placed = frequent.selectExpr("pair", f"pmod(shiftright(pair, 6), {size}) AS slot")
-    filled = aggregate(placed, ["slot"], bits="bit_or(shiftleft(1L, int(pair & 63)))").toArrow()
-    sieve = np.zeros(size, np.int64)
-    sieve[filled["slot"].to_numpy()] = filled["bits"].to_numpy()
-    return sieve
+    slots = max(min(seen.get["n"] * _BITS_PER_GRAM, max_bits) // 64, 1)
+    placed = frequent.selectExpr("gram", f"pmod(shiftright(gram, 6), {slots}) AS slot")
+    filled = aggregate(placed, ["slot"], bits="bit_or(shiftleft(1L, int(gram & 63)))").toArrow()
+    bitmap = np.zeros(slots, np.int64)
+    bitmap[filled["slot"].to_numpy()] = filled["bits"].to_numpy()
+    return pieces.sparkSession.sparkContext.broadcast(bitmap)
 
 
-def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[_Chunk]:
+def _chunks(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[_Chunk]:
     for rows in (batch[part] for batch in batches for part in chunks(batch["text"])):
         data, offsets = flat_bytes(rows["text"])
         words = marked_words(lower_ascii(data), offsets, _IN_WORD[data])
-        follows = np.ones(len(words.starts) + 1, bool)
-        follows[words.offsets] = False
-        follows[np.searchsorted(words.starts, np.flatnonzero(_ENDS_PIECE[data]))] = False
-        seconds, hashes = np.flatnonzero(follows), words.hashes()
-        seeds = rows["seed"].to_numpy().view(np.uint64)[owners(words.offsets)[seconds]]
-        pairs = scramble((hashes[seconds - 1] ^ seeds) * GOLDEN_RATIO + hashes[seconds])
-        yield _Chunk(rows["lang"], words, seconds, pairs.view(np.int64))
+        is_bound = np.zeros(len(words.starts) + 1, bool)
+        is_bound[words.offsets] = True
+        is_bound[np.searchsorted(words.starts, np.flatnonzero(_ENDS_PIECE[data]))] = True
+        bounds, hashes = np.flatnonzero(is_bound), words.hashes()
+        lasts = ranges(bounds[:-1] + size - 1, np.maximum(np.diff(bounds) - size + 1, 0))
+        grams = rows["seed"].to_numpy().view(np.uint64)[owners(words.offsets)[lasts]]
+        for back in range(size):
+            grams = grams * GOLDEN_RATIO + hashes[lasts - back]
+        yield _Chunk(rows, words, bounds, lasts, scramble(grams).view(np.int64))
+
+
+def _count_grams(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for chunk in _chunks(size, batches):
+        yield from _summed(chunk.column("weight", chunk.lasts), gram=chunk.grams)
+
+
+def _cut(
+    size: int, sieve: Broadcast, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """At a rare n-gram, one part ends before its last word and the next begins after its first."""
+    bitmap = sieve.value
+    for chunk in _chunks(size, batches):
+        bits = bitmap[(chunk.grams >> 6) % len(bitmap)] >> (chunk.grams & 63)
+        rare = chunk.lasts[bits & 1 == 0]
+        overlaps = rare if size > 2 else rare[:0]
+        firsts = np.r_[np.sort(np.r_[chunk.bounds[:-1], rare - size + 2]), overlaps - size + 2]
+        ends = np.r_[np.sort(np.r_[chunk.bounds[1:], rare]), overlaps]
+        signs = np.repeat([1, -1], [len(ends) - len(overlaps), len(overlaps)])
+        yield from _summed(
+            signs * chunk.column("weight", firsts).to_numpy(),
+            lang=chunk.column("lang", firsts),
+            text=_spelled(chunk.words, firsts, ends),
+            size=ends - firsts,
+        )
 
 
-def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for chunk in _chunks(batches):
-        yield pa.record_batch(list(np.unique(chunk.pairs, return_counts=True)), ["pair", "n"])
+def _spelled(words: Words, firsts: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """These stretches of words as texts, with one space between words."""
+    places = offsets_of(words.lengths + 1)
+    spaced = words.data.take(ranges(words.starts, words.lengths + 1), mode="clip")
+    spaced[places[1:] - 1] = ord(" ")
+    lengths = places[ends] - places[firsts] - 1
+    buffers = offsets_of(lengths).astype(np.int32), spaced[ranges(places[firsts], lengths)]
+    return pa.StringArray.from_buffers(len(firsts), *map(pa.py_buffer, buffers))
 
 
-def _cut(batches: Iterator[pa.RecordBatch], sieve: Broadcast) -> Iterator[pa.RecordBatch]:
-    bitmap = sieve.value
-    for langs, words, seconds, pairs in _chunks(batches):
-        is_joined = np.zeros(len(words.starts), np.int64)
-        is_joined[seconds] = bitmap[(pairs >> 6) % len(bitmap)] >> (pairs & 63) & 1
-        # A word that is joined to the one before takes the byte in front of it along, as a space.
-        lengths = words.lengths + is_joined
-        data, places = words.data[ranges(words.starts - is_joined, lengths)], offsets_of(lengths)
-        data[places[np.flatnonzero(is_joined)]] = ord(" ")
-        firsts = np.flatnonzero(is_joined == 0)
-        buffers = map(pa.py_buffer, (np.append(places[firsts], len(data)).astype(np.int32), data))
-        pieces = pa.table(
-            {
-                "lang": langs.take(owners(words.offsets)[firsts]),
-                "text": pa.StringArray.from_buffers(len(firsts), *buffers),
-            }
-        )
-        counted = pieces.group_by(["lang", "text"], use_threads=False).aggregate(
-            [([], "count_all")]
-        )
-        yield from counted.rename_columns({"count_all": "weight"}).to_batches()
+def _summed(weight: pa.Array | np.ndarray, **keys: pa.Array | np.ndarray) -> list[pa.RecordBatch]:
+    groups = pa.table({**keys, "weight": weight}).group_by(list(keys), use_threads=False)
+    return groups.aggregate([("weight", "sum")]).rename_columns([*keys, "weight"]).to_batches()

@@ -8,6 +8,7 @@ import pytest
 
 from lotcheck.llm.collocations import mine_collocations, rank_collocations
 from lotcheck.llm.de_bruijn import build_graph, phrase_counts
+from lotcheck.llm.pieces import weighted_pieces
 from tests.compare import assert_same_rows
 from tests.llm.corpus import flaky, table, with_clashes
 
@@ -49,7 +50,8 @@ def made_up_corpus():
         return " ".join(rng.choice([*parts, f"w{rng.randrange(500)}"]) for _ in range(60))
 
     docs = [(rng.choice(["en", "en", "fr", "und", None, ""]), text()) for _ in range(90)]
-    return [*docs, *docs[:5], ("en", None), ("xx", ""), ("yy", " .\t"), ("en", "to and fro " * 9000)]
+    odd = [("en", None), ("xx", ""), ("yy", " .\t"), ("en", "to and fro " * 9000)]
+    return docs + docs[:5] + odd
 
 
 @pytest.mark.parametrize(
@@ -65,9 +67,11 @@ def test_the_ranking_equals_brute_force(spread, max_words, min_count, percent, s
 
 def test_unary_paths_are_compacted_and_every_count_follows_from_the_flows(spark):
     long = " ".join(f"w{n}" for n in range(5000))
-    weights = {"a b c d e f g": 2, "x d e f y": 1, "a b c": 4, "r r r r": 1, "d e": 1, "e": 7, long: 3}
-    rows = [("en", text, weight) for text, weight in weights.items()]
-    graph = build_graph(table(spark, rows, lang="string", text="string", weight="int64"), 3)
+    weights = {"a b c d e f g": 2, "x d e f y": 1, "a b c": 4, "r r r r": 1, "d e": 1, "e": 7}
+    weights[long] = 3
+    rows = [("en", text, len(text.split()), weight) for text, weight in weights.items()]
+    pieces = table(spark, rows, lang="string", text="string", size="int64", weight="int64")
+    graph = build_graph(pieces, 3)
 
     paths = {row.text: row.weight for row in graph.paths.collect()}
     short = {"a b c": 6, "b c d e": 2, "d e f": 3, "e f g": 2, "x d e": 1, "e f y": 1, "r r r": 2}
@@ -81,6 +85,14 @@ def test_unary_paths_are_compacted_and_every_count_follows_from_the_flows(spark)
     assert_same_rows(phrase_counts(graph).select("phrase", "count"), expected.items())
 
 
+def test_chance_sequences_of_frequent_pairs_stay_out_of_the_graph(spark):
+    rng, idiom = Random(6), "as the crow flies by"
+    texts = [" ".join(rng.choices("abcdefghijkl", k=200)) + f" {idiom}" for _ in range(100)]
+    docs = table(spark, [("en", text) for text in texts], lang="string", text="string")
+    graph = build_graph(weighted_pieces(docs, node_words=4, min_count=100), 5)
+    assert graph.paths.collect() == [("en", idiom, 100)]
+
+
 def test_scores_are_exact_beyond_64_bits_and_a_share_of_occurrences_can_absorb(spark):
     n, left, right, a = 10**14 + 7, 3 * 10**12 + 1, 7 * 10**12 + 3, 10**12 + 9
     counts = {"": n, "x": left, "y": right, "x y": a, "y x": 1000, "x y x": 900}
