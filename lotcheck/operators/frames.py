@@ -21,7 +21,7 @@ def aggregate(rows: DataFrame, by: Sequence[str | Column] = (), /, **figures: Sq
     return rows.groupBy(*by).agg(*map(F.expr, named(**figures)))
 
 
-def observed(rows: DataFrame, **figures: Sql) -> tuple[DataFrame, Observation]:
+def observed(rows: DataFrame, /, **figures: Sql) -> tuple[DataFrame, Observation]:
     """The same rows, and aggregates over them that their first action gathers on the way.
 
     No shuffle may lie between this point and the action. Spark counts each task of an action's

@@ -42,6 +42,11 @@ def uri(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(hadoop_path).toUri().toASCIIString()
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """Like ``uri``, but with nothing escaped, as Spark's readers and writers take it."""
+    return unquote(uri(spark, path))
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     file_system, hadoop_path = _resolve(spark, path)
     return file_system.exists(hadoop_path)

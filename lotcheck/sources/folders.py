@@ -1,52 +1,70 @@
-"""Whole files as rows, for the formats that can only be decoded one file at a time."""
+"""Whole files as rows, for the formats that can only be handled one file at a time.
+
+Everything goes through Spark's own file systems, so any path that Spark can read will do, with the
+session's mounts and credentials.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from urllib.parse import quote
+from itertools import islice
+from urllib.parse import unquote
 
 import pyarrow as pa
-from pyarrow.fs import FileSelector, FileSystem
 from pyspark.sql import DataFrame, SparkSession
 
 from lotcheck import paths
-from lotcheck.functions.sql import literal
 from lotcheck.operators.frames import named, stack
+from lotcheck.scratch import scratch_folder
+from lotcheck.sources.store import Store
+
+PAGE_FILES = 50_000
+
+_PAGES = "pages"
 
 
-def read_files(spark: SparkSession, folder: str, extension: str) -> DataFrame:
-    """``path``, ``modified_at`` and ``content`` of the files in or below a folder.
+def read_files(
+    spark: SparkSession, folder: str, extension: str, page_files: int = PAGE_FILES
+) -> DataFrame:
+    """``path``, ``modified_at`` and ``content`` of the files in or below a folder or glob pattern.
 
-    Spark's scan passes over files of zero bytes. Executors look for those, so that a failed upload
-    is reported instead of overlooked.
+    The extension may be in any case, and hidden files and folders are left out. Spark's scan also
+    passes over files of zero bytes. Those are added, so that a failed upload is reported instead of
+    overlooked.
     """
     pattern = "*." + "".join(f"[{letter.lower()}{letter.upper()}]" for letter in extension)
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    files = reader.load(folder, pathGlobFilter=pattern).selectExpr(
-        *named(path="_metadata.file_path", modified_at="CAST(modificationTime AS timestamp_ntz)"),
-        "content",
+    filled = reader.load(folder, pathGlobFilter=pattern).selectExpr(
+        *named(path="_metadata.file_path", modified="modificationTime"), "content"
     )
-    root = paths.join(paths.uri(spark, folder).replace(":///", ":/", 1), "")
-    top = _opened(spark.sql(f"SELECT {literal(root)} AS path"), recursive=False)
-    empty = _opened(top.repartition(spark.sparkContext.defaultParallelism, "path"), recursive=True)
-    wanted = empty.where(f"endswith(lower(path), {literal('.' + extension.lower())})")
-    return stack([files, wanted.selectExpr("path", "X'' AS content")])
-
-
-def _opened(entries: DataFrame, recursive: bool) -> DataFrame:
-    """Replace each folder, a ``path`` that ends in a slash, with its folders and empty files."""
-
-    def below(folder: str) -> Iterator[str]:
-        file_system, root = FileSystem.from_uri(folder.replace("s3a://", "s3://", 1))
-        for entry in file_system.get_file_info(FileSelector(root, recursive=recursive)):
-            name = entry.path.removeprefix(root).lstrip("/")
-            is_hidden = any(part.startswith(("_", ".")) for part in name.split("/"))
-            if not entry.size and not is_hidden:
-                yield folder + quote(name) + ("" if entry.is_file else "/")
-
-    def open_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for path in (path for batch in batches for path in batch["path"].to_pylist()):
-            found = below(path) if path.endswith("/") else [path]
-            yield pa.record_batch({"path": pa.array(found, pa.string())})
-
-    return entries.mapInArrow(open_folders, "path string")
+    empty = _empty_files(spark, folder, extension, page_files).selectExpr(
+        *named(path="uri", modified="timestamp_millis(modified_millis)", content="X''")
+    )
+    modified_at = "CAST(modified AS timestamp_ntz) AS modified_at"
+    return stack([filled, empty]).selectExpr("path", modified_at, "content")
+
+
+def write_files(target: Store, files: DataFrame, last_byte: str) -> None:
+    """Write each row's ``content``, which must end in that ASCII byte, as the file ``name``.
+
+    Spark has no writer for whole files, but its text writer copies a row's bytes as they are and
+    adds a separator, which here supplies the last byte. So Spark's commit keeps the files of failed
+    tasks out, and the driver only gives the finished files their names.
+    """
+    spark, parts = target.spark, paths.OwnFolder(target.spark, target.folder)
+    bodies = files.selectExpr("name", "string(substring(content, 1, length(content) - 1)) AS body")
+    bodies.write.partitionBy("name").text(parts.path, compression="none", lineSep=last_byte)
+    for folder in paths.names_in(spark, parts.path):
+        (part,) = paths.names_in(spark, paths.join(parts.path, folder))
+        name = unquote(folder.removeprefix("name="))
+        paths.rename(spark, paths.join(parts.path, folder, part), target.path(name))
+    parts.remove()
+
+
+def _empty_files(spark: SparkSession, folder: str, extension: str, page_files: int) -> DataFrame:
+    """The listing is stored as it proceeds, so no more than one page of it is ever in memory."""
+    suffix, listing = f".{extension.lower()}", Store(spark, scratch_folder(spark))
+    found = paths.empty_files(spark, folder)
+    wanted = (file for file in found if file.uri.lower().endswith(suffix))
+    while page := [file._asdict() for file in islice(wanted, page_files)]:
+        listing.append(_PAGES, spark.createDataFrame(pa.Table.from_pylist(page)).coalesce(1))
+    return listing.read_or_empty(_PAGES, "uri string, modified_millis bigint")

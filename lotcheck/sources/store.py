@@ -8,7 +8,8 @@ Plain Parquet has no transactions, so a folder must have one writer at a time.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from secrets import randbits
@@ -38,6 +39,10 @@ class Store:
     def path(self, *names: str) -> str:
         return paths.join(self.folder, *names)
 
+    def uri(self, *names: str) -> str:
+        """The path with its file system, for a catalog, which would look in its own folder."""
+        return paths.qualified(self.spark, self.path(*names))
+
     def subfolder(self, *names: str) -> Store:
         return Store(self.spark, self.path(*names))
 
@@ -72,20 +77,30 @@ class Store:
 
     def replace_files(self, name: str, writer: DataFrameWriter) -> None:
         """Write a new version in any format beside the table, and swap it in once complete."""
+        with self.replacing(name) as staged:
+            writer.save(staged.folder)
+
+    @contextmanager
+    def replacing(self, name: str) -> Iterator[Store]:
+        """A folder to fill, which appears under the name, all at once, if the block succeeds."""
         had_version, staged = self.exists(name), self.path(_STAGED, name)
         if paths.exists(self.spark, staged):
             self._retire(staged, f"{name}-unfinished")
-        writer.save(staged)
+        yield Store(self.spark, staged)
         if had_version:
             self._retire(self.path(name), name)
         paths.rename(self.spark, staged, self.path(name))
 
-    def append(self, name: str, rows: DataFrame) -> None:
+    def append(self, name: str, rows: DataFrame, partition_by: str | None = None) -> None:
         """Add rows in new files, leaving the stored ones untouched."""
         # Under the default attempt number, this write would also publish whatever finished tasks
         # a killed earlier write left behind.
         writer = rows.write.option("mapreduce.job.application.attempt.id", randbits(30) + 1)
-        writer.mode("append").parquet(self.path(name))
+        writer.parquet(self.path(name), mode="append", partitionBy=partition_by)
+
+    def names(self) -> list[str]:
+        """What the folder holds, in text order."""
+        return sorted(paths.names_in(self.spark, self.folder))
 
     def withdraw(self, name: str) -> None:
         """Move a table to the history, if there is one."""

@@ -5,7 +5,8 @@ from pathlib import Path
 
 import pytest
 from hypothesis import HealthCheck, settings
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
+from pyspark.sql.classic.dataframe import DataFrame
 
 from lotcheck.queries.clock import RUN_TIME_SETTING
 from lotcheck.session import build_session
@@ -34,6 +35,8 @@ def spark() -> SparkSession:
             "spark.ui.showConsoleProgress": "false",
             # A zone with daylight saving time shows up any reading that depends on the zone.
             "spark.sql.session.timeZone": "America/Sao_Paulo",
+            # The local disk once more, under a name that only Spark's file systems know.
+            "spark.hadoop.fs.viewfs.mounttable.sites.link./disk": "file:///",
             RUN_TIME_SETTING: samples.RUN_TIME.isoformat(),
         }
     )
@@ -73,6 +76,32 @@ def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return samples.write(tmp_path_factory.mktemp("empty"), {})
 
 
+@pytest.fixture
+def explain(capsys):
+    def plan(rows: DataFrame, mode: str = "simple") -> str:
+        capsys.readouterr()
+        rows.explain(mode=mode)
+        return capsys.readouterr().out
+
+    return plan
+
+
+@pytest.fixture
+def plans(monkeypatch) -> list[str]:
+    """Gathers the plan of every write and every collect."""
+    seen = []
+
+    def noted(rows: DataFrame) -> DataFrame:
+        if "plan" not in rows.columns:
+            seen.extend(rows.sparkSession.sql("EXPLAIN FORMATTED TABLE {rows}", rows=rows).first())
+        return rows
+
+    collect = DataFrame.collect
+    monkeypatch.setattr(DataFrame, "collect", lambda rows: collect(noted(rows)))
+    monkeypatch.setattr(DataFrame, "write", property(lambda rows: DataFrameWriter(noted(rows))))
+    return seen
+
+
 @pytest.fixture
 def store(spark: SparkSession, tmp_path: Path) -> Store:
     return Store(spark, str(tmp_path / "output"))

@@ -126,6 +126,16 @@ def write(folder: Path, tables: Rows) -> str:
     return str(folder)
 
 
+def mounted(path: str | Path) -> str:
+    """A local path as the test session's mount table names it."""
+    return f"viewfs://sites/disk{path}"
+
+
+def files_in(folder: str) -> set[str]:
+    """The Parquet files in or below a folder. Their names are new with every write."""
+    return {str(file.relative_to(folder)) for file in Path(folder).rglob("*.parquet")}
+
+
 def read(folder: str, name: str) -> list[dict]:
     return pq.read_table(f"{folder}/{name}.parquet").to_pylist()
 
