@@ -14,7 +14,7 @@ from lotcheck.functions.cells import or_empty
 from lotcheck.functions.sql import Sql, any_of, as_rows, literal, quote, record
 from lotcheck.operators.frames import named, stack
 from lotcheck.operators.joins import FREQUENT, KEY_ROWS, lookup_join
-from lotcheck.operators.lookups import Fact, facts_by_key
+from lotcheck.operators.lookups import Fact, Key, facts_by_key, with_colocated_facts
 from lotcheck.operators.rules import Check, KeyRule, Rule
 from lotcheck.schema import ROW_ID, Sheet, Tables, ddl
 from lotcheck.scratch import materialize
@@ -77,17 +77,25 @@ def find(
 
 
 def inspect(
-    tables: Tables, rules: Sequence[Rule], run_time: datetime, carry: Sequence[str] = ()
+    tables: Tables,
+    rules: Sequence[Rule],
+    run_time: datetime,
+    carry: Sequence[str] = (),
+    tallies: Mapping[Key, DataFrame] | None = None,
+    watched: Tables | None = None,
 ) -> Inspection:
     """Raise one finding per failed test, for all the rules. Nothing is merged.
 
     ``carry`` names columns of the checked row to pass on, null where its sheet has none, which
     spares reports a join back to the sheets. It may also name ``figures``, the numbers that a
-    finding's description quotes.
+    finding's description quotes. ``tallies`` stand in for rows, as in ``facts_by_key``.
 
     All single-row rules of a sheet share one scan without a shuffle, so they work on streams too.
-    All rules on the same key share one aggregation, which is run at once; only the few keys that
-    it finds suspect are joined back to their rows.
+    They read the ``watched`` tables if given, which lets a caller observe every row exactly once.
+
+    Rules on the same key work on two levels, which are run at once. The first is one shared
+    aggregation of all rows, and picks the few keys that may be at fault. Only their rows are joined
+    to the figures, and only those go through the second level, which gathers the details.
     """
     if not rules:
         raise ValueError("there are no rules to run")
@@ -95,22 +103,33 @@ def inspect(
     id_counts = {}
 
     def run(key: tuple[str, ...]) -> DataFrame:
-        notable = materialize(_notable_keys(tables, by_key[key])) if key else None
-        parts = []
-        for sheet, own_rules in _grouped(by_key[key], lambda rule: rule.sheet).items():
-            rows = tables[sheet.name]
-            if key:
-                counts = notable.selectExpr(*map(quote, key), f"{_size(sheet)} AS {KEY_ROWS}")
-                rows = _with_facts(rows, own_rules[0], notable, counts)
-                if key == (sheet.record_id,):
-                    id_counts[sheet] = counts
+        by_sheet = _grouped(by_key[key], lambda rule: rule.sheet)
+        if not key:
+            scanned = watched or tables
+            return stack(_findings_on(scanned[s.name], own, carry) for s, own in by_sheet.items())
+        notable, parts = materialize(_notable_keys(tables, by_key[key], tallies)), []
+        for sheet, own_rules in by_sheet.items():
+            counts = notable.selectExpr(*map(quote, key), f"{_size(sheet)} AS {KEY_ROWS}")
+            if key == (sheet.record_id,):
+                id_counts[sheet] = counts
+            screened = notable.where(any_of(rule.screen() for rule in own_rules))
+            rows = _with_facts(tables[sheet.name], own_rules[0], screened, counts)
+            rows = _with_details(rows, own_rules, carry, counts)
             parts.append(_findings_on(rows, own_rules, carry))
         return stack(parts)
 
     spark = tables[rules[0].sheet.name].sparkSession
-    raised = stack(run_for_each(spark, by_key, run).values()).where("rule IS NOT NULL")
-    columns = {**{name: name for name in FINDING_TYPES}, "detected_at": literal(run_time)}
-    return Inspection(raised.selectExpr(*named(**columns), *map(quote, carry)), id_counts)
+    tested = stack(run_for_each(spark, by_key, run).values())
+    return Inspection(_raised(tested, run_time, carry), id_counts)
+
+
+def find_colocated(tables: Tables, rules: Sequence[KeyRule], run_time: datetime) -> DataFrame:
+    """The findings of ``find``, with no exchange if the sheets are bucketed on the rules' key."""
+    tested = (
+        _findings_on(with_colocated_facts(tables, key, _facts(own) | _details(own)), own, ())
+        for key, own in _grouped(rules, lambda rule: rule.own_key).items()
+    )
+    return _raised(stack(tested), run_time, ())
 
 
 def violations(tables: Tables, rule: Rule) -> DataFrame:
@@ -128,16 +147,18 @@ def split_findings(findings: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def suspect_keys(tables: Tables, rules: Sequence[KeyRule]) -> DataFrame:
     """For rules on the same key, the keys that have a failing row, with all the rules' facts."""
-    keys = facts_by_key(tables, rules[0].key, _facts(rules))
+    keys = facts_by_key(tables, rules[0].key, _facts(rules) | _details(rules))
     return keys.where(any_of(rule.suspect() for rule in rules))
 
 
-def _notable_keys(tables: Tables, rules: Sequence[KeyRule]) -> DataFrame:
-    """The suspect keys and the frequent ones, also with their rows in each checked sheet."""
+def _notable_keys(
+    tables: Tables, rules: Sequence[KeyRule], tallies: Mapping[Key, DataFrame] | None
+) -> DataFrame:
+    """The keys that may be suspect and the frequent ones, also with their rows in each sheet."""
     sizes = {f"{rule.sheet.name}__size": rule.own_key.count() for rule in rules}
-    keys = facts_by_key(tables, rules[0].key, _facts(rules) | sizes)
+    keys = facts_by_key(tables, rules[0].key, _facts(rules) | sizes, tallies)
     frequent = (f"{_size(rule.sheet)} >= {FREQUENT}" for rule in rules)
-    return keys.where(any_of([*frequent, *(rule.suspect() for rule in rules)]))
+    return keys.where(any_of([*frequent, *(rule.screen() for rule in rules)]))
 
 
 def _size(sheet: Sheet) -> Sql:
@@ -151,6 +172,10 @@ def _facts(rules: Sequence[KeyRule]) -> dict[str, Fact]:
     return facts
 
 
+def _details(rules: Sequence[KeyRule]) -> dict[str, Fact]:
+    return {rule.fact_column(name): fact for rule in rules for name, fact in rule.details().items()}
+
+
 def _grouped(rules: Sequence[Rule], by: Callable[[Rule], K]) -> dict[K, list[Rule]]:
     groups = defaultdict(list)
     for rule in rules:
@@ -164,6 +189,28 @@ def _with_facts(
     return lookup_join(rows.where(rule.own_key.is_filled), keys, rule.key, "inner", counts)
 
 
+def _with_details(
+    rows: DataFrame, rules: Sequence[KeyRule], carry: Sequence[str], counts: DataFrame
+) -> DataFrame:
+    """Add the rules' details to the rows of screened keys, which are stored to be read twice.
+
+    A distinct count is spread by key and value before it is summed, so a hot key fills no task.
+    """
+    sheet, key, detailed = rules[0].sheet, rules[0].key, [rule for rule in rules if rule.details()]
+    if not detailed:
+        return rows
+    needed = {sheet.record_id, *carry, *(name for rule in rules for name in rule.tested_columns)}
+    rows = materialize(rows.drop(*(set(sheet.columns) - needed)))
+    screened = rows.where(any_of(rule.screen() for rule in detailed))
+    details = facts_by_key({sheet.name: screened}, key, _details(detailed))
+    return lookup_join(rows, details, key, "left", counts)
+
+
+def _raised(tested: DataFrame, run_time: datetime, carry: Sequence[str]) -> DataFrame:
+    columns = {**{name: name for name in FINDING_TYPES}, "detected_at": literal(run_time)}
+    return tested.where("rule IS NOT NULL").selectExpr(*named(**columns), *map(quote, carry))
+
+
 def _findings_on(rows: DataFrame, rules: Sequence[Rule], carry: Sequence[str]) -> DataFrame:
     """For each row that fails any test, one row per test, which is all null if it passed."""
     sheet = rules[0].sheet

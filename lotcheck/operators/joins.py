@@ -43,7 +43,7 @@ def lookup_join(
     The key's hash is joined on too. This gives a lookup that was just aggregated by ``on`` a
     shuffle of its own, without which adaptive execution could not split any remaining skew.
     """
-    key_hash = f"{_hash_of(rows, on)} AS {_KEY_HASH}"
+    key_hash = f"{hash_of(rows, on)} AS {_KEY_HASH}"
     left, right = rows.selectExpr("*", key_hash), lookup.selectExpr("*", key_hash)
     helpers = [_KEY_HASH]
     if not is_small(lookup):
@@ -68,21 +68,29 @@ def is_small(rows: DataFrame) -> bool:
     return bool(files) and all(total <= threshold for total in totals)
 
 
-def _salts_by_key(counts: DataFrame) -> dict[int, int]:
-    """A power of four for the hash of each key that would fill half of an average partition.
+def hash_of(rows: DataFrame, columns: Sequence[str]) -> Sql:
+    """A hash in the types of ``rows``, since equal numbers of different widths hash differently."""
+    types = dict(rows.dtypes)
+    return f"xxhash64({', '.join(f'try_cast({quote(c)} AS {types[c]})' for c in columns)})"
+
 
-    There can be at most twice as many such keys as partitions.
+def hot_keys(counts: DataFrame, key: str, partitions: int) -> dict[object, float]:
+    """The keys that would fill half of an average partition, with how many partitions each fills.
+
+    There can be at most twice as many such keys as partitions. No key may be null.
     """
-    partitions = int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    totals = counts.rollup(_KEY_HASH).agg(F.sum(KEY_ROWS).alias(KEY_ROWS))
+    totals = counts.rollup(key).agg(F.sum(KEY_ROWS).alias(KEY_ROWS))
     frequent = totals.where(F.col(KEY_ROWS) >= FREQUENT).orderBy(F.desc(KEY_ROWS))
     largest = dict(frequent.take(2 * partitions + 1))
     average = largest.pop(None, 0) / partitions
-    return {
-        key: 4 ** ceil(log(_SALTS_PER_PARTITION * count / average, 4))
-        for key, count in largest.items()
-        if count >= average / 2
-    }
+    return {value: count / average for value, count in largest.items() if count >= average / 2}
+
+
+def _salts_by_key(counts: DataFrame) -> dict[int, int]:
+    """A power of four for the hash of each hot key."""
+    partitions = int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hot = hot_keys(counts, _KEY_HASH, partitions)
+    return {key: 4 ** ceil(log(_SALTS_PER_PARTITION * filled, 4)) for key, filled in hot.items()}
 
 
 def _salted(
@@ -94,14 +102,8 @@ def _salted(
         keys[count].append(literal(key))
     cases = (f"WHEN {_KEY_HASH} IN ({', '.join(keys[count])}) THEN {count}" for count in keys)
     salts = f"CASE {' '.join(cases)} ELSE 1 END"
-    identity = _hash_of(rows, [ROW_ID] if ROW_ID in rows.columns else rows.columns)
+    identity = hash_of(rows, [ROW_ID] if ROW_ID in rows.columns else rows.columns)
     return (
         rows.selectExpr("*", f"pmod({identity}, {salts}) AS {_SALT}"),
         lookup.selectExpr("*", f"explode(sequence(0L, {salts} - 1)) AS {_SALT}"),
     )
-
-
-def _hash_of(rows: DataFrame, columns: Sequence[str]) -> Sql:
-    """Taken in the types of ``rows``, since equal numbers of different widths hash differently."""
-    types = dict(rows.dtypes)
-    return f"xxhash64({', '.join(f'try_cast({quote(c)} AS {types[c]})' for c in columns)})"

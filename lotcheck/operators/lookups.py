@@ -13,17 +13,31 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from lotcheck.functions.sql import Sql, all_of, quote
-from lotcheck.operators.frames import aggregate, stack
+from lotcheck.operators.frames import aggregate, named, stack
 from lotcheck.schema import ROW_ID, Sheet, Tables
 
 
+# 1 on a row that is added to a sheet, and -1 on one that is taken back.
+SIGN = "_sign"
+
+_NET_COUNT = f"sum(IF({{0}} IS NULL, 0, {SIGN}))"
+_NET_TOTAL = f"named_struct('n', {_NET_COUNT}, 'amount', sum(IF({SIGN} < 0, -{{0}}, {{0}})))"
+
+
 @dataclass(frozen=True)
 class Fact:
-    """A figure per key: ``reading`` is taken on each row, and fills the slot of ``summary``."""
+    """A figure per key: ``reading`` is taken on each row, and fills the slot of ``summary``.
+
+    A figure that can be kept up to date without its rows also has ``tally``, which sums up signed
+    rows, and ``merge``, which gives the figure from any number of such tallies.
+    """
 
     key: Key
     reading: Sql
     summary: str
+    without_rows: Sql = "NULL"
+    tally: str | None = None
+    merge: str | None = None
 
 
 @dataclass(frozen=True)
@@ -43,15 +57,16 @@ class Key:
 
     def count(self, reading: Sql = "true") -> Fact:
         """How many rows have the key, or how many of them have a value for ``reading``."""
-        return Fact(self, reading, "count({0})")
+        return Fact(self, reading, "count({0})", "0", _NET_COUNT, "coalesce(sum({0}), 0)")
 
     def distinct(self, reading: Sql) -> Fact:
         """How many different values there are. Spark first reduces the rows to one per value."""
-        return Fact(self, reading, "count(DISTINCT {0})")
+        return Fact(self, reading, "count(DISTINCT {0})", "0")
 
     def total(self, reading: Sql) -> Fact:
         """The sum of the values, repeats and negatives included; null if there are none."""
-        return Fact(self, reading, "sum({0})")
+        merge = "IF(sum({0}.n) > 0, sum({0}.amount), NULL)"
+        return Fact(self, reading, "sum({0})", tally=_NET_TOTAL, merge=merge)
 
     def lowest(self, reading: Sql) -> Fact:
         return Fact(self, reading, "min({0})")
@@ -69,23 +84,54 @@ def usable_value(sheet: Sheet, column: str) -> Sql:
     return f"IF({sheet[sheet.record_id].is_filled}, {sheet[column].value}, NULL)"
 
 
-def facts_by_key(tables: Tables, names: Sequence[str], facts: Mapping[str, Fact]) -> DataFrame:
-    """One row per key found in any of the facts' sheets, with its columns called ``names``."""
+def facts_by_key(
+    tables: Tables,
+    names: Sequence[str],
+    facts: Mapping[str, Fact],
+    tallies: Mapping[Key, DataFrame] | None = None,
+) -> DataFrame:
+    """One row per key found in any of the facts' sheets, with its columns called ``names``.
+
+    The facts on a key that has ``tallies`` are merged from those, and its sheet is not read.
+    """
+    tallies, summaries = tallies or {}, {}
     slots: dict[Key, dict[Sql, str]] = defaultdict(dict)
-    for number, fact in enumerate(facts.values()):
-        slots[fact.key].setdefault(fact.reading, f"_reading_{number}")
+    for number, (name, fact) in enumerate(facts.items()):
+        is_tallied = fact.key in tallies
+        reading, summary = (quote(name), fact.merge) if is_tallied else (fact.reading, fact.summary)
+        summaries[name] = summary.format(slots[fact.key].setdefault(reading, f"_reading_{number}"))
 
     def readings(key: Key) -> DataFrame:
         renamed = (f"{quote(own)} AS {quote(name)}" for own, name in zip(key.columns, names))
         taken = (f"{reading} AS {slot}" for reading, slot in slots[key].items())
+        if key in tallies:
+            return tallies[key].selectExpr(*renamed, *taken)
         return tables[key.sheet.name].where(key.is_filled).selectExpr(*renamed, ROW_ID, *taken)
 
-    summaries = {
-        name: fact.summary.format(slots[fact.key][fact.reading]) for name, fact in facts.items()
-    }
     return aggregate(stack(map(readings, slots)), names, **summaries)
 
 
+def tally(signed_rows: DataFrame, key: Key, facts: Mapping[str, Fact]) -> DataFrame:
+    """What rows that were added or taken back do to the facts, in one row per key."""
+    changes = {name: fact.tally.format(fact.reading) for name, fact in facts.items()}
+    return aggregate(signed_rows.where(key.is_filled), key.columns, **changes)
+
+
+def with_colocated_facts(tables: Tables, key: Key, facts: Mapping[str, Fact]) -> DataFrame:
+    """The rows that have the key, each with its key's facts, for sheets that are bucketed on it.
+
+    Each sheet is summed up alone, because stacking would hide the buckets from the planner.
+    """
+    rows = tables[key.sheet.name].where(key.is_filled)
+    own_columns = rows.columns
+    for source in dict.fromkeys(fact.key for fact in facts.values()):
+        wanted = {name: fact for name, fact in facts.items() if fact.key == source}
+        figures = facts_by_key(tables, key.columns, wanted)
+        rows = rows.join(figures.hint("merge"), list(key.columns), "left")
+    filled = {name: f"coalesce({quote(name)}, {fact.without_rows})" for name, fact in facts.items()}
+    return rows.selectExpr(*map(quote, own_columns), *named(**filled))
+
+
 def key_owners(rows: DataFrame, key: Key, owner: str) -> DataFrame:
     """The distinct pairs of a key and an owner, leaving out blank ones."""
     filled = rows.where(all_of([key.is_filled, key.sheet[owner].is_filled]))

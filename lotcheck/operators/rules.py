@@ -132,7 +132,7 @@ class FutureDate(Rule):
             self.column,
             failed=cells.is_after(cell, self.today),
             value=cell,
-            description=literal(f"{self.column} lies after the run date, {self.today}"),
+            description=literal(f"{self.column} lies after the date of the run"),
             suggested_fix=literal("Check the year and the month"),
         )
 
@@ -194,11 +194,24 @@ class KeyRule(Rule):
 
     @abstractmethod
     def facts(self) -> dict[str, Fact]:
-        """The figures per key that the tests refer to through ``fact``."""
+        """The figures that are gathered for every key. Tests refer to them through ``fact``."""
+
+    def details(self) -> dict[str, Fact]:
+        """Costlier figures on the rule's own sheet, needed only for keys that ``screen`` picks."""
+        return {}
 
     @abstractmethod
     def suspect(self) -> Sql:
-        """Whether any row of a key fails, judged from its facts. Other keys are never joined."""
+        """Whether any row of a key fails, judged from its facts and details."""
+
+    def screen(self) -> Sql:
+        """Whether a key may be suspect, judged from its facts. Other keys are never joined."""
+        return self.suspect()
+
+    @property
+    def tested_columns(self) -> tuple[str, ...]:
+        """The columns of the rule's own sheet that its tests and details read."""
+        return self.key
 
     @property
     def reads(self) -> set[Sheet]:
@@ -257,7 +270,7 @@ class OrphanKeys(KeyRule):
     def checks(self) -> Iterator[Check]:
         yield Check(
             " / ".join(self.key),
-            failed=self.suspect(),
+            failed=f"{self.fact('parent_rows')} = 0",
             value=self.key_text,
             description=literal(f"No row of {self.parent.sheet.name} has this id"),
             suggested_fix=literal("Correct the id, or enter the record that it refers to"),
@@ -277,6 +290,10 @@ class ValueDiscrepancy(KeyRule):
     parent_column: str
     tolerance: Decimal
 
+    @property
+    def tested_columns(self) -> tuple[str, ...]:
+        return (*self.key, self.column)
+
     def facts(self) -> dict[str, Fact]:
         value = self.sheet[self.column].value
         return {
@@ -334,6 +351,10 @@ class TotalMismatch(KeyRule):
     def filed_under(self) -> Sheet:
         return self.parts.sheet
 
+    @property
+    def tested_columns(self) -> tuple[str, ...]:
+        return (*self.key, self.column)
+
     def facts(self) -> dict[str, Fact]:
         part = usable_value(self.parts.sheet, self.part_column)
         declared = self.sheet[self.column].value
@@ -379,13 +400,26 @@ class MultipleOwners(KeyRule):
     number = 10
     owner: str
 
-    def facts(self) -> dict[str, Fact]:
+    @property
+    def tested_columns(self) -> tuple[str, ...]:
+        return (*self.key, self.owner)
+
+    @property
+    def _booking(self) -> Sql:
         field = self.sheet[self.owner]
-        owner = f"IF({field.is_filled}, {field.cell}, NULL)"
+        return f"IF({field.is_filled}, {field.cell}, NULL)"
+
+    def facts(self) -> dict[str, Fact]:
+        return {"rows": self.own_key.count()}
+
+    def screen(self) -> Sql:
+        return f"{self.fact('rows')} > 1"
+
+    def details(self) -> dict[str, Fact]:
         return {
-            "first": self.own_key.lowest(owner),
-            "last": self.own_key.highest(owner),
-            "owners": self.own_key.distinct(owner),
+            "first": self.own_key.lowest(self._booking),
+            "last": self.own_key.highest(self._booking),
+            "owners": self.own_key.distinct(self._booking),
         }
 
     def suspect(self) -> Sql:
