@@ -10,16 +10,18 @@ from pyspark.sql import DataFrame
 
 from lotcheck.functions.cells import or_empty, parse_date, parse_word
 from lotcheck.functions.labels import time_text
-from lotcheck.functions.sql import literal
+from lotcheck.functions.sql import any_of, literal
+from lotcheck.operators.bloom import sifted
 from lotcheck.operators.findings import IS_FLAGGED
 from lotcheck.operators.frames import aggregate, named, stack
-from lotcheck.operators.joins import lookup_join
+from lotcheck.operators.joins import is_small, lookup_join
 from lotcheck.operators.lookups import pick_per_key
 from lotcheck.schema import ROW_ID, ddl
 
 QUEUE_KEY = ("sheet", "anomaly_type", "record_id")
 REVIEWER_COLUMNS = ("reviewed_by", "resolution", "resolved_at")
 VERDICTS = ("approved", "rejected", "corrected")
+VERDICT = parse_word("resolution", VERDICTS)
 
 # ``queue_row`` is the position of an entry taken over from an earlier queue. Entries that a run
 # adds have its ``job`` instead, and ``rule`` and ``row_id``, which lead a reviewer to the row.
@@ -47,7 +49,8 @@ DECISION_SCHEMA = (
 
 _KEY = [f"_{column}" for column in QUEUE_KEY]
 _KEY_COLUMNS = [f"{or_empty(column)} AS _{column}" for column in QUEUE_KEY]
-_VERDICT = parse_word("resolution", VERDICTS)
+_DECIDED = "verdict IS NOT NULL"
+_DECISION = dict(zip(REVIEWER_COLUMNS, ("reviewer", "verdict", time_text("decided_at"))))
 
 
 def as_queue_entries(findings: DataFrame, job: str) -> DataFrame:
@@ -60,13 +63,13 @@ def as_queue_entries(findings: DataFrame, job: str) -> DataFrame:
 
 def new_findings(findings: DataFrame, queue: DataFrame) -> DataFrame:
     """The findings whose key is in no queue entry, resolved or not. Repeats among them all stay."""
-    unseen = lookup_join(_keyed(findings), _distinct_keys(queue), _KEY, "left_anti")
+    unseen = lookup_join(_keyed(findings), _queued_keys(queue, findings), _KEY, "left_anti")
     return unseen.drop(*_KEY)
 
 
 def mark_new(findings: DataFrame, queue: DataFrame) -> DataFrame:
     """All findings, with ``is_new`` telling whether ``new_findings`` would keep them."""
-    queued = _distinct_keys(queue).selectExpr("*", "true AS _queued")
+    queued = _queued_keys(queue, findings).selectExpr("*", "true AS _queued")
     marked = lookup_join(_keyed(findings), queued, _KEY, "left")
     return marked.selectExpr(*findings.columns, "_queued IS NULL AS is_new")
 
@@ -74,25 +77,30 @@ def mark_new(findings: DataFrame, queue: DataFrame) -> DataFrame:
 def apply_decisions(queue: DataFrame, decisions: DataFrame) -> DataFrame:
     """The queue with each key's latest valid verdict in its reviewer columns.
 
-    Ties go to the highest ``decision_id``. ``decided`` marks the entries that took a verdict; all
-    others are untouched. Repeated decisions and their order do not matter.
+    Ties go to the highest ``decision_id``, and entries without a verdict are untouched. Repeated
+    decisions and their order do not matter.
     """
-    valid = decisions.selectExpr(
-        *_KEY_COLUMNS, "decision_id", "decided_at", *named(reviewer="reviewed_by", verdict=_VERDICT)
-    ).where("verdict IS NOT NULL")
-    winners = pick_per_key(valid, _KEY, "struct(decided_at, decision_id)", last=True)
-    decided = "verdict IS NOT NULL"
-    columns = {name: name for name in QUEUE_TYPES}
-    for name, value in zip(REVIEWER_COLUMNS, ("reviewer", "verdict", time_text("decided_at"))):
-        columns[name] = f"IF({decided}, {value}, {name})"
-    merged = lookup_join(_keyed(queue), winners, _KEY, "left")
-    return merged.selectExpr(*named(**columns, decided=decided))
+    decided = {name: f"IF({_DECIDED}, {value}, {name})" for name, value in _DECISION.items()}
+    columns = {name: name for name in QUEUE_TYPES} | decided
+    return _with_decisions(queue, decisions, "left").selectExpr(*named(**columns))
+
+
+def outdated_entries(queue: DataFrame, decisions: DataFrame) -> DataFrame:
+    """The entries that ``apply_decisions`` would change."""
+    differs = any_of(f"NOT {name} <=> {value}" for name, value in _DECISION.items())
+    return _with_decisions(queue, decisions, "inner").where(differs).select(*queue.columns)
+
+
+def mark_decided(queue: DataFrame, decisions: DataFrame) -> DataFrame:
+    """All entries, with ``decided`` telling whether their key has a valid decision."""
+    marked = _with_decisions(queue, decisions, "left")
+    return marked.selectExpr(*queue.columns, f"{_DECIDED} AS decided")
 
 
 def current_verdicts(queue: DataFrame) -> DataFrame:
     """Per queue key, the ``verdict`` of its last decided entry. Those that runs added come last."""
     place = "struct(queue_row IS NULL AS is_added, queue_row, detected_at, verdict)"
-    decided = queue.selectExpr(*_KEY_COLUMNS, "queue_row", "detected_at", f"{_VERDICT} AS verdict")
+    decided = queue.selectExpr(*_KEY_COLUMNS, "queue_row", "detected_at", f"{VERDICT} AS verdict")
     last = aggregate(decided.dropna(subset="verdict"), _KEY, verdict=f"max_by(verdict, {place})")
     return last.toDF(*QUEUE_KEY, "verdict")
 
@@ -100,7 +108,7 @@ def current_verdicts(queue: DataFrame) -> DataFrame:
 def rejected_decisions(queue: DataFrame, decisions: DataFrame) -> DataFrame:
     """The decisions that can have no effect, with the ``reason``."""
     reason = (
-        f"CASE WHEN {_VERDICT} IS NULL THEN 'invalid_resolution'"
+        f"CASE WHEN {VERDICT} IS NULL THEN 'invalid_resolution'"
         " WHEN is_new THEN 'key_not_in_queue' END AS reason"
     )
     judged = mark_new(decisions, queue).selectExpr(*decisions.columns, reason)
@@ -116,7 +124,7 @@ def backlog(queue: DataFrame, findings: DataFrame) -> DataFrame:
         *named(
             sheet=or_empty("sheet"),
             anomaly_type=or_empty("anomaly_type"),
-            verdict=_VERDICT,
+            verdict=VERDICT,
             is_gone="is_new",
             detected_on=parse_date("detected_at"),
         )
@@ -151,5 +159,21 @@ def _keyed(rows: DataFrame) -> DataFrame:
     return rows.selectExpr("*", *_KEY_COLUMNS)
 
 
-def _distinct_keys(rows: DataFrame) -> DataFrame:
-    return rows.selectExpr(*_KEY_COLUMNS).distinct()
+def _queued_keys(queue: DataFrame, findings: DataFrame) -> DataFrame:
+    """The queue's distinct keys, as far as they matter to the findings.
+
+    A queue only grows, so most of a large one's keys are long settled. A Bloom filter of the
+    findings' keys drops those at the scan, before they are shuffled.
+    """
+    keys = queue.selectExpr(*_KEY_COLUMNS)
+    if not is_small(queue):
+        keys = sifted(keys, findings.selectExpr(*_KEY_COLUMNS), _KEY)
+    return keys.distinct()
+
+
+def _with_decisions(queue: DataFrame, decisions: DataFrame, how: str) -> DataFrame:
+    valid = decisions.selectExpr(
+        *_KEY_COLUMNS, "decision_id", "decided_at", *named(reviewer="reviewed_by", verdict=VERDICT)
+    ).where(_DECIDED)
+    winners = pick_per_key(valid, _KEY, "struct(decided_at, decision_id)", last=True)
+    return lookup_join(_keyed(queue), winners, _KEY, how)

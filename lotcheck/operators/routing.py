@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 
 from lotcheck.functions.cells import or_empty
 from lotcheck.functions.sql import Sql, literal
+from lotcheck.operators.bloom import matching
 from lotcheck.operators.findings import IS_FLAGGED, TYPE_NUMBER, is_type
 from lotcheck.operators.frames import aggregate, named
 from lotcheck.operators.joins import KEY_ROWS, lookup_join
@@ -98,6 +99,17 @@ def approved_records(findings: DataFrame, verdicts: DataFrame) -> DataFrame:
     return records.where("is_approved").drop("is_approved")
 
 
+def unreleased(findings: DataFrame, released: DataFrame) -> DataFrame:
+    """The findings on records that are not among the ``approved_records``."""
+    return lookup_join(findings, released, ["sheet", "record_id"], "left_anti")
+
+
+def rows_of_records(rows: DataFrame, sheet: Sheet, records: DataFrame) -> DataFrame:
+    """The raw rows with a ``record_id`` of the stored records or, lacking one, their ``row_id``."""
+    keyed = rows.selectExpr("*", *_record(or_empty(sheet[sheet.record_id].cell)))
+    return matching(keyed, records.selectExpr(*_record("record_id")), _RECORD).drop(*_RECORD)
+
+
 def _holding(findings: DataFrame, sheet: Sheet) -> DataFrame:
     return findings.where(f"row_sheet = {literal(sheet.name)} AND {_HOLDS}")
 
