@@ -7,10 +7,11 @@ No reading ever raises: a cell that does not fit gives null. Spark's casts alone
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from datetime import date
 
 from lotcheck.functions.sql import Sql, any_of, literal
+from lotcheck.functions.time_formats import TimeFormat
 
 NUMBER_TYPE = "decimal(18,6)"
 TOTAL_TYPE = "decimal(28,6)"
@@ -103,14 +104,30 @@ def is_after(cell: Sql, day: date) -> Sql:
     return f"({cell} > {literal(day.isoformat())} AND {parse_date(cell)} > {literal(day)})"
 
 
-def parse_timestamp(cell: Sql) -> Sql:
-    """Year-month-day or month/day/year, alone or with ``H:MM`` or ``H:MM:SS``, without a zone."""
+def parse_timestamp(
+    cell: Sql, formats: Sequence[str] = (), day: Sql = "NULL", not_before: Sql = "NULL"
+) -> Sql:
+    """Year-month-day or month/day/year, alone or with ``H:MM`` or ``H:MM:SS``, without a zone.
+
+    Any other cell is stripped and read by the first of the ``formats`` that fits all of it; see
+    ``time_formats`` for their notation. A bare time of day falls on ``day``, and is null without
+    one. It moves on to the next day if it would precede ``not_before``.
+    """
     reordered = f"regexp_replace({cell}, {literal(_MONTH_FIRST)}, {literal('$3-$1-$2')})"
-    return (
+    usual = (
         f"try_cast(CASE WHEN {_matches_stripped(cell, _YEAR_FIRST + _CLOCK)} THEN {cell}"
         f" WHEN {_matches_stripped(cell, _MONTH_FIRST + _CLOCK)} THEN {reordered}"
         " END AS timestamp_ntz)"
     )
+    cases = []
+    for further in map(TimeFormat, formats):
+        fits, moment = further.matches(stripped(cell)), further.read(stripped(cell), day)
+        if further.has_date:
+            cases.append(f"WHEN {fits} AND {moment} IS NOT NULL THEN {moment}")
+        else:
+            overnight = f"make_dt_interval(IF({moment} < {not_before}, 1, 0))"
+            cases.append(f"WHEN {fits} THEN {moment} + {overnight}")
+    return f"coalesce({usual}, CASE {' '.join(cases)} END)" if cases else usual
 
 
 def parse_word(cell: Sql, words: Iterable[str]) -> Sql:

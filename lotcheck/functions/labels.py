@@ -8,6 +8,7 @@ from lotcheck.functions.cells import or_empty
 from lotcheck.functions.sql import Sql, literal
 
 NO_LABEL = "—"
+UNDATED = "undated"
 _OPERATOR = r"operator\.[0-9]+"
 _ELLIPSIS = "..."
 
@@ -44,6 +45,11 @@ def shortened(text: Sql, width: int) -> Sql:
     return f"IF(length({text}) > {width}, {cut}, {text})"
 
 
+def first_word(text: Sql) -> Sql:
+    """All before the first space, such as a sheet's name without a remark after it."""
+    return f"substring_index({text}, ' ', 1)"
+
+
 def application_label(application_type: Sql) -> Sql:
     """An application type as charts show it: ``Pure Biochar`` or ``Sale: Pure Biochar``."""
     return f"replace(replace({application_type}, 'Application-', ''), 'Sale-', 'Sale: ')"
@@ -59,6 +65,11 @@ def time_text(timestamp: Sql) -> Sql:
     return f"substring(CAST({timestamp} AS string), 1, 19)"
 
 
+def month_label(moment: Sql) -> Sql:
+    """A date's or time's month as ``YYYY-MM``, or ``undated``, which sorts after all months."""
+    return f"coalesce(substring(CAST({moment} AS string), 1, 7), {literal(UNDATED)})"
+
+
 def join_labels(labels: Sql, separator: str = ", ") -> Sql:
     """The distinct values of an array in text order, as one string."""
     return f"array_join(sort_array(array_distinct({labels})), {literal(separator)})"

@@ -47,6 +47,11 @@ def elapsed_days(later: Sql, earlier: Sql) -> Sql:
     return f"datediff({later}, {earlier})"
 
 
+def elapsed_seconds(later: Sql, earlier: Sql) -> Sql:
+    """Signed whole seconds between two times without zone. Daylight saving plays no part."""
+    return f"(({later} - {earlier}) DIV INTERVAL '1' SECOND)"
+
+
 def total(number: Sql) -> Sql:
     """Aggregate: the exact sum, 0 if there is nothing to add."""
     return f"CAST(coalesce(sum({number}), 0) AS {TOTAL_TYPE})"

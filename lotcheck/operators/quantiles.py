@@ -1,4 +1,4 @@
-"""Exact quartiles for groups of any size.
+"""Exact quantiles for groups of any size.
 
 Spark's ``percentile`` gathers a group's distinct values in one task's memory. Here values are
 counted, sorted into slices, and located by the running total of their counts.
@@ -6,7 +6,7 @@ counted, sorted into slices, and located by the running total of their counts.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -23,33 +23,28 @@ def describe(rows: DataFrame, by: Sequence[str], column: str) -> DataFrame:
     Quartiles interpolate linearly between the two nearest values and are exact decimals. Nulls are
     skipped, and groups that are null or have no value give no row.
     """
-    values = rows.selectExpr(*map(quote, by), f"{quote(column)} AS x")
-    sliced = sorted_slices(aggregate(values, [*by, "x"], n="count(*)"), [*by, "x"]).dropna()
-    group = f"PARTITION BY {', '.join(map(quote, by))}"
-    slices = aggregate(sliced, [*by, SLICE], n="sum(n)", amount="sum(x * n)").selectExpr(
-        *map(quote, by),
-        SLICE,
-        *named(
-            earlier=f"sum(n) OVER ({group} ORDER BY {SLICE}) - n",
-            size=f"sum(n) OVER ({group})",
-            mean=f"double(sum(amount) OVER ({group})) / sum(n) OVER ({group})",
-        ),
-    )
-    below = f"earlier + sum(n) OVER ({group}, {SLICE} ORDER BY x) - n"
     return aggregate(
-        sliced.join(slices, [*by, SLICE]).selectExpr("*", f"{below} AS below"),
+        _ranked_values(rows, by, column),
         by,
         value_count="sum(n)",
         mean_value="max(mean)",
         std_dev="sqrt(try_divide(sum(n * pow(x - mean, 2)), sum(n) - 1))",
         min_value="min(x)",
-        q1=_quartile(1),
-        q2=_quartile(2),
-        q3=_quartile(3),
+        q1=_percentile(25),
+        q2=_percentile(50),
+        q3=_percentile(75),
         max_value="max(x)",
     )
 
 
+def percentiles(
+    rows: DataFrame, by: Sequence[str], column: str, wanted: Mapping[str, int]
+) -> DataFrame:
+    """The ``wanted`` whole percentiles under their names, computed like the quartiles."""
+    figures = {name: _percentile(percent) for name, percent in wanted.items()}
+    return aggregate(_ranked_values(rows, by, column), by, **figures)
+
+
 def outliers(rows: DataFrame, by: Sequence[str], column: str) -> DataFrame:
     """The rows more than 1.5 interquartile ranges outside their group's quartiles.
 
@@ -67,12 +62,30 @@ def outliers(rows: DataFrame, by: Sequence[str], column: str) -> DataFrame:
     return judged.selectExpr(*map(quote, rows.columns), "q1", "q3", side).where("side IS NOT NULL")
 
 
+def _ranked_values(rows: DataFrame, by: Sequence[str], column: str) -> DataFrame:
+    """Each value ``x`` with its count ``n``, those ``below`` it, and its group's size and mean."""
+    values = rows.selectExpr(*map(quote, by), f"{quote(column)} AS x")
+    sliced = sorted_slices(aggregate(values, [*by, "x"], n="count(*)"), [*by, "x"]).dropna()
+    group = f"PARTITION BY {', '.join(map(quote, by))}"
+    slices = aggregate(sliced, [*by, SLICE], n="sum(n)", amount="sum(x * n)").selectExpr(
+        *map(quote, by),
+        SLICE,
+        *named(
+            earlier=f"sum(n) OVER ({group} ORDER BY {SLICE}) - n",
+            size=f"sum(n) OVER ({group})",
+            mean=f"double(sum(amount) OVER ({group})) / sum(n) OVER ({group})",
+        ),
+    )
+    below = f"earlier + sum(n) OVER ({group}, {SLICE} ORDER BY x) - n"
+    return sliced.join(slices, [*by, SLICE]).selectExpr("*", f"{below} AS below")
+
+
 def _value_at(rank: Sql) -> Sql:
     return f"max(IF({rank} >= below AND {rank} < below + n, x, NULL))"
 
 
-def _quartile(number: int) -> Sql:
-    quarters = f"{number} * (size - 1)"
-    lower, upper = _value_at(f"({quarters}) DIV 4"), _value_at(f"({quarters} + 3) DIV 4")
-    fraction = f"CAST(max(({quarters}) % 4) * 0.25 AS decimal(2,2))"
+def _percentile(percent: int) -> Sql:
+    place = f"{percent:d} * (size - 1)"
+    lower, upper = _value_at(f"({place}) DIV 100"), _value_at(f"({place} + 99) DIV 100")
+    fraction = f"CAST(max(({place}) % 100) * 0.01 AS decimal(2,2))"
     return f"{lower} + ({upper} - {lower}) * {fraction}"

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lotcheck.operators.typed import typed
 from lotcheck.plans.cleaning import deciding_rules
 from lotcheck.queries import inputs
-from lotcheck.reports import production, scores
+from lotcheck.reports import production, scores, timing
 from lotcheck.reports.production import BatchFilter
 from lotcheck.schema import ROW_ID
 from lotcheck.scratch import materialize
@@ -115,5 +116,13 @@ def batch_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.score_batches(features, scores.learn_baselines(features.where("passes_rules")))
 
 
+def kiln_run_times(
+    spark: SparkSession, data_dir: str, formats: Sequence[str] = timing.TIMES_OF_DAY
+) -> DataFrame:
+    """How long each cleaned batch was in the kiln, with times read by the caller's formats too."""
+    batches = typed(inputs.survivors(spark, data_dir, BATCHES), BATCHES, timing.RUN_COLUMNS)
+    return timing.kiln_runs(batches, formats)
+
+
 def _batches(spark: SparkSession, data_dir: str) -> DataFrame:
     return inputs.cleaned(spark, data_dir, BATCHES)

@@ -11,8 +11,15 @@ from lotcheck.jobs.corrections import FINDING_CHANGES, merge_edits, run_correcti
 from lotcheck.jobs.snapshot import RELEASED_RECORDS
 from lotcheck.jobs.validation import DAILY
 from lotcheck.operators.frames import aggregate, stack
-from lotcheck.operators.review import DECISION_SCHEMA, QUEUE_KEY, REVIEWER_COLUMNS, backlog
+from lotcheck.operators.review import (
+    DECISION_SCHEMA,
+    QUEUE_KEY,
+    REVIEWER_COLUMNS,
+    apply_decisions,
+    backlog,
+)
 from lotcheck.queries import clock, inputs
+from lotcheck.reports import timing
 from lotcheck.reports.outcomes import release_status
 from lotcheck.schema import LANDED_AT
 from lotcheck.scratch import materialize
@@ -66,6 +73,12 @@ def review_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     return backlog(inputs.earlier_queue(spark, data_dir), inputs.findings(spark, data_dir))
 
 
+def review_turnaround(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long findings waited for a verdict, per sheet and reviewer, new verdicts included."""
+    queue = apply_decisions(inputs.earlier_queue(spark, data_dir), _decisions(spark, data_dir))
+    return timing.review_turnaround(queue)
+
+
 def merge_source_edits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store all four sheets with the reviewers' corrections, and return the produced bags."""
     sheets, target = inputs.all_sheets(spark, data_dir), inputs.new_output(spark)
