@@ -2,25 +2,26 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import datetime
+from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from lotcheck.functions.sql import literal
 from lotcheck.operators.findings import inspect
-from lotcheck.operators.frames import aggregate, count_rows, stack
-from lotcheck.operators.joins import lookup_join
-from lotcheck.operators.routing import Policy, approved_records, surviving_rows
+from lotcheck.operators.frames import observed
+from lotcheck.operators.routing import Policy, approved_records, surviving_rows, unreleased
+from lotcheck.operators.typed import required_row_id
 from lotcheck.plans.biochar import DEFAULT_SETTINGS, Settings, biochar_rules
 from lotcheck.reports import audit
-from lotcheck.schema import ROW_ID, Sheet, Tables
+from lotcheck.schema import Sheet, Tables
 from lotcheck.scratch import materialize
-from lotcheck.session import run_together
+from lotcheck.session import run_for_each, run_together
 from lotcheck.sheets import BATCHES, SHEET_NAMES, SHEETS
 from lotcheck.sources.store import MissingTableError, Store
-from lotcheck.sources.tables import for_each_sheet, write_cleaned
+from lotcheck.sources.tables import read_cleaned, write_cleaned
 
 FINDINGS = "FINDINGS"
 BATCH_FINDINGS = "BATCH_FINDINGS"
@@ -29,14 +30,35 @@ RELEASED_RECORDS = "RELEASED_RECORDS"
 BY_ID = dict.fromkeys(SHEETS, Policy.BY_ID)
 
 
+class Stored(NamedTuple):
+    """How many rows a cleaned table has, and how many of them a run had to write."""
+
+    rows_clean: int
+    rows_written: int
+
+
 @dataclass(frozen=True)
 class Snapshot:
     """The raw sheets, with the findings and cleaned tables as they were stored, and their sizes."""
 
+    store: Store
     sheets: Tables
     findings: DataFrame
-    cleaned: Tables
-    cleaning_yield: DataFrame
+    sizes: Mapping[Sheet, audit.Sizes]
+
+    @cached_property
+    def cleaned(self) -> Tables:
+        return read_cleaned(self.store)
+
+    @property
+    def cleaning_yield(self) -> DataFrame:
+        return audit.known_yield(self.store.spark, self.sizes)
+
+
+def replace_cleaned(store: Store, sheet: Sheet, survivors: DataFrame) -> Stored:
+    """Write a whole table. Only the batches, which the dashboard picks by date, go by month."""
+    written = write_cleaned(store, sheet, survivors, by_month=sheet == BATCHES)
+    return Stored(written, written)
 
 
 def publish(
@@ -46,46 +68,38 @@ def publish(
     settings: Settings = DEFAULT_SETTINGS,
     policies: Mapping[Sheet, Policy] = BY_ID,
     verdicts: DataFrame | None = None,
+    write: Callable[[Store, Sheet, DataFrame], Stored] = replace_cleaned,
 ) -> Snapshot:
     """Check all ten anomaly types, and replace everything that the dashboard reads.
 
     The findings come first. They read every sheet, so unreadable input fails the run before any
-    earlier output is touched, and all later steps start from their small stored table.
+    earlier output is touched, and all later steps start from their small stored table. Rows are
+    counted while they are checked and written, so the sizes cost no job of their own.
 
     With reviewers' ``verdicts``, approved records are kept, and listed in ``RELEASED_RECORDS``.
     """
     if absent := [name for name in SHEET_NAMES if name not in sheets]:
         raise MissingTableError(f"the input lacks {', '.join(absent)}")
     spark, rules = store.spark, biochar_rules(run_time.date(), settings)
-    inspection, rows_in = run_together(
-        spark,
-        lambda: inspect(sheets, rules, run_time, carry=audit.BATCH_CONTEXT),
-        lambda: _count_numbered_rows(sheets),
-    )
+    watched, seen = {}, {}
+    for name in SHEET_NAMES:
+        watched[name], seen[name] = observed(sheets[name], rows=f"count({required_row_id(name)})")
+    inspection = inspect(sheets, rules, run_time, carry=audit.BATCH_CONTEXT, watched=watched)
     holding = findings = store.replace(FINDINGS, inspection.findings)
     if verdicts is None:
         store.withdraw(RELEASED_RECORDS)
     else:
         released = store.replace(RELEASED_RECORDS, approved_records(findings, verdicts))
-        holding = materialize(lookup_join(findings, released, ["sheet", "record_id"], "left_anti"))
+        holding = materialize(unreleased(findings, released))
 
-    def clean(sheet: Sheet) -> DataFrame:
+    def clean(sheet: Sheet) -> audit.Sizes:
         id_counts = inspection.id_counts.get(sheet)
         survivors = surviving_rows(sheets[sheet.name], sheet, holding, policies[sheet], id_counts)
-        return write_cleaned(store, sheet, survivors)
+        stored = write(store, sheet, survivors)
+        return audit.Sizes(seen[sheet.name].get["rows"], *stored)
 
     def count_per_batch() -> None:
         store.replace(BATCH_FINDINGS, audit.batch_anomaly_counts(sheets[BATCHES.name], findings))
 
-    cleaned, _ = run_together(spark, lambda: for_each_sheet(spark, clean), count_per_batch)
-    rows_clean = count_rows(cleaned).first().asDict()
-    return Snapshot(sheets, findings, cleaned, audit.known_yield(spark, rows_in, rows_clean))
-
-
-def _count_numbered_rows(sheets: Tables) -> dict[str, int]:
-    """Each sheet's size. Rows without an id could not be routed, and are refused."""
-    ids = stack(sheets[n].selectExpr(f"{literal(n)} AS sheet", ROW_ID) for n in SHEET_NAMES)
-    counts = aggregate(ids, ["sheet"], size="count(*)", numbered=f"count({ROW_ID})").collect()
-    if faulty := sorted(row.sheet for row in counts if row.numbered < row.size):
-        raise ValueError(f"{faulty[0]} has rows without a {ROW_ID}; load-tables can add one")
-    return dict.fromkeys(SHEET_NAMES, 0) | {row.sheet: row.size for row in counts}
+    sizes, _ = run_together(spark, lambda: run_for_each(spark, SHEETS, clean), count_per_batch)
+    return Snapshot(store, sheets, findings, sizes)

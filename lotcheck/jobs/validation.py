@@ -16,7 +16,7 @@ from enum import Enum
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lotcheck.jobs.snapshot import BY_ID, Snapshot, publish
+from lotcheck.jobs.snapshot import BY_ID, Snapshot, Stored, publish, replace_cleaned
 from lotcheck.operators.findings import split_findings
 from lotcheck.operators.review import as_queue_entries, current_verdicts
 from lotcheck.operators.routing import Policy
@@ -144,24 +144,34 @@ class ValidationRun:
             logger.info("%s has already finished", self)
             return
         try:
-            snapshot = self.clean(load())
+            snapshot = self.validate(load)
             self.report(snapshot, self.enqueue(snapshot.findings))
             self.record_success(snapshot)
         except Exception as error:
             self.record_failure(error)
             raise
 
+    def validate(self, load: Callable[[], Tables]) -> Snapshot:
+        """Bring the findings and the cleaned tables up to date."""
+        return self.clean(load())
+
     def clean(self, sheets: Tables) -> Snapshot:
-        policies = self.routine.policies
-        verdicts = current_verdicts(self.queue.read()) if self.routine.release_approved else None
-        return publish(self.store, sheets, self.run_time, self.settings, policies, verdicts)
+        choices = self.settings, self.routine.policies, self.verdicts()
+        return publish(self.store, sheets, self.run_time, *choices, write=self.write)
+
+    def write(self, store: Store, sheet: Sheet, survivors: DataFrame) -> Stored:
+        return replace_cleaned(store, sheet, survivors)
+
+    def verdicts(self) -> DataFrame | None:
+        """What reviewers have decided, if this routine heeds it."""
+        return current_verdicts(self.queue.read()) if self.routine.release_approved else None
 
     def enqueue(self, findings: DataFrame) -> int:
         """Update the queue, and count the entries that this run has put there."""
         if self.routine.queueing is Queueing.NONE:
             return 0
         if self.routine.queueing is Queueing.REPLACE:
-            return self.queue.replace(as_queue_entries(findings, self.job)).count()
+            return self.queue.replace(as_queue_entries(findings, self.job))
         if self.routine.queueing is Queueing.ALL_FLAGGED:
             _, flagged = split_findings(findings)
             return self.queue.append(flagged, self.job, [self.run_time], skip_queued=False)
@@ -178,7 +188,7 @@ class ValidationRun:
     def record_success(self, snapshot: Snapshot) -> None:
         """Withdraw the notice of any failed attempt, and log the run."""
         self.reports.withdraw(ERROR_NOTICE)
-        figures = snapshot.cleaning_yield, snapshot.findings
+        figures = snapshot.sizes, snapshot.findings
         self.log.append(log_rows.success_rows(*figures, self.job, self.run_time, self.seconds))
 
     def record_failure(self, error: Exception) -> None:

@@ -34,13 +34,24 @@ def conform(rows: DataFrame, sheet: Sheet, keep: Sequence[str] = ()) -> DataFram
     )
 
 
-def typed(rows: DataFrame, sheet: Sheet, columns: Sequence[str] | None = None) -> DataFrame:
-    """Read the columns, all by default, by their kinds.
+def required_row_id(sheet_name: str) -> Sql:
+    """The ``row_id``. A row without one could not be routed, and fails the action that meets it."""
+    refusal = f"{sheet_name} has rows without a {ROW_ID}; load-tables can add one"
+    return f"coalesce({ROW_ID}, raise_error({literal(refusal)}))"
+
+
+def typed(
+    rows: DataFrame,
+    sheet: Sheet,
+    columns: Sequence[str] | None = None,
+    keep: Sequence[str] = (ROW_ID,),
+) -> DataFrame:
+    """Read the columns, all by default, by their kinds, and put those to ``keep`` in front.
 
     This repairs decimal commas and turns unreadable cells into null.
     """
     fields = sheet.fields if columns is None else [sheet[column] for column in columns]
-    return rows.selectExpr(ROW_ID, *(f"{_compiled_apart(f)} AS {f.cell}" for f in fields))
+    return rows.selectExpr(*keep, *(f"{_compiled_apart(f)} AS {f.cell}" for f in fields))
 
 
 def as_cleaned(rows: DataFrame, sheet: Sheet) -> DataFrame:

@@ -15,6 +15,7 @@ from lotcheck.queries import clock, inputs
 from lotcheck.reports import audit, traceability
 from lotcheck.schema import NUMBER, ROW_ID, Sheet, Tables
 from lotcheck.scratch import materialize
+from lotcheck.session import run_for_each
 from lotcheck.sheets import BAGS, BATCHES, EVENTS, SCANS, SHEETS
 from lotcheck.sources.tables import export_csv, for_each_sheet, read_exported_csv, write_cleaned
 
@@ -93,12 +94,14 @@ def clean_until_stable(spark: SparkSession, data_dir: str) -> DataFrame:
     sheets = inputs.all_sheets(spark, data_dir)
     stable = cleaning.clean_until_stable(sheets, inputs.all_rules(spark), clock.run_time(spark))
     store = inputs.new_output(spark)
-    for_each_sheet(spark, lambda sheet: write_cleaned(store, sheet, stable.survivors[sheet.name]))
+    run_for_each(spark, SHEETS, lambda s: write_cleaned(store, s, stable.survivors[s.name]))
     return stable.removed
 
 
 def _stored(spark: SparkSession, data_dir: str, sheet: Sheet) -> DataFrame:
-    return write_cleaned(inputs.new_output(spark), sheet, inputs.survivors(spark, data_dir, sheet))
+    store = inputs.new_output(spark)
+    write_cleaned(store, sheet, inputs.survivors(spark, data_dir, sheet))
+    return store.read(sheet.cleaned_name, sheet.cleaned_schema)
 
 
 def _routed(spark: SparkSession, data_dir: str, sheet: Sheet, policy: Policy) -> DataFrame:

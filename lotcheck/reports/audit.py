@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,6 +36,14 @@ BATCH_COUNTS_SCHEMA = (
 )
 
 
+class Sizes(NamedTuple):
+    """A sheet's rows before and after cleaning, and how many cleaned rows one run wrote."""
+
+    rows_in: int
+    rows_clean: int
+    rows_written: int
+
+
 def cleaning_yield(sheets: Tables, cleaned: Tables) -> DataFrame:
     """Each sheet's rows before and after cleaning."""
     tables = {sheet.name: sheets[sheet.name] for sheet in SHEETS}
@@ -44,11 +53,9 @@ def cleaning_yield(sheets: Tables, cleaned: Tables) -> DataFrame:
     )
 
 
-def known_yield(
-    spark: SparkSession, rows_in: Mapping[str, int], rows_clean: Mapping[str, int]
-) -> DataFrame:
+def known_yield(spark: SparkSession, sizes: Mapping[Sheet, Sizes]) -> DataFrame:
     """The rows of ``cleaning_yield``, from sizes that have been counted already."""
-    rows = (_yield_of(s, literal(rows_in[s.name]), literal(rows_clean[s.name])) for s in SHEETS)
+    rows = (_yield_of(s, literal(n.rows_in), literal(n.rows_clean)) for s, n in sizes.items())
     return spark.sql(f"SELECT {as_rows(rows)}")
 
 

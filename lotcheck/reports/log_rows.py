@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lotcheck.functions.labels import join_labels, message
-from lotcheck.functions.sql import Sql, literal, text_array
+from lotcheck.functions.sql import Sql, as_rows, literal, record, text_array
 from lotcheck.operators.findings import IS_AUTO_FIXED, IS_FLAGGED, type_label
 from lotcheck.operators.frames import aggregate, named, stack
+from lotcheck.reports.audit import Sizes
+from lotcheck.schema import Sheet
 from lotcheck.sheets import SHEET_NAMES
 from lotcheck.sources.run_log import ERROR, ERROR_COLUMNS, LOG_TYPES, SUCCESS
 
@@ -22,15 +25,20 @@ _TYPES = (*ERROR_COLUMNS.values(), *_NOTES)
 
 
 def success_rows(
-    cleaning_yield: DataFrame, findings: DataFrame, job: str, run_time: datetime, seconds: int
+    sizes: Mapping[Sheet, Sizes], findings: DataFrame, job: str, run_time: datetime, seconds: int
 ) -> DataFrame:
     """Per sheet, its rows before and after cleaning and the findings filed under it."""
-    counted = stack([cleaning_yield, findings.select("sheet", "anomaly_type", "action")])
+    known = as_rows(
+        record(sheet=literal(sheet.name), **dict(zip(Sizes._fields, map(literal, counts))))
+        for sheet, counts in sizes.items()
+    )
+    filed = findings.select("sheet", "anomaly_type", "action")
     per_sheet = aggregate(
-        counted,
+        stack([findings.sparkSession.sql(f"SELECT {known}"), filed]),
         ["sheet"],
         records_in="sum(rows_in)",
         records_clean="sum(rows_clean)",
+        records_written="sum(rows_written)",
         auto_fixed=f"count_if({IS_AUTO_FIXED})",
         records_flagged=f"count_if({IS_FLAGGED})",
         **{f"type_{n}": f"count_if(anomaly_type = {literal(type_label(n))})" for n in _TYPES},

@@ -9,14 +9,7 @@ from lotcheck.functions.sql import literal
 from lotcheck.operators.frames import named, stack
 from lotcheck.operators.joins import lookup_join
 from lotcheck.schema import ROW_ID, Sheet, Tables
-from lotcheck.sheets import BAGS, BATCHES, EVENTS, SCANS, SHEETS
-
-_WEIGHTS = {
-    BATCHES: "biochar_amount_kg",
-    BAGS: "weight",
-    EVENTS: "total_weight",
-    SCANS: "bag_weight",
-}
+from lotcheck.sheets import SHEETS, WEIGHTS
 
 _OUTCOME = (
     "CASE WHEN after IS NULL THEN 'deleted' WHEN kept_after THEN 'restored'"
@@ -60,7 +53,7 @@ def release_status(cleaned: Tables, released: DataFrame) -> DataFrame:
             *named(sheet=literal(sheet.name), record_id=or_empty(sheet.record_id)),
             *named(row_id=ROW_ID, weight_kg=weight),
         )
-        for sheet, weight in _WEIGHTS.items()
+        for sheet, weight in WEIGHTS.items()
     )
     return lookup_join(rows, released, ["sheet", "record_id"], "left").selectExpr(
         "sheet",

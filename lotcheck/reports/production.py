@@ -28,7 +28,7 @@ from lotcheck.operators.joins import lookup_join
 from lotcheck.operators.ranking import POSITION, with_position
 from lotcheck.operators.routing import mark_kept
 from lotcheck.operators.stats import correlation, linear_trend
-from lotcheck.schema import ROW_ID
+from lotcheck.schema import RECORD_MONTH, ROW_ID
 from lotcheck.sheets import BATCHES
 
 CARBON_TREND_POINTS = 50
@@ -52,6 +52,7 @@ class BatchFilter:
     """The dashboard's filters. An empty list or an open end filters nothing.
 
     A batch without a user fails either user filter, and one without a date fails either limit.
+    Of a table that is stored by month, the dates select the folders to read.
     """
 
     feedstocks: Sequence[str] = ()
@@ -70,6 +71,9 @@ class BatchFilter:
         if self.first_date or self.last_date:
             limits = self.first_date or date.min, self.last_date or date.max
             batches = batches.where(has_date_between("activity_id", *limits))
+            if RECORD_MONTH in batches.columns:
+                months = (limit.isoformat()[:7] for limit in limits)
+                batches = batches.where(F.col(RECORD_MONTH).between(*months))
         return batches
 
 

@@ -17,6 +17,7 @@ from lotcheck.functions.sql import Sql, quote
 ROW_ID = "row_id"
 LANDED_AT = "landed_at"
 CLEANING_NOTE = "_cleaning_note"
+RECORD_MONTH = "record_month"
 
 Tables = Mapping[str, DataFrame]
 

@@ -108,3 +108,11 @@ SCANS = Sheet(
 
 SHEETS = (BATCHES, BAGS, EVENTS, SCANS)
 SHEET_NAMES = tuple(sheet.name for sheet in SHEETS)
+
+# The column that holds a row's kilograms of biochar.
+WEIGHTS = {
+    BATCHES: "biochar_amount_kg",
+    BAGS: "weight",
+    EVENTS: "total_weight",
+    SCANS: "bag_weight",
+}

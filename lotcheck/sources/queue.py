@@ -1,4 +1,4 @@
-"""The stored review queue."""
+"""The stored review queue, in one partition per month of detection."""
 
 from __future__ import annotations
 
@@ -8,34 +8,39 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
+from lotcheck.functions.cells import parse_date
+from lotcheck.functions.labels import month_label
 from lotcheck.functions.sql import Sql, is_one_of, literal
 from lotcheck.operators import review
+from lotcheck.operators.frames import observed, stack
 from lotcheck.operators.review import QUEUE_SCHEMA, QUEUE_TYPES
 from lotcheck.schema import ROW_ID
+from lotcheck.sources.partitions import PartitionedTable
 from lotcheck.sources.store import Store
 
 QUEUE = "VALIDATION_QUEUE"
 REJECTED_DECISIONS = "REJECTED_DECISIONS"
+DETECTED_MONTH = "detected_month"
 
 _FINDING = ["detected_at", "rule", "sheet", ROW_ID, "field"]
 
 
 @dataclass(frozen=True)
 class ReviewQueue:
-    """Runs only add files to the queue. Whatever rewrites it keeps the version before."""
+    """Runs only add files to the queue. Whatever rewrites any of it keeps the version before."""
 
     store: Store
 
     def read(self) -> DataFrame:
-        return self.store.read_or_empty(QUEUE, QUEUE_SCHEMA)
+        return self._table.read_or_empty().drop(DETECTED_MONTH)
 
-    def replace(self, entries: DataFrame) -> DataFrame:
-        """Start over from entries in the queue's layout, such as those of an earlier system."""
-        return self.store.replace(QUEUE, entries.select(*QUEUE_TYPES))
+    def replace(self, entries: DataFrame) -> int:
+        """Start over from entries in the queue's layout, and count them."""
+        return self._table.replace(entries.select(*QUEUE_TYPES))
 
-    def reset(self) -> DataFrame:
+    def reset(self) -> None:
         """Empty the queue, so that the next run reports every finding again."""
-        return self.replace(self.read().limit(0))
+        self.replace(self.read().limit(0))
 
     def append(
         self,
@@ -49,24 +54,37 @@ class ReviewQueue:
         With ``skip_queued``, findings whose key another run has queued are left out. Repeating a
         run adds only what its earlier attempts did not get to store, and gives the same count.
         """
-        queue, own = self.read(), _added_by(job, run_times)
-        entries = review.as_queue_entries(findings, job)
+        self._table.prepare_to_append()
+        queue, own = self._table.read_or_empty(), _added_by(job, run_times)
+        entries, stored = review.as_queue_entries(findings, job), queue.where(own).select(*_FINDING)
         if skip_queued:
             entries = review.new_findings(entries, queue.where(f"NOT {own}"))
-        missing = entries.join(queue.where(own).select(*_FINDING), _FINDING, "left_anti")
-        self.store.append(QUEUE, missing.select(*QUEUE_TYPES))
-        return self.read().where(own).count()
+        missing = entries.join(stored, _FINDING, "left_anti").selectExpr("*", "true AS is_missing")
+        both, seen = observed(stack([missing, stored]), added="count(*)")
+        self._table.append(both.where("is_missing").select(*QUEUE_TYPES))
+        return seen.get["added"]
 
     def merge_decisions(self, decisions: DataFrame) -> DataFrame:
         """Write reviewers' verdicts into the queue, and return it with the column ``decided``.
 
-        Invalid and unmatched decisions replace the table ``REJECTED_DECISIONS``.
+        Only the months in which an entry changes are written again. Invalid and unmatched
+        decisions replace the table ``REJECTED_DECISIONS``.
         """
-        queue = self.read()
+        queue = self._table.read_or_empty()
         self.store.replace(REJECTED_DECISIONS, review.rejected_decisions(queue, decisions))
-        return self.store.replace(QUEUE, review.apply_decisions(queue, decisions))
+        outdated = review.outdated_entries(queue, decisions).select(DETECTED_MONTH).distinct()
+        months = [month for (month,) in outdated.collect()]
+        merged = review.apply_decisions(self._table.read_partitions(months), decisions)
+        self._table.replace_partitions(merged, months)
+        return review.mark_decided(self.read(), decisions)
+
+    @property
+    def _table(self) -> PartitionedTable:
+        month = month_label(parse_date("detected_at"))
+        return PartitionedTable(self.store, QUEUE, QUEUE_SCHEMA, DETECTED_MONTH, month)
 
 
 def _added_by(job: str, run_times: Collection[datetime]) -> Sql:
-    stamps = (f"{run_time:%Y-%m-%d %H:%M:%S}" for run_time in run_times)
-    return f"(job <=> {literal(job)} AND {is_one_of('detected_at', stamps)})"
+    months = is_one_of(DETECTED_MONTH, (f"{run_time:%Y-%m}" for run_time in run_times))
+    stamps = is_one_of("detected_at", (f"{run_time:%Y-%m-%d %H:%M:%S}" for run_time in run_times))
+    return f"({months} AND job <=> {literal(job)} AND {stamps})"

@@ -36,6 +36,7 @@ LOG_TYPES = {
     "duration_seconds": "bigint",
     "records_in": "bigint",
     "records_clean": "bigint",
+    "records_written": "bigint",
     "anomalies_detected": "bigint",
     "auto_fixed": "bigint",
     "records_flagged": "bigint",
@@ -95,7 +96,7 @@ class RunLog:
             "sheet_processed",
             "run_timestamp",
             "records_in AS total_rows_input",
-            "records_clean AS rows_written",
+            "coalesce(records_written, records_clean) AS rows_written",
             "anomalies_detected",
             "auto_fixed",
             "records_flagged AS flagged_for_review",

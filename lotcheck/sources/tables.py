@@ -7,10 +7,14 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lotcheck.functions.cells import date_from_id
+from lotcheck.functions.labels import month_label
+from lotcheck.operators.frames import observed
 from lotcheck.operators.typed import as_cleaned
-from lotcheck.schema import ROW_ID, Sheet, Tables
+from lotcheck.schema import RECORD_MONTH, ROW_ID, Sheet, Tables
 from lotcheck.session import run_for_each
-from lotcheck.sheets import SHEETS
+from lotcheck.sheets import BATCHES, SHEETS
+from lotcheck.sources.partitions import PartitionedTable
 from lotcheck.sources.store import Store
 
 # RFC 4180, with nothing trimmed. A fixed line end keeps line breaks inside cells as they are.
@@ -56,21 +60,35 @@ def read_sheets(source: Store, sheets: Sequence[Sheet] = SHEETS) -> dict[str, Da
     return {sheet.name: read_sheet(source, sheet) for sheet in sheets}
 
 
-def write_cleaned(store: Store, sheet: Sheet, survivors: DataFrame) -> DataFrame:
-    """Type a sheet's surviving raw rows and replace its cleaned table with them."""
-    return store.replace(sheet.cleaned_name, as_cleaned(survivors, sheet))
+def cleaned_table(store: Store, sheet: Sheet) -> PartitionedTable:
+    """A cleaned table by ``record_month``: that of a batch's id, or of any other row's form."""
+    moment = date_from_id("activity_id") if sheet == BATCHES else "entry_time"
+    layout = sheet.cleaned_schema, RECORD_MONTH, month_label(moment)
+    return PartitionedTable(store, sheet.cleaned_name, *layout)
+
+
+def write_cleaned(store: Store, sheet: Sheet, survivors: DataFrame, by_month: bool = False) -> int:
+    """Type a sheet's surviving raw rows, replace its cleaned table with them, and count them.
+
+    Storing them ``by_month`` costs a shuffle, and lets readers skip the months they do not need.
+    """
+    if by_month:
+        return cleaned_table(store, sheet).replace(as_cleaned(survivors, sheet))
+    cleaned, seen = observed(as_cleaned(survivors, sheet), written="count(*)")
+    store.replace_files(sheet.cleaned_name, cleaned.write.format("parquet"))
+    return seen.get["written"]
 
 
 def read_cleaned(store: Store) -> dict[str, DataFrame]:
-    """The four cleaned tables, under the names of their sheets."""
-    return {sheet.name: store.read(sheet.cleaned_name, sheet.cleaned_schema) for sheet in SHEETS}
+    """The four cleaned tables, with each row's ``record_month``, under their sheets' names."""
+    return {sheet.name: cleaned_table(store, sheet).read() for sheet in SHEETS}
 
 
 def export_csv(target: Store, cleaned: Tables) -> None:
     """Replace one folder of CSV files per cleaned table. Every file has a header row."""
 
     def write(sheet: Sheet) -> None:
-        writer = cleaned[sheet.name].write.format("csv").options(**_CSV_OPTIONS)
+        writer = cleaned[sheet.name].drop(RECORD_MONTH).write.format("csv").options(**_CSV_OPTIONS)
         target.replace_files(sheet.cleaned_name, writer)
 
     run_for_each(target.spark, SHEETS, write)

@@ -6,7 +6,6 @@ import re
 from collections import Counter
 
 import pytest
-from pyspark.sql import DataFrameWriter
 from pyspark.sql.classic.dataframe import DataFrame
 
 from lotcheck.operators.findings import find
@@ -26,27 +25,17 @@ from lotcheck.queries import (
     review,
     runs,
 )
-from lotcheck.sheets import SHEETS
+from lotcheck.sheets import EVENTS, SCANS, SHEETS
 from lotcheck.sources.store import Store
 from lotcheck.sources.tables import read_sheets
 from tests import samples
-from tests.compare import assert_same_rows
+from tests.compare import assert_matches_sql, assert_same_rows
 from tests.samples import RUN_TIME
 
 # The JVM interprets longer methods instead of compiling them.
 LONGEST_COMPILED_METHOD = 8000
 
 
-@pytest.fixture
-def explain(capsys):
-    def plan(rows, mode="simple"):
-        capsys.readouterr()
-        rows.explain(mode=mode)
-        return capsys.readouterr().out
-
-    return plan
-
-
 def session_with(spark, **settings):
     session = spark.newSession()
     for name, value in settings.items():
@@ -136,33 +125,61 @@ def test_a_table_without_row_ids_is_salted_too(uncoalesced, tmp_path):
     assert per_task.total() == len(lines) and max(per_task.values()) < len(lines) / 5
 
 
-@pytest.fixture
-def scans(monkeypatch):
-    """Counts how often the plans of all actions read each table."""
-    seen = Counter()
+def scans_in(plans):
+    """How often the plans read each table."""
+    return Counter(re.findall(r"Location: .*/(\w+)\.parquet]", "\n".join(plans)))
 
-    def counted(rows):
-        if "plan" not in rows.columns:
-            (plan,) = rows.sparkSession.sql("EXPLAIN FORMATTED TABLE {rows}", rows=rows).first()
-            seen.update(re.findall(r"Location: .*/(\w+)\.parquet]", plan))
-        return rows
 
-    collect = DataFrame.collect
-    monkeypatch.setattr(DataFrame, "collect", lambda rows: collect(counted(rows)))
-    monkeypatch.setattr(DataFrame, "write", property(lambda rows: DataFrameWriter(counted(rows))))
-    return seen
+def operators_above_sheets(plan):
+    """How many operators of each kind the rows of a sheet pass through."""
+    scans = re.findall(r"\((\d+)\) Scan parquet.*\n.*\n.*\nLocation: .*\.parquet]", plan)
+    chain, above = {}, set()
+    for indent, name, number in re.findall(r"^([ :+-]*)(\w+).* \((\d+)\)$", plan, re.MULTILINE):
+        chain = {depth: step for depth, step in chain.items() if depth < len(indent)}
+        above.update(chain.values() if number in scans else ())
+        chain[len(indent)] = name, number
+    return Counter(name for name, _ in above)
 
 
-def test_the_daily_run_reads_no_sheet_over_six_times(uncoalesced, edge_dir, scans):
+def test_the_daily_run_reads_no_sheet_over_five_times(uncoalesced, edge_dir, plans):
     runs.daily_validation_run(uncoalesced, edge_dir)
-    assert all(0 < scans[sheet.name] <= 6 for sheet in SHEETS), scans
+    assert all(0 < scans_in(plans)[sheet.name] <= 5 for sheet in SHEETS), scans_in(plans)
+
+
+def test_the_daily_run_counts_rows_as_it_writes_them(spark, edge_dir, plans, monkeypatch):
+    monkeypatch.setattr(DataFrame, "count", None)
+    logged = runs.daily_validation_run(spark, edge_dir)
+    assert not any("CLEANED_" in line for line in re.findall("Location: .*", "".join(plans)))
+    assert scans_in(plans)[EVENTS.name] == 2
+    assert_matches_sql(logged, edge_dir, "daily_validation_run")
 
 
-def test_queueing_findings_reads_the_sheets_no_more_than_finding_them(uncoalesced, edge_dir, scans):
+def test_queueing_findings_reads_the_sheets_no_more_than_finding_them(uncoalesced, edge_dir, plans):
     checks.all_findings(uncoalesced, edge_dir).collect()
-    to_find = scans.copy()
+    to_find = scans_in(plans)
     review.queue_append(uncoalesced, edge_dir)
-    assert all(scans[sheet.name] == 2 * to_find[sheet.name] > 0 for sheet in SHEETS), scans
+    assert all(scans_in(plans)[sheet.name] == 2 * to_find[sheet.name] > 0 for sheet in SHEETS)
+
+
+def test_the_bag_rules_shuffle_the_bag_sheets_once(spark, edge_dir, plans):
+    rules = [rule for rule in inputs.all_rules(spark) if getattr(rule, "key", ()) == ("bag_id",)]
+    find(inputs.all_sheets(spark, edge_dir), rules, RUN_TIME).collect()
+    above = [operators_above_sheets(plan) for plan in plans]
+    assert len(rules) == 4 and sum(above, Counter())["Exchange"] == 1
+    assert not any(operators["SortAggregate"] for operators in above)
+
+
+def test_the_owners_of_a_hot_bag_are_counted_and_reported_by_many_tasks(uncoalesced):
+    scans = uncoalesced.range(0, 48_000, 1, 4).selectExpr(
+        "id AS row_id",
+        "IF(id % 3 = 0, 'NO-TAG', string(id)) AS bag_id",
+        "string(id DIV 6) AS application_id",
+    )
+    rules = [rule for rule in inputs.all_rules(uncoalesced) if rule.name == "reused_bags"]
+    found = find({SCANS.name: scans}, rules, RUN_TIME, carry=["figures"])
+    per_task = Counter(found.selectExpr("spark_partition_id()", "figures[0]").collect())
+    assert {owners for _, owners in per_task} == {"8000"}
+    assert per_task.total() == 16_000 and max(per_task.values()) < 16_000 / 3
 
 
 def test_the_date_range_reaches_the_scan(spark, edge_dir, explain):
