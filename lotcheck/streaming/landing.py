@@ -1,4 +1,4 @@
-"""Landing folders as streams, and the daily run over everything that has landed.
+"""Landing folders as streams, and the validation run that takes what has newly landed.
 
 A landing folder has one subfolder of Parquet files per sheet. Files are additions: a form that is
 sent again is another row, and no row is too late.
@@ -6,19 +6,24 @@ sent again is another row, and no row is too late.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from lotcheck import paths
+from lotcheck.jobs.incremental import IncrementalRun
 from lotcheck.jobs.snapshot import BY_ID, FINDINGS
-from lotcheck.jobs.validation import Queueing, Routine, ValidationRun
+from lotcheck.jobs.validation import Queueing, Routine
 from lotcheck.operators.findings import FINDING_SCHEMA
 from lotcheck.plans.biochar import DEFAULT_SETTINGS, Settings
 from lotcheck.reports.audit import row_status
 from lotcheck.schema import Sheet, Tables
+from lotcheck.sheets import SHEETS
+from lotcheck.sources.history import Delivery, run_name
 from lotcheck.sources.store import Store
 from lotcheck.sources.tables import for_each_sheet, raw_name, read_cleaned, read_sheets
 
@@ -26,6 +31,8 @@ ACCUMULATED = "accumulated"
 INCREMENTAL = Routine("plain", BY_ID, Queueing.UNSEEN)
 BATCH_BYTES = 64 << 30
 
+_TAKEN_BY = "taken_by"
+
 
 def read_landing(
     spark: SparkSession, landing_folder: str, sheet: Sheet, batch_bytes: int = BATCH_BYTES
@@ -54,13 +61,16 @@ def append_once(stream: DataFrame, store: Store, name: str) -> DataFrame:
     return store.read(name, stream.schema)
 
 
-def accumulate(landing_folder: str, store: Store) -> Tables:
-    """Add the newly landed files to the store's four raw sheets."""
+def accumulate(
+    landing_folder: str, store: Store, sheets: Sequence[Sheet] = SHEETS, run: str = ""
+) -> Tables:
+    """Add the newly landed files to the store's raw sheets, noting which run took each row."""
 
     def take(sheet: Sheet) -> DataFrame:
-        return append_once(read_landing(store.spark, landing_folder, sheet), store, raw_name(sheet))
+        landed = read_landing(store.spark, landing_folder, sheet).withColumn(_TAKEN_BY, F.lit(run))
+        return append_once(landed, store, raw_name(sheet))
 
-    return for_each_sheet(store.spark, take)
+    return for_each_sheet(store.spark, take, sheets)
 
 
 def run_incremental(
@@ -70,16 +80,24 @@ def run_incremental(
     run_time: datetime,
     routine: Routine = INCREMENTAL,
     settings: Settings = DEFAULT_SETTINGS,
-) -> ValidationRun:
-    """Take the new files, then validate all accumulated rows. Give each call its own run time.
+) -> IncrementalRun:
+    """Take the new files, and judge the records that they touch. Give each call a later run time.
 
-    A late bag can clear an old orphan or settle an old batch, and "future" moves with the run
-    date, so earlier rows are judged again rather than only the new ones.
+    The result is that of validating all accumulated rows: a late bag clears an old orphan or
+    settles an old batch, and a date stops being future once the run date reaches it.
     """
     store = Store(spark, output_folder)
     routine = replace(routine, job=f"incremental-{routine.job}")
-    run = ValidationRun(store, run_time, routine, settings)
-    run.execute(lambda: accumulate(landing_folder, store.subfolder(ACCUMULATED)))
+    run = IncrementalRun(store, run_time, routine, settings)
+
+    def new_rows() -> Delivery:
+        """Also those that a failed run took from the streams but never got into the history."""
+        landed = accumulate(landing_folder, store.subfolder(ACCUMULATED), run=run_name(run_time))
+        known = run.history.runs()
+        is_new = F.col(_TAKEN_BY) > known[-1] if known else F.lit(True)
+        return Delivery({name: rows.where(is_new) for name, rows in landed.items()})
+
+    run.execute(new_rows)
     return run
 
 
