@@ -20,6 +20,7 @@ from lotcheck.queries import clock, inputs
 from lotcheck.reports.traceability import reused_scans
 from lotcheck.schema import ROW_ID
 from lotcheck.sheets import SCANS
+from lotcheck.sources.buckets import BucketedSheets
 
 _OCTOBER_RUN = datetime(2025, 10, 31, 7)
 _OCTOBER_SETTINGS = Settings(
@@ -60,6 +61,13 @@ def configured_findings(
     return find(inputs.all_sheets(spark, data_dir), rules, run_time).drop("row_sheet")
 
 
+def bucketed_bag_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store both bag sheets in buckets of the bag id, and run the four checks on that id there."""
+    stored = BucketedSheets(inputs.new_output(spark))
+    stored.write(inputs.all_sheets(spark, data_dir, stored.sheets))
+    return stored.find(inputs.all_rules(spark), clock.run_time(spark)).drop("row_sheet")
+
+
 def order_line_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Findings per order and type when the rules are pointed at orders and their lines."""
     tables = inputs.all_sheets(spark, data_dir, (ORDERS, LINES))
