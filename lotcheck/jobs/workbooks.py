@@ -8,6 +8,7 @@ from functools import cache
 from pyspark.sql import DataFrame, SparkSession
 
 from lotcheck.functions.sql import literal, text_array
+from lotcheck.jobs.delivery import deliver
 from lotcheck.jobs.snapshot import Snapshot
 from lotcheck.jobs.validation import Outcome, Queueing, Routine, ValidationRun
 from lotcheck.operators.findings import IS_AUTO_FIXED, IS_FLAGGED
@@ -16,6 +17,7 @@ from lotcheck.operators.routing import Policy
 from lotcheck.operators.typed import typed
 from lotcheck.plans.biochar import DEFAULT_SETTINGS, Settings
 from lotcheck.reports import applications, production
+from lotcheck.scratch import materialize
 from lotcheck.sheets import BATCHES, EVENTS, SHEET_NAMES, SHEETS
 from lotcheck.sources.lineage import FILE_NUMBER_OF_ROW
 from lotcheck.sources.store import Builders, Store
@@ -30,10 +32,12 @@ def run_workbooks(
     output_folder: str,
     run_time: datetime,
     settings: Settings = DEFAULT_SETTINGS,
+    send_back: bool = False,
 ) -> ValidationRun:
     """Clean a folder of workbooks, or a table of uploads, row by row and into a fresh queue.
 
     The decoded sheets and the rejected workbooks are stored under ``raw`` in the output folder.
+    With ``send_back``, each accepted upload also gets a workbook of its own under ``workbooks``.
     """
     store = Store(spark, output_folder)
 
@@ -44,10 +48,15 @@ def run_workbooks(
         return ingest_workbooks(uploads, store.subfolder("raw"))
 
     def per_upload(outcome: Outcome) -> Builders:
-        return {UPLOAD_SUMMARY: lambda: upload_summary(outcome.snapshot, pool().accepted)}
+        summary = upload_summary(outcome.snapshot, pool().accepted)
+        if send_back:
+            summary = materialize(summary)
+            deliver(outcome.snapshot, pool().accepted, summary, run_time)
+        return {UPLOAD_SUMMARY: lambda: summary}
 
+    job = "workbook-delivery" if send_back else "workbooks"
     by_row = dict.fromkeys(SHEETS, Policy.BY_ROW)
-    routine = Routine("workbooks", by_row, Queueing.REPLACE, (raw_insights, per_upload))
+    routine = Routine(job, by_row, Queueing.REPLACE, (raw_insights, per_upload))
     run = ValidationRun(store, run_time, routine, settings)
     run.execute(lambda: pool().sheets)
     return run

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lotcheck import paths
 from lotcheck.jobs.all_sources import SOURCE_SUMMARY, run_all_sources
+from lotcheck.jobs.delivery import delivered_rows
 from lotcheck.jobs.workbooks import UPLOAD_SUMMARY, run_workbooks
 from lotcheck.queries import clock, inputs
 from lotcheck.schema import ROW_ID
@@ -35,6 +36,13 @@ def workbook_cleaning_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return run.reports.read(UPLOAD_SUMMARY)
 
 
+def cleaned_workbook_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every accepted upload's result as a workbook, and read the cleaned rows back."""
+    store, uploads = inputs.new_output(spark), _uploads(spark, data_dir)
+    run_workbooks(spark, uploads, store.folder, clock.run_time(spark), send_back=True)
+    return delivered_rows(store)
+
+
 def csv_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The faults of each export's header, and its record counts."""
     return csv_exports.header_check(_exports(spark, data_dir))

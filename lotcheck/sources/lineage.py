@@ -19,6 +19,7 @@ from lotcheck.sources.tables import raw_name
 _POSITION_BITS = 32
 
 FILE_NUMBER_OF_ROW = f"shiftright({ROW_ID}, {_POSITION_BITS})"
+POSITION_OF_ROW = f"({ROW_ID} % {1 << _POSITION_BITS})"
 
 
 def file_headers(sheet_name: Sql) -> Sql:

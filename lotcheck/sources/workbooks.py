@@ -6,6 +6,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -15,9 +16,9 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from lotcheck.functions.labels import time_text
-from lotcheck.functions.sql import Sql, is_one_of, text_array
+from lotcheck.functions.sql import Sql, is_one_of, literal, text_array
 from lotcheck.operators.frames import aggregate, named
-from lotcheck.schema import DATE, TIME, Tables
+from lotcheck.schema import DATE, TIME, Sheet, Tables
 from lotcheck.scratch import materialize
 from lotcheck.session import run_together
 from lotcheck.sheets import SHEET_NAMES, SHEETS
@@ -30,11 +31,12 @@ cloudpickle.register_pickle_by_value(xlsx)
 UPLOAD_SCHEMA = "upload_id bigint, file_name string, uploaded_at timestamp_ntz, file_bytes binary"
 LINEAGE = ("upload_id", "sheet_row")
 REJECTED_WORKBOOKS = "REJECTED_WORKBOOKS"
+# A date serial counts days from this one.
+SERIAL_ORIGIN = "TIMESTAMP_NTZ '1899-12-30 00:00:00'"
 
 _ROW_COUNTS = ("batch_rows", "bag_rows", "application_rows", "applied_bag_rows")
 _DATE_HEADERS = sorted({f.header for s in SHEETS for f in s.fields if f.kind in (DATE, TIME)})
-# A date serial counts days from this one. The range is that of the years 1 to 9999.
-_SERIAL_ORIGIN = "TIMESTAMP_NTZ '1899-12-30 00:00:00'"
+# The serials of the years 1 to 9999.
 _SERIAL_RANGE = "BETWEEN -693593 AND 2958465.99999"
 
 _MISSING_SHEETS = f"array_except({text_array(SHEET_NAMES)}, sheets_found)"
@@ -98,18 +100,32 @@ def ingest_workbooks(uploads: DataFrame, store: Store) -> WorkbookPool:
     return WorkbookPool(sheets, accepted)
 
 
-def _decode(uploads: DataFrame) -> DataFrame:
+def read_worksheets(uploads: DataFrame, layouts: Mapping[str, Sheet]) -> dict[str, DataFrame]:
+    """By title, the raw cells of worksheets that are laid out like a sheet, with their lineage."""
+    names = " ".join(f"WHEN {literal(t)} THEN {literal(s.name)}" for t, s in layouts.items())
+    decoded = _decode(uploads, list(layouts)).withColumnRenamed("sheet", "title")
+    known = decoded.where("title IS NOT NULL").selectExpr("*", f"CASE title {names} END AS sheet")
+    rows = materialize(_in_schema_order(known))
+    return {
+        title: rows.where(f"title = {literal(title)}").selectExpr(
+            *LINEAGE, *(f"cells[{n}] AS {field.cell}" for n, field in enumerate(sheet.fields))
+        )
+        for title, sheet in layouts.items()
+    }
+
+
+def _decode(uploads: DataFrame, wanted: Sequence[str] = SHEET_NAMES) -> DataFrame:
     files = uploads.selectExpr("upload_id", "uploaded_at AS landed_at", "file_bytes")
     # Decoding a byte costs far more than moving it, so files are first spread evenly.
     tasks = max(files.rdd.getNumPartitions(), files.sparkSession.sparkContext.defaultParallelism)
     schema = StructType([*files.drop("file_bytes").schema, *from_arrow_schema(xlsx.DECODED)])
-    decode = partial(xlsx.decode_batches, wanted=SHEET_NAMES)
+    decode = partial(xlsx.decode_batches, wanted=wanted)
     return files.repartition(tasks, "upload_id").mapInArrow(decode, schema)
 
 
 def _serial_as_text(text: Sql) -> Sql:
     days = f"try_cast({text} AS double)"
-    moment = f"timestampadd(SECOND, bigint(round({days} * 86400)), {_SERIAL_ORIGIN})"
+    moment = f"timestampadd(SECOND, bigint(round({days} * 86400)), {SERIAL_ORIGIN})"
     return f"IF({days} {_SERIAL_RANGE}, {time_text(moment)}, {text})"
 
 
