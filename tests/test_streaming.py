@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from contextlib import suppress
 from datetime import timedelta
 from pathlib import Path
 
@@ -15,6 +16,7 @@ from lotcheck.sources.store import Store
 from lotcheck.sources.tables import read_sheet
 from lotcheck.streaming.findings import FIRST_FINDINGS, report_new_findings
 from lotcheck.streaming.landing import landed_row_status, read_landing, run_incremental
+from lotcheck.streaming.links import reconcile_links
 from lotcheck.streaming.reconciliation import reconcile_batches
 from lotcheck.streaming.scans import check_scans, scan_tallies
 from lotcheck.streaming.upserts import UpsertTable
@@ -121,3 +123,38 @@ def test_upserts_keep_the_latest_row_across_snapshots_and_replays(spark, store):
         expected |= changes
     assert_same_rows(table.read(), expected.items())
     assert len({file.split("/")[-2] for file in table.read().inputFiles()}) == 3
+
+
+def plain_links(data_dir):
+    """By link and parent: child rows, the parent's weight, discrepant scans and status."""
+    balances = expected_rows(data_dir, "batch_balances")
+    links = {("bag_to_batch", batch): (n, kg, None, status) for batch, n, _, kg, status in balances}
+    suspects = {row[0]: row[3:] for row in expected_rows(data_dir, "suspect_bags")}
+    for bag, _, kg, scans, *_ in expected_rows(data_dir, "bag_register"):
+        is_orphan, discrepant, applications = suspects.get(bag, (False, 0, 1))
+        faults = {"orphan": is_orphan, "misweighed": discrepant, "reused": applications > 1}
+        status = next(filter(faults.get, faults), "ok")
+        if scans:
+            links["scan_to_bag", bag] = scans, kg, discrepant, status
+    return links
+
+
+def test_links_are_right_after_each_delivery_of_only_parents(spark, store, awkward_dir, tmp_path):
+    delivered, first = {}, {}
+    for sheet in (SCANS, BAGS, BATCHES):
+        delivered[sheet.name] = samples.read(awkward_dir, sheet.name)
+        landing = samples.land(tmp_path / "landing", {sheet.name: delivered[sheet.name]})
+        links = plain_links(samples.write(tmp_path / sheet.name, delivered))
+        first = {key: row[-1] for key, row in links.items()} | first
+        expected = [(*key, *row[:-1], first[key], row[-1]) for key, row in links.items()]
+        assert_same_rows(reconcile_links(spark, landing, store.folder), expected)
+
+
+def test_rows_that_a_failed_run_took_are_not_lost(spark, store, edge_dir, tmp_path, monkeypatch):
+    for hour, landing in enumerate(deliveries(edge_dir, tmp_path / "landing")):
+        with monkeypatch.context() as patched, suppress(TypeError):
+            if hour == 1:
+                patched.setattr("lotcheck.sources.history.apply_edits", None)
+            run = run_incremental(spark, landing, store.folder, RUN_TIME + timedelta(hours=hour))
+    assert len(run.history.runs()) == 2
+    assert_matches_sql(landed_row_status(store), edge_dir, "row_status")
