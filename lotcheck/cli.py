@@ -18,6 +18,8 @@ from lotcheck.jobs.backfill import run_backfill
 from lotcheck.jobs.claims import state_claims
 from lotcheck.jobs.corrections import correct_in_place, run_corrections, run_release
 from lotcheck.jobs.dashboard import HEADLINE, refresh_dashboard
+from lotcheck.jobs.incremental import run_change_feed
+from lotcheck.jobs.monthly import run_monthly
 from lotcheck.jobs.validation import (
     AUDIT_ONLY,
     DAILY,
@@ -29,19 +31,29 @@ from lotcheck.jobs.validation import (
 from lotcheck.jobs.workbooks import run_workbooks
 from lotcheck.operators.edits import EDIT_SCHEMA
 from lotcheck.operators.review import DECISION_SCHEMA, QUEUE_SCHEMA
-from lotcheck.plans.biochar import DEFAULT_SETTINGS, Settings
+from lotcheck.plans.biochar import DEFAULT_SETTINGS, Settings, biochar_rules
 from lotcheck.reports.production import BatchFilter
 from lotcheck.schema import Sheet
 from lotcheck.session import build_session
-from lotcheck.sheets import BAGS, BATCHES, SCANS
+from lotcheck.sheets import BAGS, BATCHES, SCANS, SHEETS
+from lotcheck.sources.buckets import BucketedSheets
 from lotcheck.sources.csv_exports import ingest_exports, read_export_folder
 from lotcheck.sources.foreign import REJECTED_RECORDS, import_csv, import_parquet
+from lotcheck.sources.history import Delivery
 from lotcheck.sources.queue import ReviewQueue
-from lotcheck.sources.store import Store
-from lotcheck.sources.tables import export_csv, for_each_sheet, raw_name, read_cleaned, read_sheet
+from lotcheck.sources.store import MissingTableError, Store
+from lotcheck.sources.tables import (
+    export_csv,
+    for_each_sheet,
+    raw_name,
+    read_cleaned,
+    read_sheet,
+    read_sheets,
+)
 from lotcheck.sources.workbooks import read_workbook_folder
 from lotcheck.streaming.findings import report_new_findings
 from lotcheck.streaming.landing import BATCH_BYTES, read_landing, run_incremental
+from lotcheck.streaming.links import reconcile_links
 from lotcheck.streaming.reconciliation import reconcile_batches
 from lotcheck.streaming.scans import check_scans
 
@@ -58,7 +70,8 @@ def validate(spark: SparkSession, args: Namespace) -> None:
 
 def workbooks(spark: SparkSession, args: Namespace) -> None:
     """Check and clean a folder of xlsx workbooks."""
-    _show(run_workbooks(spark, args.input, args.output, args.run_time, _settings(args)))
+    choices = _settings(args), args.send_back
+    _show(run_workbooks(spark, args.input, args.output, args.run_time, *choices))
 
 
 def all_sources(spark: SparkSession, args: Namespace) -> None:
@@ -91,11 +104,39 @@ def claims(spark: SparkSession, args: Namespace) -> None:
 
 
 def incremental(spark: SparkSession, args: Namespace) -> None:
-    """Take newly landed files and validate everything that has landed."""
+    """Take newly landed files, and judge the records that they touch."""
     routine, settings = _routine(args), _settings(args)
     _show(run_incremental(spark, args.landing, args.output, args.run_time, routine, settings))
 
 
+def change_feed(spark: SparkSession, args: Namespace) -> None:
+    """Take a folder of new rows and edits, update the cleaned tables and publish their changes."""
+    source = Store(spark, args.delivery)
+    if not paths.exists(spark, source.folder):
+        raise MissingTableError(f"there is no folder {source.folder}")
+    rows = read_sheets(source, [sheet for sheet in SHEETS if source.exists(raw_name(sheet))])
+    delivery = Delivery(rows, source.read_or_empty("source_edits.parquet", EDIT_SCHEMA))
+    _show(run_change_feed(spark, delivery, args.output, args.run_time, settings=_settings(args)))
+
+
+def monthly(spark: SparkSession, args: Namespace) -> None:
+    """Validate the four sheets, and rewrite only the months of the cleaned tables that change."""
+    _show(run_monthly(spark, args.input, args.output, args.run_time, _settings(args)))
+
+
+def bucket_bags(spark: SparkSession, args: Namespace) -> None:
+    """Store the two bag sheets in buckets of the bag id, one per shuffle partition."""
+    stored = BucketedSheets(Store(spark, args.buckets))
+    stored.write(read_sheets(Store(spark, args.input), stored.sheets))
+
+
+def check_bags(spark: SparkSession, args: Namespace) -> None:
+    """Run the four checks on the bag id over bucketed sheets, and write BAG_FINDINGS."""
+    rules = biochar_rules(args.run_time.date(), _settings(args))
+    findings = BucketedSheets(Store(spark, args.buckets)).find(rules, args.run_time)
+    Store(spark, args.output).replace("BAG_FINDINGS", findings)
+
+
 def backfill(spark: SparkSession, args: Namespace) -> None:
     """Replay past runs over the rows that had landed by then."""
     run_backfill(spark, args.input, args.output, args.dates, _settings(args))
@@ -168,6 +209,11 @@ def stream_scans(spark: SparkSession, args: Namespace) -> None:
     check_scans(scans, bags, Store(spark, args.output), _settings(args))
 
 
+def stream_links(spark: SparkSession, args: Namespace) -> None:
+    """Keep batch totals and scan checks current, also when parents land after their children."""
+    reconcile_links(spark, args.landing, args.output, _settings(args), args.batch_bytes)
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
@@ -189,13 +235,17 @@ def _parser() -> ArgumentParser:
             add_options(own)
 
     add(validate, "input output", _run_time_option, _routine_option, _setting_options)
-    add(workbooks, "input output", _run_time_option, _setting_options)
+    add(workbooks, "input output", _run_time_option, _send_back_option, _setting_options)
     add(all_sources, "input workbooks exports output", _run_time_option, _setting_options)
     add(correct, "input edits output", _run_time_option, _setting_options)
     add(apply_edits, "input edits")
     add(release, "input decisions output", _run_time_option, _setting_options)
     add(claims, "output")
     add(incremental, "landing output", _run_time_option, _routine_option, _setting_options)
+    add(change_feed, "delivery output", _run_time_option, _setting_options)
+    add(monthly, "input output", _run_time_option, _setting_options)
+    add(bucket_bags, "input buckets")
+    add(check_bags, "buckets output", _run_time_option, _setting_options)
     add(backfill, "input output", _date_arguments, _setting_options)
     add(dashboard, "output", _filter_options, _setting_options)
     add(load_exports, "input output")
@@ -207,6 +257,7 @@ def _parser() -> ArgumentParser:
     add(stream_findings, "landing output", _run_time_option, _batch_option, _setting_options)
     add(stream_batches, "landing input output", _batch_option, _setting_options)
     add(stream_scans, "landing input output", _batch_option, _setting_options)
+    add(stream_links, "landing output", _batch_option, _setting_options)
     return parser
 
 
@@ -226,6 +277,12 @@ def _routine_option(parser: ArgumentParser) -> None:
     )
 
 
+def _send_back_option(parser: ArgumentParser) -> None:
+    parser.add_argument(
+        "--send-back", action="store_true", help="also write each upload's result as a workbook"
+    )
+
+
 def _batch_option(parser: ArgumentParser) -> None:
     parser.add_argument(
         "--batch-bytes", type=int, default=BATCH_BYTES, help="landed files to take in one step"

@@ -75,6 +75,15 @@ def test_stream_commands(store, edge_dir, tmp_path):
     assert column(suspect_bags(store).read(), "bag_id", order="bag_id") == ["B1-2", "B3-1", "B9-9"]
 
 
+def test_monthly_feed_and_bucket_commands(store, edge_dir):
+    for command in ("monthly", "change-feed"):
+        main([command, edge_dir, store.path(command), *AT])
+        assert store.subfolder(command).read(BAGS.cleaned_name).count() == 5
+    main(["bucket-bags", edge_dir, store.path("buckets")])
+    main(["check-bags", store.path("buckets"), store.folder, *AT, "--weight-tolerance", "0.1"])
+    assert store.read("BAG_FINDINGS").count() == 6
+
+
 def test_a_run_time_is_required(capsys):
     with pytest.raises(SystemExit):
         main(["validate", "in", "out"])

@@ -69,6 +69,16 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
     assert all(shared in Path(file.removeprefix("file:")).parents for file in stored.inputFiles())
 
 
+def test_each_pass_of_an_iteration_removes_the_one_before(spark):
+    passes = scratch.Passes()
+    first = passes.store(spark.range(3))
+    files = first.inputFiles()
+    second = passes.store(first.selectExpr("id + 1 AS id"))
+    assert ids(second) == [1, 2, 3] and not any(paths.exists(spark, file) for file in files)
+    passes.release()
+    assert not any(paths.exists(spark, file) for file in second.inputFiles())
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
