@@ -52,6 +52,15 @@ def elapsed_seconds(later: Sql, earlier: Sql) -> Sql:
     return f"(({later} - {earlier}) DIV INTERVAL '1' SECOND)"
 
 
+def shared_length(one: Sql, other: Sql) -> Sql:
+    """How many characters two different texts have in common at their start, found by bisection."""
+    longer, bits = "size + shiftleft(1, bit)", f"int(log2(length({one}) + 1)) + 1"
+    return (
+        f"aggregate(sequence({bits}, 0), 0, (size, bit) ->"
+        f" IF(left({one}, {longer}) = left({other}, {longer}), {longer}, size))"
+    )
+
+
 def total(number: Sql) -> Sql:
     """Aggregate: the exact sum, 0 if there is nothing to add."""
     return f"CAST(coalesce(sum({number}), 0) AS {TOTAL_TYPE})"

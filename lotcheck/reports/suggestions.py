@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from lotcheck.functions.sql import Sql
+from lotcheck.functions.measures import shared_length
+from lotcheck.functions.sql import Sql, let
 from lotcheck.operators.frames import aggregate, named
 from lotcheck.operators.joins import lookup_join
 from lotcheck.operators.lookups import facts_by_key
@@ -17,6 +18,17 @@ from lotcheck.reports.traceability import PRODUCED_BAG, SCANNED_BAG
 from lotcheck.schema import Tables
 from lotcheck.scratch import materialize
 
+_BLOCK = 256
+
+# 0, 1, or -1 for more. Spark's ``levenshtein`` takes quadratic time, even with a threshold.
+_DISTANCE = "IF(plain = meant, 0, {})".format(
+    let(
+        "IF(right(plain, rest) = right(meant, rest) AND abs(surplus) <= 1, 1, -1)",
+        surplus="length(plain) - length(meant)",
+        rest=f"greatest(length(plain), length(meant)) - {shared_length('plain', 'meant')} - 1",
+    )
+)
+
 
 def orphan_suggestions(sheets: Tables) -> DataFrame:
     """Per unknown scanned id, the produced ids of the same plain form or else one slip away.
@@ -51,21 +63,46 @@ def orphan_suggestions(sheets: Tables) -> DataFrame:
 
 def _nearest_forms(typed: DataFrame, known: DataFrame) -> DataFrame:
     """Pairs of a typed ``plain`` form and the known ones, ``meant``, at its least ``distance``."""
+    typed, known = (
+        ids.select("plain").distinct().selectExpr("plain", "xxhash64(plain) AS form")
+        for ids in (typed, known)
+    )
     masked = _patterns(drop=1, put="*")
-    slips = [masked, _patterns(drop=0, put="*"), _patterns(drop=1, put="")]
-    pairs = _keyed(typed, *slips).join(_keyed(known, masked).toDF("meant", "pattern"), "pattern")
-    near = pairs.selectExpr("plain", "meant", "levenshtein(plain, meant, 1) AS distance")
+    slips = _keyed(typed, masked, _patterns(drop=0, put="*"), _patterns(drop=1, put=""))
+    originals = _keyed(known, masked, _patterns(drop=0, put="")).toDF("meant_form", "pattern")
+    pairs = slips.join(originals, "pattern").drop("pattern").distinct()
+    spelled = pairs.join(typed, "form").join(known.toDF("meant", "meant_form"), "meant_form")
+    near = spelled.selectExpr("plain", "meant", f"{_DISTANCE} AS distance")
     least = "min(distance) OVER (PARTITION BY plain) AS least"
-    return near.where("distance >= 0").distinct().selectExpr("*", least).where("distance = least")
+    return near.where("distance >= 0").selectExpr("*", least).where("distance = least")
 
 
 def _patterns(drop: int, put: str) -> Sql:
-    """The hashes of the form with ``drop`` characters replaced by ``put``, at every place."""
-    changed = f"concat(left(plain, place), '{put}', substring(plain, place + {drop + 1}))"
-    return f"transform(sequence(0, length(plain) - {drop}), place -> xxhash64({changed}))"
+    """The hashes of the form with ``drop`` characters replaced by ``put``, at every place.
 
+    Whole blocks before and after the place enter by their ready hashes, so a long form's patterns
+    cost no more each than a short one's.
+    """
+    after = f"(length(bytes) - place - {drop})"
+    head = f"substring(bytes, place - place % {_BLOCK} + 1, place % {_BLOCK})"
+    tail = f"substring(bytes, place + {drop + 1}, {after} % {_BLOCK})"
+    blocks = f"heads[place DIV {_BLOCK}], tails[{after} DIV {_BLOCK}]"
+    pattern = f"xxhash64({blocks}, concat({head}, binary('{put}'), {tail}))"
+    return f"transform(sequence(0, length(bytes) - {drop}), place -> {pattern})"
 
-def _keyed(ids: DataFrame, *patterns: Sql) -> DataFrame:
-    """Each distinct form under its own hash and under those of its patterns."""
-    keys = f"array_distinct(concat(array(xxhash64(plain)), {', '.join(patterns)}))"
-    return ids.select("plain").distinct().selectExpr("plain", f"explode({keys}) AS pattern")
+
+def _keyed(forms: DataFrame, *patterns: Sql) -> DataFrame:
+    """Each ``form`` under the hashes of its patterns."""
+
+    def rolling(start: Sql) -> Sql:
+        longer = f"xxhash64(element_at(hashes, -1), substring(bytes, {start}, {_BLOCK}))"
+        blocks = f"sequence(0, length(bytes), {_BLOCK})"
+        return f"aggregate({blocks}, array(0L), (hashes, done) -> array_append(hashes, {longer}))"
+
+    keys = let(
+        f"array_distinct(concat({', '.join(patterns)}))",
+        bytes="binary(plain)",
+        heads=rolling("done + 1"),
+        tails=rolling(f"-done - {_BLOCK}"),
+    )
+    return forms.selectExpr("form", f"explode({keys}) AS pattern")

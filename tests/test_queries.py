@@ -105,6 +105,18 @@ def test_one_slip_of_any_kind_at_any_place_is_forgiven(spark, tmp_path):
     assert suggested.where("suggested_bag_id = 'AB-12'").count() == 6
 
 
+def test_a_slip_is_found_anywhere_in_a_very_long_id(spark, tmp_path):
+    meant = "".join(map(str, range(11_000)))
+    cuts = [(meant[:at], meant[at:]) for at in (0, 256, 20_000, len(meant) - 257, len(meant) - 1)]
+    slips = {head + end for head, tail in cuts for end in (tail[1:], f"X{tail[1:]}", f"X{tail}")}
+    tables = {
+        "bag_production": [{"row_id": 0, "bag_id": meant}],
+        "bag_application": [{"row_id": n, "bag_id": slip} for n, slip in enumerate(slips)],
+    }
+    suggested = applications.orphan_bag_suggestions(spark, samples.write(tmp_path, tables))
+    assert column(suggested, "suggested_bag_id", order="bag_id") == [meant] * len(slips)
+
+
 @pytest.mark.parametrize(("run_time", "kept"), [("", 1), ("2026-03-09", 1), ("2026-03-08T23", 0)])
 def test_the_caller_chooses_the_run_time_and_today_is_the_default(
     spark, tmp_path, monkeypatch, run_time, kept
