@@ -61,6 +61,14 @@ def replace_cleaned(store: Store, sheet: Sheet, survivors: DataFrame) -> Stored:
     return Stored(written, written)
 
 
+@dataclass(frozen=True)
+class Judgement:
+    """The stored findings, and the step that brings the other tables into line with them."""
+
+    findings: DataFrame
+    publish: Callable[[], Snapshot]
+
+
 def publish(
     store: Store,
     sheets: Tables,
@@ -68,13 +76,24 @@ def publish(
     settings: Settings = DEFAULT_SETTINGS,
     policies: Mapping[Sheet, Policy] = BY_ID,
     verdicts: DataFrame | None = None,
-    write: Callable[[Store, Sheet, DataFrame], Stored] = replace_cleaned,
 ) -> Snapshot:
-    """Check all ten anomaly types, and replace everything that the dashboard reads.
+    """Check all ten anomaly types, and replace everything that the dashboard reads."""
+    return judge(store, sheets, run_time, settings, policies, verdicts, replace_cleaned).publish()
 
-    The findings come first. They read every sheet, so unreadable input fails the run before any
-    earlier output is touched, and all later steps start from their small stored table. Rows are
-    counted while they are checked and written, so the sizes cost no job of their own.
+
+def judge(
+    store: Store,
+    sheets: Tables,
+    run_time: datetime,
+    settings: Settings,
+    policies: Mapping[Sheet, Policy],
+    verdicts: DataFrame | None,
+    write: Callable[[Store, Sheet, DataFrame], Stored],
+) -> Judgement:
+    """Store the findings, from whose small table all later steps start.
+
+    They read every sheet, so unreadable input fails the run before any earlier output is touched.
+    Rows are counted while they are checked and written, so the sizes cost no job of their own.
 
     With reviewers' ``verdicts``, approved records are kept, and listed in ``RELEASED_RECORDS``.
     """
@@ -101,5 +120,8 @@ def publish(
     def count_per_batch() -> None:
         store.replace(BATCH_FINDINGS, audit.batch_anomaly_counts(sheets[BATCHES.name], findings))
 
-    sizes, _ = run_together(spark, lambda: run_for_each(spark, SHEETS, clean), count_per_batch)
-    return Snapshot(store, sheets, findings, sizes)
+    def publish_tables() -> Snapshot:
+        sizes, _ = run_together(spark, lambda: run_for_each(spark, SHEETS, clean), count_per_batch)
+        return Snapshot(store, sheets, findings, sizes)
+
+    return Judgement(findings, publish_tables)

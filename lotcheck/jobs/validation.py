@@ -13,16 +13,18 @@ from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from datetime import datetime
 from enum import Enum
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lotcheck.jobs.snapshot import BY_ID, Snapshot, Stored, publish, replace_cleaned
+from lotcheck.jobs.snapshot import BY_ID, Judgement, Snapshot, Stored, judge, replace_cleaned
 from lotcheck.operators.findings import split_findings
 from lotcheck.operators.review import as_queue_entries, current_verdicts
 from lotcheck.operators.routing import Policy
 from lotcheck.plans.biochar import DEFAULT_SETTINGS, Settings
 from lotcheck.reports import audit, log_rows
 from lotcheck.schema import Sheet, Tables
+from lotcheck.session import run_together
 from lotcheck.sheets import BAGS, SHEETS
 from lotcheck.sources.queue import ReviewQueue
 from lotcheck.sources.run_log import ERROR, RunLog
@@ -144,20 +146,23 @@ class ValidationRun:
             logger.info("%s has already finished", self)
             return
         try:
-            snapshot = self.validate(load)
-            self.report(snapshot, self.enqueue(snapshot.findings))
+            judgement = self.validate(load)
+            enqueue = partial(self.enqueue, judgement.findings)
+            snapshot, newly_queued = run_together(self.store.spark, judgement.publish, enqueue)
+            self.report(snapshot, newly_queued)
             self.record_success(snapshot)
         except Exception as error:
             self.record_failure(error)
             raise
 
-    def validate(self, load: Callable[[], Tables]) -> Snapshot:
-        """Bring the findings and the cleaned tables up to date."""
-        return self.clean(load())
+    def validate(self, load: Callable[[], Tables]) -> Judgement:
+        sheets = load()
+        choices = self.settings, self.routine.policies, self.verdicts()
+        return judge(self.store, sheets, self.run_time, *choices, self.write)
 
     def clean(self, sheets: Tables) -> Snapshot:
-        choices = self.settings, self.routine.policies, self.verdicts()
-        return publish(self.store, sheets, self.run_time, *choices, write=self.write)
+        """Bring the findings and the cleaned tables up to date, and do nothing else."""
+        return self.validate(lambda: sheets).publish()
 
     def write(self, store: Store, sheet: Sheet, survivors: DataFrame) -> Stored:
         return replace_cleaned(store, sheet, survivors)

@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from lotcheck import paths
 from lotcheck.functions.sql import Sql, quote
 
 
@@ -31,6 +32,16 @@ def observed(rows: DataFrame, /, **figures: Sql) -> tuple[DataFrame, Observation
     return rows.observe(observation, *map(F.expr, named(**figures))), observation
 
 
+def stored_bytes(rows: DataFrame, at_most: int) -> int | None:
+    """The size of the files that the rows come from; none if there are none, or more than that."""
+    size = 0
+    for file in rows.inputFiles():
+        size += paths.file_size(rows.sparkSession, file)
+        if size > at_most:
+            return None
+    return size or None
+
+
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """A frame that the optimizer knows to be empty, so that joins with it cost nothing."""
     return spark.range(0).selectExpr(f"inline(CAST(array() AS array<struct<{schema}>>))").limit(0)

@@ -4,14 +4,13 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
-from itertools import accumulate
 from math import ceil, log
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotcheck import paths
 from lotcheck.functions.sql import Sql, literal, quote
+from lotcheck.operators.frames import stored_bytes
 from lotcheck.schema import ROW_ID
 from lotcheck.session import size_setting
 
@@ -62,10 +61,8 @@ def sampled_counts(rows: DataFrame, on: Sequence[str]) -> DataFrame:
 
 def is_small(rows: DataFrame) -> bool:
     """Whether the rows come from stored files that together are within the broadcast threshold."""
-    spark, files = rows.sparkSession, rows.inputFiles()
-    threshold = size_setting(spark, "spark.sql.autoBroadcastJoinThreshold")
-    totals = accumulate(paths.file_size(spark, file) for file in files)
-    return bool(files) and all(total <= threshold for total in totals)
+    threshold = size_setting(rows.sparkSession, "spark.sql.autoBroadcastJoinThreshold")
+    return stored_bytes(rows, threshold) is not None
 
 
 def hash_of(rows: DataFrame, columns: Sequence[str]) -> Sql:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lotcheck.functions.cells import date_from_id
 from lotcheck.functions.labels import month_label
-from lotcheck.operators.frames import observed
+from lotcheck.operators.frames import observed, stored_bytes
 from lotcheck.operators.typed import as_cleaned
 from lotcheck.schema import RECORD_MONTH, ROW_ID, Sheet, Tables
 from lotcheck.session import run_for_each
@@ -29,6 +29,8 @@ _CSV_OPTIONS = {
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
     "dateFormat": "yyyy-MM-dd",
 }
+_ROW_GROUP_BYTES = 128 << 20
+_TYPED_BYTES_PER_TASK = 1 << 20
 
 
 def raw_name(sheet: Sheet) -> str:
@@ -74,7 +76,7 @@ def write_cleaned(store: Store, sheet: Sheet, survivors: DataFrame, by_month: bo
     """
     if by_month:
         return cleaned_table(store, sheet).replace(as_cleaned(survivors, sheet))
-    cleaned, seen = observed(as_cleaned(survivors, sheet), written="count(*)")
+    cleaned, seen = observed(as_cleaned(_spread(survivors), sheet), written="count(*)")
     store.replace_files(sheet.cleaned_name, cleaned.write.format("parquet"))
     return seen.get["written"]
 
@@ -98,3 +100,10 @@ def read_exported_csv(source: Store, sheet: Sheet) -> DataFrame:
     """An exported table with its types. CSV cannot tell ``''`` from null, so both read as null."""
     reader = source.spark.read.schema(sheet.cleaned_schema).options(**_CSV_OPTIONS)
     return reader.csv(source.path(sheet.cleaned_name), mode="FAILFAST")
+
+
+def _spread(rows: DataFrame) -> DataFrame:
+    """One row group is read by one task. Typing costs far more than moving, so it is dealt out."""
+    tasks = (stored_bytes(rows, _ROW_GROUP_BYTES) or 0) // _TYPED_BYTES_PER_TASK
+    tasks = min(tasks, rows.sparkSession.sparkContext.defaultParallelism)
+    return rows.repartition(tasks, ROW_ID) if tasks > 1 else rows
