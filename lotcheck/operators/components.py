@@ -15,7 +15,7 @@ from lotcheck.functions.sql import quote
 from lotcheck.operators import contraction
 from lotcheck.operators.frames import aggregate, named, stack
 from lotcheck.operators.joins import lookup_join
-from lotcheck.scratch import materialize
+from lotcheck.scratch import Passes, materialize
 
 cloudpickle.register_pickle_by_value(contraction)
 
@@ -47,15 +47,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
     are in that form already cost no pass.
     """
     downward = named(node="greatest(node, parent)", parent="least(node, parent)")
-    edges = materialize(edges.where("node <> parent").selectExpr(*downward))
+    passes = Passes()
+    edges = passes.store(edges.where("node <> parent").selectExpr(*downward))
     while not _is_forest_of_stars(edges):
-        edges = _contracted(_small_star(materialize(_large_star(edges))))
+        edges = passes.store(_contracted(_small_star(passes.store(_large_star(edges)))))
     return edges
 
 
 def _contracted(edges: DataFrame) -> DataFrame:
     """The same components with no more edges, each leading from a larger to a smaller node."""
-    return materialize(edges.distinct().mapInArrow(contraction.contract, edges.schema))
+    return edges.distinct().mapInArrow(contraction.contract, edges.schema)
 
 
 def _smallest_parents(edges: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ from lotcheck.operators.lookups import facts_by_key
 from lotcheck.plans.biochar import DEFAULT_SETTINGS, Settings
 from lotcheck.reports.traceability import PRODUCED_BAG, SCANNED_BAG
 from lotcheck.schema import LANDED_AT, ROW_ID
-from lotcheck.scratch import materialize
+from lotcheck.scratch import Passes
 from lotcheck.sheets import BAGS, SCANS
 from lotcheck.sources.store import Store
 from lotcheck.streaming.parents import drain_against
@@ -59,14 +59,15 @@ def check_scans(
     """
     suspects, tallies = suspect_bags(store), scan_tallies(store, compact_every)
     bags = bags.select(ROW_ID, "bag_id", "weight", LANDED_AT)
+    stored_ids, stored_history = Passes(), Passes()
 
     def verdicts(concerned: DataFrame | None) -> DataFrame:
         tables = [tallies.read(), bags.where(PRODUCED_BAG.is_filled)]
         if concerned is not None:
-            ids = materialize(concerned.select("bag_id").distinct())
+            ids = stored_ids.store(concerned.select("bag_id").distinct())
             tables = [lookup_join(rows, ids, ["bag_id"], "left_semi") for rows in tables]
         history, produced = tables
-        return _judged(materialize(history), produced, settings.weight_tolerance)
+        return _judged(stored_history.store(history), produced, settings.weight_tolerance)
 
     def take(scans: DataFrame, batch_id: int) -> None:
         tallies.write(_added_up(_single_tallies(scans)), batch_id)
@@ -74,6 +75,8 @@ def check_scans(
 
     writer = scan_stream.writeStream.foreachBatch(take)
     drain_against(bags, writer, store, SUSPECT_BAGS, lambda new: suspects.revise(verdicts(new)))
+    stored_ids.release()
+    stored_history.release()
     return suspects.read()
 
 
