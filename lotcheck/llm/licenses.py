@@ -17,11 +17,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotcheck.functions.sql import Sql, literal, record
+from lotcheck.functions.sql import Sql, let, literal, record
 from lotcheck.llm.license_rules import SIGNATURES
 from lotcheck.llm.rows import ROW, unwrapped, wrapped
 from lotcheck.llm.signatures import KEYWORD_MARK, Signature
-from lotcheck.llm.text import let, lower_words
+from lotcheck.llm.text import lower_words
 
 # Letters, digits and everything beyond ASCII.
 _WORD = r"[\p{Alnum}\x{80}-\x{10FFFF}]+"

@@ -17,14 +17,3 @@ def lower_words(text: Sql, pattern: str) -> Sql:
     # ``lower`` is ten times as fast as ``translate``, but changes other alphabets too.
     translated = f"translate(w, '{ascii_uppercase}', '{ascii_lowercase}')"
     return f"transform({matches}, w -> IF(length(w) = octet_length(w), lower(w), {translated}))"
-
-
-def let(result: Sql, **steps: Sql) -> Sql:
-    """An expression with named steps, each of which may use those before it.
-
-    A step is evaluated once per row. A column would give no such promise, since the optimizer may
-    copy its expression into every filter and lambda that names it.
-    """
-    for name, value in reversed(steps.items()):
-        result = f"transform(array({value}), {name} -> {result})[0]"
-    return result

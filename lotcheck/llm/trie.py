@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from lotcheck.functions.measures import shared_length
 from lotcheck.functions.sql import Sql, as_rows, record
 from lotcheck.operators.frames import aggregate, named, no_rows, observed
 from lotcheck.operators.joins import lookup_join
@@ -65,11 +66,12 @@ def _edges_below(frontier: DataFrame) -> DataFrame:
         "node", *named(letter=f"left({_REST}, 1)", rest=_REST)
     )
     spans = aggregate(below, ["node", "letter"], first="min(rest)", last="max(rest)")
+    shared = shared_length("first", "last")
     return spans.selectExpr(
         "node",
         "letter",
         *named(
-            label=_common_start("first", "last"),
+            label=f"IF(startswith(last, first), first, left(first, {shared}))",
             ends_word="startswith(last, first)",
             branches="first <> last",
         ),
@@ -104,16 +106,6 @@ def _next_states(frontier: DataFrame) -> DataFrame:
     return moved.where(f"({_IS_PAIR}) OR ({_GOES_ON})")
 
 
-def _common_start(first: Sql, last: Sql) -> Sql:
-    """The longest text that both begin with, found by bisection."""
-    longer = "size + shiftleft(1, bit)"
-    size = (
-        f"aggregate(sequence(int(log2(length({first}))) + 1, 0), 0, (size, bit) ->"
-        f" IF(left({first}, {longer}) = left({last}, {longer}), {longer}, size))"
-    )
-    return f"IF(startswith({last}, {first}), {first}, left({first}, {size}))"
-
-
 def _plain(entry: Sql) -> Sql:
     """The word that was entered in the trie as this text."""
     letters = f"substring({entry}, 2)"
