@@ -1,29 +1,59 @@
-"""Shuffling very many small records of integers, as one compressed row per destination."""
+"""Shuffling very many small records of integers, as a few compressed rows per sender.
+
+If every shard wrote to every other, parcels would grow with the square of the shards and end up
+holding one record each. Addresses are therefore read as digits, and each hop settles one of them,
+as in a butterfly network. At every stop lies about as much as one shard has sent.
+"""
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+from itertools import count
+
 import numpy as np
 import pyarrow as pa
 import zstandard
+from pyspark.sql import DataFrame, GroupedData
 
 from lotcheck.llm.arrays import runs
 
 PARCELS = "address long, parcel binary"
+MAX_FAN_OUT = 512
 
 
-def pack(records: np.ndarray, addresses: np.ndarray) -> pa.Table:
-    """Bundle the rows of an int64 matrix by address.
+@dataclass(frozen=True)
+class Post:
+    """Carries records between shards in ``hops``, with ``fan_out`` parcels per sender and hop."""
 
-    Bytes of equal significance are stored together, so the unused ones cost next to nothing.
-    """
-    order = np.argsort(addresses, kind="stable")
-    starts, counts = runs(addresses[order])
-    compressor = zstandard.ZstdCompressor(level=1)
-    parcels = [
-        compressor.compress(records[order[start : start + count]].view(np.uint8).T.tobytes())
-        for start, count in zip(starts, counts)
-    ]
-    return pa.table({"address": addresses[order[starts]], "parcel": pa.array(parcels, pa.binary())})
+    fan_out: int
+    hops: int
+
+    @classmethod
+    def between(cls, shards: int, max_fan_out: int = MAX_FAN_OUT) -> Post:
+        hops = next(n for n in count(1) if max_fan_out**n >= shards)
+        return cls(next(n for n in count(1) if n**hops >= shards), hops)
+
+    def send(
+        self, records: np.ndarray, addresses: np.ndarray, sender: int, hop: int = 1
+    ) -> pa.Table:
+        """Bundle the rows of an int64 matrix by their next stop, with their address if need be."""
+        unsettled = self.fan_out ** (self.hops - hop)
+        if hop < self.hops:
+            records = np.column_stack((records, addresses))
+        return _pack(records, addresses - addresses % unsettled + sender % unsettled)
+
+    def deliver(self, parcels: DataFrame, fields: int) -> GroupedData:
+        """The parcels that were sent, grouped by their final ``address``."""
+        for hop in range(2, self.hops + 1):
+            parcels = self._forwarded(parcels, fields, hop)
+        return parcels.groupBy("address")
+
+    def _forwarded(self, parcels: DataFrame, fields: int, hop: int) -> DataFrame:
+        def forward(got: pa.Table) -> pa.Table:
+            records = unpack(got, fields + 1)
+            return self.send(records[:, :-1], records[:, -1], got["address"][0].as_py(), hop)
+
+        return parcels.groupBy("address").applyInArrow(forward, PARCELS)
 
 
 def unpack(parcels: pa.Table, fields: int) -> np.ndarray:
@@ -32,3 +62,15 @@ def unpack(parcels: pa.Table, fields: int) -> np.ndarray:
     opened = [b"", *map(decompressor.decompress, parcels["parcel"].to_pylist())]
     planes = np.hstack([np.frombuffer(data, np.uint8).reshape(8 * fields, -1) for data in opened])
     return np.ascontiguousarray(planes.T).view(np.int64)
+
+
+def _pack(records: np.ndarray, addresses: np.ndarray) -> pa.Table:
+    """Bytes of equal significance are stored together, so the unused ones cost next to nothing."""
+    order = np.argsort(addresses, kind="stable")
+    starts, sizes = runs(addresses[order])
+    compressor = zstandard.ZstdCompressor(level=1)
+    parcels = [
+        compressor.compress(records[order[start : start + size]].view(np.uint8).T.tobytes())
+        for start, size in zip(starts, sizes)
+    ]
+    return pa.table({"address": addresses[order[starts]], "parcel": pa.array(parcels, pa.binary())})

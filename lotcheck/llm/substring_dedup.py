@@ -41,7 +41,7 @@ from lotcheck.llm.arrays import (
     runs,
     scramble,
 )
-from lotcheck.llm.parcels import PARCELS, pack, unpack
+from lotcheck.llm.parcels import MAX_FAN_OUT, PARCELS, Post, unpack
 from lotcheck.llm.rows import ROW, unwrapped, wrapped
 from lotcheck.llm.suffix_array import suffix_arrays
 from lotcheck.operators.frames import aggregate, stack
@@ -56,13 +56,16 @@ _PIECES_PER_SALT = 64
 _PLACE = "doc_id long, version long, start long"
 
 
-def remove_repeats(docs: DataFrame, min_bytes: int = 50, shard_bytes: int = 8 << 20) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, min_bytes: int = 50, shard_bytes: int = 8 << 20, max_fan_out: int = MAX_FAN_OUT
+) -> DataFrame:
     """Cut from each ``text`` every string of ``min_bytes`` that a smaller ``doc_id`` also has.
 
     Texts are UTF-8 bytes and are judged as they came in; a match never crosses documents. Each
     input row comes back with ``removed_spans``, the maximal removed runs as (``start``, ``end``)
     byte offsets, and ``kept``, the remaining bytes, which may end inside a character. Input
-    columns of these names are replaced. A task holds about ``shard_bytes`` of text, or one text.
+    columns of these names are replaced. A task holds about ``shard_bytes`` of text, or one text,
+    and writes to at most ``max_fan_out`` others; neither affects the result.
 
     A null text is empty, and a very long one is searched whole. Rows with the same ``doc_id`` take
     nothing from each other, and a row without one neither loses nor takes anything. An empty table
@@ -75,7 +78,8 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 50, shard_bytes: int = 8 <<
     undecided = rows.dropna(subset="doc_id").selectExpr("doc_id", "version", "0L AS start", data)
     repeats = [undecided.selectExpr("doc_id", "version", "start", "start AS end").limit(0)]
     while size := aggregate(undecided, size="sum(length(data))").first().size:
-        search = _Search.plan(docs.sparkSession, min_bytes, size, shard_bytes, attempt=len(repeats))
+        limits = shard_bytes, max_fan_out
+        search = _Search.plan(docs.sparkSession, min_bytes, size, *limits, attempt=len(repeats))
         found = materialize(search.run(undecided))
         repeats.append(found.where("data IS NULL").drop("data"))
         undecided = found.where("data IS NOT NULL").drop("end")
@@ -129,21 +133,30 @@ class _Search:
     anchor_bits: int
     seed: int
     shards: int
+    post: Post
     max_salts: int
 
     @classmethod
     def plan(
-        cls, spark: SparkSession, window: int, size: int, shard_bytes: int, attempt: int
+        cls,
+        spark: SparkSession,
+        window: int,
+        size: int,
+        shard_bytes: int,
+        max_fan_out: int,
+        attempt: int,
     ) -> _Search:
         """Short hashes keep the first pass small. Later ones have far more anchors per byte."""
         first = attempt == 1
         shards = ceil(size / shard_bytes * (1 if first else 8))
+        shards = max(shards, spark.sparkContext.defaultParallelism)
         return cls(
             window=window,
             anchor_bytes=max(8, window // 2 - 1) if first else window,
             anchor_bits=min(62, size.bit_length() + 10) if first else 62,
             seed=attempt,
-            shards=max(shards, spark.sparkContext.defaultParallelism),
+            shards=shards,
+            post=Post.between(shards, max_fan_out),
             max_salts=int(spark.conf.get("spark.sql.shuffle.partitions")),
         )
 
@@ -152,8 +165,8 @@ class _Search:
         shard = F.pmod(F.xxhash64("doc_id", "version", "start"), F.lit(self.shards))
         shards = texts.withColumn("shard", shard).groupBy("shard")
         anchors = shards.applyInArrow(lambda texts: self._count_anchors(texts), PARCELS)
-        homes = anchors.groupBy("address").applyInArrow(lambda got: self._find_homes(got), PARCELS)
-        pieces = shards.cogroup(homes.groupBy("address")).applyInArrow(
+        homes = self.post.deliver(anchors, 6).applyInArrow(lambda got: self._homes(got), PARCELS)
+        pieces = shards.cogroup(self.post.deliver(homes, 4)).applyInArrow(
             lambda texts, got: self._cut_pieces(texts, got),
             f"home long, salts long, original boolean, {_PLACE}, data binary",
         )
@@ -210,11 +223,12 @@ class _Search:
         once = np.ones_like(doc_id)
         seen = np.column_stack((found.anchor, doc_id, found.start // _HOME_BYTES, once, 0 * once))
         records, _, _ = _combined(seen)
-        sender = np.full(len(records), texts["shard"][0].as_py())
+        shard = texts["shard"][0].as_py()
         addresses = records[:, 0] // ((1 << self.anchor_bits) // self.shards + 1)
-        return pack(np.column_stack((records, sender)), addresses)
+        signed = np.column_stack((records, np.full(len(records), shard)))
+        return self.post.send(signed, addresses, shard)
 
-    def _find_homes(self, parcels: pa.Table) -> pa.Table:
+    def _homes(self, parcels: pa.Table) -> pa.Table:
         """Tell each shard the home and the number of salts of the anchors that documents share."""
         seen = unpack(parcels, 6)
         records, order, senders = _combined(seen)
@@ -223,7 +237,8 @@ class _Search:
         records[:, 3] = np.minimum(8**magnitude, self.max_salts)
         shared = records[:, 4] > 0
         answers = records[shared, :4].repeat(senders[shared], axis=0)
-        return pack(answers, seen[order[shared.repeat(senders)], 5])
+        askers = seen[order[shared.repeat(senders)], 5]
+        return self.post.send(answers, askers, parcels["address"][0].as_py())
 
     def _cut_pieces(self, texts: pa.Table, parcels: pa.Table) -> pa.Table:
         """The text of the shared anchors' windows, with neighbours of one home in one piece."""

@@ -9,6 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from lotcheck.llm.arrays import offsets_of
+from lotcheck.llm.parcels import MAX_FAN_OUT, Post
 from lotcheck.llm.substring_dedup import remove_repeats
 from lotcheck.llm.suffix_array import suffix_arrays
 from tests.compare import assert_same_rows
@@ -67,6 +68,20 @@ def test_repeats_match_brute_force_with_popular_passages_and_odd_rows(spread):
     assert_clashes_survive(found)
 
 
+@pytest.mark.parametrize("shards", [100, 130_000, 13_000_000])
+def test_a_shard_sends_a_bounded_number_of_parcels_however_large_the_corpus(shards):
+    addresses = np.random.default_rng(3).integers(0, shards, 200_000)
+    parcels = Post.between(shards).send(addresses[:, None], addresses, sender=7)
+    assert len(parcels) <= MAX_FAN_OUT
+
+
+def test_anchors_that_travel_in_several_hops_give_the_same_result(spark):
+    rng = Random(4)
+    rows = list(enumerate(edited(rng, text, 2) for text in [prose(rng, 60) for _ in range(20)] * 3))
+    found = remove_repeats(table(spark, rows), shard_bytes=2000, max_fan_out=3).collect()
+    assert_same_rows(results(found), brute_force(rows, 50))
+
+
 def test_another_length_and_retried_tasks(spark):
     rng = Random(2)
     rows = [(doc_id, "".join(rng.choices("abc", k=90))) for doc_id in range(30)]
