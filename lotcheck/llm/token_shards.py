@@ -46,7 +46,7 @@ def write_token_shards(
 
     A shard holds about ``shard_bytes`` of text, and a frame ``frame_bytes`` of ids or one longer
     document. ``folder`` must have no manifest yet, and be on a file system that executors reach
-    through PyArrow: a shared mount, HDFS, S3 or GCS.
+    through PyArrow: a shared mount, HDFS, S3 or GCS. Any other is refused before work starts.
 
     A null or empty text is the end id alone, and a very long one is never cut. Every row is
     written: those without an id first, and those with the same id in a fixed order. Other columns
@@ -57,8 +57,8 @@ def write_token_shards(
     if paths.exists(spark, manifest):
         raise FileExistsError(f"{folder} already holds token shards")
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
-    paths.make_folder(spark, folder)
     writer = _ShardWriter(_address(spark, folder), definition, end_id, frame_bytes)
+    paths.make_folder(spark, folder)
 
     limit_batches(spark)
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
@@ -94,7 +94,12 @@ def read_token_shards(
 
 def _address(spark: SparkSession, folder: str) -> str:
     """The folder as a URI for PyArrow, which would take a bare path for a local one."""
-    return paths.uri(spark, folder).replace("s3a://", "s3://", 1)
+    address = paths.uri(spark, folder).replace("s3a://", "s3://", 1)
+    try:
+        FileSystem.from_uri(address)
+    except (OSError, pa.ArrowException) as error:
+        raise ValueError(f"token shards need a folder that PyArrow can open: {folder}") from error
+    return address
 
 
 @dataclass(frozen=True)

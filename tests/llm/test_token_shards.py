@@ -17,6 +17,7 @@ from lotcheck.llm.token_shards import read_token_shards, write_token_shards
 from lotcheck.llm.tokenizing import Encoder
 from tests.compare import assert_same_rows
 from tests.llm.corpus import prose, table, with_clashes
+from tests.samples import mounted
 
 PARTS = [*"aZ.,!'sS9 \n\t\x1c\x85\xa0 \0éÉİΣß́̌J東🌱", "<|endoftext|>", "'ll", "the"]
 DOCUMENTS = [(n, np.arange(n, 30 * n + 1, dtype="<u2").tobytes()) for n in range(20)]
@@ -93,3 +94,10 @@ def test_an_empty_table_gives_no_shard(spark, tmp_path, tokenizer_dir):
     vocabulary = str(tokenizer_dir / "word_bpe_49k.json")
     assert write_token_shards(table(spark, []), str(tmp_path), vocabulary, 2).isEmpty()
     assert read_token_shards(spark, str(tmp_path)).isEmpty()
+
+
+def test_a_folder_that_tasks_could_not_open_is_refused_at_once(spark, tokenizer_dir, tmp_path):
+    docs, vocabulary = table(spark, [(1, "text")]), str(tokenizer_dir / "word_bpe_49k.json")
+    with pytest.raises(ValueError, match="PyArrow can open"):
+        write_token_shards(docs, mounted(tmp_path / "tokens"), vocabulary, end_id=2)
+    assert not (tmp_path / "tokens").exists()
