@@ -9,7 +9,8 @@ by its estimated similarity, then confirmed exactly. A tile gives fewer links th
    settles nearly all buckets and costs one shuffle of the candidates' texts.
 2. A bucket is still open if its members lie in several tiles and in several components. Those
    outside its main component then meet all other members, block by block. Where the outsiders are
-   many, as when they only share a popular passage, an exact bound first removes the hopeless ones.
+   many, as when they only share a popular passage or a template, exact bounds on their rarest
+   shingles first rule out the hopeless documents and pairs.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -49,6 +51,8 @@ from lotcheck.scratch import materialize
 
 # What a document weighs in a tile: its shingles and its registers.
 _WEIGHT = "n_shingles + 256"
+# A first tile compares its rows with each other, so a large group of short texts gets many.
+_FIRST_TILE_ROWS = 64
 
 
 @dataclass(frozen=True)
@@ -162,10 +166,11 @@ def _placed(members: DataFrame, similarity: Similarity) -> DataFrame:
         members, ["doc_id"], hub="min(first)", mates="sum(size)", n_shingles="max(n_shingles)"
     )
     docs = materialize(docs)
+    by_weight = f"sum({_WEIGHT}) / {similarity.block_shingles}"
     hubs = aggregate(
         docs,
         ["hub"],
-        blocks=f"least(count(*), ceil(sum({_WEIGHT}) / {similarity.block_shingles}))",
+        blocks=f"least(count(*), ceil(greatest({by_weight}, count(*) / {_FIRST_TILE_ROWS})))",
         centre="max_by(doc_id, (mates, doc_id))",
     )
     return lookup_join(docs, hubs, ["hub"], "inner").withColumn(
@@ -209,12 +214,14 @@ def _open_neighbourhoods(members: DataFrame, candidates: DataFrame, roots: DataF
 def _without_loners(unsettled: DataFrame, tasks: _Tasks) -> DataFrame:
     """Where outsiders fill several blocks, drop members that cannot reach the threshold.
 
-    A link needs that share of a document's shingles to occur in another component.
+    A link at a threshold ``t`` needs that share of a document's shingles to occur in another
+    component, and of the smaller document even ``2t / (1 + t)``. One that has as many ``is_core``.
+    Pages that differ by their own words in one template, just under the threshold, have not.
     """
     outsiders = aggregate(unsettled.where("component <> main"), ["main"], weight=f"sum({_WEIGHT})")
     crowded = materialize(outsiders.where(f"weight > {tasks.similarity.block_shingles}"))
     if crowded.isEmpty():
-        return unsettled
+        return unsettled.withColumn("is_core", F.lit(True))
     rows = unsettled.withColumn("version", F.xxhash64("text"))
     shingles = lookup_join(rows, crowded, ["main"], "left_semi").mapInArrow(
         tasks.list_shingles, "main long, component long, version long, shingles array<long>"
@@ -227,29 +234,35 @@ def _without_loners(unsettled: DataFrame, tasks: _Tasks) -> DataFrame:
         shared="count_if(shared)",
         size="count(*)",
     )
-    least = tasks.threshold
-    loners = counts.where(f"{least.denominator} * shared < {least.numerator} * size")
-    return materialize(rows.join(loners, ["main", "version"], "left_anti"))
+    part, whole = tasks.threshold.as_integer_ratio()
+    judged = rows.join(counts, ["main", "version"], "left")
+    hopeful = judged.where(f"({whole} * shared < {part} * size) IS NOT TRUE")
+    is_core = f"({whole + part} * shared < {2 * part} * size) IS NOT TRUE AS is_core"
+    return materialize(hopeful.selectExpr(*unsettled.columns, is_core))
 
 
 def _block_tiles(unsettled: DataFrame, similarity: Similarity) -> DataFrame:
-    """Tiles that set each block of outsiders against itself and against every other block.
+    """Tiles in which every two members meet of which one is an outsider and one ``is_core``.
 
-    The main component's members have blocks of their own, unless everything fits into one.
+    Each kind of member has blocks of its own, unless everything fits into one. The kinds are other
+    outsiders, core outsiders, core members of the main component, and its others. In that order,
+    the blocks that a kind must meet are consecutive.
     """
     limit = similarity.block_shingles
+    weight = f"least({_WEIGHT}, {limit})"
+    kind = "IF(component = main, 3 - int(is_core), int(is_core))"
+    kinds = unsettled.selectExpr("*", f"{kind} AS kind")
+    blocks = [f"ceil(sum(IF(kind = {n}, {weight}, 0)) / {limit})" for n in range(4)]
     sizes = aggregate(
-        unsettled,
+        kinds,
         ["main"],
-        outer=f"ceil(sum(IF(component <> main, least({_WEIGHT}, {limit}), 0)) / {limit})",
-        inner=f"ceil(sum(IF(component = main, least({_WEIGHT}, {limit}), 0)) / {limit})",
+        starts=f"array(0L, {', '.join(accumulate(blocks, '{} + {}'.format))})",
         fits=f"sum({_WEIGHT}) <= {limit}",
     )
-    block = """CASE WHEN fits THEN 0
-        WHEN component = main THEN `outer` + pmod(xxhash64(doc_id), `inner`)
-        ELSE pmod(xxhash64(doc_id), `outer`) END"""
-    partners = "sequence(0L, `outer` - 1 + IF(fits OR component = main, 0, `inner`))"
-    dealt = lookup_join(unsettled, sizes.where("`outer` > 0"), ["main"], "inner")
+    block = "IF(fits, 0, starts[kind] + pmod(xxhash64(doc_id), starts[kind + 1] - starts[kind]))"
+    first, end = "starts[array(1, 0, 0, 1)[kind]]", "starts[array(3, 4, 2, 2)[kind]]"
+    partners = f"IF(fits, array(0L), IF({first} < {end}, sequence({first}, {end} - 1), NULL))"
+    dealt = lookup_join(kinds, sizes.where("starts[2] > 0"), ["main"], "inner")
     return dealt.selectExpr("*", f"{block} AS block", f"explode({partners}) AS partner").selectExpr(
         "xxhash64(main, least(block, partner), greatest(block, partner)) AS tile",
         "block",

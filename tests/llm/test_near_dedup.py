@@ -6,7 +6,7 @@ from random import Random
 import numpy as np
 import pytest
 
-from lotcheck.llm import hyperminhash
+from lotcheck.llm import hyperminhash, near_dedup
 from lotcheck.llm.arrays import offsets_of, scramble
 from lotcheck.llm.near_dedup import Similarity, drop_near_duplicates, near_duplicate_groups
 from tests.compare import assert_same_rows
@@ -75,6 +75,25 @@ def test_groups_match_brute_force_when_buckets_span_many_tiles(spread):
     assert_same_rows(groups, brute_force(rows, 3, 85))
 
 
+def test_twice_the_templated_pages_take_about_twice_the_work(spark, monkeypatch):
+    rng, block_tiles, tile_rows = Random(3), near_dedup._block_tiles, []
+
+    def counted(*arguments):
+        tiles = block_tiles(*arguments)
+        tile_rows.append(tiles.count())
+        return tiles
+
+    monkeypatch.setattr(near_dedup, "_block_tiles", counted)
+    template = prose(rng, 100)
+    for pages in (150, 300):
+        # Pages share 98 of 118 shingles, just too few, except that the last two are linked.
+        rows = [(n, template + "".join(f" {n}-{k}" for k in range(10))) for n in range(pages)]
+        rows.append((pages, rows[-1][1] + " more"))
+        groups = near_duplicate_groups(table(spark, rows), Similarity(3, 0.85, block_shingles=5000))
+        assert_same_rows(groups, brute_force(rows, 3, 85))
+    assert tile_rows[1] <= 2.3 * tile_rows[0]
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     rng = Random(2)
     text = prose(rng, 200)
