@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from lotcheck.llm.vector_lists import advance, compare_with_all, introduce, merge_offers
 from lotcheck.operators.frames import aggregate, named
-from lotcheck.scratch import materialize
+from lotcheck.scratch import Passes, materialize
 
 log = logging.getLogger(__name__)
 
@@ -109,10 +109,11 @@ def build_graph(
     if vectors.count < 2:
         return NeighbourGraph(vectors, degree, _with_circles(unlinked, degree))
 
-    nodes = _improved(vectors, unlinked, circles, degree)
+    passes = Passes()
+    nodes = passes.store(_improved(vectors, unlinked, circles, degree))
     total, best_gain = _total_score(nodes), 0.0
     for _ in range(max_passes):
-        nodes = _improved(vectors, nodes, nodes, degree)
+        nodes = passes.store(_improved(vectors, nodes, nodes, degree))
         gain = _total_score(nodes) - total
         total, best_gain = total + gain, max(best_gain, gain)
         if gain <= max(min_gain * best_gain, 1e-9 * abs(total)):
@@ -133,16 +134,16 @@ def find_neighbours(
     """The rows of :func:`search_graph`, with at least ``min_recall`` of the true neighbours.
 
     The beam is doubled until ``max_probes`` queries, chosen by hash, reach that recall. If they
-    stand for other queries too, they must exceed it by three standard errors. Once the beam would
-    pass ``max_beam``, or its circles hold as many nodes as the table, :func:`search_exactly`
-    answers all queries instead.
+    stand for other queries too, they must exceed it by three standard errors. If no beam up to
+    ``max_beam`` does, :func:`search_exactly` answers all queries instead. The further column
+    ``method`` says which way it was: ``graph`` or ``exact``.
     """
     vectors, probes, needed = graph.vectors, queries, min_recall
     if queries.count > max_probes:
         probes = Vectors(materialize(_probes(queries, max_probes)), max_probes, queries.width)
         needed += 3 * sqrt(min_recall * (1 - min_recall) / max_probes)
     beam = max(beam, k)
-    widest = max(beam, min(max_beam, vectors.count // (2 * graph.degree + 1)))
+    widest = max(beam, max_beam)
     while beam <= widest and needed < 1:
         found = search_graph(graph, probes, k, beam, same_ids)
         recall = measure_recall(found, vectors, probes, k, same_ids, max_probes)
@@ -150,10 +151,11 @@ def find_neighbours(
         if recall >= needed:
             rows = queries.rows.join(probes.rows, "vec_id", "left_anti")
             others = Vectors(rows, queries.count - probes.count, queries.width)
-            return found.union(search_graph(graph, others, k, beam, same_ids))
+            found = found.union(search_graph(graph, others, k, beam, same_ids))
+            return found.withColumn("method", F.lit("graph"))
         beam *= 2
     log.info("no beam reaches a recall of %.4f, so all vectors are compared", needed)
-    return search_exactly(vectors, queries, k, same_ids)
+    return search_exactly(vectors, queries, k, same_ids).withColumn("method", F.lit("exact"))
 
 
 def search_graph(
@@ -180,16 +182,18 @@ def search_graph(
     hop = partial(advance, width=vectors.width, beam=beam)
     schema = f"query_id long, own_id long, query array<double>, frontier array<long>, {_LISTS}"
     done, visits = active.limit(0), queries.count * (len(entries) + 1)
+    hops = Passes()
     while visits:
         visited = active.selectExpr("query_id", "explode(frontier) AS vec_id")
         members = "array_distinct(flatten(collect_list(members)))"
         reached = aggregate(visited.join(circles, "vec_id"), ["query_id"], members=members)
-        lists = materialize(active.join(reached, "query_id"))
+        lists = hops.store(active.join(reached, "query_id"))
         met = vectors.meet(lists, "query_id", visits * (2 * graph.degree + 1), hop, schema)
         beams = materialize(met)
         active = beams.where("size(frontier) > 0")
         done = done.unionByName(beams.where("size(frontier) = 0"))
         visits = aggregate(active, visits="sum(size(frontier))").first().visits
+    hops.release()
     return _ranked(done, k)
 
 
@@ -275,7 +279,7 @@ def _improved(vectors: Vectors, nodes: DataFrame, circles: DataFrame, degree: in
         f"vec_id long, {_LISTS}",
     )
     best = _best_offers(offers.union(nodes.select(*offers.columns)), degree)
-    return materialize(_with_circles(best, degree))
+    return _with_circles(best, degree)
 
 
 def _best_offers(offers: DataFrame, count: int) -> DataFrame:

@@ -75,13 +75,16 @@ def test_a_narrow_beam_is_widened_until_recall_is_enough(spread, graph, monkeypa
     found = find_neighbours(graph, asked, k=10, beam=10, same_ids=False, max_probes=180)
     assert recall(found, queries, own_rows=False) >= 0.9
     assert beams[:2] == [10, 20] and beams[-1] == beams[-2]
+    assert {row.method for row in found.collect()} == {"graph"}
 
 
-def test_a_graph_that_leads_nowhere_gives_way_to_the_exact_scan(spread):
+def test_a_graph_that_leads_nowhere_gives_way_to_the_exact_scan(spread, caplog):
     indexed, queries = vectors(spread, enumerate(POINTS)), {n: POINTS[n] for n in (0, 7, 2500)}
     unlinked = NeighbourGraph(indexed, 12, indexed.rows.selectExpr("*", "array(vec_id) AS members"))
-    found = find_neighbours(unlinked, vectors(spread, queries.items()), k=10)
+    with caplog.at_level("INFO", neighbours.__name__):
+        found = find_neighbours(unlinked, vectors(spread, queries.items()), k=10, max_beam=512)
     assert recall(found, queries, own_rows=True) == 1
+    assert "a beam of 512" in caplog.text and found.first().method == "exact"
 
 
 def test_the_search_goes_on_through_nodes_that_are_not_among_the_first(spark, monkeypatch):
