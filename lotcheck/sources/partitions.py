@@ -58,12 +58,7 @@ class PartitionedTable:
 
     def replace(self, rows: DataFrame) -> int:
         """Replace the whole table, and count the rows written."""
-        with self.store.replacing(self.name) as staged:
-            written = self._write(self.labelled(rows), staged)
-            if not written:
-                empty = no_rows(self.store.spark, self.schema)
-                empty.write.parquet(staged.folder, mode="append")
-        return written
+        return self._replace(self._balanced(self.labelled(rows)))
 
     def replace_partitions(self, rows: DataFrame, values: Collection[str]) -> int:
         """Give these partitions the rows that belong to them, and count the rows written.
@@ -77,22 +72,18 @@ class PartitionedTable:
         if not values:
             return 0
         with self.store.subfolder(_PENDING).replacing(self.name) as staged:
-            written = self._write(chosen, staged)
+            written = self._write(self._balanced(chosen), staged)
             for value in set(values) - self._partitions_in(staged):
                 paths.make_folder(staged.spark, staged.path(f"{self.column}={value}"))
         self._swap_in_pending()
         return written
 
-    def prepare_to_append(self) -> None:
-        """Split up a table that has rows but no folders. Spark would not read both together."""
-        if not self.partitions() and self.store.exists(self.name) and not self.read().isEmpty():
-            self.replace(self.read())
-
     def append(self, rows: DataFrame) -> None:
-        """Add rows in new files, without a shuffle, to a table that has been prepared for it."""
-        if not self.store.exists(self.name):
-            self.store.replace(self.name, no_rows(self.store.spark, self.schema))
-        self.store.append(self.name, self.labelled(rows), self.column)
+        """Add rows in new files, without a shuffle."""
+        if self.partitions():
+            self.store.append(self.name, self.labelled(rows), self.column)
+        else:
+            self._replace(self.labelled(rows).unionByName(self.read_or_empty()))
 
     @property
     def _folder(self) -> Store:
@@ -102,9 +93,19 @@ class PartitionedTable:
         prefix = f"{self.column}="
         return {name.removeprefix(prefix) for name in folder.names() if name.startswith(prefix)}
 
+    def _balanced(self, rows: DataFrame) -> DataFrame:
+        """This gives a large partition many tasks, and spares a small one many tiny files."""
+        return rows.hint("rebalance", self.column)
+
+    def _replace(self, rows: DataFrame) -> int:
+        with self.store.replacing(self.name) as staged:
+            written = self._write(rows, staged)
+            if not written:
+                no_rows(staged.spark, self.schema).write.parquet(staged.folder, mode="append")
+        return written
+
     def _write(self, rows: DataFrame, target: Store) -> int:
-        """Rebalancing gives a large partition many tasks, and spares a small one tiny files."""
-        rows, seen = observed(rows.hint("rebalance", self.column), written="count(*)")
+        rows, seen = observed(rows, written="count(*)")
         rows.write.parquet(target.folder, partitionBy=self.column)
         return seen.get["written"]
 

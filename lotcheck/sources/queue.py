@@ -54,7 +54,6 @@ class ReviewQueue:
         With ``skip_queued``, findings whose key another run has queued are left out. Repeating a
         run adds only what its earlier attempts did not get to store, and gives the same count.
         """
-        self._table.prepare_to_append()
         queue, own = self._table.read_or_empty(), _added_by(job, run_times)
         entries, stored = review.as_queue_entries(findings, job), queue.where(own).select(*_FINDING)
         if skip_queued:
