@@ -12,10 +12,11 @@ from lotcheck.session import run_together
 from lotcheck.sheets import BAGS, BATCHES, SCANS
 from lotcheck.sources.store import Store
 from lotcheck.sources.tables import read_sheets
-from lotcheck.streaming.landing import ACCUMULATED, BATCH_BYTES, accumulate, read_landing
+from lotcheck.streaming.landing import BATCH_BYTES, accumulate, read_landing
 from lotcheck.streaming.reconciliation import batch_balances, reconcile_batches
 from lotcheck.streaming.scans import check_scans, scan_tallies, suspect_bags
 
+PARENTS = "parents"
 FIRST_STATUSES = "FIRST_STATUSES"
 
 _LINK = ["link", "parent_id"]
@@ -35,12 +36,12 @@ def reconcile_links(
 ) -> DataFrame:
     """Take the newly landed batches, bags and scans, and return the state of every link.
 
-    Batches and bags first join the stored sheets. The streams then judge their new rows, and judge
-    earlier ones again if a parent has come. ``first_status`` is what the first call to see a link
-    made of it, which shows how many alarms were only a matter of waiting.
+    Batches and bags first join the sheets stored under ``parents``. The streams then judge their
+    new rows, and judge earlier ones again if a parent has come. ``first_status`` is what the first
+    call to see a link made of it, which shows how many alarms were only a matter of waiting.
     """
     store = Store(spark, output_folder)
-    parents = accumulate(landing_folder, store.subfolder(ACCUMULATED), (BATCHES, BAGS))
+    parents = accumulate(landing_folder, store.subfolder(PARENTS), (BATCHES, BAGS))
     bags, scans = (read_landing(spark, landing_folder, s, batch_bytes) for s in (BAGS, SCANS))
     run_together(
         spark,
@@ -67,7 +68,7 @@ def link_statuses(store: Store) -> DataFrame:
         )
     )
     weight = {"produced": PRODUCED_BAG.last(BAGS["weight"].value)}
-    produced = facts_by_key(read_sheets(store.subfolder(ACCUMULATED), [BAGS]), ["bag_id"], weight)
+    produced = facts_by_key(read_sheets(store.subfolder(PARENTS), [BAGS]), ["bag_id"], weight)
     scanned = aggregate(scan_tallies(store).read(), ["bag_id"], child_rows="sum(scans)")
     suspects = suspect_bags(store).read()
     judged = scanned.join(produced, "bag_id", "left").join(suspects, "bag_id", "left")
