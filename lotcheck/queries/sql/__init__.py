@@ -1,7 +1,8 @@
 """What each query returns, stated in plain DuckDB SQL as a cross-check of the Spark plans.
 
 A file is named for what it computes. It may select from the input tables and from other files by
-their names, and may call the cell readings below. Columns of free text or elapsed time are left
+their names, and may call the cell readings below. ``as_of(name, 'date')`` is what a file gives on
+that run date, with the rows that had landed by then. Columns of free text or elapsed time are left
 out.
 """
 
@@ -10,6 +11,8 @@ from __future__ import annotations
 import re
 from pathlib import Path
 
+from lotcheck.sheets import SHEET_NAMES
+
 _FOLDER = Path(__file__).parent
 
 _STRIPPED = r"regexp_replace(@, '^[ \t\n\v\f\r]+|[ \t\n\v\f\r]+$', '', 'g')"
@@ -48,12 +51,19 @@ def statement(name: str, **replacements: str) -> str:
         for source in re.findall(r"\b(?:FROM|JOIN) (\w+)", text):
             if source in known - {step, *steps}:
                 include(source)
-        steps[step] = re.sub(
+        text = re.sub(
             rf"\b({'|'.join(READINGS)})\(([\w.]+)\)",
             lambda call: READINGS[call[1]].replace("@", call[2]),
             text,
         )
+        steps[step] = re.sub(r"as_of\((\w+), '(.+?)'\)", lambda call: _as_of(*call.groups()), text)
 
     include(name)
     definitions = ",\n".join(f"{step} AS (\n{text})" for step, text in steps.items())
     return f"WITH {definitions}\nSELECT * FROM {name}"
+
+
+def _as_of(name: str, day: str) -> str:
+    settings = f"SELECT * REPLACE (DATE '{day}' AS run_date) FROM ({statement('settings')})"
+    landed = (f"{s} AS (FROM main.{s} WHERE landed_at::DATE <= '{day}')" for s in SHEET_NAMES)
+    return f"(WITH {', '.join(landed)}\nFROM ({statement(name, settings=settings)}))"
