@@ -9,6 +9,9 @@ Stages work on whole texts, pass other columns on untouched whatever their names
 table into an empty one. A null or wordless text is rejected by the quality filter, is nobody's
 duplicate, leaks nothing, is never drawn into the mix, and would be written as the end id alone.
 Near-duplicate removal leaves one of any repeated rows; the other stages treat each as a document.
+A quality score right on the threshold passes, the smallest id of equal texts stays, and rows that
+tie in the mix or in the shards are ordered by their content. If no document has a label, the
+quality filter warns and rejects only the wordless texts.
 """
 
 from __future__ import annotations
