@@ -158,6 +158,13 @@ def test_phrase_collocations(result, given):
     assert_same_rows(result, [r for r in test_collocations.brute_force(docs) if r[1] <= 2000])
 
 
+def test_the_pipeline_leaves_no_near_copy_that_reaches_its_threshold(spark, data_dir, texts):
+    docs = queries.read_table(spark, data_dir, "documents")
+    kept = corpus_pipeline.remove_near_duplicates(spark, docs, data_dir).select("doc_id")
+    groups = test_near_dedup.brute_force(texts.items(), 5, 80)
+    assert_same_rows(kept, [(doc_id,) for doc_id, *_, is_kept in groups if is_kept])
+
+
 def test_every_stage_of_the_pipeline_takes_effect(spark, data_dir, texts, given, tmp_path):
     written = corpus_pipeline.run(spark, data_dir, str(tmp_path)).collect()
     copies = Counter(row.doc_id for row in written)

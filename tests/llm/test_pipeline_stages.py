@@ -50,3 +50,12 @@ def test_a_stage_keeps_the_right_rows(spark, data_dir, name, rows):
     result = dict(STAGES)[name](spark, docs, data_dir)
     assert name == "token_output" or result.dtypes == docs.dtypes
     assert_same_rows(result.select("doc_id"), [(doc_id,) for doc_id in KEPT[name] if rows])
+
+
+@pytest.mark.parametrize("name", ["near_dedup", "source_mixing", "token_output"])
+def test_tied_rows_fare_alike_in_any_order(spark, data_dir, name):
+    rows = [(1, f"tied {n}", "ab"[n % 2]) for n in range(12)]
+    types = {"doc_id": "int64", "text": "string", "source": "string"}
+    orders = table(spark, rows, **types), table(spark, rows[::-1], **types)
+    results = (dict(STAGES)[name](spark, docs, data_dir) for docs in orders)
+    assert_same_rows(*results)
