@@ -62,7 +62,7 @@ class Similarity:
     Words are separated by ASCII white space, with A to Z lower-cased. A text of fewer than
     ``shingle_words`` words is one shingle. Banding overlooks a pair right at the threshold with
     probability ``miss_rate``, and closer pairs far more rarely. A tile holds one or two blocks of
-    about ``block_shingles``, which bounds a task's memory and never changes the result.
+    up to ``block_shingles``, which bounds a task's memory and never changes the result.
     """
 
     shingle_words: int = 5
@@ -136,9 +136,13 @@ def _linked(members: DataFrame, texts: DataFrame, tasks: _Tasks) -> DataFrame:
     roots = materialize(_continued(stars, firsts.toDF("node", "parent")))
 
     unsettled = _open_neighbourhoods(members, candidates, roots)
-    if unsettled.isEmpty():
+    weight = aggregate(unsettled, weight=f"sum({_WEIGHT})").first().weight
+    if not weight:
         return roots
-    tiles = _block_tiles(_without_loners(unsettled, tasks), tasks.similarity)
+    # Smaller blocks mean more copies of each text, so they shrink only while tasks would be idle.
+    most = tasks.similarity.block_shingles
+    per_task = weight // int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tiles = _block_tiles(_without_loners(unsettled, tasks), min(max(per_task, most // 8, 1), most))
     return materialize(_continued(roots, connected_components(tasks.links(tiles))))
 
 
@@ -241,14 +245,13 @@ def _without_loners(unsettled: DataFrame, tasks: _Tasks) -> DataFrame:
     return materialize(hopeful.selectExpr(*unsettled.columns, is_core))
 
 
-def _block_tiles(unsettled: DataFrame, similarity: Similarity) -> DataFrame:
+def _block_tiles(unsettled: DataFrame, limit: int) -> DataFrame:
     """Tiles in which every two members meet of which one is an outsider and one ``is_core``.
 
-    Each kind of member has blocks of its own, unless everything fits into one. The kinds are other
-    outsiders, core outsiders, core members of the main component, and its others. In that order,
-    the blocks that a kind must meet are consecutive.
+    Each kind of member has blocks of its own, of about the weight ``limit``, unless everything fits
+    into one. The kinds are other outsiders, core outsiders, core members of the main component, and
+    its others. In that order, the blocks that a kind must meet are consecutive.
     """
-    limit = similarity.block_shingles
     weight = f"least({_WEIGHT}, {limit})"
     kind = "IF(component = main, 3 - int(is_core), int(is_core))"
     kinds = unsettled.selectExpr("*", f"{kind} AS kind")
