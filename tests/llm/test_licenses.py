@@ -11,6 +11,7 @@ from lotcheck.llm.licenses import scan_licenses
 from lotcheck.llm.signatures import Kind, Signature
 from tests.llm.corpus import assert_clashes_survive, table, with_clashes
 
+# Made-up notices, with the labels that they should get. None applies to this code.
 NOTICES = {
     "Released under the MIT License.": ["mit"],
     "// SPDX-License-Identifier: MIT": ["mit"],
