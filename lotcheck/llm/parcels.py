@@ -40,7 +40,7 @@ class Post:
         unsettled = self.fan_out ** (self.hops - hop)
         if hop < self.hops:
             records = np.column_stack((records, addresses))
-        return _pack(records, addresses - addresses % unsettled + sender % unsettled)
+        return pack(records, addresses - addresses % unsettled + sender % unsettled)
 
     def deliver(self, parcels: DataFrame, fields: int) -> GroupedData:
         """The parcels that were sent, grouped by their final ``address``."""
@@ -64,8 +64,11 @@ def unpack(parcels: pa.Table, fields: int) -> np.ndarray:
     return np.ascontiguousarray(planes.T).view(np.int64)
 
 
-def _pack(records: np.ndarray, addresses: np.ndarray) -> pa.Table:
-    """Bytes of equal significance are stored together, so the unused ones cost next to nothing."""
+def pack(records: np.ndarray, addresses: np.ndarray) -> pa.Table:
+    """Bundle the rows of an int64 matrix by address.
+
+    Bytes of equal significance are stored together, so the unused ones cost next to nothing.
+    """
     order = np.argsort(addresses, kind="stable")
     starts, sizes = runs(addresses[order])
     compressor = zstandard.ZstdCompressor(level=1)
