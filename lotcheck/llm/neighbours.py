@@ -2,18 +2,20 @@
 
 After Dong, Charikar and Li, "Efficient K-Nearest Neighbor Graph Construction for Generic Similarity
 Measures" (2011): a neighbour of a neighbour is likely a neighbour. A node's *circle* is the node,
-its neighbours, and the best of those that have it as a neighbour. Each pass joins the circles to
-their members' vectors, compares the members with each other, and keeps every node's best offers.
-Queries then climb the graph greedily, one pair of joins per hop. Every pass and hop is stored, and
-neither the graph nor the vectors need to fit into one task. A fixed beam finds less as a table
-grows, so :func:`find_neighbours` measures the recall, and widens the beam or scans exactly.
+its neighbours, and the best of those that have it as a neighbour. Each pass joins the circles that
+have newcomers to their members' vectors, compares the newcomers with all members, and keeps every
+node's best offers. Queries then climb the graph greedily. In each hop they travel to the shards
+that hold the nodes they have reached, so a candidate costs an id in the shuffle and not a vector.
+Every pass and hop is stored, and neither the graph nor the vectors need to fit into one task. A
+fixed beam finds less as a table grows, so :func:`find_neighbours` measures the recall, and widens
+the beam or scans exactly.
 """
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Callable
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import partial
 from math import ceil, sqrt
 
@@ -21,7 +23,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from lotcheck.llm.vector_lists import advance, compare_with_all, introduce, merge_offers
+from lotcheck.llm.arrays import limit_batches
+from lotcheck.llm.vector_lists import (
+    answer,
+    compare_with_all,
+    introduce,
+    merge_offers,
+    shard_of,
+    split_by_shard,
+)
 from lotcheck.operators.frames import aggregate, named
 from lotcheck.scratch import Passes, materialize
 
@@ -34,6 +44,7 @@ _NUMBERS_PER_TILE = 1 << 21
 _QUERIES_PER_TILE = 1 << 11
 
 _LISTS = "neighbours array<long>, scores array<double>"
+_REQUESTS = "query_id long, query {}, floor double, shard long, members array<long>, load long"
 _IS_USABLE = "exists(vector, x -> x <> 0) AND forall(vector, x -> abs(x) < double('inf'))"
 
 
@@ -59,34 +70,11 @@ class Vectors:
         count, width = aggregate(rows, count="count(*)", width="max(size(vector))").first()
         return cls(rows, count, width or 1)
 
-    def meet(
-        self,
-        lists: DataFrame,
-        key: str,
-        members: int,
-        compute: Callable[[pa.Table, pa.Table], pa.Table],
-        schema: str,
-    ) -> DataFrame:
-        """Call ``compute`` on blocks of the lists, with the rows that their ``members`` name.
-
-        The lists hold at most ``members`` ids in all. Blocks are as large as memory allows, since a
-        block gets each vector only once.
-        """
-        per_member = 1 if self.count * self.width <= _NUMBERS_PER_BLOCK else self.width
-        cores = lists.sparkSession.sparkContext.defaultParallelism
-        blocks = max(ceil(members * per_member / _NUMBERS_PER_BLOCK), cores)
-        numbered = lists.selectExpr("*", f"pmod(xxhash64({key}), {blocks}) AS block")
-        dealt = numbered.repartition(4 * blocks, "block")
-        wanted = dealt.selectExpr("block AS wanted_in", "explode(members) AS vec_id").distinct()
-        sent = wanted.join(self.rows, "vec_id").repartition(4 * blocks, "wanted_in")
-        both = dealt.groupBy("block").cogroup(sent.groupBy("wanted_in"))
-        return both.applyInArrow(lambda some, rows: compute(some, rows), schema)
-
 
 @dataclass(frozen=True)
 class NeighbourGraph:
     """``nodes`` has each ``vec_id`` with its ``neighbours``, their ``scores``, and the ``members``
-    of its circle."""
+    of its circle, of which the first ``n_new`` came in the last pass."""
 
     vectors: Vectors
     degree: int
@@ -104,10 +92,12 @@ def build_graph(
     groups = max(ceil(vectors.count / _FIRST_CIRCLE), 1)
     dealt = vectors.rows.selectExpr("vec_id AS member", "explode(array(0, 1)) AS deal")
     group = F.expr(f"2 * pmod(xxhash64(member, deal), {groups}) + deal").alias("vec_id")
-    circles = materialize(aggregate(dealt, [group], members="sort_array(collect_list(member))"))
+    circles = aggregate(dealt, [group], members="sort_array(collect_list(member))")
+    circles = materialize(circles.withColumn("n_new", F.size("members")))
     unlinked = vectors.rows.select("vec_id").withColumns(_empty_lists())
+    unlinked = unlinked.selectExpr("*", *named(members="array(vec_id)", n_new="0"))
     if vectors.count < 2:
-        return NeighbourGraph(vectors, degree, _with_circles(unlinked, degree))
+        return NeighbourGraph(vectors, degree, unlinked)
 
     passes = Passes()
     nodes = passes.store(_improved(vectors, unlinked, circles, degree))
@@ -170,29 +160,29 @@ def search_graph(
     no rows. The default beam suits vectors without any structure; clustered ones need far less.
     """
     beam, vectors = max(beam, k), graph.vectors
+    limit_batches(vectors.rows.sparkSession)
     circles = graph.nodes.select("vec_id", "members")
     entries = [row.vec_id for row in circles.orderBy(F.xxhash64("vec_id")).take(_ENTRY_POINTS)]
     own_id = F.col("vec_id") if same_ids else F.lit(None).cast("long")
     active = queries.rows.select(
         F.col("vec_id").alias("query_id"),
         own_id.alias("own_id"),
-        F.col("vector").cast("array<double>").alias("query"),
+        F.col("vector").alias("query"),
         F.array(own_id, *map(F.lit, entries)).alias("frontier"),
     ).withColumns(_empty_lists())
-    hop = partial(advance, width=vectors.width, beam=beam)
-    schema = f"query_id long, own_id long, query array<double>, frontier array<long>, {_LISTS}"
-    done, visits = active.limit(0), queries.count * (len(entries) + 1)
-    hops = Passes()
-    while visits:
+    done, climbing, hops = active.limit(0), queries.count > 0, Passes()
+    while climbing:
         visited = active.selectExpr("query_id", "explode(frontier) AS vec_id")
-        members = "array_distinct(flatten(collect_list(members)))"
+        members = "flatten(collect_list(members))"
         reached = aggregate(visited.join(circles, "vec_id"), ["query_id"], members=members)
-        lists = hops.store(active.join(reached, "query_id"))
-        met = vectors.meet(lists, "query_id", visits * (2 * graph.degree + 1), hop, schema)
-        beams = materialize(met)
+        unscored = "array_except(members, array_append(neighbours, own_id))"
+        lists = active.join(reached, "query_id").selectExpr(
+            "query_id", "query", *named(floor=_floor(beam), members=unscored)
+        )
+        beams = materialize(_advanced(active, _scored(lists, vectors, beam, hops), beam))
         active = beams.where("size(frontier) > 0")
         done = done.unionByName(beams.where("size(frontier) = 0"))
-        visits = aggregate(active, visits="sum(size(frontier))").first().visits
+        climbing = not active.isEmpty()
     hops.release()
     return _ranked(done, k)
 
@@ -268,18 +258,95 @@ def _total_score(nodes: DataFrame) -> float:
     return aggregate(nodes.select(F.explode("scores")), total="sum(col)").first().total
 
 
-def _improved(vectors: Vectors, nodes: DataFrame, circles: DataFrame, degree: int) -> DataFrame:
-    """The nodes after one pass. An offer must reach a node's ``floor``, its worst score so far."""
-    floors = nodes.selectExpr("vec_id", f"nvl(get(scores, {degree - 1}), double('-inf')) AS floor")
-    offers = replace(vectors, rows=vectors.rows.join(floors, "vec_id")).meet(
-        circles.selectExpr("vec_id AS centre", "members"),
-        "centre",
-        vectors.count * (2 * degree + 1),
-        partial(introduce, width=vectors.width, degree=degree),
-        f"vec_id long, {_LISTS}",
+def _floor(count: int) -> str:
+    """The score that an offer must reach to enter a list of ``count`` nodes."""
+    return f"nvl(get(scores, {count - 1}), double('-inf'))"
+
+
+def _blocks_for(numbers: int, vectors: Vectors) -> int:
+    """Enough blocks that each fits into a task, and that no core is idle."""
+    cores = vectors.rows.sparkSession.sparkContext.defaultParallelism
+    return max(ceil(numbers / _NUMBERS_PER_BLOCK), cores)
+
+
+def _offers(
+    lists: DataFrame,
+    nodes: DataFrame,
+    blocks: int,
+    compute: Callable[[pa.Table, pa.Table], pa.Table],
+) -> DataFrame:
+    """Call ``compute`` on each ``block`` of the lists, with the nodes ``wanted_in`` it.
+
+    Blocks are numbered from 0, and each has a task of its own. The lists are dealt already.
+    """
+    sent = nodes.repartitionById(blocks, "wanted_in")
+    both = lists.groupBy("block").cogroup(sent.groupBy("wanted_in"))
+    return both.applyInArrow(lambda some, rows: compute(some, rows), f"vec_id long, {_LISTS}")
+
+
+def _scored(lists: DataFrame, vectors: Vectors, beam: int, hops: Passes) -> DataFrame:
+    """The offers to each query from among its ``members``, scored where their vectors lie.
+
+    A shard that is asked more than fits into one block, as that of a hub is, gets as many blocks as
+    its requests fill. Further copies of the vectors thus never outweigh the requests.
+    """
+    shards = _blocks_for(vectors.count * vectors.width, vectors)
+    schema = _REQUESTS.format(lists.schema["query"].dataType.simpleString())
+    requests = hops.store(lists.mapInArrow(partial(split_by_shard, shards), schema))
+    # One row for each shard that is asked, so the plan is small enough to broadcast.
+    plan = aggregate(requests, ["shard"], lanes=f"ceil(sum(load) / {_NUMBERS_PER_BLOCK})").toArrow()
+    lanes = plan["lanes"].to_numpy()
+    plan = plan.append_column("low", pa.array(lanes.cumsum() - lanes))
+    plan, blocks = F.broadcast(lists.sparkSession.createDataFrame(plan)), max(int(lanes.sum()), 1)
+    asked = requests.join(plan, "shard").selectExpr(
+        *lists.columns, "int(low + pmod(xxhash64(query_id), lanes)) AS block"
     )
+    stored = vectors.rows.withColumn("shard", shard_of(F.col("vec_id"), shards))
+    nodes = stored.join(plan, "shard").selectExpr(
+        "vec_id", "vector", "explode(sequence(int(low), int(low + lanes - 1))) AS wanted_in"
+    )
+    score = partial(answer, width=vectors.width, beam=beam)
+    return _offers(asked.repartitionById(blocks, "block"), nodes, blocks, score)
+
+
+def _advanced(beams: DataFrame, offers: DataFrame, beam: int) -> DataFrame:
+    """Each query with its ``beam`` best nodes, of which the newcomers are its ``frontier``."""
+    entries = "zip_with(scores, neighbours, (s, id) -> named_struct('cost', -s, 'id', id))"
+    query_id = F.col("vec_id").alias("query_id")
+    offered = aggregate(offers, [query_id], offered=f"flatten(collect_list({entries}))")
+    best = f"slice(sort_array(concat({entries}, nvl(offered, array()))), 1, {beam}) AS best"
+    merged = beams.join(offered, "query_id", "left").selectExpr("*", best)
+    lists = named(
+        frontier="array_except(best.id, neighbours)",
+        neighbours="best.id",
+        scores="transform(best.cost, cost -> -cost)",
+    )
+    return merged.selectExpr("query_id", "own_id", "query", *lists)
+
+
+def _improved(vectors: Vectors, nodes: DataFrame, circles: DataFrame, degree: int) -> DataFrame:
+    """The nodes after one pass over the circles that have newcomers.
+
+    Blocks of circles are as large as memory allows, since a block gets each vector only once.
+    """
+    per_member = 1 if vectors.count * vectors.width <= _NUMBERS_PER_BLOCK else vectors.width
+    blocks = _blocks_for(vectors.count * (2 * degree + 1) * per_member, vectors)
+    block = f"int(pmod(xxhash64(vec_id), {blocks})) AS block"
+    changed = circles.where("n_new > 0").selectExpr(block, "members", "n_new")
+    dealt = changed.repartitionById(blocks, "block")
+    wanted = dealt.selectExpr("block AS wanted_in", "explode(members) AS vec_id").distinct()
+    floors = nodes.selectExpr("vec_id", f"{_floor(degree)} AS floor")
+    sent = wanted.join(vectors.rows.join(floors, "vec_id"), "vec_id")
+    offers = _offers(dealt, sent, blocks, partial(introduce, width=vectors.width, degree=degree))
     best = _best_offers(offers.union(nodes.select(*offers.columns)), degree)
-    return _with_circles(best, degree)
+    return _newcomers_first(_with_circles(best, degree), nodes)
+
+
+def _newcomers_first(nodes: DataFrame, earlier: DataFrame) -> DataFrame:
+    both = nodes.join(earlier.selectExpr("vec_id", "members AS before"), "vec_id")
+    marked = both.withColumn("newcomers", F.array_except("members", "before"))
+    circle = named(members="array_union(newcomers, members)", n_new="size(newcomers)")
+    return marked.selectExpr("vec_id", "neighbours", "scores", *circle)
 
 
 def _best_offers(offers: DataFrame, count: int) -> DataFrame:

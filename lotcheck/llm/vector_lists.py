@@ -3,15 +3,21 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from typing import NamedTuple
+from typing import NamedTuple, TypeVar
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column
 
 from lotcheck.llm.arrays import as_lists, flat_lists, owners, ranges, runs
 
 _PRODUCTS_AT_ONCE = 1 << 19
 _EDGES_AT_ONCE = 1 << 20
+# A prime and a multiplier of Lehmer's generator, whose products fit into 64 bits.
+_PRIME, _MULTIPLIER = (1 << 31) - 1, 950_706_376
+
+Ids = TypeVar("Ids", np.ndarray, Column)
 
 
 class Edges(NamedTuple):
@@ -55,20 +61,26 @@ def matrix(vectors: pa.ChunkedArray, width: int) -> np.ndarray:
 
 
 def introduce(circles: pa.Table, nodes: pa.Table, width: int, degree: int) -> pa.Table:
-    """Compare the members of each circle, and offer each node the best above its ``floor``."""
+    """Compare the members of each circle, and offer each node the best above its ``floor``.
+
+    Members after the first ``n_new`` have met in an earlier pass, and are not offered each other.
+    """
     nodes = nodes.sort_by("vec_id")
     ids, floor = nodes["vec_id"].to_numpy(), nodes["floor"].to_numpy()
     vectors = matrix(nodes["vector"], width)
     members, offsets = flat_lists(circles["members"])
     members, sizes = np.searchsorted(ids, members), np.diff(offsets)
+    n_new = circles["n_new"].to_numpy()
     offers, waiting = [Edges(ids[:0], ids[:0], floor[:0])], 0
     for size in np.unique(sizes[sizes > 1]):
-        alike = members[offsets[:-1][sizes == size, None] + np.arange(size)]
+        alike, places = np.flatnonzero(sizes == size), np.arange(size)
         at_once = 1 + _PRODUCTS_AT_ONCE // (size * max(size, width))
-        for some in np.split(alike, range(at_once, len(alike), at_once)):
+        for rows in np.split(alike, range(at_once, len(alike), at_once)):
+            some, is_old = members[offsets[rows, None] + places], places >= n_new[rows, None]
             stacked = vectors[some]
             scores = stacked @ stacked.transpose(0, 2, 1).copy()
-            scores[:, np.arange(size), np.arange(size)] = -np.inf
+            scores[:, places, places] = -np.inf
+            scores[is_old[:, :, None] & is_old[:, None, :]] = -np.inf
             least = np.maximum(floor[some], np.finfo(float).min)[:, :, None]
             if size > 2 * degree + 1:
                 least = np.maximum(least, np.partition(scores, -degree)[:, :, [-degree]])
@@ -115,34 +127,47 @@ def compare_with_all(
     yield best.as_rows()
 
 
-def advance(beams: pa.Table, nodes: pa.Table, width: int, beam: int) -> pa.Table:
-    """Score the ``members`` that each query has reached, and keep its ``beam`` best nodes.
+def shard_of(ids: Ids, shards: int) -> Ids:
+    """The shard that holds each id's vector, by arithmetic on which Spark and NumPy agree."""
+    return (ids % _PRIME + _PRIME) * _MULTIPLIER % _PRIME % shards
 
-    The newcomers become its ``frontier``, so every node that enters the beam is visited.
-    """
+
+def split_by_shard(shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One request for each query and shard of its ``members``, with its ``load`` in numbers."""
+    for batch in batches:
+        members, offsets = flat_lists(batch["members"])
+        widths = np.diff(flat_lists(batch["query"])[1])
+        most = np.minimum(np.diff(offsets), shards) * widths + np.diff(offsets)
+        for first, count in zip(*runs(most.cumsum() // _PRODUCTS_AT_ONCE)):
+            bounds = offsets[first : first + count + 1]
+            wanted, rows = members[bounds[0] : bounds[-1]], first + owners(bounds - bounds[0])
+            keys = rows.astype(np.int64) * shards + shard_of(wanted, shards)
+            order = np.argsort(keys)
+            starts, sizes = runs(keys[order])
+            row, shard = np.divmod(keys[order[starts]], shards)
+            yield pa.record_batch(
+                {
+                    **{name: batch[name].take(row) for name in ("query_id", "query", "floor")},
+                    "shard": shard,
+                    "members": as_lists(wanted[order], np.append(starts, len(order))),
+                    "load": (sizes + widths[row]).astype(np.int64),
+                }
+            )
+
+
+def answer(requests: pa.Table, nodes: pa.Table, width: int, beam: int) -> pa.Table:
+    """Offer each query the ``beam`` best of its ``members`` that reach its ``floor``."""
     nodes = nodes.sort_by("vec_id")
     ids, vectors = nodes["vec_id"].to_numpy(), matrix(nodes["vector"], width)
-    queries, own_ids = matrix(beams["query"], width), beams["own_id"].to_pylist()
-    known, offsets = flat_lists(beams["neighbours"])
-    known_scores = flat_lists(beams["scores"])[0]
-    members, member_offsets = flat_lists(beams["members"])
-    best, best_scores, frontiers = [], [], []
-    for row, (query, own_id) in enumerate(zip(queries, own_ids)):
-        old = slice(offsets[row], offsets[row + 1])
-        new = np.setdiff1d(members[member_offsets[row] : member_offsets[row + 1]], known[old])
-        new = new[new != own_id]
+    members, offsets = flat_lists(requests["members"])
+    places = pc.index_in(members, nodes["vec_id"]).to_numpy()
+    query_ids, floors = requests["query_id"].to_numpy(), requests["floor"].to_numpy()
+    offers = [Edges(ids[:0], ids[:0], floors[:0])]
+    for row, query in enumerate(matrix(requests["query"], width)):
+        asked = places[offsets[row] : offsets[row + 1]]
         # Summed row by row, so that equal vectors get exactly equal scores.
-        new_scores = (vectors[np.searchsorted(ids, new)] * query).sum(axis=1)
-        seen, scores = np.r_[new, known[old]], np.r_[new_scores, known_scores[old]]
-        order = np.lexsort((seen, -scores))[:beam]
-        best.append(seen[order])
-        best_scores.append(scores[order])
-        frontiers.append(seen[order[order < len(new)]])
-    return pa.table(
-        {
-            **{name: beams[name] for name in ("query_id", "own_id", "query")},
-            "frontier": pa.array(frontiers, pa.list_(pa.int64())),
-            "neighbours": pa.array(best, pa.list_(pa.int64())),
-            "scores": pa.array(best_scores, pa.list_(pa.float64())),
-        }
-    )
+        scores = (vectors[asked] * query).sum(axis=1)
+        good = np.flatnonzero(scores >= floors[row])
+        best = good[np.lexsort((asked[good], -scores[good]))[:beam]]
+        offers.append(Edges(np.full(len(best), query_ids[row]), ids[asked[best]], scores[best]))
+    return pa.table(Edges(*map(np.concatenate, zip(*offers))).as_rows())

@@ -6,6 +6,7 @@ from itertools import product
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from lotcheck.llm import neighbours
 from lotcheck.llm.neighbours import (
@@ -17,7 +18,7 @@ from lotcheck.llm.neighbours import (
     search_exactly,
     search_graph,
 )
-from lotcheck.llm.vector_lists import Edges, merge_offers
+from lotcheck.llm.vector_lists import Edges, introduce, merge_offers, shard_of, split_by_shard
 from tests.compare import assert_same_rows
 from tests.llm.corpus import table, with_clashes
 
@@ -141,6 +142,47 @@ def test_no_other_vector_gives_no_rows(spark, rows):
     assert find_neighbours(graph, graph.vectors, k=5).isEmpty()
 
 
+def test_busy_shards_are_split_and_give_the_same_rows(spread, graph, monkeypatch):
+    asked = vectors(spread, [(n, POINTS[n]) for n in range(0, len(POINTS), 20)])
+    expected = [tuple(row) for row in search_graph(graph, asked, k=10, beam=40).collect()]
+    blocks, offers = [], neighbours._offers
+
+    def counted(lists, nodes, count, compute):
+        blocks.append(count)
+        return offers(lists, nodes, count, compute)
+
+    monkeypatch.setattr(neighbours, "_offers", counted)
+    monkeypatch.setattr(neighbours, "_blocks_for", lambda numbers, vectors: 2)
+    monkeypatch.setattr(neighbours, "_NUMBERS_PER_BLOCK", 4000)
+    assert_same_rows(search_graph(graph, asked, k=10, beam=40), expected)
+    assert max(blocks) > 2
+
+
+def test_spark_and_numpy_agree_on_shards_and_spread_regular_ids(spark):
+    ids = np.array([-(2**63), -(2**31), -1, 2**31 - 1, 2**63 - 1, *range(0, 120_000, 20)])
+    rows = table(spark, [(n,) for n in ids.tolist()], vec_id="int64")
+    expected = list(zip(ids.tolist(), shard_of(ids, 10).tolist()))
+    assert_same_rows(rows.withColumn("shard", shard_of(F.col("vec_id"), 10)), expected)
+    assert np.bincount(shard_of(ids, 10)).max() < 1.2 * len(ids) / 10
+
+
+def test_a_query_asks_each_shard_once_for_all_its_members():
+    members = [list(range(100)), [], [-5, 7]]
+    lists = {"query_id": [0, 1, 2], "query": [[1.0, 2.0]] * 3, "floor": [0.0] * 3}
+    batches = split_by_shard(4, [pa.record_batch(lists | {"members": members})])
+    requests = pa.Table.from_batches(batches).to_pylist()
+    asked = sorted((row["query_id"], n, row["shard"]) for row in requests for n in row["members"])
+    assert asked == [(query, n, shard_of(n, 4)) for query, own in enumerate(members) for n in own]
+    assert len(requests) == len({(query, shard) for query, _, shard in asked})
+    assert all(row["load"] == len(row["members"]) + 2 for row in requests)
+
+
+def test_members_that_have_met_are_not_offered_each_other_again():
+    circles = pa.table({"members": [[3, 1, 2]], "n_new": [1]})
+    nodes = pa.table({"vec_id": [1, 2, 3], "vector": [[1.0], [2.0], [3.0]], "floor": [0.0] * 3})
+    assert introduce(circles, nodes, 1, 2)["neighbours"].to_pylist() == [[3], [3], [2, 1]]
+
+
 def test_offers_to_a_hub_are_merged_across_batches():
     offers = [([1], [9], [0.5]), ([1, 1], [8, 9], [0.7, 0.5]), ([1, 2], [7, 1], [0.5, 0.1])]
     batches = (Edges(*map(np.array, edges)).as_rows() for edges in offers)
