@@ -75,13 +75,16 @@ def token_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_and_verify(read_table(spark, data_dir, "documents"), scratch_folder(spark))
 
 
-def write_and_verify(docs: DataFrame, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+def write_and_verify(
+    docs: DataFrame, folder: str, tokenizer_dir: str | None = None, seed: int | None = None
+) -> DataFrame:
     """Write token shards, and read every document's place, length and CRC-32 back from them.
 
-    ``tokenizer_dir`` holds the vocabulary, and defaults to the variable ``TOKENIZER_DIR``.
+    ``tokenizer_dir`` holds the vocabulary, and defaults to the variable ``TOKENIZER_DIR``. With a
+    ``seed``, the documents are shuffled instead of ordered by id.
     """
     vocabulary = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER)
-    write_token_shards(docs, folder, vocabulary, END_OF_DOCUMENT)
+    write_token_shards(docs, folder, vocabulary, END_OF_DOCUMENT, seed=seed)
     return read_token_shards(docs.sparkSession, folder).selectExpr(
         "doc_id", "start", "length(ids) DIV 4 AS n_tokens", "crc32(ids) AS ids_crc32"
     )

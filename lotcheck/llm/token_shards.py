@@ -41,6 +41,7 @@ def write_token_shards(
     end_id: int,
     shard_bytes: int = 64 << 20,
     frame_bytes: int = 64 << 10,
+    seed: int | None = None,
 ) -> DataFrame:
     """Encode each ``text``, add ``end_id``, write in ``doc_id`` order, and give the manifest.
 
@@ -48,6 +49,10 @@ def write_token_shards(
     document. ``folder`` must have no manifest yet, and be on a file system that executors reach
     through PyArrow: a shared mount, HDFS, S3 or GCS. Any other is refused before work starts.
 
+    With a ``seed`` the order is a shuffle instead, in which each copy of a repeated row has its own
+    place, so a model that reads the shards in turn does not meet the copies side by side. That
+    order depends on the rows and the seed, but not on partitioning.
+
     A null or empty text is the end id alone, and a very long one is never cut. Every row is
     written: those without an id first, and those with the same id in a fixed order. Other columns
     are ignored. An empty table gives an empty manifest.
@@ -65,6 +70,8 @@ def write_token_shards(
     size = aggregate(texts, size="sum(nvl(octet_length(text), 0) + 64L)").first().size or 0
     shards = max(ceil(size / shard_bytes), spark.sparkContext.defaultParallelism)
     order = ["doc_id", F.xxhash64("text")]
+    if seed is not None:
+        texts, order = _with_lots(texts, seed), ["lot", *order]
     ordered = texts.repartitionByRange(shards, *order).sortWithinPartitions(*order)
     written = ordered.withColumn("text", readable(F.col("text"))).mapInArrow(
         writer.write,
@@ -92,6 +99,13 @@ def read_token_shards(
     )
 
 
+def _with_lots(texts: DataFrame, seed: int) -> DataFrame:
+    """The same rows, each with a ``lot``. Equal rows are counted so as to number their copies."""
+    counted = aggregate(texts, ["doc_id", "text"], copies="count(*)")
+    copies = counted.selectExpr("doc_id", "text", "explode(sequence(1L, copies)) AS copy")
+    return copies.withColumn("lot", F.xxhash64(F.lit(seed), "doc_id", "text", "copy")).drop("copy")
+
+
 def _address(spark: SparkSession, folder: str) -> str:
     """The folder as a URI for PyArrow, which would take a bare path for a local one."""
     address = paths.uri(spark, folder).replace("s3a://", "s3://", 1)
@@ -126,7 +140,7 @@ class _ShardWriter:
         # The worker lives on for other tasks, and should not keep the word cache's memory.
         del encoder
         pa.system_memory_pool().release_unused()
-        doc_ids = index["doc_id"][index["has_id"]].tolist() or [None]
+        doc_ids = np.sort(index["doc_id"][index["has_id"]]).tolist() or [None]
         yield pa.record_batch(
             {
                 "shard": [shard],

@@ -1,7 +1,8 @@
 from __future__ import annotations
 
 import io
-from itertools import accumulate
+from collections import Counter
+from itertools import accumulate, pairwise
 from random import Random
 
 import numpy as np
@@ -101,3 +102,21 @@ def test_a_folder_that_tasks_could_not_open_is_refused_at_once(spark, tokenizer_
     with pytest.raises(ValueError, match="PyArrow can open"):
         write_token_shards(docs, mounted(tmp_path / "tokens"), vocabulary, end_id=2)
     assert not (tmp_path / "tokens").exists()
+
+
+def test_a_seed_scatters_copies_whatever_the_partitioning(spark, tokenizer_dir, tmp_path):
+    rows = [(n, f"text {n}") for n in range(200)] * 3 + [(None, None), (None, None), (7, "")]
+    docs = with_clashes(table(spark, rows, doc_id="int64", text="string"), "lot", "copies")
+
+    def written(name, docs, seed):
+        folder, vocabulary = str(tmp_path / name), str(tokenizer_dir / "word_bpe_49k.json")
+        write_token_shards(docs, folder, vocabulary, end_id=2, seed=seed)
+        read = sorted(read_token_shards(spark, folder).collect(), key=lambda row: row.start)
+        return [(row.doc_id, bytes(row.ids)) for row in read]
+
+    shuffled = written("first", docs, 1)
+    assert Counter(shuffled) == Counter(written("ordered", docs, None))
+    assert sum(one == other for one, other in pairwise(shuffled)) < 10
+    assert written("again", docs.repartition(5), 1) == shuffled != written("other", docs, 2)
+    asked = read_token_shards(spark, str(tmp_path / "first"), [7, 199]).select("doc_id")
+    assert_same_rows(asked, [(7,)] * 4 + [(199,)] * 3)
