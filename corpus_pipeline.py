@@ -1,9 +1,10 @@
 """From raw documents to token shards: filter, deduplicate, decontaminate, mix and encode.
 
-    spark-submit --py-files lotcheck.zip corpus_pipeline.py DATA_DIR TOKEN_FOLDER
+    spark-submit --py-files lotcheck.zip corpus_pipeline.py DATA_DIR TOKEN_FOLDER [--seed N]
 
 ``DATA_DIR`` holds ``documents``, ``labels`` and ``benchmark`` as Parquet. Every stage's result is
-stored in the cluster's shared folder before the next one reads it.
+stored in the cluster's shared folder before the next one reads it. The shards are in ``doc_id``
+order or, with a seed, shuffled so that the copies which the mix makes lie apart.
 
 Stages work on whole texts, pass other columns on untouched whatever their names, and turn an empty
 table into an empty one. A null or wordless text is rejected by the quality filter, is nobody's
@@ -57,10 +58,14 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def write_tokens(
-    spark: SparkSession, docs: DataFrame, sf_dir: str, folder: str | None = None
+    spark: SparkSession,
+    docs: DataFrame,
+    sf_dir: str,
+    folder: str | None = None,
+    seed: int | None = None,
 ) -> DataFrame:
     """Write the token shards, and list each document as it reads back from them."""
-    return write_and_verify(docs, folder or scratch_folder(spark))
+    return write_and_verify(docs, folder or scratch_folder(spark), seed=seed)
 
 
 STAGES = [
@@ -72,21 +77,24 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, token_folder: str | None = None) -> DataFrame:
+def run(
+    spark: SparkSession, sf_dir: str, token_folder: str | None = None, seed: int | None = None
+) -> DataFrame:
     """Apply the stages to ``documents``. Without a folder, the shards end with the session."""
     *filters, (_, write) = STAGES
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in filters:
         docs = materialize(stage(spark, docs, sf_dir))
-    return write(spark, docs, sf_dir, token_folder)
+    return write(spark, docs, sf_dir, token_folder, seed)
 
 
 def main() -> None:
     parser = ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("data_dir")
     parser.add_argument("token_folder")
+    parser.add_argument("--seed", type=int, help="shuffle the documents in the shards")
     arguments = parser.parse_args()
-    written = run(build_session(), arguments.data_dir, arguments.token_folder)
+    written = run(build_session(), arguments.data_dir, arguments.token_folder, arguments.seed)
     written.selectExpr("count(*) AS documents", "sum(n_tokens) AS tokens").show()
 
 
