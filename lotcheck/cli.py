@@ -18,7 +18,7 @@ from lotcheck.jobs.backfill import run_backfill
 from lotcheck.jobs.claims import state_claims
 from lotcheck.jobs.corrections import correct_in_place, run_corrections, run_release
 from lotcheck.jobs.dashboard import HEADLINE, refresh_dashboard
-from lotcheck.jobs.incremental import run_change_feed
+from lotcheck.jobs.incremental import consolidate_history, run_change_feed
 from lotcheck.jobs.monthly import run_monthly
 from lotcheck.jobs.validation import (
     AUDIT_ONLY,
@@ -119,6 +119,11 @@ def change_feed(spark: SparkSession, args: Namespace) -> None:
     _show(run_change_feed(spark, delivery, args.output, args.run_time, settings=_settings(args)))
 
 
+def consolidate(spark: SparkSession, args: Namespace) -> None:
+    """Fold the deliveries of earlier incremental runs into one base, so later runs scan less."""
+    consolidate_history(Store(spark, args.output)).show(truncate=False)
+
+
 def monthly(spark: SparkSession, args: Namespace) -> None:
     """Validate the four sheets, and rewrite only the months of the cleaned tables that change."""
     _show(run_monthly(spark, args.input, args.output, args.run_time, _settings(args)))
@@ -243,6 +248,7 @@ def _parser() -> ArgumentParser:
     add(claims, "output")
     add(incremental, "landing output", _run_time_option, _routine_option, _setting_options)
     add(change_feed, "delivery output", _run_time_option, _setting_options)
+    add(consolidate, "output")
     add(monthly, "input output", _run_time_option, _setting_options)
     add(bucket_bags, "input buckets")
     add(check_bags, "buckets output", _run_time_option, _setting_options)
