@@ -13,10 +13,12 @@ the beam or scans exactly.
 
 from __future__ import annotations
 
+import json
 import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
+from itertools import accumulate
 from math import ceil, sqrt
 
 import pyarrow as pa
@@ -32,6 +34,7 @@ from lotcheck.llm.vector_lists import (
     shard_of,
     split_by_shard,
 )
+from lotcheck.operators.bloom import sifted
 from lotcheck.operators.frames import aggregate, named
 from lotcheck.scratch import Passes, materialize
 
@@ -123,27 +126,29 @@ def find_neighbours(
 ) -> DataFrame:
     """The rows of :func:`search_graph`, with at least ``min_recall`` of the true neighbours.
 
-    The beam is doubled until ``max_probes`` queries, chosen by hash, reach that recall. If they
-    stand for other queries too, they must exceed it by three standard errors. If no beam up to
-    ``max_beam`` does, :func:`search_exactly` answers all queries instead. The further column
-    ``method`` says which way it was: ``graph`` or ``exact``.
+    All queries climb together with the first beam, since each climb passes over the vectors. It is
+    doubled until ``max_probes`` queries, chosen by hash, reach that recall. If they stand for other
+    queries too, they must exceed it by three standard errors. If no beam up to ``max_beam`` does,
+    :func:`search_exactly` answers all queries instead. The further column ``method`` says which way
+    it was: ``graph`` or ``exact``.
     """
     vectors, probes, needed = graph.vectors, queries, min_recall
     if queries.count > max_probes:
         probes = Vectors(materialize(_probes(queries, max_probes)), max_probes, queries.width)
         needed += 3 * sqrt(min_recall * (1 - min_recall) / max_probes)
     beam = max(beam, k)
-    widest = max(beam, max_beam)
+    widest, climbing = max(beam, max_beam), queries
     while beam <= widest and needed < 1:
-        found = search_graph(graph, probes, k, beam, same_ids)
+        found = search_graph(graph, climbing, k, beam, same_ids)
         recall = measure_recall(found, vectors, probes, k, same_ids, max_probes)
         log.info("a beam of %d has a recall of %.4f on %d queries", beam, recall, probes.count)
         if recall >= needed:
-            rows = queries.rows.join(probes.rows, "vec_id", "left_anti")
-            others = Vectors(rows, queries.count - probes.count, queries.width)
-            found = found.union(search_graph(graph, others, k, beam, same_ids))
+            if waiting := queries.count - climbing.count:
+                rows = queries.rows.join(probes.rows, "vec_id", "left_anti")
+                others = Vectors(rows, waiting, queries.width)
+                found = found.union(search_graph(graph, others, k, beam, same_ids))
             return found.withColumn("method", F.lit("graph"))
-        beam *= 2
+        beam, climbing = 2 * beam, probes
     log.info("no beam reaches a recall of %.4f, so all vectors are compared", needed)
     return search_exactly(vectors, queries, k, same_ids).withColumn("method", F.lit("exact"))
 
@@ -288,23 +293,24 @@ def _scored(lists: DataFrame, vectors: Vectors, beam: int, hops: Passes) -> Data
     """The offers to each query from among its ``members``, scored where their vectors lie.
 
     A shard that is asked more than fits into one block, as that of a hub is, gets as many blocks as
-    its requests fill. Further copies of the vectors thus never outweigh the requests.
+    its requests fill. Further copies of the vectors thus never outweigh the requests. In the last
+    hops few vectors are asked for, and a Bloom filter keeps the others out of the shuffle.
     """
     shards = _blocks_for(vectors.count * vectors.width, vectors)
     schema = _REQUESTS.format(lists.schema["query"].dataType.simpleString())
     requests = hops.store(lists.mapInArrow(partial(split_by_shard, shards), schema))
-    # One row for each shard that is asked, so the plan is small enough to broadcast.
-    plan = aggregate(requests, ["shard"], lanes=f"ceil(sum(load) / {_NUMBERS_PER_BLOCK})").toArrow()
-    lanes = plan["lanes"].to_numpy()
-    plan = plan.append_column("low", pa.array(lanes.cumsum() - lanes))
-    plan, blocks = F.broadcast(lists.sparkSession.createDataFrame(plan)), max(int(lanes.sum()), 1)
-    asked = requests.join(plan, "shard").selectExpr(
-        *lists.columns, "int(low + pmod(xxhash64(query_id), lanes)) AS block"
-    )
+    loads = dict(aggregate(requests, ["shard"], load="sum(load)").collect())
+    bounds = [0, *accumulate(ceil(loads.get(n, 0) / _NUMBERS_PER_BLOCK) for n in range(shards))]
+    # One number for each shard, which Spark folds into a constant.
+    first_block = F.from_json(F.lit(json.dumps(bounds)), "array<int>")
+    low, high = (first_block[F.expr(f"int(shard + {step})")] for step in (0, 1))
+    asked = requests.withColumn("block", low + F.pmod(F.hash("query_id"), high - low))
+
     stored = vectors.rows.withColumn("shard", shard_of(F.col("vec_id"), shards))
-    nodes = stored.join(plan, "shard").selectExpr(
-        "vec_id", "vector", "explode(sequence(int(low), int(low + lanes - 1))) AS wanted_in"
-    )
+    if sum(loads.values()) < vectors.count:
+        stored = sifted(stored, requests.selectExpr("explode(members) AS vec_id"), ["vec_id"])
+    wanted_in = F.explode(F.sequence(low, high - 1)).alias("wanted_in")
+    nodes, blocks = stored.where(low < high).select("vec_id", "vector", wanted_in), bounds[-1] or 1
     score = partial(answer, width=vectors.width, beam=beam)
     return _offers(asked.repartitionById(blocks, "block"), nodes, blocks, score)
 
