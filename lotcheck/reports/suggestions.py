@@ -3,6 +3,9 @@
 Ids are compared in plain form: only their ASCII letters and digits, in upper case. Two forms are
 one slip apart if they agree once a character is masked. Such a pattern fits at most 36 forms, so
 the join has no hot key and compares no unrelated ids.
+
+No table of ids is broadcast. Spark would judge it by its compressed size, and would overlook that
+every id becomes dozens of patterns and candidates.
 """
 
 from __future__ import annotations
@@ -11,7 +14,8 @@ from pyspark.sql import DataFrame
 
 from lotcheck.functions.measures import shared_length
 from lotcheck.functions.sql import Sql, let
-from lotcheck.operators.frames import aggregate, named
+from lotcheck.operators.bloom import sifted
+from lotcheck.operators.frames import aggregate, named, stack
 from lotcheck.operators.joins import lookup_join
 from lotcheck.operators.lookups import facts_by_key
 from lotcheck.reports.traceability import PRODUCED_BAG, SCANNED_BAG
@@ -40,16 +44,17 @@ def orphan_suggestions(sheets: Tables) -> DataFrame:
     ids = materialize(facts_by_key(sheets, ["bag_id"], counts).selectExpr("*", plain))
     orphans, produced = ids.where("produced = 0"), ids.where("produced > 0 AND plain <> ''")
 
-    matches = _nearest_forms(orphans.where("plain <> ''"), produced).join(
-        produced.selectExpr("plain AS meant", "bag_id", "scans > 0 AS is_scanned"), "meant"
-    )
+    bags = produced.selectExpr("plain AS meant", "bag_id", "scans > 0 AS is_scanned")
+    nearest = _nearest_forms(orphans.where("plain <> ''"), produced)
+    matches = nearest.join(bags.hint("merge"), "meant")
     candidates = aggregate(
         matches,
         ["plain"],
         distance="min(distance)",
         found="sort_array(collect_list(struct(bag_id, is_scanned)))",
     )
-    return lookup_join(orphans, materialize(candidates), ["plain"], "left").selectExpr(
+    stored = materialize(candidates).hint("merge")
+    return lookup_join(orphans, stored, ["plain"], "left").selectExpr(
         "bag_id",
         "scans",
         "distance",
@@ -69,14 +74,30 @@ def _nearest_forms(typed: DataFrame, known: DataFrame) -> DataFrame:
     )
     masked = _patterns(drop=1, put="*")
     slips = _keyed(typed, masked, _patterns(drop=0, put="*"), _patterns(drop=1, put=""))
-    originals = _keyed(known, masked, _patterns(drop=0, put="")).toDF("meant_form", "pattern")
-    pairs = slips.join(originals, "pattern").drop("pattern").distinct()
-    spelled = pairs.join(typed, "form").join(known.toDF("meant", "meant_form"), "meant_form")
+    is_short = f"length(plain) < {_BLOCK}"
+    long_ones = _keyed(known.where(f"NOT {is_short}"), masked, _patterns(drop=0, put=""))
+    originals = stack([_short_originals(known.where(is_short)), long_ones])
+    likely = sifted(originals, slips, ["pattern"]).toDF("meant_form", "pattern")
+    pairs = slips.join(likely.hint("merge"), "pattern").drop("pattern").distinct()
+    meant = known.toDF("meant", "meant_form")
+    spelled = pairs.join(typed.hint("merge"), "form").join(meant.hint("merge"), "meant_form")
     near = spelled.selectExpr("plain", "meant", f"{_DISTANCE} AS distance")
     least = "min(distance) OVER (PARTITION BY plain) AS least"
     return near.where("distance >= 0").selectExpr("*", least).where("distance = least")
 
 
+def _short_originals(forms: DataFrame) -> DataFrame:
+    """Each ``form`` of less than a block under its own hash and those of its masked patterns.
+
+    These are the hashes of ``_patterns``, without its lambdas, which Spark cannot compile.
+    """
+    places = "explode(sequence(0, length(plain))) AS place"
+    text = "IF(place = 0, bytes, overlay(bytes, binary('*'), place))"
+    # As a generator's output, the hash is not copied into each condition that names it.
+    pattern = f"explode(array(xxhash64(0L, 0L, {text}))) AS pattern"
+    return forms.selectExpr("form", "binary(plain) AS bytes", places).selectExpr("form", pattern)
+
+
 def _patterns(drop: int, put: str) -> Sql:
     """The hashes of the form with ``drop`` characters replaced by ``put``, at every place.
 
