@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lotcheck.jobs.snapshot import BY_ID
 from lotcheck.jobs.validation import Outcome, Queueing, Routine, ValidationRun
-from lotcheck.operators.edits import apply_edits, rejected_edits
+from lotcheck.operators.edits import edit_sheet, rejected_edits
 from lotcheck.operators.findings import find
 from lotcheck.operators.review import compare_findings
 from lotcheck.plans.biochar import DEFAULT_SETTINGS, Settings, biochar_rules
@@ -30,7 +30,7 @@ def merge_edits(sheets: Tables, edits: DataFrame, target: Store) -> Tables:
     """
 
     def merge(sheet: Sheet) -> DataFrame:
-        return target.replace(raw_name(sheet), apply_edits(sheets[sheet.name], sheet, edits))
+        return target.replace(raw_name(sheet), edit_sheet(sheets[sheet.name], sheet, edits))
 
     target.replace(REJECTED_EDITS, rejected_edits(sheets, SHEETS, edits))
     return for_each_sheet(target.spark, merge)

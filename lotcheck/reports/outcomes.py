@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from lotcheck.functions.cells import or_empty
-from lotcheck.functions.sql import literal
+from lotcheck.functions.sql import Sql, literal
 from lotcheck.operators.frames import named, stack
 from lotcheck.operators.joins import lookup_join
+from lotcheck.operators.row_sets import RowSet
 from lotcheck.schema import ROW_ID, Sheet, Tables
+from lotcheck.session import run_for_each
 from lotcheck.sheets import SHEETS, WEIGHTS
 
 _OUTCOME = (
@@ -20,17 +22,25 @@ _OUTCOME = (
 def correction_outcomes(
     before: Tables, cleaned_before: Tables, after: Tables, cleaned_after: Tables
 ) -> DataFrame:
-    """The fate of each raw row that a cleaned table lacked before or after the corrections."""
+    """The fate of each raw row that a cleaned table lacked before or after the corrections.
+
+    Only those rows are joined, and none is broadcast: a sheet is many times its files' size.
+    """
 
     def outcomes(sheet: Sheet) -> DataFrame:
         name, cells = sheet.name, f"array({', '.join(field.cell for field in sheet.fields)})"
+        ids = before[name].select(ROW_ID)
+        kept = (RowSet.of(cleaned[name]) for cleaned in (cleaned_before, cleaned_after))
+        lacking = RowSet.of(stack(own.without(ids) for own in kept))
+
+        def part(tables: Tables, column: Sql) -> DataFrame:
+            return lacking.among(tables[name]).selectExpr(ROW_ID, column).hint("merge")
+
         compared = (
-            before[name]
-            .selectExpr(ROW_ID, f"{cells} AS before")
-            .join(cleaned_before[name].selectExpr(ROW_ID, "true AS kept_before"), ROW_ID, "left")
-            .join(cleaned_after[name].selectExpr(ROW_ID, "true AS kept_after"), ROW_ID, "left")
-            .where("kept_before IS NULL OR kept_after IS NULL")
-            .join(after[name].selectExpr(ROW_ID, f"{cells} AS after"), ROW_ID, "left")
+            part(before, f"{cells} AS before")
+            .join(part(cleaned_before, "true AS kept_before"), ROW_ID, "left")
+            .join(part(cleaned_after, "true AS kept_after"), ROW_ID, "left")
+            .join(part(after, f"{cells} AS after"), ROW_ID, "left")
         )
         changed = "filter(after, (cell, place) -> NOT cell <=> before[place])"
         return compared.selectExpr(
@@ -43,7 +53,8 @@ def correction_outcomes(
             )
         )
 
-    return stack(map(outcomes, SHEETS))
+    spark = before[SHEETS[0].name].sparkSession
+    return stack(run_for_each(spark, SHEETS, outcomes).values())
 
 
 def release_status(cleaned: Tables, released: DataFrame) -> DataFrame:
