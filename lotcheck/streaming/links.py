@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lotcheck import paths
 from lotcheck.operators.frames import aggregate, named, stack
 from lotcheck.operators.lookups import facts_by_key
 from lotcheck.plans.biochar import DEFAULT_SETTINGS, Settings
@@ -19,6 +20,7 @@ from lotcheck.streaming.scans import check_scans, scan_tallies, suspect_bags
 PARENTS = "parents"
 FIRST_STATUSES = "FIRST_STATUSES"
 
+_NOTED = "_noted_tallies"
 _LINK = ["link", "parent_id"]
 _FIRST_SCHEMA = "link string, parent_id string, first_status string"
 _BAG_STATUS = (
@@ -48,15 +50,36 @@ def reconcile_links(
         lambda: reconcile_batches(bags, parents[BATCHES.name], store, settings),
         lambda: check_scans(scans, parents[BAGS.name], store, settings),
     )
-    links = link_statuses(store)
-    unseen = links.join(store.read_or_empty(FIRST_STATUSES, _FIRST_SCHEMA), _LINK, "left_anti")
-    store.append(FIRST_STATUSES, unseen.selectExpr(*_LINK, "status AS first_status"))
-    with_first = links.join(store.read(FIRST_STATUSES, _FIRST_SCHEMA), _LINK)
-    return with_first.select(*links.drop("status").columns, "first_status", "status")
+    _note_first_statuses(store)
+    first = store.read(FIRST_STATUSES, _FIRST_SCHEMA)
+    with_first = stack(_joined(*own, first, "inner") for own in _links(store).items())
+    figures = with_first.drop(*_LINK, "first_status", "status").columns
+    return with_first.select(*_LINK, *figures, "first_status", "status")
 
 
 def link_statuses(store: Store) -> DataFrame:
     """One row per batch that has bags and per bag that has scans, as the streams have left them."""
+    return stack(_links(store).values())
+
+
+def _note_first_statuses(store: Store) -> None:
+    """Only new scans can add a bag, so bags are gone through once per version of the tallies."""
+    links, first = _links(store), store.read_or_empty(FIRST_STATUSES, _FIRST_SCHEMA)
+    noted = store.path(_NOTED, str(scan_tallies(store).last_version()))
+    if store.exists(FIRST_STATUSES) and paths.exists(store.spark, noted):
+        del links["scan_to_bag"]
+    unseen = stack(_joined(*own, first, "left_anti") for own in links.items())
+    store.append(FIRST_STATUSES, unseen.selectExpr(*_LINK, "status AS first_status"))
+    paths.make_folder(store.spark, noted)
+
+
+def _joined(link: str, rows: DataFrame, first: DataFrame, how: str) -> DataFrame:
+    """Links of one kind are partitioned by their parent already, and need no further shuffle."""
+    own = first.where(first["link"] == link).drop("link")
+    return rows.join(own.hint("merge"), "parent_id", how)
+
+
+def _links(store: Store) -> dict[str, DataFrame]:
     batches = batch_balances(store).read().selectExpr(
         *named(
             link="'bag_to_batch'",
@@ -82,4 +105,4 @@ def link_statuses(store: Store) -> DataFrame:
             status=_BAG_STATUS,
         )
     )
-    return stack([batches, bags])
+    return {"bag_to_batch": batches, "scan_to_bag": bags}

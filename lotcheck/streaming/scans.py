@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame
 
 from lotcheck.functions.cells import NUMBER_TYPE
 from lotcheck.functions.measures import exceeds_fraction
-from lotcheck.operators.frames import aggregate, named
+from lotcheck.operators.bloom import FEW_WORDS, sifted
+from lotcheck.operators.frames import aggregate, named, stack
 from lotcheck.operators.joins import lookup_join
-from lotcheck.operators.lookups import facts_by_key
 from lotcheck.plans.biochar import DEFAULT_SETTINGS, Settings
 from lotcheck.reports.traceability import PRODUCED_BAG, SCANNED_BAG
 from lotcheck.schema import LANDED_AT, ROW_ID
@@ -59,15 +59,12 @@ def check_scans(
     """
     suspects, tallies = suspect_bags(store), scan_tallies(store, compact_every)
     bags = bags.select(ROW_ID, "bag_id", "weight", LANDED_AT)
-    stored_ids, stored_history = Passes(), Passes()
+    stored = Passes()
 
     def verdicts(concerned: DataFrame | None) -> DataFrame:
-        tables = [tallies.read(), bags.where(PRODUCED_BAG.is_filled)]
-        if concerned is not None:
-            ids = stored_ids.store(concerned.select("bag_id").distinct())
-            tables = [lookup_join(rows, ids, ["bag_id"], "left_semi") for rows in tables]
-        history, produced = tables
-        return _judged(stored_history.store(history), produced, settings.weight_tolerance)
+        history = tallies.read()
+        figures = stored.store(_per_bag(history, bags, concerned))
+        return _judged(figures, history, settings.weight_tolerance)
 
     def take(scans: DataFrame, batch_id: int) -> None:
         tallies.write(_added_up(_single_tallies(scans)), batch_id)
@@ -75,8 +72,7 @@ def check_scans(
 
     writer = scan_stream.writeStream.foreachBatch(take)
     drain_against(bags, writer, store, SUSPECT_BAGS, lambda new: suspects.revise(verdicts(new)))
-    stored_ids.release()
-    stored_history.release()
+    stored.release()
     return suspects.read()
 
 
@@ -93,20 +89,45 @@ def _added_up(tallies: DataFrame) -> DataFrame:
     return aggregate(tallies, alike, scans="sum(scans)", first_row_id="min(first_row_id)")
 
 
-def _judged(tallies: DataFrame, bags: DataFrame, tolerance: Decimal) -> DataFrame:
-    """One row per tallied bag. A sound one is included, to clear what was stored about it."""
-    produced = facts_by_key(
-        {BAGS.name: bags},
+def _per_bag(tallies: DataFrame, bags: DataFrame, concerned: DataFrame | None) -> DataFrame:
+    """The figures of every tallied bag, or of those ``concerned``, from one shared shuffle."""
+    weight = PRODUCED_BAG.last(BAGS["weight"].value)
+    readings = named(row_id=ROW_ID, weight=weight.reading, is_produced="true")
+    rows = stack([tallies, bags.where(PRODUCED_BAG.is_filled).selectExpr("bag_id", *readings)])
+    if concerned is not None:
+        wanted = concerned.selectExpr("bag_id", "true AS is_concerned")
+        rows = stack([sifted(rows, wanted, ["bag_id"], FEW_WORDS), wanted])
+    figures = aggregate(
+        rows,
         ["bag_id"],
-        {"copies": PRODUCED_BAG.count(), "produced": PRODUCED_BAG.last(BAGS["weight"].value)},
+        is_wanted="true" if concerned is None else "bool_or(is_concerned)",
+        tallies="count(scans)",
+        scans="sum(scans)",
+        first_row_id="min(first_row_id)",
+        is_orphan="bool_or(is_produced) IS NULL",
+        produced=weight.summary.format("weight"),
+        applied="max(applied)",
+        applications="count(application_id)",
     )
-    is_discrepant = exceeds_fraction("applied", "produced", tolerance)
-    return aggregate(
-        lookup_join(tallies, produced, ["bag_id"], "left"),
+    return figures.where("is_wanted AND tallies > 0").drop("is_wanted")
+
+
+def _judged(figures: DataFrame, tallies: DataFrame, tolerance: Decimal) -> DataFrame:
+    """One row per bag of the figures. A sound one is included, to clear what was stored about it.
+
+    The figures say all about a bag with one tally. Only the others' tallies are joined to them.
+    """
+    discrepant = f"IF({exceeds_fraction('applied', 'produced', tolerance)}, scans, 0)"
+    several = figures.where("tallies > 1").select("bag_id", "is_orphan", "produced")
+    likely = sifted(tallies, several, ["bag_id"], FEW_WORDS)
+    detailed = aggregate(
+        lookup_join(likely, several, ["bag_id"], "inner"),
         ["bag_id"],
         scans="sum(scans)",
         first_row_id="min(first_row_id)",
-        is_orphan="bool_and(copies IS NULL)",
-        discrepant_scans=f"sum(IF({is_discrepant}, scans, 0))",
+        is_orphan="bool_and(is_orphan)",
+        discrepant_scans=f"sum({discrepant})",
         applications="count(DISTINCT application_id)",
     )
+    single = figures.where("tallies = 1").selectExpr("*", f"{discrepant} AS discrepant_scans")
+    return stack([single.select(*detailed.columns), detailed])

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 
 from lotcheck import paths
 from lotcheck.functions.sql import Sql, literal
+from lotcheck.operators.bloom import FEW_WORDS, sifted
 from lotcheck.operators.frames import no_rows, stack
 from lotcheck.operators.lookups import pick_per_key
 from lotcheck.sources.store import Store
@@ -38,9 +39,9 @@ class Journal:
             rows, kind = self.compact(stack([self._rows(earlier), rows])), _SNAPSHOT
         self.store.replace(f"{version:018d}-{kind}", rows)
 
-    def read(self) -> DataFrame:
-        """The last snapshot and the rows written since."""
-        return self._rows(self._folders())
+    def read(self, before: float = float("inf")) -> DataFrame:
+        """The last snapshot and the rows written since, leaving out versions from ``before`` on."""
+        return self._rows(self._folders(before))
 
     def last_version(self) -> int | None:
         return max(self._folders(), default=None)
@@ -94,6 +95,11 @@ class UpsertTable:
         return Journal(self.store, schema, self._latest, self.snapshot_every)
 
     def _write(self, rows: DataFrame, version: int) -> None:
+        """A row that takes out a key is needed only if the key may have been written before."""
+        if self.listed != "true":
+            unlisted = rows.where(f"({self.listed}) IS NOT TRUE")
+            removals = sifted(unlisted, self._journal.read(before=version), [self.key], FEW_WORDS)
+            rows = stack([rows.where(self.listed), removals])
         self._journal.write(rows.selectExpr("*", f"{literal(version)} AS {_VERSION}"), version)
 
     def _latest(self, versions: DataFrame) -> DataFrame:
