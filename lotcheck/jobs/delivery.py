@@ -15,12 +15,13 @@ from lotcheck.operators.review import QUEUE_TYPES, as_queue_entries
 from lotcheck.operators.typed import typed
 from lotcheck.schema import CLEANING_NOTE, ROW_ID, Sheet
 from lotcheck.sheets import SHEET_NAMES, SHEETS, WEIGHTS
+from lotcheck.sources.folders import read_filled_files
 from lotcheck.sources.lineage import FILE_NUMBER_OF_ROW, POSITION_OF_ROW
 from lotcheck.sources.queue import QUEUE
 from lotcheck.sources.run_log import LOG
 from lotcheck.sources.store import Store
 from lotcheck.sources.workbook_output import Worksheet, write_workbooks
-from lotcheck.sources.workbooks import LINEAGE, read_workbook_folder, read_worksheets
+from lotcheck.sources.workbooks import LINEAGE, read_worksheets
 
 WORKBOOKS = "workbooks"
 
@@ -70,7 +71,10 @@ def deliver(
 def delivered_rows(output: Store) -> DataFrame:
     """Every cleaned row as it reads back from the delivered files, in brief."""
     folder = output.subfolder(WORKBOOKS)
-    files = read_workbook_folder(output.spark, folder.folder)
+    # Spark would start a task for every few of these small files. As many as wrote them will do.
+    tasks = int(output.spark.conf.get("spark.sql.shuffle.partitions"))
+    written = read_filled_files(output.spark, folder.folder, "xlsx").coalesce(tasks)
+    files = written.toDF("upload_id", "uploaded_at", "file_bytes")
     worksheets = read_worksheets(files, {sheet.cleaned_name: sheet for sheet in SHEETS})
 
     def in_brief(sheet: Sheet) -> DataFrame:

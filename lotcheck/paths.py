@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from typing import NamedTuple
 from urllib.parse import unquote
@@ -121,6 +122,26 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"cannot move {source} to {target}")
 
 
+def lift_parts(spark: SparkSession, source: OwnFolder, column: str, target: str) -> None:
+    """Move the one file of each ``column=value`` folder into ``target``, named after its value.
+
+    Calls into the JVM cost far more than the moves, so most are made once and not per file.
+    """
+    file_system, pattern = _resolve(spark, join(_glob_literal(source.path), "*", "part-*"))
+    new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+    as_paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths
+    taken = set(names_in(spark, target))
+    for part in as_paths(file_system.globStatus(pattern)):
+        name = unquote(part.toString().split("/")[-2].removeprefix(f"{column}="))
+        if name in taken or not file_system.rename(part, new_path(join(target, name))):
+            raise OSError(f"cannot move {part.toString()} to {join(target, name)}")
+        taken.add(name)
+
+
+def _glob_literal(path: str) -> str:
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def _entries(file_system, folder) -> Iterator:
     listing = file_system.listStatusIterator(folder)
     while listing.hasNext():

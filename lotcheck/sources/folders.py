@@ -7,7 +7,6 @@ session's mounts and credentials.
 from __future__ import annotations
 
 from itertools import islice
-from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -31,16 +30,22 @@ def read_files(
     passes over files of zero bytes. Those are added, so that a failed upload is reported instead of
     overlooked.
     """
+    filled = read_filled_files(spark, folder, extension)
+    modified_at = "CAST(timestamp_millis(modified_millis) AS timestamp_ntz)"
+    empty = _empty_files(spark, folder, extension, page_files).selectExpr(
+        *named(path="uri", modified_at=modified_at, content="X''")
+    )
+    return stack([filled, empty])
+
+
+def read_filled_files(spark: SparkSession, folder: str, extension: str) -> DataFrame:
+    """Like ``read_files``, but without the files of zero bytes, which spares a second listing."""
     pattern = "*." + "".join(f"[{letter.lower()}{letter.upper()}]" for letter in extension)
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    filled = reader.load(folder, pathGlobFilter=pattern).selectExpr(
-        *named(path="_metadata.file_path", modified="modificationTime"), "content"
-    )
-    empty = _empty_files(spark, folder, extension, page_files).selectExpr(
-        *named(path="uri", modified="timestamp_millis(modified_millis)", content="X''")
+    modified_at = "CAST(modificationTime AS timestamp_ntz)"
+    return reader.load(folder, pathGlobFilter=pattern).selectExpr(
+        *named(path="_metadata.file_path", modified_at=modified_at), "content"
     )
-    modified_at = "CAST(modified AS timestamp_ntz) AS modified_at"
-    return stack([filled, empty]).selectExpr("path", modified_at, "content")
 
 
 def write_files(target: Store, files: DataFrame, last_byte: str) -> None:
@@ -53,10 +58,7 @@ def write_files(target: Store, files: DataFrame, last_byte: str) -> None:
     spark, parts = target.spark, paths.OwnFolder(target.spark, target.folder)
     bodies = files.selectExpr("name", "string(substring(content, 1, length(content) - 1)) AS body")
     bodies.write.partitionBy("name").text(parts.path, compression="none", lineSep=last_byte)
-    for folder in paths.names_in(spark, parts.path):
-        (part,) = paths.names_in(spark, paths.join(parts.path, folder))
-        name = unquote(folder.removeprefix("name="))
-        paths.rename(spark, paths.join(parts.path, folder, part), target.path(name))
+    paths.lift_parts(spark, parts, "name", target.folder)
     parts.remove()
 
 

@@ -13,7 +13,9 @@ from itertools import chain, count, groupby, islice
 from operator import itemgetter
 from zipfile import ZIP_DEFLATED, ZipFile
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 # A cell's style is its index here. The values are built-in number formats of the xlsx standard.
 STYLES = {"number": 0, "text": 49, "date": 14, "time": 22}
@@ -24,39 +26,48 @@ _MAIN = f"{_STANDARD}/spreadsheetml/2006/main"
 _LINKS = f"{_STANDARD}/officeDocument/2006/relationships"
 _MEDIA = "application/vnd.openxmlformats-"
 _TEXT = list(STYLES).index("text")
+# The ampersand comes first, since the other escapes hold one.
 _ESCAPES = str.maketrans({"&": "&amp;", "<": "&lt;", ">": "&gt;", '"': "&quot;", "\r": "&#13;"})
 _NOT_XML = re.compile("[\x00-\x08\x0b\x0c\x0e-\x1f\ufffe\uffff]")
-
-Cells = Sequence[Mapping | None]
+# Stands for the row's number in its cells' addresses. No escaped text can hold it.
+_ROW_NUMBER = "<>"
+_PIECES_PER_WRITE = 256
 
 
 def encode_batches(
     batches: Iterable[pa.RecordBatch], headers: Mapping[str, Sequence[str]], most_rows: int
 ) -> Iterator[pa.RecordBatch]:
     """For ``mapInArrow``: from rows sorted by ``name`` and ``worksheet``, one row per file."""
-    rows = (row for batch in batches for row in batch.to_pylist())
-    for name, own_rows in groupby(rows, itemgetter("name")):
-        content = encode(own_rows, headers, most_rows)
+    rows = chain.from_iterable(
+        zip(batch["name"].to_pylist(), batch["worksheet"].to_pylist(), _as_xml(batch["cells"]))
+        for batch in batches
+    )
+    cells = [[{"style": _TEXT, "text": name} for name in header] for header in headers.values()]
+    first_rows = dict(zip(headers, _as_xml(pa.array(cells))))
+    for name, own_rows in groupby(rows, itemgetter(0)):
+        content = encode(own_rows, first_rows, most_rows)
         yield pa.record_batch({"name": [name], "content": [content]})
 
 
-def encode(rows: Iterable[Mapping], headers: Mapping[str, Sequence[str]], most_rows: int) -> bytes:
-    """One workbook with a worksheet per header. Rows that fit no more go on in one at the end."""
+def encode(rows: Iterable[tuple], headers: Mapping[str, str], most_rows: int) -> bytes:
+    """One workbook with a worksheet per header. Rows that fit no more go on in one at the end.
+
+    A row is its file's name, its worksheet and its cells. Those and the headers are XML already.
+    """
     content, titles, filled = BytesIO(), list(headers), set()
     with ZipFile(content, "w", ZIP_DEFLATED) as archive:
 
-        def add_worksheet(title: str, header: Sequence[str], data: Iterable[Cells]) -> None:
+        def add_worksheet(title: str, header: str, data: Iterable[str]) -> None:
             if title not in titles:
                 titles.append(title)
             filled.add(title)
-            first = [{"style": _TEXT, "text": name} for name in header]
-            lines = map(_row, count(1), chain([first], data))
+            lines = map(_row, count(1), chain([header], data))
             body = chain(["<sheetData>"], lines, ["</sheetData>"])
             part = f"xl/worksheets/sheet{titles.index(title) + 1}.xml"
             _add(archive, part, "worksheet", _MAIN, body)
 
-        for title, own in groupby((row for row in rows if row["cells"]), itemgetter("worksheet")):
-            data = map(itemgetter("cells"), own)
+        for title, own in groupby((row for row in rows if row[1] is not None), itemgetter(1)):
+            data = map(itemgetter(2), own)
             for page, first in enumerate(data, 1):
                 fitting = chain([first], islice(data, most_rows - 2))
                 add_worksheet(f"{title} {page}" if page > 1 else title, headers[title], fitting)
@@ -66,28 +77,55 @@ def encode(rows: Iterable[Mapping], headers: Mapping[str, Sequence[str]], most_r
     return content.getvalue()
 
 
-def _row(number: int, cells: Cells) -> str:
-    filled = (_cell(f"{_letters(i)}{number}", **c) for i, c in enumerate(cells) if c and c["text"])
-    return f'<row r="{number}">{"".join(filled)}</row>'
+def _row(number: int, cells: str) -> str:
+    return f'<row r="{number}">{cells.replace(_ROW_NUMBER, str(number))}</row>'
 
 
 def _letters(column: int) -> str:
     return (_letters(column // 26 - 1) if column > 25 else "") + chr(ord("A") + column % 26)
 
 
-def _cell(address: str, style: int, text: str) -> str:
-    """Text is an inline string, which no spreadsheet takes for a formula."""
-    if style != _TEXT:
-        return f'<c r="{address}" s="{style}"><v>{text}</v></c>'
-    escaped = _NOT_XML.sub(lambda found: f"_x{ord(found[0]):04X}_", text.translate(_ESCAPES))
-    inline = f'<is><t xml:space="preserve">{escaped}</t></is>'
-    return f'<c r="{address}" s="{style}" t="inlineStr">{inline}</c>'
+def _as_xml(rows: pa.ListArray) -> list[str]:
+    """Each row's filled cells as XML, built for all cells at once.
+
+    Text is an inline string, which no spreadsheet takes for a formula.
+    """
+    widths, cells = pc.list_value_length(rows).fill_null(0).to_numpy(), rows.flatten()
+    ends = np.concatenate([[0], np.cumsum(widths)])
+    columns = np.arange(len(cells)) - np.repeat(ends[:-1], widths)
+    styles, texts = cells.field("style"), _escaped(cells.field("text").cast(pa.large_string()))
+
+    inline = ' t="inlineStr"><is><t xml:space="preserve">', "</t></is></c>"
+    tags = [inline if style == _TEXT else ("><v>", "</v></c>") for style in range(len(STYLES))]
+    addresses = [f'<c r="{_letters(n)}{_ROW_NUMBER}"' for n in range(widths.max(initial=0))]
+    openings = [f' s="{style}"{opening}' for style, (opening, _) in enumerate(tags)]
+    nothing = pa.scalar("", texts.type)
+    written = pc.binary_join_element_wise(
+        pa.array(addresses, texts.type).take(columns),
+        pa.array(openings, texts.type).take(styles),
+        texts,
+        pa.array([closing for _, closing in tags], texts.type).take(styles),
+        nothing,
+    )
+    filled = pc.if_else(pc.not_equal(texts, nothing).fill_null(False), written, nothing)
+    return pc.binary_join(pa.LargeListArray.from_arrays(ends, filled), nothing).to_pylist()
+
+
+def _escaped(texts: pa.Array) -> pa.Array:
+    for character, escape in _ESCAPES.items():
+        texts = pc.replace_substring(texts, chr(character), escape)
+    is_odd = pc.match_substring_regex(texts, _NOT_XML.pattern).fill_null(False)
+    odd = texts.filter(is_odd).to_pylist()
+    spelled = [_NOT_XML.sub(lambda found: f"_x{ord(found[0]):04X}_", text) for text in odd]
+    return pc.replace_with_mask(texts, is_odd, pa.array(spelled, texts.type)) if odd else texts
 
 
 def _add(archive: ZipFile, part: str, root: str, namespace: str, body: Iterable[str]) -> None:
     opening = f'<?xml version="1.0" encoding="UTF-8"?><{root} xmlns="{namespace}">'
+    pieces = chain([opening], body, [f"</{root}>"])
     with archive.open(part, "w") as stream:
-        stream.writelines(map(str.encode, chain([opening], body, [f"</{root}>"])))
+        while text := "".join(islice(pieces, _PIECES_PER_WRITE)):
+            stream.write(text.encode())
 
 
 def _add_frame(archive: ZipFile, titles: Sequence[str]) -> None:
