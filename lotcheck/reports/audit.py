@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 from typing import NamedTuple
 
@@ -17,9 +17,11 @@ from lotcheck.operators.findings import IS_AUTO_FIXED, IS_FLAGGED, TYPE_NUMBER,
 from lotcheck.operators.frames import aggregate, count_rows, named, stack
 from lotcheck.operators.lookups import pick_per_key
 from lotcheck.operators.ranking import POSITION, top_rows
+from lotcheck.operators.row_sets import RowSet
 from lotcheck.operators.rules import TotalMismatch
 from lotcheck.operators.stats import linear_trend
 from lotcheck.schema import LANDED_AT, ROW_ID, Sheet, Tables
+from lotcheck.session import run_for_each
 from lotcheck.sheets import BATCHES, SHEET_NAMES, SHEETS
 
 HIGHLIGHT_FROM = 5
@@ -59,25 +61,32 @@ def known_yield(spark: SparkSession, sizes: Mapping[Sheet, Sizes]) -> DataFrame:
     return spark.sql(f"SELECT {as_rows(rows)}")
 
 
-def row_status(sheets: Tables, cleaned: Tables, findings: DataFrame) -> DataFrame:
-    """Every raw row with the number of findings on it and whether its cleaned table has it."""
-    per_row = aggregate(findings, ["row_sheet", ROW_ID], found="count(*)")
+def row_status(
+    sheets: Tables, cleaned: Tables, findings: DataFrame, carry: Sequence[str] = ()
+) -> DataFrame:
+    """Every raw row with the number of findings on it and whether its cleaned table has it.
+
+    ``carry`` names further columns of the raw rows. Only rows with findings are shuffled.
+    """
 
     def status(sheet: Sheet) -> DataFrame:
-        kept = cleaned[sheet.name].selectExpr(ROW_ID, "true AS is_clean")
-        found = per_row.where(f"row_sheet = {literal(sheet.name)}")
-        rows = sheets[sheet.name].join(kept, ROW_ID, "left").join(found, ROW_ID, "left")
-        return rows.selectExpr(
+        own = findings.where(f"row_sheet = {literal(sheet.name)}")
+        faulty, found = RowSet.of(own), aggregate(own, [ROW_ID], found="count(*)")
+        counted = faulty.among(sheets[sheet.name]).join(found.hint("merge"), ROW_ID)
+        rows = stack([faulty.without(sheets[sheet.name]), counted])
+        marked = RowSet.of(cleaned[sheet.name]).marked(rows, "kept")
+        return marked.selectExpr(
             *named(
                 sheet=literal(sheet.name),
                 row_id=ROW_ID,
                 record_id=or_empty(sheet.record_id),
                 findings="coalesce(found, 0)",
-                kept="is_clean IS NOT NULL",
-            )
+                kept="kept",
+            ),
+            *carry,
         )
 
-    return stack(map(status, SHEETS))
+    return stack(run_for_each(findings.sparkSession, SHEETS, status).values())
 
 
 def findings_by_type(findings: DataFrame) -> DataFrame:

@@ -24,7 +24,7 @@ from lotcheck.reports.audit import row_status
 from lotcheck.schema import Sheet, Tables
 from lotcheck.sheets import SHEETS
 from lotcheck.sources.history import Delivery, run_name
-from lotcheck.sources.store import Store
+from lotcheck.sources.store import COMPRESSION, Store
 from lotcheck.sources.tables import for_each_sheet, raw_name, read_cleaned, read_sheets
 
 ACCUMULATED = "accumulated"
@@ -57,7 +57,8 @@ def drain(writer: DataStreamWriter, store: Store, name: str) -> None:
 
 def append_once(stream: DataFrame, store: Store, name: str) -> DataFrame:
     """Add a stream's new rows to a table, each exactly once, and return the whole table."""
-    drain(stream.writeStream.format("parquet").option("path", store.path(name)), store, name)
+    writer = stream.writeStream.format("parquet").option("compression", COMPRESSION)
+    drain(writer.option("path", store.path(name)), store, name)
     return store.read(name, stream.schema)
 
 
