@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotcheck.functions.sql import literal, quote
-from lotcheck.operators.frames import aggregate, named
+from lotcheck.operators.frames import aggregate, named, stack
+from lotcheck.operators.row_sets import RowSet
 from lotcheck.schema import ROW_ID
 from lotcheck.scratch import materialize
 
@@ -40,6 +41,23 @@ def with_position(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     return sliced.selectExpr(*map(quote, rows.columns), f"{position} AS {POSITION}")
 
 
+def in_succession(parts: Sequence[DataFrame]) -> DataFrame:
+    """All rows, with a ``row_position`` that runs through the parts in turn, each by ``row_id``.
+
+    A position is read from a bitmap of the ids, so the rows stay where they are. They are sorted
+    only if ids repeat, are null, or lie too far apart for a bitmap.
+    """
+    sets = [RowSet.of(part) for part in parts]
+    if not all(ids.is_unique and ids.is_compact for ids in sets):
+        tagged = stack(part.selectExpr("*", f"{n} AS _part") for n, part in enumerate(parts))
+        return with_position(tagged, ["_part", ROW_ID]).drop("_part")
+    starts = accumulate((ids.size for ids in sets), initial=0)
+    return stack(
+        ids.ranked(part, POSITION).withColumn(POSITION, F.col(POSITION) + start)
+        for part, ids, start in zip(parts, sets, starts)
+    )
+
+
 def top_rows(rows: DataFrame, order: Sequence[Column | str], count: int) -> DataFrame:
     """The first ``count`` rows in the given order, with their ``row_position`` in front."""
     top = rows.orderBy(*order).limit(count).coalesce(1).sortWithinPartitions(*order)
