@@ -12,7 +12,13 @@ from pyspark.sql import DataFrame
 
 from lotcheck.operators.findings import inspect
 from lotcheck.operators.frames import observed
-from lotcheck.operators.routing import Policy, approved_records, surviving_rows, unreleased
+from lotcheck.operators.routing import (
+    Policy,
+    approved_records,
+    surviving_in_place,
+    surviving_rows,
+    unreleased,
+)
 from lotcheck.operators.typed import required_row_id
 from lotcheck.plans.biochar import DEFAULT_SETTINGS, Settings, biochar_rules
 from lotcheck.reports import audit
@@ -112,8 +118,12 @@ def judge(
         holding = materialize(unreleased(findings, released))
 
     def clean(sheet: Sheet) -> audit.Sizes:
-        id_counts = inspection.id_counts.get(sheet)
-        survivors = surviving_rows(sheets[sheet.name], sheet, holding, policies[sheet], id_counts)
+        rows, choices = sheets[sheet.name], (policies[sheet], inspection.id_counts.get(sheet))
+        if sheet == BATCHES:
+            # They are shuffled into their months anyway, so one more scan would gain little.
+            survivors = surviving_rows(rows, sheet, holding, *choices)
+        else:
+            survivors = surviving_in_place(rows, sheet, holding, rules, *choices)
         stored = write(store, sheet, survivors)
         return audit.Sizes(seen[sheet.name].get["rows"], *stored)
 
