incremental_landing_run: search and compare only the earlier rows

Symptom: Each incremental run treated its own new rows as unknown history: it searched for them, copied them, compared them with nothing and read them back to count them.
Evidence: Spark's event log on 2.8 M source rows showed the list of touched records read six times, and a pushed-down filter that parsed every new cell twice.
Fix: New rows are judged where they were delivered and published as inserts; only earlier rows are searched, with each record listed once; totals are observed during the writes.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 4373 -> 3363 s, shuffle 4.52 -> 2.42 GB, spill 0.00 -> 0.00 GB, read 13.59 -> 10.87 GB, longest task 48 -> 16 s, peak JVM execution memory of a task 369 -> 377 MB; at 6 GB of input CPU 22550 -> 13035 s, shuffle 27.65 -> 17.62 GB, spill 6.27 -> 5.90 GB, read 80.16 -> 64.87 GB, longest task 204 -> 42 s, peak JVM execution memory of a task 883 -> 1040 MB; with hot keys, at 1 GB of input CPU 4566 -> 3512 s, shuffle 4.65 -> 2.55 GB, spill 0.00 -> 0.00 GB, read 13.82 -> 11.11 GB, longest task 52 -> 17 s, peak JVM execution memory of a task 512 -> 545 MB.

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from lotcheck.functions.sql import quote
 from lotcheck.operators.frames import aggregate, named
 from lotcheck.operators.joins import hash_of, is_small, lookup_join
+from lotcheck.scratch import materialize
 
 MAX_WORDS = 1 << 21
 # For filters of which a job holds several at a time.
@@ -40,8 +41,11 @@ def sifted(
 
 
 def matching(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Exactly the rows whose key is among the stored ``wanted``. Hardly any others are shuffled."""
+    """Exactly the rows whose key is among the stored ``wanted``. Hardly any others are shuffled.
+
+    ``wanted`` should name each key once, or a few times. The rows that pass the filter are stored,
+    so that the search for hot keys does not build it and scan them all once more.
+    """
     keys = wanted.select(*map(quote, on))
-    candidates = rows if is_small(keys) else sifted(rows, keys, on)
-    matched = lookup_join(candidates, keys.distinct(), on, "left_semi")
-    return matched.select(*map(quote, rows.columns))
+    candidates = rows if is_small(keys) else materialize(sifted(rows, keys, on))
+    return lookup_join(candidates, keys, on, "left_semi").select(*map(quote, rows.columns))

@@ -76,6 +76,10 @@ class RowSet:
             rows = sifted(keyed, self.blocks, ["_block"]).drop("_block")
         return self._joined(rows, "left_semi")
 
+    def in_span(self, rows: DataFrame) -> DataFrame:
+        """The rows whose id lies within the span. Their scan skips the files outside it."""
+        return rows.where(F.col(ROW_ID).between(*self.span))
+
     def without(self, rows: DataFrame) -> DataFrame:
         """The rows whose id is not in the set."""
         return self._joined(rows, "left_anti") if self.size else rows
