@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lotcheck.jobs.snapshot import BY_ID
 from lotcheck.jobs.validation import Outcome, Queueing, Routine, ValidationRun
-from lotcheck.operators.edits import edit_sheet, rejected_edits
+from lotcheck.operators.edits import edit_sheet, edit_targets, rejected_edits
 from lotcheck.operators.findings import find
 from lotcheck.operators.review import compare_findings
 from lotcheck.plans.biochar import DEFAULT_SETTINGS, Settings, biochar_rules
 from lotcheck.schema import Sheet, Tables
+from lotcheck.session import run_for_each
 from lotcheck.sheets import SHEETS
 from lotcheck.sources.store import Builders, Store
 from lotcheck.sources.tables import for_each_sheet, raw_name, read_sheets
@@ -28,11 +29,14 @@ def merge_edits(sheets: Tables, edits: DataFrame, target: Store) -> Tables:
 
     Edits without a valid target replace the table ``REJECTED_EDITS``, with the reason.
     """
+    aimed_at = run_for_each(target.spark, SHEETS, lambda s: edit_targets(sheets[s.name], s, edits))
 
     def merge(sheet: Sheet) -> DataFrame:
-        return target.replace(raw_name(sheet), edit_sheet(sheets[sheet.name], sheet, edits))
+        edited = edit_sheet(sheets[sheet.name], sheet, edits, aimed_at[sheet])
+        return target.replace(raw_name(sheet), edited)
 
-    target.replace(REJECTED_EDITS, rejected_edits(sheets, SHEETS, edits))
+    found = {sheet.name: targets.rows for sheet, targets in aimed_at.items()}
+    target.replace(REJECTED_EDITS, rejected_edits(found, SHEETS, edits))
     return for_each_sheet(target.spark, merge)
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from lotcheck.functions.cells import or_empty
-from lotcheck.functions.sql import Sql, literal
+from lotcheck.functions.sql import all_of, literal
 from lotcheck.operators.frames import named, stack
 from lotcheck.operators.joins import lookup_join
 from lotcheck.operators.row_sets import RowSet
@@ -29,18 +29,10 @@ def correction_outcomes(
 
     def outcomes(sheet: Sheet) -> DataFrame:
         name, cells = sheet.name, f"array({', '.join(field.cell for field in sheet.fields)})"
-        ids = before[name].select(ROW_ID)
-        kept = (RowSet.of(cleaned[name]) for cleaned in (cleaned_before, cleaned_after))
-        lacking = RowSet.of(stack(own.without(ids) for own in kept))
-
-        def part(tables: Tables, column: Sql) -> DataFrame:
-            return lacking.among(tables[name]).selectExpr(ROW_ID, column).hint("merge")
-
-        compared = (
-            part(before, f"{cells} AS before")
-            .join(part(cleaned_before, "true AS kept_before"), ROW_ID, "left")
-            .join(part(cleaned_after, "true AS kept_after"), ROW_ID, "left")
-            .join(part(after, f"{cells} AS after"), ROW_ID, "left")
+        cleaned = {"kept_before": cleaned_before[name], "kept_after": cleaned_after[name]}
+        old, new = _lacking_rows(before[name], after[name], cleaned)
+        compared = old.selectExpr(ROW_ID, *cleaned, f"{cells} AS before").join(
+            new.selectExpr(ROW_ID, f"{cells} AS after").hint("merge"), ROW_ID, "left"
         )
         changed = "filter(after, (cell, place) -> NOT cell <=> before[place])"
         return compared.selectExpr(
@@ -74,3 +66,26 @@ def release_status(cleaned: Tables, released: DataFrame) -> DataFrame:
         "coalesce(approved_types, array()) AS approved_types",
         "weight_kg",
     )
+
+
+def _lacking_rows(
+    before: DataFrame, after: DataFrame, cleaned: Tables
+) -> tuple[DataFrame, DataFrame]:
+    """Both versions of the rows that a cleaned table lacks.
+
+    The first gains one column per table, true if the table has the row. That is read from a bitmap
+    of its ids, so it is scanned once. It is joined only if ids repeat or lie too far apart.
+    """
+    kept = {mark: RowSet.of(rows) for mark, rows in cleaned.items()}
+    if all(ids.is_unique and ids.is_compact for ids in kept.values()):
+        for mark, ids in kept.items():
+            before, after = ids.marked(before, mark), ids.marked(after, mark)
+        is_lacking = f"{ROW_ID} IS NOT NULL AND NOT {all_of(kept)}"
+        return before.where(is_lacking), after.where(is_lacking)
+
+    lacking = RowSet.of(stack(ids.without(before.select(ROW_ID)) for ids in kept.values()))
+    marked = lacking.among(before)
+    for mark, rows in cleaned.items():
+        found = lacking.among(rows).selectExpr(ROW_ID, f"true AS {mark}")
+        marked = marked.join(found.hint("merge"), ROW_ID, "left")
+    return marked, lacking.among(after)
