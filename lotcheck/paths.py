@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from contextlib import closing
 from typing import NamedTuple
 from urllib.parse import unquote
 from uuid import uuid4
@@ -59,6 +60,27 @@ def file_size(spark: SparkSession, file_uri: str) -> int:
     return file_system.getFileStatus(hadoop_path).getLen()
 
 
+def file_version(spark: SparkSession, file_uri: str) -> tuple[int, int]:
+    """The ``file_size``, and when the file was last written, in milliseconds."""
+    file_system, hadoop_path = _resolve(spark, unquote(file_uri))
+    status = file_system.getFileStatus(hadoop_path)
+    return status.getLen(), status.getModificationTime()
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The whole of a small UTF-8 file."""
+    file_system, hadoop_path = _resolve(spark, path)
+    with closing(file_system.open(hadoop_path)) as stream:
+        return stream.readAllBytes().decode()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small UTF-8 file that does not exist yet."""
+    file_system, hadoop_path = _resolve(spark, path)
+    with closing(file_system.create(hadoop_path, False)) as stream:
+        stream.write(text.encode())
+
+
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern."""
     file_system, hadoop_path = _resolve(spark, pattern)
